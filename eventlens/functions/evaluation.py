@@ -1,0 +1,13 @@
+"""Control over how often an expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column, such as a parse, that a later filter will test.
+
+    Spark pushes a filter below a projection by copying the expression into it, which parses every row
+    twice. It does not push through a generator, and this generator yields exactly one row.
+    """
+    return F.explode(F.array(value))
