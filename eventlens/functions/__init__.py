@@ -1 +1,5 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Scalar and aggregate expressions, all made of Spark's built-in functions.
+
+They take and return Spark SQL text, for `selectExpr`, `where` and `expr`. Text reaches the JVM in one call,
+whereas a `Column` tree costs some twenty calls per operator, which added a second or more to every job.
+"""

@@ -5,40 +5,34 @@ strings. Here a document is parsed once with `variant` leaves, and each leaf is
 so that one wrongly typed value costs only itself.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from eventlens.functions.sql import Sql
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end_of_document"
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: Sql, fields: str) -> Sql:
     """A struct with the declared `fields` if `text` is exactly one complete JSON object; else null.
 
     The text is parsed as the first element of a list that ends in a marker. The parser reaches the marker,
     in second place, only if the text neither stops short nor runs on.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    parsed = F.from_json(listed, f"array<struct<{fields}, {_END}: boolean>>", _STANDARD_JSON)
-
-    def document(pair: Column) -> Column:
-        return F.when((F.array_size(pair) == 2) & F.get(pair, 1)[_END], F.get(pair, 0))
-
+    listed = f"""concat('[', {text}, ',{{"end_of_document":true}}]')"""
+    parsed = f"from_json({listed}, 'array<struct<{fields}, end_of_document: boolean>>', {_STANDARD_JSON})"
     # Going through a lambda parses the text once rather than once per mention.
-    return F.transform(F.array(parsed), document)[0]
+    return f"transform(array({parsed}), pair -> if(size(pair) = 2 AND pair[1].end_of_document, pair[0], NULL))[0]"
 
 
-def json_string(value: Column) -> Column:
+def json_string(value: Sql) -> Sql:
     """A variant's text if it is a JSON string; else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
 
-def json_integer(value: Column) -> Column:
+def json_integer(value: Sql) -> Sql:
     """A variant's value if it is a JSON integer that fits 64 bits; else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
-def json_number(value: Column) -> Column:
+def json_number(value: Sql) -> Sql:
     """A variant's value if it is a JSON number; else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"if({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), try_cast({value} AS double), NULL)"

@@ -1,18 +1,8 @@
 """The study's vocabulary: periods, impact labels and alert types."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from eventlens.functions.sql import Sql, literal, literals
 from eventlens.settings import Settings
 
-PRE = "pre"
-POST = "post"
-
-UNKNOWN_SECTOR = "Unknown"
-UNKNOWN_LABEL = "unknown"
-NEUTRAL_LABEL = "neutral"
-LOWEST_LABEL = "strong_negative"
-
 NORMAL = "normal"
 EXTREME_UP = "alert_extreme_up"
 SPIKE = "alert_spike"
@@ -22,34 +12,35 @@ EVENT_SENSITIVE = "alert_event_sensitive"
 VOLUME_SPIKE = "alert_volume_spike"
 
 
-def period_of(day: Column, event_date: Column) -> Column:
+def period_of(day: Sql, event_date: Sql) -> Sql:
     """'post' from the event date on, else 'pre'."""
-    return F.when(day >= event_date, POST).otherwise(PRE)
+    return f"if({day} >= {event_date}, 'post', 'pre')"
 
 
-def canonical_sector(sector: Column, settings: Settings) -> Column:
+def canonical_sector(sector: Sql, settings: Settings) -> Sql:
     """The sector under its agreed name; spellings without an alias stay as they are."""
-    return F.coalesce(*(F.when(sector == alias, name) for alias, name in settings.sector_aliases), sector)
+    renames = (f"if({sector} = {literal(alias)}, {literal(name)}, NULL)" for alias, name in settings.sector_aliases)
+    return f"coalesce({', '.join([*renames, sector])})"
 
 
-def impact_label(shift: Column, settings: Settings) -> Column:
+def impact_label(shift: Sql, settings: Settings) -> Sql:
     """The label of the highest cut-off that a sector's median shift reaches."""
-    reached = (F.when(shift >= cutoff, label) for cutoff, label in settings.label_cutoffs)
-    return F.coalesce(*reached, F.lit(LOWEST_LABEL))
+    reached = (f"WHEN {shift} >= {literal(cutoff)} THEN {literal(label)}" for cutoff, label in settings.label_cutoffs)
+    return f"CASE {' '.join(reached)} ELSE 'strong_negative' END"
 
 
-def alert_types(impact: Column, label: Column, volume: Column, baseline_volume: Column, settings: Settings) -> Column:
+def alert_types(impact: Sql, label: Sql, volume: Sql, baseline_volume: Sql, settings: Settings) -> Sql:
     """The alerts that one tick raises, most telling first, or ['normal']."""
-    fell = impact <= -settings.spike_pct
-    price_alert = (
-        F.when(impact >= settings.extreme_pct, EXTREME_UP)
-        .when(impact >= settings.spike_pct, SPIKE)
-        .when(impact <= -settings.extreme_pct, EXTREME_DOWN)
-        .when(fell, CRASH)
-    )
-    sensitive = fell & label.isin(*settings.sensitive_labels)
-    heavy = (baseline_volume > 0) & (volume >= baseline_volume * settings.volume_multiple)
-    slots = (price_alert, F.when(sensitive, EVENT_SENSITIVE), F.when(heavy, VOLUME_SPIKE))
+    spike, extreme = literal(settings.spike_pct), literal(settings.extreme_pct)
+    sensitive = f"{impact} <= -{spike} AND {label} IN ({literals(settings.sensitive_labels)})"
+    heavy = f"{baseline_volume} > 0 AND {volume} >= {baseline_volume} * {literal(settings.volume_multiple)}"
+    slots = f"""array(
+        CASE WHEN {impact} >= {extreme} THEN '{EXTREME_UP}'
+             WHEN {impact} >= {spike} THEN '{SPIKE}'
+             WHEN {impact} <= -{extreme} THEN '{EXTREME_DOWN}'
+             WHEN {impact} <= -{spike} THEN '{CRASH}'
+             ELSE '' END,
+        if({sensitive}, '{EVENT_SENSITIVE}', ''),
+        if({heavy}, '{VOLUME_SPIKE}', ''))"""
     # `array_remove` is compiled with the rest of the stage; `array_compact` would be interpreted.
-    raised = F.array_remove(F.array(*(slot.otherwise(NORMAL) for slot in slots)), NORMAL)
-    return F.when(F.coalesce(*slots).isNull(), F.array(F.lit(NORMAL))).otherwise(raised)
+    return f"if(abs({impact}) >= {spike} OR {heavy}, array_remove({slots}, ''), array('{NORMAL}'))"

@@ -1,53 +1,47 @@
 """Rounding and averaging whose results do not depend on row order or partitioning."""
 
-import math
+from eventlens.functions.sql import Sql
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# Beyond this many digits after the rounding place, a double holds binary noise, not data.
+_GUARD_DIGITS = 9
 
-# Digits beyond the ninth after the rounding place are binary noise, not data.
-_GUARD = 1e9
-# Up to this many units a double still has room for the guard digits.
-_GUARDED_UNITS = 2**52 / _GUARD
 
+def finite(value: Sql) -> Sql:
+    """The value with NaN and the infinities made null. Spark sorts NaN above infinity, so one test covers both."""
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
-def finite(name: str) -> Column:
-    """The column with NaN and the infinities made null. Spark sorts NaN above infinity, so one test covers both."""
-    return F.when(F.abs(name) < math.inf, F.col(name))
 
-
-def round_half_even(value: Column, digits: int) -> Column:
+def round_half_even(value: Sql, digits: int) -> Sql:
     """Round to `digits` decimals, sending decimal ties to the even digit.
 
-    A result such as 10.004999999999999, which is 10.005 but for binary noise, counts as a tie. Ordinary
-    values take plain arithmetic; only very large ones pay for the decimal conversion of `bround`.
+    A result such as 10.004999999999999, which is 10.005 but for binary noise, counts as a tie. Ordinary values
+    take plain arithmetic; only those too large to hold the guard digits pay for the decimal conversion of `bround`.
     """
-    scale = 10.0**digits
-    # Adding zero turns -0.0 into 0.0.
-    rounded = F.rint(F.rint(value * (scale * _GUARD)) / _GUARD) / scale + 0.0
-    return F.when(F.abs(value) < _GUARDED_UNITS / scale, rounded).otherwise(F.bround(value, digits))
+    guarded = digits + _GUARD_DIGITS
+    units = f"rint(({value}) * 1e{guarded}) / 1e{_GUARD_DIGITS}"
+    return f"if(abs({value}) < 4e{15 - guarded}, {from_units(units, digits)}, bround({value}, {digits}))"
 
 
-def to_units(value: Column, digits: int) -> Column:
+def to_units(value: Sql, digits: int) -> Sql:
     """A value that has `digits` decimals as a whole number of its last place: 1.25 is 125 hundredths.
 
     The units stay doubles. Sums of whole doubles are exact up to 2**53 in any order, cost far less than
     decimal sums, and lose precision rather than overflow when a wild price comes along.
     """
-    return F.rint(value * 10.0**digits)
+    return f"rint(({value}) * 1e{digits})"
 
 
-def from_units(units: Column, digits: int) -> Column:
-    """Round a number of units half to even and turn it back into a value with `digits` decimals."""
-    return F.rint(units) / 10.0**digits + 0.0
+def from_units(units: Sql, digits: int) -> Sql:
+    """Round a number of units half to even and turn it back into a value with `digits` decimals, never -0.0."""
+    return f"(rint({units}) / 1e{digits} + 0D)"
 
 
-def exact_mean(value: Column, digits: int, rounded_to: int | None = None) -> Column:
+def exact_mean(value: Sql, digits: int, rounded_to: int | None = None) -> Sql:
     """Aggregate: the mean of values that have `digits` decimals, rounded half to even as on paper."""
     rounded_to = digits if rounded_to is None else rounded_to
-    return from_units(F.avg(to_units(value, digits)) / 10.0 ** (digits - rounded_to), rounded_to)
+    return from_units(f"avg({to_units(value, digits)}) / 1e{digits - rounded_to}", rounded_to)
 
 
-def percent_change(new: Column, old: Column) -> Column:
+def percent_change(new: Sql, old: Sql) -> Sql:
     """The change from `old` to `new` in percent; null when `old` is zero."""
-    return F.try_divide(new - old, old) * 100
+    return f"(try_divide({new} - ({old}), {old}) * 100)"

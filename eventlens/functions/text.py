@@ -1,44 +1,34 @@
 """Cleaning and wording of text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from eventlens.functions.sql import Sql, literal
 
 # `trim` and `\s` miss no-break spaces, which scraped pages are full of.
-_SPACE = r"\p{IsWhite_Space}"
+_SPACES = r"\p{IsWhite_Space}+"
+_TRAILING_SPACES = literal(rf"{_SPACES}\z")
+_OUTER_SPACES = literal(rf"^{_SPACES}|{_SPACES}\z")
 
 
-def strip(text: Column) -> Column:
+def strip(text: Sql) -> Sql:
     """The text without Unicode white space at either end."""
-    return F.regexp_replace(text, rf"^{_SPACE}+|{_SPACE}+\z", "")
+    return f"regexp_replace({text}, {_OUTER_SPACES}, '')"
 
 
-def is_blank(text: Column) -> Column:
-    """True for null, empty and all-white-space text."""
-    return text.isNull() | text.rlike(rf"^{_SPACE}*\z")
-
-
-def non_empty(text: Column) -> Column:
-    """The text, or null in place of the empty string."""
-    return F.when(text != "", text)
-
-
-def normalize_symbol(symbol: Column) -> Column:
+def normalize_symbol(symbol: Sql) -> Sql:
     """A listed symbol as price feeds spell it: ' AB.C ' becomes 'AB-C'. Case stays."""
-    return strip(F.translate(symbol, ".", "-"))
+    return strip(f"replace({symbol}, '.', '-')")
 
 
-def shorten(text: Column, length: int) -> Column:
+def shorten(text: Sql, length: int) -> Sql:
     """Text of more than `length` code points cut to that length and closed with an ellipsis."""
-    cut = F.regexp_replace(F.substring(text, 1, length), rf"{_SPACE}+\z", "")
-    return F.when(F.length(text) > length, F.concat(cut, F.lit("…"))).otherwise(text)
+    cut = f"regexp_replace(left({text}, {length}), {_TRAILING_SPACES}, '')"
+    return f"if(length({text}) > {length}, {cut} || '…', {text})"
 
 
-def format_signed(value: Column, digits: int, plus: str = "") -> Column:
+def format_signed(value: Sql, digits: int, plus: str = "") -> Sql:
     """A number with `digits` decimals, rounded half to even and signed like the unrounded value."""
-    sign = F.when(value < 0, "-").otherwise(plus)
-    return F.format_string(f"%s%.{digits}f", sign, F.bround(F.abs(value), digits))
+    return f"format_string('%s%.{digits}f', if({value} < 0, '-', {literal(plus)}), bround(abs({value}), {digits}))"
 
 
-def format_whole(value: Column) -> Column:
+def format_whole(value: Sql) -> Sql:
     """A number with its fraction cut off and commas between thousands, even beyond the range of a long."""
-    return F.format_string("%,.0f", value - value % 1)
+    return f"format_string('%,.0f', {value} - mod({value}, 1))"

@@ -2,67 +2,61 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from eventlens.functions.sql import Sql, literal
 
 # Spark's casts also take '2026', padding and offsets, so a pattern fixes the shape and the cast checks the calendar.
 _YEAR = r"^(?!0000)\d\d\d\d"
-_DAY = _YEAR + r"-\d\d?-\d\d?\z"
-_SECOND = _YEAR + r"-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_DAY_OR_SECOND = _YEAR + r"-\d\d-\d\d([ T]\d\d:\d\d:\d\dZ?)?\z"
+_DAY = literal(_YEAR + r"-\d\d?-\d\d?\z")
+_SECOND = literal(_YEAR + r"-\d\d-\d\d \d\d:\d\d:\d\d\z")
+_DAY_OR_SECOND = literal(_YEAR + r"-\d\d-\d\d([ T]\d\d:\d\d:\d\dZ?)?\z")
 
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: Sql) -> Sql:
     """The date in the first ten characters, as in '2026-1-5' or '2026-01-05 04:00:00'; else null."""
-    day = F.substring(text, 1, 10)
-    return F.when(day.rlike(_DAY), day.try_cast("date"))
+    day = f"substring({text}, 1, 10)"
+    return f"if({day} RLIKE {_DAY}, try_cast({day} AS date), NULL)"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Sql) -> Sql:
     """A real UTC time written exactly as yyyy-MM-dd HH:mm:ss; else null."""
-    return F.when(text.rlike(_SECOND), _as_utc(text))
+    return f"if({text} RLIKE {_SECOND}, try_cast({text} || 'Z' AS timestamp), NULL)"
 
 
-def parse_day_or_time(text: Column) -> Column:
+def parse_day_or_time(text: Sql) -> Sql:
     """An ISO date (its midnight) or an ISO time to the second, with or without 'T' and 'Z'; else null."""
-    to_the_second = F.substring(F.concat(text, F.lit(" 00:00:00")), 1, 19)
-    return F.when(text.rlike(_DAY_OR_SECOND), _as_utc(to_the_second))
+    to_the_second = f"substring({text} || ' 00:00:00', 1, 19)"
+    return f"if({text} RLIKE {_DAY_OR_SECOND}, try_cast({to_the_second} || 'Z' AS timestamp), NULL)"
 
 
-def _as_utc(text: Column) -> Column:
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
-
-
-def format_time(time: Column) -> Column:
+def format_time(time: Sql) -> Sql:
     """A timestamp as yyyy-MM-dd HH:mm:ss in UTC, with its fraction cut off."""
-    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
+    return f"string(timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970-01-01'))"
 
 
-def utc_day(time: Column) -> Column:
+def utc_day(time: Sql) -> Sql:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / {_SECONDS_PER_DAY})))"
 
 
-def age_in_days(time: Column, as_of: datetime) -> Column:
+def age_in_days(time: Sql, as_of: datetime) -> Sql:
     """Whole 24-hour periods from `time` to `as_of`, rounded down, so negative for a future time."""
-    return F.floor((F.unix_micros(F.lit(as_of)) - F.unix_micros(time)) / (_SECONDS_PER_DAY * 1_000_000))
+    return f"floor((unix_micros({literal(as_of)}) - unix_micros({time})) / {_SECONDS_PER_DAY}e6)"
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: Sql) -> Sql:
     """A date as the integer yyyymmdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
-def week_key(day: Column) -> Column:
+def week_key(day: Sql) -> Sql:
     """A key like '2026-W01'. The year's first Monday opens week 01 and earlier days are week 00 (not the ISO week)."""
-    week = F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7)
-    return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), F.lit("-W"), F.lpad(week.cast("string"), 2, "0"))
+    week = f"(dayofyear({day}) + 6 - weekday({day})) div 7"
+    return f"concat(lpad(string(year({day})), 4, '0'), '-W', lpad(string({week}), 2, '0'))"
 
 
-def week_start(key: Column) -> Column:
+def week_start(key: Sql) -> Sql:
     """The Monday on or before the days of a `week_key`; for week 00 it lies in the year before."""
-    new_year = F.make_date(F.substring(key, 1, 4).cast("int"), F.lit(1), F.lit(1))
-    first_monday = F.next_day(F.date_sub(new_year, 1), "Mon")
-    return F.date_add(first_monday, (F.substring(key, 7, 2).cast("int") - 1) * 7)
+    first_monday = f"next_day(make_date(int(left({key}, 4)), 1, 1) - 1, 'Mon')"
+    return f"date_add({first_monday}, (int(right({key}, 2)) - 1) * 7)"

@@ -1,10 +1,9 @@
 """Daily bars from each of their three raw shapes, typed and with one row per symbol and date."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventlens.functions.evaluation import computed_once
 from eventlens.functions.numbers import finite
+from eventlens.functions.sql import Sql, columns, computed_once
 from eventlens.functions.times import parse_day, utc_day
 from eventlens.operators.picking import keep_last
 
@@ -15,18 +14,18 @@ MEASURES = (*PRICES, "volume")
 
 def clean_bars(history: DataFrame) -> DataFrame:
     """Bars whose day is text in several spellings. Unreadable days go, and a day's last delivery wins whole."""
-    dated = _typed(history, computed_once(parse_day(F.col("bar_date")))).where("date IS NOT NULL")
+    dated = _typed(history, computed_once(parse_day("bar_date"))).where("date IS NOT NULL")
     return keep_last(dated, KEYS).drop("seq")
 
 
 def undated_bars(history: DataFrame) -> DataFrame:
     """The raw rows that `clean_bars` rejects."""
-    return history.where(parse_day(F.col("bar_date")).isNull())
+    return history.where(f"{parse_day('bar_date')} IS NULL")
 
 
 def session_bars(recent: DataFrame, members: DataFrame) -> DataFrame:
     """The members' bars from the nightly pulls of the last few sessions. A day's last pull wins whole."""
-    pulled = keep_last(_typed(recent, utc_day(F.col("bar_time"))), KEYS).drop("seq")
+    pulled = keep_last(_typed(recent, utc_day("bar_time")), KEYS).drop("seq")
     return pulled.join(members, "symbol", "left_semi")
 
 
@@ -36,19 +35,18 @@ def panel_bars(panels: DataFrame, members: DataFrame) -> DataFrame:
     Downloads overlap and have holes, so each measure takes its own last known value. A day with no known
     measure is one on which the symbol did not trade.
     """
-    listed = panels.select("seq", "panel_date", F.posexplode("bars").alias("pos", "bar"))
-    flat = listed.select(F.struct("seq", "pos").alias("seq"), "panel_date", "bar.*")
-    traded = _typed(flat, F.col("panel_date")).dropna("all", subset=MEASURES)
-    known = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}") for name in MEASURES)
-    return traded.groupBy(*KEYS).agg(*known).join(members, "symbol", "left_semi")
+    listed = panels.selectExpr("seq", "panel_date", "posexplode(bars) AS (pos, bar)")
+    flat = listed.selectExpr("struct(seq, pos) AS seq", "panel_date", "bar.*")
+    traded = _typed(flat, "panel_date").dropna("all", subset=MEASURES)
+    known = (f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}" for name in MEASURES)
+    return traded.groupBy(*KEYS).agg(*columns(*known)).join(members, "symbol", "left_semi")
 
 
 def with_date_text(bars: DataFrame) -> DataFrame:
     """Add the date as ISO text, plain and as midnight UTC, for consumers without a date type."""
-    day = F.col("date").cast("string")
-    return bars.withColumns({"date_string": day, "date_time": F.concat(day, F.lit("T00:00:00Z"))})
+    return bars.selectExpr("*", "string(date) AS date_string", "string(date) || 'T00:00:00Z' AS date_time")
 
 
-def _typed(raw: DataFrame, day: Column) -> DataFrame:
-    prices = (finite(f"{name}_price").alias(name) for name in PRICES)
-    return raw.select("seq", "symbol", day.alias("date"), *prices, "volume")
+def _typed(raw: DataFrame, day: Sql) -> DataFrame:
+    prices = (f"{finite(name + '_price')} AS {name}" for name in PRICES)
+    return raw.selectExpr("seq", "symbol", f"{day} AS date", *prices, "volume")

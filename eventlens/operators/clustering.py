@@ -5,110 +5,81 @@ of Lloyd's passes is one aggregation with exact sums, so the same stocks always
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from eventlens.functions.numbers import finite, to_units
+from eventlens.functions.sql import Sql, columns, literal, literals
 from eventlens.sources.scratch import materialize
 
 _SEED_CANDIDATES = 1_000
 _MAX_PASSES = 300
 
+# A change in return (x) and a change in volatility (y), in units of 0.0001 percentage points.
 Point = tuple[float, float]
 
 
-@dataclass(frozen=True)
-class _Axis:
-    """One feature with its mean and its standard deviation."""
-
-    column: str
-    mean: float
-    deviation: float
-
-    def standardized(self, origin: Column | float) -> Column:
-        return (F.col(self.column) - origin) / self.deviation if self.deviation else F.lit(0.0)
-
-
-def reaction_clusters(metrics: DataFrame, groups: int = 5, settled_share: float = 0.99) -> DataFrame:
+def reaction_clusters(metrics: DataFrame, groups: int = 5, settled_pct: float = 99) -> DataFrame:
     """Each stock's standardised change in return and in volatility, and its `cluster`, from 1 for the most helped.
 
-    Passes go on until `settled_share` of the stocks are nearest to the mean of their own group.
+    Passes go on until `settled_pct` of the stocks are nearest to the mean of their own group.
     """
-    changes = metrics.select(
-        "symbol",
-        "impact_label",
-        to_units(F.col("performance_shift"), 4).alias("x"),
-        to_units(F.col("post_volatility") - F.col("pre_volatility"), 4).alias("y"),
+    x, y = (finite(to_units(change, 4)) for change in ("performance_shift", "post_volatility - pre_volatility"))
+    stocks = materialize(
+        metrics.selectExpr("symbol", "impact_label", f"{x} AS x", f"{y} AS y").dropna(subset=["x", "y"])
     )
-    stocks = materialize(changes.where(finite("x").isNotNull() & finite("y").isNotNull()))
-    axes = _axes(stocks)
-    centers, means = _settle(stocks, axes, _seeds(stocks, groups), settled_share)
+    # Where all values are equal, any deviation makes them 0.
+    mean, spread = stocks.selectExpr(
+        "array(avg(x), avg(y))", "transform(array(stddev_pop(x), stddev_pop(y)), d -> if(d > 0, d, 1))"
+    ).first()
+    centers, means = _settle(stocks, _seeds(stocks, groups), spread, settled_pct)
     most_helped_first = sorted(means, reverse=True)
-    numbers = F.lit([most_helped_first.index(mean) + 1 for mean in means]).cast("array<int>")
-    return stocks.select(
+    numbers = literals(most_helped_first.index(group_mean) + 1 for group_mean in means)
+    return stocks.selectExpr(
         "symbol",
         "impact_label",
-        axes[0].standardized(axes[0].mean).alias("shift_z"),
-        axes[1].standardized(axes[1].mean).alias("volatility_z"),
-        F.get(numbers, _nearest(axes, centers)["group"]).alias("cluster"),
+        f"(x - {literal(mean[0])}) / {literal(spread[0])} AS shift_z",
+        f"(y - {literal(mean[1])}) / {literal(spread[1])} AS volatility_z",
+        f"array({numbers})[{_nearest(centers, spread)}.place] AS cluster",
     )
 
 
-def _axes(stocks: DataFrame) -> list[_Axis]:
-    moments = stocks.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in "xy")).first()
-    return [_Axis(name, *moments[name]) for name in "xy"]
-
-
 def _seeds(stocks: DataFrame, groups: int) -> list[Point]:
     """Distinct points spread evenly over the shifts, from a fixed-size sample that is chosen by hash."""
-    sample = stocks.select("x", "y").distinct().orderBy(F.xxhash64("x", "y"), "x", "y").take(_SEED_CANDIDATES)
-    points = sorted(map(tuple, sample))
+    sample = stocks.select("x", "y").distinct().orderBy(*columns("xxhash64(x, y)", "x", "y")).take(_SEED_CANDIDATES)
+    points = sorted(map(tuple, sample)) or [(0.0, 0.0)]
     count = min(groups, len(points))
     return [points[(2 * place + 1) * len(points) // (2 * count)] for place in range(count)]
 
 
 def _settle(
-    stocks: DataFrame, axes: Sequence[_Axis], centers: list[Point], settled_share: float
+    stocks: DataFrame, centers: list[Point], spread: Point, settled_pct: float
 ) -> tuple[list[Point], list[Point]]:
     """Centres whose groups are settled, and the means of those groups."""
     previous = None
     for _ in range(_MAX_PASSES):
-        placed = stocks.select("x", "y", _nearest(axes, centers).alias("nearest"))
-        stayed = _nearest(axes, previous)["group"] == F.col("nearest.group") if previous else F.lit(False)
-        found = (
-            placed.groupBy("nearest.group")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(stayed).alias("stayed"),
-                F.struct(F.avg("x"), F.avg("y")).alias("mean"),
-                F.max(F.struct("nearest.distance", "x", "y")).alias("farthest"),
-            )
-            .collect()
-        )
-        if sum(group.stayed for group in found) >= settled_share * sum(group.size for group in found):
+        stayed = f"{_nearest(previous, spread)}.place = place" if previous else "false"
+        placed = stocks.selectExpr("x", "y", f"inline(array({_nearest(centers, spread)}))")
+        summary = columns("count(*) AS size", f"count_if({stayed}) AS stayed", "avg(x) AS x", "avg(y) AS y")
+        found = sorted(placed.groupBy("place").agg(*summary).collect())
+        if 100 * sum(group.stayed for group in found) >= settled_pct * sum(group.size for group in found):
             return previous or centers, centers
-        means = [tuple(group.mean) for group in sorted(found, key=lambda group: group.group)]
-        if len(means) == len(centers):
-            previous, centers = centers, means
+        if len(found) == len(centers):
+            previous, centers = centers, [(group.x, group.y) for group in found]
         else:
-            previous, centers = None, _reseeded(centers, found)
+            previous, centers = None, _reseeded(centers, found, placed)
     raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
-def _reseeded(centers: list[Point], found: Sequence) -> list[Point]:
+def _reseeded(centers: list[Point], found: Sequence[Row], placed: DataFrame) -> list[Point]:
     """The centres with one that attracted no stock moved onto the worst-served point."""
-    empty = min(set(range(len(centers))) - {group.group for group in found})
-    _, *worst_served = max(group.farthest for group in found)
-    return [tuple(worst_served) if place == empty else center for place, center in enumerate(centers)]
-
-
-def _nearest(axes: Sequence[_Axis], centers: Sequence[Point]) -> Column:
-    """The squared `distance` to the nearest centre and its index `group`; the lower index wins a tie."""
+    idle = min(set(range(len(centers))) - {group.place for group in found})
+    worst = placed.orderBy("distance", "x", "y", ascending=False).first()
+    return [(worst.x, worst.y) if place == idle else center for place, center in enumerate(centers)]
 
-    def candidate(center: Column, place: Column) -> Column:
-        along_x, along_y = (axis.standardized(center[i]) for i, axis in enumerate(axes))
-        return F.struct((along_x * along_x + along_y * along_y).alias("distance"), place.alias("group"))
 
-    return F.array_min(F.transform(F.lit([list(center) for center in centers]).cast("array<array<double>>"), candidate))
+def _nearest(centers: Sequence[Point], spread: Point) -> Sql:
+    """The squared standardised `distance` to the nearest centre, and its `place`; the lower place wins a tie."""
+    listed = ", ".join(f"array({literals(center)})" for center in centers)
+    distance = f"pow((x - center[0]) / {literal(spread[0])}, 2) + pow((y - center[1]) / {literal(spread[1])}, 2)"
+    return f"array_min(transform(array({listed}), (center, i) -> struct({distance} AS distance, i AS place)))"

@@ -6,11 +6,11 @@ however often a symbol was delivered.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from eventlens.functions.labels import period_of
 from eventlens.functions.numbers import percent_change, round_half_even
+from eventlens.functions.sql import columns, literal
 from eventlens.operators.bars import PRICES
 from eventlens.operators.picking import restrict_to, top
 from eventlens.operators.sectors import with_sector
@@ -20,27 +20,27 @@ MOVING_AVERAGES = {"moving_avg_7d": 7, "moving_avg_30d": 30}
 _CONTEXT_ROWS = max(MOVING_AVERAGES.values()) - 1
 # Long enough to hold the context of every symbol that traded without a halt.
 _USUAL_CONTEXT = timedelta(days=2 * _CONTEXT_ROWS)
+_BY_DATE = "PARTITION BY symbol ORDER BY date"
 
 
 def silver_daily(bars: DataFrame, members: DataFrame, sectors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per member and day. Returns and averages count rows, not days, and use the unrounded closes."""
-    by_date = Window.partitionBy("symbol").orderBy("date")
-    row_number = F.row_number().over(by_date)
-    averages = {
-        name: F.when(row_number >= rows, F.avg("close").over(by_date.rowsBetween(1 - rows, 0)))
+    averages = (
+        f"if(row_number() OVER ({_BY_DATE}) < {rows}, NULL, avg(close) OVER ({_BY_DATE} ROWS {rows - 1} PRECEDING))"
+        f" AS {name}"
         for name, rows in MOVING_AVERAGES.items()
-    }
-    windowed = restrict_to(bars, members).withColumns({"previous": F.lag("close").over(by_date), **averages})
-    return with_sector(windowed, sectors).select(
+    )
+    windowed = restrict_to(bars, members).selectExpr("*", f"lag(close) OVER ({_BY_DATE}) AS previous", *averages)
+    return with_sector(windowed, sectors).selectExpr(
         "symbol",
         "date",
-        *(round_half_even(F.col(name), 2).alias(name) for name in PRICES),
+        *(f"{round_half_even(name, 2)} AS {name}" for name in PRICES),
         "volume",
-        round_half_even(percent_change(F.col("close"), F.col("previous")), 4).alias("daily_return_pct"),
-        *(round_half_even(F.col(name), 2).alias(name) for name in MOVING_AVERAGES),
+        f"{round_half_even(percent_change('close', 'previous'), 4)} AS daily_return_pct",
+        *(f"{round_half_even(name, 2)} AS {name}" for name in MOVING_AVERAGES),
         "sector",
         "industry",
-        period_of(F.col("date"), F.lit(settings.event_date)).alias("period"),
+        f"{period_of('date', literal(settings.event_date))} AS period",
     )
 
 
@@ -52,10 +52,9 @@ def silver_daily_since(
     Those rows look back 29 bars. The weeks before `first_day` hold them for nearly every symbol; only the
     symbols that fall short there, after a halt for instance, take bars from further back.
     """
-    day = F.col("date")
-    near = day >= first_day - _USUAL_CONTEXT
-    coverage = bars.where(near).groupBy("symbol").agg(F.count_if(day < first_day).alias("context"))
-    short = coverage.where(F.col("context") < _CONTEXT_ROWS)
-    far = top(bars.where(~near).join(short, "symbol", "left_semi"), _CONTEXT_ROWS, [day.desc()], ["symbol"])
+    wanted, near = f"date >= {literal(first_day)}", f"date >= {literal(first_day - _USUAL_CONTEXT)}"
+    coverage = bars.where(near).groupBy("symbol").agg(*columns(f"count_if(NOT {wanted}) AS context"))
+    short = coverage.where(f"context < {_CONTEXT_ROWS}")
+    far = top(bars.where(f"NOT {near}").join(short, "symbol", "left_semi"), _CONTEXT_ROWS, "date DESC", ["symbol"])
     needed = bars.where(near).unionByName(far.drop("position"))
-    return silver_daily(needed, members, sectors, settings).where(day >= first_day)
+    return silver_daily(needed, members, sectors, settings).where(wanted)

@@ -1,10 +1,10 @@
-"""Sketch-based figures, whose memory per group is fixed however large the group is."""
+"""Sketch-based figures, whose memory per group hardly grows with the size of the group."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from eventlens.functions.labels import impact_label
 from eventlens.functions.numbers import round_half_even
+from eventlens.functions.sql import columns
 from eventlens.functions.times import utc_day
 from eventlens.settings import DEFAULTS, Settings
 
@@ -16,31 +16,28 @@ _REGISTER_BITS = 14
 
 def approximate_sector_impact(figures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sectors labelled by an estimate of their median shift. Near a cut-off the label may differ from the exact one."""
-    median = F.coalesce(F.percentile_approx("performance_shift", 0.5, _QUANTILE_ACCURACY), F.lit(0.0))
-    sectors = figures.groupBy("sector").agg(
-        F.count("*").alias("stock_count"),
-        F.count("performance_shift").alias("shift_count"),
-        median.alias("median_estimate"),
+    measures = columns(
+        "count(*) AS stock_count",
+        "count(performance_shift) AS shift_count",
+        f"coalesce(approx_percentile(performance_shift, 0.5D, {_QUANTILE_ACCURACY}), 0) AS median_estimate",
     )
-    return sectors.withColumn("impact_label", impact_label(round_half_even(F.col("median_estimate"), 2), settings))
+    label = impact_label(round_half_even("median_estimate", 2), settings)
+    return figures.groupBy("sector").agg(*measures).selectExpr("*", f"{label} AS impact_label")
 
 
 def return_quantiles(silver: DataFrame) -> DataFrame:
     """Estimates of the 5th, 50th and 95th percentile of the daily returns in each sector and period."""
-    quantiles = F.percentile_approx("daily_return_pct", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
+    quantiles = f"approx_percentile(daily_return_pct, array(0.05D, 0.5D, 0.95D), {_QUANTILE_ACCURACY})"
     groups = silver.where("daily_return_pct IS NOT NULL").groupBy("sector", "period")
-    sketched = groups.agg(F.count("*").alias("return_count"), quantiles.alias("q"))
+    sketched = groups.agg(*columns("count(*) AS return_count", f"{quantiles} AS q"))
     return sketched.selectExpr("sector", "period", "return_count", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
 
 
 def daily_tick_activity(ticks: DataFrame) -> DataFrame:
     """Per day, the number of accepted ticks, and estimates of its symbols and of its ticks without repeats."""
-
-    def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, _REGISTER_BITS))
-
-    return ticks.groupBy(utc_day(F.col("ts")).alias("day")).agg(
-        F.count("*").alias("tick_count"),
-        distinct(F.xxhash64("symbol")).alias("symbol_estimate"),
-        distinct(F.xxhash64("symbol", "ts")).alias("unique_tick_estimate"),
+    measures = columns(
+        "count(*) AS tick_count",
+        f"hll_sketch_estimate(hll_sketch_agg(xxhash64(symbol), {_REGISTER_BITS})) AS symbol_estimate",
+        f"hll_sketch_estimate(hll_sketch_agg(xxhash64(symbol, ts), {_REGISTER_BITS})) AS unique_tick_estimate",
     )
+    return ticks.groupBy(columns(f"{utc_day('ts')} AS day")).agg(*measures)

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.labels import POST, PRE, UNKNOWN_SECTOR, impact_label, period_of
+from eventlens.functions.labels import impact_label, period_of
 from eventlens.functions.numbers import exact_mean, from_units, percent_change, round_half_even, to_units
-from eventlens.functions.text import non_empty
+from eventlens.functions.sql import Sql, columns, literals, with_columns
 from eventlens.operators.picking import top
 from eventlens.operators.running import number_rows
 from eventlens.operators.sectors import with_sector_label
@@ -22,8 +22,6 @@ RANKED_FIGURES = (
     "pre_volatility",
     "post_avg_daily_return",
 )
-_PERIODS = (PRE, POST)
-_EXTREMES = 5
 
 
 def stock_figures(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,37 +29,32 @@ def stock_figures(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     `performance_shift` is the mean daily return after the event minus that before it, in percentage points.
     """
-    post_close_day = F.expr(f"if(period = '{POST}' AND close IS NOT NULL, date, NULL)")
-    totals = silver.groupBy(*by, "symbol", "sector", "industry").agg(
-        *_period_totals(PRE), *_period_totals(POST), F.max_by("close", post_close_day).alias("post_latest_close")
-    )
-
-    def cumulative_return(period: str) -> Column:
-        return round_half_even(percent_change(F.col(f"{period}_last"), F.col(f"{period}_first")), 2)
-
-    return totals.select(
-        *by,
-        "symbol",
-        "sector",
-        "industry",
-        *(f"{period}_days" for period in _PERIODS),
-        *(f"{period}_avg_daily_return" for period in _PERIODS),
-        *(round_half_even(F.col(f"{period}_deviation"), 4).alias(f"{period}_volatility") for period in _PERIODS),
-        *(cumulative_return(period).alias(f"{period}_cumulative_return_pct") for period in _PERIODS),
-        round_half_even(F.expr("post_avg_daily_return - pre_avg_daily_return"), 4).alias("performance_shift"),
+    stock = [*by, "symbol", "sector", "industry"]
+    latest_close = "max_by(close, if(period = 'post' AND close IS NOT NULL, date, NULL)) AS post_latest_close"
+    totals = silver.groupBy(stock).agg(*columns(*_period_totals("pre"), *_period_totals("post"), latest_close))
+    return totals.selectExpr(
+        *stock,
+        "pre_days",
+        "post_days",
+        "pre_mean AS pre_avg_daily_return",
+        "post_mean AS post_avg_daily_return",
+        f"{round_half_even('pre_deviation', 4)} AS pre_volatility",
+        f"{round_half_even('post_deviation', 4)} AS post_volatility",
+        f"{round_half_even(percent_change('pre_last', 'pre_first'), 2)} AS pre_cumulative_return_pct",
+        f"{round_half_even(percent_change('post_last', 'post_first'), 2)} AS post_cumulative_return_pct",
+        f"{round_half_even('post_mean - pre_mean', 4)} AS performance_shift",
         "post_latest_close",
     )
 
 
-def _period_totals(period: str) -> list[Column]:
-    inside = F.col("period") == period
-    returns, day = F.when(inside, F.col("daily_return_pct")), F.when(inside, F.col("date"))
+def _period_totals(period: str) -> list[Sql]:
+    returns, day = (f"if(period = '{period}', {name}, NULL)" for name in ("daily_return_pct", "date"))
     return [
-        F.count(returns).alias(f"{period}_days"),
-        exact_mean(returns, 4).alias(f"{period}_avg_daily_return"),
-        F.stddev_samp(returns).alias(f"{period}_deviation"),
-        F.min_by("close", day).alias(f"{period}_first"),
-        F.max_by("close", day).alias(f"{period}_last"),
+        f"count({returns}) AS {period}_days",
+        f"{exact_mean(returns, 4)} AS {period}_mean",
+        f"stddev_samp({returns}) AS {period}_deviation",
+        f"min_by(close, {day}) AS {period}_first",
+        f"max_by(close, {day}) AS {period}_last",
     ]
 
 
@@ -71,23 +64,21 @@ def sector_impact(figures: DataFrame, settings: Settings = DEFAULTS, by: Sequenc
     Spark's median merges per-task counts of distinct values. Shifts have four decimals, so those counts grow
     with the range of the shifts, not with the size of the sector.
     """
-    median = from_units(F.median(to_units(F.col("performance_shift"), 4)) / 100, 2)
-    measures = {
-        "median_performance_shift": median,
-        "avg_post_cumulative_return": exact_mean(F.col("post_cumulative_return_pct"), 2),
-        "avg_post_volatility": exact_mean(F.col("post_volatility"), 4, rounded_to=2),
-    }
-    sectors = figures.groupBy(*by, "sector").agg(
-        F.count("*").alias("stock_count"),
-        *(F.coalesce(measure, F.lit(0.0)).alias(name) for name, measure in measures.items()),
+    median = from_units(f"median({to_units('performance_shift', 4)}) / 100", 2)
+    measures = columns(
+        "count(*) AS stock_count",
+        f"coalesce({median}, 0) AS median_performance_shift",
+        f"coalesce({exact_mean('post_cumulative_return_pct', 2)}, 0) AS avg_post_cumulative_return",
+        f"coalesce({exact_mean('post_volatility', 4, rounded_to=2)}, 0) AS avg_post_volatility",
     )
-    return sectors.withColumn("impact_label", impact_label(F.col("median_performance_shift"), settings))
+    sectors = figures.groupBy(*by, "sector").agg(*measures)
+    return sectors.selectExpr("*", f"{impact_label('median_performance_shift', settings)} AS impact_label")
 
 
 def sector_impact_by_event_date(silver: DataFrame, dates: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
     """`sector_impact` for each candidate event date, all from one pass over the daily rows."""
-    copies = silver.withColumn("event_date", F.explode(F.lit(sorted(set(dates)))))
-    split = copies.withColumn("period", period_of(F.col("date"), F.col("event_date")))
+    copies = silver.selectExpr("*", f"explode(array({literals(sorted(set(dates)))})) AS event_date")
+    split = with_columns(copies, {"period": period_of("date", "event_date")})
     return sector_impact(stock_figures(split, by=["event_date"]), settings, by=["event_date"])
 
 
@@ -98,16 +89,16 @@ def stock_metrics(figures: DataFrame, impact: DataFrame) -> DataFrame:
 
 def enrich_companies(profiles: DataFrame, sectors: DataFrame, figures: DataFrame, impact: DataFrame) -> DataFrame:
     """Every profile with a settled sector and industry, its sector's label and its own event figures."""
-    unknown = F.lit(UNKNOWN_SECTOR)
     mapped = sectors.selectExpr("symbol", "sector AS mapped_sector", "industry AS mapped_industry")
-    settled = profiles.join(mapped, "symbol", "left").withColumns(
+    own_figures = figures.selectExpr("symbol", "post_cumulative_return_pct", "performance_shift")
+    settled = with_columns(
+        profiles.join(mapped, "symbol", "left").join(own_figures, "symbol", "left"),
         {
-            "sector": F.coalesce("mapped_sector", unknown),
-            "industry": F.coalesce(non_empty(F.col("mapped_industry")), non_empty(F.col("industry")), unknown),
-        }
+            "sector": "coalesce(mapped_sector, 'Unknown')",
+            "industry": "coalesce(nullif(mapped_industry, ''), nullif(industry, ''), 'Unknown')",
+        },
     )
-    own_figures = figures.select("symbol", "post_cumulative_return_pct", "performance_shift")
-    return with_sector_label(settled.join(own_figures, "symbol", "left"), impact).select(
+    return with_sector_label(settled, impact).selectExpr(
         "symbol",
         "full_name",
         "sector",
@@ -124,23 +115,23 @@ def enrich_companies(profiles: DataFrame, sectors: DataFrame, figures: DataFrame
 def sector_summary(impact: DataFrame, figures: DataFrame) -> DataFrame:
     """Each sector's figures with its five best and five worst stocks. Both lists run from best to worst."""
     stocks = figures.selectExpr("sector", "symbol", "performance_shift AS shift").where("shift IS NOT NULL")
-    winners = top(stocks, _EXTREMES, [F.desc("shift"), F.asc("symbol")], ["sector"])
-    losers = top(stocks, _EXTREMES, [F.asc("shift"), F.desc("symbol")], ["sector"])
+    winners = top(stocks, 5, "shift DESC, symbol", ["sector"])
+    losers = top(stocks, 5, "shift, symbol DESC", ["sector"])
     # Counting the losers as -1, -2, ... tells the lists apart and puts the worst stock last.
-    picked = winners.unionByName(losers.withColumn("position", -F.col("position")))
-
-    def listed(side: Column) -> Column:
-        entry = F.struct("position", F.struct("symbol", "shift").alias("stock"))
-        return F.sort_array(F.collect_list(F.when(side, entry)))["stock"]
-
-    lists = {"top_5_winners": listed(F.col("position") > 0), "top_5_losers": listed(F.col("position") < 0)}
-    extremes = picked.groupBy("sector").agg(*(stocks.alias(name) for name, stocks in lists.items()))
-    return impact.join(extremes, "sector", "left").withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    picked = winners.union(with_columns(losers, {"position": "-position"}))
+    entry = "struct(position, struct(symbol, shift) AS stock)"
+    lists = columns(
+        f"sort_array(collect_list(if(position > 0, {entry}, NULL))).stock AS winners",
+        f"sort_array(collect_list(if(position < 0, {entry}, NULL))).stock AS losers",
+    )
+    return impact.join(picked.groupBy("sector").agg(*lists), "sector", "left").selectExpr(
+        *impact.columns, "coalesce(winners, array()) AS top_5_winners", "coalesce(losers, array()) AS top_5_losers"
+    )
 
 
 def stock_ranking(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     """Stocks ranked by their cumulative return since the event. The name is '' for a stock without a profile."""
-    names = profiles.select("symbol", "full_name", F.lit(True).alias("profiled"))
+    names = profiles.selectExpr("symbol", "full_name", "true AS profiled")
     rankable = metrics.where("post_cumulative_return_pct IS NOT NULL").join(names, "symbol", "left")
     named = rankable.selectExpr(
         "symbol", "if(profiled, full_name, '') AS full_name", "sector", "industry", "impact_label", *RANKED_FIGURES

@@ -1,13 +1,11 @@
 """Abnormal returns under the market model (MacKinlay, "Event Studies in Economics and Finance", 1997)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.labels import POST, PRE
+from eventlens.functions.sql import Sql, columns
 from eventlens.settings import DEFAULTS, Settings
 
-_NOISE = 1e-9
-
 
 def abnormal_returns(fact: DataFrame, timeline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit each stock's return to the market's before the event, and sum what it earned beyond that fit afterwards.
@@ -15,28 +13,29 @@ def abnormal_returns(fact: DataFrame, timeline: DataFrame, settings: Settings =
     The sum of the residuals follows from two plain sums, so fitting and applying take a single aggregation.
     Stocks with too little history, or that saw a constant market, have no fit and no row.
     """
-
-    def during(period: str, name: str) -> Column:
-        return F.when(F.col("period") == period, F.col(name))
-
-    stock, market = during(PRE, "daily_return_pct"), during(PRE, "market_avg_return")
     # The timeline has one row per calendar day, so its size does not depend on the number of stocks.
-    market_by_day = F.broadcast(timeline.select("date", "market_avg_return"))
-    pairs = fact.where("daily_return_pct IS NOT NULL").join(market_by_day, "date")
-    fits = pairs.groupBy("symbol").agg(
-        F.count(stock).alias("pre_days"),
-        F.count(during(POST, "daily_return_pct")).alias("post_days"),
-        F.regr_intercept(stock, market).alias("alpha"),
-        F.regr_slope(stock, market).alias("beta"),
-        (F.min(market) < F.max(market)).alias("market_moved"),
-        F.sum(during(POST, "daily_return_pct")).alias("earned"),
-        F.sum(during(POST, "market_avg_return")).alias("market_earned"),
+    market = F.broadcast(timeline.selectExpr("date", "market_avg_return AS market"))
+    pairs = fact.selectExpr("symbol", "date", "period", "daily_return_pct AS own").dropna().join(market, "date")
+    before, after = "FILTER (WHERE period = 'pre')", "FILTER (WHERE period = 'post')"
+    sums = columns(
+        f"count(*) {before} AS pre_days",
+        f"count(*) {after} AS post_days",
+        f"regr_intercept(own, market) {before} AS alpha",
+        f"regr_slope(own, market) {before} AS beta",
+        f"min(market) {before} < max(market) {before} AS market_moved",
+        f"sum(own) {after} AS earned",
+        f"sum(market) {after} AS market_earned",
     )
-    figures = {
-        "alpha": F.col("alpha"),
-        "beta": F.col("beta"),
-        "cumulative_abnormal_return": F.expr("earned - alpha * post_days - beta * market_earned"),
-    }
-    denoised = (F.when(F.abs(value) <= _NOISE, 0.0).otherwise(value).alias(name) for name, value in figures.items())
-    fitted = fits.where((F.col("pre_days") >= settings.min_pre_days) & F.col("market_moved"))
-    return fitted.select("symbol", "pre_days", "post_days", *denoised)
+    fits = pairs.groupBy("symbol").agg(*sums).where(f"pre_days >= {settings.min_pre_days} AND market_moved")
+    return fits.selectExpr(
+        "symbol",
+        "pre_days",
+        "post_days",
+        f"{_denoised('alpha')} AS alpha",
+        f"{_denoised('beta')} AS beta",
+        f"{_denoised('earned - alpha * post_days - beta * market_earned')} AS cumulative_abnormal_return",
+    )
+
+
+def _denoised(value: Sql) -> Sql:
+    return f"if(abs({value}) <= 1e-9, 0, {value})"

@@ -3,13 +3,13 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventlens.functions.text import is_blank, normalize_symbol
+from eventlens.functions.sql import columns
+from eventlens.functions.text import normalize_symbol, strip
 from eventlens.operators.picking import keep_first
 from eventlens.settings import DEFAULTS, Settings
 
-_DETAILS = ("company_name", "gics_sector", "gics_sub_industry", "headquarters")
+_DETAILS = "struct(company_name, gics_sector, gics_sub_industry, headquarters)"
 
 
 def clean_members(listing: DataFrame) -> DataFrame:
@@ -25,8 +25,7 @@ def size_report(listing: DataFrame, stored_count: int, settings: Settings = DEFA
     low, high = settings.member_count_range
     min_rows, max_rows = math.ceil(low * stored_count), math.floor(high * stored_count)
     per_symbol = _conformed(listing).groupBy("symbol")
-    listed = per_symbol.agg(F.count("*").alias("listings"), F.min_by("gics_sector", "seq").alias("sector"))
-    return listed.selectExpr(
+    return per_symbol.agg(*columns("count(*) AS listings", "min_by(gics_sector, seq) AS sector")).selectExpr(
         "coalesce(sum(listings), 0) AS raw_rows",
         "coalesce(sum(listings) FILTER (WHERE symbol IS NULL), 0) AS blank_rows",
         "coalesce(sum(listings - 1) FILTER (WHERE symbol IS NOT NULL), 0) AS repeated_rows",
@@ -40,11 +39,8 @@ def size_report(listing: DataFrame, stored_count: int, settings: Settings = DEFA
 
 def member_changes(old: DataFrame, new: DataFrame, bars: DataFrame) -> DataFrame:
     """The members that are added, removed or changed, each with its number of stored bars."""
-
-    def side(members: DataFrame, name: str) -> DataFrame:
-        return members.select("symbol", F.struct(*_DETAILS).alias(name))
-
-    changes = side(old, "old").join(side(new, "new"), "symbol", "full").where("old IS DISTINCT FROM new")
+    before, after = old.selectExpr("symbol", f"{_DETAILS} AS old"), new.selectExpr("symbol", f"{_DETAILS} AS new")
+    changes = before.join(after, "symbol", "full").where("old IS DISTINCT FROM new")
     return changes.join(bars.groupBy("symbol").count(), "symbol", "left").selectExpr(
         "symbol",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
@@ -56,13 +52,12 @@ def member_changes(old: DataFrame, new: DataFrame, bars: DataFrame) -> DataFrame
 
 def _conformed(listing: DataFrame) -> DataFrame:
     """The listing under the member table's names. Unusable rows have a null symbol."""
-    symbol = F.col("symbol")
-    usable = ~(is_blank(symbol) | is_blank(F.col("gics_sector")))
-    return listing.select(
+    usable = f"{strip('symbol')} != '' AND {strip('gics_sector')} != ''"
+    return listing.selectExpr(
         "seq",
-        F.when(usable, normalize_symbol(symbol)).alias("symbol"),
-        F.col("security_name").alias("company_name"),
+        f"if({usable}, {normalize_symbol('symbol')}, NULL) AS symbol",
+        "security_name AS company_name",
         "gics_sector",
         "gics_sub_industry",
-        F.col("headquarters_location").alias("headquarters"),
+        "headquarters_location AS headquarters",
     )

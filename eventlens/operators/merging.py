@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def overwrite(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -13,14 +12,14 @@ def overwrite(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Dat
 
 def patch(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An update replaces only the values that it knows; its nulls keep what is stored."""
-    values = (name for name in stored.columns if name not in keys)
-    both = stored.alias("stored").join(updates.alias("updates"), list(keys), "full")
-    return both.select(*keys, *(F.coalesce(f"updates.{name}", f"stored.{name}").alias(name) for name in values))
+    values = (f"coalesce(updates.{name}, stored.{name}) AS {name}" for name in stored.columns if name not in keys)
+    return stored.alias("stored").join(updates.alias("updates"), list(keys), "full").selectExpr(*keys, *values)
 
 
 def classify_changes(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The updates with a column `change`: 'insert', 'update', or null if the stored row is already the same."""
-    values = F.struct(*(name for name in updates.columns if name not in keys))
-    both = updates.join(stored.select(*keys, values.alias("_stored")), list(keys), "left")
-    change = F.when(F.col("_stored").isNull(), "insert").when(F.col("_stored") != values, "update")
-    return both.select(*updates.columns, change.alias("change"))
+    # Inside structs, null equals null.
+    values = f"struct({', '.join(name for name in updates.columns if name not in keys)})"
+    both = updates.join(stored.selectExpr(*keys, f"{values} AS _stored"), list(keys), "left")
+    change = f"CASE WHEN _stored IS NULL THEN 'insert' WHEN _stored != {values} THEN 'update' END"
+    return both.selectExpr(*updates.columns, f"{change} AS change")

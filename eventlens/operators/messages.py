@@ -1,11 +1,13 @@
 """Wording alerts as chat messages."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 
 from eventlens.functions import labels
 from eventlens.functions.numbers import finite
-from eventlens.functions.text import format_signed, format_whole, non_empty
+from eventlens.functions.sql import Sql, literal, with_columns
+from eventlens.functions.text import format_signed, format_whole
 from eventlens.settings import DEFAULTS, Settings
 
 # Title, RGB colour and explanation of each alert type. The explanations take their figures from the settings.
@@ -24,55 +26,46 @@ _FAILURE_COLOR = 0x991B1B
 
 def usable_requests(requests: DataFrame) -> DataFrame:
     """The alert requests whose price and impact are real numbers."""
-    return requests.where(finite("price").isNotNull() & finite("impact_pct").isNotNull())
+    return requests.where(f"{finite('price')} IS NOT NULL AND {finite('impact_pct')} IS NOT NULL")
 
 
 def with_wording(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each alert's `title`, `description`, `color` and `fields`. Fields without a value are left out."""
-    kind = F.col("alert_type")
-
-    def style(title: Column | str, color: int, description: str) -> Column:
-        return F.struct(F.lit(title).alias("title"), F.lit(description).alias("description"), F.lit(color).alias("color"))
-
-    known = (
-        F.when(kind == name, style(title, color, description.format(settings)))
+    known_styles = (
+        f"WHEN '{name}' THEN {_style(literal(title), literal(description.format(settings)), color)}"
         for name, (title, color, description) in _STYLES.items()
     )
-    styled = alerts.withColumn("style", F.coalesce(*known, style(kind, _OTHER_COLOR, _OTHER_DESCRIPTION)))
-    ratio = F.try_divide(finite("volume"), finite("baseline_volume"))
-    volume = F.format_string("%s (%s× baseline)", format_whole(F.col("volume")), format_signed(ratio, 1))
-    fields = _fields(
-        {
-            "Symbol": F.format_string("**%s**", "symbol"),
-            "Price": F.concat(F.lit("$"), format_signed(F.col("price"), 2)),
-            "Impact": F.concat(format_signed(F.col("impact_pct"), 2, plus="+"), F.lit("%")),
-            "Sector": non_empty(F.col("sector")),
-            "Event Impact": non_empty(F.col("impact_label")),
-            "Volume": F.when(ratio.isNotNull(), volume),
-        }
-    )
-    return styled.select(*alerts.columns, "style.*", fields.alias("fields"))
+    other_style = _style("alert_type", literal(_OTHER_DESCRIPTION), _OTHER_COLOR)
+    ratio = f"try_divide({finite('volume')}, {finite('baseline_volume')})"
+    volume = f"format_string('%s (%s× baseline)', {format_whole('volume')}, {format_signed(ratio, 1)})"
+    fields = {
+        "Symbol": "'**' || symbol || '**'",
+        "Price": f"'$' || {format_signed('price', 2)}",
+        "Impact": f"{format_signed('impact_pct', 2, plus='+')} || '%'",
+        "Sector": "sector",
+        "Event Impact": "impact_label",
+        "Volume": f"if({ratio} IS NULL, NULL, {volume})",
+    }
+    return _worded(alerts, f"CASE alert_type {' '.join(known_styles)} ELSE {other_style} END", fields)
 
 
 def with_failure_wording(failures: DataFrame) -> DataFrame:
     """Add the same four columns to records of a failed `job`, its `task` and its `error`."""
-    return failures.withColumns(
-        {
-            "title": F.lit("Job Failed"),
-            "description": F.col("error"),
-            "color": F.lit(_FAILURE_COLOR),
-            "fields": _fields({"Job": F.col("job"), "Task": F.col("task")}),
-        }
-    )
+    return _worded(failures, _style("'Job Failed'", "error", _FAILURE_COLOR), {"Job": "job", "Task": "task"})
 
 
 def with_message(worded: DataFrame, time: str) -> DataFrame:
     """Add the `message`: the JSON body that a sender can post to a chat webhook as it is."""
-    side_by_side = F.transform("fields", lambda field: field.withField("inline", F.lit(True)))
-    embed = F.struct("title", "description", "color", side_by_side.alias("fields"), F.col(time).alias("timestamp"))
-    return worded.withColumn("message", F.to_json(F.struct(F.array(embed).alias("embeds")), {"timeZone": "UTC"}))
+    side_by_side = "transform(fields, field -> struct(field.name AS name, field.value AS value, true AS inline))"
+    embed = f"struct(title, description, color, {side_by_side} AS fields, {time} AS timestamp)"
+    return with_columns(worded, {"message": f"to_json(struct(array({embed}) AS embeds), map('timeZone', 'UTC'))"})
+
+
+def _style(title: Sql, description: Sql, color: int) -> Sql:
+    return f"struct({title} AS title, {description} AS description, {color} AS color)"
 
 
-def _fields(values: dict[str, Column]) -> Column:
-    entries = (F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items())
-    return F.filter(F.array(*entries), lambda entry: entry["value"].isNotNull())
+def _worded(rows: DataFrame, style: Sql, fields: Mapping[str, Sql]) -> DataFrame:
+    entries = ", ".join(f"struct({literal(name)} AS name, {value} AS value)" for name, value in fields.items())
+    filled = f"filter(array({entries}), field -> field.value != '')"
+    return rows.selectExpr("*", f"{style} AS style").selectExpr(*rows.columns, "style.*", f"{filled} AS fields")

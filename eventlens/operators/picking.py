@@ -1,35 +1,38 @@
 """Choosing rows per key. Every choice is narrowed on the map side, so a hot key never floods one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from eventlens.functions.sql import Sql, columns
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sql = "seq") -> DataFrame:
     """One row per key: the one with the lowest `order`, whole, nulls included. Null keys equal each other."""
-    return _keep(F.min_by, rows, keys, order)
+    return _keep("min_by", rows, keys, order)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sql = "seq") -> DataFrame:
     """One row per key: the one with the highest `order`, whole, nulls included. Null keys equal each other."""
-    return _keep(F.max_by, rows, keys, order)
+    return _keep("max_by", rows, keys, order)
 
 
-def _keep(pick: Callable[[str, str], Column], rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _keep(pick: str, rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
     # Picking column by column lets Spark hash-aggregate numeric rows; picking a struct would force a sort.
-    picked = (pick(name, order).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*picked).select(rows.columns)
+    picked = (f"{pick}({name}, {order}) AS {name}" for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*columns(*picked)).selectExpr(*rows.columns)
+
 
+def top(rows: DataFrame, count: int, order: Sql, within: Sequence[str] = ()) -> DataFrame:
+    """The first `count` rows by `order`, overall or `within` each group, with their `position` from 1.
 
-def top(rows: DataFrame, count: int, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """The first `count` rows by `order`, overall or `within` each group, with their `position` from 1."""
-    if not within:
-        rows = rows.orderBy(*order).limit(count)
-    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.select(position.alias("position"), "*").where(F.col("position") <= count)
+    Spark recognises the filter on the row number, and each task passes on only its own first rows.
+    """
+    groups = f"PARTITION BY {', '.join(within)}" if within else ""
+    numbered = rows.selectExpr(f"row_number() OVER ({groups} ORDER BY {order}) AS position", "*")
+    return numbered.where(f"position <= {count}")
 
 
 def restrict_to(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """The rows whose symbol is in `allowed`. An empty list restricts nothing."""
-    return rows if allowed.isEmpty() else rows.join(allowed.select("symbol"), "symbol", "left_semi")
+    return rows if allowed.isEmpty() else rows.join(allowed, "symbol", "left_semi")

@@ -1,9 +1,9 @@
 """Current prices, pieced together from live ticks and landed bars."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import finite
+from eventlens.functions.sql import columns
 from eventlens.functions.times import utc_day
 from eventlens.operators.picking import keep_last, top
 
@@ -20,7 +20,7 @@ def last_valid_close(daily_bars: DataFrame, minute_bars: DataFrame) -> DataFrame
     """Each symbol's last known close and its time, in the landed daily bars and in the one-minute bars."""
 
     def last(bars: DataFrame, name: str) -> DataFrame:
-        newest = _closed(bars).groupBy("symbol").agg(F.max(F.struct("bar_time", "seq", "close_price")).alias("bar"))
+        newest = _closed(bars).groupBy("symbol").agg(*columns("max(struct(bar_time, seq, close_price)) AS bar"))
         return newest.selectExpr("symbol", f"bar.close_price AS {name}_close", f"bar.bar_time AS {name}_time")
 
     return last(daily_bars, "daily").join(last(minute_bars, "intraday"), "symbol", "full")
@@ -28,28 +28,25 @@ def last_valid_close(daily_bars: DataFrame, minute_bars: DataFrame) -> DataFrame
 
 def latest_daily_change(daily_bars: DataFrame) -> DataFrame:
     """Each symbol's percent change between its last two known daily closes; days without a close are skipped."""
-    dated = _closed(daily_bars).select("seq", "symbol", utc_day(F.col("bar_time")).alias("date"), "close_price")
-    last_two = top(keep_last(dated, ["symbol", "date"]), 2, [F.desc("date")], ["symbol"])
-    pairs = last_two.groupBy("symbol").agg(
-        F.max("date").alias("last_date"),
-        F.max_by("close_price", "date").alias("last_close"),
-        F.expr("max(if(position = 2, close_price, NULL)) AS previous_close"),
+    dated = _closed(daily_bars).selectExpr("seq", "symbol", f"{utc_day('bar_time')} AS date", "close_price")
+    last_two = top(keep_last(dated, ["symbol", "date"]), 2, "date DESC", ["symbol"])
+    closes = columns(
+        "max(date) AS last_date",
+        "max(if(position = 1, close_price, NULL)) AS last_close",
+        "max(if(position = 2, close_price, NULL)) AS previous_close",
     )
-    change = F.expr("(try_divide(last_close, previous_close) - 1) * 100")
-    return pairs.where("previous_close IS NOT NULL").withColumn("change_pct", change)
+    pairs = last_two.groupBy("symbol").agg(*closes).where("previous_close IS NOT NULL")
+    return pairs.selectExpr("*", "(try_divide(last_close, previous_close) - 1) * 100 AS change_pct")
 
 
 def display_prices(companies: DataFrame, latest_ticks: DataFrame, closes: DataFrame) -> DataFrame:
     """Every company's most current `price` and its `source`. `closes` is the result of `last_valid_close`."""
-    known = (
-        companies.select("symbol", "post_latest_close")
-        .join(latest_ticks.selectExpr("symbol", "price AS live_price"), "symbol", "left")
-        .join(closes, "symbol", "left")
-    )
-    sources = (F.when(F.col(column).isNotNull(), name) for name, column in _PRICE_SOURCES.items())
-    price = F.coalesce(*_PRICE_SOURCES.values())
-    return known.select("symbol", price.alias("price"), F.coalesce(*sources).alias("source"))
+    live = latest_ticks.selectExpr("symbol", "price AS live_price")
+    known = companies.join(live, "symbol", "left").join(closes, "symbol", "left")
+    sources = " ".join(f"WHEN {price} IS NOT NULL THEN '{source}'" for source, price in _PRICE_SOURCES.items())
+    price = f"coalesce({', '.join(_PRICE_SOURCES.values())})"
+    return known.selectExpr("symbol", f"{price} AS price", f"CASE {sources} END AS source")
 
 
 def _closed(bars: DataFrame) -> DataFrame:
-    return bars.where(finite("close_price").isNotNull())
+    return bars.where(f"{finite('close_price')} IS NOT NULL")

@@ -1,11 +1,9 @@
 """Company profiles: which ones are due, and new ones from the provider's JSON answers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventlens.functions.evaluation import computed_once
 from eventlens.functions.json_values import json_integer, json_string, parse_object
-from eventlens.functions.text import non_empty
+from eventlens.functions.sql import computed_once
 from eventlens.functions.times import age_in_days, format_time, parse_time
 from eventlens.operators.picking import keep_last
 from eventlens.settings import DEFAULTS, Settings
@@ -16,16 +14,16 @@ _ANSWER = "longName: variant, sector: variant, industry: variant, marketCap: var
 
 def stale_profiles(members: DataFrame, profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The members that need a new profile, with the first `reason` that applies and, if it is 'old', the age."""
-    age = age_in_days(parse_time(F.col("updated_at")), settings.as_of)
-    stored = profiles.select("symbol", "sector", age.alias("age"), F.lit(True).alias("stored"))
-    reason = (
-        F.when(F.col("stored").isNull(), "no_profile")
-        .when(non_empty(F.col("sector")).isNull(), "no_sector")
-        .when(F.col("age").isNull(), "bad_time")
-        .when(F.col("age") >= settings.profile_max_age_days, "old")
-    )
-    judged = members.select("symbol").join(stored, "symbol", "left").withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL").selectExpr("symbol", "reason", "if(reason = 'old', age, NULL) AS age_days")
+    age = age_in_days(parse_time("updated_at"), settings.as_of)
+    stored = profiles.selectExpr("symbol", "sector", f"{age} AS age", "true AS stored")
+    reason = f"""
+        CASE WHEN stored IS NULL THEN 'no_profile'
+             WHEN sector IS NULL OR sector = '' THEN 'no_sector'
+             WHEN age IS NULL THEN 'bad_time'
+             WHEN age >= {settings.profile_max_age_days} THEN 'old' END"""
+    judged = members.join(stored, "symbol", "left").selectExpr("symbol", f"{reason} AS reason", "age")
+    stale = judged.where("reason IS NOT NULL")
+    return stale.selectExpr("symbol", "reason", "if(reason = 'old', age, NULL) AS age_days")
 
 
 def answered_profiles(responses: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -33,16 +31,15 @@ def answered_profiles(responses: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Broken answers are passed over. Absent or wrongly typed values are null.
     """
-    asked = responses.join(wanted, "symbol", "left_semi")
-    parsed = asked.withColumn("answer", computed_once(parse_object(F.col("body"), _ANSWER)))
-    profiles = parsed.where("answer IS NOT NULL").select(
+    parsed = responses.selectExpr("*", f"{computed_once(parse_object('body', _ANSWER))} AS answer")
+    profiles = parsed.where("answer IS NOT NULL").selectExpr(
         "seq",
         "symbol",
-        json_string(F.col("answer.longName")).alias("full_name"),
-        json_string(F.col("answer.sector")).alias("sector"),
-        json_string(F.col("answer.industry")).alias("industry"),
-        json_integer(F.col("answer.marketCap")).alias("market_cap"),
-        json_string(F.col("answer.longBusinessSummary")).alias("business_summary"),
-        format_time(F.col("fetched_at")).alias("updated_at"),
+        f"{json_string('answer.longName')} AS full_name",
+        f"{json_string('answer.sector')} AS sector",
+        f"{json_string('answer.industry')} AS industry",
+        f"{json_integer('answer.marketCap')} AS market_cap",
+        f"{json_string('answer.longBusinessSummary')} AS business_summary",
+        f"{format_time('fetched_at')} AS updated_at",
     )
-    return keep_last(profiles, ["symbol"]).drop("seq")
+    return keep_last(profiles, ["symbol"]).drop("seq").join(wanted, "symbol", "left_semi")

@@ -1,7 +1,7 @@
 """Data-quality rules.
 
-A rule contributes aggregate expressions, so all the rules on a table are measured by one query, and those
-that look at single rows share one scan. Rules that need a shuffle of their own run as scalar subqueries.
+All the rules on a table are measured by one query. Those that look at single rows are aggregates over one
+shared scan, and those that need a shuffle of their own are scalar subqueries beside it.
 """
 
 from abc import ABC, abstractmethod
@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, TimestampType
 
+from eventlens.functions.sql import Sql, columns, literal
 from eventlens.functions.times import age_in_days, parse_day_or_time
 
 INFO = "INFO"
 WARNING = "WARNING"
 CRITICAL = "CRITICAL"
 
+_AS_JSON = "map('ignoreNullFields', 'false', 'timeZone', 'UTC')"
+
 
 class Rule(ABC):
     """One check on the column or key named by `field`."""
@@ -34,11 +37,11 @@ class Rule(ABC):
         """An aggregate over `rows`: a struct of what the rule found."""
 
     @abstractmethod
-    def grade(self, found: Column, total: Column) -> Column:
+    def grade(self, found: Sql) -> Sql:
         """The severity of what was `found` in `total` rows, or null if the rule does not apply."""
 
     @abstractmethod
-    def describe(self, found: Column, total: Column) -> Column:
+    def describe(self, found: Sql) -> Sql:
         """The finding in words."""
 
 
@@ -52,20 +55,15 @@ class Complete(Rule):
     tolerated_pct: float = 5
 
     def measure(self, rows: DataFrame) -> Column:
-        value, kind = F.col(self.field), rows.schema[self.field].dataType
-        missing = value.isNull()
-        if isinstance(kind, StringType):
-            missing |= value == ""
-        elif isinstance(kind, ArrayType):
-            missing |= F.array_size(value) == 0
-        return F.struct(F.count_if(missing).alias("missing"))
+        empty = {StringType: "''", ArrayType: "array()"}.get(type(rows.schema[self.field].dataType), "NULL")
+        return F.expr(f"struct(count_if({self.field} IS NULL OR {self.field} = {empty}) AS missing)")
 
-    def grade(self, found: Column, total: Column) -> Column:
-        missing = found["missing"]
-        return F.when(missing == 0, INFO).when(missing * 100 > total * self.tolerated_pct, CRITICAL).otherwise(WARNING)
+    def grade(self, found: Sql) -> Sql:
+        too_many = f"{found}.missing * 100 > total * {literal(self.tolerated_pct)}"
+        return f"CASE WHEN {found}.missing = 0 THEN '{INFO}' WHEN {too_many} THEN '{CRITICAL}' ELSE '{WARNING}' END"
 
-    def describe(self, found: Column, total: Column) -> Column:
-        return F.format_string("missing in %d of %d rows", found["missing"], total)
+    def describe(self, found: Sql) -> Sql:
+        return f"format_string('missing in %d of %d rows', {found}.missing, total)"
 
 
 @dataclass(frozen=True)
@@ -74,20 +72,19 @@ class Unique(Rule):
 
     name = "uniqueness"
     field: str
-    examples: int = 3
 
     def measure(self, rows: DataFrame) -> Column:
         key = self.field.split("+")
-        repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-        shown = F.to_json(F.struct(*key, F.col("_rows").alias("rows")), {"ignoreNullFields": "false", "timeZone": "UTC"})
-        counts = (F.count("*").alias("duplicate_groups"), F.expr("coalesce(sum(_rows - 1), 0) AS surplus_rows"))
-        return _summarize(repeated, counts, shown, self.examples)
+        repeated = rows.groupBy(key).agg(*columns("count(*) AS _rows")).where("_rows > 1")
+        example = f"to_json(struct({', '.join(key)}, _rows AS rows), {_AS_JSON})"
+        counts = "count(*) AS duplicate_groups, coalesce(sum(_rows - 1), 0) AS surplus_rows"
+        return _subquery(repeated, counts, example, examples=3)
 
-    def grade(self, found: Column, total: Column) -> Column:
-        return F.when(found["duplicate_groups"] == 0, INFO).otherwise(CRITICAL)
+    def grade(self, found: Sql) -> Sql:
+        return f"if({found}.duplicate_groups = 0, '{INFO}', '{CRITICAL}')"
 
-    def describe(self, found: Column, total: Column) -> Column:
-        return F.format_string("%d keys repeat, in %d surplus rows", found["duplicate_groups"], found["surplus_rows"])
+    def describe(self, found: Sql) -> Sql:
+        return f"format_string('%d keys repeat, in %d surplus rows', {found}.duplicate_groups, {found}.surplus_rows)"
 
 
 @dataclass(frozen=True)
@@ -98,21 +95,21 @@ class InRange(Rule):
     field: str
     minimum: float | None = None
     maximum: float | None = None
-    examples: int = 3
 
     def measure(self, rows: DataFrame) -> Column:
-        value = F.col(self.field)
+        value = self.field
         # A comparison with an absent bound is null, which is not a breach.
-        breach = ((value < F.lit(self.minimum)) | (value > F.lit(self.maximum))) & ~F.isnan(value)
-        lowest = rows.where(breach).select(value.cast("double")).orderBy(self.field).limit(self.examples)
-        examples = lowest.agg(F.sort_array(F.collect_list(value))).scalar()
-        return F.struct(F.count(value).alias("checked"), F.count_if(breach).alias("invalid"), examples.alias("examples"))
+        breach = f"({value} < {literal(self.minimum)} OR {value} > {literal(self.maximum)}) AND NOT isnan({value})"
+        # The lowest, the highest and a middle one are three different rows, and need no second scan.
+        spread = f"approx_percentile(if({breach}, double({value}), NULL), array(0D, 1D, 0.5D), 100)"
+        examples = f"coalesce(slice({spread}, 1, int(least(count_if({breach}), 3))), array())"
+        return F.expr(f"struct(count({value}) AS checked, count_if({breach}) AS invalid, {examples} AS examples)")
 
-    def grade(self, found: Column, total: Column) -> Column:
-        return F.when(found["invalid"] == 0, INFO).otherwise(WARNING)
+    def grade(self, found: Sql) -> Sql:
+        return f"if({found}.invalid = 0, '{INFO}', '{WARNING}')"
 
-    def describe(self, found: Column, total: Column) -> Column:
-        return F.format_string("%d of %d values are out of range", found["invalid"], found["checked"])
+    def describe(self, found: Sql) -> Sql:
+        return f"format_string('%d of %d values are out of range', {found}.invalid, {found}.checked)"
 
 
 @dataclass(frozen=True)
@@ -125,17 +122,15 @@ class Fresh(Rule):
     max_age_days: int = 7
 
     def measure(self, rows: DataFrame) -> Column:
-        time = F.col(self.field)
-        if not isinstance(rows.schema[self.field].dataType, TimestampType):
-            time = parse_day_or_time(time.cast("string"))
-        return F.struct(F.max(time).alias("latest"), age_in_days(F.max(time), self.as_of).alias("age_days"))
+        typed = isinstance(rows.schema[self.field].dataType, TimestampType)
+        latest = f"max({self.field if typed else parse_day_or_time(f'string({self.field})')})"
+        return F.expr(f"struct({latest} AS latest, {age_in_days(latest, self.as_of)} AS age_days)")
 
-    def grade(self, found: Column, total: Column) -> Column:
-        return F.when(found["age_days"] <= self.max_age_days, INFO).otherwise(WARNING)
+    def grade(self, found: Sql) -> Sql:
+        return f"if({found}.age_days <= {self.max_age_days}, '{INFO}', '{WARNING}')"
 
-    def describe(self, found: Column, total: Column) -> Column:
-        age = found["age_days"]
-        return F.when(age.isNull(), "no readable time").otherwise(F.format_string("newest is %d days old", age))
+    def describe(self, found: Sql) -> Sql:
+        return f"coalesce('the newest is ' || {found}.age_days || ' days old', 'no time is readable')"
 
 
 @dataclass(frozen=True)
@@ -145,74 +140,68 @@ class Known(Rule):
     name = "referential_integrity"
     field: str
     among: DataFrame
-    examples: int = 5
 
     def measure(self, rows: DataFrame) -> Column:
-        values = rows.groupBy(self.field).count().where(F.col(self.field).isNotNull())
-        known = self.among.select(self.field, F.lit(True).alias("_known")).distinct()
-        # An anti join would be pushed below the grouping, and shuffle every row of a hot value to one task.
-        orphans = values.join(known, self.field, "left").where("_known IS NULL")
-        found = _summarize(orphans, [F.count("*").alias("orphan_count")], F.col(self.field), self.examples)
-        return found.withField("reference_count", known.agg(F.count("*")).scalar())
+        # Grouping both sides together collapses a hot value on the map side; an anti join would shuffle all its rows.
+        both = rows.selectExpr(self.field, "false AS _known").union(self.among.selectExpr(self.field, "true"))
+        values = both.dropna().groupBy(self.field).agg(*columns("bool_or(_known) AS _known"))
+        counts = "count_if(NOT _known) AS orphan_count, count_if(_known) AS reference_count"
+        return _subquery(values, counts, f"if(_known, NULL, {self.field})", examples=5)
 
-    def grade(self, found: Column, total: Column) -> Column:
-        return F.when(found["reference_count"] > 0, F.when(found["orphan_count"] == 0, INFO).otherwise(WARNING))
+    def grade(self, found: Sql) -> Sql:
+        return f"if({found}.reference_count = 0, NULL, if({found}.orphan_count = 0, '{INFO}', '{WARNING}'))"
 
-    def describe(self, found: Column, total: Column) -> Column:
-        return F.format_string("%d values are not among the %d known", found["orphan_count"], found["reference_count"])
+    def describe(self, found: Sql) -> Sql:
+        return f"format_string('%d values are not among the %d known', {found}.orphan_count, {found}.reference_count)"
 
 
 def findings(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For rules of one kind: a row each with `field`, `total`, the rule's own figures and `severity`."""
     entries = [
-        F.struct(F.lit(rule.field).alias("field"), "total", found.alias("found"), _severity(rule, found))
-        for rule, found in _with_columns(rules)
+        f"struct({literal(rule.field)} AS field, total, {found} AS found, "
+        f"if(total = 0, {literal(rule.when_empty)}, {rule.grade(found)}) AS severity)"
+        for found, rule in _named(rules)
     ]
-    return _evaluate(rows, rules, entries).select("field", "total", "found.*", "severity")
+    return _evaluate(rows, rules, entries).selectExpr("field", "total", "found.*", "severity")
 
 
 def results(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For rules of any kinds: a row each with `rule`, `severity`, `message`, `details` as JSON, and `total`.
+    """For rules of any kinds: a row each with `rule`, `severity`, `message`, and `details` as JSON.
 
     A table without rows gets one critical result and no others.
     """
-    total = F.col("total")
 
-    def entry(name: str, severity: Column, message: Column, details: Column) -> Column:
-        as_json = F.to_json(details, {"timeZone": "UTC"}).alias("details")
-        return F.struct(F.lit(name).alias("rule"), severity.alias("severity"), message.alias("message"), as_json, total)
+    def entry(rule: str, severity: Sql, message: Sql, details: Sql) -> Sql:
+        as_json = f"to_json({details}, {_AS_JSON})"
+        return f"struct('{rule}' AS rule, {severity} AS severity, {message} AS message, {as_json} AS details)"
 
-    entries = [
+    no_rows = entry(Complete.name, f"if(total = 0, '{CRITICAL}', NULL)", "'the table has no rows'", "struct(total)")
+    entries = (
         entry(
             rule.name,
-            F.when(total > 0, rule.grade(found, total)),
-            F.concat(F.lit(f"{rule.field}: "), rule.describe(found, total)),
+            f"if(total = 0, NULL, {rule.grade(found)})",
+            f"{literal(rule.field)} || ': ' || {rule.describe(found)}",
             found,
         )
-        for rule, found in _with_columns(rules)
-    ]
-    no_rows = entry(Complete.name, F.when(total == 0, CRITICAL), F.lit("the table has no rows"), F.struct(total))
+        for found, rule in _named(rules)
+    )
     return _evaluate(rows, rules, [no_rows, *entries])
 
 
-def _with_columns(rules: Sequence[Rule]) -> list[tuple[Rule, Column]]:
-    return [(rule, F.col(f"found_{place}")) for place, rule in enumerate(rules)]
-
-
-def _severity(rule: Rule, found: Column) -> Column:
-    total = F.col("total")
-    return F.when(total > 0, rule.grade(found, total)).otherwise(rule.when_empty).alias("severity")
+def _named(rules: Sequence[Rule]) -> list[tuple[str, Rule]]:
+    return [(f"found_{place}", rule) for place, rule in enumerate(rules)]
 
 
-def _evaluate(rows: DataFrame, rules: Sequence[Rule], entries: Sequence[Column]) -> DataFrame:
-    measures = (rule.measure(rows).alias(f"found_{place}") for place, rule in enumerate(rules))
-    measured = rows.agg(F.count("*").alias("total"), *measures)
-    return measured.select(F.inline(F.array(*entries))).where("severity IS NOT NULL")
+def _evaluate(rows: DataFrame, rules: Sequence[Rule], entries: Sequence[Sql]) -> DataFrame:
+    measures = (rule.measure(rows).alias(found) for found, rule in _named(rules))
+    measured = rows.agg(*columns("count(*) AS total"), *measures)
+    return measured.selectExpr(f"inline(array({', '.join(entries)}))").where("severity IS NOT NULL")
 
 
-def _summarize(offenders: DataFrame, counts: Sequence[Column], example: Column, examples: int) -> Column:
-    """A scalar subquery with `counts` over the offenders and a few examples; each task passes on only its first few."""
+def _subquery(groups: DataFrame, counts: Sql, example: Sql, examples: int) -> Column:
+    """A struct of `counts` over the groups and their lowest non-null examples. Each task passes on only its own."""
+    ordered = groups.selectExpr("*", f"{example} AS _example").sortWithinPartitions(F.asc_nulls_last("_example"))
     # The low 33 bits of the id count the rows within a task.
-    numbered = offenders.withColumn("_in_task", F.monotonically_increasing_id().bitwiseAND(2**33 - 1))
-    firsts = F.sort_array(F.collect_list(F.when(F.col("_in_task") < examples, example)))
-    return numbered.agg(F.struct(*counts, F.slice(firsts, 1, examples).alias("examples"))).scalar()
+    numbered = ordered.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS _in_task")
+    lowest = f"slice(sort_array(collect_list(if(_in_task < {examples}, _example, NULL))), 1, {examples})"
+    return numbered.selectExpr(f"struct({counts}, {lowest} AS examples)").scalar()

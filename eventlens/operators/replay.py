@@ -1,8 +1,8 @@
 """Batch replays of recorded traffic through the very rules that the streams apply."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from eventlens.functions.sql import columns
 from eventlens.functions.times import utc_day
 from eventlens.operators.messages import usable_requests
 from eventlens.operators.running import running_max
@@ -18,21 +18,22 @@ def throttle_losses(frames: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     trades = materialize(flatten_frames(frames.distinct()))
     published = published_trades(trades, space_out(trades, ["symbol"], "received_at", settings.throttle))
     judged = trades.join(published.selectExpr("seq", "pos", "received_at AS published_at"), ["seq", "pos"], "left")
-    return judged.groupBy("symbol").agg(
-        F.count("published_at").alias("published"),
-        F.expr("count_if(published_at IS NULL) AS dropped"),
-        F.expr("coalesce(sum(volume) FILTER (WHERE published_at IS NOT NULL), 0) AS published_volume"),
-        F.expr("coalesce(sum(volume) FILTER (WHERE published_at IS NULL), 0) AS lost_volume"),
-        F.max("published_at").alias("last_published_at"),
+    totals = columns(
+        "count(published_at) AS published",
+        "count_if(published_at IS NULL) AS dropped",
+        "coalesce(sum(volume) FILTER (WHERE published_at IS NOT NULL), 0) AS published_volume",
+        "coalesce(sum(volume) FILTER (WHERE published_at IS NULL), 0) AS lost_volume",
+        "max(published_at) AS last_published_at",
     )
+    return judged.groupBy("symbol").agg(*totals)
 
 
 def cooldown_decisions(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For every alert request, whether it was `sent`, or else the earlier alert that it was `blocked_by`."""
     keys = ["symbol", "alert_type"]
-    usable = usable_requests(requests).select("seq", *keys, "raised_at")
+    usable = usable_requests(requests).selectExpr("seq", *keys, "raised_at")
     passed = space_out(usable, keys, "raised_at", settings.cooldown).selectExpr("seq", "seq AS sent_seq")
-    judged = running_max(usable.distinct().join(passed, "seq", "left"), "last_sent", F.col("sent_seq"), ["seq"], keys)
+    judged = running_max(usable.distinct().join(passed, "seq", "left"), "last_sent", "sent_seq", ["seq"], keys)
     return judged.selectExpr(*usable.columns, "sent_seq IS NOT NULL AS sent", "nullif(last_sent, seq) AS blocked_by")
 
 
@@ -40,16 +41,17 @@ def alert_counts(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, sector and alert type: the alerts that scored ticks raise, and how many pass the cooldown."""
     # A symbol has one sector, so carrying it as a key does not change the cooldown.
     keys = ["symbol", "alert_type", "sector"]
-    raised = materialize(raised_alerts(scored).select(*keys, "seq", "ts", "impact_pct"))
-    groups = [utc_day(F.col("ts")).alias("day"), "sector", "alert_type"]
-    sent = space_out(raised, keys, "ts", settings.cooldown).groupBy(groups).agg(F.count("*").alias("sent"))
-    totals = raised.groupBy(groups).agg(
-        F.count("*").alias("raised"),
-        F.count_distinct("symbol").alias("symbol_count"),
-        F.min("impact_pct").alias("min_impact_pct"),
-        F.max("impact_pct").alias("max_impact_pct"),
+    raised = materialize(raised_alerts(scored).selectExpr(*keys, "seq", "ts", "impact_pct"))
+    groups = columns(f"{utc_day('ts')} AS day", "sector", "alert_type")
+    sent = space_out(raised, keys, "ts", settings.cooldown).groupBy(groups).agg(*columns("count(*) AS sent"))
+    totals = columns(
+        "count(*) AS raised",
+        "count(DISTINCT symbol) AS symbol_count",
+        "min(impact_pct) AS min_impact_pct",
+        "max(impact_pct) AS max_impact_pct",
     )
-    return totals.join(sent, ["day", "sector", "alert_type"], "left").selectExpr(
+    counted = raised.groupBy(groups).agg(*totals).join(sent, ["day", "sector", "alert_type"], "left")
+    return counted.selectExpr(
         "day",
         "sector",
         "alert_type",

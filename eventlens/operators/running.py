@@ -7,33 +7,29 @@ from earlier slices comes from a table with one row per group and slice. The `wi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
+from pyspark.sql import Column, DataFrame
 
+from eventlens.functions.sql import Sql, columns
 from eventlens.sources.scratch import materialize
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Put a bigint column first that counts from 1 without gaps by `order`, anew `within` each group."""
-    sliced = _sorted_slices(rows, within, order)
-    pieces = sliced.groupBy(*within, "_slice").agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"))
-    before = F.coalesce(F.sum("_size").over(_earlier_slices(within)), F.lit(0))
-    offsets = pieces.select(*within, "_slice", (before + 1 - F.col("_first_id")).alias("_offset"))
-    numbered = sliced.join(offsets, [*within, "_slice"])
-    return numbered.select((F.col("_id") + F.col("_offset")).alias(name), *rows.columns)
+    sliced, piece = _sorted_slices(rows, within, order), [*within, "_slice"]
+    pieces = sliced.groupBy(piece).agg(*columns("count(*) AS _size", "min(_id) AS _first_id"))
+    offsets = pieces.selectExpr(*piece, f"coalesce(sum(_size) {_over_earlier(within)}, 0) + 1 - _first_id AS _offset")
+    return sliced.join(offsets, piece).selectExpr(f"_id + _offset AS {name}", *rows.columns)
 
 
 def running_max(
-    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Sql, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the largest non-null `value` up to and including each row, by `order` `within` each group."""
-    sliced = _sorted_slices(rows, within, order)
-    pieces = sliced.groupBy(*within, "_slice").agg(F.max(value).alias("_max"))
-    inherited = pieces.select(*within, "_slice", F.max("_max").over(_earlier_slices(within)).alias("_inherited"))
-    so_far = Window.partitionBy(*within, "_slice").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.greatest("_inherited", F.max(value).over(so_far))
-    return sliced.join(inherited, [*within, "_slice"]).select(*rows.columns, running.alias(name))
+    sliced, piece = _sorted_slices(rows, within, order), [*within, "_slice"]
+    pieces = sliced.groupBy(piece).agg(*columns(f"max({value}) AS _max"))
+    inherited = pieces.selectExpr(*piece, f"max(_max) {_over_earlier(within)} AS _inherited")
+    so_far = f"max({value}) OVER (PARTITION BY {', '.join(piece)} ORDER BY _id ROWS UNBOUNDED PRECEDING)"
+    return sliced.join(inherited, piece).selectExpr(*rows.columns, f"greatest(_inherited, {so_far}) AS {name}")
 
 
 def _sorted_slices(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -42,8 +38,9 @@ def _sorted_slices(rows: DataFrame, within: Sequence[str], order: Sequence[Colum
     Slice borders come from a sample, so the result is written down: every reader and every retry sees the same.
     """
     ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
 
 
-def _earlier_slices(within: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+def _over_earlier(within: Sequence[str]) -> Sql:
+    groups = f"PARTITION BY {', '.join(within)}" if within else ""
+    return f"OVER ({groups} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -1,40 +1,37 @@
 """Scoring live ticks against what the batch side knows about each company."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventlens.functions.labels import NORMAL, UNKNOWN_LABEL, UNKNOWN_SECTOR, alert_types
+from eventlens.functions.labels import NORMAL, alert_types
 from eventlens.functions.numbers import percent_change
+from eventlens.functions.sql import columns, literal
 from eventlens.settings import DEFAULTS, Settings
 
 
 def live_baselines(companies: DataFrame, fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's sector, label, close on exactly the baseline date, and mean of its latest positive volumes."""
-    traded = F.col("volume") > 0
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
-    recent = traded & (F.col("traded_since") <= settings.baseline_volume_days)
-    on_baseline_date = (F.col("date") == settings.baseline_date) & (F.col("close") != 0)
-    counted = fact.withColumn("traded_since", F.count_if(traded).over(newest_first))
-    baselines = counted.groupBy("symbol").agg(
-        F.max(F.when(on_baseline_date, F.col("close"))).alias("base_price"),
-        F.avg(F.when(recent, F.col("volume"))).alias("baseline_volume"),
+    traded_since = "count_if(volume > 0) OVER (PARTITION BY symbol ORDER BY date DESC ROWS UNBOUNDED PRECEDING)"
+    measures = columns(
+        f"max(if(date = {literal(settings.baseline_date)} AND close != 0, close, NULL)) AS base_price",
+        f"avg(if(volume > 0 AND traded_since <= {settings.baseline_volume_days}, volume, NULL)) AS baseline_volume",
     )
-    return companies.select("symbol", "sector", "impact_label").join(baselines, "symbol", "left")
+    baselines = fact.selectExpr("*", f"{traded_since} AS traded_since").groupBy("symbol").agg(*measures)
+    return companies.selectExpr("symbol", "sector", "impact_label").join(baselines, "symbol", "left")
 
 
 def first_prices(ticks: DataFrame) -> DataFrame:
     """The price of each symbol's first tick to arrive."""
-    return ticks.groupBy("symbol").agg(F.min_by("price", "seq").alias("first_price"))
+    return ticks.groupBy("symbol").agg(*columns("min_by(price, seq) AS first_price"))
 
 
 def scoring_bases(baselines: DataFrame, firsts: DataFrame) -> DataFrame:
     """A baseline for every symbol that has ticked. Without a stored base price, its first live price stands in."""
-    return firsts.join(baselines, "symbol", "left").select(
+    return firsts.join(baselines, "symbol", "left").selectExpr(
         "symbol",
-        F.coalesce("base_price", "first_price").alias("base_price"),
+        "coalesce(base_price, first_price) AS base_price",
         "baseline_volume",
-        F.coalesce("sector", F.lit(UNKNOWN_SECTOR)).alias("sector"),
-        F.coalesce("impact_label", F.lit(UNKNOWN_LABEL)).alias("impact_label"),
+        "coalesce(sector, 'Unknown') AS sector",
+        "coalesce(impact_label, 'unknown') AS impact_label",
     )
 
 
@@ -43,20 +40,19 @@ def score_ticks(ticks: DataFrame, bases: DataFrame, settings: Settings = DEFAULT
 
     Alerts follow the unrounded impact, so 4.99996 is shown as 5.0 and still raises none.
     """
-    base, impact = F.col("base_price"), F.col("impact")
-    based = ticks.join(bases, "symbol", "left")
-    moved = based.withColumn("impact", F.when(base > 0, percent_change(F.col("price"), base)).otherwise(0.0))
-    raised = alert_types(impact, F.col("impact_label"), F.col("volume"), F.col("baseline_volume"), settings)
-    scored = moved.select(
-        *ticks.columns,
-        *(name for name in bases.columns if name != "symbol"),
-        F.bround(impact, 4).alias("impact_pct"),
-        raised.alias("alert_types"),
+    raised = alert_types("impact", "impact_label", "volume", "baseline_volume", settings)
+    return (
+        ticks.join(bases, "symbol", "left")
+        .selectExpr(
+            *dict.fromkeys([*ticks.columns, *bases.columns]),
+            f"if(base_price > 0, {percent_change('price', 'base_price')}, 0) AS impact",
+        )
+        .selectExpr("* EXCEPT (impact)", "bround(impact, 4) AS impact_pct", f"{raised} AS alert_types")
+        .selectExpr("*", "alert_types[0] AS status")
     )
-    return scored.withColumn("status", F.col("alert_types")[0])
 
 
 def raised_alerts(scored: DataFrame) -> DataFrame:
     """One row per scored tick and `alert_type` that it raised."""
-    raised = F.explode(F.array_remove("alert_types", NORMAL))
-    return scored.withColumn("alert_type", raised).drop("alert_types", "status")
+    alerting = scored.where(f"status != '{NORMAL}'")
+    return alerting.selectExpr("* EXCEPT (alert_types, status)", "explode(alert_types) AS alert_type")

@@ -1,9 +1,8 @@
 """Which sector a symbol belongs to, and which label a sector carries."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventlens.functions.labels import UNKNOWN_LABEL, UNKNOWN_SECTOR, canonical_sector
+from eventlens.functions.labels import canonical_sector
 from eventlens.operators.picking import keep_first
 from eventlens.settings import DEFAULTS, Settings
 
@@ -13,20 +12,20 @@ def sector_map(profiles: DataFrame, members: DataFrame, settings: Settings = DEF
 
     The two always come from the same source, because the sources use different taxonomies.
     """
-    profiled = profiles.selectExpr("symbol", "sector", "industry", "'profile' AS source", "1 AS preference")
-    listed = members.selectExpr("symbol", "gics_sector", "gics_sub_industry", "'member_list'", "2")
-    chosen = keep_first(profiled.union(listed).where("sector != ''"), ["symbol"], "preference")
-    return chosen.select("symbol", canonical_sector(F.col("sector"), settings).alias("sector"), "industry", "source")
+    profiled = profiles.selectExpr("symbol", "sector", "industry", "'profile' AS source")
+    listed = members.selectExpr("symbol", "gics_sector", "gics_sub_industry", "'member_list'")
+    chosen = keep_first(profiled.union(listed).where("sector != ''"), ["symbol"], "source != 'profile'")
+    return chosen.selectExpr("symbol", f"{canonical_sector('sector', settings)} AS sector", "industry", "source")
 
 
 def with_sector(rows: DataFrame, sectors: DataFrame) -> DataFrame:
     """Add `sector` and `industry` by symbol. Both are 'Unknown' for an unmapped symbol; a mapped null stays null."""
-    unmapped = F.col("sector").isNull()
-    defaulted = {name: F.when(unmapped, UNKNOWN_SECTOR).otherwise(F.col(name)) for name in ("sector", "industry")}
-    return rows.join(sectors.select("symbol", "sector", "industry"), "symbol", "left").withColumns(defaulted)
+    return rows.join(sectors, "symbol", "left").selectExpr(
+        *rows.columns, "coalesce(sector, 'Unknown') AS sector", "if(sector IS NULL, 'Unknown', industry) AS industry"
+    )
 
 
 def with_sector_label(rows: DataFrame, impact: DataFrame) -> DataFrame:
     """Add the `impact_label` of each row's sector, or 'unknown' for a sector that the study did not see."""
-    labelled = rows.join(impact.select("sector", "impact_label"), "sector", "left")
-    return labelled.select(*rows.columns, F.coalesce("impact_label", F.lit(UNKNOWN_LABEL)).alias("impact_label"))
+    labelled = rows.join(impact.selectExpr("sector", "impact_label"), "sector", "left")
+    return labelled.selectExpr(*rows.columns, "coalesce(impact_label, 'unknown') AS impact_label")

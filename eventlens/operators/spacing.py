@@ -17,9 +17,9 @@ A task holds at most one key's distinct times within one block, and all of it ru
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from eventlens.functions.sql import Sql, columns
 from eventlens.sources.scratch import materialize
 
 GAPS_PER_BLOCK = 64
@@ -37,27 +37,34 @@ def space_out(
     micros = gap // timedelta(microseconds=1)
     blocks = materialize(_blocks(rows, keys, time, micros, micros * gaps_per_block))
     taken = _routes_taken(_routes(blocks, keys, micros, gaps_per_block), keys, micros)
-    on_route = F.filter("leaders", lambda leader: leader["at"].between(F.col("opens"), F.col("exit")))
-    walked = blocks.join(taken, [*keys, "block"]).select(*keys, F.inline(_chain(on_route, "at", "at", micros)))
-    return walked.select(*keys, "seq", F.timestamp_micros("at").alias(time))
+    return (
+        blocks.join(taken, [*keys, "block"])
+        .selectExpr(*keys, "filter(leaders, leader -> leader.at BETWEEN opens AND exit) AS on_route")
+        .selectExpr(*keys, f"inline({_chain('on_route', 'at', 'at', micros)})")
+        .selectExpr(*keys, "seq", f"timestamp_micros(at) AS {time}")
+    )
 
 
 def _blocks(rows: DataFrame, keys: Sequence[str], time: str, gap: int, width: int) -> DataFrame:
     """One row per key and block with the block's leaders in order; `hop` is the index of the first a gap later."""
-    instants = rows.groupBy(*keys, F.unix_micros(time).alias("at")).agg(F.min("seq").alias("seq"))
-    in_block = Window.partitionBy(*keys, "block")
-    before_next_gap = in_block.orderBy("at").rangeBetween(Window.unboundedPreceding, gap - 1)
-    leaders = (
-        instants.withColumn("block", F.col("at") - F.pmod("at", width))
-        .withColumn("first_from_here", F.min("seq").over(in_block.orderBy(F.desc("at"))))
+    in_block = f"PARTITION BY {', '.join(keys)}, block"
+    before_next_gap = f"{in_block} ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {gap - 1} FOLLOWING"
+    return (
+        rows.groupBy(*keys, *columns(f"unix_micros({time}) AS at"))
+        .agg(*columns("min(seq) AS seq"))
+        .selectExpr("*", f"at - pmod(at, {width}) AS block")
+        .selectExpr("*", f"min(seq) OVER ({in_block} ORDER BY at DESC ROWS UNBOUNDED PRECEDING) AS first_from_here")
         .where("seq = first_from_here")
-        .withColumn("hop", F.count("*").over(before_next_gap).cast("int"))
-    )
-    return leaders.groupBy(*keys, "block").agg(
-        F.sort_array(F.collect_list(F.struct("at", "seq", "hop"))).alias("leaders"),
-        F.min("seq").alias("first_seq"),
-        F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
+        .selectExpr("*", f"int(count(*) OVER ({before_next_gap})) AS hop")
+        .groupBy(*keys, "block")
+        .agg(
+            *columns(
+                "sort_array(collect_list(struct(at, seq, hop))) AS leaders",
+                "min(seq) AS first_seq",
+                "min(at) AS first_at",
+                "max(at) AS last_at",
+            )
+        )
     )
 
 
@@ -66,52 +73,46 @@ def _routes(blocks: DataFrame, keys: Sequence[str], gap: int, gaps_per_block: in
 
     A pause of a whole gap makes the chain forget its past, so blocks are grouped into independent `stretch`es.
     """
-    backwards = Window.partitionBy(*keys).orderBy(F.desc("block"))
-    later_blocks = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = blocks.select(
+    backwards = f"PARTITION BY {', '.join(keys)} ORDER BY block DESC"
+    neighbours = blocks.selectExpr(
         *keys,
         "block",
-        F.min("first_seq").over(later_blocks).alias("overtaken_at"),
-        (F.lag("first_at").over(backwards) - F.col("last_at") >= gap).alias("pause_follows"),
-    ).withColumn("stretch", F.count_if("pause_follows").over(backwards))
+        f"min(first_seq) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overtaken_at",
+        f"lag(first_at) OVER ({backwards}) - last_at >= {gap} AS pause_follows",
+    ).selectExpr("*", f"count_if(pause_follows) OVER ({backwards}) AS stretch")
 
     # A block's leaders that arrived after some row of a later block are not leaders after all.
-    in_time = F.filter("leaders", lambda leader: leader["seq"] <= F.coalesce("overtaken_at", leader["seq"]))
-    leaders = F.col("leaders")
-    # Each pass doubles how far the pointers reach, until all rest on the end of their chain.
-    steps = F.transform(leaders, lambda leader, i: F.when(leader["hop"] < F.size(leaders), leader["hop"]).otherwise(i))
-    doublings = F.array_repeat(F.lit(0), (gaps_per_block - 1).bit_length())
-    ends = F.aggregate(doublings, steps, lambda reach, _: F.transform(reach, lambda i: reach[i]))
-    entry_count = F.size(F.filter(leaders, lambda leader: leader["at"] < F.col("block") + gap)) + 1
-    entry_ends = F.col("entry_ends")
-
-    def route(end: Column, i: Column) -> Column:
-        # Of neighbouring entries with the same exit, the last stands for all.
-        distinct = ~end.eqNullSafe(F.get(entry_ends, i + 1))
-        return F.when(distinct, F.struct(leaders[i]["at"].alias("entry"), leaders[end]["at"].alias("exit")))
-
+    in_time = "filter(leaders, leader -> overtaken_at IS NULL OR leader.seq <= overtaken_at)"
+    # Every leader points at the next to pass after it. Each doubling sends the pointers twice as far.
+    chain_ends = f"""aggregate(
+        array_repeat(0, {(gaps_per_block - 1).bit_length()}),
+        transform(leaders, (leader, i) -> if(leader.hop < size(leaders), leader.hop, i)),
+        (pointers, doubling) -> transform(pointers, i -> pointers[i]))"""
+    entry_count = f"size(filter(leaders, leader -> leader.at < block + {gap})) + 1"
+    # Of neighbouring entries with the same exit, the last stands for all.
+    routes = """array_compact(transform(entry_ends, (chain_end, i) ->
+        if(chain_end <=> get(entry_ends, i + 1), NULL, struct(leaders[i].at AS entry, leaders[chain_end].at AS exit))))"""
+    place = [*keys, "stretch", "block"]
     return (
         blocks.join(neighbours, [*keys, "block"])
-        .withColumn("leaders", in_time)
-        .withColumn("entry_ends", F.slice(ends, 1, entry_count))
-        .select(*keys, "stretch", "block", F.inline(F.array_compact(F.transform(entry_ends, route))))
+        .selectExpr(*place, f"{in_time} AS leaders")
+        .selectExpr("*", f"slice({chain_ends}, 1, {entry_count}) AS entry_ends")
+        .selectExpr(*place, f"inline({routes})")
     )
 
 
 def _routes_taken(routes: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """One row per block that the chain visits, with the time at which it `opens` and its `exit`."""
-    in_order = F.sort_array(F.collect_list(F.struct("entry", "exit", "block")))
-    stretches = routes.groupBy(*keys, "stretch").agg(in_order.alias("routes"))
-    taken = stretches.select(*keys, "stretch", F.inline(_chain(F.col("routes"), "entry", "exit", gap)))
-    previous_exit = F.lag("exit").over(Window.partitionBy(*keys, "stretch").orderBy("block"))
-    return taken.select(*keys, "block", F.coalesce(previous_exit + gap, "block").alias("opens"), "exit")
+    previous_exit = f"lag(exit) OVER (PARTITION BY {', '.join(keys)}, stretch ORDER BY block)"
+    return (
+        routes.groupBy(*keys, "stretch")
+        .agg(*columns("sort_array(collect_list(struct(entry, exit, block))) AS routes"))
+        .selectExpr(*keys, "stretch", f"inline({_chain('routes', 'entry', 'exit', gap)})")
+        .selectExpr(*keys, "block", f"coalesce({previous_exit} + {gap}, block) AS opens", "exit")
+    )
 
 
-def _chain(items: Column, start: str, end: str, gap: int) -> Column:
+def _chain(items: Sql, start: str, end: str, gap: int) -> Sql:
     """Of items in time order, the first and then each that `start`s at least `gap` after the last one's `end`."""
-
-    def extend(chain: Column, item: Column) -> Column:
-        ready = item[start] >= F.element_at(chain, -1)[end] + gap
-        return F.when(ready, F.concat(chain, F.array(item))).otherwise(chain)
-
-    return F.aggregate(items, F.slice(items, 1, 1), extend)
+    ready = f"item.{start} >= element_at(chain, -1).{end} + {gap}"
+    return f"aggregate({items}, slice({items}, 1, 1), (chain, item) -> if({ready}, concat(chain, array(item)), chain))"

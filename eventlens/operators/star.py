@@ -3,27 +3,21 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlens.functions.labels import period_of
+from eventlens.functions.numbers import to_units
+from eventlens.functions.sql import columns, literal
 from eventlens.functions.times import date_key, parse_day, week_key
 from eventlens.operators.impact import RANKED_FIGURES
-from eventlens.operators.picking import restrict_to, top
+from eventlens.operators.picking import top
 from eventlens.operators.running import number_rows
 from eventlens.operators.sectors import with_sector
 from eventlens.settings import DEFAULTS, Settings
 
+_COMPANY = ("symbol", "full_name", "sector", "industry", "market_cap", "impact_label")
+_COVERAGE = ("pre_days", "post_days", "post_latest_close")
 _FACT_MEASURES = ("open", "high", "low", "close", "volume", "daily_return_pct", "moving_avg_7d", "moving_avg_30d")
 
-_MEAN_RETURNS = """
-SELECT s.sector, d.period, c.symbol, c.full_name, avg(rint(f.daily_return_pct * 10000)) / 10000 AS avg_return
-FROM {fact_daily} AS f
-JOIN {dim_date} AS d USING (date_sk)
-JOIN {dim_sector} AS s USING (sector_sk)
-JOIN {dim_company} AS c USING (company_sk)
-GROUP BY company_sk, s.sector, d.period, c.symbol, c.full_name
-"""
-
 
 class Star(NamedTuple):
     """The four tables of one build."""
@@ -41,18 +35,17 @@ class Star(NamedTuple):
 
 def dim_date(silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per day on which any bar exists."""
-    day = F.col("date")
     days = silver.select("date").distinct()
-    return days.select(
-        date_key(day).alias("date_sk"),
+    return days.selectExpr(
+        f"{date_key('date')} AS date_sk",
         "date",
-        F.year(day).alias("year"),
-        F.month(day).alias("month"),
-        F.quarter(day).alias("quarter"),
-        F.date_format(day, "EEEE").alias("day_of_week"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
-        period_of(day, F.lit(settings.event_date)).alias("period"),
-        week_key(day).alias("week_key"),
+        "year(date) AS year",
+        "month(date) AS month",
+        "quarter(date) AS quarter",
+        "date_format(date, 'EEEE') AS day_of_week",
+        "weekday(date) >= 5 AS is_weekend",
+        f"{period_of('date', literal(settings.event_date))} AS period",
+        f"{week_key('date')} AS week_key",
     )
 
 
@@ -62,17 +55,13 @@ def company_attributes(companies: DataFrame, figures: DataFrame) -> DataFrame:
     A company that cannot be ranked, for want of a return since the event, shows none of the ranking's figures.
     """
     if_ranked = (f"if(post_cumulative_return_pct IS NULL, NULL, {name}) AS {name}" for name in RANKED_FIGURES)
-    own_figures = figures.selectExpr("symbol", *if_ranked, "pre_days", "post_days", "post_latest_close")
-    described = companies.select("symbol", "full_name", "sector", "industry", "market_cap", "impact_label")
-    return described.join(own_figures, "symbol", "left")
+    return companies.selectExpr(*_COMPANY).join(figures.selectExpr("symbol", *if_ranked, *_COVERAGE), "symbol", "left")
 
 
 def dim_company(attributes: DataFrame, ranking: DataFrame) -> DataFrame:
     """One row per company, with its rank, keyed 1..n in the order of the symbols."""
-    ranked = attributes.join(ranking.select("symbol", "rank"), "symbol", "left")
-    first_figure = attributes.columns.index(RANKED_FIGURES[0])
-    columns = [*attributes.columns[:first_figure], "rank", *attributes.columns[first_figure:]]
-    return number_rows(ranked.select(columns), "company_sk", ["symbol"])
+    ranked = attributes.join(ranking.selectExpr("symbol", "rank"), "symbol", "left")
+    return number_rows(ranked.selectExpr(*_COMPANY, "rank", *RANKED_FIGURES, *_COVERAGE), "company_sk", ["symbol"])
 
 
 def dim_sector(summary: DataFrame) -> DataFrame:
@@ -88,51 +77,54 @@ def fact_rows(silver: DataFrame, companies: DataFrame) -> DataFrame:
 def fact_daily(silver: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """One row per company and day, keyed against the two dimensions. Rows that miss either are skipped."""
     rows = _fact_columns(silver)
-    keyed = rows.join(companies.select("symbol", "company_sk"), "symbol").join(
-        sectors.select("sector", "sector_sk"), "sector"
+    return (
+        rows.join(companies.selectExpr("symbol", "company_sk"), "symbol")
+        .join(sectors.selectExpr("sector", "sector_sk"), "sector")
+        .selectExpr(f"{date_key('date')} AS date_sk", "company_sk", "sector_sk", *rows.columns)
     )
-    return keyed.select(date_key(F.col("date")).alias("date_sk"), "company_sk", "sector_sk", *rows.columns)
 
 
 def _fact_columns(silver: DataFrame) -> DataFrame:
-    week = week_key(F.col("date")).alias("week_key")
-    return silver.select("symbol", "sector", "date", "period", week, *_FACT_MEASURES)
+    return silver.selectExpr("symbol", "sector", "date", "period", f"{week_key('date')} AS week_key", *_FACT_MEASURES)
 
 
 def bar_outcomes(
     history: DataFrame, members: DataFrame, sectors: DataFrame, companies: DataFrame, known_sectors: DataFrame
 ) -> DataFrame:
     """Six rows that account for every raw bar: how many were loaded into the fact, and how many lost at each step."""
-    days = history.groupBy("symbol", parse_day(F.col("bar_date")).alias("day")).count()
-    symbols = days.groupBy("symbol").agg(
-        F.expr("sum(if(day IS NULL, count, 0)) AS undated"),
-        F.expr("sum(if(day IS NULL, 0, count - 1)) AS repeats"),
-        F.count("day").alias("days"),
+    days = history.groupBy("symbol", *columns(f"{parse_day('bar_date')} AS day")).count()
+    per_symbol = columns(
+        "sum(if(day IS NULL, count, 0)) AS undated", "sum(if(day IS NULL, 0, count - 1)) AS repeats", "count(day) AS days"
     )
-    listed = restrict_to(history.select("symbol").distinct(), members)
-    traced = (
-        with_sector(symbols, sectors)
-        .join(listed.withColumn("is_member", F.lit(True)), "symbol", "left")
-        .join(companies.select("symbol", F.lit(True).alias("has_company")), "symbol", "left")
-        .join(known_sectors.select("sector", F.lit(True).alias("has_sector")), "sector", "left")
+    fate = f"""
+        CASE WHEN is_member IS NULL AND {literal(not members.isEmpty())} THEN 'not_member'
+             WHEN has_company IS NULL THEN 'no_company'
+             WHEN has_sector IS NULL THEN 'no_sector'
+             ELSE 'loaded' END"""
+    symbols = (
+        with_sector(days.groupBy("symbol").agg(*per_symbol), sectors)
+        .join(members.selectExpr("symbol", "true AS is_member"), "symbol", "left")
+        .join(companies.selectExpr("symbol", "true AS has_company"), "symbol", "left")
+        .join(known_sectors.selectExpr("sector", "true AS has_sector"), "sector", "left")
+        .selectExpr("undated", "repeats", "days", f"{fate} AS fate")
     )
-    rows_by_outcome = {
-        "bad_date": "undated",
-        "superseded": "repeats",
-        "not_member": "if(is_member IS NULL, days, 0)",
-        "no_company": "if(is_member AND has_company IS NULL, days, 0)",
-        "no_sector": "if(is_member AND has_company AND has_sector IS NULL, days, 0)",
-        "loaded": "if(is_member AND has_company AND has_sector, days, 0)",
-    }
+    fates = ("not_member", "no_company", "no_sector", "loaded")
+    rows_of = {"bad_date": "undated", "superseded": "repeats"} | {name: f"if(fate = '{name}', days, 0)" for name in fates}
     totals = (
         f"struct('{outcome}' AS outcome, coalesce(sum({rows}), 0) AS row_count, count_if({rows} > 0) AS symbol_count)"
-        for outcome, rows in rows_by_outcome.items()
+        for outcome, rows in rows_of.items()
     )
-    return traced.agg(F.array(*map(F.expr, totals)).alias("totals")).select(F.inline("totals"))
+    return symbols.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr("inline(totals)")
 
 
 def top_stocks(star: Star, count: int = 5) -> DataFrame:
-    """The stocks with the best mean daily return in each sector and period, found through the star's keys."""
-    means = star.fact_daily.sparkSession.sql(_MEAN_RETURNS, **star._asdict())
-    best = top(means, count, [F.desc_nulls_last("avg_return"), "symbol"], ["sector", "period"])
-    return best.select("sector", "period", "position", "symbol", "full_name", "avg_return")
+    """The stocks with the best mean daily return in each sector and period, found through the star's keys.
+
+    The fact is condensed before it meets the company dimension, which may be too large to broadcast.
+    """
+    fact = star.fact_daily.drop("period").join(star.dim_date, "date_sk")
+    mean = f"avg({to_units('daily_return_pct', 4)}) / 1e4 AS avg_return"
+    means = fact.groupBy("company_sk", "sector_sk", "period").agg(*columns(mean))
+    named = means.join(star.dim_company.drop("sector"), "company_sk").join(star.dim_sector, "sector_sk")
+    best = top(named, count, "avg_return DESC NULLS LAST, symbol", ["sector", "period"])
+    return best.selectExpr("sector", "period", "position", "symbol", "full_name", "avg_return")

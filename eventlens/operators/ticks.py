@@ -1,11 +1,10 @@
 """Live trades and ticks: decoding, validating and thinning them."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventlens.functions.evaluation import computed_once
 from eventlens.functions.json_values import json_number, json_string, parse_object
 from eventlens.functions.numbers import finite
+from eventlens.functions.sql import columns, computed_once, with_columns
 from eventlens.functions.times import parse_time
 from eventlens.operators.picking import keep_first
 from eventlens.operators.sectors import with_sector, with_sector_label
@@ -22,76 +21,71 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
 
     Pings, errors and broken frames give nothing. A trade needs a symbol; a bad price or size is just null.
     """
-    frame = computed_once(parse_object(F.col("payload"), _FRAME))
-    trade_frames = frames.select("seq", "received_at", frame.alias("frame")).where("frame.type = 'trade'")
-    listed = trade_frames.select("seq", "received_at", F.posexplode("frame.data").alias("pos", "trade"))
-
-    def value(key: str) -> Column:
-        return F.try_variant_get("trade", f"$.{key}", "variant")
-
-    fields = F.struct(
-        json_string(value("s")).alias("symbol"),
-        json_number(value("p")).alias("price"),
-        json_number(value("v")).alias("volume"),
+    symbol, price, volume = (f"try_variant_get(trade, '$.{key}')" for key in "spv")
+    fields = f"struct({json_string(symbol)} AS symbol, {json_number(price)} AS price, {json_number(volume)} AS volume)"
+    trades = (
+        frames.selectExpr("seq", "received_at", f"{computed_once(parse_object('payload', _FRAME))} AS frame")
+        .where("frame.type = 'trade'")
+        .selectExpr("seq", "received_at", "posexplode(frame.data) AS (pos, trade)")
+        .selectExpr("seq", "pos", "received_at", f"{computed_once(fields)} AS fields")
+        .selectExpr("seq", "pos", "received_at", "fields.*")
     )
-    trades = listed.select("seq", "pos", "received_at", computed_once(fields).alias("fields"))
-    return _with_finite_numbers(trades.select("seq", "pos", "received_at", "fields.*").where("symbol != ''"))
+    return _with_finite_numbers(trades.where("symbol != ''"))
 
 
 def published_trades(trades: DataFrame, passed: DataFrame) -> DataFrame:
     """The trades behind the frames that `passed` the throttle. A frame has one time, so each symbol's first counts."""
     keys = ["symbol", "seq"]
-    return keep_first(trades.join(passed, keys, "left_semi"), keys, "pos")
+    return keep_first(trades, keys, "pos").join(passed, keys, "left_semi")
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Add each tick's JSON `message` for the tick topic. JSON has no NaN or infinity, so those become null."""
-    fields = F.struct("symbol", "price", "volume", F.col("tick_time").alias("timestamp"))
-    return _with_finite_numbers(ticks).withColumn("message", F.to_json(fields, {"ignoreNullFields": "false"}))
+    message = "to_json(struct(symbol, price, volume, tick_time AS timestamp), map('ignoreNullFields', 'false'))"
+    return _with_finite_numbers(ticks).selectExpr("*", f"{message} AS message")
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """The ticks in a topic's messages. A broken message gives a tick of nulls, which validation sets aside."""
-    decoded = messages.withColumn("tick", computed_once(F.from_json("message", _MESSAGE)))
-    return decoded.selectExpr(
+    tick = computed_once(f"from_json(message, '{_MESSAGE}')")
+    return messages.selectExpr("*", f"{tick} AS tick").selectExpr(
         "seq", "pos", "tick.symbol", "tick.price", "tick.volume", "tick.timestamp AS tick_time", "message"
     )
 
 
 def validate_ticks(ticks: DataFrame) -> DataFrame:
     """Add each tick's time `ts` and its `outcome`: 'accepted', or the first reason why it cannot be scored."""
-    timed = _with_finite_numbers(ticks).withColumn("ts", computed_once(parse_time(F.col("tick_time"))))
     outcome = f"""
         CASE WHEN symbol IS NULL OR symbol = '' THEN 'no_symbol'
              WHEN price IS NULL THEN 'no_price'
              WHEN ts IS NULL THEN 'bad_time'
              ELSE '{ACCEPTED}' END"""
-    return timed.withColumn("outcome", F.expr(outcome))
+    timed = _with_finite_numbers(ticks).selectExpr("*", f"{computed_once(parse_time('tick_time'))} AS ts")
+    return timed.selectExpr("*", f"{outcome} AS outcome")
 
 
 def accepted_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that have a symbol, a price and a time."""
-    return validate_ticks(ticks).where(F.col("outcome") == ACCEPTED).drop("tick_time", "outcome")
+    return validate_ticks(ticks).where(f"outcome = '{ACCEPTED}'").drop("tick_time", "outcome")
 
 
 def rejected_ticks(ticks: DataFrame) -> DataFrame:
     """The other ticks, with the reason and the time as it was written."""
-    return validate_ticks(ticks).where(F.col("outcome") != ACCEPTED)
+    return validate_ticks(ticks).where(f"outcome != '{ACCEPTED}'")
 
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
     """Each symbol's newest tick by its own time, so that a late tick never hides a newer one. Arrival breaks ties."""
-    others = (name for name in ticks.columns if name not in ("symbol", "ts", "seq"))
-    newest = ticks.groupBy("symbol").agg(F.max(F.struct("ts", "seq", *others)).alias("newest"))
-    return newest.select("symbol", "newest.*").select(ticks.columns)
+    fields = dict.fromkeys(["ts", "seq", *ticks.drop("symbol").columns])
+    newest = ticks.groupBy("symbol").agg(*columns(f"max(struct({', '.join(fields)})) AS newest"))
+    return newest.selectExpr("symbol", "newest.*").selectExpr(*ticks.columns)
 
 
 def silver_ticks(ticks: DataFrame, sectors: DataFrame, impact: DataFrame) -> DataFrame:
     """The first raw tick per symbol and written time, with today's sector and label. Bad values stay for the checks."""
-    firsts = keep_first(_with_finite_numbers(ticks), ["symbol", "tick_time"])
-    described = with_sector(firsts, sectors).select("seq", "symbol", "tick_time", "price", "volume", "sector", "industry")
-    return with_sector_label(described, impact)
+    raw = _with_finite_numbers(ticks).selectExpr("seq", "symbol", "tick_time", "price", "volume")
+    return with_sector_label(with_sector(keep_first(raw, ["symbol", "tick_time"]), sectors), impact)
 
 
 def _with_finite_numbers(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumns({name: finite(name) for name in ("price", "volume")})
+    return with_columns(ticks, {name: finite(name) for name in ("price", "volume")})

@@ -1,23 +1,21 @@
 """Choosing the few symbols that the live feed has room for."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventlens.functions.labels import NEUTRAL_LABEL
+from eventlens.functions.sql import Sql, literals
 from eventlens.operators.picking import keep_first, top
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.scratch import materialize
 
 TIERS = ("winner", "loser", "flagship", "control", "filler", "default")
+_BEST_FIRST = "performance_shift DESC, symbol"
 
 
 def signed_winners_losers(companies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The stocks with the largest gains and those with the largest losses in mean return, most extreme first."""
-    shifts, count = companies.select("symbol", "performance_shift"), settings.watchlist_per_side
-    winners = top(shifts.where("performance_shift > 0"), count, [F.desc("performance_shift"), F.asc("symbol")])
-    losers = top(shifts.where("performance_shift < 0"), count, [F.asc("performance_shift"), F.desc("symbol")])
+    shifts, count = companies.selectExpr("symbol", "performance_shift"), settings.watchlist_per_side
+    winners = top(shifts.where("performance_shift > 0"), count, _BEST_FIRST)
+    losers = top(shifts.where("performance_shift < 0"), count, "performance_shift, symbol DESC")
     return winners.selectExpr("'winner' AS side", "*").union(losers.selectExpr("'loser' AS side", "*"))
 
 
@@ -25,11 +23,10 @@ def sector_flagships(
     companies: DataFrame, sectors: DataFrame, taken: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The largest company that is not `taken` in each sector that the event moved, for the first sectors by name."""
-    moved = sectors.where(F.col("impact_label") != NEUTRAL_LABEL)
-    sized = companies.select("sector", "symbol", "market_cap").where("market_cap IS NOT NULL")
-    largest = top(sized.join(taken, "symbol", "left_anti"), 1, [F.desc("market_cap"), "symbol"], ["sector"])
-    flagships = largest.join(moved, "sector", "left_semi").select("sector", "symbol", "market_cap")
-    return top(flagships, settings.watchlist_flagships, ["sector"])
+    sized = companies.selectExpr("sector", "symbol", "market_cap").where("market_cap IS NOT NULL")
+    largest = top(sized.join(taken, "symbol", "left_anti"), 1, "market_cap DESC, symbol", ["sector"])
+    flagships = largest.join(sectors.where("impact_label != 'neutral'"), "sector", "left_semi")
+    return top(flagships.selectExpr(*sized.columns), settings.watchlist_flagships, "sector")
 
 
 def choose_watchlist(
@@ -41,21 +38,17 @@ def choose_watchlist(
     fill the free slots. A filler that is also a control counts once, which leaves its slot to a preset default.
     """
     size = settings.watchlist_size
-    extremes = materialize(signed_winners_losers(companies, settings))
+    extremes = signed_winners_losers(companies, settings)
     flagships = sector_flagships(companies, sectors, extremes, settings)
     studied = materialize(_entries(extremes, "side").union(_entries(flagships, "'flagship'")))
-
-    def remaining(rows: DataFrame) -> DataFrame:
-        return rows.join(studied, "symbol", "left_anti")
-
-    controls = remaining(presets.where("kind = 'control'"))
-    best = top(remaining(companies.where("performance_shift IS NOT NULL")), size, [F.desc("performance_shift"), "symbol"])
-    chosen = reduce(DataFrame.union, [studied, _entries(controls, "kind", "seq"), _entries(best, "'filler'")])
-    padded = top(chosen, size, ["turn"]).drop("position").union(_entries(presets.where("kind = 'default'"), "kind", "seq"))
-    return top(keep_first(padded, ["symbol"], "turn"), size, ["turn"]).drop("turn")
+    controls = presets.where("kind = 'control'").join(studied, "symbol", "left_anti")
+    fillers = top(companies.where("performance_shift IS NOT NULL").join(studied, "symbol", "left_anti"), size, _BEST_FIRST)
+    chosen = top(studied.union(_entries(controls, "kind", "seq")).union(_entries(fillers, "'filler'")), size, "turn")
+    padded = chosen.drop("position").union(_entries(presets.where("kind = 'default'"), "kind", "seq"))
+    return top(keep_first(padded, ["symbol"], "turn"), size, "turn").drop("turn")
 
 
-def _entries(rows: DataFrame, tier: str, place: str = "position") -> DataFrame:
-    """Symbols with their tier, given as a SQL expression, and a `turn` that sorts by tier and then by place."""
-    turn = F.struct(F.array_position(F.lit(list(TIERS)), F.expr(tier)), F.col(place))
-    return rows.select("symbol", F.expr(tier).alias("tier"), turn.cast("struct<tier bigint, place bigint>").alias("turn"))
+def _entries(rows: DataFrame, tier: Sql, place: Sql = "position") -> DataFrame:
+    """Symbols with their `tier` and a `turn` that sorts by tier and then by place."""
+    turn = f"struct(array_position(array({literals(TIERS)}), {tier}) AS tier, bigint({place}) AS place)"
+    return rows.selectExpr("symbol", f"{tier} AS tier", f"{turn} AS turn")

@@ -40,10 +40,6 @@ class Verdict:
         """The rows that were checked. Those of a blocked table stay readable, for finding out what went wrong."""
         return self.staged.rows
 
-    @property
-    def row_count(self) -> int:
-        return self.results[0].total if self.results else self.rows.count()
-
     @property
     def summary(self) -> dict[str, int]:
         seen = Counter(result.severity for result in self.results)

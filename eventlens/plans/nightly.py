@@ -4,29 +4,23 @@ Both keep no progress of their own. Every step publishes whole or not at all and
 it is repeated, so the way to resume after a stop is to start again with the same arguments.
 """
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators.messages import with_failure_wording, with_message
 from eventlens.operators.star import Star
 from eventlens.plans import loading
 from eventlens.plans.building import publish_all, read_star, stage_study
-from eventlens.plans.gate import Gate, QualityError
+from eventlens.plans.failures import recording_failure
+from eventlens.plans.gate import Gate
 from eventlens.plans.silver import sync_silver
 from eventlens.plans.study import Study
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
-from eventlens.sources.records import from_records
-from eventlens.sources.tables import BARS, JOB_FAILURES, MEMBERS, PROFILES, SILVER_DAILY
+from eventlens.sources.tables import BARS, MEMBERS, PROFILES, SILVER_DAILY
 from eventlens.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def run_nightly(
     spark: SparkSession,
@@ -72,26 +66,3 @@ def _build(warehouse: Warehouse, landing: Landing, ticks: DataFrame | None, sett
         for verdict in publish_all(gate, staged):
             verdict.require()
     return read_star(warehouse)
-
-
-@contextmanager
-def recording_failure(warehouse: Warehouse, job: str, task: str) -> Iterator[None]:
-    """If the block fails, append the task, its error and a chat message to the failure table, and raise it on.
-
-    A blocked table is recorded under its own name.
-    """
-    try:
-        yield
-    except Exception as error:
-        failure = {
-            "job": job,
-            "task": error.stage if isinstance(error, QualityError) else task,
-            "failed_at": datetime.now(UTC),
-            "error": f"{type(error).__name__}: {error}",
-        }
-        try:
-            worded = with_failure_wording(from_records(warehouse.spark, [failure], JOB_FAILURES.schema))
-            warehouse.append(warehouse.stage(JOB_FAILURES, with_message(worded, "failed_at")))
-        except Exception:
-            log.exception("could not record the failure of %s", task)
-        raise

@@ -1,19 +1,36 @@
 """The queries stated a second time, in plain DuckDB SQL over the landed inputs, with the default settings.
 
-Each file in `sql` is one SELECT. It may read other files by name, and lists those in a line such as
-`-- uses: clean_bars, sector_map`. An entry `daily=silver_daily[clean_bars:load_daily_bars]` makes `daily` the
-result of `silver_daily` computed with `load_daily_bars` in the place of `clean_bars`.
+Each file in `sql` is one SELECT, and may read the other files by name as if they were tables. The placeholder
+`{{silver_daily clean_bars=loaded}}` stands for `silver_daily` computed with `loaded` in place of `clean_bars`.
 """
 
+import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
-_USES = "-- uses:"
+_TABLE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
+_PLACEHOLDER = re.compile(r"\{\{(\w+)([\s\w=]+)\}\}")
 
 
 def has_statement(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def statement(name: str) -> str:
-    return ""
+def statement(name: str, **substitutes: str) -> str:
+    """The file's SELECT, with everything that it reads defined in front of it."""
+    parts = {table: f"SELECT * FROM {substitute}" for table, substitute in substitutes.items()}
+
+    def define(part: str) -> None:
+        text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
+        for table in _TABLE.findall(text):
+            if table not in parts and has_statement(table):
+                define(table)
+        parts[part] = _PLACEHOLDER.sub(_expand, text)
+
+    define(name)
+    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{select})" for part, select in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _expand(placeholder: re.Match) -> str:
+    return statement(placeholder[1], **dict(pair.split("=") for pair in placeholder[2].split()))

@@ -11,8 +11,7 @@ from eventlens.plans.building import read_star
 from eventlens.plans.dashboard import refresh_dashboard
 from eventlens.plans.parallel import together
 from eventlens.plans.study import Study
-from eventlens.queries.live import recorded_bases, recorded_ticks
-from eventlens.queries.study import stage_landed_star
+from eventlens.queries.inputs import recorded_bases, recorded_ticks, scored_ticks, stage_landed_star
 from eventlens.reports import companies, live, pickers, sectors, series
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
@@ -139,12 +138,12 @@ def live_price_board(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def recent_trades(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten newest scored ticks."""
-    return live.recent_trades(_scored_ticks(spark, folder, settings))
+    return live.recent_trades(scored_ticks(spark, folder, settings))
 
 
 def recent_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20 newest ticks that raised an alert."""
-    return live.recent_alerts(_scored_ticks(spark, folder, settings))
+    return live.recent_alerts(scored_ticks(spark, folder, settings))
 
 
 def alert_digest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -165,10 +164,6 @@ def distinct_values(spark: SparkSession, folder: str, settings: Settings = DEFAU
     )
 
 
-def _scored_ticks(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    return scoring.score_ticks(recorded_ticks(spark, folder), recorded_bases(spark, folder, settings), settings)
-
-
 def _companies_and_latest_ticks(spark: SparkSession, folder: str, settings: Settings) -> list[DataFrame]:
     return together(
         spark,

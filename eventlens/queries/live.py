@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import messages, replay, scoring, ticks
+from eventlens.operators import messages, replay, ticks
 from eventlens.operators import watchlist as picks
-from eventlens.plans.parallel import together
 from eventlens.plans.study import Study
 from eventlens.plans.upserts import expire_ticks
+from eventlens.queries.inputs import recorded_ticks, scored_ticks
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
-from eventlens.sources.scratch import materialize, scratch_path
+from eventlens.sources.scratch import scratch_path
 from eventlens.sources.topics import FolderTopic
 from eventlens.sources.warehouse import Warehouse
 from eventlens.streaming import alerts, feed, tick_tables
@@ -132,23 +132,7 @@ def cooldown_replay(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def alert_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts that the recorded ticks raise and send, per day, sector and type."""
-    scored = scoring.score_ticks(recorded_ticks(spark, folder), recorded_bases(spark, folder, settings), settings)
-    return replay.alert_counts(scored, settings)
-
-
-def recorded_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted ticks of a landing folder, in batch."""
-    return ticks.accepted_ticks(Landing(spark, folder).read("trade_ticks"))
-
-
-def recorded_bases(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    """What the scoring stream would measure each symbol of `recorded_ticks` against."""
-    baselines, firsts = together(
-        spark,
-        lambda: live_baselines(spark, folder, settings),
-        lambda: materialize(scoring.first_prices(recorded_ticks(spark, folder))),
-    )
-    return materialize(scoring.scoring_bases(baselines, firsts))
+    return replay.alert_counts(scored_ticks(spark, folder, settings), settings)
 
 
 def _after_scoring(spark: SparkSession, folder: str, settings: Settings, send_alerts: bool) -> Warehouse:

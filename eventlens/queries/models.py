@@ -7,7 +7,7 @@ from eventlens.operators.clustering import reaction_clusters
 from eventlens.operators.impact import stock_figures
 from eventlens.operators.market_model import abnormal_returns
 from eventlens.plans.study import Study
-from eventlens.queries.live import recorded_ticks
+from eventlens.queries.inputs import recorded_ticks
 from eventlens.reports.series import market_timeline
 from eventlens.settings import DEFAULTS, Settings
 

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.evaluation import computed_once
+from eventlens.functions.sql import computed_once
 from eventlens.functions.times import parse_day
 from eventlens.operators.members import size_report
 from eventlens.operators.quality import Complete, Fresh, InRange, Known, Rule, Unique, findings
@@ -48,7 +48,8 @@ def dq_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
 def dq_validity(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw prices and volumes are negative, and how many bars have an implausible year."""
     landing = Landing(spark, folder)
-    bars = landing.read("price_history").withColumn("year", computed_once(F.year(parse_day(F.col("bar_date")))))
+    year = computed_once(f"year({parse_day('bar_date')})")
+    bars = landing.read("price_history").selectExpr("*", f"{year} AS year")
     bar_rules = [InRange("close_price", minimum=0), InRange("volume", minimum=0), PLAUSIBLE_YEAR]
     reports = (
         _table_report("price_history", bars, bar_rules),

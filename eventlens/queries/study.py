@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import impact, star
-from eventlens.plans.building import publish_all, stage_impact, stage_star, stage_ticks
+from eventlens.plans.building import publish_all, stage_impact, stage_ticks
 from eventlens.plans.gate import Gate
 from eventlens.plans.study import Study
+from eventlens.queries.inputs import stage_landed_star
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
-from eventlens.sources.scratch import materialize
 from eventlens.sources.warehouse import Files, Warehouse
 
 CANDIDATE_DATES = (
@@ -109,12 +109,6 @@ def star_top_stocks(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return star.top_stocks(built)
 
 
-def stage_landed_star(warehouse: Warehouse, folder: str, settings: Settings) -> list[Files]:
-    """Stage the star of a landing folder, computing the daily rows that all four tables need just once."""
-    study = Study.from_landing(warehouse.spark, folder, settings)
-    return stage_star(warehouse, study.over(materialize(study.silver)))
-
-
 def _publish_impact(study: Study, warehouse: Warehouse) -> list[Files]:
     staged = stage_impact(warehouse, study)
     publish_all(Gate(warehouse), staged)

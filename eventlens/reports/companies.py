@@ -1,26 +1,30 @@
 """Lists of companies, from the company dimension and current prices."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import non_empty, shorten, strip
+from eventlens.functions.sql import literal
+from eventlens.functions.text import shorten, strip
 from eventlens.operators.picking import restrict_to, top
 from eventlens.operators.running import number_rows
 from eventlens.settings import DEFAULTS, Settings
 
+_MOST_HELPED_FIRST = "performance_shift DESC NULLS LAST, symbol"
+
 
 def fair_winners(companies: DataFrame, settings: Settings = DEFAULTS, count: int = 3) -> DataFrame:
     """The stocks that gained most, among those with enough history for their shift to mean something."""
-    best = top(companies.where(F.coalesce("pre_days", F.lit(0)) >= settings.min_pre_days), count, _most_helped_first())
-    name = shorten(F.coalesce(non_empty(F.col("full_name")), "symbol"), 25)
-    return best.select("position", "symbol", name.alias("display_name"), "performance_shift", "pre_days")
+    best = top(companies.where(f"coalesce(pre_days, 0) >= {settings.min_pre_days}"), count, _MOST_HELPED_FIRST)
+    name = shorten("coalesce(nullif(full_name, ''), symbol)", 25)
+    return best.selectExpr("position", "symbol", f"{name} AS display_name", "performance_shift", "pre_days")
 
 
 def sector_drilldown(companies: DataFrame, prices: DataFrame) -> DataFrame:
     """All companies with their price, numbered within their sector from most helped to most hurt."""
-    columns = ("symbol", "full_name", "performance_shift", "price")
-    priced = companies.join(prices, "symbol", "left").select("sector", *columns)
-    return number_rows(priced, "position", _most_helped_first(), ["sector"]).select("sector", "position", *columns)
+    shown = ("symbol", "full_name", "performance_shift", "price")
+    priced = companies.join(prices, "symbol", "left").selectExpr("sector", *shown)
+    numbered = number_rows(priced, "position", [F.desc_nulls_last("performance_shift"), "symbol"], ["sector"])
+    return numbered.selectExpr("sector", "position", *shown)
 
 
 def top_movers(
@@ -30,31 +34,25 @@ def top_movers(
 
     Before the first tick arrives, all companies count.
     """
-    live = restrict_to(companies.select("symbol", "full_name", "performance_shift"), latest_ticks)
-    helped = top(live, count, _most_helped_first()).withColumn("side", F.lit("top"))
-    hurt = top(live, count, [F.asc_nulls_last("performance_shift"), "symbol"]).withColumn("side", F.lit("bottom"))
+    live = restrict_to(companies.selectExpr("symbol", "full_name", "performance_shift"), latest_ticks)
+    helped = top(live, count, _MOST_HELPED_FIRST).selectExpr("'top' AS side", "*")
+    hurt = top(live, count, "performance_shift NULLS LAST, symbol").selectExpr("'bottom' AS side", "*")
     movers = helped.union(hurt).join(prices, "symbol", "left").join(changes, "symbol", "left")
-    return movers.selectExpr("side", "position", *live.columns, "price", "change_pct AS daily_change_pct")
+    return movers.selectExpr(*helped.columns, "price", "change_pct AS daily_change_pct")
 
 
 def symbol_lookup(companies: DataFrame, latest_ticks: DataFrame, search: str) -> DataFrame:
     """The company whose symbol a user typed, in any case and with any padding, or no row."""
-    typed = non_empty(F.upper(strip(F.lit(search))))
-    live = latest_ticks.selectExpr("symbol", "price AS live_price")
-    found = companies.where(F.col("symbol") == typed).join(live, "symbol", "left")
-    return found.select(
+    found = companies.where(f"symbol = upper({strip(literal(search))}) AND symbol != ''")
+    return found.join(latest_ticks.selectExpr("symbol", "price AS live_price"), "symbol", "left").selectExpr(
         "symbol",
         "full_name",
         "sector",
         "industry",
         "impact_label",
-        F.substring_index("impact_label", "_", -1).alias("tone"),
+        "substring_index(impact_label, '_', -1) AS tone",
         "performance_shift",
         "pre_cumulative_return_pct",
         "post_cumulative_return_pct",
         "live_price",
     )
-
-
-def _most_helped_first() -> list[Column | str]:
-    return [F.desc_nulls_last("performance_shift"), "symbol"]

@@ -1,27 +1,29 @@
 """What is happening now, from the scored ticks."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlens.functions import labels
+from eventlens.functions.sql import columns, literals
 from eventlens.operators.picking import top
 
+_NEWEST_FIRST = "ts DESC, seq DESC"
+
 
 def price_board(latest_scored: DataFrame, count: int = 50) -> DataFrame:
     """The first symbols by name, given each symbol's newest scored tick."""
-    return top(latest_scored.select("symbol", "price", "volume", "impact_pct", "ts"), count, ["symbol"])
+    return top(latest_scored.selectExpr("symbol", "price", "volume", "impact_pct", "ts"), count, "symbol")
 
 
 def recent_trades(scored: DataFrame, count: int = 10) -> DataFrame:
     """The newest ticks, alert or not."""
-    return _newest(scored.select("seq", "symbol", "price", "impact_pct", "ts"), count)
+    return top(scored.selectExpr("seq", "symbol", "price", "impact_pct", "ts"), count, _NEWEST_FIRST)
 
 
 def recent_alerts(scored: DataFrame, count: int = 20) -> DataFrame:
     """The newest ticks that raised an alert, whether or not the cooldown let it out."""
-    name = F.regexp_replace("status", "^alert_", "").alias("alert_name")
-    newest = _newest(scored.where(F.col("status") != labels.NORMAL), count)
-    return newest.select("position", "seq", "symbol", "price", "impact_pct", "status", name, "sector", "ts")
+    newest = top(scored.where(f"status != '{labels.NORMAL}'"), count, _NEWEST_FIRST)
+    name = "regexp_replace(status, '^alert_', '') AS alert_name"
+    return newest.selectExpr("position", "seq", "symbol", "price", "impact_pct", "status", name, "sector", "ts")
 
 
 def alert_digest(alerts: DataFrame, count: int = 4) -> DataFrame:
@@ -29,16 +31,10 @@ def alert_digest(alerts: DataFrame, count: int = 4) -> DataFrame:
 
     Volume alerts alone give no banner.
     """
-    status = F.col("status")
-    critical = status.isin(labels.EXTREME_UP, labels.EXTREME_DOWN)
-    warning = status.isin(labels.SPIKE, labels.CRASH, labels.EVENT_SENSITIVE)
-    tiered = alerts.where(critical | warning).select(
-        F.when(critical, "critical").otherwise("warning").alias("tier"), "symbol", F.col("position").alias("recency")
-    )
-    newest = top(tiered, count, ["recency"], ["tier"])
-    banners = newest.groupBy("tier").agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
-    return banners.orderBy(F.col("tier") != "critical").limit(1)
-
-
-def _newest(ticks: DataFrame, count: int) -> DataFrame:
-    return top(ticks, count, [F.desc("ts"), F.desc("seq")])
+    tier = f"""
+        CASE WHEN status IN ({literals([labels.EXTREME_UP, labels.EXTREME_DOWN])}) THEN 'critical'
+             WHEN status IN ({literals([labels.SPIKE, labels.CRASH, labels.EVENT_SENSITIVE])}) THEN 'warning' END"""
+    tiered = alerts.selectExpr(f"{tier} AS tier", "symbol", "position AS recency").where("tier IS NOT NULL")
+    newest = top(tiered, count, "recency", ["tier"])
+    banners = newest.groupBy("tier").agg(*columns("sort_array(collect_set(symbol)) AS symbols"))
+    return top(banners, 1, "tier != 'critical'").drop("position")

@@ -1,8 +1,8 @@
 """The market at a glance, from the sector dimension. Its windows see one row per sector."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from eventlens.functions.sql import columns, literal
 from eventlens.operators.picking import top
 from eventlens.settings import DEFAULTS, Settings
 
@@ -14,40 +14,35 @@ def market_kpis(companies: DataFrame, sectors: DataFrame, settings: Settings = D
 
     A shift exactly on the edge of the flat band counts as neither up, down nor flat.
     """
-    shift = F.col(_SHIFT)
-    best_first = F.struct(-shift, "sector")
-    ends = (
-        F.coalesce(pick(column, best_first), F.lit(default)).alias(f"{end}_{name}")
-        for end, pick in (("best", F.min_by), ("worst", F.max_by))
-        for name, column, default in (("sector", "sector", "-"), ("shift", _SHIFT, 0.0))
-    )
-    return sectors.agg(
-        companies.agg(F.count("*")).scalar().alias("stock_count"),
-        F.count("*").alias("sector_count"),
-        F.count_if(shift > settings.flat_shift).alias("sectors_up"),
-        F.count_if(shift < -settings.flat_shift).alias("sectors_down"),
-        F.count_if(F.abs(shift) < settings.flat_shift).alias("sectors_flat"),
-        *ends,
+    flat, best_first = literal(settings.flat_shift), f"struct(-{_SHIFT}, sector)"
+    figures = columns(
+        "count(*) AS sector_count",
+        f"count_if({_SHIFT} > {flat}) AS sectors_up",
+        f"count_if({_SHIFT} < -{flat}) AS sectors_down",
+        f"count_if(abs({_SHIFT}) < {flat}) AS sectors_flat",
+        f"coalesce(min_by(sector, {best_first}), '-') AS best_sector",
+        f"coalesce(max({_SHIFT}), 0) AS best_shift",
+        f"coalesce(max_by(sector, {best_first}), '-') AS worst_sector",
+        f"coalesce(min({_SHIFT}), 0) AS worst_shift",
     )
+    return sectors.agg(companies.selectExpr("count(*)").scalar().alias("stock_count"), *figures)
 
 
 def sector_leaderboard(sectors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sectors from most helped to most hurt, with their direction and their strength relative to the largest move."""
-    shift = F.col(_SHIFT)
-    largest = F.max(F.abs(shift)).over(Window.partitionBy())
-    direction = F.when(shift > settings.flat_shift, "up").when(shift < -settings.flat_shift, "down").otherwise("flat")
-    return sectors.select(
-        F.row_number().over(Window.orderBy(shift.desc(), "sector")).alias("position"),
+    flat = literal(settings.flat_shift)
+    return sectors.selectExpr(
+        f"row_number() OVER (ORDER BY {_SHIFT} DESC, sector) AS position",
         "sector",
         _SHIFT,
         "stock_count",
         "impact_label",
-        F.coalesce(F.try_divide(F.abs(shift), largest) * 100, F.lit(0.0)).alias("strength_pct"),
-        direction.alias("direction"),
+        f"coalesce(try_divide(abs({_SHIFT}), max(abs({_SHIFT})) OVER ()) * 100, 0) AS strength_pct",
+        f"CASE WHEN {_SHIFT} > {flat} THEN 'up' WHEN {_SHIFT} < -{flat} THEN 'down' ELSE 'flat' END AS direction",
     )
 
 
 def headline_sectors(sectors: DataFrame, count: int = 2) -> DataFrame:
     """The sectors that gained most (side 'up') and those that lost most (side 'down')."""
     moved = sectors.where(f"{_SHIFT} != 0").selectExpr(f"if({_SHIFT} > 0, 'up', 'down') AS side", "sector", _SHIFT)
-    return top(moved, count, [F.abs(_SHIFT).desc(), "sector"], ["side"]).select("side", "position", "sector", _SHIFT)
+    return top(moved, count, f"abs({_SHIFT}) DESC, sector", ["side"]).selectExpr("side", "position", "sector", _SHIFT)

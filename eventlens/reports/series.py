@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventlens.functions.labels import POST, PRE
 from eventlens.functions.numbers import exact_mean
+from eventlens.functions.sql import Sql, columns, literal, literals
 from eventlens.functions.times import week_start
 from eventlens.operators.picking import top
 
@@ -16,44 +15,45 @@ _CELL = "return_"
 
 def market_timeline(fact: DataFrame) -> DataFrame:
     """The equal-weight mean return of all stocks, day by day."""
-    mean = exact_mean(F.col("daily_return_pct"), 4)
-    return _with_returns(fact).groupBy("date", "period").agg(mean.alias("market_avg_return"))
+    days = fact.where("daily_return_pct IS NOT NULL").groupBy("date", "period")
+    return days.agg(*columns(f"{exact_mean('daily_return_pct', 4)} AS market_avg_return"))
 
 
 def bridged_timeline(timeline: DataFrame) -> DataFrame:
     """The timeline as a 'pre' and a 'post' series. The last 'pre' point opens 'post' too, so that the lines meet."""
-    marked = timeline.withColumn("bridges", _is_bridge_day())
-    points = marked.withColumn("is_bridge", F.expr("explode(if(bridges, array(false, true), array(false)))"))
-    return points.selectExpr(f"if(is_bridge, '{POST}', period) AS series", "date", "market_avg_return", "is_bridge")
+    return (
+        timeline.selectExpr("*", f"{_is_bridge_day('ORDER BY date')} AS bridges")
+        .selectExpr("*", "explode(if(bridges, array(false, true), array(false))) AS is_bridge")
+        .selectExpr("if(is_bridge, 'post', period) AS series", "date", "market_avg_return", "is_bridge")
+    )
 
 
 def aligned_period_series(fact: DataFrame) -> DataFrame:
     """Each stock's closes in a `pre_close` and a `post_close` column; its last day before the event fills both."""
-    period, close = F.col("period"), F.col("close")
-    return fact.where(close.isNotNull()).select(
+    return fact.where("close IS NOT NULL").selectExpr(
         "symbol",
         "date",
-        F.when(period == PRE, close).alias("pre_close"),
-        F.when((period == POST) | _is_bridge_day("symbol"), close).alias("post_close"),
+        "if(period = 'pre', close, NULL) AS pre_close",
+        f"if(period = 'post' OR {_is_bridge_day('PARTITION BY symbol ORDER BY date')}, close, NULL) AS post_close",
     )
 
 
 def price_history(fact: DataFrame, symbol: str) -> DataFrame:
     """One stock's known closes, numbered in date order."""
-    closes = fact.where((F.col("symbol") == symbol) & F.col("close").isNotNull())
-    position = F.row_number().over(Window.partitionBy("symbol").orderBy("date")).cast("bigint")
-    return closes.select(position.alias("position"), "date", "close", "period")
+    closes = fact.where(f"symbol = {literal(symbol)} AND close IS NOT NULL")
+    position = "bigint(row_number() OVER (PARTITION BY symbol ORDER BY date))"
+    return closes.selectExpr(f"{position} AS position", "date", "close", "period")
 
 
 def weekly_sector_performance(fact: DataFrame) -> DataFrame:
     """Each sector's mean return and mean close per week. A week belongs to the period in which it starts."""
-    weeks = _with_returns(fact).groupBy("sector", "week_key")
-    return weeks.agg(
-        exact_mean(F.col("daily_return_pct"), 4).alias("avg_daily_return_pct"),
-        exact_mean(F.col("close"), 2).alias("avg_close"),
-        F.count("*").alias("data_points"),
-        F.when(F.bool_or(F.col("period") == PRE), PRE).otherwise(POST).alias("period"),
+    measures = columns(
+        f"{exact_mean('daily_return_pct', 4)} AS avg_daily_return_pct",
+        f"{exact_mean('close', 2)} AS avg_close",
+        "count(*) AS data_points",
+        "if(bool_or(period = 'pre'), 'pre', 'post') AS period",
     )
+    return fact.where("daily_return_pct IS NOT NULL").groupBy("sector", "week_key").agg(*measures)
 
 
 def weekly_sector_pivot(weekly: DataFrame, sectors: Sequence[str] = ()) -> DataFrame:
@@ -61,30 +61,22 @@ def weekly_sector_pivot(weekly: DataFrame, sectors: Sequence[str] = ()) -> DataF
 
     The columns are `return_1`, `return_2`, ... whatever the data holds; `sectors` names them in order.
     """
-    width = len(set(sectors)) or CHART_SECTORS
-    offered = weekly.where(F.col("sector").isin(*sectors)) if sectors else weekly
-    chosen = top(offered.select("sector").distinct(), width, ["sector"])
-    named = chosen.withColumn("sectors", F.sort_array(F.collect_list("sector").over(Window.partitionBy())))
-    cells = (
-        F.max(F.when(F.col("position") == place, F.col("avg_daily_return_pct"))).alias(f"{_CELL}{place}")
-        for place in range(1, width + 1)
-    )
-    monday = week_start(F.col("week_key")).alias("week_start")
-    return weekly.join(named, "sector").groupBy("week_key", monday, "sectors").agg(*cells)
+    places = range(1, (len(set(sectors)) or CHART_SECTORS) + 1)
+    offered = weekly.where(f"sector IN ({literals(sectors)})") if sectors else weekly
+    chosen = top(offered.select("sector").distinct(), len(places), "sector")
+    named = chosen.selectExpr("*", "sort_array(collect_list(sector) OVER ()) AS sectors")
+    cells = (f"max(if(position = {place}, avg_daily_return_pct, NULL)) AS {_CELL}{place}" for place in places)
+    week = columns("week_key", f"{week_start('week_key')} AS week_start", "sectors")
+    return weekly.join(named, "sector").groupBy(week).agg(*columns(*cells))
 
 
 def weekly_sector_series(pivot: DataFrame) -> DataFrame:
     """The filled cells of `weekly_sector_pivot` as one dated row each."""
-    cells = F.array(*(name for name in pivot.columns if name.startswith(_CELL)))
-    points = pivot.select("*", F.posexplode(cells).alias("place", "avg_return")).where("avg_return IS NOT NULL")
+    cells = ", ".join(name for name in pivot.columns if name.startswith(_CELL))
+    points = pivot.selectExpr("*", f"posexplode(array({cells})) AS (place, avg_return)").where("avg_return IS NOT NULL")
     return points.selectExpr("week_key", "week_start", "get(sectors, place) AS sector", "avg_return")
 
 
-def _with_returns(fact: DataFrame) -> DataFrame:
-    return fact.where("daily_return_pct IS NOT NULL")
-
-
-def _is_bridge_day(*within: str) -> Column:
+def _is_bridge_day(window: Sql) -> Sql:
     """True on the last 'pre' day, if a 'post' day follows."""
-    next_period = F.lead("period").over(Window.partitionBy(*within).orderBy("date"))
-    return (F.col("period") == PRE) & next_period.eqNullSafe(POST)
+    return f"(period = 'pre' AND lead(period) OVER ({window}) = 'post')"

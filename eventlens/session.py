@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default cache of 100 holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -3,9 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from eventlens.functions.sql import Sql
 from eventlens.functions.times import utc_day
 from eventlens.sources.landing import SCHEMAS
 
@@ -17,9 +15,9 @@ class Partitioning:
     by: Literal["month", "day"]
     column: str
 
-    def first_day(self) -> Column:
+    def first_day(self) -> Sql:
         """The first day of the partition that a row belongs to."""
-        return F.trunc(self.column, "month") if self.by == "month" else utc_day(F.col(self.column))
+        return f"trunc({self.column}, 'month')" if self.by == "month" else utc_day(self.column)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ Publishing adds one small numbered file that names the folders now making up the
 the newest such file. Nothing is overwritten or deleted, so a job may stop anywhere and simply be run again,
 and a reader that started earlier finishes on the folders it began with.
 
-    <root>/<table>/<random>/[from=<date>/]*.parquet
+    <root>/<table>/<random>/[first_day=<date>/]*.parquet
     <root>/_published/<table or group>/<number>.json
 """
 
@@ -26,7 +26,7 @@ from eventlens.sources.scratch import scratch_path
 from eventlens.sources.storage import Storage, new_folder_writer
 from eventlens.sources.tables import Table
 
-_PARTITION = "from"
+_PARTITION = "first_day"
 _PUBLISHING = threading.Lock()
 
 
@@ -111,7 +111,7 @@ class Warehouse:
             new_folder_writer(rows).parquet(path)
             return Files(self, table, (folder,))
         # Rebalancing gives each partition few, well-sized files and spreads a large one over many tasks.
-        rows = rows.withColumn(_PARTITION, table.partitioning.first_day()).hint("rebalance", _PARTITION)
+        rows = rows.selectExpr("*", f"{table.partitioning.first_day()} AS {_PARTITION}").hint("rebalance", _PARTITION)
         new_folder_writer(rows).partitionBy(_PARTITION).parquet(path)
         partitions = (name for name in self._storage.names(path) if name.startswith(f"{_PARTITION}="))
         return Files(self, table, tuple(f"{folder}/{name}" for name in partitions))

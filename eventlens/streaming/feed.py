@@ -3,9 +3,9 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.sql import literals
 from eventlens.functions.times import format_time
 from eventlens.operators.star import Star
 from eventlens.operators.ticks import encode_ticks, flatten_frames, published_trades
@@ -42,12 +42,12 @@ def start_trade_feed(
     A frame that is delivered again needs no special care: it has the time of its original, so the throttle drops it.
     """
     watchlist = choose_watchlist(star.dim_company, star.dim_sector, presets, settings)
-    watched = [entry.symbol for entry in watchlist.take(settings.watchlist_size)]
+    watched = literals(entry.symbol for entry in watchlist.take(settings.watchlist_size))
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
-        trades = materialize(flatten_frames(rows).where(F.col("symbol").isin(watched)))
+        trades = materialize(flatten_frames(rows).where(f"symbol IN ({watched})"))
         with spaced_out(trades, "received_at", settings.throttle, warehouse, THROTTLE_STATE, batch) as passed:
-            ticks = published_trades(trades, passed).withColumn("tick_time", format_time(F.col("received_at")))
+            ticks = published_trades(trades, passed).selectExpr("*", f"{format_time('received_at')} AS tick_time")
             topic.publish(encode_ticks(ticks), batch)
 
     return start_stream("trade_feed", frames, warehouse, process, every)
