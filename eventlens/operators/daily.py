@@ -15,6 +15,7 @@ from eventlens.operators.bars import PRICES
 from eventlens.operators.picking import restrict_to, top
 from eventlens.operators.sectors import with_sector
 from eventlens.settings import DEFAULTS, Settings
+from eventlens.sources.scratch import materialize
 
 MOVING_AVERAGES = {"moving_avg_7d": 7, "moving_avg_30d": 30}
 _CONTEXT_ROWS = max(MOVING_AVERAGES.values()) - 1
@@ -54,7 +55,9 @@ def silver_daily_since(
     """
     wanted, near = f"date >= {literal(first_day)}", f"date >= {literal(first_day - _USUAL_CONTEXT)}"
     coverage = bars.where(near).groupBy("symbol").agg(*columns(f"count_if(NOT {wanted}) AS context"))
-    short = coverage.where(f"context < {_CONTEXT_ROWS}")
-    far = top(bars.where(f"NOT {near}").join(short, "symbol", "left_semi"), _CONTEXT_ROWS, "date DESC", ["symbol"])
-    needed = bars.where(near).unionByName(far.drop("position"))
+    # With the short list's size known, old closes are filtered as they are scanned instead of being shuffled.
+    short = materialize(coverage.where(f"context < {_CONTEXT_ROWS}"))
+    old_closes = bars.where(f"NOT {near}").select("symbol", "date", "close").join(short, "symbol", "left_semi")
+    far = top(old_closes, _CONTEXT_ROWS, "date DESC", ["symbol"]).drop("position")
+    needed = bars.where(near).unionByName(far, allowMissingColumns=True)
     return silver_daily(needed, members, sectors, settings).where(wanted)

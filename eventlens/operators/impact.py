@@ -24,14 +24,16 @@ RANKED_FIGURES = (
 )
 
 
-def stock_figures(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def stock_figures(silver: DataFrame, by: Sequence[str] = (), also: Sequence[Sql] = ()) -> DataFrame:
     """Everything that later tables need to know about a stock's daily rows, gathered in one pass over them.
 
     `performance_shift` is the mean daily return after the event minus that before it, in percentage points.
+    Further aggregates can share the pass through `also`.
     """
     stock = [*by, "symbol", "sector", "industry"]
     latest_close = "max_by(close, if(period = 'post' AND close IS NOT NULL, date, NULL)) AS post_latest_close"
-    totals = silver.groupBy(stock).agg(*columns(*_period_totals("pre"), *_period_totals("post"), latest_close))
+    finished = [latest_close, *also]
+    totals = silver.groupBy(stock).agg(*columns(*_period_totals("pre"), *_period_totals("post"), *finished))
     return totals.selectExpr(
         *stock,
         "pre_days",
@@ -43,7 +45,7 @@ def stock_figures(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         f"{round_half_even(percent_change('pre_last', 'pre_first'), 2)} AS pre_cumulative_return_pct",
         f"{round_half_even(percent_change('post_last', 'post_first'), 2)} AS post_cumulative_return_pct",
         f"{round_half_even('post_mean - pre_mean', 4)} AS performance_shift",
-        "post_latest_close",
+        *totals.columns[-len(finished) :],
     )
 
 
@@ -61,17 +63,37 @@ def _period_totals(period: str) -> list[Sql]:
 def sector_impact(figures: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
     """One row per sector, labelled by the exact median shift of its stocks. A figure without values is 0.
 
-    Spark's median merges per-task counts of distinct values. Shifts have four decimals, so those counts grow
-    with the range of the shifts, not with the size of the sector.
+    No task sees a sector's stocks. They are first counted in bands of equal rounded shift, and the running count
+    finds the bands of the two middle stocks. In different bands those are the top of one and the bottom of the
+    next; in one band, any two of its shifts have a mean that rounds alike.
     """
-    median = from_units(f"median({to_units('performance_shift', 4)}) / 100", 2)
-    measures = columns(
-        "count(*) AS stock_count",
-        f"coalesce({median}, 0) AS median_performance_shift",
-        f"coalesce({exact_mean('post_cumulative_return_pct', 2)}, 0) AS avg_post_cumulative_return",
-        f"coalesce({exact_mean('post_volatility', 4, rounded_to=2)}, 0) AS avg_post_volatility",
+    sector = [*by, "sector"]
+    stocks = figures.selectExpr(
+        *sector,
+        f"{to_units('performance_shift', 4)} AS shift",
+        f"{to_units('post_cumulative_return_pct', 2)} AS gain",
+        f"{to_units('post_volatility', 4)} AS volatility",
     )
-    sectors = figures.groupBy(*by, "sector").agg(*measures)
+    band_totals = columns(
+        "count(*) AS stocks",
+        "count(shift) AS shifts",
+        "min(shift) AS bottom",
+        "max(shift) AS top",
+        *(f"struct(sum({name}) AS sum, count({name}) AS count) AS {name}" for name in ("gain", "volatility")),
+    )
+    bands = stocks.groupBy(*sector, *columns("rint(shift / 100) AS band")).agg(*band_totals)
+    within = f"PARTITION BY {', '.join(sector)}"
+    placed = bands.selectExpr(
+        "*", f"sum(shifts) OVER ({within} ORDER BY band) AS reached", f"sum(shifts) OVER ({within}) / 2 AS half"
+    )
+    median = "(min(if(reached >= half, top, NULL)) + min(if(reached > half, bottom, NULL))) / 2"
+    in_hundredths = {
+        "median_performance_shift": f"{median} / 100",
+        "avg_post_cumulative_return": "try_divide(sum(gain.sum), sum(gain.count))",
+        "avg_post_volatility": "try_divide(sum(volatility.sum), sum(volatility.count) * 100)",
+    }
+    measures = (f"coalesce({from_units(units, 2)}, 0) AS {name}" for name, units in in_hundredths.items())
+    sectors = placed.groupBy(sector).agg(*columns("sum(stocks) AS stock_count", *measures))
     return sectors.selectExpr("*", f"{impact_label('median_performance_shift', settings)} AS impact_label")
 
 
@@ -129,11 +151,14 @@ def sector_summary(impact: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
-def stock_ranking(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Stocks ranked by their cumulative return since the event. The name is '' for a stock without a profile."""
+def stock_ranks(figures: DataFrame) -> DataFrame:
+    """The `rank` of each symbol that has a cumulative return since the event: 1 for the highest, ties by symbol."""
+    gains = figures.select("symbol", "post_cumulative_return_pct").dropna()
+    return number_rows(gains, "rank", [F.desc("post_cumulative_return_pct"), "symbol"]).select("symbol", "rank")
+
+
+def stock_ranking(ranks: DataFrame, metrics: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ranked stocks with their names and figures. The name is '' for a stock without a profile."""
     names = profiles.selectExpr("symbol", "full_name", "true AS profiled")
-    rankable = metrics.where("post_cumulative_return_pct IS NOT NULL").join(names, "symbol", "left")
-    named = rankable.selectExpr(
-        "symbol", "if(profiled, full_name, '') AS full_name", "sector", "industry", "impact_label", *RANKED_FIGURES
-    )
-    return number_rows(named, "rank", [F.desc("post_cumulative_return_pct"), "symbol"])
+    described = ("if(profiled, full_name, '') AS full_name", "sector", "industry", "impact_label", *RANKED_FIGURES)
+    return metrics.join(ranks, "symbol").join(names, "symbol", "left").selectExpr("rank", "symbol", *described)

@@ -39,25 +39,17 @@ def cooldown_decisions(requests: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def alert_counts(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, sector and alert type: the alerts that scored ticks raise, and how many pass the cooldown."""
-    # A symbol has one sector, so carrying it as a key does not change the cooldown.
-    keys = ["symbol", "alert_type", "sector"]
-    raised = materialize(raised_alerts(scored).selectExpr(*keys, "seq", "ts", "impact_pct"))
-    groups = columns(f"{utc_day('ts')} AS day", "sector", "alert_type")
-    sent = space_out(raised, keys, "ts", settings.cooldown).groupBy(groups).agg(*columns("count(*) AS sent"))
+    keys = ["symbol", "alert_type"]
+    raised = materialize(raised_alerts(scored).selectExpr(*keys, "sector", "seq", "ts", "impact_pct"))
+    per_day = columns(f"{utc_day('ts')} AS day", *keys)
+    sent = space_out(raised, keys, "ts", settings.cooldown).groupBy(per_day).agg(*columns("count(*) AS sent"))
+    own_totals = columns("count(*) AS raised", "min(impact_pct) AS lowest", "max(impact_pct) AS highest")
+    symbols = raised.groupBy(*per_day, "sector").agg(*own_totals).join(sent, ["day", *keys], "left")
     totals = columns(
-        "count(*) AS raised",
-        "count(DISTINCT symbol) AS symbol_count",
-        "min(impact_pct) AS min_impact_pct",
-        "max(impact_pct) AS max_impact_pct",
-    )
-    counted = raised.groupBy(groups).agg(*totals).join(sent, ["day", "sector", "alert_type"], "left")
-    return counted.selectExpr(
-        "day",
-        "sector",
-        "alert_type",
-        "raised",
-        "coalesce(sent, 0) AS sent",
-        "symbol_count",
-        "min_impact_pct",
-        "max_impact_pct",
+        "sum(raised) AS raised",
+        "coalesce(sum(sent), 0) AS sent",
+        "count(*) AS symbol_count",
+        "min(lowest) AS min_impact_pct",
+        "max(highest) AS max_impact_pct",
     )
+    return symbols.groupBy("day", "sector", "alert_type").agg(*totals)

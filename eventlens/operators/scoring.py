@@ -4,21 +4,30 @@ from pyspark.sql import DataFrame
 
 from eventlens.functions.labels import NORMAL, alert_types
 from eventlens.functions.numbers import percent_change
-from eventlens.functions.sql import columns, literal
+from eventlens.functions.sql import Sql, columns, literal
 from eventlens.settings import DEFAULTS, Settings
 
 
 def live_baselines(companies: DataFrame, fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's sector, label, close on exactly the baseline date, and mean of its latest positive volumes."""
-    traded_since = "count_if(volume > 0) OVER (PARTITION BY symbol ORDER BY date DESC ROWS UNBOUNDED PRECEDING)"
-    measures = columns(
-        f"max(if(date = {literal(settings.baseline_date)} AND close != 0, close, NULL)) AS base_price",
-        f"avg(if(volume > 0 AND traded_since <= {settings.baseline_volume_days}, volume, NULL)) AS baseline_volume",
-    )
-    baselines = fact.selectExpr("*", f"{traded_since} AS traded_since").groupBy("symbol").agg(*measures)
+    baselines = with_trading_recency(fact).groupBy("symbol").agg(*columns(*baseline_measures(settings)))
     return companies.selectExpr("symbol", "sector", "impact_label").join(baselines, "symbol", "left")
 
 
+def with_trading_recency(daily: DataFrame) -> DataFrame:
+    """Add `traded_later`, the number of the symbol's later days that have a positive volume."""
+    traded = "count_if(volume > 0) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    return daily.selectExpr("*", f"{traded.format('UNBOUNDED FOLLOWING')} - {traded.format('CURRENT ROW')} AS traded_later")
+
+
+def baseline_measures(settings: Settings = DEFAULTS) -> list[Sql]:
+    """`base_price` and `baseline_volume` as aggregates over one symbol's rows of `with_trading_recency`."""
+    return [
+        f"max(if(date = {literal(settings.baseline_date)} AND close != 0, close, NULL)) AS base_price",
+        f"avg(if(volume > 0 AND traded_later < {settings.baseline_volume_days}, volume, NULL)) AS baseline_volume",
+    ]
+
+
 def first_prices(ticks: DataFrame) -> DataFrame:
     """The price of each symbol's first tick to arrive."""
     return ticks.groupBy("symbol").agg(*columns("min_by(price, seq) AS first_price"))

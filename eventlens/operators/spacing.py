@@ -47,15 +47,16 @@ def space_out(
 
 def _blocks(rows: DataFrame, keys: Sequence[str], time: str, gap: int, width: int) -> DataFrame:
     """One row per key and block with the block's leaders in order; `hop` is the index of the first a gap later."""
-    in_block = f"PARTITION BY {', '.join(keys)}, block"
-    before_next_gap = f"{in_block} ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {gap - 1} FOLLOWING"
+    backwards = f"PARTITION BY {', '.join(keys)}, block ORDER BY at DESC"
+    in_block = f"count(*) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    a_gap_later = f"count(*) OVER ({backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND {gap} PRECEDING)"
     return (
         rows.groupBy(*keys, *columns(f"unix_micros({time}) AS at"))
         .agg(*columns("min(seq) AS seq"))
         .selectExpr("*", f"at - pmod(at, {width}) AS block")
-        .selectExpr("*", f"min(seq) OVER ({in_block} ORDER BY at DESC ROWS UNBOUNDED PRECEDING) AS first_from_here")
+        .selectExpr("*", f"min(seq) OVER ({backwards} ROWS UNBOUNDED PRECEDING) AS first_from_here")
         .where("seq = first_from_here")
-        .selectExpr("*", f"int(count(*) OVER ({before_next_gap})) AS hop")
+        .selectExpr("*", f"int({in_block} - {a_gap_later}) AS hop")
         .groupBy(*keys, "block")
         .agg(
             *columns(

@@ -58,15 +58,20 @@ def company_attributes(companies: DataFrame, figures: DataFrame) -> DataFrame:
     return companies.selectExpr(*_COMPANY).join(figures.selectExpr("symbol", *if_ranked, *_COVERAGE), "symbol", "left")
 
 
-def dim_company(attributes: DataFrame, ranking: DataFrame) -> DataFrame:
-    """One row per company, with its rank, keyed 1..n in the order of the symbols."""
-    ranked = attributes.join(ranking.selectExpr("symbol", "rank"), "symbol", "left")
-    return number_rows(ranked.selectExpr(*_COMPANY, "rank", *RANKED_FIGURES, *_COVERAGE), "company_sk", ["symbol"])
+def company_keys(companies: DataFrame) -> DataFrame:
+    """Each symbol's `company_sk`: 1..n in the order of the symbols."""
+    return number_rows(companies.select("symbol"), "company_sk", ["symbol"])
 
 
-def dim_sector(summary: DataFrame) -> DataFrame:
-    """One row per sector, keyed 1..n in the order of the names."""
-    return summary.selectExpr("bigint(row_number() OVER (ORDER BY sector)) AS sector_sk", "*")
+def with_sector_key(sectors: DataFrame) -> DataFrame:
+    """Put `sector_sk` first: 1..n in the order of the names. A taxonomy is small, so one window will do."""
+    return sectors.selectExpr("bigint(row_number() OVER (ORDER BY sector)) AS sector_sk", "*")
+
+
+def dim_company(keys: DataFrame, attributes: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One row per company, with its key and its rank."""
+    companies = attributes.join(keys, "symbol").join(ranks, "symbol", "left")
+    return companies.selectExpr("company_sk", *_COMPANY, "rank", *RANKED_FIGURES, *_COVERAGE)
 
 
 def fact_rows(silver: DataFrame, companies: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def fact_rows(silver: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def fact_daily(silver: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
-    """One row per company and day, keyed against the two dimensions. Rows that miss either are skipped."""
+    """One row per company and day, with the keys of `companies` and `sectors`. Rows that miss either are skipped."""
     rows = _fact_columns(silver)
     return (
         rows.join(companies.selectExpr("symbol", "company_sk"), "symbol")

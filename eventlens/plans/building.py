@@ -40,20 +40,21 @@ def stage_ticks(warehouse: Warehouse, study: Study, ticks: DataFrame) -> Files:
 
 
 def stage_star(warehouse: Warehouse, study: Study) -> list[Files]:
-    """The three dimensions, and the fact keyed against those very files."""
-    dates, companies, sectors = together(
+    """The three dimensions and the fact, all of one study. Logs how many daily rows the fact skipped."""
+
+    def stage_fact() -> Files:
+        fact = warehouse.stage(tables.FACT_DAILY, study.fact_daily)
+        offered, taken = together(warehouse.spark, study.silver.count, fact.rows.count)
+        log.info("the fact skipped %d daily rows that lack a company or a sector", offered - taken)
+        return fact
+
+    return together(
         warehouse.spark,
         lambda: warehouse.stage(tables.DIM_DATE, study.dim_date),
         lambda: warehouse.stage(tables.DIM_COMPANY, study.dim_company),
         lambda: warehouse.stage(tables.DIM_SECTOR, study.dim_sector),
+        stage_fact,
     )
-    fact, offered = together(
-        warehouse.spark,
-        lambda: warehouse.stage(tables.FACT_DAILY, fact_daily(study.silver, companies.rows, sectors.rows)),
-        study.silver.count,
-    )
-    log.info("the fact skipped %d daily rows that lack a company or a sector", offered - fact.rows.count())
-    return [dates, companies, sectors, fact]
 
 
 def stage_study(warehouse: Warehouse, study: Study, ticks: DataFrame | None) -> list[Files]:

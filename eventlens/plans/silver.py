@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
+from eventlens.functions.sql import literal
 from eventlens.operators.daily import silver_daily, silver_daily_since
 from eventlens.operators.merging import classify_changes
 from eventlens.operators.sectors import sector_map
@@ -22,6 +23,18 @@ from eventlens.sources.warehouse import Files, Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Run:
+    """One entry of the run log."""
+
+    run_at: datetime
+    from_date: date | None
+    last_processed_date: date | None
+    records_processed: int = 0
+    inserted: int = 0
+    updated: int = 0
+
+
 def refresh_silver(
     gate: Gate,
     bars: DataFrame,
@@ -38,33 +51,33 @@ def refresh_silver(
     leaves the old mark, so the next run covers the same days again. `stale_from` forces an earlier start, and
     `date.min` a full rebuild. `built_from` is kept with the mark for `sync_silver`.
     """
-    warehouse = gate.warehouse
-    state = _state(warehouse)
-    mark = state and state.last_processed_date
+    warehouse, state = gate.warehouse, _state(gate.warehouse)
+    mark = state.last_processed_date if state else None
     first_day = min(mark - settings.lookback, stale_from) if mark and stale_from > date.min else None
     inputs = (bars, members, sector_map(profiles, members, settings), settings)
     rows = silver_daily_since(first_day, *inputs) if first_day else silver_daily(*inputs)
-    staged = warehouse.stage(SILVER_DAILY, rows)
-    verdict, tally = together(warehouse.spark, lambda: gate.check(staged, daily_rules(members)), lambda: _tally(staged))
-    gate.record(verdict)
-    run = {"run_at": datetime.now(UTC), "from_date": first_day, "last_processed_date": mark}
-    if not verdict.passed:
-        warehouse.append(warehouse.stage_records(SILVER_RUNS, run | dict.fromkeys(_COUNTS, 0)))
+    staged, idle_run = warehouse.stage(SILVER_DAILY, rows), _Run(datetime.now(UTC), first_day, mark)
+
+    def inspect() -> Verdict:
+        verdict = gate.check(staged, daily_rules(members))
+        gate.record(verdict)
         return verdict
 
+    def stage_bookkeeping() -> tuple[Files, Files]:
+        run = asdict(_tallied(idle_run, staged)) | {"built_from": built_from}
+        return warehouse.stage_records(SILVER_STATE, run), warehouse.stage_records(SILVER_RUNS, run)
+
+    verdict, (new_state, log_entry) = together(warehouse.spark, inspect, stage_bookkeeping)
+    if not verdict.passed:
+        warehouse.append(warehouse.stage_records(SILVER_RUNS, asdict(idle_run)))
+        return verdict
     if first_day:
         upsert(staged)
     else:
         warehouse.replace(staged)
-    run |= tally.asDict() | {"last_processed_date": max(tally.latest, mark or date.min), "built_from": built_from}
-    new_state, entry = together(
-        warehouse.spark,
-        lambda: warehouse.stage_records(SILVER_STATE, run),
-        lambda: warehouse.stage_records(SILVER_RUNS, run),
-    )
     warehouse.replace(new_state)
-    warehouse.append(entry)
-    log.info("daily table: %d rows inserted and %d updated", tally.inserted, tally.updated)
+    warehouse.append(log_entry)
+    log.info("the daily table was recomputed from %s", first_day or "its beginning")
     return verdict
 
 
@@ -74,12 +87,11 @@ def sync_silver(gate: Gate, settings: Settings = DEFAULTS) -> Verdict:
     Stored folders never change, so comparing their names with those of the last run tells what is new. New
     bars are redone from their month on, however old it is. New members, profiles or settings touch every row.
     """
-    warehouse = gate.warehouse
-    bars, members, profiles = (warehouse.current(table) for table in (BARS, MEMBERS, PROFILES))
+    bars, members, profiles = (gate.warehouse.current(table) for table in (BARS, MEMBERS, PROFILES))
     foundations = [f"{settings.event_date} {settings.sector_aliases}", *members.folders, *profiles.folders]
-    state = _state(warehouse)
+    state = _state(gate.warehouse)
     seen = set(state.built_from if state else ())
-    new_bars = Files(warehouse, BARS, tuple(folder for folder in bars.folders if folder not in seen))
+    new_bars = replace(bars, folders=tuple(folder for folder in bars.folders if folder not in seen))
     stale_from = min(new_bars.partitions, default=date.max) if seen.issuperset(foundations) else date.min
     built_from = [*foundations, *bars.folders]
     return refresh_silver(
@@ -102,17 +114,15 @@ def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Setting
     return changes
 
 
-_COUNTS = {
-    "records_processed": "count(*)",
-    "inserted": "count_if(change = 'insert')",
-    "updated": "count_if(change = 'update')",
-}
-
-
-def _tally(staged: Files) -> Row:
-    compared = classify_changes(stored_beside(staged).rows, staged.rows, SILVER_DAILY.keys)
-    counts = (F.expr(count).alias(name) for name, count in _COUNTS.items())
-    return compared.agg(*counts, F.max("date").alias("latest")).first()
+def _tallied(run: _Run, staged: Files) -> _Run:
+    """The run as it will be once the staged rows are stored."""
+    counts = classify_changes(stored_beside(staged).rows, staged.rows, SILVER_DAILY.keys).selectExpr(
+        "count(*) AS records_processed",
+        "count_if(change = 'insert') AS inserted",
+        "count_if(change = 'update') AS updated",
+        f"greatest(max(date), {literal(run.last_processed_date)}) AS last_processed_date",
+    )
+    return replace(run, **counts.first().asDict())
 
 
 def _state(warehouse: Warehouse) -> Row | None:

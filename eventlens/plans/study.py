@@ -11,6 +11,7 @@ from eventlens.operators import impact, scoring, star
 from eventlens.operators.bars import clean_bars
 from eventlens.operators.daily import silver_daily
 from eventlens.operators.sectors import sector_map
+from eventlens.plans.parallel import together
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
@@ -38,6 +39,7 @@ class Study:
     def __init__(
         self, silver: DataFrame, members: DataFrame, profiles: DataFrame, settings: Settings = DEFAULTS
     ) -> None:
+        self.spark = silver.sparkSession
         self.silver = silver
         self.members = members
         self.profiles = profiles
@@ -82,21 +84,39 @@ class Study:
     def sector_summary(self) -> DataFrame:
         return impact.sector_summary(self.sector_impact, self.figures)
 
+    @_derived
+    def ranks(self) -> DataFrame:
+        return impact.stock_ranks(self.figures)
+
     @_derived
     def stock_ranking(self) -> DataFrame:
-        return impact.stock_ranking(self.stock_metrics, self.profiles)
+        return impact.stock_ranking(self.ranks, self.stock_metrics, self.profiles)
+
+    @_derived
+    def company_keys(self) -> DataFrame:
+        return star.company_keys(self.profiles)
+
+    @_derived
+    def sector_keys(self) -> DataFrame:
+        return materialize(star.with_sector_key(self.silver.select("sector").distinct()))
 
     @_derived
     def dim_date(self) -> DataFrame:
         return star.dim_date(self.silver, self.settings)
 
+    @_derived
+    def dim_company(self) -> DataFrame:
+        parts = together(self.spark, lambda: self.company_keys, lambda: self.companies, lambda: self.ranks)
+        return star.dim_company(*parts)
+
     @_derived
     def dim_sector(self) -> DataFrame:
-        return star.dim_sector(self.sector_summary)
+        return star.with_sector_key(self.sector_summary)
 
     @_derived
-    def dim_company(self) -> DataFrame:
-        return star.dim_company(self.companies, self.stock_ranking)
+    def fact_daily(self) -> DataFrame:
+        """The keys follow from the names alone, so the fact need not wait for the figures in the dimensions."""
+        return star.fact_daily(self.silver, *together(self.spark, lambda: self.company_keys, lambda: self.sector_keys))
 
     @_derived
     def companies(self) -> DataFrame:
@@ -108,11 +128,26 @@ class Study:
         """The fact table without its surrogate keys."""
         return star.fact_rows(self.silver, self.profiles)
 
-    @_derived
-    def baselines(self) -> DataFrame:
-        return scoring.live_baselines(self.companies, self.facts, self.settings)
-
     @property
     def unkeyed_star(self) -> star.Star:
         """Stands in for the published star wherever tables are joined by symbol and sector."""
         return star.Star(self.dim_date, self.companies, self.sector_impact, self.facts)
+
+
+class LiveStudy(Study):
+    """A study that gathers the baselines for live scoring in the same pass as its figures."""
+
+    @_derived
+    def _measured(self) -> DataFrame:
+        measures = scoring.baseline_measures(self.settings)
+        return materialize(impact.stock_figures(scoring.with_trading_recency(self.silver), also=measures))
+
+    @_derived
+    def figures(self) -> DataFrame:
+        return self._measured.drop("base_price", "baseline_volume")
+
+    @_derived
+    def baselines(self) -> DataFrame:
+        """What `live_baselines` gives for this study's star."""
+        own = self._measured.selectExpr("symbol", "base_price", "baseline_volume")
+        return self.enriched_companies.selectExpr("symbol", "sector", "impact_label").join(own, "symbol", "left")

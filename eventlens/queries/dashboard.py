@@ -16,6 +16,7 @@ from eventlens.reports import companies, live, pickers, sectors, series
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
+from eventlens.sources.tables import FACT_DAILY
 from eventlens.sources.warehouse import Warehouse
 from eventlens.streaming.alerts import start_scoring
 
@@ -24,8 +25,9 @@ def dashboard_refresh(spark: SparkSession, folder: str, settings: Settings = DEF
     """Publish the star, score the ticks, rebuild the dashboard from both, and count the rows of each dataset."""
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
     warehouse.replace(*stage_landed_star(warehouse, folder, settings))
-    scorer = start_scoring(landing.stream("trade_ticks"), read_star(warehouse), warehouse, settings, send_alerts=False)
-    scorer.awaitTermination()
+    star = read_star(warehouse)
+    baselines = scoring.live_baselines(star.dim_company, star.fact_daily, settings)
+    start_scoring(landing.stream("trade_ticks"), baselines, warehouse, settings, send_alerts=False).awaitTermination()
     counts = (
         rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
         for name, rows in refresh_dashboard(warehouse, landing, settings).items()
@@ -89,8 +91,8 @@ def symbol_price_history(
 ) -> DataFrame:
     """One stock's closes in date order, read from the stored fact table."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace(*stage_landed_star(warehouse, folder, settings))
-    return series.price_history(read_star(warehouse).fact_daily, symbol)
+    warehouse.save(FACT_DAILY, Study.from_landing(spark, folder, settings).fact_daily)
+    return series.price_history(warehouse.read(FACT_DAILY), symbol)
 
 
 def last_valid_close(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from eventlens.operators.scoring import first_prices, score_ticks, scoring_bases
 from eventlens.operators.ticks import accepted_ticks
 from eventlens.plans.building import stage_star
 from eventlens.plans.parallel import together
-from eventlens.plans.study import Study
+from eventlens.plans.study import LiveStudy, Study
 from eventlens.settings import Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
@@ -28,7 +28,7 @@ def recorded_bases(spark: SparkSession, folder: str, settings: Settings) -> Data
     """What the scoring stream would measure each symbol of `recorded_ticks` against."""
     baselines, firsts = together(
         spark,
-        lambda: Study.from_landing(spark, folder, settings).baselines,
+        lambda: LiveStudy.from_landing(spark, folder, settings).baselines,
         lambda: materialize(first_prices(recorded_ticks(spark, folder))),
     )
     return materialize(scoring_bases(baselines, firsts))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import messages, replay, ticks
 from eventlens.operators import watchlist as picks
-from eventlens.plans.study import Study
+from eventlens.plans.study import LiveStudy, Study
 from eventlens.plans.upserts import expire_ticks
 from eventlens.queries.inputs import recorded_ticks, scored_ticks
 from eventlens.settings import DEFAULTS, Settings
@@ -37,7 +37,7 @@ def watchlist(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -
 
 def live_baselines(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's base price, usual daily volume, sector and label, as live scoring uses them."""
-    return Study.from_landing(spark, folder, settings).baselines
+    return LiveStudy.from_landing(spark, folder, settings).baselines
 
 
 def alert_messages(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -136,7 +136,7 @@ def alert_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 
 def _after_scoring(spark: SparkSession, folder: str, settings: Settings, send_alerts: bool) -> Warehouse:
-    warehouse, star = Warehouse.temporary(spark), Study.from_landing(spark, folder, settings).unkeyed_star
+    warehouse, baselines = Warehouse.temporary(spark), live_baselines(spark, folder, settings)
     source = Landing(spark, folder).stream("trade_ticks")
-    alerts.start_scoring(source, star, warehouse, settings, send_alerts=send_alerts).awaitTermination()
+    alerts.start_scoring(source, baselines, warehouse, settings, send_alerts=send_alerts).awaitTermination()
     return warehouse

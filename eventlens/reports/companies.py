@@ -43,8 +43,10 @@ def top_movers(
 
 def symbol_lookup(companies: DataFrame, latest_ticks: DataFrame, search: str) -> DataFrame:
     """The company whose symbol a user typed, in any case and with any padding, or no row."""
-    found = companies.where(f"symbol = upper({strip(literal(search))}) AND symbol != ''")
-    return found.join(latest_ticks.selectExpr("symbol", "price AS live_price"), "symbol", "left").selectExpr(
+    wanted = f"symbol = upper({strip(literal(search))}) AND symbol != ''"
+    live = latest_ticks.where(wanted).selectExpr("symbol", "price AS live_price")
+    found = companies.where(wanted).join(live, "symbol", "left")
+    return found.selectExpr(
         "symbol",
         "full_name",
         "sector",

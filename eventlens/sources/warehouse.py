@@ -110,8 +110,10 @@ class Warehouse:
         if table.partitioning is None:
             new_folder_writer(rows).parquet(path)
             return Files(self, table, (folder,))
-        # Rebalancing gives each partition few, well-sized files and spreads a large one over many tasks.
-        rows = rows.selectExpr("*", f"{table.partitioning.first_day()} AS {_PARTITION}").hint("rebalance", _PARTITION)
+        rows = rows.selectExpr("*", f"{table.partitioning.first_day()} AS {_PARTITION}")
+        if table.partitioning.by == "month":
+            # Bars come grouped by symbol, so every task would write a sliver of every month. Ticks come by day.
+            rows = rows.hint("rebalance", _PARTITION)
         new_folder_writer(rows).partitionBy(_PARTITION).parquet(path)
         partitions = (name for name in self._storage.names(path) if name.startswith(f"{_PARTITION}="))
         return Files(self, table, tuple(f"{folder}/{name}" for name in partitions))

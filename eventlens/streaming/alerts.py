@@ -21,35 +21,35 @@ from eventlens.sources.scratch import materialize
 from eventlens.sources.topics import Topic
 from eventlens.sources.warehouse import MicroBatch, Warehouse
 from eventlens.streaming.feed import start_trade_feed
-from eventlens.streaming.runner import spaced_out, start_stream
+from eventlens.streaming.runner import Spacer, spread, start_stream
 
 
 def start_scoring(
     ticks: DataFrame,
-    star: Star,
+    baselines: DataFrame,
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
     *,
     send_alerts: bool = True,
 ) -> StreamingQuery:
-    """Load the baselines, once; then score and store every accepted tick, and afterwards send its alerts."""
-    baselines = materialize(live_baselines(star.dim_company, star.fact_daily, settings))
+    """Load the `live_baselines`, once; then score and store every accepted tick, and afterwards send its alerts."""
+    loaded = materialize(baselines)
     positioned = ticks if "pos" in ticks.columns else ticks.withColumn("pos", F.lit(0))
+    cooldown = Spacer(warehouse, tables.TICK_COOLDOWN_STATE, settings.cooldown)
 
-    def score(accepted: DataFrame, batch: MicroBatch) -> None:
-        bases = materialize(scoring_bases(baselines, _remember_first_prices(accepted, warehouse, batch)))
-        scored = score_ticks(accepted, bases, settings).withColumn("stored_at", F.current_timestamp())
-        staged = warehouse.stage(tables.SCORED_TICKS, scored)
+    def score(rows: DataFrame, batch: MicroBatch) -> None:
+        bases = materialize(scoring_bases(loaded, _remember_first_prices(accepted_ticks(rows), warehouse, batch)))
+        scored = score_ticks(accepted_ticks(spread(rows)), bases, settings)
+        staged = warehouse.stage(tables.SCORED_TICKS, scored.withColumn("stored_at", F.current_timestamp()))
         warehouse.append(staged, batch)
         if send_alerts:
-            alerts = raised_alerts(staged.rows)
-            _send(alerts, "ts", tables.TICK_OUTBOX, tables.TICK_COOLDOWN_STATE, warehouse, settings, batch)
+            _send(raised_alerts(staged.rows), "ts", cooldown, tables.TICK_OUTBOX, settings, batch)
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         together(
             warehouse.spark,
-            lambda: score(accepted_ticks(rows), batch),
+            lambda: score(rows, batch),
             lambda: warehouse.append(warehouse.stage(tables.UNSCORED_TICKS, rejected_ticks(rows)), batch),
         )
 
@@ -60,10 +60,10 @@ def start_notifier(
     requests: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Send the alerts that other systems request. A request that is delivered twice is sent once."""
+    cooldown = Spacer(warehouse, tables.REQUEST_COOLDOWN_STATE, settings.cooldown)
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
-        alerts = usable_requests(rows)
-        _send(alerts, "raised_at", tables.REQUEST_OUTBOX, tables.REQUEST_COOLDOWN_STATE, warehouse, settings, batch)
+        _send(usable_requests(rows), "raised_at", cooldown, tables.REQUEST_OUTBOX, settings, batch)
 
     return start_stream("notifier", requests, warehouse, process, every)
 
@@ -82,7 +82,9 @@ def start_live_side(
     if every is None:
         # Scoring will end once it has read what the topic holds, so the topic must be complete first.
         feed.awaitTermination()
-    return [feed, start_scoring(decode_ticks(topic.stream()).drop("message"), star, warehouse, settings, every)]
+    ticks = decode_ticks(topic.stream()).drop("message")
+    baselines = live_baselines(star.dim_company, star.fact_daily, settings)
+    return [feed, start_scoring(ticks, baselines, warehouse, settings, every)]
 
 
 def _remember_first_prices(ticks: DataFrame, warehouse: Warehouse, batch: MicroBatch) -> DataFrame:
@@ -94,14 +96,11 @@ def _remember_first_prices(ticks: DataFrame, warehouse: Warehouse, batch: MicroB
 
 
 def _send(
-    alerts: DataFrame,
-    time: str,
-    outbox: tables.Table,
-    cooldowns: tables.Table,
-    warehouse: Warehouse,
-    settings: Settings,
-    batch: MicroBatch,
+    alerts: DataFrame, time: str, cooldown: Spacer, outbox: tables.Table, settings: Settings, batch: MicroBatch
 ) -> None:
-    with spaced_out(alerts, time, settings.cooldown, warehouse, cooldowns, batch) as passed:
+    def append(passed: DataFrame) -> None:
         sent = alerts.join(passed, passed.columns, "left_semi").distinct()
-        warehouse.append(warehouse.stage(outbox, with_message(with_wording(sent, settings), time)), batch)
+        worded = with_message(with_wording(sent, settings), time)
+        cooldown.warehouse.append(cooldown.warehouse.stage(outbox, worded), batch)
+
+    cooldown.pass_on(alerts, time, batch, append)

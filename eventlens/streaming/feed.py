@@ -16,7 +16,7 @@ from eventlens.sources.scratch import materialize
 from eventlens.sources.tables import THROTTLE_STATE, TRADES
 from eventlens.sources.topics import Topic
 from eventlens.sources.warehouse import MicroBatch, Warehouse
-from eventlens.streaming.runner import spaced_out, start_stream
+from eventlens.streaming.runner import Spacer, spread, start_stream
 
 
 def start_trade_log(frames: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
@@ -43,11 +43,15 @@ def start_trade_feed(
     """
     watchlist = choose_watchlist(star.dim_company, star.dim_sector, presets, settings)
     watched = literals(entry.symbol for entry in watchlist.take(settings.watchlist_size))
+    throttle = Spacer(warehouse, THROTTLE_STATE, settings.throttle)
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
-        trades = materialize(flatten_frames(rows).where(f"symbol IN ({watched})"))
-        with spaced_out(trades, "received_at", settings.throttle, warehouse, THROTTLE_STATE, batch) as passed:
+        trades = materialize(flatten_frames(spread(rows)).where(f"symbol IN ({watched})"))
+
+        def publish(passed: DataFrame) -> None:
             ticks = published_trades(trades, passed).selectExpr("*", f"{format_time('received_at')} AS tick_time")
             topic.publish(encode_ticks(ticks), batch)
 
+        throttle.pass_on(trades, "received_at", batch, publish)
+
     return start_stream("trade_feed", frames, warehouse, process, every)

@@ -1,14 +1,15 @@
 """What all the streams share: starting a query, and carrying the throttle or a cooldown across batches."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.sql import columns
 from eventlens.operators.spacing import space_out
+from eventlens.plans.parallel import together
 from eventlens.sources.scratch import materialize, short_lived_scratch
 from eventlens.sources.tables import Table
 from eventlens.sources.warehouse import MicroBatch, Warehouse
@@ -40,19 +41,35 @@ def start_stream(
     return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").trigger(**trigger).start()
 
 
-@contextmanager
-def spaced_out(
-    rows: DataFrame, time: str, gap: timedelta, warehouse: Warehouse, state: Table, batch: MicroBatch
-) -> Iterator[DataFrame]:
-    """`space_out` for one micro-batch: gives the keys and `seq` of the rows that pass, continuing from `state`.
+def spread(batch_rows: DataFrame) -> DataFrame:
+    """A micro-batch ahead of costly work. It comes in as few parts as its source has, which may leave cores idle."""
+    starved = 2 * batch_rows.rdd.getNumPartitions() <= batch_rows.sparkSession.sparkContext.defaultParallelism
+    return batch_rows.hint("rebalance") if starved else batch_rows
 
-    The state advances only after the block, which must store its output. If the query stops before that, the
-    replay decides on the same state again; if after, the output is already stored and takes no second copy.
-    """
-    # Each key's last pass goes ahead of the batch as one more arrival, which passes and starts the wait.
-    remembered = warehouse.read(state).withColumn("seq", F.lit(_BEFORE_ALL_ARRIVALS))
-    arrivals = rows.select(*state.keys, "seq", F.col(time).alias("passed_at")).unionByName(remembered)
-    passed = materialize(space_out(arrivals, state.keys, "passed_at", gap))
-    yield passed.select(*state.keys, "seq").where(F.col("seq") != _BEFORE_ALL_ARRIVALS)
-    last_passes = passed.groupBy(*state.keys).agg(F.max("passed_at").alias("passed_at"))
-    warehouse.replace(warehouse.stage(state, last_passes), batch=batch)
+
+@dataclass(frozen=True)
+class Spacer:
+    """`space_out` over the micro-batches of a stream. The table `state` remembers when each key last passed."""
+
+    warehouse: Warehouse
+    state: Table
+    gap: timedelta
+
+    def pass_on(self, rows: DataFrame, time: str, batch: MicroBatch, store: Callable[[DataFrame], None]) -> None:
+        """Have `store` publish the output for the keys and `seq` of the rows that pass; then advance the state.
+
+        If the query stops before that last step, the replay decides on the same state again. If it stops after
+        it, the output is already published and takes no second copy.
+        """
+        warehouse, keys = self.warehouse, self.state.keys
+        # Each key's last pass goes ahead of the batch as one more arrival, which passes and starts the wait.
+        remembered = warehouse.read(self.state).selectExpr(*keys, f"{_BEFORE_ALL_ARRIVALS} AS seq", "passed_at")
+        arrivals = remembered.union(rows.selectExpr(*keys, "seq", time))
+        passed = materialize(space_out(arrivals, keys, "passed_at", self.gap))
+        last_passes = passed.groupBy(*keys).agg(*columns("max(passed_at) AS passed_at"))
+        new_state, _ = together(
+            warehouse.spark,
+            lambda: warehouse.stage(self.state, last_passes),
+            lambda: store(passed.where(f"seq != {_BEFORE_ALL_ARRIVALS}").drop("passed_at")),
+        )
+        warehouse.replace(new_state, batch=batch)

@@ -9,15 +9,16 @@ import pytest
 from eventlens.functions import json_values, labels, numbers, text, times
 from eventlens.functions.sql import columns, literal
 from eventlens.settings import DEFAULTS, Settings
-from tests.support import INF, NAN, by_key, frame, records, utc, values
+from tests.support import INF, NAN, by_key, frame, records, session_with, utc, values
 
 
-@pytest.fixture
-def apply(spark):
-    """An expression's value for each input, which it sees as the column `x`."""
+@pytest.fixture(params=["UTC", "America/Los_Angeles"])
+def apply(request, spark):
+    """An expression's value for each input, which it sees as the column `x`, in sessions of two time zones."""
+    session = session_with(spark, {"spark.sql.session.timeZone": request.param})
 
     def evaluate(expression: str, kind: str, inputs) -> list:
-        rows = frame(spark, f"place int, x {kind}", enumerate(inputs))
+        rows = frame(session, f"place int, x {kind}", enumerate(inputs))
         return values(rows.selectExpr("place", f"{expression} AS result"), "result", order=["place"])
 
     return evaluate
@@ -78,7 +79,7 @@ def test_parse_day(check):
 def test_parse_time(check):
     unreadable = [None, "2026-04-22", "2026-04-22T10:00:00", "2026-04-31 10:00:00", "2026-04-22 24:00:00"]
     unreadable += ["2026-04-22 10:00:60", "2026-4-22 10:00:00", "2026-04-22 10:00:00 ", "2026-04-22 10:00:00.5"]
-    # The session's own zone skips this hour.
+    # Los Angeles skips this hour.
     readable = {"2026-03-08 02:30:00": utc("2026-03-08 02:30:00")}
     check(times.parse_time("x"), "string", readable | dict.fromkeys(unreadable))
 

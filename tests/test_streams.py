@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow as pa
 import pytest
 
+from eventlens.operators.scoring import live_baselines
 from eventlens.operators.star import Star
 from eventlens.operators.ticks import decode_ticks, encode_ticks
 from eventlens.plans.study import Study
@@ -82,7 +83,8 @@ def test_ticks_that_are_sent_again_later_add_nothing(landing, warehouse, tmp_pat
 
 def test_scoring_survives_a_crash_between_any_two_of_its_writes(landing, warehouse, star, recorded, tmp_path):
     def run() -> None:
-        alerts.start_scoring(landing.stream("trade_ticks"), star, warehouse).awaitTermination()
+        baselines = live_baselines(star.dim_company, star.fact_daily)
+        alerts.start_scoring(landing.stream("trade_ticks"), baselines, warehouse).awaitTermination()
 
     early, late = halves(sample(recorded, "trade_ticks"))
     land(tmp_path, "trade_ticks", early)

@@ -122,6 +122,20 @@ def test_sectors_count_all_stocks_and_default_to_zero(spark):
     }
 
 
+def test_the_banded_median_is_the_exact_one(spark):
+    generator = random.Random(9)
+    shifts = {
+        f"{size} stocks, spread {spread}, try {attempt}": [25 * generator.randint(-spread, spread) for _ in range(size)]
+        for size in (1, 2, 3, 4, 10, 11)
+        for spread in (2, 8, 400)
+        for attempt in range(30)
+    }
+    stocks = [{"sector": sector, "performance_shift": units / 1e4} for sector in shifts for units in shifts[sector]]
+    wanted = {sector: float(round(Fraction(statistics.median(own)) / 10_000, 2)) for sector, own in shifts.items()}
+    found = impact.sector_impact(frame(spark, FIGURES, stocks + [{"sector": sector} for sector in shifts]))
+    assert by_key(found, "sector", "median_performance_shift") == wanted
+
+
 def test_both_lists_of_a_sector_run_from_best_to_worst(spark):
     stocks = [("seven", str(n), float(n)) for n in range(1, 8)] + [("tied", s, 0.0) for s in "abcdef"] + [("none", "z", None)]
     figures = frame(spark, FIGURES, [dict(zip(("sector", "symbol", "performance_shift"), stock)) for stock in stocks])
@@ -142,11 +156,12 @@ def test_ranking_and_company_dimension(spark):
     figures = frame(spark, FIGURES, stocks)
     profiles = frame(spark, "company_profiles", [("b", "Bee"), ("B", None), ["UNRANKED"], ("NO_BARS", None, "Energy", "")])
     sectors = impact.sector_impact(figures)
-    ranking = impact.stock_ranking(impact.stock_metrics(figures, sectors), profiles)
+    ranks = impact.stock_ranks(figures)
+    ranking = impact.stock_ranking(ranks, impact.stock_metrics(figures, sectors), profiles)
     assert values(ranking, "rank", "symbol", "full_name") == [(1, "NO_PROFILE", ""), (2, "B", None), (3, "b", "Bee")]
 
     enriched = impact.enrich_companies(profiles, sector_map(profiles, frame(spark, "index_members")), figures, sectors)
-    companies = star.dim_company(star.company_attributes(enriched, figures), ranking)
+    companies = star.dim_company(star.company_keys(profiles), star.company_attributes(enriched, figures), ranks)
     assert values(companies, "company_sk", "symbol", "industry", "impact_label", "rank", "performance_shift", "pre_days") == [
         (1, "B", "Unknown", "unknown", 2, 0.2, 3),
         (2, "NO_BARS", "Unknown", "strong_positive", None, None, None),

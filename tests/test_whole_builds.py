@@ -1,5 +1,6 @@
 """The two jobs that build many tables at once, table by table against the cross-check statements."""
 
+from eventlens.operators.scoring import live_baselines
 from eventlens.plans.building import read_star
 from eventlens.plans.dashboard import refresh_dashboard
 from eventlens.queries.inputs import stage_landed_star
@@ -53,7 +54,9 @@ def test_the_dashboard_tables_are_right_after_a_second_refresh(spark, warehouse,
     assert [name for name, rows in before_any_data.items() if not rows.isEmpty()] == ["market_kpis"]
 
     warehouse.replace(*stage_landed_star(warehouse, str(folder), DEFAULTS))
-    start_scoring(landing.stream("trade_ticks"), read_star(warehouse), warehouse, send_alerts=False).awaitTermination()
+    star = read_star(warehouse)
+    baselines = live_baselines(star.dim_company, star.fact_daily)
+    start_scoring(landing.stream("trade_ticks"), baselines, warehouse, send_alerts=False).awaitTermination()
     datasets = refresh_dashboard(warehouse, landing)
     assert len(datasets) == 11
     for name, rows in datasets.items():
