@@ -5,19 +5,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import cached_property
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.operators.scoring import live_baselines
 from eventlens.plans import loading
 from eventlens.plans.building import read_star
 from eventlens.plans.dashboard import refresh_dashboard
 from eventlens.plans.failures import recording_failure
 from eventlens.plans.gate import QualityError
+from eventlens.plans.housekeeping import compact, expire_ticks
 from eventlens.plans.nightly import run_nightly, run_setup
 from eventlens.plans.silver import restate_silver
-from eventlens.plans.upserts import expire_ticks
 from eventlens.queries.catalog import QUERIES
 from eventlens.session import build_session
 from eventlens.settings import DEFAULTS, Settings
@@ -25,7 +27,7 @@ from eventlens.sources import tables, vendors
 from eventlens.sources.landing import Landing, MissingColumns
 from eventlens.sources.topics import FolderTopic, KafkaTopic
 from eventlens.sources.warehouse import Warehouse
-from eventlens.streaming import alerts
+from eventlens.streaming import alerts, feed, tick_tables
 
 log = logging.getLogger("eventlens")
 
@@ -38,11 +40,11 @@ class Commands:
     options: argparse.Namespace
     settings: Settings
 
-    @property
+    @cached_property
     def landing(self) -> Landing:
         return Landing(self.spark, self.options.input)
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
@@ -88,23 +90,40 @@ class Commands:
             topic = KafkaTopic(self.spark, self.options.kafka, self.options.topic)
         else:
             topic = FolderTopic(self.spark, f"{self.warehouse.root}/_topics/{self.options.topic}")
-        inputs = (self.landing.stream("trade_frames"), topic, read_star(self.warehouse), self.landing.read("watch_presets"))
+        frames, presets = self.landing.stream("trade_frames"), self.landing.read("watch_presets")
+        inputs = (frames, topic, read_star(self.warehouse), presets)
         _await(alerts.start_live_side(*inputs, self.warehouse, self.settings, self.options.every))
 
+    def score(self) -> None:
+        """Stream landed ticks through scoring and cooldown into the outbox; use it instead of `live`, not beside it."""
+        star = read_star(self.warehouse)
+        baselines = live_baselines(star.dim_company, star.fact_daily, self.settings)
+        ticks = self.landing.stream("trade_ticks")
+        _await([alerts.start_scoring(ticks, baselines, self.warehouse, self.settings, self.options.every)])
+
     def notify(self) -> None:
         """Stream other senders' alert requests through the cooldown into their outbox."""
         requests = self.landing.stream("alert_requests")
         _await([alerts.start_notifier(requests, self.warehouse, self.settings, self.options.every)])
 
-    def expire(self) -> None:
-        """Take ticks that have reached the retention age out of the tick tables."""
-        for table in (tables.SCORED_TICKS, tables.ACCEPTED_TICKS):
+    def record(self) -> None:
+        """Stream the feed into the trade table, and the landed ticks into the accepted, unique and latest ticks."""
+        ticks, every = self.landing.stream("trade_ticks"), self.options.every
+        starts = (tick_tables.start_validation, tick_tables.start_deduplication, tick_tables.start_latest_ticks)
+        trade_log = feed.start_trade_log(self.landing.stream("trade_frames"), self.warehouse, every)
+        _await([trade_log, *(start(ticks, self.warehouse, every) for start in starts)])
+
+    def tidy(self) -> None:
+        """Expire old ticks, and compact the tables that streams and logs append to."""
+        for table in tables.EXPIRING:
             expire_ticks(self.warehouse, table, self.settings)
+        for table in tables.APPENDED:
+            compact(self.warehouse, table)
 
     def unused(self) -> None:
-        """List the folders that no table uses any more, for your storage tooling to reclaim."""
-        for folder in self.warehouse.unused_folders():
-            print(folder)
+        """List the paths that no table uses any more, for your storage tooling to reclaim."""
+        for path in self.warehouse.unused_paths():
+            print(path)
 
     def sql(self) -> None:
         """Run Spark SQL over dim_date, dim_company, dim_sector and fact_daily."""
@@ -160,12 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add(Commands.backfill)
     backfill.add_argument("--wide", help="read this Parquet download, with a column per symbol, instead")
     backfill.add_argument("--symbol", help="the symbol of a --wide download that holds only one")
-    live, notify = add(Commands.live), add(Commands.notify)
-    for options in (live, notify):
+    live = add(Commands.live)
+    for options in (live, add(Commands.score), add(Commands.notify), add(Commands.record)):
         options.add_argument("--every", type=_seconds, help="seconds between batches; without it, catch up and end")
     live.add_argument("--kafka", help="bootstrap servers; without them the tick topic is a folder in the warehouse")
     live.add_argument("--topic", default="ticks", help="the name of the tick topic")
-    for command in (Commands.expire, Commands.unused):
+    for command in (Commands.tidy, Commands.unused):
         add(command, landing=False)
     sql, query = add(Commands.sql, landing=False), add(Commands.query, warehouse=False)
     sql.add_argument("statement")

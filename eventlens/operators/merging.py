@@ -17,9 +17,9 @@ def patch(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def classify_changes(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The updates with a column `change`: 'insert', 'update', or null if the stored row is already the same."""
+    """Add to each update the `stored` values, and its `change`: 'insert', 'update', or null if they are the same."""
     # Inside structs, null equals null.
     values = f"struct({', '.join(name for name in updates.columns if name not in keys)})"
-    both = updates.join(stored.selectExpr(*keys, f"{values} AS _stored"), list(keys), "left")
-    change = f"CASE WHEN _stored IS NULL THEN 'insert' WHEN _stored != {values} THEN 'update' END"
-    return both.selectExpr(*updates.columns, f"{change} AS change")
+    both = updates.join(stored.selectExpr(*keys, f"{values} AS stored"), list(keys), "left")
+    change = f"CASE WHEN stored IS NULL THEN 'insert' WHEN stored != {values} THEN 'update' END"
+    return both.selectExpr(*updates.columns, "stored", f"{change} AS change")

@@ -202,6 +202,6 @@ def _subquery(groups: DataFrame, counts: Sql, example: Sql, examples: int) -> Co
     """A struct of `counts` over the groups and their lowest non-null examples. Each task passes on only its own."""
     ordered = groups.selectExpr("*", f"{example} AS _example").sortWithinPartitions(F.asc_nulls_last("_example"))
     # The low 33 bits of the id count the rows within a task.
-    numbered = ordered.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS _in_task")
+    numbered = ordered.selectExpr("*", f"monotonically_increasing_id() & {2**33 - 1} AS _in_task")
     lowest = f"slice(sort_array(collect_list(if(_in_task < {examples}, _example, NULL))), 1, {examples})"
     return numbered.selectExpr(f"struct({counts}, {lowest} AS examples)").scalar()

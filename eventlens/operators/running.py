@@ -38,7 +38,8 @@ def _sorted_slices(rows: DataFrame, within: Sequence[str], order: Sequence[Colum
     Slice borders come from a sample, so the result is written down: every reader and every retry sees the same.
     """
     ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
+    numbered = ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
+    return materialize(numbered)
 
 
 def _over_earlier(within: Sequence[str]) -> Sql:

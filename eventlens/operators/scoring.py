@@ -17,7 +17,8 @@ def live_baselines(companies: DataFrame, fact: DataFrame, settings: Settings = D
 def with_trading_recency(daily: DataFrame) -> DataFrame:
     """Add `traded_later`, the number of the symbol's later days that have a positive volume."""
     traded = "count_if(volume > 0) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
-    return daily.selectExpr("*", f"{traded.format('UNBOUNDED FOLLOWING')} - {traded.format('CURRENT ROW')} AS traded_later")
+    in_all, so_far = traded.format("UNBOUNDED FOLLOWING"), traded.format("CURRENT ROW")
+    return daily.selectExpr("*", f"{in_all} - {so_far} AS traded_later")
 
 
 def baseline_measures(settings: Settings = DEFAULTS) -> list[Sql]:

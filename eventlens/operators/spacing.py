@@ -92,7 +92,8 @@ def _routes(blocks: DataFrame, keys: Sequence[str], gap: int, gaps_per_block: in
     entry_count = f"size(filter(leaders, leader -> leader.at < block + {gap})) + 1"
     # Of neighbouring entries with the same exit, the last stands for all.
     routes = """array_compact(transform(entry_ends, (chain_end, i) ->
-        if(chain_end <=> get(entry_ends, i + 1), NULL, struct(leaders[i].at AS entry, leaders[chain_end].at AS exit))))"""
+        CASE WHEN chain_end IS DISTINCT FROM get(entry_ends, i + 1)
+             THEN struct(leaders[i].at AS entry, leaders[chain_end].at AS exit) END))"""
     place = [*keys, "stretch", "block"]
     return (
         blocks.join(neighbours, [*keys, "block"])

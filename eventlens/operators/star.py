@@ -99,7 +99,9 @@ def bar_outcomes(
     """Six rows that account for every raw bar: how many were loaded into the fact, and how many lost at each step."""
     days = history.groupBy("symbol", *columns(f"{parse_day('bar_date')} AS day")).count()
     per_symbol = columns(
-        "sum(if(day IS NULL, count, 0)) AS undated", "sum(if(day IS NULL, 0, count - 1)) AS repeats", "count(day) AS days"
+        "sum(if(day IS NULL, count, 0)) AS undated",
+        "sum(if(day IS NULL, 0, count - 1)) AS repeats",
+        "count(day) AS days",
     )
     fate = f"""
         CASE WHEN is_member IS NULL AND {literal(not members.isEmpty())} THEN 'not_member'
@@ -114,7 +116,8 @@ def bar_outcomes(
         .selectExpr("undated", "repeats", "days", f"{fate} AS fate")
     )
     fates = ("not_member", "no_company", "no_sector", "loaded")
-    rows_of = {"bad_date": "undated", "superseded": "repeats"} | {name: f"if(fate = '{name}', days, 0)" for name in fates}
+    rows_of = {"bad_date": "undated", "superseded": "repeats"}
+    rows_of |= {name: f"if(fate = '{name}', days, 0)" for name in fates}
     totals = (
         f"struct('{outcome}' AS outcome, coalesce(sum({rows}), 0) AS row_count, count_if({rows} > 0) AS symbol_count)"
         for outcome, rows in rows_of.items()

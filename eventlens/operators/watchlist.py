@@ -42,7 +42,8 @@ def choose_watchlist(
     flagships = sector_flagships(companies, sectors, extremes, settings)
     studied = materialize(_entries(extremes, "side").union(_entries(flagships, "'flagship'")))
     controls = presets.where("kind = 'control'").join(studied, "symbol", "left_anti")
-    fillers = top(companies.where("performance_shift IS NOT NULL").join(studied, "symbol", "left_anti"), size, _BEST_FIRST)
+    remaining = companies.where("performance_shift IS NOT NULL").join(studied, "symbol", "left_anti")
+    fillers = top(remaining, size, _BEST_FIRST)
     chosen = top(studied.union(_entries(controls, "kind", "seq")).union(_entries(fillers, "'filler'")), size, "turn")
     padded = chosen.drop("position").union(_entries(presets.where("kind = 'default'"), "kind", "seq"))
     return top(keep_first(padded, ["symbol"], "turn"), size, "turn").drop("turn")

@@ -43,7 +43,8 @@ class Verdict:
     @property
     def summary(self) -> dict[str, int]:
         seen = Counter(result.severity for result in self.results)
-        return {"passed": seen[INFO], "warnings": seen[WARNING], "critical": seen[CRITICAL], "total_checks": seen.total()}
+        counts = {"passed": seen[INFO], "warnings": seen[WARNING], "critical": seen[CRITICAL]}
+        return counts | {"total_checks": seen.total()}
 
     @property
     def critical_findings(self) -> list[str]:

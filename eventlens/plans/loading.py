@@ -87,7 +87,7 @@ def load_member_list(warehouse: Warehouse, listing: DataFrame, settings: Setting
 
 
 def load_daily_bars(warehouse: Warehouse, recent: DataFrame) -> None:
-    """Upsert the members' last sessions. A new pull replaces a stored bar whole, since it is the provider's revision."""
+    """Upsert the members' last sessions. A new pull is the provider's revision, and replaces a stored bar whole."""
     members = warehouse.read(MEMBERS)
     if members.isEmpty():
         log.warning("no members are stored, so no bars are loaded")

@@ -109,7 +109,7 @@ def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Setting
     sectors = sector_map(warehouse.read(PROFILES), members, settings)
     bars, stored = (warehouse.read(table).join(symbols, "symbol", "left_semi") for table in (BARS, SILVER_DAILY))
     compared = classify_changes(stored, silver_daily(bars, members, sectors, settings), SILVER_DAILY.keys)
-    changes = materialize(compared.where("change IS NOT NULL"))
+    changes = materialize(compared.where("change IS NOT NULL").drop("stored"))
     upsert(warehouse.stage(SILVER_DAILY, changes))
     return changes
 

@@ -1,15 +1,11 @@
 """Changing part of a stored table. Only the partitions that the change touches are read or rewritten."""
 
 from collections.abc import Callable, Sequence
-from datetime import UTC
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlens.operators.merging import overwrite
-from eventlens.settings import DEFAULTS, Settings
-from eventlens.sources.tables import Table
-from eventlens.sources.warehouse import Files, MicroBatch, Warehouse
+from eventlens.sources.warehouse import Files, MicroBatch
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -41,16 +37,3 @@ def stored_beside(staged: Files) -> Files:
         return stored
     touched = staged.partitions
     return stored.only(lambda day: day in touched)
-
-
-def expire_ticks(warehouse: Warehouse, table: Table, settings: Settings = DEFAULTS) -> None:
-    """Take the ticks that have reached the retention age out of a table that is partitioned by day.
-
-    Whole days leave without being read; only the day of the cut-off is rewritten. A stream may go on appending.
-    """
-    cutoff = (settings.as_of - settings.tick_retention).astimezone(UTC)
-    expiring = warehouse.current(table).only(lambda day: day <= cutoff.date())
-    if expiring.folders:
-        last_day = expiring.only(lambda day: day == cutoff.date())
-        survivors = last_day.rows.where(F.col(table.partitioning.column) > cutoff)
-        warehouse.swap(expiring, warehouse.stage(table, survivors))

@@ -11,6 +11,7 @@ from eventlens.plans import loading
 from eventlens.plans.gate import Gate
 from eventlens.plans.parallel import together
 from eventlens.plans.silver import refresh_silver, restate_silver
+from eventlens.reports.inputs import alias_candidates
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.tables import BARS, MEMBERS, PROFILES, SILVER_DAILY, SILVER_RUNS
@@ -25,6 +26,11 @@ def sector_map(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     return sectors.sector_map(landing.read("company_profiles"), landing.read("index_members"), settings)
 
 
+def sector_alias_candidates(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sector names that the member list and the profiles spell differently, and so split one sector in two."""
+    return alias_candidates(Landing(spark, folder).read("index_members"), sector_map(spark, folder, settings), settings)
+
+
 def silver_daily(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per member and day with rounded prices, return, moving averages, sector and period.
 

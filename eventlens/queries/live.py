@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import messages, replay, ticks
 from eventlens.operators import watchlist as picks
+from eventlens.plans.housekeeping import expire_ticks
 from eventlens.plans.study import LiveStudy, Study
-from eventlens.plans.upserts import expire_ticks
 from eventlens.queries.inputs import recorded_ticks, scored_ticks
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import bars, members, profiles
+from eventlens.operators.picking import restrict_to
 from eventlens.plans import loading
 from eventlens.plans.building import read_star
 from eventlens.plans.gate import QualityError
 from eventlens.plans.nightly import run_nightly, run_setup
+from eventlens.reports import inputs as reports
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.tables import BARS, DIM_COMPANY, MEMBERS, PROFILES
@@ -36,6 +38,26 @@ def member_list_changes(spark: SparkSession, folder: str) -> DataFrame:
     return members.member_changes(landing.read("index_members"), listed, bars.clean_bars(landing.read("price_history")))
 
 
+def daily_load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the nightly bar load: per session, the bars that are new or revised and the closes it erases."""
+    landing = Landing(spark, folder)
+    incoming = bars.session_bars(landing.read("recent_bars"), landing.read("index_members"))
+    return reports.load_changes(bars.clean_bars(landing.read("price_history")), incoming)
+
+
+def profile_refresh_outcomes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A preview of the profile refresh: which stale members it fixes, and which must be asked for again."""
+    responses = Landing(spark, folder).read("profile_responses")
+    return reports.refresh_outcomes(stale_profiles(spark, folder, settings), responses)
+
+
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of sessions that are missing from the members' stored bars, which is what a backfill should fetch."""
+    landing = Landing(spark, folder)
+    stored = bars.clean_bars(landing.read("price_history"))
+    return reports.history_gaps(restrict_to(stored, landing.read("index_members")))
+
+
 def load_member_list(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newly landed member list, cleaned. It replaces the stored list only if its size is plausible."""
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)

@@ -15,6 +15,6 @@ SELECT seq, coalesce(title, alert_type) AS title, coalesce(color, '0x6B7280')::I
            {'name': 'Sector', 'value': nullif(sector, '')},
            {'name': 'Event Impact', 'value': nullif(impact_label, '')},
            {'name': 'Volume', 'value': CASE WHEN isfinite(volume) AND isfinite(baseline_volume) AND baseline_volume != 0
-               THEN printf('%,d (%.1f× baseline)', trunc(volume)::BIGINT, volume / baseline_volume) END}
+               THEN printf('%,d (%.1f× baseline)', trunc(volume)::BIGINT, volume / baseline_volume + 0) END}
        ], lambda field: field.value IS NOT NULL) AS fields
 FROM usable_requests LEFT JOIN styles USING (alert_type)

@@ -1,16 +1,19 @@
-WITH gaps(table_name, field, gap) AS (
-    SELECT 'price_history', 'symbol', coalesce(symbol, '') = '' FROM price_history
-    UNION ALL SELECT 'price_history', 'bar_date', coalesce(bar_date, '') = '' FROM price_history
-    UNION ALL SELECT 'price_history', 'close_price', close_price IS NULL FROM price_history
-    UNION ALL SELECT 'trade_ticks', 'symbol', coalesce(symbol, '') = '' FROM trade_ticks
-    UNION ALL SELECT 'trade_ticks', 'tick_time', coalesce(tick_time, '') = '' FROM trade_ticks
-    UNION ALL SELECT 'trade_ticks', 'price', price IS NULL FROM trade_ticks
-    UNION ALL SELECT 'company_profiles', 'symbol', coalesce(symbol, '') = '' FROM company_profiles
-    UNION ALL SELECT 'company_profiles', 'sector', coalesce(sector, '') = '' FROM company_profiles
-    UNION ALL SELECT 'backfill_panels', 'bars', coalesce(len(bars), 0) = 0 FROM backfill_panels
+WITH counted(table_name, total, field, present) AS (
+    SELECT 'price_history', count(*), unnest(['symbol', 'bar_date', 'close_price']),
+           unnest([count(nullif(symbol, '')), count(nullif(bar_date, '')), count(close_price)])
+    FROM price_history
+    UNION ALL
+    SELECT 'trade_ticks', count(*), unnest(['symbol', 'tick_time', 'price']),
+           unnest([count(nullif(symbol, '')), count(nullif(tick_time, '')), count(price)])
+    FROM trade_ticks
+    UNION ALL
+    SELECT 'company_profiles', count(*), unnest(['symbol', 'sector']),
+           unnest([count(nullif(symbol, '')), count(nullif(sector, ''))])
+    FROM company_profiles
+    UNION ALL
+    SELECT 'backfill_panels', count(*), 'bars', count(bars) FILTER (len(bars) > 0) FROM backfill_panels
 )
--- Holds for inputs that have rows.
-SELECT table_name, field, count(*) AS total, count(*) FILTER (gap) AS missing,
-       CASE WHEN missing = 0 THEN 'INFO' WHEN missing * 20 > total THEN 'CRITICAL' ELSE 'WARNING' END AS severity
-FROM gaps
-GROUP BY table_name, field
+SELECT table_name, field, total, total - present AS missing,
+       CASE WHEN total = 0 OR missing * 20 > total THEN 'CRITICAL' WHEN missing > 0 THEN 'WARNING' ELSE 'INFO' END
+           AS severity
+FROM counted

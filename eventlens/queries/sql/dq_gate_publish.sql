@@ -1,4 +1,3 @@
--- Holds for inputs that have bars and members.
 WITH raw AS (SELECT symbol, bar_date AS date, close_price AS close, volume FROM price_history),
 graded AS (
     SELECT 'raw' AS candidate, total, unnest(grades) AS grade FROM ({{daily_check_grades silver_daily=raw}})

@@ -1,4 +1,5 @@
-SELECT seq, t.symbol, tick_time, if(isfinite(price), price, NULL) AS price, if(isfinite(volume), volume, NULL) AS volume,
+SELECT seq, t.symbol, tick_time,
+       if(isfinite(price), price, NULL) AS price, if(isfinite(volume), volume, NULL) AS volume,
        coalesce(m.sector, 'Unknown') AS sector, if(m.sector IS NULL, 'Unknown', m.industry) AS industry,
        coalesce(i.impact_label, 'unknown') AS impact_label
 FROM trade_ticks t

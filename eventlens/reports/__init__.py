@@ -1 +1 @@
-"""The dashboard's datasets, as functions of the star tables and the scored ticks."""
+"""Answers for people: the dashboard's datasets, and reports on the inputs."""

@@ -193,3 +193,19 @@ AUDIT_LOG = Table(
     "results array<struct<rule string, severity string, message string, details string, checked_at timestamp>>",
 )
 JOB_FAILURES = Table("job_failures", "job string, task string, failed_at timestamp, error string, message string")
+
+APPENDED = (
+    TRADES,
+    RAW_TICKS,
+    ACCEPTED_TICKS,
+    UNIQUE_TICKS,
+    TICK_QUARANTINE,
+    UNSCORED_TICKS,
+    SCORED_TICKS,
+    TICK_OUTBOX,
+    REQUEST_OUTBOX,
+    SILVER_RUNS,
+    AUDIT_LOG,
+    JOB_FAILURES,
+)
+EXPIRING = (ACCEPTED_TICKS, SCORED_TICKS)

@@ -112,8 +112,9 @@ class Warehouse:
             return Files(self, table, (folder,))
         rows = rows.selectExpr("*", f"{table.partitioning.first_day()} AS {_PARTITION}")
         if table.partitioning.by == "month":
-            # Bars come grouped by symbol, so every task would write a sliver of every month. Ticks come by day.
-            rows = rows.hint("rebalance", _PARTITION)
+            # Ticks come day by day, but bars come grouped by symbol: every task would write a sliver of every month.
+            # Key order lets a reader of one symbol skip most pages.
+            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *table.keys)
         new_folder_writer(rows).partitionBy(_PARTITION).parquet(path)
         partitions = (name for name in self._storage.names(path) if name.startswith(f"{_PARTITION}="))
         return Files(self, table, tuple(f"{folder}/{name}" for name in partitions))
@@ -148,19 +149,22 @@ class Warehouse:
         self.replace(staged)
         return staged.rows
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no table names: superseded, expired, blocked, or staged by a job that is still running.
+    def unused_paths(self) -> list[str]:
+        """What no table needs any more: superseded, expired or blocked folders, and old version files.
 
-        Reclaiming them is left to whoever runs the storage, once they are older than the longest job.
+        The list also holds what running jobs have just staged, and what running readers still use. So reclaiming
+        is left to whoever runs the storage: a path is safe to go once it has been listed for longer than any job.
         """
         groups = self._storage.names(f"{self.root}/_published")
-        used = {folder for group in groups for folder in self._newest(group).folders}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        tables = (name for name in self._storage.names(self.root) if not name.startswith("_"))
+        versions = {group: self._newest(group) for group in groups}
+        used = {folder for version in versions.values() for folder in version.folders}
+        used |= {_version_file(group, version.number) for group, version in versions.items()}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        parents = [name for name in self._storage.names(self.root) if name == "_published" or not name.startswith("_")]
         unused = []
-        for folder in (folder for table in tables for folder in self._inside(table)):
-            unused += _without(self._inside(folder) if folder in partly_used else [folder], used)
-        return [f"{self.root}/{folder}" for folder in unused]
+        for path in (path for parent in parents for path in self._inside(parent)):
+            unused += _without(self._inside(path) if path in partly_used else [path], used)
+        return [f"{self.root}/{path}" for path in unused]
 
     def _inside(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._storage.names(f"{self.root}/{folder}")]
@@ -176,23 +180,28 @@ class Warehouse:
             draft = f"{self.root}/_published/{group}/{uuid.uuid4().hex}.draft"
             self._storage.create_text(draft, text)
             with _PUBLISHING:
-                if self._storage.rename_if_absent(draft, self._version_path(group, version.number + 1)):
+                if self._storage.rename_if_absent(draft, f"{self.root}/{_version_file(group, version.number + 1)}"):
                     return
 
     def _newest(self, group: str) -> _Version:
-        number = self._newest_seen.get(group)
-        if number is None:
+        def exists(number: int) -> bool:
+            return self._storage.exists(f"{self.root}/{_version_file(group, number)}")
+
+        # A stream adds a version per batch, so counting on from the last one seen beats listing them all.
+        number = self._newest_seen.get(group, 0)
+        if not exists(number):
             names = self._storage.names(f"{self.root}/_published/{group}")
             number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        while self._storage.exists(self._version_path(group, number + 1)):
+        while exists(number + 1):
             number += 1
         self._newest_seen[group] = number
         if number == 0:
             return _Version()
-        return _Version(number, **json.loads(self._storage.read_text(self._version_path(group, number))))
+        return _Version(number, **json.loads(self._storage.read_text(f"{self.root}/{_version_file(group, number)}")))
+
 
-    def _version_path(self, group: str, number: int) -> str:
-        return f"{self.root}/_published/{group}/{number:012d}.json"
+def _version_file(group: str, number: int) -> str:
+    return f"_published/{group}/{number:012d}.json"
 
 
 def _group(*tables: Table) -> str:

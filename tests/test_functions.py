@@ -47,7 +47,9 @@ def test_finite(apply):
 def test_rounding_agrees_with_decimal_arithmetic(apply, digits):
     generator = random.Random(digits)
     written = [
-        Decimal(generator.randrange(-(10**size), 10**size)).scaleb(-digits - 1) for size in range(1, 15) for _ in range(500)
+        Decimal(generator.randrange(-(10**size), 10**size)).scaleb(-digits - 1)
+        for size in range(1, 15)
+        for _ in range(500)
     ]
     rounded = apply(numbers.round_half_even("x", digits), "double", map(float, written))
     assert rounded == [float(round(value, digits)) for value in written]
@@ -85,7 +87,8 @@ def test_parse_time(check):
 
 
 def test_parse_day_or_time(check):
-    timed = dict.fromkeys(["2026-04-22 10:00:00", "2026-04-22T10:00:00", "2026-04-22T10:00:00Z"], utc("2026-04-22 10:00"))
+    spellings = ["2026-04-22 10:00:00", "2026-04-22T10:00:00", "2026-04-22T10:00:00Z"]
+    timed = dict.fromkeys(spellings, utc("2026-04-22 10:00"))
     unreadable = dict.fromkeys(["2026-4-22", "2026-04-22Z", "2026-04-22 10:00", "2026-04-22T10:00:00+01:00"])
     check(times.parse_day_or_time("x"), "string", {"2026-04-22": utc("2026-04-22")} | timed | unreadable)
 
@@ -112,11 +115,11 @@ def test_calendar_keys_agree_with_the_standard_library(apply):
 
 
 def test_normalize_symbol(check):
-    check(text.normalize_symbol("x"), "string", {" AB.C.d\t\n": "AB-C-d", "A B": "A B", "　": "", None: None})
+    check(text.normalize_symbol("x"), "string", {"\u00a0AB.C.d\t\n": "AB-C-d", "A B": "A B", "\u3000": "", None: None})
 
 
 def test_shorten_counts_code_points(check):
-    check(text.shorten("x", 5), "string", {"abcde": "abcde", "abcd ef": "abcd…", "𝒜𝒜𝒜𝒜𝒜𝒜": "𝒜𝒜𝒜𝒜𝒜…"})
+    check(text.shorten("x", 5), "string", {"abcde": "abcde", "abcd\u00a0ef": "abcd…", "𝒜𝒜𝒜𝒜𝒜𝒜": "𝒜𝒜𝒜𝒜𝒜…"})
 
 
 def test_number_wording(check):

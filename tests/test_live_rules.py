@@ -17,10 +17,12 @@ BASELINES = "symbol string, base_price double, baseline_volume double, sector st
 
 def test_a_bad_field_costs_neither_its_trade_nor_its_frame(spark):
     # The payloads, broken ones included, are made up for the test.
-    trades = '7, null, [], "{\\"s\\":\\"X\\"}", {"s":1}, {"s":""}, {"S":"X"}, {"s":" a","p":"1","v":1.5}, {"s":"B","p":1e999}'
+    skipped = '7, null, [], "{\\"s\\":\\"X\\"}", {"s":1}, {"s":""}, {"S":"X"}'
+    trades = skipped + ', {"s":" a","p":"1","v":1.5}, {"s":"B","p":1e999}'
     good = '[{"s":"X","p":1,"v":1}]'
     payloads = [f'{{"data":[{trades}],"type":"trade","extra":{{}}}}', None, "", '{"type":"ping"}', '{"type":"trade"}']
-    payloads += [f'{{"type":"Trade","data":{good}}}', f'{{"type":"trade","data":{good}', f'[{{"type":"trade","data":{good}}}]']
+    payloads += [f'{{"type":"Trade","data":{good}}}', f'{{"type":"trade","data":{good}']
+    payloads += [f'[{{"type":"trade","data":{good}}}]']
     payloads += [f'{{"type":"trade","data":{good}}} more', f'{{"type":"trade","data":{good[1:-1]}}}']
     frames = frame(spark, "trade_frames", [(seq, NOON, payload) for seq, payload in enumerate(payloads)])
     found = values(ticks.flatten_frames(frames), "seq", "pos", "symbol", "price", "volume")
@@ -30,7 +32,8 @@ def test_a_bad_field_costs_neither_its_trade_nor_its_frame(spark):
 def test_the_first_reason_to_reject_a_tick_counts(spark):
     raw = [(1, "", NAN, INF, None), (2, "A", INF, 1.0, "n/a"), (3, "A", 1.0, 1.0, "2026-04-15")]
     raw.append((4, " a", -1.0, NAN, "2026-04-15 12:00:00"))
-    assert values(ticks.validate_ticks(frame(spark, "trade_ticks", raw)), "seq", "price", "volume", "ts", "outcome") == [
+    validated = ticks.validate_ticks(frame(spark, "trade_ticks", raw))
+    assert values(validated, "seq", "price", "volume", "ts", "outcome") == [
         (1, None, None, None, "no_symbol"),
         (2, None, 1, None, "no_price"),
         (3, 1, 1, None, "bad_time"),
@@ -40,7 +43,8 @@ def test_the_first_reason_to_reject_a_tick_counts(spark):
 
 def test_a_late_tick_never_hides_a_newer_one(spark):
     rows = [(1, "A", 9.0, 9.0, NOON), (2, "A", 2.0, None, NOON), (3, "A", 3.0, 3.0, NOON - timedelta(seconds=1))]
-    assert values(ticks.latest_ticks(frame(spark, ACCEPTED_TICKS.schema, rows)), "seq", "price", "volume") == [(2, 2, None)]
+    latest = ticks.latest_ticks(frame(spark, ACCEPTED_TICKS.schema, rows))
+    assert values(latest, "seq", "price", "volume") == [(2, 2, None)]
 
 
 def test_baselines_take_the_exact_date_and_only_positive_volumes(spark):
@@ -49,7 +53,8 @@ def test_baselines_take_the_exact_date_and_only_positive_volumes(spark):
     facts = [("A", day + timedelta(days=offset), -2.0 - offset, volume) for offset, volume in enumerate(volumes)]
     facts += [("ZERO", day, 0.0, 3), ("NEARBY", day - timedelta(days=1), 5.0, 0)]
     companies = frame(spark, COMPANIES, [["A"], ["ZERO"], ["NEARBY"], ["NO_BARS"]])
-    found = scoring.live_baselines(companies, frame(spark, "symbol string, date date, close double, volume bigint", facts))
+    fact = frame(spark, "symbol string, date date, close double, volume bigint", facts)
+    found = scoring.live_baselines(companies, fact)
     assert by_key(found, "symbol", "base_price", "baseline_volume") == {
         "A": (-2, 11),
         "ZERO": (None, 3),
@@ -73,7 +78,8 @@ def test_scoring_at_the_thresholds(spark):
     ]
     baselines = [("A", 100.0, 100.0, "S", "neutral"), ("HURT", 100.0, 100.0, "S", "negative"), ("BELOW_ZERO", -1.0)]
     live = frame(spark, ACCEPTED_TICKS.schema, [(seq, *case[:3]) for seq, case in enumerate(cases)])
-    scored = scoring.score_ticks(live, scoring.scoring_bases(frame(spark, BASELINES, baselines), scoring.first_prices(live)))
+    bases = scoring.scoring_bases(frame(spark, BASELINES, baselines), scoring.first_prices(live))
+    scored = scoring.score_ticks(live, bases)
     wanted = [(impact, alerts, alerts[0]) for *_, impact, alerts in cases]
     assert values(scored, "impact_pct", "alert_types", "status", order=["seq"]) == wanted
 
@@ -103,8 +109,10 @@ def test_wording(spark):
 
 
 def test_a_suppressed_request_names_the_last_alert_sent_before_it_arrived(spark):
-    arrivals = [("spike", 0), ("crash", 1), ("spike", 299), ("spike", 300), ("spike", 10), ("spike", 599), ("spike", 600)]
-    requests = [(seq, NOON + timedelta(seconds=second), "A", kind, 1.0, 1.0) for seq, (kind, second) in enumerate(arrivals)]
+    arrivals = zip(["spike", "crash", *["spike"] * 5], [0, 1, 299, 300, 10, 599, 600])
+    requests = [
+        (seq, NOON + timedelta(seconds=second), "A", kind, 1.0, 1.0) for seq, (kind, second) in enumerate(arrivals)
+    ]
     unusable = (-1, NOON, "A", "spike", 1.0, INF)
     decisions = replay.cooldown_decisions(frame(spark, "alert_requests", [unusable, *requests, *requests]))
     assert values(decisions, "blocked_by", order=["seq"]) == [None, None, 0, None, 3, 3, None]
@@ -123,7 +131,8 @@ def test_the_watchlist_fills_tier_by_tier(spark):
         ("BIG", None, "b", 1),
     ]
     sectors = [("a", "positive"), ("b", "negative"), ("c", "negative"), ("calm", "neutral")]
-    presets = [(1, "control", "W1"), (2, "control", "CONTROL"), (3, "default", "BIG"), (5, "default", "D2"), (4, "default", "D1")]
+    presets = [(1, "control", "W1"), (2, "control", "CONTROL")]
+    presets += [(3, "default", "BIG"), (5, "default", "D2"), (4, "default", "D1")]
     chosen = watchlist.choose_watchlist(
         frame(spark, COMPANIES, companies),
         frame(spark, "sector string, impact_label string", sectors),

@@ -28,7 +28,7 @@ def test_cleaning_the_listing(spark):
         spark,
         "member_listing",
         [
-            (1, "AB.C", "no sector", " "),
+            (1, "AB.C", "no sector", "\u00a0"),
             (2, " AB-C\n", "first", "Energy"),
             (3, "AB.C", "second", "Media"),
             (4, "ab.c", None, "energy"),
@@ -155,7 +155,8 @@ def test_reasons_for_a_stale_profile(spark):
         "FUTURE": ("Energy", "2030-01-01 00:00:00"),
     }
     rows = [{"symbol": symbol, "sector": sector, "updated_at": time} for symbol, (sector, time) in stored.items()]
-    stale = profiles.stale_profiles(member_rows(spark, "NEW", *stored), frame(spark, "company_profiles", [*rows, ["EX"]]))
+    with_former_member = frame(spark, "company_profiles", [*rows, ["FORMER"]])
+    stale = profiles.stale_profiles(member_rows(spark, "NEW", *stored), with_former_member)
     assert by_key(stale, "symbol", "reason", "age_days") == {
         "NEW": ("no_profile", None),
         "EMPTY": ("no_sector", None),
@@ -166,7 +167,8 @@ def test_reasons_for_a_stale_profile(spark):
 
 def test_the_profile_refresh_goes_on_past_broken_answers(spark, warehouse):
     warehouse.save(MEMBERS, member_rows(spark, "NEW", "BLANKED", "FAILED", "FRESH"))
-    stored = [("BLANKED", "Old", "E"), ("FAILED", "Old", "E"), ("FRESH", "Old", "E", None, 1, None, "2026-04-28 00:00:00")]
+    stored = [("BLANKED", "Old", "E"), ("FAILED", "Old", "E")]
+    stored.append(("FRESH", "Old", "E", None, 1, None, "2026-04-28 00:00:00"))
     warehouse.save(PROFILES, frame(spark, "company_profiles", stored))
     # The answers, broken ones included, are made up for the test.
     answers = [

@@ -69,7 +69,9 @@ def test_sketched_medians_and_quantiles_are_within_one_percent_of_rank(spark, da
 
 
 def test_distinct_estimates_ignore_repeats(spark):
-    ticks = spark.range(600_000).selectExpr("string(id % 50000) AS symbol", "timestamp_seconds(id % 300000 div 50000) AS ts")
+    ticks = spark.range(600_000).selectExpr(
+        "string(id % 50000) AS symbol", "timestamp_seconds(id % 300000 div 50000) AS ts"
+    )
     (day,) = records(estimates.daily_tick_activity(ticks))
     assert (day["day"], day["tick_count"]) == (date(1970, 1, 1), 600_000)
     assert (day["symbol_estimate"], day["unique_tick_estimate"]) == pytest.approx((50_000, 300_000), rel=0.05)
@@ -78,7 +80,8 @@ def test_distinct_estimates_ignore_repeats(spark):
 def test_tick_activity_of_the_sample_data(spark, data_root):
     folder = data_root / "sf0.01"
     days = grouped([tick | {"day": tick["ts"].date()} for tick in expected("accepted_ticks", folder)], "day")
-    found = by_key(models.live_symbols_approx(spark, str(folder)), "day", "tick_count", "symbol_estimate", "unique_tick_estimate")
+    activity = models.live_symbols_approx(spark, str(folder))
+    found = by_key(activity, "day", "tick_count", "symbol_estimate", "unique_tick_estimate")
     assert {day: counts[0] for day, counts in found.items()} == {day: len(ticks) for (day,), ticks in days.items()}
     for (day,), ticks in days.items():
         exact = len(grouped(ticks, "symbol")), len(grouped(ticks, "symbol", "ts"))
@@ -88,10 +91,12 @@ def test_tick_activity_of_the_sample_data(spark, data_root):
 def test_the_market_model_agrees_with_least_squares(spark, data_root):
     folder = data_root / "sf0.01"
     market = {day["date"]: day["market_avg_return"] for day in expected("market_timeline", folder)}
-    facts = grouped([row for row in expected("fact_daily", folder) if row["daily_return_pct"] is not None], "symbol", "period")
+    with_returns = [row for row in expected("fact_daily", folder) if row["daily_return_pct"] is not None]
+    facts = grouped(with_returns, "symbol", "period")
     pairs = {key: [(market[row["date"]], row["daily_return_pct"]) for row in rows] for key, rows in facts.items()}
     fitted = records(models.market_model_abnormal_returns(spark, str(folder)))
-    assert {row["symbol"] for row in fitted} == {symbol for symbol, _ in pairs if len(pairs.get((symbol, "pre"), [])) >= 100}
+    long_enough = {symbol for (symbol, period), own in pairs.items() if period == "pre" and len(own) >= 100}
+    assert {row["symbol"] for row in fitted} == long_enough
     for symbol, *figures in (row.values() for row in fitted):
         before, after = pairs[symbol, "pre"], pairs.get((symbol, "post"), [])
         beta, alpha = np.polyfit(*zip(*before), 1)
@@ -117,15 +122,18 @@ def test_clusters_of_the_sample_data_are_settled(spark, data_root):
     assert_settled(rows, 5)
     needed = ("symbol", "performance_shift", "pre_volatility", "post_volatility")
     stocks = [[stock[name] for name in needed] for stock in expected("stock_metrics", folder)]
-    points = np.array([(shift, after - before) for _, shift, before, after in sorted(s for s in stocks if None not in s)])
+    complete = sorted(stock for stock in stocks if None not in stock)
+    points = np.array([(shift, after - before) for _, shift, before, after in complete])
     standardised = (points - points.mean(axis=0)) / points.std(axis=0)
     assert np.array([(row["shift_z"], row["volatility_z"]) for row in rows]) == pytest.approx(standardised)
 
 
 def test_clusters_do_not_depend_on_the_order_of_the_stocks(spark):
     generator = random.Random(11)
-    stocks = stocks_at(spark, [(round(generator.gauss(), 4), round(generator.paretovariate(2), 4)) for _ in range(2_000)])
-    first, second = (records(clustering.reaction_clusters(rows).orderBy("symbol")) for rows in (stocks, stocks.repartition(7)))
+    points = [(round(generator.gauss(), 4), round(generator.paretovariate(2), 4)) for _ in range(2_000)]
+    stocks = stocks_at(spark, points)
+    first = records(clustering.reaction_clusters(stocks).orderBy("symbol"))
+    second = records(clustering.reaction_clusters(stocks.repartition(7)).orderBy("symbol"))
     assert_settled(first, 5)
     assert [row["cluster"] for row in first] == [row["cluster"] for row in second]
 

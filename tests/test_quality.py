@@ -38,7 +38,8 @@ def test_uniqueness_counts_surplus_rows_and_equates_nulls(spark):
 def test_examples_are_the_lowest_of_all_tasks(many_tasks):
     rows = frame(many_tasks, "n int", [[100 + n % 500] for n in range(1_000)])
     repeated = findings(rows, [Unique("n")]).first()
-    assert (repeated.duplicate_groups, [json.loads(shown)["n"] for shown in repeated.examples]) == (500, [100, 101, 102])
+    assert repeated.duplicate_groups == 500
+    assert [json.loads(shown)["n"] for shown in repeated.examples] == [100, 101, 102]
     orphans = findings(rows, [Known("n", frame(many_tasks, "n int", [[n] for n in range(300)]))]).first()
     assert (orphans.orphan_count, orphans.examples) == (300, [300, 301, 302, 303, 304])
 

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from eventlens.operators import prices
-from eventlens.reports import companies, live, sectors, series
+from eventlens.reports import companies, inputs, live, sectors, series
 from eventlens.sources.tables import ACCEPTED_TICKS, DIM_COMPANY
 from tests.support import NAN, by_key, frame, utc, values
 
@@ -32,7 +32,9 @@ def test_a_market_without_sectors_or_movement(spark):
     assert values(sectors.sector_leaderboard(frame(spark, SECTORS, [("a", 0.0)])), "strength_pct") == [0]
 
 
-@pytest.mark.parametrize(("days", "bridges"), [(slice(0, 3), [("post", DAYS[1])]), (slice(0, 2), []), (slice(2, 3), [])])
+@pytest.mark.parametrize(
+    ("days", "bridges"), [(slice(0, 3), [("post", DAYS[1])]), (slice(0, 2), []), (slice(2, 3), [])]
+)
 def test_a_bridge_needs_both_periods(spark, days, bridges):
     points = list(zip(DAYS, PERIODS, [1.0, 2.0, 3.0]))[days]
     bridged = series.bridged_timeline(frame(spark, "date date, period string, market_avg_return double", points))
@@ -44,7 +46,8 @@ def test_a_stock_bridges_on_its_last_known_close(spark):
     closes = {"A": [1.0, None, 0.0], "B": [1.0, 2.0, None]}
     facts = [(symbol, *day) for symbol, own in closes.items() for day in zip(DAYS, PERIODS, own)]
     aligned = series.aligned_period_series(frame(spark, "symbol string, date date, period string, close double", facts))
-    assert values(aligned, "pre_close", "post_close", order=["symbol", "date"]) == [(1, 1), (None, 0), (1, None), (2, None)]
+    found = values(aligned, "pre_close", "post_close", order=["symbol", "date"])
+    assert found == [(1, 1), (None, 0), (1, None), (2, None)]
 
 
 def test_the_weekly_matrix_of_chosen_sectors_and_back(spark):
@@ -52,12 +55,16 @@ def test_the_weekly_matrix_of_chosen_sectors_and_back(spark):
     weekly = frame(spark, "sector string, week_key string, avg_daily_return_pct double", weeks)
     pivot = series.weekly_sector_pivot(weekly, ["c", "b"])
     monday = date(2025, 12, 29)
-    assert values(pivot, *pivot.columns) == [("2025-W52", monday, ["b", "c"], 0, None), ("2026-W00", monday, ["b", "c"], None, 1)]
+    assert values(pivot, *pivot.columns) == [
+        ("2025-W52", monday, ["b", "c"], 0, None),
+        ("2026-W00", monday, ["b", "c"], None, 1),
+    ]
     assert values(series.weekly_sector_series(pivot), "sector", "week_key", "avg_return") == weeks[:2]
 
 
 def test_a_bar_without_a_close_hides_nothing(spark):
-    pulls = [("A", 1, 100.0), ("A", 2, None), ("A", 3, 1.0), ("A", 3, 125.0), ("A", 3, NAN), ("Z", 1, 0.0), ("Z", 2, 5.0)]
+    pulls = [("A", 1, 100.0), ("A", 2, None), ("A", 3, 1.0), ("A", 3, 125.0), ("A", 3, NAN)]
+    pulls += [("Z", 1, 0.0), ("Z", 2, 5.0)]
     rows = [
         {"seq": seq, "symbol": symbol, "bar_time": utc(f"2026-04-0{day} 04:00"), "close_price": close}
         for seq, (symbol, day, close) in enumerate([*pulls, ("ONCE", 1, 1.0)])
@@ -84,15 +91,17 @@ def test_the_displayed_price_follows_its_order_of_preference(spark):
 @pytest.mark.parametrize(("ticking", "helped", "hurt"), [("", "ABC", "BAC"), ("BC", "BC", "BC"), ("X", "", "")])
 def test_movers_are_live_companies_or_all_before_the_first_tick(spark, ticking, helped, hurt):
     shifts = {"A": 2.0, "B": 1.0, "C": None}
-    listed = frame(spark, DIM_COMPANY.schema, [{"symbol": symbol, "performance_shift": shifts[symbol]} for symbol in shifts])
+    rows = [{"symbol": symbol, "performance_shift": shift} for symbol, shift in shifts.items()]
+    listed = frame(spark, DIM_COMPANY.schema, rows)
     no_prices, no_changes = (frame(spark, f"symbol string, {name} double") for name in ("price", "change_pct"))
     movers = companies.top_movers(listed, frame(spark, "symbol string", ticking), no_prices, no_changes)
     assert "".join(values(movers, "symbol", order=["side", "position"])) == hurt + helped
 
 
-@pytest.mark.parametrize(("search", "found"), [(" ab-c\t", ["negative"]), (" ", []), ("' OR true OR '", [])])
+@pytest.mark.parametrize(("search", "found"), [("\u00a0ab-c\t", ["negative"]), (" ", []), ("' OR true OR '", [])])
 def test_symbol_lookup(spark, search, found):
-    listed = frame(spark, DIM_COMPANY.schema, [{"symbol": symbol, "impact_label": "strong_negative"} for symbol in ("AB-C", "")])
+    rows = [{"symbol": symbol, "impact_label": "strong_negative"} for symbol in ("AB-C", "")]
+    listed = frame(spark, DIM_COMPANY.schema, rows)
     assert values(companies.symbol_lookup(listed, frame(spark, ACCEPTED_TICKS.schema), search), "tone") == found
 
 
@@ -106,4 +115,13 @@ def test_symbol_lookup(spark, search, found):
 )
 def test_the_digest_shows_the_gravest_tier(spark, newest_first, banner):
     rows = [(position, f"alert_{name}", symbol) for position, (name, symbol) in enumerate(newest_first, 1)]
-    assert values(live.alert_digest(frame(spark, "position int, status string, symbol string", rows)), "tier", "symbols") == banner
+    digest = live.alert_digest(frame(spark, "position int, status string, symbol string", rows))
+    assert values(digest, "tier", "symbols") == banner
+
+
+def test_gaps_count_market_sessions_not_days(spark):
+    sessions = [date(2026, 1, day) for day in (5, 6, 7, 9, 12)]
+    bars = [(f"S{n}", day) for n in range(20) for day in sessions]
+    bars += [("HALTED", day) for day in (sessions[1], date(2026, 1, 10), sessions[4])]
+    gaps = inputs.history_gaps(frame(spark, "symbol string, date date", bars))
+    assert values(gaps, *gaps.columns) == [("HALTED", sessions[1], sessions[4], 2)]

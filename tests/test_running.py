@@ -21,7 +21,8 @@ def rows() -> list[tuple]:
     """One team holds most rows, and one score most of that team."""
     generator = random.Random(3)
     teams = generator.choices("abcde", [1, 2, 30, 1, 6], k=3_000)
-    return [(team, place, generator.choice([None, 0, 0, 0, generator.randrange(999)])) for place, team in enumerate(teams)]
+    scores = [generator.choice([None, 0, 0, 0, generator.randrange(999)]) for _ in teams]
+    return list(zip(teams, range(len(teams)), scores))
 
 
 @pytest.mark.parametrize("within", [[], ["team"]])

@@ -50,7 +50,11 @@ def traffic() -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("gap", "seconds", "passing"),
-    [(5, [3, 6, 8, 12, 13], [3, 8, 13]), (300, [0, 299, 300, 599, 600], [0, 300, 600]), (5, [100, 0, 50, 105], [100, 105])],
+    [
+        (5, [3, 6, 8, 12, 13], [3, 8, 13]),
+        (300, [0, 299, 300, 599, 600], [0, 300, 600]),
+        (5, [100, 0, 50, 105], [100, 105]),
+    ],
 )
 def test_the_wait_runs_from_the_last_row_that_passed(spark, gap, seconds, passing):
     rows = frame(spark, SCHEMA, [("A", seq, START + timedelta(seconds=second)) for seq, second in enumerate(seconds)])

@@ -28,7 +28,9 @@ def bars_of(closes: dict[str, list], days_before_event: int = 0) -> list[dict]:
 
 
 def daily(spark, bars, members=(), sectors=()):
-    return silver_daily(frame(spark, BARS.schema, bars), frame(spark, "index_members", members), frame(spark, SECTORS, sectors))
+    return silver_daily(
+        frame(spark, BARS.schema, bars), frame(spark, "index_members", members), frame(spark, SECTORS, sectors)
+    )
 
 
 def test_a_missing_close_costs_two_returns(spark):
@@ -48,7 +50,8 @@ def test_only_members_stay_and_unmapped_ones_are_unknown(spark):
 
 def test_sector_and_industry_come_from_one_source(spark):
     profiles = frame(spark, "company_profiles", [("A", None, "", "X"), ("B", None, " ", None), ("C", None, None, "X")])
-    members = frame(spark, "index_members", [("A", None, "Financials", "Y"), ("B", None, "Energy", "Y"), ("D", None, "")])
+    listed = [("A", None, "Financials", "Y"), ("B", None, "Energy", "Y"), ("D", None, "")]
+    members = frame(spark, "index_members", listed)
     assert by_key(sector_map(profiles, members), "symbol", "sector", "industry", "source") == {
         "A": ("Financial Services", "Y", "member_list"),
         "B": (" ", None, "profile"),
@@ -74,14 +77,20 @@ def test_figures_agree_with_exact_arithmetic_on_prices_full_of_ties(spark):
     assert values(averaged, "daily_return_pct", "moving_avg_30d", order=["symbol", "date"]) == wanted_days
 
     shifts = {
-        symbol: round(statistics.mean(own[20:]), 4) - round(statistics.mean(own[:20]), 4) for symbol, own in returns.items()
+        symbol: round(statistics.mean(own[20:]), 4) - round(statistics.mean(own[:20]), 4)
+        for symbol, own in returns.items()
     }
     wanted_stocks = {
-        symbol: (float(shifts[symbol]), round(statistics.stdev(returns[symbol][20:]), 4), float(change(own[-1], own[21], 2)))
+        symbol: (
+            float(shifts[symbol]),
+            round(statistics.stdev(returns[symbol][20:]), 4),
+            float(change(own[-1], own[21], 2)),
+        )
         for symbol, own in closes.items()
     }
     figures = impact.stock_figures(rows)
-    assert by_key(figures, "symbol", "performance_shift", "post_volatility", "post_cumulative_return_pct") == wanted_stocks
+    found = by_key(figures, "symbol", "performance_shift", "post_volatility", "post_cumulative_return_pct")
+    assert found == wanted_stocks
     median = float(round(statistics.median(shifts.values()), 2))
     assert values(impact.sector_impact(figures), "stock_count", "median_performance_shift") == [(40, median)]
 
@@ -90,7 +99,8 @@ def test_figures_agree_with_exact_arithmetic_on_prices_full_of_ties(spark):
 def test_recent_rows_equal_a_full_build_even_after_long_halts(spark, first_day):
     generator = random.Random(2)
     days = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(470)]
-    trading_days = {"DAILY": days, "HALTED": days[:50] + days[-9:], "WEEKLY": days[::7], "NEW": days[-5:], "GONE": days[:9]}
+    trading_days = {"DAILY": days, "WEEKLY": days[::7], "HALTED": days[:50] + days[-9:]}
+    trading_days |= {"NEW": days[-5:], "GONE": days[:9]}
     stored = [
         {"symbol": symbol, "date": day, "close": generator.choice([None, *range(10, 30)])}
         for symbol, own in trading_days.items()
@@ -114,7 +124,8 @@ def test_stock_figures(spark):
 def test_sectors_count_all_stocks_and_default_to_zero(spark):
     shifts = [("A", 0.1), ("A", 0.3), ("A", None), ("a", None), ("tie", 0.04), ("tie", 0.05), ("low", -0.155)]
     figures = frame(spark, FIGURES, [{"sector": sector, "performance_shift": shift} for sector, shift in shifts])
-    assert by_key(impact.sector_impact(figures), "sector", "stock_count", "median_performance_shift", "impact_label") == {
+    sectors = impact.sector_impact(figures)
+    assert by_key(sectors, "sector", "stock_count", "median_performance_shift", "impact_label") == {
         "A": (3, 0.2, "strong_positive"),
         "a": (1, 0, "neutral"),
         "tie": (2, 0.04, "neutral"),
@@ -137,7 +148,8 @@ def test_the_banded_median_is_the_exact_one(spark):
 
 
 def test_both_lists_of_a_sector_run_from_best_to_worst(spark):
-    stocks = [("seven", str(n), float(n)) for n in range(1, 8)] + [("tied", s, 0.0) for s in "abcdef"] + [("none", "z", None)]
+    stocks = [("seven", str(n), float(n)) for n in range(1, 8)]
+    stocks += [*(("tied", symbol, 0.0) for symbol in "abcdef"), ("none", "z", None)]
     figures = frame(spark, FIGURES, [dict(zip(("sector", "symbol", "performance_shift"), stock)) for stock in stocks])
     summary = impact.sector_summary(impact.sector_impact(figures), figures).selectExpr(
         "sector", "array_join(top_5_winners.symbol, '') AS winners", "array_join(top_5_losers.symbol, '') AS losers"
@@ -154,7 +166,8 @@ def test_ranking_and_company_dimension(spark):
     known = {"sector": "Energy", "performance_shift": 0.2, "pre_days": 3}
     stocks = [{"symbol": symbol, "post_cumulative_return_pct": gain, **known} for symbol, gain in returns.items()]
     figures = frame(spark, FIGURES, stocks)
-    profiles = frame(spark, "company_profiles", [("b", "Bee"), ("B", None), ["UNRANKED"], ("NO_BARS", None, "Energy", "")])
+    profiled = [("b", "Bee"), ("B", None), ["UNRANKED"], ("NO_BARS", None, "Energy", "")]
+    profiles = frame(spark, "company_profiles", profiled)
     sectors = impact.sector_impact(figures)
     ranks = impact.stock_ranks(figures)
     ranking = impact.stock_ranking(ranks, impact.stock_metrics(figures, sectors), profiles)
@@ -162,7 +175,8 @@ def test_ranking_and_company_dimension(spark):
 
     enriched = impact.enrich_companies(profiles, sector_map(profiles, frame(spark, "index_members")), figures, sectors)
     companies = star.dim_company(star.company_keys(profiles), star.company_attributes(enriched, figures), ranks)
-    assert values(companies, "company_sk", "symbol", "industry", "impact_label", "rank", "performance_shift", "pre_days") == [
+    shown = ("company_sk", "symbol", "industry", "impact_label", "rank", "performance_shift", "pre_days")
+    assert values(companies, *shown) == [
         (1, "B", "Unknown", "unknown", 2, 0.2, 3),
         (2, "NO_BARS", "Unknown", "strong_positive", None, None, None),
         (3, "UNRANKED", "Unknown", "unknown", None, None, 3),
@@ -171,7 +185,8 @@ def test_ranking_and_company_dimension(spark):
 
 
 def test_every_raw_bar_has_one_outcome(spark):
-    days = [("A", "2026-01-05"), ("A", "2026-1-5"), ("A", "2026-01-06"), ("A", None), ("X", "never"), ("X", "2026-01-05")]
+    days = [("A", "2026-01-05"), ("A", "2026-1-5"), ("A", "2026-01-06"), ("A", None)]
+    days += [("X", "never"), ("X", "2026-01-05")]
     days += [("B", "2026-01-05"), ("C", "2026-01-05")]
     outcomes = star.bar_outcomes(
         history=frame(spark, "price_history", [(seq, *day) for seq, day in enumerate(days)]),

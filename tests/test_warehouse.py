@@ -8,8 +8,9 @@ from urllib.parse import urlparse
 import pytest
 
 from eventlens.operators.merging import patch
+from eventlens.plans.housekeeping import compact, expire_ticks
 from eventlens.plans.parallel import together
-from eventlens.plans.upserts import expire_ticks, insert_new, upsert
+from eventlens.plans.upserts import insert_new, upsert
 from eventlens.settings import DEFAULTS
 from eventlens.sources.scratch import materialize, scratch_path, short_lived_scratch
 from eventlens.sources.tables import ACCEPTED_TICKS, Partitioning, Table
@@ -77,8 +78,31 @@ def test_an_upsert_rewrites_only_the_months_it_touches(warehouse, stage):
     assert values(warehouse.read(CLOSES), "date", "close") == [(JANUARY, 1), (FEBRUARY, None), (MARCH, 3)]
     january, february = first.folders
     assert january in warehouse.current(CLOSES).folders
-    unused = {february, updates.folders[0].rpartition("/")[0]}
-    assert set(warehouse.unused_folders()) == {f"{warehouse.root}/{folder}" for folder in unused}
+    unused = {february, updates.folders[0].rpartition("/")[0], "_published/closes/000000000001.json"}
+    assert set(warehouse.unused_paths()) == {f"{warehouse.root}/{path}" for path in unused}
+
+
+def test_a_long_lived_reader_follows_on_after_old_versions_are_reclaimed(spark, warehouse, stage):
+    reader = Warehouse(spark, warehouse.root)
+    warehouse.replace(stage(NOTES, [1]))
+    assert reader.has(NOTES)
+    for n in (2, 3):
+        warehouse.replace(stage(NOTES, [n]))
+    for path in map(Path, warehouse.unused_paths()):
+        if path.is_file():
+            path.unlink()
+    assert values(reader.read(NOTES), "n") == [3]
+
+
+def test_compaction_folds_scattered_partitions_and_still_knows_their_batches(warehouse, stage):
+    for number, day in enumerate([JANUARY, JANUARY, JANUARY, MARCH]):
+        warehouse.append(stage(CLOSES, (day, float(number))), MicroBatch("stream", number))
+    march = warehouse.current(CLOSES).folders[-1]
+    compact(warehouse, CLOSES, max_folders=2)
+    warehouse.append(stage(CLOSES, (MARCH, 3.0)), MicroBatch("stream", 3))
+    assert values(warehouse.read(CLOSES), "close") == [0, 1, 2, 3]
+    assert len(warehouse.current(CLOSES).folders) == 2
+    assert march in warehouse.current(CLOSES).folders
 
 
 def test_a_patch_keeps_values_that_the_update_lacks(warehouse, stage):
