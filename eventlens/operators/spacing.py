@@ -14,6 +14,7 @@ depends on the one before, so neither `lag` nor a time window gives this answer.
 A task holds at most one key's distinct times within one block, and all of it runs in the JVM.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame
 from eventlens.functions.sql import Sql, columns
 from eventlens.sources.scratch import materialize
 
-GAPS_PER_BLOCK = 64
+# How long a key may trade without a pause of a whole gap: about one session.
+_USUAL_STRETCH = timedelta(hours=6.5)
 
 
 def space_out(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, gaps_per_block: int = GAPS_PER_BLOCK
+    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, gaps_per_block: int | None = None
 ) -> DataFrame:
     """The `keys`, `seq` and `time` of the rows that pass. `seq` is the order of arrival; none may be null.
 
@@ -34,6 +36,8 @@ def space_out(
     """
     if gap <= timedelta(0):
         raise ValueError("gap must be positive")
+    # Longer blocks mean fewer routes per stretch; the square root makes the two equally large at worst.
+    gaps_per_block = gaps_per_block or math.ceil(math.sqrt(_USUAL_STRETCH / gap))
     micros = gap // timedelta(microseconds=1)
     blocks = materialize(_blocks(rows, keys, time, micros, micros * gaps_per_block))
     taken = _routes_taken(_routes(blocks, keys, micros, gaps_per_block), keys, micros)
@@ -82,14 +86,14 @@ def _routes(blocks: DataFrame, keys: Sequence[str], gap: int, gaps_per_block: in
         f"lag(first_at) OVER ({backwards}) - last_at >= {gap} AS pause_follows",
     ).selectExpr("*", f"count_if(pause_follows) OVER ({backwards}) AS stretch")
 
-    # A block's leaders that arrived after some row of a later block are not leaders after all.
+    # A block's leaders that arrived after some row of a later block are not leaders after all; none may be left.
     in_time = "filter(leaders, leader -> overtaken_at IS NULL OR leader.seq <= overtaken_at)"
-    # Every leader points at the next to pass after it. Each doubling sends the pointers twice as far.
-    chain_ends = f"""aggregate(
-        array_repeat(0, {(gaps_per_block - 1).bit_length()}),
-        transform(leaders, (leader, i) -> if(leader.hop < size(leaders), leader.hop, i)),
-        (pointers, doubling) -> transform(pointers, i -> pointers[i]))"""
-    entry_count = f"size(filter(leaders, leader -> leader.at < block + {gap})) + 1"
+    # The wait that a block inherits ends within its first gap, so the entry is a leader in there or the next one.
+    last_entry = f"least(size(filter(leaders.at, at -> at < block + {gap})), size(leaders) - 1)"
+    entry_ends = f"""aggregate(
+        sequence(1, least(size(leaders), {gaps_per_block})),
+        sequence(0, {last_entry}),
+        (places, step) -> transform(places, i -> if(leaders[i].hop < size(leaders), leaders[i].hop, i)))"""
     # Of neighbouring entries with the same exit, the last stands for all.
     routes = """array_compact(transform(entry_ends, (chain_end, i) ->
         CASE WHEN chain_end IS DISTINCT FROM get(entry_ends, i + 1)
@@ -97,8 +101,9 @@ def _routes(blocks: DataFrame, keys: Sequence[str], gap: int, gaps_per_block: in
     place = [*keys, "stretch", "block"]
     return (
         blocks.join(neighbours, [*keys, "block"])
+        .where("overtaken_at IS NULL OR first_seq <= overtaken_at")
         .selectExpr(*place, f"{in_time} AS leaders")
-        .selectExpr("*", f"slice({chain_ends}, 1, {entry_count}) AS entry_ends")
+        .selectExpr("*", f"{entry_ends} AS entry_ends")
         .selectExpr(*place, f"inline({routes})")
     )
 

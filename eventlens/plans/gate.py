@@ -16,7 +16,7 @@ from eventlens.sources.warehouse import Files, Warehouse
 
 log = logging.getLogger(__name__)
 
-_LOG_LEVELS = {INFO: logging.DEBUG, WARNING: logging.INFO, CRITICAL: logging.ERROR}
+_LOG_LEVELS = {INFO: logging.DEBUG, WARNING: logging.WARNING, CRITICAL: logging.ERROR}
 
 
 class QualityError(RuntimeError):
@@ -79,7 +79,7 @@ class Gate:
         """Run `rules`, or else the table's own, on the very files that would be published."""
         found = results(staged.rows, RULES[staged.table] if rules is None else rules).collect()
         for result in found:
-            log.log(_LOG_LEVELS[result.severity], "%s %s: %s", result.severity, staged.table.name, result.message)
+            log.log(_LOG_LEVELS[result.severity], "%s: %s", staged.table.name, result.message)
         return Verdict(staged, found, datetime.now(UTC))
 
     def record(self, *verdicts: Verdict) -> None:

@@ -62,7 +62,7 @@ def test_the_wait_runs_from_the_last_row_that_passed(spark, gap, seconds, passin
     assert [(time - START).total_seconds() for time in passed] == passing
 
 
-@pytest.mark.parametrize("gaps_per_block", [1, 2, 5, 64])
+@pytest.mark.parametrize("gaps_per_block", [1, 2, 5, None])
 def test_any_block_size_gives_the_sequential_answer(spark, gaps_per_block):
     rows = traffic()
     passed = space_out(frame(spark, SCHEMA, rows), ["key"], "ts", GAP, gaps_per_block)
