@@ -8,6 +8,7 @@ from earlier slices comes from a table with one row per group and slice. The `wi
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.sql import Sql, columns
 from eventlens.sources.scratch import materialize
@@ -18,6 +19,9 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], withi
     sliced, piece = _sorted_slices(rows, within, order), [*within, "_slice"]
     pieces = sliced.groupBy(piece).agg(*columns("count(*) AS _size", "min(_id) AS _first_id"))
     offsets = pieces.selectExpr(*piece, f"coalesce(sum(_size) {_over_earlier(within)}, 0) + 1 - _first_id AS _offset")
+    if not within:
+        # One row per shuffle partition at most.
+        offsets = F.broadcast(offsets)
     return sliced.join(offsets, piece).selectExpr(f"_id + _offset AS {name}", *rows.columns)
 
 

@@ -26,6 +26,9 @@ def with_sector(rows: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def with_sector_label(rows: DataFrame, impact: DataFrame) -> DataFrame:
-    """Add the `impact_label` of each row's sector, or 'unknown' for a sector that the study did not see."""
+    """Add the `impact_label` of each row's sector, or 'unknown' for a sector that the study did not see.
+
+    Spark broadcasts the labels once it has seen how few they are, so a large sector is not gathered in one task.
+    """
     labelled = rows.join(impact.selectExpr("sector", "impact_label"), "sector", "left")
     return labelled.selectExpr(*rows.columns, "coalesce(impact_label, 'unknown') AS impact_label")

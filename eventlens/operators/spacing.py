@@ -11,7 +11,8 @@ depends on the one before, so neither `lag` nor a time window gives this answer.
 3. Following the routes, a small fraction of the rows, tells each block where it really is entered.
 4. Each block walks its own part of the chain.
 
-A task holds at most one key's distinct times within one block, and all of it runs in the JVM.
+Blocks and routes are held as arrays, so their sizes are checked. A key that is too crowded for them is solved
+by pointer doubling instead, which takes several joins but holds nothing in memory. Both ways are exact.
 """
 
 import math
@@ -19,8 +20,10 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.sql import Sql, columns
+from eventlens.operators.running import running_max
 from eventlens.sources.scratch import materialize
 
 # How long a key may trade without a pause of a whole gap: about one session.
@@ -28,65 +31,93 @@ _USUAL_STRETCH = timedelta(hours=6.5)
 
 
 def space_out(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, gaps_per_block: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    *,
+    gaps_per_block: int | None = None,
+    max_array: int = 1_000_000,
 ) -> DataFrame:
     """The `keys`, `seq` and `time` of the rows that pass. `seq` is the order of arrival; none may be null.
 
-    Rows that agree in all three count once. `gaps_per_block` changes how the work is split, never the result.
+    Rows that agree in all three count once. The last two arguments change how the work is split, never the result.
     """
     if gap <= timedelta(0):
         raise ValueError("gap must be positive")
     # Longer blocks mean fewer routes per stretch; the square root makes the two equally large at worst.
     gaps_per_block = gaps_per_block or math.ceil(math.sqrt(_USUAL_STRETCH / gap))
-    micros = gap // timedelta(microseconds=1)
-    blocks = materialize(_blocks(rows, keys, time, micros, micros * gaps_per_block))
-    taken = _routes_taken(_routes(blocks, keys, micros, gaps_per_block), keys, micros)
-    return (
-        blocks.join(taken, [*keys, "block"])
-        .selectExpr(*keys, "filter(leaders, leader -> leader.at BETWEEN opens AND exit) AS on_route")
-        .selectExpr(*keys, f"inline({_chain('on_route', 'at', 'at', micros)})")
-        .selectExpr(*keys, "seq", f"timestamp_micros(at) AS {time}")
-    )
-
-
-def _blocks(rows: DataFrame, keys: Sequence[str], time: str, gap: int, width: int) -> DataFrame:
-    """One row per key and block with the block's leaders in order; `hop` is the index of the first a gap later."""
+    keys, micros = list(keys), gap // timedelta(microseconds=1)
+    instants = rows.groupBy(*keys, *columns(f"unix_micros({time}) AS at")).agg(*columns("min(seq) AS seq"))
+    blocks = materialize(_blocks(instants, keys, micros, micros * gaps_per_block, max_array))
+    layout = _layout(blocks, keys, micros)
+
+    # Every route crosses the block's emptiest gap, so a block has about one route per `gaps_per_block` leaders at most.
+    largest_array = columns(f"greatest(max(size), sum(size) / {gaps_per_block}) AS largest")
+    crowded = layout.groupBy(*keys, "stretch").agg(*largest_array).where(f"largest > {max_array}")
+    if crowded.isEmpty():
+        passed = _by_blocks(blocks, layout, keys, micros, gaps_per_block)
+    else:
+        crowded = materialize(crowded)
+        roomy = _by_blocks(blocks, layout.join(crowded, keys, "left_anti"), keys, micros, gaps_per_block)
+        passed = roomy.unionByName(_by_pointer_doubling(instants.join(crowded, keys, "left_semi"), keys, micros))
+    return passed.selectExpr(*keys, "seq", f"timestamp_micros(at) AS {time}")
+
+
+def _blocks(instants: DataFrame, keys: list[str], gap: int, width: int, max_array: int) -> DataFrame:
+    """One row per key and block with the block's leaders in order; `hop` is the index of the first a gap later.
+
+    Of a block that is too large for an array, only the `size` is taken.
+    """
     backwards = f"PARTITION BY {', '.join(keys)}, block ORDER BY at DESC"
-    in_block = f"count(*) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    size = f"count(*) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     a_gap_later = f"count(*) OVER ({backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND {gap} PRECEDING)"
-    return (
-        rows.groupBy(*keys, *columns(f"unix_micros({time}) AS at"))
-        .agg(*columns("min(seq) AS seq"))
-        .selectExpr("*", f"at - pmod(at, {width}) AS block")
+    leaders = (
+        instants.selectExpr("*", f"at - pmod(at, {width}) AS block")
         .selectExpr("*", f"min(seq) OVER ({backwards} ROWS UNBOUNDED PRECEDING) AS first_from_here")
         .where("seq = first_from_here")
-        .selectExpr("*", f"int({in_block} - {a_gap_later}) AS hop")
-        .groupBy(*keys, "block")
-        .agg(
-            *columns(
-                "sort_array(collect_list(struct(at, seq, hop))) AS leaders",
-                "min(seq) AS first_seq",
-                "min(at) AS first_at",
-                "max(at) AS last_at",
-            )
-        )
+        .selectExpr("*", f"{size} AS size", f"{a_gap_later} AS a_gap_later")
+    )
+    leader = f"if(size <= {max_array}, struct(at, seq, int(size - a_gap_later) AS hop), NULL)"
+    content = columns(
+        f"sort_array(collect_list({leader})) AS leaders",
+        "count(*) AS size",
+        "min(seq) AS first_seq",
+        "min(at) AS first_at",
+        "max(at) AS last_at",
     )
+    return leaders.groupBy(*keys, "block").agg(*content)
 
 
-def _routes(blocks: DataFrame, keys: Sequence[str], gap: int, gaps_per_block: int) -> DataFrame:
-    """One row per route through a block: a chain that is ready by the time `entry` ends the block on `exit`.
+def _layout(blocks: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """How each block relates to the later ones of its key.
 
-    A pause of a whole gap makes the chain forget its past, so blocks are grouped into independent `stretch`es.
+    `overtaken_at` is the first arrival in any of them; the block's leaders that came after it are not leaders
+    after all. A pause of a whole gap makes the chain forget its past, and so starts an independent `stretch`.
     """
     backwards = f"PARTITION BY {', '.join(keys)} ORDER BY block DESC"
-    neighbours = blocks.selectExpr(
+    return blocks.selectExpr(
         *keys,
         "block",
+        "size",
         f"min(first_seq) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overtaken_at",
         f"lag(first_at) OVER ({backwards}) - last_at >= {gap} AS pause_follows",
     ).selectExpr("*", f"count_if(pause_follows) OVER ({backwards}) AS stretch")
 
-    # A block's leaders that arrived after some row of a later block are not leaders after all; none may be left.
+
+def _by_blocks(blocks: DataFrame, layout: DataFrame, keys: list[str], gap: int, gaps_per_block: int) -> DataFrame:
+    """The `seq` and `at` that pass, for the keys in `layout`."""
+    routes = _routes(blocks.join(layout, [*keys, "block"]), keys, gap, gaps_per_block)
+    return (
+        blocks.join(_routes_taken(routes, keys, gap), [*keys, "block"])
+        .selectExpr(*keys, "filter(leaders, leader -> leader.at BETWEEN opens AND exit) AS on_route")
+        .selectExpr(*keys, f"inline({_chain('on_route', 'at', 'at', gap)})")
+        .drop("hop")
+    )
+
+
+def _routes(blocks: DataFrame, keys: list[str], gap: int, gaps_per_block: int) -> DataFrame:
+    """One row per route through a block: a chain that is ready by the time `entry` ends the block on `exit`."""
     in_time = "filter(leaders, leader -> overtaken_at IS NULL OR leader.seq <= overtaken_at)"
     # The wait that a block inherits ends within its first gap, so the entry is a leader in there or the next one.
     last_entry = f"least(size(filter(leaders.at, at -> at < block + {gap})), size(leaders) - 1)"
@@ -100,15 +131,14 @@ def _routes(blocks: DataFrame, keys: Sequence[str], gap: int, gaps_per_block: in
              THEN struct(leaders[i].at AS entry, leaders[chain_end].at AS exit) END))"""
     place = [*keys, "stretch", "block"]
     return (
-        blocks.join(neighbours, [*keys, "block"])
-        .where("overtaken_at IS NULL OR first_seq <= overtaken_at")
+        blocks.where("overtaken_at IS NULL OR first_seq <= overtaken_at")
         .selectExpr(*place, f"{in_time} AS leaders")
         .selectExpr("*", f"{entry_ends} AS entry_ends")
         .selectExpr(*place, f"inline({routes})")
     )
 
 
-def _routes_taken(routes: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+def _routes_taken(routes: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """One row per block that the chain visits, with the time at which it `opens` and its `exit`."""
     previous_exit = f"lag(exit) OVER (PARTITION BY {', '.join(keys)}, stretch ORDER BY block)"
     return (
@@ -123,3 +153,26 @@ def _chain(items: Sql, start: str, end: str, gap: int) -> Sql:
     """Of items in time order, the first and then each that `start`s at least `gap` after the last one's `end`."""
     ready = f"item.{start} >= element_at(chain, -1).{end} + {gap}"
     return f"aggregate({items}, slice({items}, 1, 1), (chain, item) -> if({ready}, concat(chain, array(item)), chain))"
+
+
+def _by_pointer_doubling(instants: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """The `seq` and `at` that pass. Each pass doubles the known start of every chain, and how far the jumps reach."""
+    instant, instants = [*keys, "at"], materialize(instants)
+    jumps = materialize(_successors(instants, keys, gap))
+    reached = instants.groupBy(keys).agg(*columns("min(struct(seq, at)).at AS at"))
+    while not jumps.isEmpty():
+        reached = materialize(reached.union(jumps.join(reached, instant, "left_semi").drop("at")))
+        # Chains merge, so ever fewer instants can still lie on one.
+        possible = jumps.join(reached.union(jumps.drop("at")).distinct(), instant, "left_semi")
+        onward = jumps.selectExpr(*keys, "at AS target", "target AS further")
+        jumps = materialize(possible.join(onward, [*keys, "target"]).selectExpr(*instant, "further AS target"))
+    return instants.join(reached, instant, "left_semi")
+
+
+def _successors(instants: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """For each instant `at`, the `target` that would pass next: the first to arrive of those at least a gap later."""
+    # With their bits flipped, the first to arrive is the largest.
+    offers = instants.selectExpr(*keys, "at", "struct(~seq AS seq, ~at AS at) AS offer", "NULL AS asked_by")
+    questions = instants.selectExpr(*keys, f"at + {gap}", "NULL", "at")
+    answered = running_max(offers.union(questions), "best", "offer", [F.desc("at"), "asked_by"], keys)
+    return answered.selectExpr(*keys, "asked_by AS at", "~best.at AS target").dropna()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from eventlens.functions.json_values import json_number, json_string, parse_object
 from eventlens.functions.numbers import finite
-from eventlens.functions.sql import columns, computed_once, with_columns
+from eventlens.functions.sql import computed_once, with_columns
 from eventlens.functions.times import parse_time
-from eventlens.operators.picking import keep_first
+from eventlens.operators.picking import keep_first, top
 from eventlens.operators.sectors import with_sector, with_sector_label
 
 ACCEPTED = "accepted"
@@ -76,9 +76,7 @@ def rejected_ticks(ticks: DataFrame) -> DataFrame:
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
     """Each symbol's newest tick by its own time, so that a late tick never hides a newer one. Arrival breaks ties."""
-    fields = dict.fromkeys(["ts", "seq", *ticks.drop("symbol").columns])
-    newest = ticks.groupBy("symbol").agg(*columns(f"max(struct({', '.join(fields)})) AS newest"))
-    return newest.selectExpr("symbol", "newest.*").selectExpr(*ticks.columns)
+    return top(ticks, 1, "ts DESC, seq DESC", ["symbol"]).drop("position")
 
 
 def silver_ticks(ticks: DataFrame, sectors: DataFrame, impact: DataFrame) -> DataFrame:

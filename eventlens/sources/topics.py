@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.sources.storage import Storage, new_folder_writer
 from eventlens.sources.warehouse import MicroBatch
@@ -66,11 +65,20 @@ class KafkaTopic:
     name: str
 
     def publish(self, messages: DataFrame, batch: MicroBatch) -> None:
-        ordered = messages.repartition("symbol").sortWithinPartitions("seq", "pos")
-        records = ordered.select(F.col("symbol").alias("key"), F.col("message").alias("value"))
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save(topic=self.name)
+        writer = to_kafka_records(messages).write.format("kafka")
+        writer.option("kafka.bootstrap.servers", self.servers).save(topic=self.name)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        records = reader.load(subscribe=self.name, startingOffsets="earliest")
-        return records.selectExpr("offset AS seq", "partition AS pos", "CAST(value AS string) AS message")
+        return from_kafka_records(reader.load(subscribe=self.name, startingOffsets="earliest"))
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Keys and values, each symbol's in order within one task. The throttle bounds how many a symbol has."""
+    ordered = messages.repartition("symbol").sortWithinPartitions("seq", "pos")
+    return ordered.selectExpr("binary(symbol) AS key", "binary(message) AS value")
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Messages whose `seq` is their offset, which orders them within their partition `pos`."""
+    return records.selectExpr("offset AS seq", "partition AS pos", "string(value) AS message")

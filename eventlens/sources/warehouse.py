@@ -5,11 +5,12 @@ Publishing adds one small numbered file that names the folders now making up the
 the newest such file. Nothing is overwritten or deleted, so a job may stop anywhere and simply be run again,
 and a reader that started earlier finishes on the folders it began with.
 
-    <root>/<table>/<random>/[first_day=<date>/]*.parquet
+    <root>/<table>/data-<random>/[first_day=<date>/]*.parquet
     <root>/_published/<table or group>/<number>.json
 """
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -27,6 +28,8 @@ from eventlens.sources.storage import Storage, new_folder_writer
 from eventlens.sources.tables import Table
 
 _PARTITION = "first_day"
+# Anything else under the root, such as checkpoints or somebody's files, is never offered for reclaiming.
+_OWN_FOLDER = re.compile(r"_published/\w+|[a-z]\w*/data-[0-9a-f]{32}")
 _PUBLISHING = threading.Lock()
 
 
@@ -104,7 +107,7 @@ class Warehouse:
 
     def stage(self, table: Table, rows: DataFrame) -> Files:
         """Write the table's declared columns of `rows` to a new folder, without showing them to readers."""
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+        folder = f"{table.name}/data-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partitioning is None:
@@ -160,9 +163,9 @@ class Warehouse:
         used = {folder for version in versions.values() for folder in version.folders}
         used |= {_version_file(group, version.number) for group, version in versions.items()}
         partly_used = {path.rpartition("/")[0] for path in used}
-        parents = [name for name in self._storage.names(self.root) if name == "_published" or not name.startswith("_")]
+        roots = (path for name in self._storage.names(self.root) for path in self._inside(name))
         unused = []
-        for path in (path for parent in parents for path in self._inside(parent)):
+        for path in filter(_OWN_FOLDER.fullmatch, roots):
             unused += _without(self._inside(path) if path in partly_used else [path], used)
         return [f"{self.root}/{path}" for path in unused]
 

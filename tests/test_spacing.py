@@ -4,7 +4,7 @@ from datetime import timedelta
 import pytest
 
 from eventlens.operators.spacing import space_out
-from tests.support import frame, utc, values
+from tests.support import frame, session_with, utc, values
 
 SCHEMA = "key string, seq bigint, ts timestamp"
 START = utc("2026-04-15 13:30:00")
@@ -43,6 +43,7 @@ def traffic() -> list[tuple]:
         for key, times in seconds.items()
         for place, second in enumerate(times)
     ]
+    rows.append(("hot", -(2**63), START + timedelta(seconds=2)))
     rows += generator.sample(rows, 2_000)
     generator.shuffle(rows)
     return rows
@@ -65,7 +66,15 @@ def test_the_wait_runs_from_the_last_row_that_passed(spark, gap, seconds, passin
 @pytest.mark.parametrize("gaps_per_block", [1, 2, 5, None])
 def test_any_block_size_gives_the_sequential_answer(spark, gaps_per_block):
     rows = traffic()
-    passed = space_out(frame(spark, SCHEMA, rows), ["key"], "ts", GAP, gaps_per_block)
+    passed = space_out(frame(spark, SCHEMA, rows), ["key"], "ts", GAP, gaps_per_block=gaps_per_block)
+    assert values(passed, "key", "seq", "ts") == one_by_one(rows, GAP)
+
+
+@pytest.mark.parametrize("max_array", [0, 100])
+def test_crowded_keys_get_the_sequential_answer_too(spark, max_array):
+    many_tasks = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = traffic()
+    passed = space_out(frame(many_tasks, SCHEMA, rows), ["key"], "ts", GAP, max_array=max_array)
     assert values(passed, "key", "seq", "ts") == one_by_one(rows, GAP)
 
 

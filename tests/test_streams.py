@@ -13,7 +13,7 @@ from eventlens.plans.study import Study
 from eventlens.sources import tables
 from eventlens.sources.landing import SCHEMAS, Landing
 from eventlens.sources.scratch import materialize
-from eventlens.sources.topics import FolderTopic
+from eventlens.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from eventlens.sources.warehouse import MicroBatch
 from eventlens.streaming import alerts, feed, tick_tables
 from tests.support import INF, NAN, assert_same, crashing_before, expected, frame, land, records, sample, values
@@ -155,3 +155,13 @@ def test_ticks_come_back_from_a_topic_unchanged(spark, warehouse, tmp_path):
     publish([(4, "A", NAN, -INF, None)], 1)
     stored = warehouse.read(tables.RAW_TICKS)
     assert values(stored, *stored.columns) == [*ticks, (4, "A", None, None, None)]
+
+
+def test_kafka_records_keep_a_symbol_in_order_and_tolerate_foreign_messages(spark):
+    ticks = frame(spark, SCHEMAS["trade_ticks"], [(seq, "É", float(seq)) for seq in (3, 1, 2)])
+    sent = records(to_kafka_records(encode_ticks(ticks.selectExpr("*", "0 AS pos"))))
+    assert {record["key"] for record in sent} == {"É".encode()}
+    # The broken message is made up for the test.
+    log = [(offset, 7, value) for offset, value in enumerate([*(record["value"] for record in sent), b"\xff{", None])]
+    received = decode_ticks(from_kafka_records(frame(spark, "offset bigint, partition int, value binary", log)))
+    assert values(received, "price", order=["seq"]) == [1, 2, 3, None, None]

@@ -82,6 +82,13 @@ def test_an_upsert_rewrites_only_the_months_it_touches(warehouse, stage):
     assert set(warehouse.unused_paths()) == {f"{warehouse.root}/{path}" for path in unused}
 
 
+def test_files_that_are_not_the_warehouses_own_are_never_listed_as_unused(warehouse, stage):
+    warehouse.replace(stage(NOTES, [1]))
+    for foreign in ("landing/trade_ticks.parquet", "notes/by_hand", "_checkpoints/scoring"):
+        Path(warehouse.root, foreign).mkdir(parents=True)
+    assert warehouse.unused_paths() == []
+
+
 def test_a_long_lived_reader_follows_on_after_old_versions_are_reclaimed(spark, warehouse, stage):
     reader = Warehouse(spark, warehouse.root)
     warehouse.replace(stage(NOTES, [1]))
