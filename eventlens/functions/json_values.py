@@ -1,25 +1,25 @@
 """Strict reading of JSON that comes from outside.
 
-`from_json` on its own is forgiving: it takes single quotes, ignores trailing text and turns numbers into
-strings. Here a document is parsed once with `variant` leaves, and each leaf is then checked for its type,
-so that one wrongly typed value costs only itself.
+`from_json` on its own is forgiving: it takes single quotes, ignores trailing text, reads on past syntax errors
+and turns numbers into strings. Here a document is parsed with `variant` leaves, and each leaf is then checked
+for its type, so that one wrongly typed value costs only itself.
 """
 
-from eventlens.functions.sql import Sql
+from eventlens.functions.sql import Sql, let
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 
 def parse_object(text: Sql, fields: str) -> Sql:
-    """A struct with the declared `fields` if `text` is exactly one complete JSON object; else null.
+    """A struct of the declared `fields` if `text` is exactly one valid JSON object that fits them; else null.
 
     The text is parsed as the first element of a list that ends in a marker. The parser reaches the marker,
     in second place, only if the text neither stops short nor runs on.
     """
-    listed = f"""concat('[', {text}, ',{{"end_of_document":true}}]')"""
-    parsed = f"from_json({listed}, 'array<struct<{fields}, end_of_document: boolean>>', {_STANDARD_JSON})"
-    # Going through a lambda parses the text once rather than once per mention.
-    return f"transform(array({parsed}), pair -> if(size(pair) = 2 AND pair[1].end_of_document, pair[0], NULL))[0]"
+    wrapped = f"""concat('{{"pair":[', {text}, ',{{"end_marker":true}}]}}')"""
+    parsed = f"from_json({wrapped}, 'pair array<struct<{fields}, end_marker: boolean>>, broken string', {_STRICT})"
+    whole = "parsed.broken IS NULL AND size(parsed.pair) = 2 AND parsed.pair[1].end_marker"
+    return let("parsed", parsed, f"if({whole}, parsed.pair[0], NULL)")
 
 
 def json_string(value: Sql) -> Sql:

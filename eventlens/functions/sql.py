@@ -44,6 +44,11 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, Sql]) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """`body` with `name` standing for `value`, which is evaluated once however often the body mentions it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def computed_once(value: Sql) -> Sql:
     """A costly column, such as a parse, that a later filter will test.
 

@@ -7,6 +7,7 @@ however often a symbol was delivered.
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.labels import period_of
 from eventlens.functions.numbers import percent_change, round_half_even
@@ -58,6 +59,6 @@ def silver_daily_since(
     # With the short list's size known, old closes are filtered as they are scanned instead of being shuffled.
     short = materialize(coverage.where(f"context < {_CONTEXT_ROWS}"))
     old_closes = bars.where(f"NOT {near}").select("symbol", "date", "close").join(short, "symbol", "left_semi")
-    far = top(old_closes, _CONTEXT_ROWS, "date DESC", ["symbol"]).drop("position")
+    far = top(old_closes, _CONTEXT_ROWS, [F.desc("date")], ["symbol"]).drop("position")
     needed = bars.where(near).unionByName(far, allowMissingColumns=True)
     return silver_daily(needed, members, sectors, settings).where(wanted)

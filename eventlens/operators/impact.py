@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.labels import impact_label, period_of
 from eventlens.functions.numbers import exact_mean, from_units, percent_change, round_half_even, to_units
 from eventlens.functions.sql import Sql, columns, literals, with_columns
-from eventlens.operators.picking import top
+from eventlens.operators.picking import Order, top
 from eventlens.operators.running import number_rows
 from eventlens.operators.sectors import with_sector_label
 from eventlens.settings import DEFAULTS, Settings
@@ -24,6 +24,11 @@ RANKED_FIGURES = (
 )
 
 
+def most_helped_first() -> Order:
+    """The order of stocks by their shift, those without one last, with the symbol breaking ties."""
+    return [F.desc_nulls_last("performance_shift"), "symbol"]
+
+
 def stock_figures(silver: DataFrame, by: Sequence[str] = (), also: Sequence[Sql] = ()) -> DataFrame:
     """Everything that later tables need to know about a stock's daily rows, gathered in one pass over them.
 
@@ -137,8 +142,8 @@ def enrich_companies(profiles: DataFrame, sectors: DataFrame, figures: DataFrame
 def sector_summary(impact: DataFrame, figures: DataFrame) -> DataFrame:
     """Each sector's figures with its five best and five worst stocks. Both lists run from best to worst."""
     stocks = figures.selectExpr("sector", "symbol", "performance_shift AS shift").where("shift IS NOT NULL")
-    winners = top(stocks, 5, "shift DESC, symbol", ["sector"])
-    losers = top(stocks, 5, "shift, symbol DESC", ["sector"])
+    winners = top(stocks, 5, [F.desc("shift"), "symbol"], ["sector"])
+    losers = top(stocks, 5, ["shift", F.desc("symbol")], ["sector"])
     # Counting the losers as -1, -2, ... tells the lists apart and puts the worst stock last.
     picked = winners.union(with_columns(losers, {"position": "-position"}))
     entry = "struct(position, struct(symbol, shift) AS stock)"

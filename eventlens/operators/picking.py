@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from eventlens.functions.sql import Sql, columns
 
+Order = Sequence[Column | str]
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sql = "seq") -> DataFrame:
     """One row per key: the one with the lowest `order`, whole, nulls included. Null keys equal each other."""
@@ -23,14 +26,15 @@ def _keep(pick: str, rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFr
     return rows.groupBy(*keys).agg(*columns(*picked)).selectExpr(*rows.columns)
 
 
-def top(rows: DataFrame, count: int, order: Sql, within: Sequence[str] = ()) -> DataFrame:
+def top(rows: DataFrame, count: int, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """The first `count` rows by `order`, overall or `within` each group, with their `position` from 1.
 
-    Spark recognises the filter on the row number, and each task passes on only its own first rows.
+    Either way each task passes on only its own first rows: Spark pushes the filter on the row number down.
     """
-    groups = f"PARTITION BY {', '.join(within)}" if within else ""
-    numbered = rows.selectExpr(f"row_number() OVER ({groups} ORDER BY {order}) AS position", "*")
-    return numbered.where(f"position <= {count}")
+    if not within:
+        rows = rows.orderBy(*order).limit(count)
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return rows.select(position.alias("position"), "*").where(f"position <= {count}")
 
 
 def restrict_to(rows: DataFrame, allowed: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ from earlier slices comes from a table with one row per group and slice. The `wi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.sql import Sql, columns
+from eventlens.operators.picking import Order
 from eventlens.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Put a bigint column first that counts from 1 without gaps by `order`, anew `within` each group."""
     sliced, piece = _sorted_slices(rows, within, order), [*within, "_slice"]
     pieces = sliced.groupBy(piece).agg(*columns("count(*) AS _size", "min(_id) AS _first_id"))
@@ -25,9 +26,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], withi
     return sliced.join(offsets, piece).selectExpr(f"_id + _offset AS {name}", *rows.columns)
 
 
-def running_max(
-    rows: DataFrame, name: str, value: Sql, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
+def running_max(rows: DataFrame, name: str, value: Sql, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add the largest non-null `value` up to and including each row, by `order` `within` each group."""
     sliced, piece = _sorted_slices(rows, within, order), [*within, "_slice"]
     pieces = sliced.groupBy(piece).agg(*columns(f"max({value}) AS _max"))
@@ -36,7 +35,7 @@ def running_max(
     return sliced.join(inherited, piece).selectExpr(*rows.columns, f"greatest(_inherited, {so_far}) AS {name}")
 
 
-def _sorted_slices(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
     """The rows with their `_slice` and an `_id` that counts up through it.
 
     Slice borders come from a sample, so the result is written down: every reader and every retry sees the same.

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.labels import period_of
 from eventlens.functions.numbers import to_units
@@ -134,5 +135,5 @@ def top_stocks(star: Star, count: int = 5) -> DataFrame:
     mean = f"avg({to_units('daily_return_pct', 4)}) / 1e4 AS avg_return"
     means = fact.groupBy("company_sk", "sector_sk", "period").agg(*columns(mean))
     named = means.join(star.dim_company.drop("sector"), "company_sk").join(star.dim_sector, "sector_sk")
-    best = top(named, count, "avg_return DESC NULLS LAST, symbol", ["sector", "period"])
+    best = top(named, count, [F.desc_nulls_last("avg_return"), "symbol"], ["sector", "period"])
     return best.selectExpr("sector", "period", "position", "symbol", "full_name", "avg_return")

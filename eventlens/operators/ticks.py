@@ -1,18 +1,19 @@
 """Live trades and ticks: decoding, validating and thinning them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.json_values import json_number, json_string, parse_object
 from eventlens.functions.numbers import finite
-from eventlens.functions.sql import computed_once, with_columns
+from eventlens.functions.sql import Sql, computed_once, let, with_columns
 from eventlens.functions.times import parse_time
-from eventlens.operators.picking import keep_first, top
+from eventlens.operators.picking import Order, keep_first, top
 from eventlens.operators.sectors import with_sector, with_sector_label
 
 ACCEPTED = "accepted"
 
 # A feed frame lists its trades under `data`, each with the keys s (symbol), p (price) and v (size).
-_FRAME = "type: string, data: array<variant>"
+_TRADE = "struct<s: variant, p: variant, v: variant>"
 _MESSAGE = "symbol string, price double, volume double, timestamp string"
 
 
@@ -21,18 +22,30 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
 
     Pings, errors and broken frames give nothing. A trade needs a symbol; a bad price or size is just null.
     """
-    symbol, price, volume = (f"try_variant_get(trade, '$.{key}')" for key in "spv")
-    fields = f"struct({json_string(symbol)} AS symbol, {json_number(price)} AS price, {json_number(volume)} AS volume)"
+    symbol, price, volume = json_string("trade.s"), json_number("trade.p"), json_number("trade.v")
+    fields = computed_once(f"struct({symbol} AS symbol, {price} AS price, {volume} AS volume)")
     trades = (
-        frames.selectExpr("seq", "received_at", f"{computed_once(parse_object('payload', _FRAME))} AS frame")
-        .where("frame.type = 'trade'")
-        .selectExpr("seq", "received_at", "posexplode(frame.data) AS (pos, trade)")
-        .selectExpr("seq", "pos", "received_at", f"{computed_once(fields)} AS fields")
+        frames.selectExpr("seq", "received_at", f"posexplode({_listed_trades()}) AS (pos, trade)")
+        .selectExpr("seq", "pos", "received_at", f"{fields} AS fields")
         .selectExpr("seq", "pos", "received_at", "fields.*")
     )
     return _with_finite_numbers(trades.where("symbol != ''"))
 
 
+def _listed_trades() -> Sql:
+    """The list in the `payload` of a trade frame, with null for each element that is not an object."""
+
+    def read_as(element_type: str, payload: Sql = "payload") -> Sql:
+        frame = parse_object(payload, f"type: string, data: array<{element_type}>")
+        return let("frame", frame, "if(frame.type = 'trade', frame.data, NULL)")
+
+    # One stray element voids the typed reading, so such a list is read again as texts. There a string could pose
+    # as an object, but only through escaped quotes: once escapes are blanked out, no string holds a quote.
+    blanked = read_as("string", r"regexp_replace(payload, r'\\.', '_')")
+    if_object = f"""if(blanked LIKE '{{%"%', from_json(text, '{_TRADE}'), NULL)"""
+    return f"coalesce({read_as(_TRADE)}, zip_with({read_as('string')}, {blanked}, (text, blanked) -> {if_object}))"
+
+
 def published_trades(trades: DataFrame, passed: DataFrame) -> DataFrame:
     """The trades behind the frames that `passed` the throttle. A frame has one time, so each symbol's first counts."""
     keys = ["symbol", "seq"]
@@ -74,9 +87,14 @@ def rejected_ticks(ticks: DataFrame) -> DataFrame:
     return validate_ticks(ticks).where(f"outcome != '{ACCEPTED}'")
 
 
+def newest_first() -> Order:
+    """The order of ticks by their own time, with arrival breaking ties."""
+    return [F.desc("ts"), F.desc("seq")]
+
+
 def latest_ticks(ticks: DataFrame) -> DataFrame:
-    """Each symbol's newest tick by its own time, so that a late tick never hides a newer one. Arrival breaks ties."""
-    return top(ticks, 1, "ts DESC, seq DESC", ["symbol"]).drop("position")
+    """Each symbol's newest tick. A late tick never hides a newer one."""
+    return top(ticks, 1, newest_first(), ["symbol"]).drop("position")
 
 
 def silver_ticks(ticks: DataFrame, sectors: DataFrame, impact: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
 """Choosing the few symbols that the live feed has room for."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.sql import Sql, literals
+from eventlens.operators.impact import most_helped_first
 from eventlens.operators.picking import keep_first, top
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.scratch import materialize
 
 TIERS = ("winner", "loser", "flagship", "control", "filler", "default")
-_BEST_FIRST = "performance_shift DESC, symbol"
 
 
 def signed_winners_losers(companies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The stocks with the largest gains and those with the largest losses in mean return, most extreme first."""
     shifts, count = companies.selectExpr("symbol", "performance_shift"), settings.watchlist_per_side
-    winners = top(shifts.where("performance_shift > 0"), count, _BEST_FIRST)
-    losers = top(shifts.where("performance_shift < 0"), count, "performance_shift, symbol DESC")
+    winners = top(shifts.where("performance_shift > 0"), count, most_helped_first())
+    losers = top(shifts.where("performance_shift < 0"), count, ["performance_shift", F.desc("symbol")])
     return winners.selectExpr("'winner' AS side", "*").union(losers.selectExpr("'loser' AS side", "*"))
 
 
@@ -24,9 +25,9 @@ def sector_flagships(
 ) -> DataFrame:
     """The largest company that is not `taken` in each sector that the event moved, for the first sectors by name."""
     sized = companies.selectExpr("sector", "symbol", "market_cap").where("market_cap IS NOT NULL")
-    largest = top(sized.join(taken, "symbol", "left_anti"), 1, "market_cap DESC, symbol", ["sector"])
+    largest = top(sized.join(taken, "symbol", "left_anti"), 1, [F.desc("market_cap"), "symbol"], ["sector"])
     flagships = largest.join(sectors.where("impact_label != 'neutral'"), "sector", "left_semi")
-    return top(flagships.selectExpr(*sized.columns), settings.watchlist_flagships, "sector")
+    return top(flagships.selectExpr(*sized.columns), settings.watchlist_flagships, ["sector"])
 
 
 def choose_watchlist(
@@ -43,10 +44,10 @@ def choose_watchlist(
     studied = materialize(_entries(extremes, "side").union(_entries(flagships, "'flagship'")))
     controls = presets.where("kind = 'control'").join(studied, "symbol", "left_anti")
     remaining = companies.where("performance_shift IS NOT NULL").join(studied, "symbol", "left_anti")
-    fillers = top(remaining, size, _BEST_FIRST)
-    chosen = top(studied.union(_entries(controls, "kind", "seq")).union(_entries(fillers, "'filler'")), size, "turn")
+    fillers = top(remaining, size, most_helped_first())
+    chosen = top(studied.union(_entries(controls, "kind", "seq")).union(_entries(fillers, "'filler'")), size, ["turn"])
     padded = chosen.drop("position").union(_entries(presets.where("kind = 'default'"), "kind", "seq"))
-    return top(keep_first(padded, ["symbol"], "turn"), size, "turn").drop("turn")
+    return top(keep_first(padded, ["symbol"], "turn"), size, ["turn"]).drop("turn")
 
 
 def _entries(rows: DataFrame, tier: Sql, place: Sql = "position") -> DataFrame:

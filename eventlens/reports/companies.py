@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.sql import literal
 from eventlens.functions.text import shorten, strip
+from eventlens.operators.impact import most_helped_first
 from eventlens.operators.picking import restrict_to, top
 from eventlens.operators.running import number_rows
 from eventlens.settings import DEFAULTS, Settings
 
-_MOST_HELPED_FIRST = "performance_shift DESC NULLS LAST, symbol"
-
 
 def fair_winners(companies: DataFrame, settings: Settings = DEFAULTS, count: int = 3) -> DataFrame:
     """The stocks that gained most, among those with enough history for their shift to mean something."""
-    best = top(companies.where(f"coalesce(pre_days, 0) >= {settings.min_pre_days}"), count, _MOST_HELPED_FIRST)
+    best = top(companies.where(f"coalesce(pre_days, 0) >= {settings.min_pre_days}"), count, most_helped_first())
     name = shorten("coalesce(nullif(full_name, ''), symbol)", 25)
     return best.selectExpr("position", "symbol", f"{name} AS display_name", "performance_shift", "pre_days")
 
@@ -23,7 +22,7 @@ def sector_drilldown(companies: DataFrame, prices: DataFrame) -> DataFrame:
     """All companies with their price, numbered within their sector from most helped to most hurt."""
     shown = ("symbol", "full_name", "performance_shift", "price")
     priced = companies.join(prices, "symbol", "left").selectExpr("sector", *shown)
-    numbered = number_rows(priced, "position", [F.desc_nulls_last("performance_shift"), "symbol"], ["sector"])
+    numbered = number_rows(priced, "position", most_helped_first(), ["sector"])
     return numbered.selectExpr("sector", "position", *shown)
 
 
@@ -35,8 +34,8 @@ def top_movers(
     Before the first tick arrives, all companies count.
     """
     live = restrict_to(companies.selectExpr("symbol", "full_name", "performance_shift"), latest_ticks)
-    helped = top(live, count, _MOST_HELPED_FIRST).selectExpr("'top' AS side", "*")
-    hurt = top(live, count, "performance_shift NULLS LAST, symbol").selectExpr("'bottom' AS side", "*")
+    helped = top(live, count, most_helped_first()).selectExpr("'top' AS side", "*")
+    hurt = top(live, count, [F.asc_nulls_last("performance_shift"), "symbol"]).selectExpr("'bottom' AS side", "*")
     movers = helped.union(hurt).join(prices, "symbol", "left").join(changes, "symbol", "left")
     return movers.selectExpr(*helped.columns, "price", "change_pct AS daily_change_pct")
 

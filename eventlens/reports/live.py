@@ -5,23 +5,22 @@ from pyspark.sql import DataFrame
 from eventlens.functions import labels
 from eventlens.functions.sql import columns, literals
 from eventlens.operators.picking import top
-
-_NEWEST_FIRST = "ts DESC, seq DESC"
+from eventlens.operators.ticks import newest_first
 
 
 def price_board(latest_scored: DataFrame, count: int = 50) -> DataFrame:
     """The first symbols by name, given each symbol's newest scored tick."""
-    return top(latest_scored.selectExpr("symbol", "price", "volume", "impact_pct", "ts"), count, "symbol")
+    return top(latest_scored.selectExpr("symbol", "price", "volume", "impact_pct", "ts"), count, ["symbol"])
 
 
 def recent_trades(scored: DataFrame, count: int = 10) -> DataFrame:
     """The newest ticks, alert or not."""
-    return top(scored.selectExpr("seq", "symbol", "price", "impact_pct", "ts"), count, _NEWEST_FIRST)
+    return top(scored.selectExpr("seq", "symbol", "price", "impact_pct", "ts"), count, newest_first())
 
 
 def recent_alerts(scored: DataFrame, count: int = 20) -> DataFrame:
     """The newest ticks that raised an alert, whether or not the cooldown let it out."""
-    newest = top(scored.where(f"status != '{labels.NORMAL}'"), count, _NEWEST_FIRST)
+    newest = top(scored.where(f"status != '{labels.NORMAL}'"), count, newest_first())
     name = "regexp_replace(status, '^alert_', '') AS alert_name"
     return newest.selectExpr("position", "seq", "symbol", "price", "impact_pct", "status", name, "sector", "ts")
 
@@ -35,6 +34,6 @@ def alert_digest(alerts: DataFrame, count: int = 4) -> DataFrame:
         CASE WHEN status IN ({literals([labels.EXTREME_UP, labels.EXTREME_DOWN])}) THEN 'critical'
              WHEN status IN ({literals([labels.SPIKE, labels.CRASH, labels.EVENT_SENSITIVE])}) THEN 'warning' END"""
     tiered = alerts.selectExpr(f"{tier} AS tier", "symbol", "position AS recency").where("tier IS NOT NULL")
-    newest = top(tiered, count, "recency", ["tier"])
+    newest = top(tiered, count, ["recency"], ["tier"])
     banners = newest.groupBy("tier").agg(*columns("sort_array(collect_set(symbol)) AS symbols"))
-    return top(banners, 1, "tier != 'critical'").drop("position")
+    return banners.orderBy(columns("tier != 'critical'")).limit(1)

@@ -1,6 +1,7 @@
 """The market at a glance, from the sector dimension. Its windows see one row per sector."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.sql import columns, literal
 from eventlens.operators.picking import top
@@ -45,4 +46,5 @@ def sector_leaderboard(sectors: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def headline_sectors(sectors: DataFrame, count: int = 2) -> DataFrame:
     """The sectors that gained most (side 'up') and those that lost most (side 'down')."""
     moved = sectors.where(f"{_SHIFT} != 0").selectExpr(f"if({_SHIFT} > 0, 'up', 'down') AS side", "sector", _SHIFT)
-    return top(moved, count, f"abs({_SHIFT}) DESC, sector", ["side"]).selectExpr("side", "position", "sector", _SHIFT)
+    largest = top(moved, count, [F.abs(_SHIFT).desc(), "sector"], ["side"])
+    return largest.selectExpr("side", "position", "sector", _SHIFT)

@@ -63,7 +63,7 @@ def weekly_sector_pivot(weekly: DataFrame, sectors: Sequence[str] = ()) -> DataF
     """
     places = range(1, (len(set(sectors)) or CHART_SECTORS) + 1)
     offered = weekly.where(f"sector IN ({literals(sectors)})") if sectors else weekly
-    chosen = top(offered.select("sector").distinct(), len(places), "sector")
+    chosen = top(offered.select("sector").distinct(), len(places), ["sector"])
     named = chosen.selectExpr("*", "sort_array(collect_list(sector) OVER ()) AS sectors")
     cells = (f"max(if(position = {place}, avg_daily_return_pct, NULL)) AS {_CELL}{place}" for place in places)
     week = columns("week_key", f"{week_start('week_key')} AS week_start", "sectors")

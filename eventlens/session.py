@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, is slower to write and has no statistics for readers to skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch generates more classes than the default cache of 100 holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -131,7 +131,7 @@ def test_only_one_complete_object_is_a_document(check):
     # The broken documents are made up for the test.
     whole = ["{}", ' {"a": 1}\n', '{"other": {"b": 1, "b": 2}}']
     broken = [None, "", "null", "[]", "[{}]", "7", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}"]
-    broken += ['{"a": NaN}', '{"a": 1,}', '{"a": 1, "other": [1,}']
+    broken += ['{"a": NaN}', '{"a": 1,}', '{"a": 1, "other": [1,}', '{"a": [1{]}']
     is_document = f"{json_values.parse_object('x', 'a: variant')} IS NOT NULL"
     check(is_document, "string", dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
 

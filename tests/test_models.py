@@ -68,6 +68,26 @@ def test_sketched_medians_and_quantiles_are_within_one_percent_of_rank(spark, da
             assert_near_rank(row[name], returns, quantile)
 
 
+def test_sketches_keep_their_bounds_on_a_large_lopsided_sector_and_on_tiny_ones(spark):
+    generator = random.Random(4)
+    large = [0.0] * 20_000 + [round(generator.paretovariate(0.5) - 1.1, 4) for _ in range(40_000)]
+    numbers = {"large": large, "one": [0.045], "two": [0.2, 0.3], "none": []}
+    rows = [(sector, "pre", value, value) for sector, own in numbers.items() for value in [None, *own]]
+    schema = "sector string, period string, performance_shift double, daily_return_pct double"
+    spread = frame(spark, schema, rows).repartition(6)
+
+    sectors = by_key(estimates.approximate_sector_impact(spread), "sector", "median_estimate", "impact_label")
+    for sector, own in numbers.items():
+        assert_near_rank(sectors[sector][0], own or [0], 0.5)
+    assert [sectors[sector][1] for sector in ("one", "two", "none")] == ["neutral", "strong_positive", "neutral"]
+
+    quantiles = by_key(estimates.return_quantiles(spread), "sector", "p05", "p50", "p95")
+    assert quantiles.keys() == {"large", "one", "two"}
+    for sector, found in quantiles.items():
+        for estimate, quantile in zip(found, (0.05, 0.5, 0.95)):
+            assert_near_rank(estimate, numbers[sector], quantile)
+
+
 def test_distinct_estimates_ignore_repeats(spark):
     ticks = spark.range(600_000).selectExpr(
         "string(id % 50000) AS symbol", "timestamp_seconds(id % 300000 div 50000) AS ts"

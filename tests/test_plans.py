@@ -44,12 +44,16 @@ def test_raw_bars_are_condensed_before_they_are_gathered_by_symbol(landing, plan
 
 def test_top_rows_are_narrowed_before_the_shuffle(landing, plan):
     ticks = landing.read("trade_ticks")
-    assert "TakeOrderedAndProject(limit=3" in plan(top(ticks, 3, "price DESC"))
-    assert re.search(r"WindowGroupLimit .* 3, Partial", plan(top(ticks, 3, "price DESC", ["symbol"])))
+    assert "TakeOrderedAndProject(limit=3" in plan(top(ticks, 3, ["price"]))
+    assert re.search(r"WindowGroupLimit .* 3, Partial", plan(top(ticks, 3, ["price"], ["symbol"])))
 
 
-def test_text_is_parsed_once(landing, plan):
-    assert plan(flatten_frames(landing.read("trade_frames"))).count("from_json") == 1
+def test_filters_do_not_parse_text_again(landing, plan):
+    steps = plan(flatten_frames(landing.read("trade_frames"))).splitlines()
+    (parsing,) = (step for step in steps if "from_json" in step)
+    # The second and third reading are only tried for the frames that the first gives up on.
+    assert "posexplode(coalesce(" in parsing
+    assert parsing.count("from_json(StructField(pair") == 3
     assert plan(accepted_ticks(landing.read("trade_ticks"))).count("RLIKE") == 1
 
 

@@ -8,7 +8,7 @@ from eventlens.queries.quality import dq_audit_log
 from eventlens.settings import DEFAULTS
 from eventlens.sources.landing import Landing
 from eventlens.streaming.alerts import start_scoring
-from tests.support import INF, assert_same, by_key, expected, records
+from tests.support import INF, assert_same, by_key, expected, land, records
 
 # Per gated table: its required fields, its keys and its ranges.
 CHECKS = {
@@ -47,6 +47,22 @@ def test_the_audit_log_agrees_with_checking_row_by_row(spark, data_root):
     assert by_key(dq_audit_log(spark, str(folder)), "stage", "passed", "warnings", "critical", "total_checks") == wanted
 
 
+def test_the_audit_log_goes_on_past_critical_and_empty_tables(spark, tmp_path):
+    land(tmp_path, "price_history", [(1, "A", "1970-01-01", None, None, None, None, -1)])
+    land(tmp_path, "index_members", [("A", None, "Energy")])
+    land(tmp_path, "company_profiles", [])
+    land(tmp_path, "trade_ticks", [(1, None, -1.0, None, "n/a"), (2, None, 5.0, None, "n/a")])
+    empty = dict.fromkeys(["enrich_companies", "stock_ranking", "dim_company", "fact_daily"], (0, 0, 1))
+    assert by_key(dq_audit_log(spark, str(tmp_path)), "stage", "passed", "warnings", "critical") == empty | {
+        "silver_daily": (5, 1, 1),
+        "stock_metrics": (5, 0, 0),
+        "silver_ticks": (3, 1, 1),
+        "sector_summary": (4, 0, 0),
+        "dim_date": (6, 1, 0),
+        "dim_sector": (5, 0, 0),
+    }
+
+
 def test_the_dashboard_tables_are_right_after_a_second_refresh(spark, warehouse, data_root):
     folder = data_root / "sf0.01"
     landing = Landing(spark, str(folder))
