@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from eventlens.operators import prices
+from eventlens.operators.sectors import sector_map
 from eventlens.reports import companies, inputs, live, sectors, series
 from eventlens.sources.tables import ACCEPTED_TICKS, DIM_COMPANY
 from tests.support import NAN, by_key, frame, utc, values
@@ -125,3 +126,29 @@ def test_gaps_count_market_sessions_not_days(spark):
     bars += [("HALTED", day) for day in (sessions[1], date(2026, 1, 10), sessions[4])]
     gaps = inputs.history_gaps(frame(spark, "symbol string, date date", bars))
     assert values(gaps, *gaps.columns) == [("HALTED", sessions[1], sessions[4], 2)]
+
+
+def test_the_load_preview_counts_closes_that_a_null_would_erase(spark):
+    schema = "symbol string, date date, close double"
+    stored = frame(spark, schema, [(symbol, DAYS[0], close) for symbol, close in zip("ABCD", [1.0, 1.0, None, 1.0])])
+    pulled = frame(spark, schema, [(symbol, DAYS[0], close) for symbol, close in zip("ABCE", [2.0, None, None, None])])
+    assert tuple(inputs.load_changes(stored, pulled).first()) == (DAYS[0], 1, 2, 1, 1)
+
+
+def test_the_refresh_preview_tells_broken_answers_from_none(spark):
+    stale = frame(spark, "symbol string, reason string", "ABCD")
+    # The answers, broken ones included, are made up for the test.
+    answers = [("A", '{"sector": "Energy"}'), ("A", "{"), ("B", '{"sector": ""}'), ("C", None)]
+    responses = [(seq, symbol, utc("2026-04-28"), body) for seq, (symbol, body) in enumerate(answers)]
+    outcomes = inputs.refresh_outcomes(stale, frame(spark, "profile_responses", responses))
+    found = values(outcomes, "answers", "outcome", order=["symbol"])
+    assert found == [(2, "fetched"), (1, "fetched_without_sector"), (1, "broken"), (0, "unanswered")]
+
+
+def test_an_alias_is_suggested_by_the_majority_of_the_profiles(spark):
+    listed = [*((symbol, None, "Computing") for symbol in "ABCD"), ("E", None, "Financials"), ("F", None, "Media")]
+    members = frame(spark, "index_members", listed)
+    named = zip("ABCE", ["Technology", "Technology", "Energy", "Financial Services"])
+    profiles = frame(spark, "company_profiles", [(symbol, None, sector) for symbol, sector in named])
+    suggested = inputs.alias_candidates(members, sector_map(profiles, members))
+    assert values(suggested, *suggested.columns) == [("Computing", "Technology", 2, 3, 1)]
