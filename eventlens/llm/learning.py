@@ -1,7 +1,6 @@
-"""What the classifiers share: training samples, hashed terms, the logistic function and an optimiser."""
+"""What the classifiers share: training samples, the logistic function and an optimiser."""
 
-import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,12 +16,6 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return drawn.where(F.col("draw") * rows.count() <= 2 * size + 100).orderBy("draw").limit(size)
 
 
-def hash_terms(terms: Iterable[str], n_bits: int) -> np.ndarray:
-    """Each term's bucket among 2 ** `n_bits`, the same in every process."""
-    hashes = np.fromiter(map(zlib.crc32, map(str.encode, terms)), np.uint32)
-    return (hashes & ((1 << n_bits) - 1)).astype(np.int32)
-
-
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

@@ -4,8 +4,6 @@ Heuristics vote on every document, the label model turns the votes into probabil
 regression over hashed terms. It judges texts on which the heuristics abstain or disagree by what they resemble.
 """
 
-import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,12 +15,13 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.batches import for_each
 from eventlens.llm.corpus import identity, valid_text_of
-from eventlens.llm.learning import bounded_sample, hash_terms, minimize, sigmoid
+from eventlens.llm.learning import bounded_sample, minimize, sigmoid
+from eventlens.llm.terms import Runs, distinct, to_buckets
 from eventlens.llm.weak_labels import LABELLERS, Labeller, LabelModel, cast_votes, fit_label_model
 from eventlens.sources.scratch import materialize
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
 _HASH_BITS = 18
+_CAPITALS, _REPEATED_PHRASES, _N_WEIGHTS = range(1 << _HASH_BITS, (1 << _HASH_BITS) + 3)
 _FEATURES = pa.struct({"buckets": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
 _BATCH_SIZE, _STEPS, _LEARNING_RATE, _PENALTY = 256, 400, 0.3, 0.02
 
@@ -89,21 +88,23 @@ def score_quality(
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of words and runs of symbols, and the square roots of their shares of the text.
 
-    Two made-up terms count what no single word shows: words in capitals, and phrases that the text has had before.
+    Two more buckets count what no single word shows: words in capitals, and phrases that the text has had before.
     """
-    tokens = _TOKEN.findall(text)
-    counts = Counter(tokens)
-    if tokens:
-        counts["<capitals>"] = sum(n for token, n in counts.items() if token.isupper() and len(token) > 1)
-        phrases = set(zip(tokens, tokens[1:], tokens[2:], strict=False))
-        counts["<repeated phrase>"] = max(0, len(tokens) - 2) - len(phrases)
-    return hash_terms(counts, _HASH_BITS), np.sqrt(np.fromiter(counts.values(), np.float32) / max(1, len(tokens)))
+    runs = Runs(text)
+    buckets, counts = distinct(to_buckets(runs.hashes(runs.starts, runs.ends), _HASH_BITS))
+    if len(buckets):
+        second_letters = runs.points[runs.starts[runs.ends - runs.starts > 1] + 1]
+        n_capitals = np.count_nonzero(np.strings.isupper(second_letters.view("U1")))
+        _, phrase_counts = distinct(runs.hashes(runs.starts[:-2], runs.ends[2:]))
+        buckets = np.concatenate([buckets, [_CAPITALS, _REPEATED_PHRASES]], dtype=np.int32)
+        counts = np.concatenate([counts, [n_capitals, phrase_counts.sum() - len(phrase_counts)]])
+    return buckets, np.sqrt(counts / max(1, len(runs.starts)), dtype=np.float32)
 
 
 def _train(examples: pa.Table, prior: float) -> tuple[float, np.ndarray]:
     """The bias and weights that minimise the penalised cross-entropy against the posteriors."""
     buckets, values, posteriors = (examples[name].to_numpy() for name in ("buckets", "values", "posterior"))
-    random, point = np.random.default_rng(0), np.append(np.zeros(1 << _HASH_BITS), prior).astype(np.float32)
+    random, point = np.random.default_rng(0), np.append(np.zeros(_N_WEIGHTS), prior).astype(np.float32)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         batch = random.integers(len(posteriors), size=_BATCH_SIZE)

@@ -8,7 +8,6 @@ Terms count by presence, so that abuse is not diluted by a long text around it.
 """
 
 import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +17,10 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.batches import for_each
 from eventlens.llm.corpus import valid_text_of
-from eventlens.llm.learning import bounded_sample, hash_terms, minimize, sigmoid
+from eventlens.llm.learning import bounded_sample, minimize, sigmoid
+from eventlens.llm.terms import WORD, Runs, distinct, to_buckets
 from eventlens.sources.scratch import materialize
 
-_WORD = re.compile(r"\w+")
 _HASH_BITS = 30
 # Beginnings of words are terms too, so that a form never seen in training shares what its relatives taught.
 _STEM_LENGTHS = (4, 6)
@@ -42,7 +41,7 @@ class Vocabulary:
     def places(self, buckets: np.ndarray) -> np.ndarray:
         """Where the known ones among distinct `buckets` stand."""
         places = np.searchsorted(self.buckets, buckets)
-        return places[np.searchsorted(self.buckets, buckets, "right") > places]
+        return places[np.append(self.buckets, -1)[places] == buckets]
 
     def inputs(self, places: np.ndarray) -> np.ndarray:
         return np.maximum(self.evidence[places], max(1, len(places)) ** -0.5)
@@ -119,10 +118,14 @@ def _score(model: ToxicityModel, text_col: str) -> Column:
 
 
 def _buckets(text: str) -> np.ndarray:
-    words = set(_WORD.findall(text.casefold()))
-    stems = {word[:length] + "-" for length in _STEM_LENGTHS for word in words if len(word) > length}
-    buckets = np.sort(hash_terms([*words, *stems], _HASH_BITS))
-    return buckets[np.diff(buckets, prepend=-1) > 0]
+    runs = Runs(text.casefold())
+    starts, ends = runs.starts[runs.kinds == WORD], runs.ends[runs.kinds == WORD]
+    hashes = [runs.hashes(starts, ends)]
+    for length in _STEM_LENGTHS:
+        longer = starts[ends - starts > length]
+        # Flipped, so that a stem is not mistaken for the word that is spelt like it.
+        hashes.append(~runs.hashes(longer, longer + length))
+    return distinct(to_buckets(np.concatenate(hashes), _HASH_BITS))[0]
 
 
 def _logits(inputs: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:

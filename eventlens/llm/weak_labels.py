@@ -5,6 +5,7 @@ import re
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -48,7 +49,7 @@ def _symbols_per_word(text: str, words: list[str]) -> float:
 
 
 def _plain_word_share(text: str, words: list[str]) -> float:
-    return sum(word.strip(_PUNCTUATION).isalpha() for word in words) / len(words)
+    return sum(map(str.isalpha, map(str.strip, words, repeat(_PUNCTUATION)))) / len(words)
 
 
 def _shouted_word_share(text: str, words: list[str]) -> float:
