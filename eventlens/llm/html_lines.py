@@ -20,7 +20,15 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _IMPLIED = frozenset({"html", "head", "body"})
-_ENDED_BY_SIBLING = frozenset({"dd", "dt", "li", "td", "th", "tr"})
+# The elements that a start tag closes if their end tag was left out. Every block closes a paragraph.
+_CLOSES = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Elements, ARIA roles, and words in class names and ids by which a page declares its furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -30,6 +38,7 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply search share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+_TELLING_ATTRIBUTES = frozenset({"class", "hidden", "id", "role", "style"})
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -78,9 +87,8 @@ class _LineParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self._end_line()
-            open_block = self._current.block.tag
-            if tag != "br" and (open_block == "p" or open_block == tag and tag in _ENDED_BY_SIBLING):
-                self._close(open_block)
+            while tag != "br" and self._current.block.tag in ("p", *_CLOSES.get(tag, ())):
+                self._close(self._current.block.tag)
         elif tag == "a":
             self._close(tag)
         self._n_tags += 1
@@ -120,18 +128,19 @@ class _LineParser(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._current
-        element = Element(tag, parent, " ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
-        is_story = tag in ("article", "main") or attributes.get("role") == "main"
-        element.block = element if tag in _BLOCKS else parent.block
-        element.story = element if is_story else parent.story
-        element.has_headline = tag in ("h1", "main")
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
-        element.unseen = parent.unseen or hidden or tag in _UNSEEN
-
-        marks = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(element.name))) | _FURNITURE_TAGS & {tag}
-        if parent.story and parent.story.tag == "article":
-            # Within an article, a header holds its headline, and another article is a reader's comment.
-            marks = marks - {"header"} | {tag} & {"article"}
+        element = Element(tag, parent, block=parent.block, story=parent.story, unseen=parent.unseen or tag in _UNSEEN)
+        marks = {tag} if tag in _FURNITURE_TAGS else set()
+        if not _TELLING_ATTRIBUTES.isdisjoint(attributes):
+            element.name = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+            element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            marks |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(element.name)))
+        if tag in _BLOCKS:
+            element.block, element.has_headline = element, tag in ("h1", "main")
+            if tag in ("article", "main") or attributes.get("role") == "main":
+                element.story = element
+            if parent.story and parent.story.tag == "article":
+                # Within an article, a header holds its headline, and another article is a reader's comment.
+                marks = marks - {"header"} | {tag} & {"article"}
         element.furniture = bool(marks)
         self._elements.append(element)
         self._open_tags[tag] += 1
