@@ -118,7 +118,7 @@ def _round_up_the_tree(undecided: DataFrame, n_nodes: int, fan_in: int, seed: in
     while n_nodes:
         chance = {use: uniform(F.lit(f"{seed} {len(decided)} {use}"), F.col("identity")) for use in ("turn", "draw")}
         drawn = undecided.withColumns(chance)
-        traded = materialize(drawn.groupBy("source", "node").applyInArrow(_trade_fractions, drawn.schema).drop(*chance))
+        traded = materialize(drawn.groupBy("source", "node").applyInArrow(trade_fractions, drawn.schema).drop(*chance))
         decided.append(traded.where("copies = floor(copies)"))
         undecided = traded.where("copies != floor(copies)").withColumn("node", F.expr(f"node div {fan_in}"))
         n_nodes = 0 if n_nodes == 1 else -(-n_nodes // fan_in)
@@ -126,7 +126,7 @@ def _round_up_the_tree(undecided: DataFrame, n_nodes: int, fan_in: int, seed: in
     return reduce(DataFrame.unionByName, decided, undecided.withColumn("copies", F.round("copies")))
 
 
-def _trade_fractions(node: pa.Table) -> pa.Table:
+def trade_fractions(node: pa.Table) -> pa.Table:
     """One node's documents with all `copies` whole but one. Long ones go first, so the one left tends to be short."""
     node = node.sort_by([("size", "descending"), ("turn", "ascending")])
     sizes, draws, copies = (node[name].to_pylist() for name in ("size", "draw", "copies"))

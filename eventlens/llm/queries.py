@@ -22,6 +22,18 @@ SOURCE_WEIGHTS = repeating_weights([1, 2, 3])
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
+# `exact_copies` in DuckDB SQL, as a cross-check.
+EXACT_COPIES_SQL = r"""
+WITH hashed AS (
+    SELECT doc_id, length(coalesce(text, '')) AS length,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY length DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size, doc_id = keep_id AS kept, text_sha256
+FROM hashed
+"""
+
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model that the folder's labelled documents teach, without the fifth that is held out to measure it."""
