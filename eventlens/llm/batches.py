@@ -1,15 +1,17 @@
 """Running small Python helpers over Arrow batches of texts, with bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def for_each(values: Column, function: Callable, result_type: pa.DataType) -> Column:
@@ -18,13 +20,17 @@ def for_each(values: Column, function: Callable, result_type: pa.DataType) -> Co
     def apply(batch: pa.Array) -> pa.Array:
         return pa.array([function(value.as_py()) for value in batch], result_type)
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result_type))(values)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose column `text` has a few megabytes, plus the rest of the last text."""
-    for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
-        _, starts = np.unique((np.cumsum(lengths) - lengths) // _SLICE_BYTES, return_index=True)
-        for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
-            yield batch.slice(start, length)
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` over batches of a few megabytes."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """A batch exists several times over outside the heap, so Spark's 64 MB add up. A size that was chosen stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

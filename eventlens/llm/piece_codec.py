@@ -1,7 +1,6 @@
 """SentencePiece encoding, by the table of prefixes in `prefix_table`, and decoding."""
 
 import re
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from eventlens.llm.batches import text_slices
+from eventlens.llm.batches import Batches, map_batches
 from eventlens.llm.corpus import valid_text_of
 from eventlens.llm.piece_model import PieceModel, flat_bytes
 from eventlens.llm.prefix_table import PrefixEncoder
@@ -30,9 +29,9 @@ def encode_texts(
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), valid_text_of(text_col).alias("text"))
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         encoder = decoder = None
-        for batch in text_slices(batches):
+        for batch in batches:
             encoder, decoder = encoder or PrefixEncoder(model), decoder or _Decoder(model)
             distinct, codes, bounds = model.pre_tokenize(batch["text"])
             in_order = encoder.encode(distinct).take(codes)
@@ -41,7 +40,7 @@ def encode_texts(
             yield encoded.append_column("decoded", decoder.decode(ids)) if round_trip else encoded
 
     fields = [texts.schema["doc_id"], _IDS, _DECODED] if round_trip else [texts.schema["doc_id"], _IDS]
-    return texts.mapInArrow(encode, StructType(fields))
+    return map_batches(texts, encode, StructType(fields))
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -52,12 +51,12 @@ def decode_ids(encoded: DataFrame, model: PieceModel, id_col: str = "doc_id", id
     """
     rows = encoded.select(F.col(id_col).alias("doc_id"), F.coalesce(ids_col, F.array()).alias("ids"))
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         decoder = _Decoder(model)
         for batch in batches:
             yield batch.select(["doc_id"]).append_column("decoded", decoder.decode(batch["ids"]))
 
-    return rows.mapInArrow(decode, StructType([rows.schema["doc_id"], _DECODED]))
+    return map_batches(rows, decode, StructType([rows.schema["doc_id"], _DECODED]))
 
 
 class _Decoder:

@@ -28,7 +28,8 @@ class PrefixEncoder:
         self._build_automaton()
         self._history = lru_cache(len(model.pieces))(self._merge_history)
         self._stay_apart = lru_cache(1 << 16)(self._test_pair)
-        self._memo_pairs, self._memo_answers = np.full(_MEMO_SLOTS, -1), np.zeros(_MEMO_SLOTS, bool)
+        pair_type = np.min_scalar_type(-(len(model.pieces) ** 2))
+        self._memo_pairs, self._memo_answers = np.full(_MEMO_SLOTS, -1, pair_type), np.zeros(_MEMO_SLOTS, bool)
 
     def encode(self, pre_tokens: pa.BinaryArray) -> pa.ListArray:
         """The ids of each pre-token."""

@@ -9,7 +9,6 @@ within a shelf. A fingerprint is cut into radius + 1 bands and shelved once by t
 the radius agree in a whole band, so they share a shelf, and no link is lost.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import for_each
+from eventlens.llm.batches import Batches, for_each, map_batches
 from eventlens.llm.components import connected_components
 from eventlens.llm.corpus import identity, text_of
 from eventlens.llm.survivors import keep_survivors
@@ -90,7 +89,7 @@ def near_links(fingerprints: DataFrame, radius: int, tile_size: int = 4096, shel
     `tile_size` and `shelf_size` are the usual numbers of fingerprints in each. They change only the cost.
     """
     pairs = tile_pairs(fingerprints, radius, tile_size, shelf_size)
-    return pairs.mapInArrow(partial(_link_tiles, radius=radius), "a bigint, b bigint")
+    return map_batches(pairs, partial(_link_tiles, radius=radius), "a bigint, b bigint")
 
 
 def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int, shelf_size: int) -> DataFrame:
@@ -126,7 +125,7 @@ def _shelves(fingerprint: Column, radius: int, n_wanted: int) -> Column:
     return F.array(*(bits * n_bands + band for band, bits in enumerate(bands)))
 
 
-def _link_tiles(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+def _link_tiles(batches: Batches, radius: int) -> Batches:
     for batch in batches:
         for left, right in zip(batch["left"], batch["right"], strict=True):
             a, b = _spanning_links(*_close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius))

@@ -5,7 +5,7 @@ frequencies are as skewed as keys can be, so that join has two halves. The commo
 joined where the texts are read. Only the rest, among which no key is hot, are shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.llm.batches import text_slices
+from eventlens.llm.batches import Batches, map_batches
 from eventlens.llm.corpus import text_of, valid_text_of
 from eventlens.llm.piece_model import PieceModel, PreTokens
 from eventlens.llm.prefix_table import PrefixEncoder
@@ -54,14 +54,14 @@ def count_tokens(
 def _common_pre_tokens(texts: DataFrame, model: PieceModel, limit: int) -> DataFrame:
     """Up to `limit` short pre-tokens that most often repeat within a slice of the corpus."""
 
-    def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def nominate(batches: Batches) -> Batches:
+        for batch in batches:
             distinct, codes, _ = model.pre_tokenize(batch["text"])
             counts = np.bincount(codes)
             eligible = (counts > 1) & (pc.binary_length(distinct).to_numpy() <= _MAX_COMMON_BYTES)
             yield pa.record_batch({"pre_token": distinct, "n": counts}).filter(eligible)
 
-    nominated = texts.select("text").mapInArrow(nominate, "pre_token binary, n bigint")
+    nominated = map_batches(texts.select("text"), nominate, "pre_token binary, n bigint")
     counts = materialize(nominated.groupBy("pre_token").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     # At most 64 times `limit` rows can have this share, which bounds the task that picks the top ones.
@@ -84,12 +84,12 @@ def _frequencies(texts: DataFrame, model: PieceModel, common: pa.Table) -> DataF
     """Replace each text by the tokens in its `common` pre-tokens and the frequencies of its other ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def tally(batches: Batches) -> Batches:
+        for batch in batches:
             common_tokens, rare = _tally(model.pre_tokenize(batch["text"]), shared.value)
             yield batch.drop_columns("text").append_column("common_tokens", common_tokens).append_column("rare", rare)
 
-    return texts.mapInArrow(tally, StructType([*texts.drop("text").schema, *StructType.fromDDL(_FREQUENCIES)]))
+    return map_batches(texts, tally, StructType([*texts.drop("text").schema, *StructType.fromDDL(_FREQUENCIES)]))
 
 
 def _tally(pre_tokens: PreTokens, common: pa.Table) -> tuple[pa.Array, pa.ListArray]:
