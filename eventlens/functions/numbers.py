@@ -1,9 +1,13 @@
 """Rounding and averaging whose results do not depend on row order or partitioning."""
 
-from eventlens.functions.sql import Sql
+from eventlens.functions.sql import Sql, literal
 
-# Beyond this many digits after the rounding place, a double holds binary noise, not data.
-_GUARD_DIGITS = 9
+# The binary noise that a result may carry: some thirty roundings relative to itself, as in a moving average, plus
+# a floor for what a small percentage inherits from the two prices that it compares.
+_RELATIVE_NOISE = 2.0**-48
+_NOISE_FLOOR = 2.0**-44
+# Units are summed in two parts, above and below this, so that wild values leave the sums exact too.
+_UNIT_SPLIT = 2.0**26
 
 
 def finite(value: Sql) -> Sql:
@@ -14,12 +18,15 @@ def finite(value: Sql) -> Sql:
 def round_half_even(value: Sql, digits: int) -> Sql:
     """Round to `digits` decimals, sending decimal ties to the even digit.
 
-    A result such as 10.004999999999999, which is 10.005 but for binary noise, counts as a tie. Ordinary values
-    take plain arithmetic; only those too large to hold the guard digits pay for the decimal conversion of `bround`.
+    A result such as 10.004999999999999, which is 10.005 but for binary noise, counts as a tie: at any magnitude, the
+    nearest even digit wins if it is half a unit away but for that noise.
     """
-    guarded = digits + _GUARD_DIGITS
-    units = f"rint(({value}) * 1e{guarded}) / 1e{_GUARD_DIGITS}"
-    return f"if(abs({value}) < 4e{15 - guarded}, {from_units(units, digits)}, bround({value}, {digits}))"
+    units = f"(({value}) * 1e{digits})"
+    even = f"2 * rint({units} / 2)"
+    reach = f"abs({units}) * {literal(_RELATIVE_NOISE)} + {literal(0.5 + _NOISE_FLOOR * 10**digits)}"
+    rounded = from_units(f"if(abs({units} - {even}) <= {reach}, {even}, {units})", digits)
+    # From 2**52 on a double has no decimals to round, and its units could overflow.
+    return f"if(abs({value}) < {literal(2.0**52)}, {rounded}, {value})"
 
 
 def to_units(value: Sql, digits: int) -> Sql:
@@ -39,7 +46,10 @@ def from_units(units: Sql, digits: int) -> Sql:
 def exact_mean(value: Sql, digits: int, rounded_to: int | None = None) -> Sql:
     """Aggregate: the mean of values that have `digits` decimals, rounded half to even as on paper."""
     rounded_to = digits if rounded_to is None else rounded_to
-    return from_units(f"avg({to_units(value, digits)}) / 1e{digits - rounded_to}", rounded_to)
+    units = to_units(value, digits)
+    upper = f"rint({units} / {literal(_UNIT_SPLIT)}) * {literal(_UNIT_SPLIT)}"
+    mean = f"try_divide(sum({upper}) + sum({units} - {upper}), count({value}))"
+    return from_units(f"{mean} / 1e{digits - rounded_to}", rounded_to)
 
 
 def percent_change(new: Sql, old: Sql) -> Sql:

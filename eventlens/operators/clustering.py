@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Row
 
 from eventlens.functions.numbers import finite, to_units
 from eventlens.functions.sql import Sql, columns, literal, literals
+from eventlens.operators.running import number_rows
 from eventlens.sources.scratch import materialize
 
-_SEED_CANDIDATES = 1_000
 _MAX_PASSES = 300
 
 # A change in return (x) and a change in volatility (y), in units of 0.0001 percentage points.
@@ -45,11 +45,12 @@ def reaction_clusters(metrics: DataFrame, groups: int = 5, settled_pct: float =
 
 
 def _seeds(stocks: DataFrame, groups: int) -> list[Point]:
-    """Distinct points spread evenly over the shifts, from a fixed-size sample that is chosen by hash."""
-    sample = stocks.select("x", "y").distinct().orderBy(*columns("xxhash64(x, y)", "x", "y")).take(_SEED_CANDIDATES)
-    points = sorted(map(tuple, sample)) or [(0.0, 0.0)]
-    count = min(groups, len(points))
-    return [points[(2 * place + 1) * len(points) // (2 * count)] for place in range(count)]
+    """Points at even steps through all distinct ones, in the order of their shifts."""
+    points = number_rows(stocks.select("x", "y").distinct(), "place", ["x", "y"])
+    total = points.count()
+    count = min(groups, total)
+    places = literals((2 * group + 1) * total // (2 * count) + 1 for group in range(count))
+    return sorted(map(tuple, points.where(f"place IN ({places})").select("x", "y").collect())) or [(0.0, 0.0)]
 
 
 def _settle(

@@ -1,9 +1,6 @@
-WITH bars AS (SELECT symbol, date FROM silver_daily),
-sessions AS (SELECT date FROM bars GROUP BY date QUALIFY count(*) * 10 >= max(count(*)) OVER ()),
-steps AS (
-    SELECT symbol, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS last_before, date AS first_after
-    FROM bars SEMI JOIN sessions USING (date)
-)
-SELECT symbol, last_before, first_after, count(*)::INT AS missing_sessions
+WITH bars AS (SELECT symbol, date FROM silver_daily WHERE isodow(date) <= 5),
+sessions AS (SELECT date, count(*) * 100 / max(count(*)) OVER () AS turnout FROM bars GROUP BY date),
+steps AS (SELECT symbol, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS last_before, date AS first_after FROM bars)
+SELECT symbol, last_before, first_after, count(*)::INT AS missing_sessions, avg(turnout) AS turnout_pct
 FROM steps JOIN sessions ON date > last_before AND date < first_after
 GROUP BY ALL

@@ -35,23 +35,29 @@ def refresh_outcomes(stale: DataFrame, responses: DataFrame) -> DataFrame:
     return traced.selectExpr("symbol", "reason", "coalesce(count, 0) AS answers", f"{outcome} AS outcome")
 
 
-def history_gaps(bars: DataFrame, min_turnout_pct: float = 10) -> DataFrame:
+def history_gaps(bars: DataFrame) -> DataFrame:
     """Every run of sessions that a symbol lacks between two of its bars. Its next return spans the whole run.
 
-    A session is a day with at least `min_turnout_pct` of the busiest day's bars, which rules out stray weekends.
+    A session is a weekday on which any symbol has a bar, so that even an outage of nearly all of them shows.
+    `turnout_pct` sets the bars of the missing sessions against the busiest one's: near 0, it may be a holiday.
     """
-    days = bars.groupBy("date").count().selectExpr("*", "max(count) OVER () AS busiest")
-    open_days = days.where(f"count * 100 >= busiest * {literal(min_turnout_pct)}")
-    # At most one row per calendar day, however many symbols there are.
-    sessions = F.broadcast(open_days.selectExpr("date", "row_number() OVER (ORDER BY date) AS session"))
+    days = bars.groupBy("date").count().where("weekday(date) < 5")
+    sessions = days.selectExpr(
+        "*",
+        "row_number() OVER (ORDER BY date) AS session",
+        "sum(count) OVER (ORDER BY date) AS bars_so_far",
+        "max(count) OVER () AS busiest",
+    )
     by_date = "OVER (PARTITION BY symbol ORDER BY date)"
-    steps = bars.join(sessions, "date").selectExpr(
+    # At most one row per calendar day is broadcast, however many symbols there are.
+    steps = bars.join(F.broadcast(sessions), "date").selectExpr(
         "symbol",
         f"lag(date) {by_date} AS last_before",
         "date AS first_after",
         f"session - lag(session) {by_date} - 1 AS missing_sessions",
+        f"(bars_so_far - count - lag(bars_so_far) {by_date}) * 100 / busiest AS turnout_pct",
     )
-    return steps.where("missing_sessions > 0")
+    return steps.where("missing_sessions > 0").withColumn("turnout_pct", F.expr("turnout_pct / missing_sessions"))
 
 
 def alias_candidates(members: DataFrame, sectors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

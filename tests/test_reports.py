@@ -125,7 +125,14 @@ def test_gaps_count_market_sessions_not_days(spark):
     bars = [(f"S{n}", day) for n in range(20) for day in sessions]
     bars += [("HALTED", day) for day in (sessions[1], date(2026, 1, 10), sessions[4])]
     gaps = inputs.history_gaps(frame(spark, "symbol string, date date", bars))
-    assert values(gaps, *gaps.columns) == [("HALTED", sessions[1], sessions[4], 2)]
+    assert values(gaps, *gaps.columns) == [("HALTED", sessions[1], sessions[4], 2, 2000 / 21)]
+
+
+def test_an_outage_of_nearly_all_symbols_is_a_gap_in_each(spark):
+    week = [date(2026, 1, day) for day in (6, 7, 8)]
+    bars = [(f"S{n}", day) for n in range(100) for day in week if day != week[1] or n < 5]
+    gaps = inputs.history_gaps(frame(spark, "symbol string, date date", bars))
+    assert values(gaps, "missing_sessions", "turnout_pct") == [(1, 5.0)] * 95
 
 
 def test_the_load_preview_counts_closes_that_a_null_would_erase(spark):

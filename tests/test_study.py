@@ -58,6 +58,19 @@ def test_sector_and_industry_come_from_one_source(spark):
     }
 
 
+@pytest.mark.parametrize("level", [1, 5_000, 20_000, 50_000, 700_000])
+def test_ties_go_to_the_even_digit_at_any_price(spark, level):
+    generator = random.Random(level)
+    closes = {f"S{n:02d}": [level + Fraction(generator.randrange(900), 100) for _ in range(60)] for n in range(60)}
+    closes["UP"] = [Fraction(128, 100), Fraction(643, 100)] * 30
+    averaged = daily(spark, bars_of(closes, days_before_event=21)).where("moving_avg_30d IS NOT NULL")
+    assert values(averaged, "daily_return_pct", "moving_avg_30d", order=["symbol", "date"]) == [
+        (float(round((own[day] / own[day - 1] - 1) * 100, 4)), float(round(sum(own[day - 29 : day + 1]) / 30, 2)))
+        for own in closes.values()
+        for day in range(29, 60)
+    ]
+
+
 def test_figures_agree_with_exact_arithmetic_on_prices_full_of_ties(spark):
     generator = random.Random(5)
     prices = [Fraction(cents, 100) for cents in (3200, 3201, 3203, 3125, 2560, 3215, 3333, 6400)]
