@@ -1,38 +1,57 @@
 """Strict reading of JSON that comes from outside.
 
 `from_json` on its own is forgiving: it takes single quotes, ignores trailing text, reads on past syntax errors
-and turns numbers into strings. Here a document is parsed with `variant` leaves, and each leaf is then checked
-for its type, so that one wrongly typed value costs only itself.
+and turns numbers into strings. Here every string of a document first gets a mark, and leaves are read as text,
+which never fails. The mark then tells a string from any other value, so a wrongly typed leaf costs only itself.
 """
 
-from eventlens.functions.sql import Sql, let
+import re
+import secrets
+
+from eventlens.functions.sql import Sql, let, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_MARK = "_"
+# A string after its opening quote. One that is cut off matches too, so that no text is scanned twice.
+_STRING = literal(r'"((?:[^"\\]++|\\.)*+"?)')
+# A key that no document can know.
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 
 def parse_object(text: Sql, fields: str) -> Sql:
-    """A struct of the declared `fields` if `text` is exactly one valid JSON object that fits them; else null.
+    """A struct of the `fields` if `text` is exactly one valid JSON object whose lists and objects fit them; else null.
 
-    The text is parsed as the first element of a list that ends in a marker. The parser reaches the marker,
-    in second place, only if the text neither stops short nor runs on.
+    Fields are written `name: type`, with `string` for every leaf. The text is parsed as the middle of a list
+    of three. The parser finds a seal on either side of it only if the text neither stops short nor runs on.
     """
-    wrapped = f"""concat('{{"pair":[', {text}, ',{{"end_marker":true}}]}}')"""
-    parsed = f"from_json({wrapped}, 'pair array<struct<{fields}, end_marker: boolean>>, broken string', {_STRICT})"
-    whole = "parsed.broken IS NULL AND size(parsed.pair) = 2 AND parsed.pair[1].end_marker"
-    return let("parsed", parsed, f"if({whole}, parsed.pair[0], NULL)")
+    marked, seal = f"""regexp_replace({text}, {_STRING}, '"{_MARK}$1')""", f'{{"{_SEAL}":true}}'
+    wrapped = f"""concat('{{"sealed":[{seal},', {marked}, ',{seal}]}}')"""
+    schema = f"sealed array<struct<{_marked(fields)}, {_SEAL}: boolean>>, broken string"
+    whole = f"parsed.broken IS NULL AND parsed.sealed.{_SEAL} = array(true, NULL, true)"
+    document = f"cast(parsed.sealed[1] AS struct<{fields}, seal: boolean>)"
+    return let("parsed", f"from_json({wrapped}, '{schema}', {_STRICT})", f"if({whole}, {document}, NULL)")
+
+
+def json_object(leaf: Sql, fields: str) -> Sql:
+    """A struct of the `fields` of a leaf that is a JSON object; else null."""
+    return f"if({leaf} LIKE '{{%', cast(from_json({leaf}, 'struct<{_marked(fields)}>') AS struct<{fields}>), NULL)"
+
+
+def json_string(leaf: Sql) -> Sql:
+    """A leaf's text if it is a JSON string; else null."""
+    return f"if(startswith({leaf}, '{_MARK}'), substr({leaf}, 2), NULL)"
 
 
-def json_string(value: Sql) -> Sql:
-    """A variant's text if it is a JSON string; else null."""
-    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
+def json_integer(leaf: Sql) -> Sql:
+    """A leaf's value if it is a JSON integer that fits 64 bits; else null."""
+    return f"try_cast({leaf} AS bigint)"
 
 
-def json_integer(value: Sql) -> Sql:
-    """A variant's value if it is a JSON integer that fits 64 bits; else null."""
-    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
+def json_number(leaf: Sql) -> Sql:
+    """A leaf's value if it is a JSON number; else null."""
+    return f"try_cast({leaf} AS double)"
 
 
-def json_number(value: Sql) -> Sql:
-    """A variant's value if it is a JSON number; else null."""
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"if({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), try_cast({value} AS double), NULL)"
+def _marked(fields: str) -> str:
+    """Keys are strings, and get the mark like any other."""
+    return re.sub(r"\w+:", rf"{_MARK}\g<0>", fields)

@@ -9,7 +9,7 @@ from eventlens.operators.picking import keep_last
 from eventlens.settings import DEFAULTS, Settings
 
 # The keys of the provider's answer that a profile is made of.
-_ANSWER = "longName: variant, sector: variant, industry: variant, marketCap: variant, longBusinessSummary: variant"
+_ANSWER = "longName: string, sector: string, industry: string, marketCap: string, longBusinessSummary: string"
 
 
 def stale_profiles(members: DataFrame, profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.json_values import json_number, json_string, parse_object
+from eventlens.functions.json_values import json_number, json_object, json_string, parse_object
 from eventlens.functions.numbers import finite
 from eventlens.functions.sql import Sql, computed_once, let, with_columns
 from eventlens.functions.times import parse_time
@@ -13,7 +13,7 @@ from eventlens.operators.sectors import with_sector, with_sector_label
 ACCEPTED = "accepted"
 
 # A feed frame lists its trades under `data`, each with the keys s (symbol), p (price) and v (size).
-_TRADE = "struct<s: variant, p: variant, v: variant>"
+_TRADE = "s: string, p: string, v: string"
 _MESSAGE = "symbol string, price double, volume double, timestamp string"
 
 
@@ -35,15 +35,13 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
 def _listed_trades() -> Sql:
     """The list in the `payload` of a trade frame, with null for each element that is not an object."""
 
-    def read_as(element_type: str, payload: Sql = "payload") -> Sql:
-        frame = parse_object(payload, f"type: string, data: array<{element_type}>")
-        return let("frame", frame, "if(frame.type = 'trade', frame.data, NULL)")
+    def read_as(element_type: str) -> Sql:
+        frame = parse_object("payload", f"type: string, data: array<{element_type}>")
+        return let("frame", frame, f"if({json_string('frame.type')} = 'trade', frame.data, NULL)")
 
-    # One stray element voids the typed reading, so such a list is read again as texts. There a string could pose
-    # as an object, but only through escaped quotes: once escapes are blanked out, no string holds a quote.
-    blanked = read_as("string", r"regexp_replace(payload, r'\\.', '_')")
-    if_object = f"""if(blanked LIKE '{{%"%', from_json(text, '{_TRADE}'), NULL)"""
-    return f"coalesce({read_as(_TRADE)}, zip_with({read_as('string')}, {blanked}, (text, blanked) -> {if_object}))"
+    # One stray element voids the reading as objects, so such a list is read again as leaves.
+    one_by_one = f"transform({read_as('string')}, element -> {json_object('element', _TRADE)})"
+    return f"coalesce({read_as(f'struct<{_TRADE}>')}, {one_by_one})"
 
 
 def published_trades(trades: DataFrame, passed: DataFrame) -> DataFrame:

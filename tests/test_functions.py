@@ -3,10 +3,12 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 
 from eventlens.functions import json_values, labels, numbers, text, times
+from eventlens.functions.binomial import critical_count
 from eventlens.functions.sql import columns, literal
 from eventlens.settings import DEFAULTS, Settings
 from tests.support import INF, NAN, by_key, frame, records, session_with, utc, values
@@ -55,6 +57,28 @@ def test_rounding_agrees_with_decimal_arithmetic(apply, digits):
     assert rounded == [float(round(value, digits)) for value in written]
 
 
+@pytest.mark.parametrize("order", [(1e13, 0.0003, -1e13), (1e13, -1e13, 0.0003)])
+def test_means_stay_exact_beside_wild_values(spark, order):
+    rows = frame(spark, "x double", [[value] for value in order]).coalesce(1)
+    assert rows.selectExpr(numbers.exact_mean("x", 4)).first()[0] == 0.0001
+
+
+@pytest.mark.parametrize(("chance", "level"), [(Fraction(1, 2), Fraction(1, 40)), (Fraction(1, 20), Fraction(1, 2480))])
+def test_critical_counts_agree_with_exact_fractions(check, chance, level):
+    def critical(n: int) -> int:
+        hits, misses = chance.numerator, chance.denominator - chance.numerator
+        tails = accumulate(math.comb(n, k) * hits**k * misses ** (n - k) for k in range(n + 1))
+        return sum(tail <= level * chance.denominator**n for tail in tails) - 1
+
+    cases = {n: critical(n) for n in [*range(160), 999, 1_500]}
+    check(critical_count("x", float(chance), literal(float(level))), "bigint", cases)
+
+
+def test_critical_counts_of_huge_samples_near_the_normal_limit(apply):
+    (count,) = apply(critical_count("x", 0.5, "0.025D"), "bigint", [4_000_000_000])
+    assert count == math.floor(2e9 - 1.959964 * 1e9**0.5 - 0.5)
+
+
 def test_rounding_of_odd_values(apply):
     huge, missing, tiny, noisy = apply(numbers.round_half_even("x", 2), "double", [1e308, None, -0.001, 10.005 + 2e-15])
     assert (huge, missing, noisy) == (1e308, None, 10.0)
@@ -132,7 +156,9 @@ def test_only_one_complete_object_is_a_document(check):
     whole = ["{}", ' {"a": 1}\n', '{"other": {"b": 1, "b": 2}}']
     broken = [None, "", "null", "[]", "[{}]", "7", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}"]
     broken += ['{"a": NaN}', '{"a": 1,}', '{"a": 1, "other": [1,}', '{"a": [1{]}']
-    is_document = f"{json_values.parse_object('x', 'a: variant')} IS NOT NULL"
+    whole += ['{"a": {"b": 1, "b": 2}}', '{"end_marker": "x", "sealed": 1, "seal": [], "broken": "x"}']
+    broken += ['{},{"end_marker":true}]} junk', '{}],"sealed":[{}', '{},{"seal":true}]}', '{"a": "\\"}']
+    is_document = f"{json_values.parse_object('x', 'a: string')} IS NOT NULL"
     check(is_document, "string", dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
 
 
@@ -146,7 +172,8 @@ def test_only_one_complete_object_is_a_document(check):
 )
 def test_json_values_must_have_the_right_type(check, reader, readable):
     written = ['"12"', '"\\u00e9 "', "12", "12.0", "1e2", str(2**63 - 1), str(2**63), "true", "null", "[12]", '{"a":1}']
-    check(reader("parse_json(x)"), "string", dict.fromkeys(written) | readable)
+    document = json_values.parse_object("""concat('{"leaf":', x, '}')""", "leaf: string")
+    check(reader(f"{document}.leaf"), "string", dict.fromkeys(written) | readable)
 
 
 def test_impact_label_edges(check):

@@ -7,6 +7,7 @@ import re
 from datetime import UTC, date, datetime
 
 from eventlens.functions.times import parse_day, parse_time
+from eventlens.operators.profiles import answered_profiles
 from eventlens.operators.ticks import flatten_frames
 from tests.support import frame, values
 
@@ -52,7 +53,8 @@ def test_frames(spark):
     payloads = []
     for _ in range(30_000):
         listed = ",".join(generator.choices(ELEMENTS * 2 + NON_OBJECTS + REPEATED_KEYS, k=3))
-        members = generator.sample(['"type":"trade"', f'"data":[{listed}]', '"more":[{"type":"ping","s":"X"}]'], 3)
+        extra = generator.choice(['"more":[{"type":"ping","s":"X"}]', '"end_marker":"x"'])
+        members = generator.sample(['"type":"trade"', f'"data":[{listed}]', extra], 3)
         payloads.append(damaged(generator, f"{{{','.join(members)}}}", '{}[],:" 0.e-\\\n'))
     trades = flatten_frames(frame(spark, "trade_frames", [(seq, None, text) for seq, text in enumerate(payloads)]))
     found = set(values(trades, "seq", "pos", "symbol", "price", "volume"))
@@ -61,6 +63,33 @@ def test_frames(spark):
     assert sorted({payloads[seq] for seq, *_ in found ^ wanted}, key=len)[:5] == []
 
 
+def test_profile_answers(spark):
+    def profile_in(body: str) -> list[tuple]:
+        try:
+            answer = json.loads(body)
+        except ValueError:
+            return []
+        if not isinstance(answer, dict):
+            return []
+        sector, cap = answer.get("sector"), answer.get("marketCap")
+        return [(sector if type(sector) is str else None, cap if type(cap) is int and abs(cap) < 2**63 else None)]
+
+    generator = random.Random(3)
+    leaves = ['"E"', '"12"', '""', '"_a\\"b\\\\"', "12", "-0", "1.0", "1e3", str(2**64), "true", "null", "[1]", "{}"]
+    leaves += ['{"raw":1,"raw":2}', '{"a":{"r":1,"r":2},"sector":"inner"}']
+    bodies = []
+    for _ in range(20_000):
+        keys = generator.choices(["sector", "marketCap", "Sector", "end_marker"], k=3)
+        members = ",".join(f'"{key}":{generator.choice(leaves)}' for key in keys)
+        bodies.append(damaged(generator, f"{{{members}}}", '{}[],:" 0.e-\\\n'))
+    bodies.append(json.dumps({"sector": '"\\é' * 20_000}))
+    responses = frame(spark, "profile_responses", [(seq, str(seq), None, body) for seq, body in enumerate(bodies)])
+    found = set(values(answered_profiles(responses, responses), "symbol", "sector", "market_cap"))
+    wanted = {(str(seq), *profile) for seq, body in enumerate(bodies) for profile in profile_in(body)}
+    assert len(wanted) > 5_000
+    assert sorted({bodies[int(seq)] for seq, *_ in found ^ wanted}, key=len)[:5] == []
+
+
 def test_dates_and_times(spark):
     def strictly(kind: type, shape: str, text: str, **zone: object) -> date | None:
         try:
