@@ -8,21 +8,33 @@ from eventlens.operators.messages import usable_requests
 from eventlens.operators.running import running_max
 from eventlens.operators.scoring import raised_alerts
 from eventlens.operators.spacing import space_out
-from eventlens.operators.ticks import flatten_frames, published_trades
+from eventlens.operators.ticks import flatten_frames
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.scratch import materialize
 
 
 def throttle_losses(frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per symbol, the trades and the volume of a recorded feed that the throttle publishes and drops."""
-    trades = materialize(flatten_frames(frames.distinct()))
-    published = published_trades(trades, space_out(trades, ["symbol"], "received_at", settings.throttle))
-    judged = trades.join(published.selectExpr("seq", "pos", "received_at AS published_at"), ["seq", "pos"], "left")
+    # Repeated frames go by their `seq`, and that one shuffle also serves to condense each frame's trades by symbol.
+    trades = flatten_frames(frames.dropDuplicates(["seq"]))
+    offers = materialize(
+        trades.selectExpr("*", "pos = min(pos) OVER (PARTITION BY seq, symbol) AS is_first")
+        .groupBy("seq", "symbol", "received_at")
+        .agg(
+            *columns(
+                "count(*) AS trades",
+                "sum(volume) FILTER (WHERE is_first) AS first_volume",
+                "coalesce(sum(volume) FILTER (WHERE NOT is_first), 0) AS other_volume",
+            )
+        )
+    )
+    passed = space_out(offers, ["symbol"], "received_at", settings.throttle)
+    judged = offers.join(passed.withColumnRenamed("received_at", "published_at"), ["symbol", "seq"], "left")
     totals = columns(
         "count(published_at) AS published",
-        "count_if(published_at IS NULL) AS dropped",
-        "coalesce(sum(volume) FILTER (WHERE published_at IS NOT NULL), 0) AS published_volume",
-        "coalesce(sum(volume) FILTER (WHERE published_at IS NULL), 0) AS lost_volume",
+        "sum(trades) - count(published_at) AS dropped",
+        "coalesce(sum(first_volume) FILTER (WHERE published_at IS NOT NULL), 0) AS published_volume",
+        "coalesce(sum(first_volume) FILTER (WHERE published_at IS NULL), 0) + sum(other_volume) AS lost_volume",
         "max(published_at) AS last_published_at",
     )
     return judged.groupBy("symbol").agg(*totals)

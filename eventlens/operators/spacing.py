@@ -1,4 +1,4 @@
-"""The rule behind the tick throttle and the alert cooldown, computed without putting a key into one task.
+"""The rule behind the tick throttle and the alert cooldown, computed without putting a key's rows into one task.
 
 Per key, in order of arrival, the first row passes, and afterwards each row whose time is at least `gap`
 after that of the last row that passed. With a gap of 5, seconds 3, 6, 8, 12, 13 pass 3, 8, 13. Every decision
@@ -8,26 +8,26 @@ depends on the one before, so neither `lag` nor a time window gives this answer.
    *leaders*, time order and arrival order agree, so a key can be cut into blocks of time.
 2. The chain of passing rows enters a block at one of its first few leaders, and that entry decides where it
    leaves. Each block works out its *routes*, entry to exit, without knowing which one will be taken.
-3. Following the routes, a small fraction of the rows, tells each block where it really is entered.
-4. Each block walks its own part of the chain.
+3. Routes are to a wider block what leaders are to a narrow one, so step 2 repeats until a key is one block.
+4. Each block, from the widest down, walks its own part of the chain and so tells its parts where they are entered.
 
-Blocks and routes are held as arrays, so their sizes are checked. A key that is too crowded for them is solved
-by pointer doubling instead, which takes several joins but holds nothing in memory. Both ways are exact.
+Blocks are arrays, so the times in each gap are counted first, and the denser they are the narrower the blocks.
+Only a key whose single gaps outgrow an array is solved by pointer doubling, which takes several joins but holds
+nothing in memory. Both ways are exact.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.sql import Sql, columns
+from eventlens.functions.sql import Sql, columns, let
 from eventlens.operators.running import running_max
 from eventlens.sources.scratch import materialize
 
-# How long a key may trade without a pause of a whole gap: about one session.
-_USUAL_STRETCH = timedelta(hours=6.5)
+# The share of the largest allowed array that blocks aim for, so that a burst keeps many tasks busy.
+_USUAL_FILL = 1 / 8
 
 
 def space_out(
@@ -45,114 +45,121 @@ def space_out(
     """
     if gap <= timedelta(0):
         raise ValueError("gap must be positive")
-    # Longer blocks mean fewer routes per stretch; the square root makes the two equally large at worst.
-    gaps_per_block = gaps_per_block or math.ceil(math.sqrt(_USUAL_STRETCH / gap))
     keys, micros = list(keys), gap // timedelta(microseconds=1)
-    instants = rows.groupBy(*keys, *columns(f"unix_micros({time}) AS at")).agg(*columns("min(seq) AS seq"))
-    blocks = materialize(_blocks(instants, keys, micros, micros * gaps_per_block, max_array))
-    layout = _layout(blocks, keys, micros)
-
-    # Every route crosses the block's emptiest gap, so a block has about one route per `gaps_per_block` leaders at most.
-    largest_array = columns(f"greatest(max(size), sum(size) / {gaps_per_block}) AS largest")
-    crowded = layout.groupBy(*keys, "stretch").agg(*largest_array).where(f"largest > {max_array}")
-    if crowded.isEmpty():
-        passed = _by_blocks(blocks, layout, keys, micros, gaps_per_block)
+    instants = materialize(rows.groupBy(*keys, *columns(f"unix_micros({time}) AS at")).agg(*columns("min(seq) AS seq")))
+    gaps = instants.groupBy(*keys, *columns(f"at - pmod(at, {micros}) AS start")).count()
+    too_dense = f"density > {max_array // 2}"
+    per_key = gaps.groupBy(keys).agg(
+        *columns("max(count) AS density", "sum(count) AS size", "min(start) AS first", "max(start) AS last")
+    )
+    census = per_key.selectExpr(
+        f"any({too_dense}) AS overflows",
+        *(f"coalesce(max({name}) FILTER (WHERE NOT {too_dense}), 0) AS {name}" for name in ("density", "size")),
+        "coalesce(min(first), 0) AS origin",
+        f"coalesce((max(last) - min(first)) div {micros}, 0) AS last_gap",
+    ).first()
+
+    def by_blocks(roomy: DataFrame) -> DataFrame:
+        # A block has at most one route more than a gap has leaders, so one fan-in bounds the arrays of all levels.
+        usual_array = int(max_array * _USUAL_FILL)
+        fan_in = max(2, usual_array // (census.density + 1))
+        n_gaps = gaps_per_block or (fan_in if census.size > usual_array else census.last_gap + 1)
+        blocks = _leader_blocks(roomy.withColumn("at", F.col("at") - census.origin), keys, n_gaps * micros)
+        if census.last_gap >= n_gaps:
+            blocks = _without_overtaken(materialize(blocks), keys)
+        taken = _taken(blocks, keys, micros, n_gaps, census.last_gap, fan_in)
+        return taken.selectExpr(*keys, "id AS seq", f"entry + {census.origin} AS at")
+
+    if census.overflows:
+        crowded = materialize(per_key.where(too_dense).select(keys))
+        joined = _by_pointer_doubling(instants.join(crowded, keys, "left_semi"), keys, micros)
+        passed = by_blocks(instants.join(crowded, keys, "left_anti")).unionByName(joined)
     else:
-        crowded = materialize(crowded)
-        roomy = _by_blocks(blocks, layout.join(crowded, keys, "left_anti"), keys, micros, gaps_per_block)
-        passed = roomy.unionByName(_by_pointer_doubling(instants.join(crowded, keys, "left_semi"), keys, micros))
+        passed = by_blocks(instants)
     return passed.selectExpr(*keys, "seq", f"timestamp_micros(at) AS {time}")
 
 
-def _blocks(instants: DataFrame, keys: list[str], gap: int, width: int, max_array: int) -> DataFrame:
-    """One row per key and block with the block's leaders in order; `hop` is the index of the first a gap later.
-
-    Of a block that is too large for an array, only the `size` is taken.
-    """
-    backwards = f"PARTITION BY {', '.join(keys)}, block ORDER BY at DESC"
-    size = f"count(*) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    a_gap_later = f"count(*) OVER ({backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND {gap} PRECEDING)"
+def _leader_blocks(instants: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """One row per key and `block`, whose `items` are the block's own leaders in order, with their `seq` as `id`."""
+    from_here = f"PARTITION BY {', '.join(keys)}, block ORDER BY at DESC ROWS UNBOUNDED PRECEDING"
     leaders = (
-        instants.selectExpr("*", f"at - pmod(at, {width}) AS block")
-        .selectExpr("*", f"min(seq) OVER ({backwards} ROWS UNBOUNDED PRECEDING) AS first_from_here")
+        instants.selectExpr("*", f"at div {width} AS block")
+        .selectExpr("*", f"min(seq) OVER ({from_here}) AS first_from_here")
         .where("seq = first_from_here")
-        .selectExpr("*", f"{size} AS size", f"{a_gap_later} AS a_gap_later")
-    )
-    leader = f"if(size <= {max_array}, struct(at, seq, int(size - a_gap_later) AS hop), NULL)"
-    content = columns(
-        f"sort_array(collect_list({leader})) AS leaders",
-        "count(*) AS size",
-        "min(seq) AS first_seq",
-        "min(at) AS first_at",
-        "max(at) AS last_at",
     )
-    return leaders.groupBy(*keys, "block").agg(*content)
+    return _gathered(leaders.selectExpr(*keys, "block", "at AS entry", "at AS exit", "seq AS id"), keys)
 
 
-def _layout(blocks: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """How each block relates to the later ones of its key.
-
-    `overtaken_at` is the first arrival in any of them; the block's leaders that came after it are not leaders
-    after all. A pause of a whole gap makes the chain forget its past, and so starts an independent `stretch`.
-    """
-    backwards = f"PARTITION BY {', '.join(keys)} ORDER BY block DESC"
-    return blocks.selectExpr(
-        *keys,
-        "block",
-        "size",
-        f"min(first_seq) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overtaken_at",
-        f"lag(first_at) OVER ({backwards}) - last_at >= {gap} AS pause_follows",
-    ).selectExpr("*", f"count_if(pause_follows) OVER ({backwards}) AS stretch")
-
-
-def _by_blocks(blocks: DataFrame, layout: DataFrame, keys: list[str], gap: int, gaps_per_block: int) -> DataFrame:
-    """The `seq` and `at` that pass, for the keys in `layout`."""
-    routes = _routes(blocks.join(layout, [*keys, "block"]), keys, gap, gaps_per_block)
-    return (
-        blocks.join(_routes_taken(routes, keys, gap), [*keys, "block"])
-        .selectExpr(*keys, "filter(leaders, leader -> leader.at BETWEEN opens AND exit) AS on_route")
-        .selectExpr(*keys, f"inline({_chain('on_route', 'at', 'at', gap)})")
-        .drop("hop")
-    )
+def _gathered(items: DataFrame, keys: list[str]) -> DataFrame:
+    return items.groupBy(*keys, "block").agg(*columns("sort_array(collect_list(struct(entry, exit, id))) AS items"))
 
 
-def _routes(blocks: DataFrame, keys: list[str], gap: int, gaps_per_block: int) -> DataFrame:
-    """One row per route through a block: a chain that is ready by the time `entry` ends the block on `exit`."""
-    in_time = "filter(leaders, leader -> overtaken_at IS NULL OR leader.seq <= overtaken_at)"
-    # The wait that a block inherits ends within its first gap, so the entry is a leader in there or the next one.
-    last_entry = f"least(size(filter(leaders.at, at -> at < block + {gap})), size(leaders) - 1)"
-    entry_ends = f"""aggregate(
-        sequence(1, least(size(leaders), {gaps_per_block})),
-        sequence(0, {last_entry}),
-        (places, step) -> transform(places, i -> if(leaders[i].hop < size(leaders), leaders[i].hop, i)))"""
-    # Of neighbouring entries with the same exit, the last stands for all.
-    routes = """array_compact(transform(entry_ends, (chain_end, i) ->
-        CASE WHEN chain_end IS DISTINCT FROM get(entry_ends, i + 1)
-             THEN struct(leaders[i].at AS entry, leaders[chain_end].at AS exit) END))"""
-    place = [*keys, "stretch", "block"]
+def _without_overtaken(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """A block's leaders that arrived after the first row of any later block are not leaders after all."""
+    later = f"PARTITION BY {', '.join(keys)} ORDER BY block DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    layout = blocks.selectExpr(*keys, "block", f"min(items.id[0]) OVER ({later}) AS overtaken_at")
     return (
-        blocks.where("overtaken_at IS NULL OR first_seq <= overtaken_at")
-        .selectExpr(*place, f"{in_time} AS leaders")
-        .selectExpr("*", f"{entry_ends} AS entry_ends")
-        .selectExpr(*place, f"inline({routes})")
+        blocks.join(layout, [*keys, "block"])
+        .where("overtaken_at IS NULL OR items[0].id <= overtaken_at")
+        .selectExpr(*keys, "block", "filter(items, item -> overtaken_at IS NULL OR item.id <= overtaken_at) AS items")
     )
 
 
-def _routes_taken(routes: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """One row per block that the chain visits, with the time at which it `opens` and its `exit`."""
-    previous_exit = f"lag(exit) OVER (PARTITION BY {', '.join(keys)}, stretch ORDER BY block)"
-    return (
-        routes.groupBy(*keys, "stretch")
-        .agg(*columns("sort_array(collect_list(struct(entry, exit, block))) AS routes"))
-        .selectExpr(*keys, "stretch", f"inline({_chain('routes', 'entry', 'exit', gap)})")
-        .selectExpr(*keys, "block", f"coalesce({previous_exit} + {gap}, block) AS opens", "exit")
-    )
-
+def _taken(blocks: DataFrame, keys: list[str], gap: int, n_gaps: int, last_gap: int, fan_in: int) -> DataFrame:
+    """The `id` and `entry` of the items on the chain, and when it was `ready` for each. A block is `n_gaps` wide.
 
-def _chain(items: Sql, start: str, end: str, gap: int) -> Sql:
-    """Of items in time order, the first and then each that `start`s at least `gap` after the last one's `end`."""
-    ready = f"item.{start} >= element_at(chain, -1).{end} + {gap}"
-    return f"aggregate({items}, slice({items}, 1, 1), (chain, item) -> if({ready}, concat(chain, array(item)), chain))"
+    The chain takes the first item whose entry is not before it is ready, and is ready again a gap after its exit.
+    """
+    blocks = blocks.selectExpr("*", f"{_hops(gap)} AS hops")
+    if last_gap < n_gaps:
+        entered = blocks.selectExpr("*", "0L AS ready")
+    else:
+        blocks = materialize(blocks)
+        routes = _routes(f"block * {n_gaps * gap} + {gap}")
+        wider = _gathered(blocks.selectExpr(*keys, f"block div {fan_in} AS block", f"inline({routes})"), keys)
+        visits = _taken(wider, keys, gap, n_gaps * fan_in, last_gap, fan_in)
+        entered = blocks.join(visits.selectExpr(*keys, "id AS block", "ready"), [*keys, "block"])
+    ready = f"if(step = 0, ready, items[path[step - 1]].exit + {gap})"
+    steps = f"transform(path, (i, step) -> struct(items[i].id AS id, items[i].entry AS entry, {ready} AS ready))"
+    first = "size(filter(items.entry, entry -> entry < ready))"
+    return entered.selectExpr(*keys, f"inline({let('path', _path(first), steps)})")
+
+
+def _hops(gap: int) -> Sql:
+    """For each item, the index of the one that the chain takes next, or their number if that is none of them.
+
+    Sorted together with the entries, the n-th ready time has n of its own kind before it, and its hop in entries.
+    Ready times carry their item's index, counted from the end so that they go before equal entries.
+    """
+    ready = f"transform(items, (item, i) -> struct(item.exit + {gap} AS at, i - size(items) AS owner))"
+    times = f"sort_array(concat({ready}, transform(items, item -> struct(item.entry AS at, 0 AS owner))))"
+    placed = f"filter(transform({times}, (t, place) -> struct(t.owner AS owner, place AS place)), t -> t.owner < 0)"
+    return f"sort_array(transform({placed}, (t, n) -> struct(t.owner AS owner, t.place - n AS hop))).hop"
+
+
+def _path(first: Sql) -> Sql:
+    """The indices that `hops` lead along from `first`. Each turn doubles the known path and the reach of a jump."""
+    inside = "i -> i < size(hops)"
+    return f"""aggregate(
+        sequence(0, int(log2(size(hops)))),
+        named_struct('path', filter(array({first}), {inside}), 'jumps', hops),
+        (known, turn) -> if(size(known.path) < shiftleft(1, turn), known, named_struct(
+            'path', concat(known.path, filter(transform(known.path, i -> known.jumps[i]), {inside})),
+            'jumps', transform(known.jumps, i -> coalesce(get(known.jumps, i), i))))).path"""
+
+
+def _routes(end_of_first_gap: Sql) -> Sql:
+    """The block's routes, as items of a wider block: a chain that is ready by `entry` ends this block on `exit`."""
+    ends = """aggregate(
+        sequence(0, int(log2(size(hops)))),
+        transform(hops, (hop, i) -> if(hop < size(hops), hop, i)),
+        (jumps, turn) -> if(forall(jumps, i -> hops[i] = size(hops)), jumps, transform(jumps, i -> jumps[i])))"""
+    # The wait that a block inherits ends within its first gap, so the entry is an item in there or the next one.
+    n_entries = f"size(filter(items.entry, entry -> entry < {end_of_first_gap})) + 1"
+    # Of neighbouring entries with the same exit, the last stands for all.
+    routes = """array_compact(transform(ends, (final, i) -> CASE WHEN final IS DISTINCT FROM get(ends, i + 1)
+        THEN struct(items[i].entry AS entry, items[final].exit AS exit, block AS id) END))"""
+    return let("ends", f"slice({ends}, 1, {n_entries})", routes)
 
 
 def _by_pointer_doubling(instants: DataFrame, keys: list[str], gap: int) -> DataFrame:

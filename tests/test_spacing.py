@@ -70,7 +70,7 @@ def test_any_block_size_gives_the_sequential_answer(spark, gaps_per_block):
     assert values(passed, "key", "seq", "ts") == one_by_one(rows, GAP)
 
 
-@pytest.mark.parametrize("max_array", [0, 100])
+@pytest.mark.parametrize("max_array", [0, 100, 4_000])
 def test_crowded_keys_get_the_sequential_answer_too(spark, max_array):
     many_tasks = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = traffic()
@@ -78,6 +78,17 @@ def test_crowded_keys_get_the_sequential_answer_too(spark, max_array):
     assert values(passed, "key", "seq", "ts") == one_by_one(rows, GAP)
 
 
+@pytest.mark.parametrize(("count", "step_micros"), [(600_000, 100), (400_000, 4_000_000)], ids=["burst", "no pause"])
+def test_one_hot_key_is_spread_over_several_tasks(spark, count, step_micros):
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    many_tasks = session_with(spark, as_if_large)
+    rows = many_tasks.range(count).selectExpr("'A' AS key", "id AS seq", f"timestamp_micros(id * {step_micros}) AS ts")
+    passed = space_out(rows, ["key"], "ts", GAP).selectExpr("seq", "spark_partition_id() AS task")
+    found, tasks = zip(*values(passed, "seq", "task"), strict=True)
+    assert list(found) == list(range(0, count, -(-5_000_000 // step_micros)))
+    assert len(set(tasks)) > 2
+
+
 def test_no_rows(spark):
     assert space_out(frame(spark, SCHEMA), ["key"], "ts", GAP).isEmpty()
 
