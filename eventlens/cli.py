@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 from inspect import signature
@@ -11,16 +11,18 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.operators.scoring import live_baselines
+from eventlens.operators.ticks import latest_ticks
 from eventlens.plans import loading
 from eventlens.plans.building import read_star
 from eventlens.plans.dashboard import refresh_dashboard
-from eventlens.plans.failures import recording_failure
+from eventlens.plans.failures import recording_failure, report_exhausted_tasks
 from eventlens.plans.gate import QualityError
-from eventlens.plans.housekeeping import compact, expire_ticks
+from eventlens.plans.housekeeping import Expiry, compact, expire_ticks
+from eventlens.plans.lookups import chart_points
 from eventlens.plans.nightly import run_nightly, run_setup
 from eventlens.plans.silver import restate_silver
 from eventlens.queries.catalog import QUERIES
+from eventlens.reports.companies import symbol_lookup
 from eventlens.session import build_session
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables, vendors
@@ -86,35 +88,42 @@ class Commands:
 
     def live(self) -> None:
         """Stream the feed through watchlist, throttle, scoring and cooldown into the outbox."""
-        if self.options.kafka:
-            topic = KafkaTopic(self.spark, self.options.kafka, self.options.topic)
+        options = self.options
+        if options.kafka:
+            topic = KafkaTopic(self.spark, options.kafka, options.topic, options.messages_per_batch)
         else:
-            topic = FolderTopic(self.spark, f"{self.warehouse.root}/_topics/{self.options.topic}")
-        frames, presets = self.landing.stream("trade_frames"), self.landing.read("watch_presets")
-        inputs = (frames, topic, read_star(self.warehouse), presets)
-        _await(alerts.start_live_side(*inputs, self.warehouse, self.settings, self.options.every))
+            topic = FolderTopic(self.spark, f"{self.warehouse.root}/_topics/{options.topic}", options.files_per_batch)
+        inputs = (self._stream("trade_frames"), topic, read_star(self.warehouse), self.landing.read("watch_presets"))
+        _await(alerts.start_live_side(*inputs, self.warehouse, self.settings, options.every, expiry=self._expiry()))
 
     def score(self) -> None:
         """Stream landed ticks through scoring and cooldown into the outbox; use it instead of `live`, not beside it."""
-        star = read_star(self.warehouse)
-        baselines = live_baselines(star.dim_company, star.fact_daily, self.settings)
-        ticks = self.landing.stream("trade_ticks")
-        _await([alerts.start_scoring(ticks, baselines, self.warehouse, self.settings, self.options.every)])
+        ticks = self._stream("trade_ticks")
+        _await([alerts.start_alerting(ticks, self.warehouse, self.settings, self.options.every, self._expiry())])
 
     def notify(self) -> None:
         """Stream other senders' alert requests through the cooldown into their outbox."""
-        requests = self.landing.stream("alert_requests")
+        requests = self._stream("alert_requests")
         _await([alerts.start_notifier(requests, self.warehouse, self.settings, self.options.every)])
 
     def record(self) -> None:
         """Stream the feed into the trade table, and the landed ticks into the accepted, unique and latest ticks."""
-        ticks, every = self.landing.stream("trade_ticks"), self.options.every
-        starts = (tick_tables.start_validation, tick_tables.start_deduplication, tick_tables.start_latest_ticks)
-        trade_log = feed.start_trade_log(self.landing.stream("trade_frames"), self.warehouse, every)
-        _await([trade_log, *(start(ticks, self.warehouse, every) for start in starts)])
+        ticks, warehouse, every = self._stream("trade_ticks"), self.warehouse, self.options.every
+        _await(
+            [
+                feed.start_trade_log(self._stream("trade_frames"), warehouse, every),
+                tick_tables.start_validation(ticks, warehouse, every, self._expiry()),
+                tick_tables.start_deduplication(ticks, warehouse, every),
+                tick_tables.start_latest_ticks(ticks, warehouse, every),
+            ]
+        )
+
+    def failures(self) -> None:
+        """Word each task that the scheduler gave up on as a chat message in the task outbox."""
+        report_exhausted_tasks(self.warehouse, self.landing.read("task_attempts"))
 
     def tidy(self) -> None:
-        """Expire old ticks, and compact the tables that streams and logs append to."""
+        """Expire old ticks and compact the appended tables, while no stream and no other job is running."""
         for table in tables.EXPIRING:
             expire_ticks(self.warehouse, table, self.settings)
         for table in tables.APPENDED:
@@ -127,9 +136,18 @@ class Commands:
 
     def sql(self) -> None:
         """Run Spark SQL over dim_date, dim_company, dim_sector and fact_daily."""
-        read_star(self.warehouse).register_views()
+        read_star(self.warehouse, self.options.since, self.options.until).register_views()
         self._deliver(self.spark.sql(self.options.statement))
 
+    def company(self) -> None:
+        """Look up one company in the published star, with its newest scored price."""
+        latest = latest_ticks(self.warehouse.read(tables.SCORED_TICKS))
+        self._deliver(symbol_lookup(read_star(self.warehouse).dim_company, latest, self.options.search))
+
+    def charts(self) -> None:
+        """Read the price charts of some companies and the weekly trends of some sectors from the published star."""
+        self._deliver(chart_points(self.warehouse, self.options.search, self.options.sector))
+
     def query(self) -> None:
         """Answer one named question straight from the landing folder."""
         query = QUERIES[self.options.name]
@@ -137,6 +155,12 @@ class Commands:
         taken = {name: value for name, value in offered.items() if value and name in signature(query).parameters}
         self._deliver(query(self.spark, self.options.input, **taken))
 
+    def _stream(self, name: str) -> DataFrame:
+        return self.landing.stream(name, self.options.files_per_batch)
+
+    def _expiry(self) -> Expiry | None:
+        return Expiry(self.settings) if self.options.expire else None
+
     def _deliver(self, rows: DataFrame) -> None:
         if self.options.save:
             rows.write.parquet(self.options.save)
@@ -150,8 +174,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    chosen = {field.name: getattr(options, field.name) for field in fields(Settings) if field.name in options}
     try:
-        options.command(Commands(spark, options, Settings(event_date=options.event_date, as_of=options.as_of)))
+        options.command(Commands(spark, options, Settings(**chosen)))
     except (QualityError, MissingColumns, loading.NoMemberList) as stop:
         log.error("%s", stop)
         return 1
@@ -173,24 +198,41 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--as-of", type=_moment, default=datetime.now(UTC), help="ISO time to use for now")
         return options
 
-    for command in (Commands.setup, Commands.nightly, Commands.profiles, Commands.dashboard):
+    for command in (Commands.setup, Commands.nightly, Commands.profiles, Commands.dashboard, Commands.failures):
         add(command)
     add(Commands.members).add_argument("--csv", help="read this CSV file instead of the landed listing")
     backfill = add(Commands.backfill)
     backfill.add_argument("--wide", help="read this Parquet download, with a column per symbol, instead")
     backfill.add_argument("--symbol", help="the symbol of a --wide download that holds only one")
-    live = add(Commands.live)
-    for options in (live, add(Commands.score), add(Commands.notify), add(Commands.record)):
+    live, score, notify, record = map(add, (Commands.live, Commands.score, Commands.notify, Commands.record))
+    for options in (live, score, notify, record):
         options.add_argument("--every", type=_seconds, help="seconds between batches; without it, catch up and end")
+        options.add_argument("--files-per-batch", type=int, help="leave further files to later batches, oldest first")
+    for options in (live, score, notify):
+        options.add_argument("--cooldown", type=_seconds, default=DEFAULTS.cooldown, help="seconds between like alerts")
+    for options in (live, score):
+        options.add_argument(
+            "--baseline-date", type=date.fromisoformat, default=DEFAULTS.baseline_date, help="the day of the base prices"
+        )
+    for options in (live, score, record):
+        options.add_argument("--expire", action="store_true", help="drop stored ticks as they reach the retention age")
+    live.add_argument("--throttle", type=_seconds, default=DEFAULTS.throttle, help="seconds between a symbol's ticks")
+    live.add_argument("--messages-per-batch", type=int, help="leave further Kafka messages to later batches")
     live.add_argument("--kafka", help="bootstrap servers; without them the tick topic is a folder in the warehouse")
     live.add_argument("--topic", default="ticks", help="the name of the tick topic")
     for command in (Commands.tidy, Commands.unused):
         add(command, landing=False)
     sql, query = add(Commands.sql, landing=False), add(Commands.query, warehouse=False)
     sql.add_argument("statement")
+    sql.add_argument("--since", type=date.fromisoformat, help="read the fact only from this day on")
+    sql.add_argument("--until", type=date.fromisoformat, help="read the fact only up to this day")
+    company, charts = add(Commands.company, landing=False), add(Commands.charts, landing=False)
+    company.add_argument("search", help="a symbol, in any case")
+    charts.add_argument("--search", nargs="+", default=[], help="symbols, in any case")
+    charts.add_argument("--sector", nargs="+", default=[], help="exact names of sectors")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--symbol", help="for the queries about one company")
-    for options in (sql, query):
+    for options in (sql, company, charts, query):
         options.add_argument("--show", type=int, default=20, help="how many rows to print")
         options.add_argument("--save", help="write all rows to this new Parquet folder instead")
     return parser

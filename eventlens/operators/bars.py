@@ -14,13 +14,17 @@ MEASURES = (*PRICES, "volume")
 
 def clean_bars(history: DataFrame) -> DataFrame:
     """Bars whose day is text in several spellings. Unreadable days go, and a day's last delivery wins whole."""
-    dated = _typed(history, computed_once(parse_day("bar_date"))).where("date IS NOT NULL")
-    return keep_last(dated, KEYS).drop("seq")
+    return last_deliveries(typed_history(history))
 
 
-def undated_bars(history: DataFrame) -> DataFrame:
-    """The raw rows that `clean_bars` rejects."""
-    return history.where(f"{parse_day('bar_date')} IS NULL")
+def typed_history(history: DataFrame) -> DataFrame:
+    """Every raw row with finite prices and a `date`, which is null if its day is unreadable."""
+    return _typed(history, computed_once(parse_day("bar_date")))
+
+
+def last_deliveries(typed: DataFrame) -> DataFrame:
+    """Of the rows of `typed_history` that have a date, the last of each symbol and day."""
+    return keep_last(typed.where("date IS NOT NULL"), KEYS).drop("seq")
 
 
 def session_bars(recent: DataFrame, members: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ _STYLES = {
 _OTHER_COLOR = 0x6B7280
 _OTHER_DESCRIPTION = "An alert type defined by its sender"
 _FAILURE_COLOR = 0x991B1B
+_FAILURE_TITLE = "🚨 Pipeline Critical Error"
+_MAX_ERROR_CHARS, _MAX_BODY_CHARS = 500, 1500
 
 
 def usable_requests(requests: DataFrame) -> DataFrame:
@@ -54,10 +56,35 @@ def with_failure_wording(failures: DataFrame) -> DataFrame:
     return _worded(failures, _style("'Job Failed'", "error", _FAILURE_COLOR), {"Job": "job", "Task": "task"})
 
 
+def exhausted_tasks(attempts: DataFrame) -> DataFrame:
+    """One worded row for each attempt in a scheduler's log that failed with no retry left, however often logged."""
+    body = rf"""concat_ws('\n',
+        '**DAG:** ' || job,
+        '**Task:** ' || task,
+        '**Attempt:** ' || attempt,
+        '**Error:** ```' || coalesce(left(error_text, {_MAX_ERROR_CHARS}), 'None') || '```',
+        '**Log:** ' || coalesce(log_link, 'None'))"""
+    stage = "job || '.' || task"
+    worded = attempts.where("outcome = 'failed' AND attempt > retries").selectExpr(
+        "seq",
+        "run_id",
+        "job",
+        "task",
+        "attempt",
+        "ended_at",
+        f"{stage} AS stage",
+        f"{literal(_FAILURE_TITLE)} AS title",
+        rf"'**Stage:** ' || {stage} || '\n\n' || left({body}, {_MAX_BODY_CHARS}) AS description",
+        f"{_FAILURE_COLOR} AS color",
+    )
+    return worded.distinct()
+
+
 def with_message(worded: DataFrame, time: str) -> DataFrame:
     """Add the `message`: the JSON body that a sender can post to a chat webhook as it is."""
     side_by_side = "transform(fields, field -> struct(field.name AS name, field.value AS value, true AS inline))"
-    embed = f"struct(title, description, color, {side_by_side} AS fields, {time} AS timestamp)"
+    fields = side_by_side if "fields" in worded.columns else "NULL"
+    embed = f"struct(title, description, color, {fields} AS fields, {time} AS timestamp)"
     return with_columns(worded, {"message": f"to_json(struct(array({embed}) AS embeds), map('timeZone', 'UTC'))"})
 
 

@@ -95,9 +95,16 @@ def _fact_columns(silver: DataFrame) -> DataFrame:
 
 
 def bar_outcomes(
-    history: DataFrame, members: DataFrame, sectors: DataFrame, companies: DataFrame, known_sectors: DataFrame
+    history: DataFrame,
+    members: DataFrame,
+    sectors: DataFrame,
+    companies: DataFrame,
+    known_sectors: DataFrame | None = None,
 ) -> DataFrame:
-    """Six rows that account for every raw bar: how many were loaded into the fact, and how many lost at each step."""
+    """Six rows that account for every raw bar: how many were loaded into the fact, and how many lost at each step.
+
+    Without `known_sectors`, the sector dimension is that of the same bars, and so lacks none of their sectors.
+    """
     days = history.groupBy("symbol", *columns(f"{parse_day('bar_date')} AS day")).count()
     per_symbol = columns(
         "sum(if(day IS NULL, count, 0)) AS undated",
@@ -113,9 +120,12 @@ def bar_outcomes(
         with_sector(days.groupBy("symbol").agg(*per_symbol), sectors)
         .join(members.selectExpr("symbol", "true AS is_member"), "symbol", "left")
         .join(companies.selectExpr("symbol", "true AS has_company"), "symbol", "left")
-        .join(known_sectors.selectExpr("sector", "true AS has_sector"), "sector", "left")
-        .selectExpr("undated", "repeats", "days", f"{fate} AS fate")
     )
+    if known_sectors is None:
+        symbols = symbols.selectExpr("*", "true AS has_sector")
+    else:
+        symbols = symbols.join(known_sectors.selectExpr("sector", "true AS has_sector"), "sector", "left")
+    symbols = symbols.selectExpr("undated", "repeats", "days", f"{fate} AS fate")
     fates = ("not_member", "no_company", "no_sector", "loaded")
     rows_of = {"bad_date": "undated", "superseded": "repeats"}
     rows_of |= {name: f"if(fate = '{name}', days, 0)" for name in fates}

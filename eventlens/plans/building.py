@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
+from eventlens.functions.sql import literal
 from eventlens.operators.star import Star
 from eventlens.operators.ticks import silver_ticks
 from eventlens.plans.checks import RULES
@@ -14,6 +16,7 @@ from eventlens.plans.gate import Gate, Verdict
 from eventlens.plans.parallel import together
 from eventlens.plans.study import Study
 from eventlens.sources import tables
+from eventlens.sources.counting import RowCount
 from eventlens.sources.scratch import materialize
 from eventlens.sources.warehouse import Files, Warehouse
 
@@ -31,11 +34,11 @@ def stage_impact(warehouse: Warehouse, study: Study) -> list[Files]:
 
 def stage_ticks(warehouse: Warehouse, study: Study, ticks: DataFrame) -> Files:
     """The nightly tick table. Logs the row counts before and after repeats are removed."""
-    sectors, impact, before = together(
-        warehouse.spark, lambda: materialize(study.sector_map), lambda: materialize(study.sector_impact), ticks.count
-    )
-    staged = warehouse.stage(tables.SILVER_TICKS, silver_ticks(ticks, sectors, impact))
-    log.info("%d raw ticks became %d", before, staged.rows.count())
+    sectors, impact = together(warehouse.spark, lambda: materialize(study.sector_map), lambda: study.sector_impact)
+    before = RowCount(ticks)
+    after = RowCount(silver_ticks(before.rows, sectors, impact))
+    staged = warehouse.stage(tables.SILVER_TICKS, after.rows)
+    log.info("%d raw ticks became %d", before.value(), after.value())
     return staged
 
 
@@ -43,9 +46,10 @@ def stage_star(warehouse: Warehouse, study: Study) -> list[Files]:
     """The three dimensions and the fact, all of one study. Logs how many daily rows the fact skipped."""
 
     def stage_fact() -> Files:
-        fact = warehouse.stage(tables.FACT_DAILY, study.fact_daily)
-        offered, taken = together(warehouse.spark, study.silver.count, fact.rows.count)
-        log.info("the fact skipped %d daily rows that lack a company or a sector", offered - taken)
+        offered = RowCount(study.silver)
+        taken = RowCount(study.keyed(offered.rows))
+        fact = warehouse.stage(tables.FACT_DAILY, taken.rows)
+        log.info("the fact skipped %d daily rows that lack a company or a sector", offered.value() - taken.value())
         return fact
 
     return together(
@@ -86,6 +90,13 @@ def publish_all(gate: Gate, staged: Sequence[Files]) -> list[Verdict]:
     return verdicts
 
 
-def read_star(warehouse: Warehouse) -> Star:
-    """The published star, all four tables from one build. They are empty if none was published yet."""
-    return Star(*(files.rows for files in warehouse.snapshot(*tables.STAR)))
+def read_star(warehouse: Warehouse, since: date | None = None, until: date | None = None) -> Star:
+    """The published star, all four tables from one build. They are empty if none was published yet.
+
+    Given dates, the fact has only the days from `since` to `until`, and the files of other months are not opened.
+    """
+    *dimensions, fact = warehouse.snapshot(*tables.STAR)
+    rows = fact.only(lambda month: (since or month).replace(day=1) <= month <= (until or month)).rows
+    for test, day in ((">=", since), ("<=", until)):
+        rows = rows.where(f"date {test} {literal(day)}") if day else rows
+    return Star(*(files.rows for files in dimensions), rows)

@@ -5,10 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from eventlens.operators.messages import with_failure_wording, with_message
+from pyspark.sql import DataFrame
+
+from eventlens.operators.messages import exhausted_tasks, with_failure_wording, with_message
 from eventlens.plans.gate import QualityError
+from eventlens.plans.upserts import insert_new
 from eventlens.sources.records import from_records
-from eventlens.sources.tables import JOB_FAILURES
+from eventlens.sources.tables import JOB_FAILURES, TASK_OUTBOX
 from eventlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,3 +38,8 @@ def recording_failure(warehouse: Warehouse, job: str, task: str) -> Iterator[Non
         except Exception:
             log.exception("could not record the failure of %s", task)
         raise
+
+
+def report_exhausted_tasks(warehouse: Warehouse, attempts: DataFrame) -> None:
+    """Add a chat message to the task outbox for each final failure in a scheduler's log that has none yet."""
+    insert_new(warehouse.stage(TASK_OUTBOX, with_message(exhausted_tasks(attempts), "ended_at")))

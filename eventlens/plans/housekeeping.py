@@ -1,14 +1,19 @@
-"""Keeping the tables that streams and logs append to from growing without end. Appends may go on meanwhile."""
+"""Keeping the tables that streams and logs append to from growing without end. That is a job for their one writer."""
 
+import time
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import UTC
+from datetime import UTC, timedelta
 from functools import partial
 from operator import eq
 
+from pyspark.sql import DataFrame
+
 from eventlens.functions.sql import literal
 from eventlens.settings import DEFAULTS, Settings
+from eventlens.sources.storage import Storage
 from eventlens.sources.tables import Table
-from eventlens.sources.warehouse import Warehouse
+from eventlens.sources.warehouse import Files, Warehouse
 
 
 def expire_ticks(warehouse: Warehouse, table: Table, settings: Settings = DEFAULTS) -> None:
@@ -24,11 +29,40 @@ def expire_ticks(warehouse: Warehouse, table: Table, settings: Settings = DEFAUL
         warehouse.swap(expiring, warehouse.stage(table, survivors))
 
 
-def compact(warehouse: Warehouse, table: Table, max_folders: int = 50) -> None:
+class Expiry:
+    """`expire_ticks` for a running stream, whose clock moves on from `settings.as_of`."""
+
+    def __init__(self, settings: Settings = DEFAULTS, every: timedelta = timedelta(hours=1)) -> None:
+        self._settings, self._every, self._started = settings, every, time.monotonic()
+        self._due: dict[Table, timedelta] = {}
+
+    def run_if_due(self, warehouse: Warehouse, table: Table) -> None:
+        elapsed = timedelta(seconds=time.monotonic() - self._started)
+        if elapsed >= self._due.get(table, elapsed):
+            expire_ticks(warehouse, table, replace(self._settings, as_of=self._settings.as_of + elapsed))
+            self._due[table] = elapsed + self._every
+
+
+def compact(
+    warehouse: Warehouse,
+    table: Table,
+    max_folders: int = 50,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+) -> None:
     """Rewrite into few, well-sized files each partition that appends have scattered over more than `max_folders`."""
     stored = warehouse.current(table)
     parts = [stored.only(partial(eq, day)) for day in stored.partitions] if table.partitioning else [stored]
-    folders = tuple(folder for part in parts if len(part.folders) > max_folders for folder in part.folders)
+    folders = tuple(folder for part in parts if len(part.folders) > max_folders for folder in _worth_merging(part))
     if folders:
         scattered = replace(stored, folders=folders)
-        warehouse.swap(scattered, warehouse.stage(table, scattered.rows.hint("rebalance")))
+        warehouse.swap(scattered, warehouse.stage(table, condense(scattered.rows)))
+
+
+def _worth_merging(part: Files) -> list[str]:
+    """A folder that outweighs all smaller ones together stays, so a row is rewritten only as its table doubles."""
+    storage = Storage(part.warehouse.spark, part.warehouse.root)
+    sizes = {folder: storage.size(f"{part.warehouse.root}/{folder}") for folder in part.folders}
+    folders = sorted(sizes, key=sizes.get)
+    while len(folders) > 2 and sizes[folders[-1]] > sum(map(sizes.get, folders[:-1])):
+        folders.pop()
+    return folders

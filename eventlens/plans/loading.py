@@ -1,12 +1,13 @@
 """The jobs that bring landed data into the member, bar and profile tables."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from eventlens.operators.bars import clean_bars, panel_bars, session_bars, undated_bars
+from eventlens.operators.bars import last_deliveries, panel_bars, session_bars, typed_history
 from eventlens.operators.members import clean_members, size_report
 from eventlens.operators.merging import patch
 from eventlens.operators.profiles import answered_profiles, stale_profiles
@@ -14,7 +15,9 @@ from eventlens.plans.gate import QualityError
 from eventlens.plans.parallel import together
 from eventlens.plans.upserts import upsert
 from eventlens.settings import DEFAULTS, Settings
+from eventlens.sources.counting import RowCount
 from eventlens.sources.landing import Landing
+from eventlens.sources.scratch import materialize
 from eventlens.sources.tables import BARS, MEMBERS, PROFILES, Table
 from eventlens.sources.warehouse import Warehouse
 
@@ -52,18 +55,22 @@ class ProfileRefresh:
     failed: int
 
 
-def read_history(landing: Landing) -> DataFrame:
-    """The landed bar history, cleaned. Logs how many of its rows have no readable date."""
-    history = landing.read("price_history")
-    log.info("%d stored bars were rejected for their date", undated_bars(history).count())
-    return clean_bars(history)
+def read_history(landing: Landing, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """The landed bar history, cleaned and written by `store`. Logs how many of its rows have no readable date."""
+    undated = RowCount(typed_history(landing.read("price_history")), "date IS NULL")
+    bars = store(last_deliveries(undated.rows))
+    log.info("%d stored bars were rejected for their date", undated.value())
+    return bars
 
 
 def adopt(warehouse: Warehouse, landing: Landing, *tables: Table) -> None:
     """Take over the members, profiles or bars of an earlier system, unless the warehouse has its own by now."""
 
     def take_over(table: Table) -> None:
-        warehouse.save(table, read_history(landing) if table is BARS else landing.read(_HANDED_OVER[table]))
+        if table is BARS:
+            read_history(landing, partial(warehouse.save, BARS))
+        else:
+            warehouse.save(table, landing.read(_HANDED_OVER[table]))
 
     missing = (table for table in tables if not warehouse.has(table) and landing.has(_HANDED_OVER[table]))
     together(warehouse.spark, *(partial(take_over, table) for table in missing))

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.times import format_time
 from eventlens.operators.star import Star
 from eventlens.plans import loading
 from eventlens.plans.building import publish_all, read_star, stage_study
@@ -18,7 +19,7 @@ from eventlens.plans.silver import sync_silver
 from eventlens.plans.study import Study
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
-from eventlens.sources.tables import BARS, MEMBERS, PROFILES, SILVER_DAILY
+from eventlens.sources.tables import BARS, MEMBERS, PROFILES, SCORED_TICKS, SILVER_DAILY
 from eventlens.sources.warehouse import Warehouse
 
 
@@ -32,13 +33,14 @@ def run_nightly(
     """Load the day's bars, rebuild the study behind its quality gates and return the published star.
 
     On its first night in an empty `output_folder`, the run takes over the members, profiles and bar history
-    in `input_folder`. A critical finding raises `QualityError` and leaves the earlier star in place.
+    in `input_folder`. Its ticks are those that the live side has stored, or the landed ones if it never ran.
+    A critical finding raises `QualityError` and leaves the earlier star in place.
     """
     landing, warehouse = Landing(spark, input_folder), Warehouse(spark, output_folder)
     with recording_failure(warehouse, "nightly", "read_inputs"):
         loading.adopt(warehouse, landing, MEMBERS, PROFILES, BARS)
-        ticks = landing.read("trade_ticks") if landing.has("trade_ticks") else None
-    return _build(warehouse, landing, ticks, replace(settings, event_date=event_date or settings.event_date))
+        recent, ticks = landing.read("recent_bars"), _ticks(warehouse, landing)
+    return run_night(warehouse, recent, ticks, replace(settings, event_date=event_date or settings.event_date))
 
 
 def run_setup(spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = DEFAULTS) -> Star:
@@ -50,13 +52,16 @@ def run_setup(spark: SparkSession, input_folder: str, output_folder: str, settin
         loading.backfill_bars(warehouse, landing.read("backfill_panels"))
     with recording_failure(warehouse, "setup", "refresh_profiles"):
         loading.refresh_profiles(warehouse, landing.read("profile_responses"), settings)
-    return _build(warehouse, landing, None, settings)
+    with recording_failure(warehouse, "setup", "read_inputs"):
+        recent = landing.read("recent_bars")
+    return run_night(warehouse, recent, None, settings)
 
 
-def _build(warehouse: Warehouse, landing: Landing, ticks: DataFrame | None, settings: Settings) -> Star:
+def run_night(warehouse: Warehouse, recent: DataFrame, ticks: DataFrame | None, settings: Settings = DEFAULTS) -> Star:
+    """One night on the members, profiles and bars that the warehouse holds, with these `recent` bars and raw ticks."""
     gate = Gate(warehouse)
     with recording_failure(warehouse, "nightly", "load_daily_bars"):
-        loading.load_daily_bars(warehouse, landing.read("recent_bars"))
+        loading.load_daily_bars(warehouse, recent)
     with recording_failure(warehouse, "nightly", SILVER_DAILY.name):
         sync_silver(gate, settings).require()
     with recording_failure(warehouse, "nightly", "build_tables"):
@@ -66,3 +71,10 @@ def _build(warehouse: Warehouse, landing: Landing, ticks: DataFrame | None, sett
         for verdict in publish_all(gate, staged):
             verdict.require()
     return read_star(warehouse)
+
+
+def _ticks(warehouse: Warehouse, landing: Landing) -> DataFrame | None:
+    if warehouse.has(SCORED_TICKS):
+        stored = warehouse.read(SCORED_TICKS)
+        return stored.selectExpr("seq", "symbol", "price", "volume", f"{format_time('ts')} AS tick_time")
+    return landing.read("trade_ticks") if landing.has("trade_ticks") else None

@@ -49,11 +49,12 @@ def refresh_silver(
 
     The rows are checked, then stored, and only then does the mark advance. A run that stops in between
     leaves the old mark, so the next run covers the same days again. `stale_from` forces an earlier start, and
-    `date.min` a full rebuild. `built_from` is kept with the mark for `sync_silver`.
+    `date.min` a full rebuild, as do another event date and other aliases. `built_from` is kept for `sync_silver`.
     """
     warehouse, state = gate.warehouse, _state(gate.warehouse)
     mark = state.last_processed_date if state else None
-    first_day = min(mark - settings.lookback, stale_from) if mark and stale_from > date.min else None
+    incremental = mark and stale_from > date.min and _as_built(state, settings) == settings
+    first_day = min(mark - settings.lookback, stale_from) if incremental else None
     inputs = (bars, members, sector_map(profiles, members, settings), settings)
     rows = silver_daily_since(first_day, *inputs) if first_day else silver_daily(*inputs)
     staged, idle_run = warehouse.stage(SILVER_DAILY, rows), _Run(datetime.now(UTC), first_day, mark)
@@ -64,7 +65,8 @@ def refresh_silver(
         return verdict
 
     def stage_bookkeeping() -> tuple[Files, Files]:
-        run = asdict(_tallied(idle_run, staged)) | {"built_from": built_from}
+        built = {"built_from": built_from, "event_date": settings.event_date, "sector_aliases": settings.sector_aliases}
+        run = asdict(_tallied(idle_run, staged)) | built
         return warehouse.stage_records(SILVER_STATE, run), warehouse.stage_records(SILVER_RUNS, run)
 
     verdict, (new_state, log_entry) = together(warehouse.spark, inspect, stage_bookkeeping)
@@ -102,8 +104,10 @@ def sync_silver(gate: Gate, settings: Settings = DEFAULTS) -> Verdict:
 def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the whole history of the symbols in `corrected` and store the rows that differ.
 
-    Returns those rows, with `change` saying whether each is an 'insert' or an 'update'.
+    Returns those rows, with `change` saying whether each is an 'insert' or an 'update'. The event date and the
+    aliases are those that the table was built with, whatever `settings` say, so that its rows stay of one kind.
     """
+    settings = _as_built(_state(warehouse), settings)
     symbols = materialize(corrected.select("symbol").distinct())
     members = warehouse.read(MEMBERS)
     sectors = sector_map(warehouse.read(PROFILES), members, settings)
@@ -125,5 +129,12 @@ def _tallied(run: _Run, staged: Files) -> _Run:
     return replace(run, **counts.first().asDict())
 
 
+def _as_built(state: Row | None, settings: Settings) -> Settings:
+    """The settings, with those that shaped the stored rows taken from the table's state."""
+    if state is None or state.event_date is None:
+        return settings
+    return replace(settings, event_date=state.event_date, sector_aliases=tuple(map(tuple, state.sector_aliases)))
+
+
 def _state(warehouse: Warehouse) -> Row | None:
-    return warehouse.read(SILVER_STATE).first()
+    return warehouse.read(SILVER_STATE).first() if warehouse.has(SILVER_STATE) else None

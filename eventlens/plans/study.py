@@ -70,7 +70,7 @@ class Study:
 
     @_derived
     def sector_impact(self) -> DataFrame:
-        return impact.sector_impact(self.figures, self.settings)
+        return materialize(impact.sector_impact(self.figures, self.settings))
 
     @_derived
     def stock_metrics(self) -> DataFrame:
@@ -96,13 +96,18 @@ class Study:
     def company_keys(self) -> DataFrame:
         return star.company_keys(self.profiles)
 
+    @_derived
+    def sector_days(self) -> DataFrame:
+        """The days on which each sector has bars: all that the keys of dates and sectors need, from one pass."""
+        return materialize(self.silver.select("date", "sector").distinct())
+
     @_derived
     def sector_keys(self) -> DataFrame:
-        return materialize(star.with_sector_key(self.silver.select("sector").distinct()))
+        return star.with_sector_key(self.sector_days.select("sector").distinct())
 
     @_derived
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.silver, self.settings)
+        return star.dim_date(self.sector_days, self.settings)
 
     @_derived
     def dim_company(self) -> DataFrame:
@@ -115,8 +120,11 @@ class Study:
 
     @_derived
     def fact_daily(self) -> DataFrame:
-        """The keys follow from the names alone, so the fact need not wait for the figures in the dimensions."""
-        return star.fact_daily(self.silver, *together(self.spark, lambda: self.company_keys, lambda: self.sector_keys))
+        return self.keyed(self.silver)
+
+    def keyed(self, silver: DataFrame) -> DataFrame:
+        """Daily rows as facts. Keys follow from names alone, so they need not wait for the dimensions' figures."""
+        return star.fact_daily(silver, *together(self.spark, lambda: self.company_keys, lambda: self.sector_keys))
 
     @_derived
     def companies(self) -> DataFrame:
@@ -131,7 +139,7 @@ class Study:
     @property
     def unkeyed_star(self) -> star.Star:
         """Stands in for the published star wherever tables are joined by symbol and sector."""
-        return star.Star(self.dim_date, self.companies, self.sector_impact, self.facts)
+        return star.Star(star.dim_date(self.silver, self.settings), self.companies, self.sector_impact, self.facts)
 
 
 class LiveStudy(Study):

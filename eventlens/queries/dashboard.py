@@ -1,5 +1,6 @@
 """The dashboard's questions, answered straight from a landing folder."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import prices, scoring
 from eventlens.operators.ticks import latest_ticks
-from eventlens.plans.building import read_star
+from eventlens.plans.building import publish_all, read_star
 from eventlens.plans.dashboard import refresh_dashboard
+from eventlens.plans.gate import Gate
+from eventlens.plans.lookups import chart_points
 from eventlens.plans.parallel import together
 from eventlens.plans.study import Study
 from eventlens.queries.inputs import recorded_bases, recorded_ticks, scored_ticks, stage_landed_star
@@ -20,6 +23,8 @@ from eventlens.sources.tables import FACT_DAILY
 from eventlens.sources.warehouse import Warehouse
 from eventlens.streaming.alerts import start_scoring
 
+CHOSEN_SECTORS = ("Technology", "Energy", "Retail", "Mining", "Media", "Medicine", "Nowhere")
+
 
 def dashboard_refresh(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the star, score the ticks, rebuild the dashboard from both, and count the rows of each dataset."""
@@ -35,6 +40,15 @@ def dashboard_refresh(spark: SparkSession, folder: str, settings: Settings = DEF
     return reduce(DataFrame.union, counts)
 
 
+def published_star_lookups(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, chosen: Sequence[str] = CHOSEN_SECTORS
+) -> DataFrame:
+    """Publish the star; then read from it alone the price chart of every listed symbol and the sectors' trends."""
+    warehouse = Warehouse.temporary(spark)
+    publish_all(Gate(warehouse), stage_landed_star(warehouse, folder, settings))
+    return chart_points(warehouse, Landing(spark, folder).read("member_listing").select("symbol"), chosen)
+
+
 def market_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline numbers: stocks, sectors up, down and flat, and the best and the worst sector."""
     study = Study.from_landing(spark, folder, settings)
@@ -156,10 +170,14 @@ def alert_digest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 def distinct_values(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trading days, sectors and live symbols that filters and pickers offer."""
     study = Study.from_landing(spark, folder, settings)
+    rows = study.silver.join(study.profiles.selectExpr("symbol", "true AS in_fact"), "symbol", "left")
+    # A sector is on the charts if one of its facts has a return.
+    days = rows.selectExpr("date", "if(in_fact AND daily_return_pct IS NOT NULL, sector, NULL) AS sector")
+    days = materialize(days.distinct())
     return pickers.distinct_values(
         {
-            "date": study.silver.select("date"),
-            "sector": series.weekly_sector_performance(study.facts).select("sector"),
+            "date": days.select("date"),
+            "sector": days.select("sector"),
             "member_sector": study.members.select("gics_sector"),
             "live_symbol": recorded_ticks(spark, folder).select("symbol"),
         }

@@ -1,11 +1,19 @@
 """The live side over recorded traffic. The streams run until they have read all that the landing folder holds."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import parse_time
 from eventlens.operators import messages, replay, ticks
 from eventlens.operators import watchlist as picks
+from eventlens.operators.picking import keep_first
+from eventlens.operators.reconciling import reconcile
+from eventlens.plans import loading
+from eventlens.plans.gate import QualityError
 from eventlens.plans.housekeeping import expire_ticks
+from eventlens.plans.nightly import run_nightly
 from eventlens.plans.study import LiveStudy, Study
 from eventlens.queries.inputs import recorded_ticks, scored_ticks
 from eventlens.settings import DEFAULTS, Settings
@@ -16,6 +24,8 @@ from eventlens.sources.topics import FolderTopic
 from eventlens.sources.warehouse import Warehouse
 from eventlens.streaming import alerts, feed, tick_tables
 
+log = logging.getLogger(__name__)
+
 
 def signed_winners_losers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 15 stocks that the event helped most and the 15 that it hurt most."""
@@ -105,9 +115,9 @@ def alert_outbox_stream(spark: SparkSession, folder: str, settings: Settings = D
 def feed_to_alert_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts that the raw feed ends in, after watchlist, throttle, scoring and cooldown."""
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
-    star, topic = Study.from_landing(spark, folder, settings).unkeyed_star, FolderTopic(spark, scratch_path(spark))
-    frames, presets = landing.stream("trade_frames"), landing.read("watch_presets")
-    for stage in alerts.start_live_side(frames, topic, star, presets, warehouse, settings):
+    study, topic = LiveStudy.from_landing(spark, folder, settings), FolderTopic(spark, scratch_path(spark))
+    inputs = (landing.stream("trade_frames"), topic, study.unkeyed_star, landing.read("watch_presets"))
+    for stage in alerts.start_live_side(*inputs, warehouse, settings, baselines=study.baselines):
         stage.awaitTermination()
     return warehouse.read(tables.TICK_OUTBOX).drop("baseline_volume", "message")
 
@@ -120,6 +130,28 @@ def tick_retention(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return warehouse.read(tables.ACCEPTED_TICKS)
 
 
+def live_store_to_nightly(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The tick table that the nightly run builds from the scored ticks that have not expired. None if it is blocked."""
+    warehouse = _after_scoring(spark, folder, settings, send_alerts=False)
+    expire_ticks(warehouse, tables.SCORED_TICKS, settings)
+    try:
+        run_nightly(spark, folder, warehouse.root, settings=settings)
+    except QualityError as stop:
+        log.error("%s", stop)
+    stored = warehouse.read(tables.SILVER_TICKS)
+    return stored.withColumn("tick_time", F.expr(parse_time("tick_time"))).withColumnRenamed("tick_time", "ts")
+
+
+def reconcile_ticks_with_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every symbol's ticks of a day against that day's bar: the gap between the closes and the prints out of range."""
+    landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
+    loading.adopt(warehouse, landing, tables.MEMBERS, tables.BARS)
+    loading.load_daily_bars(warehouse, landing.read("recent_bars"))
+    unique = warehouse.stage(tables.UNIQUE_TICKS, keep_first(recorded_ticks(spark, folder), tables.UNIQUE_TICKS.keys))
+    traded_months = {day.replace(day=1) for day in unique.partitions}
+    return reconcile(unique.rows, warehouse.current(tables.BARS).only(lambda month: month in traded_months).rows)
+
+
 def throttle_replay(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many trades and how much volume each symbol loses to the throttle."""
     return replay.throttle_losses(Landing(spark, folder).read("trade_frames"), settings)

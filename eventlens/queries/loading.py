@@ -1,6 +1,8 @@
 """Loading members, bars and profiles, on top of the stored tables that the landing folder holds."""
 
 import logging
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,13 @@ from eventlens.operators import bars, members, profiles
 from eventlens.operators.picking import restrict_to
 from eventlens.plans import loading
 from eventlens.plans.building import read_star
+from eventlens.plans.failures import report_exhausted_tasks
 from eventlens.plans.gate import QualityError
-from eventlens.plans.nightly import run_nightly, run_setup
+from eventlens.plans.nightly import run_night, run_nightly, run_setup
 from eventlens.reports import inputs as reports
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
-from eventlens.sources.tables import BARS, DIM_COMPANY, MEMBERS, PROFILES
+from eventlens.sources.tables import BARS, DIM_COMPANY, MEMBERS, PROFILES, TASK_OUTBOX
 from eventlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,10 +80,7 @@ def backfill_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored bars after the wide downloads are patched in. Without members the job refuses, and nothing changes."""
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
     loading.adopt(warehouse, landing, MEMBERS, BARS)
-    try:
-        loading.backfill_bars(warehouse, landing.read("backfill_panels"))
-    except loading.NoMemberList as refusal:
-        log.error("%s", refusal)
+    _completes(loading.backfill_bars, warehouse, landing.read("backfill_panels"))
     return warehouse.read(BARS)
 
 
@@ -100,10 +100,48 @@ def refresh_company_profiles(spark: SparkSession, folder: str, settings: Setting
 def nightly_analytics_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fact that the nightly run publishes, joined to its three dimensions. No rows if a check stops the run."""
     warehouse = Warehouse.temporary(spark)
+    _completes(run_nightly, spark, folder, warehouse.root, settings.event_date, settings)
+    return _joined_fact(warehouse)
+
+
+def second_night_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same for a night that follows the night before it, a new member list, a backfill and a profile refresh."""
+    landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
+    loading.adopt(warehouse, landing, MEMBERS, PROFILES, BARS)
+    recent, ticks = landing.read("recent_bars"), landing.read("trade_ticks")
+    _completes(run_night, warehouse, recent.where(recent.bar_time < settings.as_of - timedelta(days=1)), ticks, settings)
+    _completes(loading.load_member_list, warehouse, landing.read_strictly("member_listing"), settings)
+    _completes(loading.backfill_bars, warehouse, landing.read("backfill_panels"))
+    _completes(loading.refresh_profiles, warehouse, landing.read("profile_responses"), settings)
+    published = _completes(run_night, warehouse, recent, ticks, settings)
+    return _joined_fact(warehouse).where(F.lit(published))
+
+
+def first_time_setup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The company dimension of a warehouse that is brought up from nothing. No rows if a check stops the setup."""
+    warehouse = Warehouse.temporary(spark)
+    _completes(run_setup, spark, folder, warehouse.root, settings)
+    return warehouse.read(DIM_COMPANY)
+
+
+def job_failure_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The chat messages that tell operators of each task in the scheduler's log that failed with no retry left."""
+    warehouse = Warehouse.temporary(spark)
+    report_exhausted_tasks(warehouse, Landing(spark, folder).read("task_attempts"))
+    return warehouse.read(TASK_OUTBOX).drop("message")
+
+
+def _completes(job: Callable, *arguments: object) -> bool:
+    """Run a job. If a check blocks it or it refuses to start, log why and say so."""
     try:
-        run_nightly(spark, folder, warehouse.root, settings=settings)
-    except QualityError as stop:
+        job(*arguments)
+    except (QualityError, loading.NoMemberList) as stop:
         log.error("%s", stop)
+        return False
+    return True
+
+
+def _joined_fact(warehouse: Warehouse) -> DataFrame:
     star = read_star(warehouse)
     fact = star.fact_daily.select("date_sk", "company_sk", "sector_sk", "close", "daily_return_pct", "moving_avg_30d")
     return (
@@ -112,13 +150,3 @@ def nightly_analytics_run(spark: SparkSession, folder: str, settings: Settings =
         .join(star.dim_sector.select("sector_sk", "sector", "impact_label"), "sector_sk")
         .select(*fact.columns, "week_key", "period", "symbol", "rank", "performance_shift", "sector", "impact_label")
     )
-
-
-def first_time_setup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The company dimension of a warehouse that is brought up from nothing. No rows if a check stops the setup."""
-    warehouse = Warehouse.temporary(spark)
-    try:
-        run_setup(spark, folder, warehouse.root, settings)
-    except QualityError as stop:
-        log.error("%s", stop)
-    return warehouse.read(DIM_COMPANY)

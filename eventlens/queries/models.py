@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import estimates
 from eventlens.operators.clustering import reaction_clusters
+from eventlens.operators.confidence import label_confidence
 from eventlens.operators.impact import stock_figures
 from eventlens.operators.market_model import abnormal_returns
 from eventlens.plans.study import Study
@@ -18,6 +19,12 @@ def sector_impact_approx(spark: SparkSession, folder: str, settings: Settings =
     return estimates.approximate_sector_impact(figures, settings)
 
 
+def sector_label_confidence(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which sector labels are firm and which could be chance, by a 95% confidence interval for the median shift."""
+    study = Study.from_landing(spark, folder, settings)
+    return label_confidence(study.figures, study.sector_impact, settings)
+
+
 def sector_return_quantiles_approx(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The typical and the extreme daily returns of each sector, before and after the event."""
     return estimates.return_quantiles(Study.from_landing(spark, folder, settings).silver)

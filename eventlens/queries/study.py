@@ -97,9 +97,8 @@ def fact_daily(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 
 def fact_rejects(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An account of every raw bar: loaded into the fact table, or lost for which reason."""
-    study = Study.from_landing(spark, folder, settings)
-    history, sectors = Landing(spark, folder).read("price_history"), study.silver.select("sector").distinct()
-    return star.bar_outcomes(history, study.members, study.sector_map, study.profiles, sectors)
+    study, history = Study.from_landing(spark, folder, settings), Landing(spark, folder).read("price_history")
+    return star.bar_outcomes(history, study.members, study.sector_map, study.profiles)
 
 
 def star_top_stocks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -33,6 +33,10 @@ SCHEMAS = {
         "sector string, volume double, baseline_volume double, impact_label string"
     ),
     "watch_presets": "seq bigint, kind string, symbol string",
+    "task_attempts": (
+        "seq bigint, ended_at timestamp, run_id bigint, job string, task string, attempt int, retries int, "
+        "outcome string, error_text string, log_link string"
+    ),
 }
 
 

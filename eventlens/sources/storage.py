@@ -23,6 +23,10 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files within a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

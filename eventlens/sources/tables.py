@@ -111,7 +111,8 @@ FACT_DAILY = Table(
     "fact_daily",
     "date_sk int, company_sk bigint, sector_sk bigint, symbol string, sector string, date date, period string, "
     f"week_key string, {_BAR}, {_TREND}",
-    ("date_sk", "company_sk"),
+    ("company_sk", "date_sk"),
+    _MONTHLY,
     group="star",
 )
 STAR = (DIM_DATE, DIM_COMPANY, DIM_SECTOR, FACT_DAILY)
@@ -133,7 +134,7 @@ SCORED_TICKS = Table(
     "scored_ticks",
     f"{_TICK}, base_price double, baseline_volume double, sector string, impact_label string, impact_pct double, "
     "alert_types array<string>, status string, pos int, stored_at timestamp",
-    partitioning=Partitioning("day", "stored_at"),
+    partitioning=Partitioning("day", "ts"),
 )
 TICK_OUTBOX = Table(
     "tick_outbox",
@@ -144,12 +145,13 @@ REQUEST_OUTBOX = Table(
     "request_outbox", f"seq bigint, raised_at timestamp, symbol string, alert_type string, {_WORDING}, message string"
 )
 
-# What the streams remember between micro-batches.
+# What the streams remember between micro-batches. A batch appends only what it changed, and of several times for
+# one key the latest holds. A cooldown's memory changes in one step with its outbox.
 FIRST_PRICES = Table("first_prices", "symbol string, first_price double", ("symbol",))
 THROTTLE_STATE = Table("throttle_state", "symbol string, passed_at timestamp", ("symbol",))
 _COOLDOWN = "symbol string, alert_type string, passed_at timestamp"
-TICK_COOLDOWN_STATE = Table("tick_cooldown_state", _COOLDOWN, ("symbol", "alert_type"))
-REQUEST_COOLDOWN_STATE = Table("request_cooldown_state", _COOLDOWN, ("symbol", "alert_type"))
+TICK_COOLDOWN_STATE = Table("tick_cooldown_state", _COOLDOWN, ("symbol", "alert_type"), group=TICK_OUTBOX.name)
+REQUEST_COOLDOWN_STATE = Table("request_cooldown_state", _COOLDOWN, ("symbol", "alert_type"), group=REQUEST_OUTBOX.name)
 
 # The dashboard's datasets, which are shown side by side and so change together.
 _COMPANY = "symbol string, full_name string, performance_shift double, price double"
@@ -179,7 +181,9 @@ DASHBOARD = {name: Table(name, schema, group="dashboard") for name, schema in _D
 
 # Operations
 SILVER_STATE = Table(
-    "silver_state", "last_processed_date date, run_at timestamp, records_processed bigint, built_from array<string>"
+    "silver_state",
+    "last_processed_date date, run_at timestamp, records_processed bigint, built_from array<string>, "
+    "event_date date, sector_aliases array<array<string>>",
 )
 SILVER_RUNS = Table(
     "silver_runs",
@@ -193,6 +197,13 @@ AUDIT_LOG = Table(
     "results array<struct<rule string, severity string, message string, details string, checked_at timestamp>>",
 )
 JOB_FAILURES = Table("job_failures", "job string, task string, failed_at timestamp, error string, message string")
+TASK_OUTBOX = Table(
+    "task_outbox",
+    "seq bigint, run_id bigint, job string, task string, attempt int, ended_at timestamp, stage string, title string, "
+    "description string, color int, message string",
+    ("seq",),
+    Partitioning("day", "ended_at"),
+)
 
 APPENDED = (
     TRADES,
@@ -207,5 +218,6 @@ APPENDED = (
     SILVER_RUNS,
     AUDIT_LOG,
     JOB_FAILURES,
+    TASK_OUTBOX,
 )
 EXPIRING = (ACCEPTED_TICKS, SCORED_TICKS)

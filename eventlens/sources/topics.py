@@ -26,10 +26,14 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in a shared folder. A micro-batch appears whole, through one rename, and only once."""
+    """A topic in a shared folder. A micro-batch appears whole, through one rename, and only once.
+
+    A reader takes `files_per_batch` at a time, oldest first, and leaves the others for later batches.
+    """
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, batch: MicroBatch) -> None:
         storage = Storage(self.spark, self.folder)
@@ -38,11 +42,17 @@ class FolderTopic:
             return
         # Spark's readers skip names that start with an underscore.
         draft = f"{self.folder}/_{uuid.uuid4().hex}"
+        if self.files_per_batch:
+            # A symbol's messages must not be torn between two batches of the reader. The throttle bounds them.
+            messages = messages.repartition("symbol")
         new_folder_writer(messages.select("seq", "pos", "message")).parquet(draft)
         storage.rename_if_absent(draft, target)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(_RECORD).parquet(self._existing_folder(), recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(_RECORD)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self._existing_folder(), recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """All messages so far, in batch."""
@@ -63,6 +73,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    messages_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, batch: MicroBatch) -> None:
         writer = to_kafka_records(messages).write.format("kafka")
@@ -70,6 +81,8 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        if self.messages_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets="earliest"))
 
 

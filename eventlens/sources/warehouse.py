@@ -5,6 +5,8 @@ Publishing adds one small numbered file that names the folders now making up the
 the newest such file. Nothing is overwritten or deleted, so a job may stop anywhere and simply be run again,
 and a reader that started earlier finishes on the folders it began with.
 
+A table has any number of readers, but only one application may write it at a time.
+
     <root>/<table>/data-<random>/[first_day=<date>/]*.parquet
     <root>/_published/<table or group>/<number>.json
 """
@@ -41,7 +43,7 @@ class MicroBatch(NamedTuple):
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job replaced the rows that this one was rewriting; running it again is safe."""
+    """Another job changed a table that this one was writing; running it again is safe."""
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,9 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def has_taken(self, batch: MicroBatch) -> bool:
+        return self.last_batches.get(batch.stream, -1) >= batch.number
+
 
 class Warehouse:
     """The tables under one root folder."""
@@ -93,6 +98,10 @@ class Warehouse:
     def has(self, table: Table) -> bool:
         return self._newest(_group(table)).number > 0
 
+    def has_taken(self, table: Table, batch: MicroBatch) -> bool:
+        """Whether the table already holds what this micro-batch wrote, as it may when the batch is replayed."""
+        return self._newest(_group(table)).has_taken(batch)
+
     def current(self, table: Table) -> Files:
         return self.snapshot(table)[0]
 
@@ -134,17 +143,22 @@ class Warehouse:
 
     def append(self, staged: Files, batch: MicroBatch | None = None) -> None:
         """Add the staged files to their table."""
-        self._publish(_group(staged.table), lambda folders: folders + list(staged.folders), batch)
+        self.append_together([staged], batch)
+
+    def append_together(self, staged: Sequence[Files], batch: MicroBatch | None = None) -> None:
+        """Add staged files to several tables of one group, in one step."""
+        added = [folder for files in staged for folder in files.folders]
+        self._publish(_group(*(files.table for files in staged)), lambda folders: folders + added, batch)
 
-    def swap(self, old: Files, new: Files) -> None:
+    def swap(self, old: Files, *new: Files, batch: MicroBatch | None = None) -> None:
         """Put staged files in the place of some published ones, and leave the rest of the table alone."""
 
         def swapped(folders: list[str]) -> list[str]:
             if not set(old.folders) <= set(folders):
                 raise ConcurrentChange(old.table.name)
-            return _without(folders, old.folders) + list(new.folders)
+            return _without(folders, old.folders) + [folder for files in new for folder in files.folders]
 
-        self._publish(_group(old.table), swapped, None)
+        self._publish(_group(old.table), swapped, batch)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage `rows`, replace the table with them and return them as stored."""
@@ -173,18 +187,17 @@ class Warehouse:
         return [f"{folder}/{name}" for name in self._storage.names(f"{self.root}/{folder}")]
 
     def _publish(self, group: str, change: Callable[[list[str]], list[str]], batch: MicroBatch | None) -> None:
-        """Claim the next version number; if another job got there first, apply the change on top of its version."""
-        while True:
+        """Write the group's next version. The threads of one application take turns."""
+        with _PUBLISHING:
             version = self._newest(group)
-            if batch and version.last_batches.get(batch.stream, -1) >= batch.number:
+            if batch and version.has_taken(batch):
                 return
             last_batches = version.last_batches | dict([batch] if batch else [])
             text = json.dumps({"folders": change(version.folders), "last_batches": last_batches})
             draft = f"{self.root}/_published/{group}/{uuid.uuid4().hex}.draft"
             self._storage.create_text(draft, text)
-            with _PUBLISHING:
-                if self._storage.rename_if_absent(draft, f"{self.root}/{_version_file(group, version.number + 1)}"):
-                    return
+            if not self._storage.rename_if_absent(draft, f"{self.root}/{_version_file(group, version.number + 1)}"):
+                raise ConcurrentChange(group)
 
     def _newest(self, group: str) -> _Version:
         def exists(number: int) -> bool:

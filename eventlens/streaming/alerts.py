@@ -9,21 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.operators.merging import overwrite
 from eventlens.operators.messages import usable_requests, with_message, with_wording
 from eventlens.operators.scoring import first_prices, live_baselines, raised_alerts, score_ticks, scoring_bases
 from eventlens.operators.star import Star
-from eventlens.operators.ticks import accepted_ticks, decode_ticks, rejected_ticks
+from eventlens.operators.ticks import ACCEPTED, decode_ticks, validate_ticks
+from eventlens.plans.building import read_star
+from eventlens.plans.housekeeping import Expiry
 from eventlens.plans.parallel import together
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables
 from eventlens.sources.scratch import materialize
 from eventlens.sources.topics import Topic
-from eventlens.sources.warehouse import MicroBatch, Warehouse
+from eventlens.sources.warehouse import Files, MicroBatch, Warehouse
 from eventlens.streaming.feed import start_trade_feed
 from eventlens.streaming.runner import Spacer, spread, start_stream
 
 
+def start_alerting(
+    ticks: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    every: timedelta | None = None,
+    expiry: Expiry | None = None,
+) -> StreamingQuery:
+    """`start_scoring` against the published star. A restart may bring another cooldown and another baseline date."""
+    star = read_star(warehouse)
+    baselines = live_baselines(star.dim_company, star.fact_daily, settings)
+    return start_scoring(ticks, baselines, warehouse, settings, every, expiry=expiry)
+
+
 def start_scoring(
     ticks: DataFrame,
     baselines: DataFrame,
@@ -32,28 +46,39 @@ def start_scoring(
     every: timedelta | None = None,
     *,
     send_alerts: bool = True,
+    expiry: Expiry | None = None,
 ) -> StreamingQuery:
     """Load the `live_baselines`, once; then score and store every accepted tick, and afterwards send its alerts."""
     loaded = materialize(baselines)
     positioned = ticks if "pos" in ticks.columns else ticks.withColumn("pos", F.lit(0))
     cooldown = Spacer(warehouse, tables.TICK_COOLDOWN_STATE, settings.cooldown)
 
-    def score(rows: DataFrame, batch: MicroBatch) -> None:
-        bases = materialize(scoring_bases(loaded, _remember_first_prices(accepted_ticks(rows), warehouse, batch)))
-        scored = score_ticks(accepted_ticks(spread(rows)), bases, settings)
-        staged = warehouse.stage(tables.SCORED_TICKS, scored.withColumn("stored_at", F.current_timestamp()))
-        warehouse.append(staged, batch)
+    def score(accepted: DataFrame, batch: MicroBatch) -> None:
+        if warehouse.has_taken(tables.SCORED_TICKS, batch):
+            # A replay may have other baselines than the first try. The alerts follow what that one published.
+            scored = warehouse.read(tables.SCORED_TICKS).join(accepted, ["seq", "pos"], "left_semi")
+        else:
+            bases = materialize(scoring_bases(loaded, _remember_first_prices(accepted, warehouse, batch)))
+            stamped = score_ticks(accepted, bases, settings).withColumn("stored_at", F.current_timestamp())
+            staged = warehouse.stage(tables.SCORED_TICKS, stamped)
+            warehouse.append(staged, batch)
+            scored = staged.rows
         if send_alerts:
-            _send(raised_alerts(staged.rows), "ts", cooldown, tables.TICK_OUTBOX, settings, batch)
+            _send(raised_alerts(scored), "ts", cooldown, tables.TICK_OUTBOX, settings, batch)
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
+        checked = materialize(validate_ticks(spread(rows)))
+        accepted, rejected = (checked.where(f"outcome {test} '{ACCEPTED}'") for test in ("=", "!="))
         together(
             warehouse.spark,
-            lambda: score(rows, batch),
-            lambda: warehouse.append(warehouse.stage(tables.UNSCORED_TICKS, rejected_ticks(rows)), batch),
+            lambda: score(accepted, batch),
+            lambda: warehouse.append(warehouse.stage(tables.UNSCORED_TICKS, rejected), batch),
         )
+        if expiry:
+            expiry.run_if_due(warehouse, tables.SCORED_TICKS)
 
-    return start_stream("scoring", positioned, warehouse, process, every)
+    owned = [tables.SCORED_TICKS, tables.UNSCORED_TICKS, tables.FIRST_PRICES, tables.TICK_OUTBOX]
+    return start_stream("scoring", positioned, warehouse, process, every, owned)
 
 
 def start_notifier(
@@ -65,7 +90,7 @@ def start_notifier(
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         _send(usable_requests(rows), "raised_at", cooldown, tables.REQUEST_OUTBOX, settings, batch)
 
-    return start_stream("notifier", requests, warehouse, process, every)
+    return start_stream("notifier", requests, warehouse, process, every, [tables.REQUEST_OUTBOX])
 
 
 def start_live_side(
@@ -76,31 +101,44 @@ def start_live_side(
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
+    *,
+    baselines: DataFrame | None = None,
+    expiry: Expiry | None = None,
 ) -> list[StreamingQuery]:
-    """Start both stages from raw frames to the outbox. They meet in `topic` and can be restarted separately."""
+    """Start both stages from raw frames to the outbox. They meet in `topic` and can be restarted separately.
+
+    `baselines` spare a pass over the star's fact if they are already known.
+    """
     feed = start_trade_feed(frames, topic, star, presets, warehouse, settings, every)
     if every is None:
         # Scoring will end once it has read what the topic holds, so the topic must be complete first.
         feed.awaitTermination()
     ticks = decode_ticks(topic.stream()).drop("message")
-    baselines = live_baselines(star.dim_company, star.fact_daily, settings)
-    return [feed, start_scoring(ticks, baselines, warehouse, settings, every)]
+    if baselines is None:
+        baselines = live_baselines(star.dim_company, star.fact_daily, settings)
+    return [feed, start_scoring(ticks, baselines, warehouse, settings, every, expiry=expiry)]
 
 
 def _remember_first_prices(ticks: DataFrame, warehouse: Warehouse, batch: MicroBatch) -> DataFrame:
-    """The first price of every symbol so far. A stored one always wins, so a replayed batch finds the same."""
-    known = warehouse.read(tables.FIRST_PRICES)
-    staged = warehouse.stage(tables.FIRST_PRICES, overwrite(first_prices(ticks), known, ["symbol"]))
-    warehouse.replace(staged, batch=batch)
-    return staged.rows
+    """The first price ever of each symbol in the batch. A stored one always wins, so a replay finds the same."""
+    stored = warehouse.current(tables.FIRST_PRICES)
+    firsts = new = first_prices(ticks)
+    if stored.folders:
+        known = stored.rows.join(firsts, "symbol", "left_semi").withColumnRenamed("first_price", "known_price")
+        both = materialize(firsts.join(known, "symbol", "left"))
+        firsts = both.selectExpr("symbol", "coalesce(known_price, first_price) AS first_price")
+        if (new := both.where("known_price IS NULL")).isEmpty():
+            return firsts
+    staged = warehouse.stage(tables.FIRST_PRICES, new)
+    warehouse.append(staged, batch)
+    return firsts if stored.folders else staged.rows
 
 
 def _send(
     alerts: DataFrame, time: str, cooldown: Spacer, outbox: tables.Table, settings: Settings, batch: MicroBatch
 ) -> None:
-    def append(passed: DataFrame) -> None:
+    def stage(passed: DataFrame) -> Files:
         sent = alerts.join(passed, passed.columns, "left_semi").distinct()
-        worded = with_message(with_wording(sent, settings), time)
-        cooldown.warehouse.append(cooldown.warehouse.stage(outbox, worded), batch)
+        return cooldown.warehouse.stage(outbox, with_message(with_wording(sent, settings), time))
 
-    cooldown.pass_on(alerts, time, batch, append)
+    cooldown.pass_on(alerts, time, batch, stage)

@@ -25,7 +25,7 @@ def start_trade_log(frames: DataFrame, warehouse: Warehouse, every: timedelta |
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         insert_new(warehouse.stage(TRADES, flatten_frames(rows.distinct())), batch)
 
-    return start_stream("trade_log", frames, warehouse, process, every)
+    return start_stream("trade_log", frames, warehouse, process, every, [TRADES])
 
 
 def start_trade_feed(

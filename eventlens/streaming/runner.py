@@ -1,6 +1,6 @@
 """What all the streams share: starting a query, and carrying the throttle or a cooldown across batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.sql import columns
 from eventlens.operators.spacing import space_out
+from eventlens.plans.housekeeping import compact
 from eventlens.plans.parallel import together
 from eventlens.sources.scratch import materialize, short_lived_scratch
 from eventlens.sources.tables import Table
-from eventlens.sources.warehouse import MicroBatch, Warehouse
+from eventlens.sources.warehouse import Files, MicroBatch, Warehouse
 
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
@@ -23,10 +24,12 @@ def start_stream(
     warehouse: Warehouse,
     process: Callable[[DataFrame, MicroBatch], None],
     every: timedelta | None,
+    owns: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start a query whose checkpoint lies in the warehouse under `name`, so that it resumes where it stopped.
 
     It takes a batch `every` so often until stopped, or, given None, works off what has arrived and ends.
+    As the one writer of the tables that it `owns`, it also compacts them between batches.
     """
     spark = warehouse.spark
 
@@ -35,6 +38,8 @@ def start_stream(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch(spark):
             process(rows, MicroBatch(query_id, number))
+        for table in owns:
+            compact(warehouse, table)
 
     writer = source.writeStream.foreachBatch(each_batch)
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
@@ -55,21 +60,30 @@ class Spacer:
     state: Table
     gap: timedelta
 
-    def pass_on(self, rows: DataFrame, time: str, batch: MicroBatch, store: Callable[[DataFrame], None]) -> None:
-        """Have `store` publish the output for the keys and `seq` of the rows that pass; then advance the state.
+    def pass_on(
+        self, rows: DataFrame, time: str, batch: MicroBatch, store: Callable[[DataFrame], Files | None]
+    ) -> None:
+        """Have `store` write the output for the keys and `seq` of the rows that pass; then advance the state.
 
-        If the query stops before that last step, the replay decides on the same state again. If it stops after
-        it, the output is already published and takes no second copy.
+        Files that `store` returns are published in one step with the state. If it publishes elsewhere and the query
+        stops before that step, the replay decides on the same state again. Only the batch's keys are worked on.
         """
-        warehouse, keys = self.warehouse, self.state.keys
-        # Each key's last pass goes ahead of the batch as one more arrival, which passes and starts the wait.
-        remembered = warehouse.read(self.state).selectExpr(*keys, f"{_BEFORE_ALL_ARRIVALS} AS seq", "passed_at")
-        arrivals = remembered.union(rows.selectExpr(*keys, "seq", time))
-        passed = materialize(space_out(arrivals, keys, "passed_at", self.gap))
-        last_passes = passed.groupBy(*keys).agg(*columns("max(passed_at) AS passed_at"))
-        new_state, _ = together(
+        warehouse, keys = self.warehouse, list(self.state.keys)
+        if warehouse.has_taken(self.state, batch) or rows.isEmpty():
+            return
+        arrivals, stored = rows.selectExpr(*keys, "seq", f"{time} AS passed_at"), warehouse.current(self.state)
+        if stored.folders:
+            # Each key's last pass goes ahead of the batch as one more arrival, which passes and starts the wait.
+            remembered = self._last_passes(stored.rows.join(rows.select(keys).distinct(), keys, "left_semi"))
+            arrivals = arrivals.union(remembered.selectExpr(*keys, str(_BEFORE_ALL_ARRIVALS), "passed_at"))
+        passed = materialize(space_out(arrivals, keys, "passed_at", self.gap).where(f"seq != {_BEFORE_ALL_ARRIVALS}"))
+        staged = together(
             warehouse.spark,
-            lambda: warehouse.stage(self.state, last_passes),
-            lambda: store(passed.where(f"seq != {_BEFORE_ALL_ARRIVALS}").drop("passed_at")),
+            lambda: warehouse.stage(self.state, self._last_passes(passed)),
+            lambda: store(passed.drop("passed_at")),
         )
-        warehouse.replace(new_state, batch=batch)
+        warehouse.append_together([files for files in staged if files], batch)
+        compact(warehouse, self.state, condense=self._last_passes)
+
+    def _last_passes(self, passes: DataFrame) -> DataFrame:
+        return passes.groupBy(*self.state.keys).agg(*columns("max(passed_at) AS passed_at"))

@@ -1,5 +1,6 @@
 """Streams that keep tables of plain, unscored ticks."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.picking import keep_first
 from eventlens.operators.ticks import accepted_ticks, decode_ticks, latest_ticks, rejected_ticks
+from eventlens.plans.housekeeping import Expiry
 from eventlens.plans.parallel import together
-from eventlens.plans.upserts import insert_new
+from eventlens.plans.upserts import insert_new, upsert_active
 from eventlens.sources.tables import ACCEPTED_TICKS, LATEST_TICKS, RAW_TICKS, TICK_QUARANTINE, UNIQUE_TICKS
 from eventlens.sources.topics import Topic
 from eventlens.sources.warehouse import MicroBatch, Warehouse
@@ -21,10 +23,12 @@ def start_recording(topic: Topic, warehouse: Warehouse, every: timedelta | None
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         warehouse.append(warehouse.stage(RAW_TICKS, decode_ticks(rows)), batch)
 
-    return start_stream("recording", topic.stream(), warehouse, process, every)
+    return start_stream("recording", topic.stream(), warehouse, process, every, [RAW_TICKS])
 
 
-def start_validation(ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_validation(
+    ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None, expiry: Expiry | None = None
+) -> StreamingQuery:
     """Store the ticks that can be scored, and put the others into quarantine with their reason."""
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
@@ -33,29 +37,32 @@ def start_validation(ticks: DataFrame, warehouse: Warehouse, every: timedelta |
             lambda: warehouse.append(warehouse.stage(ACCEPTED_TICKS, accepted_ticks(rows)), batch),
             lambda: warehouse.append(warehouse.stage(TICK_QUARANTINE, rejected_ticks(rows)), batch),
         )
+        if expiry:
+            expiry.run_if_due(warehouse, ACCEPTED_TICKS)
 
-    return start_stream("validation", ticks, warehouse, process, every)
+    return start_stream("validation", ticks, warehouse, process, every, [ACCEPTED_TICKS, TICK_QUARANTINE])
 
 
 def start_deduplication(ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Store the first accepted tick of each symbol and second.
 
-    The table is its own memory: a batch is compared with the stored days that it touches, so a repeat is
-    recognised however late it comes.
+    The table is its own memory: a batch is compared with the stored ticks of the times that it spans, so a repeat
+    is recognised however late it comes.
     """
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         insert_new(warehouse.stage(UNIQUE_TICKS, keep_first(accepted_ticks(rows), UNIQUE_TICKS.keys)), batch)
 
-    return start_stream("deduplication", ticks, warehouse, process, every)
+    return start_stream("deduplication", ticks, warehouse, process, every, [UNIQUE_TICKS])
 
 
 def start_latest_ticks(ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Keep one stored row per symbol: its newest accepted tick."""
 
+    def newer(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return latest_ticks(stored.unionByName(updates))
+
     def process(rows: DataFrame, batch: MicroBatch) -> None:
-        stored = warehouse.read(LATEST_TICKS)
-        newest = latest_ticks(accepted_ticks(rows).select(stored.columns).union(stored))
-        warehouse.replace(warehouse.stage(LATEST_TICKS, newest), batch=batch)
+        upsert_active(warehouse.stage(LATEST_TICKS, latest_ticks(accepted_ticks(rows))), newer, batch)
 
-    return start_stream("latest_ticks", ticks, warehouse, process, every)
+    return start_stream("latest_ticks", ticks, warehouse, process, every, [LATEST_TICKS])

@@ -104,10 +104,8 @@ def by_key(rows: DataFrame, key: str, *names: str) -> dict:
 def run_sql(sql: str, folder: Path) -> list[dict]:
     """The result of DuckDB SQL over the inputs in a landing folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = folder / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in folder.glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

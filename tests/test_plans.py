@@ -10,6 +10,7 @@ from eventlens.operators.picking import top
 from eventlens.operators.scoring import score_ticks
 from eventlens.operators.ticks import accepted_ticks, flatten_frames
 from eventlens.plans.study import Study
+from eventlens.queries.study import fact_rejects
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
 from tests.support import session_with
@@ -42,6 +43,10 @@ def test_raw_bars_are_condensed_before_they_are_gathered_by_symbol(landing, plan
     assert "ReadSchema: struct<seq:bigint,symbol:string,bar_date:string,close_price:double>" in text
 
 
+def test_the_account_of_rejected_bars_scans_them_once(landing, plan):
+    assert plan(fact_rejects(landing.spark, landing.folder)).count("price_history") == 1
+
+
 def test_top_rows_are_narrowed_before_the_shuffle(landing, plan):
     ticks = landing.read("trade_ticks")
     assert "TakeOrderedAndProject(limit=3" in plan(top(ticks, 3, ["price"]))
@@ -51,9 +56,9 @@ def test_top_rows_are_narrowed_before_the_shuffle(landing, plan):
 def test_filters_do_not_parse_text_again(landing, plan):
     steps = plan(flatten_frames(landing.read("trade_frames"))).splitlines()
     (parsing,) = (step for step in steps if "from_json" in step)
-    # The second and third reading are only tried for the frames that the first gives up on.
+    # The second reading is only tried for the frames that the first gives up on.
     assert "posexplode(coalesce(" in parsing
-    assert parsing.count("from_json(StructField(pair") == 3
+    assert parsing.count("from_json(StructField(sealed") == 2
     assert plan(accepted_ticks(landing.read("trade_ticks"))).count("RLIKE") == 1
 
 

@@ -10,6 +10,7 @@ from eventlens.operators.scoring import live_baselines
 from eventlens.operators.star import Star
 from eventlens.operators.ticks import decode_ticks, encode_ticks
 from eventlens.plans.study import Study
+from eventlens.settings import Settings
 from eventlens.sources import tables
 from eventlens.sources.landing import SCHEMAS, Landing
 from eventlens.sources.scratch import materialize
@@ -102,6 +103,33 @@ def test_scoring_survives_a_crash_between_any_two_of_its_writes(landing, warehou
     assert all(json.loads(row["message"])["embeds"][0]["fields"][0]["value"] == f"**{row['symbol']}**" for row in sent)
 
 
+def test_a_replay_with_other_baselines_sends_the_alerts_of_the_stored_ticks(spark, landing, warehouse, tmp_path):
+    def run(base_price: float) -> None:
+        schema = "symbol string, base_price double, baseline_volume double, sector string, impact_label string"
+        baselines = frame(spark, schema, [("A", base_price)])
+        alerts.start_scoring(landing.stream("trade_ticks"), baselines, warehouse).awaitTermination()
+
+    land(tmp_path, "trade_ticks", [(1, "A", 106.0, 1.0, "2026-04-15 14:00:00")])
+    with crashing_before(tables.TICK_OUTBOX):
+        run(100.0)
+    run(105.0)
+    assert values(warehouse.read(tables.SCORED_TICKS), "base_price", "status") == [(100, "alert_spike")]
+    assert values(warehouse.read(tables.TICK_OUTBOX), "base_price", "alert_type") == [(100, "alert_spike")]
+
+
+def test_a_batch_writes_state_only_for_the_keys_that_it_changes(landing, warehouse, tmp_path):
+    def run(settings: Settings, *ticks: tuple[int, str, float, str]) -> None:
+        land(tmp_path, "trade_ticks", [(*tick, 1.0, f"2026-04-15 14:{minute}:00") for *tick, minute in ticks])
+        alerts.start_alerting(landing.stream("trade_ticks"), warehouse, settings).awaitTermination()
+
+    run(Settings(), (1, "A", 100.0, "00"), (2, "A", 106.0, "00"), (3, "B", 100.0, "00"), (4, "B", 106.0, "00"))
+    first_prices = warehouse.current(tables.FIRST_PRICES)
+    run(Settings(cooldown=timedelta(minutes=10)), (5, "A", 106.0, "06"), (6, "A", 106.0, "10"))
+    assert warehouse.current(tables.FIRST_PRICES) == first_prices
+    assert values(warehouse.read(tables.TICK_COOLDOWN_STATE), "symbol") == ["A", "A", "B"]
+    assert values(warehouse.read(tables.TICK_OUTBOX), "seq") == [2, 4, 6]
+
+
 def test_the_notifier_repeats_nothing_when_a_finished_batch_is_replayed(landing, warehouse, recorded, tmp_path):
     def run() -> None:
         alerts.start_notifier(landing.stream("alert_requests"), warehouse).awaitTermination()

@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from eventlens.operators.merging import patch
+from eventlens.operators.merging import overwrite, patch
 from eventlens.plans.housekeeping import compact, expire_ticks
 from eventlens.plans.parallel import together
-from eventlens.plans.upserts import insert_new, upsert
+from eventlens.plans.upserts import insert_new, upsert, upsert_active
 from eventlens.settings import DEFAULTS
+from eventlens.sources.counting import RowCount
 from eventlens.sources.scratch import materialize, scratch_path, short_lived_scratch
 from eventlens.sources.tables import ACCEPTED_TICKS, Partitioning, Table
 from eventlens.sources.warehouse import ConcurrentChange, MicroBatch, Warehouse
@@ -112,6 +113,31 @@ def test_compaction_folds_scattered_partitions_and_still_knows_their_batches(war
     assert march in warehouse.current(CLOSES).folders
 
 
+def test_compaction_leaves_a_folder_alone_that_outweighs_the_rest(warehouse, stage):
+    large = stage(NOTES, *([n] for n in range(20_000)))
+    for files in (large, stage(NOTES, [1]), stage(NOTES, [2])):
+        warehouse.append(files)
+    compact(warehouse, NOTES, max_folders=2)
+    assert warehouse.current(NOTES).folders[:-1] == large.folders
+    assert warehouse.read(NOTES).count() == 20_002
+
+
+def test_quiet_keys_are_not_rewritten_by_later_batches(warehouse, stage):
+    prices = Table("prices", "symbol string, price int", ("symbol",))
+    for number, rows in enumerate([[("A", 1), ("B", 1)], [("A", 2)]]):
+        upsert_active(stage(prices, *rows), overwrite, MicroBatch("stream", number))
+    quiet = warehouse.current(prices).folders[-1]
+    upsert_active(stage(prices, ("A", 3), ("C", 3)), overwrite, MicroBatch("stream", 2))
+    assert quiet in warehouse.current(prices).folders
+    assert values(warehouse.read(prices), "symbol", "price") == [("A", 3), ("B", 1), ("C", 3)]
+
+
+def test_rows_are_counted_even_in_a_branch_that_never_runs(spark):
+    counted = RowCount(spark.range(5), "id > 1")
+    materialize(counted.rows.join(spark.range(5).limit(0), "id"))
+    assert counted.value() == 3
+
+
 def test_a_patch_keeps_values_that_the_update_lacks(warehouse, stage):
     warehouse.replace(stage(CLOSES, (JANUARY, 1.0), (FEBRUARY, 2.0)))
     upsert(stage(CLOSES, (JANUARY, 5.0), (FEBRUARY, None)), patch)
