@@ -4,7 +4,8 @@ Each term has a weight and a short vector, and every two terms of a text add the
 insult and the name of a group can be toxic together and harmless apart, which no sum of weights can express.
 
 Terms count by presence, so that abuse is not diluted by a long text around it. A term's input is its evidence, from
-0 to 1, of going with toxic texts. Terms without such evidence still enter as context, scaled to unit length together.
+0 to 1, of going with toxic texts, times the chance that a harmless text of this length would lack it: a very long
+text holds nearly every ordinary word. Other terms still enter as context, the fainter the longer the text is.
 """
 
 import math
@@ -22,6 +23,7 @@ from eventlens.llm.terms import WORD, Runs, distinct, to_buckets
 from eventlens.sources.scratch import materialize
 
 _HASH_BITS = 30
+_TERMS = pa.struct({"buckets": pa.list_(pa.int32()), "n_words": pa.int64()})
 # Beginnings of words are terms too, so that a form never seen in training shares what its relatives taught.
 _STEM_LENGTHS = (4, 6)
 
@@ -33,18 +35,19 @@ _DROPOUT = 0.3
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hash buckets that a model knows, with the evidence of each."""
+    """The sorted hash buckets that a model knows, with the evidence of each and how often per word it occurs by chance."""
 
     buckets: np.ndarray
     evidence: np.ndarray
+    chance_rates: np.ndarray
 
     def places(self, buckets: np.ndarray) -> np.ndarray:
         """Where the known ones among distinct `buckets` stand."""
         places = np.searchsorted(self.buckets, buckets)
         return places[np.append(self.buckets, -1)[places] == buckets]
 
-    def inputs(self, places: np.ndarray) -> np.ndarray:
-        return np.maximum(self.evidence[places], max(1, len(places)) ** -0.5)
+    def inputs(self, places: np.ndarray, n_words: int) -> np.ndarray:
+        return np.maximum(self.evidence[places] * np.exp(-self.chance_rates[places] * n_words), max(1, n_words) ** -0.5)
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,9 @@ class ToxicityModel:
     factors: np.ndarray
 
     def score(self, text: str) -> float:
-        places = self.vocabulary.places(_buckets(text))
-        inputs = self.vocabulary.inputs(places).astype(np.float64)
+        buckets, n_words = _terms(text)
+        places = self.vocabulary.places(buckets)
+        inputs = self.vocabulary.inputs(places, n_words)
         return float(sigmoid(_logits(inputs, self.bias, self.weights[places], self.factors[places])))
 
 
@@ -83,21 +87,21 @@ def fit_toxicity(
     texts = docs.select(F.col(id_col).alias("doc_id"), valid_text_of(text_col).alias("text"))
     known = materialize(known.join(texts, "doc_id", "left_semi"))
     toxic, harmless = (bounded_sample(known.where(kind), "doc_id", max_examples // 2) for kind in ("toxic", "!toxic"))
-    buckets = for_each(F.col("text"), _buckets, pa.list_(pa.int32()))
     examples = materialize(
         texts.join(F.broadcast(toxic.unionByName(harmless)), "doc_id")
-        .select("draw", "toxic", buckets.alias("buckets"))
+        .select("draw", "toxic", for_each(F.col("text"), _terms, _TERMS).alias("terms"))
         .groupBy("draw", "toxic")
-        .agg(F.max("buckets").alias("buckets"))
+        .agg(F.max("terms").alias("terms"))
+        .select("draw", "toxic", "terms.*")
     )
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    n_examples, n_toxic, n_words = examples.agg(F.count("*"), F.count_if("toxic"), F.sum("n_words")).first()
     if not 0 < n_toxic < n_examples:
-        return ToxicityModel(Vocabulary(np.zeros(0), np.zeros(0)), -math.inf, np.zeros(0), np.zeros((0, rank)))
+        return ToxicityModel(Vocabulary(*np.zeros((3, 0))), -math.inf, np.zeros(0), np.zeros((0, rank)))
 
-    vocabulary = _choose_vocabulary(examples, n_examples, n_toxic, max_terms)
+    vocabulary = _choose_vocabulary(examples, n_examples, n_toxic, n_words, max_terms)
     places = for_each(F.col("buckets"), vocabulary.places, pa.list_(pa.int32()))
-    table = examples.select("draw", "toxic", places.alias("places")).toArrow().sort_by("draw")
-    return _train(vocabulary, table["places"].to_numpy(), table["toxic"].to_numpy(), rank)
+    collected = examples.select("draw", "toxic", "n_words", places.alias("places")).toArrow()
+    return _train(vocabulary, collected.sort_by("draw"), rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,7 +121,8 @@ def _score(model: ToxicityModel, text_col: str) -> Column:
     return for_each(valid_text_of(text_col), model.score, pa.float64())
 
 
-def _buckets(text: str) -> np.ndarray:
+def _terms(text: str) -> tuple[np.ndarray, int]:
+    """The distinct hash buckets of a text's words and stems, and its number of words."""
     runs = Runs(text.casefold())
     starts, ends = runs.starts[runs.kinds == WORD], runs.ends[runs.kinds == WORD]
     hashes = [runs.hashes(starts, ends)]
@@ -125,7 +130,7 @@ def _buckets(text: str) -> np.ndarray:
         longer = starts[ends - starts > length]
         # Flipped, so that a stem is not mistaken for the word that is spelt like it.
         hashes.append(~runs.hashes(longer, longer + length))
-    return distinct(to_buckets(np.concatenate(hashes), _HASH_BITS))[0]
+    return distinct(to_buckets(np.concatenate(hashes), _HASH_BITS))[0], len(starts)
 
 
 def _logits(inputs: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -134,9 +139,10 @@ def _logits(inputs: np.ndarray, bias: float, weights: np.ndarray, factors: np.nd
     return bias + inputs @ weights + pairs / 2
 
 
-def _choose_vocabulary(examples: DataFrame, n_examples: int, n_toxic: int, size: int) -> Vocabulary:
+def _choose_vocabulary(examples: DataFrame, n_examples: int, n_toxic: int, n_words: int, size: int) -> Vocabulary:
     def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(sign * n * F.log(F.greatest(n, F.lit(1))) for sign, n in ((1, hits), (1, trials - hits), (-1, trials)))
+        of_hits, of_misses, of_trials = (n * F.log(F.greatest(n, F.lit(1))) for n in (hits, trials - hits, trials))
+        return of_hits + of_misses - of_trials
 
     texts, toxic = F.col("texts"), F.col("toxic_texts")
     gain = log_likelihood(toxic, texts) + log_likelihood(n_toxic - toxic, n_examples - texts)
@@ -146,17 +152,19 @@ def _choose_vocabulary(examples: DataFrame, n_examples: int, n_toxic: int, size:
         .groupBy("bucket")
         .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic_texts"))
         .where(texts > 1)
-        .select("bucket", texts, F.when(toxic * n_examples > texts * n_toxic, gain).otherwise(0.0).alias("gain"))
+        .withColumn("gain", F.when(toxic * n_examples > texts * n_toxic, gain).otherwise(0.0))
     )
     telling, frequent = (counts.orderBy(F.desc(merit), "bucket").limit(size // 2) for merit in ("gain", "texts"))
     chosen = telling.unionByName(frequent).distinct().toArrow().sort_by("bucket")
     # The best of n unrelated terms gains about log n by chance, so that much is full evidence.
     evidence = np.minimum(1, chosen["gain"].to_numpy() / math.log(2 + counts.count())) ** 2
-    return Vocabulary(chosen["bucket"].to_numpy(), evidence.astype(np.float32))
+    by_chance = chosen["texts"].to_numpy() - evidence * chosen["toxic_texts"].to_numpy()
+    return Vocabulary(chosen["bucket"].to_numpy(), evidence, by_chance / max(1, n_words))
 
 
-def _train(vocabulary: Vocabulary, examples: np.ndarray, toxic: np.ndarray, rank: int) -> ToxicityModel:
-    """Minimise the penalised logistic loss. Each example is an array of places in the vocabulary."""
+def _train(vocabulary: Vocabulary, examples: pa.Table, rank: int) -> ToxicityModel:
+    """Minimise the penalised logistic loss."""
+    places, n_words, toxic = (examples[name].to_numpy() for name in ("places", "n_words", "toxic"))
     random, n_terms = np.random.default_rng(0), len(vocabulary.buckets)
     # The rarer class counts for more: halfway, on a log scale, to an even balance.
     importance = np.where(toxic, math.sqrt((~toxic).sum() / toxic.sum()), 1).astype(np.float32)
@@ -167,8 +175,8 @@ def _train(vocabulary: Vocabulary, examples: np.ndarray, toxic: np.ndarray, rank
     def gradient(point: np.ndarray) -> np.ndarray:
         bias, weights, factors = unpack(point)
         batch, inputs = random.integers(len(examples), size=_BATCH_SIZE), np.zeros((_BATCH_SIZE, n_terms), np.float32)
-        for row, places in zip(inputs, examples[batch], strict=True):
-            row[places] = vocabulary.inputs(places)
+        for row, example in zip(inputs, batch, strict=True):
+            row[places[example]] = vocabulary.inputs(places[example], n_words[example])
         inputs *= random.random(n_terms) >= _DROPOUT
         errors = (sigmoid(_logits(inputs, bias, weights, factors)) - toxic[batch]) * importance[batch] / _BATCH_SIZE
         for_weights = errors @ inputs + _WEIGHT_PENALTY / len(examples) * weights
