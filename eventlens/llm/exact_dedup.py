@@ -22,12 +22,12 @@ def find_exact_copies(
     both id and text each count and share their verdict. An empty table gives no rows.
     """
     text = text_of(text_col)
-    digest = F.unhex(F.sha2(_without_white_space(text), 256))
-    hashed = materialize(docs.select(identity(id_col, text_col), digest.alias("digest"), F.length(text).alias("length")))
+    digest = F.unhex(F.sha2(_without_white_space(text), 256)).alias("digest")
+    hashed = materialize(docs.select(identity(id_col, text_col), digest, F.length(text).alias("length")))
     unique, suspects = split_by_repetition(hashed, F.col("digest"), max_filter_bytes)
 
-    preference = F.expr("struct(-length, identity.doc_id IS NULL, identity)")
-    groups = suspects.groupBy("digest").agg(F.min(preference).identity.alias("keeper"), F.count("*").alias("group_size"))
+    keeper = F.expr("min(struct(-length, identity.doc_id IS NULL, identity)).identity")
+    groups = suspects.groupBy("digest").agg(keeper.alias("keeper"), F.count("*").alias("group_size"))
     # Written down, the groups are a plain scan, so Spark can split the rows of a huge group over many tasks.
     judged = suspects.join(materialize(groups), "digest")
     passed = unique.withColumns({"keeper": F.col("identity"), "group_size": F.lit(1).cast("bigint")})

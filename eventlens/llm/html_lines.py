@@ -39,6 +39,8 @@ _FURNITURE_NAMES = frozenset(
     "sponsored subscribe widget".split()
 )
 _TELLING_ATTRIBUTES = frozenset({"class", "hidden", "id", "role", "style"})
+# Class names such as "tag-social" or "has-sidebar" say what an element is about or holds, not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -121,7 +123,7 @@ class _LineParser(HTMLParser):
             element.parent.n_chars += element.n_chars
             element.parent.has_headline |= element.has_headline
         for element in inner:
-            # A form or a "with-sidebar" layout around the headline and most of the text is the page itself.
+            # A form or a "sidebar-layout" around the headline and most of the text is the page itself.
             wraps_page = element.has_headline and element.n_lines > 1 and element.n_chars > page.n_chars / 2
             declared = element.furniture and (element.tag == "header" or not wraps_page)
             element.furniture = declared or element.parent.furniture
@@ -133,7 +135,8 @@ class _LineParser(HTMLParser):
         if not _TELLING_ATTRIBUTES.isdisjoint(attributes):
             element.name = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
             element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            marks |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(element.name)))
+            name_parts = _NAME_PART.findall(_QUALIFIER.sub("", element.name))
+            marks |= _FURNITURE_NAMES.intersection(map(str.lower, name_parts))
         if tag in _BLOCKS:
             element.block, element.has_headline = element, tag in ("h1", "main")
             if tag in ("article", "main") or attributes.get("role") == "main":

@@ -122,7 +122,7 @@ class PrefixEncoder:
         return [*steps, (symbols[0], symbols[0], -math.inf)]
 
     def _build_automaton(self) -> None:
-        """A state per prefix of a piece, with the longest piece that ends there, and each piece's next shorter suffix."""
+        """A state per prefix of a piece, with the longest piece ending there, and each piece's next shorter suffix."""
         spellings = self._model.spellings()
         for number in self._model.byte_ids:
             if self._model.pieces[number] in self._model.scores:

@@ -100,7 +100,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, and whether it passes the cutoffs that are proven safe for its language."""
     verdicts = apply_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return verdicts.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(broken_rules, ',') AS broken_rules")
+    broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", broken_rules)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ _DROPOUT = 0.3
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hash buckets that a model knows, with the evidence of each and how often per word it occurs by chance."""
+    """A model's sorted hash buckets, with the evidence of each and how often per word it occurs by chance."""
 
     buckets: np.ndarray
     evidence: np.ndarray

@@ -44,7 +44,8 @@ def test_only_pairs_of_terms_tell_who_is_called_what(spark, rank, least, most):
 
 def test_abuse_at_the_end_of_a_very_long_text_is_found_among_odd_rows(spark):
     rows = [(n, prose(n, 20 + n) + " You blorty snerk." * (n % 5 == 0)) for n in range(300)]
-    labels = toxic_labels(spark, {n: n % 5 == 0 for n in range(300)} | {9001: False, 9004: False, 9002: None, None: True})
+    odd_labels = {9001: False, 9004: False, 9002: None, None: True}
+    labels = toxic_labels(spark, {n: n % 5 == 0 for n in range(300)} | odd_labels)
     model = fit_toxicity(documents(spark, rows + ODD_ROWS), labels)
     docs = documents(spark, [*ODD_ROWS, (1, LONG_TEXT + " You blorty snerk.")])
     kept = drop_toxic(docs, model)
@@ -59,7 +60,8 @@ def test_without_both_classes_nothing_is_toxic(spark):
 
 
 def test_toxicity_on_held_out_documents(spark, data_root, truth):
-    predicted = by_key(queries.toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out"), "doc_id", "predicted")
+    scores = queries.toxicity_scores(spark, str(data_root / "sf0.1"))
+    predicted = by_key(scores.where("held_out"), "doc_id", "predicted")
     caught, false_alarms = (
         np.mean([verdict for n, verdict in predicted.items() if n in truth and truth[n]["toxic"] == label])
         for label in (1, 0)
@@ -71,7 +73,8 @@ def test_toxicity_on_held_out_documents(spark, data_root, truth):
 def test_the_label_model_finds_accuracies_without_seeing_a_label(spark):
     generator, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6, 0.5])
     classes = np.where(generator.random((30_000, 1)) < 0.75, 1, -1)
-    votes = np.where(generator.random((30_000, 5)) < accuracies, classes, -classes) * (generator.random((30_000, 5)) < 0.8)
+    votes = np.where(generator.random((30_000, 5)) < accuracies, classes, -classes)
+    votes *= generator.random((30_000, 5)) < 0.8
     model = fit_label_model(frame(spark, "votes array<int>", zip(votes.tolist())), 5)
     assert model.share_good == pytest.approx(0.75, abs=0.02)
     assert model.right_on_good == pytest.approx(accuracies, abs=0.03)

@@ -21,10 +21,11 @@ COMMENT = prose(99, 70)
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}<footer>Tags</footer>"
     f"<article>{COMMENT}</article></article><aside>{COMMENT}</aside></main><footer>Imprint</footer>",
-    "named": f'<div id="cookieNotice">{COMMENT}</div><div class="post">{ARTICLE}</div><div id=comments>{COMMENT * 9}</div>',
+    "named": f'<div id="cookieNotice">{COMMENT}</div><div class="post tag-social">{ARTICLE}</div>'
+    f"<div id=comments>{COMMENT * 9}</div>",
     "unnamed": f"<div><div>{LINKS}</div><div>Buy our soap now.</div><div>{ARTICLE}</div><div>{LINKS}</div>"
     f"<div><div><b>Kim</b><p>{COMMENT}</p></div></div><div>All rights reserved.</div></div>",
-    "wrapped in a form": f'<form><div class="with-sidebar"><div>{ARTICLE}</div><div class="sidebar">{COMMENT}</div>',
+    "wrapped in a form": f'<form><div class="sidebar-layout"><div>{ARTICLE}</div><div class="sidebar">{COMMENT}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>All rights reserved.</table>",
     "sections": f"{LINKS}<div><h1>{BLOCKS[0]}</h1>" + "".join(f"<section><p>{block}</section>" for block in BLOCKS[1:]),
     "paragraphs as divs": f"{LINKS}<div>" + "".join(f"<div>{block}</div>" for block in BLOCKS) + "</div><div>Bye</div>",
@@ -40,7 +41,7 @@ def test_the_article_comes_out_whole_and_alone(layout):
 
 
 def test_references_are_decoded_and_white_space_is_single():
-    page = "<title>No</title><p>\n a&amp;b &lt;i&gt;\t&#x1D49C;<b>c</b>d<br>e <!-- no --><a href=x>link</a>&eacute; </p>"
+    page = "<title>No</title><p>\n a&amp;b &lt;i&gt;\t&#x1D49C;<b>c</b>d<br>e <!--no--><a href=x>link</a>&eacute; </p>"
     assert main_text(page) == "a&b <i> 𝒜cd e linké"
 
 
@@ -50,7 +51,8 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
 
 
 def test_any_soup_of_markup_gives_trimmed_blocks():
-    parts = "< > </ <p> </p> <div> </div> <a <a> <br> <![ <![x]> <!-- --> <? <li> <td> <nav> <article> &# &#0; ' word".split()
+    parts = "< > </ <p> </p> <div> </div> <a <a> <br> <![ <![x]> <!-- --> <? <li> <td> <nav> <article>".split()
+    parts += ["&#", "&#0;", "'", "word"]
     generator = random.Random(7)
     for page in ["<div>" * 20_000 + "deep", *(" ".join(generator.choices(parts, k=12)) for _ in range(3_000))]:
         assert all(block == " ".join(block.split()) for block in main_text(page).split("\n\n"))

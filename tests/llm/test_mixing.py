@@ -11,7 +11,8 @@ from tests.support import by_key, frame
 
 
 def test_what_full_sources_cannot_take_is_shared_again_and_again(spark):
-    sizes = frame(spark, "source string, source_size bigint", [(None, 600), ("é", 290), ("a", 0), ("Z", 100), ("B", 10)])
+    rows = [(None, 600), ("é", 290), ("a", 0), ("Z", 100), ("B", 10)]
+    sizes = frame(spark, "source string, source_size bigint", rows)
     targets = source_targets(repeating_weights([1, 2, 3])(sizes), budget_share=1.0, max_copies=3)
     wanted = {"B": 30, "Z": 300, "a": 0, "é": 670 / 3, None: 1340 / 3}
     assert by_key(targets, "source", "target") == pytest.approx(wanted)

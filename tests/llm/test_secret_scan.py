@@ -16,7 +16,8 @@ BASE = [
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]
-FRAGMENTS = ["token", "API_key", "Secret", "ſecret", "=", " : ", '"', "AKIA", "ZZZZ11", "0a" * 8, "b" * 15, " ", "𝒜", "\n"]
+FRAGMENTS = ["token", "API_key", "Secret", "ſecret", "=", " : ", '"', "AKIA", "ZZZZ11", "0a" * 8, "b" * 15]
+FILLERS = [" ", "𝒜", "\n"]
 
 
 def base_report(text: str) -> tuple:
@@ -32,8 +33,9 @@ def base_report(text: str) -> tuple:
 
 def test_base_spans_agree_with_pythons_regular_expressions(spark, tmp_path):
     generator = random.Random(6)
-    texts = ["".join(generator.choices(FRAGMENTS, k=60)) for _ in range(1_500)]
-    texts += ["token=secret: madeup1234 passwd=madeup1234", LONG_TEXT + " token=madeup1234", "é token=madeup1234" * 20_000]
+    texts = ["".join(generator.choices(FRAGMENTS + FILLERS, k=60)) for _ in range(1_500)]
+    texts += ["token=secret: madeup1234 passwd=madeup1234", LONG_TEXT + " token=madeup1234"]
+    texts.append("é token=madeup1234" * 20_000)
     rows = [*enumerate(texts), *ODD_ROWS, (None, "token=madeup1234"), (None, "token=madeup1234")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = secret_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")

@@ -40,9 +40,10 @@ def test_fingerprints_and_groups_agree_with_brute_force(spark):
         ids = [row[0] for row, other in zip(ROWS, prints) if roots[other] == roots[own]]
         return min(filter(None, ids), default=None)
 
-    found = find_near_copies(documents(spark, ROWS)).collect()
+    groups = find_near_copies(documents(spark, ROWS)).collect()
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups]
     wanted = [(row[0], own, least_id(own)) for row, own in zip(ROWS, prints)]
-    assert in_any_order((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == in_any_order(wanted)
+    assert in_any_order(found) == in_any_order(wanted)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
@@ -66,7 +67,8 @@ def test_tiles_and_shelves_of_any_size_lose_no_link(spark, radius, tile_size, sh
 
 def test_tiles_whose_population_counts_are_too_far_apart_never_meet(spark):
     prints = frame(spark, "fingerprint bigint", [[0b1], [0b1111], [0b11111111]])
-    assert values(tile_pairs(prints, 3, 10, 10), "left", "right") == [([1], [1]), ([1], [15]), ([15], [15]), ([255], [255])]
+    pairs = tile_pairs(prints, radius=3, tile_size=10, shelf_size=10)
+    assert values(pairs, "left", "right") == [([1], [1]), ([1], [15]), ([15], [15]), ([255], [255])]
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):

@@ -56,7 +56,8 @@ def test_the_queries_agree_with_the_library(spark, data_root, library):
         return hashlib.sha256(text.encode()).hexdigest()
 
     folder = data_root / "sf0.001"
-    ids = {row["doc_id"]: library.encode(row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist()}
+    sample = pq.read_table(folder / "documents.parquet").to_pylist()
+    ids = {row["doc_id"]: library.encode(row["text"]) for row in sample}
     counts = by_key(queries.token_counts(spark, str(folder)), "doc_id", "n_tokens", "over_limit")
     assert counts == {doc_id: (len(own), len(own) > 4096) for doc_id, own in ids.items()}
     digests = by_key(queries.token_digests(spark, str(folder)), "doc_id", "ids_sha256", "decoded_sha256")
