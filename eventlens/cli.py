@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--cooldown", type=_seconds, default=DEFAULTS.cooldown, help="seconds between like alerts")
     for options in (live, score):
         options.add_argument(
-            "--baseline-date", type=date.fromisoformat, default=DEFAULTS.baseline_date, help="the day of the base prices"
+            "--baseline-date", type=date.fromisoformat, default=DEFAULTS.baseline_date, help="the day of base prices"
         )
     for options in (live, score, record):
         options.add_argument("--expire", action="store_true", help="drop stored ticks as they reach the retention age")

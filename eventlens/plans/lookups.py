@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from eventlens.functions.sql import literals
+from eventlens.functions.sql import literal, literals
 from eventlens.functions.text import strip
 from eventlens.functions.times import week_start
 from eventlens.operators.star import Star
@@ -26,9 +26,10 @@ def chart_points(warehouse: Warehouse, searches: DataFrame | Sequence[str], sect
 def _price_points(star: Star, searches: DataFrame | Sequence[str]) -> DataFrame:
     def searched(rows: DataFrame) -> DataFrame:
         if isinstance(searches, DataFrame):
-            return rows.join(searches.toDF("text").selectExpr(f"upper({strip('text')}) AS symbol"), "symbol", "left_semi")
+            named = searches.toDF("text").selectExpr(f"upper({strip('text')}) AS symbol")
+            return rows.join(named, "symbol", "left_semi")
         # Spark works these out while planning, so the scan skips the pages of all other symbols.
-        symbols = ", ".join(f"upper({strip(literals([text]))})" for text in searches)
+        symbols = ", ".join(f"upper({strip(literal(text))})" for text in searches)
         return rows.where(f"symbol IN ({symbols or 'NULL'})")
 
     closes = aligned_period_series(searched(star.fact_daily))

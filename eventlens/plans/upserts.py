@@ -72,4 +72,5 @@ def _at_the_times_of(staged: Files) -> Sql:
     time = partitioning.column
     span = columns(f"unix_micros(min({time}))", f"unix_micros(max({time}))")
     days = staged.rows.groupBy(columns(partitioning.first_day())).agg(*span).collect()
-    return " OR ".join(f"{time} BETWEEN timestamp_micros({start}) AND timestamp_micros({end})" for _, start, end in days)
+    spans = (f"{time} BETWEEN timestamp_micros({start}) AND timestamp_micros({end})" for _, start, end in days)
+    return " OR ".join(spans)

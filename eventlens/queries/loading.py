@@ -109,7 +109,8 @@ def second_night_run(spark: SparkSession, folder: str, settings: Settings = DEFA
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
     loading.adopt(warehouse, landing, MEMBERS, PROFILES, BARS)
     recent, ticks = landing.read("recent_bars"), landing.read("trade_ticks")
-    _completes(run_night, warehouse, recent.where(recent.bar_time < settings.as_of - timedelta(days=1)), ticks, settings)
+    pulled_earlier = recent.where(recent.bar_time < settings.as_of - timedelta(days=1))
+    _completes(run_night, warehouse, pulled_earlier, ticks, settings)
     _completes(loading.load_member_list, warehouse, landing.read_strictly("member_listing"), settings)
     _completes(loading.backfill_bars, warehouse, landing.read("backfill_panels"))
     _completes(loading.refresh_profiles, warehouse, landing.read("profile_responses"), settings)

@@ -80,8 +80,8 @@ def test_crowded_keys_get_the_sequential_answer_too(spark, max_array):
 
 @pytest.mark.parametrize(("count", "step_micros"), [(600_000, 100), (400_000, 4_000_000)], ids=["burst", "no pause"])
 def test_one_hot_key_is_spread_over_several_tasks(spark, count, step_micros):
-    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    many_tasks = session_with(spark, as_if_large)
+    many_tasks = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    many_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = many_tasks.range(count).selectExpr("'A' AS key", "id AS seq", f"timestamp_micros(id * {step_micros}) AS ts")
     passed = space_out(rows, ["key"], "ts", GAP).selectExpr("seq", "spark_partition_id() AS task")
     found, tasks = zip(*values(passed, "seq", "task"), strict=True)
