@@ -27,10 +27,12 @@ _TERMS = pa.struct({"buckets": pa.list_(pa.int32()), "n_words": pa.int64()})
 # Beginnings of words are terms too, so that a form never seen in training shares what its relatives taught.
 _STEM_LENGTHS = (4, 6)
 
-_BATCH_SIZE, _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 128, 4, 400, 0.1
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 1.0
+_BATCH_SIZE, _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 128, 4, 400, 0.05
+# More examples outweigh the first penalty but not the second: a text has so many pairs that even slight noise in
+# the vectors of ordinary words would add up to false alarms.
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 0.001
 # The share of terms hidden at each step, so that no verdict rests on all of a text's insults being known.
-_DROPOUT = 0.3
+_DROPOUT = 0.25
 
 
 @dataclass(frozen=True)
@@ -156,10 +158,13 @@ def _choose_vocabulary(examples: DataFrame, n_examples: int, n_toxic: int, n_wor
     )
     telling, frequent = (counts.orderBy(F.desc(merit), "bucket").limit(size // 2) for merit in ("gain", "texts"))
     chosen = telling.unionByName(frequent).distinct().toArrow().sort_by("bucket")
-    # The best of n unrelated terms gains about log n by chance, so that much is full evidence.
-    evidence = np.minimum(1, chosen["gain"].to_numpy() / math.log(2 + counts.count())) ** 2
-    by_chance = chosen["texts"].to_numpy() - evidence * chosen["toxic_texts"].to_numpy()
-    return Vocabulary(chosen["bucket"].to_numpy(), evidence, by_chance / max(1, n_words))
+    n_with, n_toxic_with = chosen["texts"].to_numpy(), chosen["toxic_texts"].to_numpy()
+    # The best of n unrelated terms gains about log n by chance, so that much is certain. Among many examples even a
+    # slight leaning is certain, so it counts only as far as it lifts the share of toxic texts towards all of them.
+    certainty = np.minimum(1, chosen["gain"].to_numpy() / math.log(2 + counts.count())) ** 2
+    lift = (n_toxic_with / n_with * n_examples - n_toxic) / (n_examples - n_toxic)
+    evidence = certainty * np.maximum(0, lift)
+    return Vocabulary(chosen["bucket"].to_numpy(), evidence, (n_with - evidence * n_toxic_with) / max(1, n_words))
 
 
 def _train(vocabulary: Vocabulary, examples: pa.Table, rank: int) -> ToxicityModel:
@@ -181,7 +186,7 @@ def _train(vocabulary: Vocabulary, examples: pa.Table, rank: int) -> ToxicityMod
         errors = (sigmoid(_logits(inputs, bias, weights, factors)) - toxic[batch]) * importance[batch] / _BATCH_SIZE
         for_weights = errors @ inputs + _WEIGHT_PENALTY / len(examples) * weights
         for_factors = inputs.T @ (errors[:, None] * (inputs @ factors))
-        for_factors += (_FACTOR_PENALTY / len(examples) - errors @ np.square(inputs))[:, None] * factors
+        for_factors += (_FACTOR_PENALTY - errors @ np.square(inputs))[:, None] * factors
         return np.concatenate([errors.sum(keepdims=True), for_weights, for_factors.ravel()])
 
     start = np.concatenate([np.zeros(1 + n_terms), random.normal(0, 0.05, n_terms * rank)]).astype(np.float32)

@@ -54,6 +54,13 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found_among_odd_rows(spark):
     assert all(0 <= score <= 1 for score in values(score_toxicity(docs, model), "score"))
 
 
+def test_a_slight_leaning_is_slight_evidence_however_many_examples_show_it(spark):
+    toxic = {n: n % 2 == 0 for n in range(6_000)}
+    rows = [(n, "rather " * (n % 20 < 9 + 2 * label) + "snerk" * label) for n, label in toxic.items()]
+    model = fit_toxicity(documents(spark, rows), toxic_labels(spark, toxic))
+    assert sorted(set(model.vocabulary.evidence)) == pytest.approx([0.2, 1])
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     docs = documents(spark, ODD_ROWS)
     assert set(values(score_toxicity(docs, fit_toxicity(docs, toxic_labels(spark, {9004: True}))), "score")) == {0}
