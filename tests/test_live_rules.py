@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 from eventlens.operators import messages, replay, scoring, ticks, watchlist
+from eventlens.operators.reconciling import reconcile
 from eventlens.plans.building import read_star
 from eventlens.settings import DEFAULTS
 from eventlens.sources.tables import ACCEPTED_TICKS
@@ -118,6 +119,17 @@ def test_a_suppressed_request_names_the_last_alert_sent_before_it_arrived(spark)
     assert values(decisions, "blocked_by", order=["seq"]) == [None, None, 0, None, 3, 3, None]
 
 
+def test_ticks_are_held_against_their_own_days_bar(spark):
+    day = utc("2026-04-15")
+    prints = [(1, "A", 12.0, 23), (2, "A", 9.0, 1), (3, "A", 5.0, 24), (4, "B", 1.0, 0)]
+    rows = [(seq, symbol, price, None, day + timedelta(hours=hour)) for seq, symbol, price, hour in prints]
+    bars = [("A", day.date(), 9.0, 11.0, 10.0), ("B", day.date(), 2.0, None, 0.0)]
+    schema = "symbol string, date date, low double, high double, close double"
+    days = reconcile(frame(spark, ACCEPTED_TICKS.schema, rows), frame(spark, schema, bars))
+    found = values(days, "tick_close", "has_bar", "close_gap_pct", "ticks_outside", order=["symbol", "date"])
+    assert found == [(12, True, 20, 1), (5, False, None, None), (1, True, None, None)]
+
+
 def test_the_watchlist_fills_tier_by_tier(spark):
     settings = replace(DEFAULTS, watchlist_size=7, watchlist_per_side=1, watchlist_flagships=1)
     companies = [

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from eventlens.operators import clustering, estimates
+from eventlens.operators.confidence import label_confidence
 from eventlens.operators.market_model import abnormal_returns
 from eventlens.queries import models
-from eventlens.sources.tables import STOCK_METRICS
+from eventlens.sources.tables import SECTOR_IMPACT, STOCK_METRICS
 from tests.support import by_key, expected, frame, records, values
 
 
@@ -158,6 +159,11 @@ def test_clusters_do_not_depend_on_the_order_of_the_stocks(spark):
     assert [row["cluster"] for row in first] == [row["cluster"] for row in second]
 
 
+def test_seeds_are_spread_evenly_over_all_distinct_points(spark):
+    stocks = spark.range(20_000).selectExpr("double(id % 10000) AS x", "0D AS y")
+    assert [x for x, _ in clustering._seeds(stocks, 5)] == [1_000, 3_000, 5_000, 7_000, 9_000]
+
+
 def test_fewer_distinct_points_than_groups(spark):
     rows = clustering.reaction_clusters(stocks_at(spark, [(-1.0, 0.5), (1.0, 0.5), (1.0, 0.5), (-1.0, 0.5)]))
     assert values(rows, "shift_z", "volatility_z", "cluster") == [(-1, 0, 2)] * 2 + [(1, 0, 1)] * 2
@@ -168,3 +174,17 @@ def test_a_centre_that_attracts_no_stock_is_moved(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_seeds", lambda stocks, groups: [(0.0, 0.0), (1e9, 0.0), (2e9, 0.0)])
     stocks = stocks_at(spark, [(float(shift), 0.0) for shift in (0, 1, 2, 10, 11, 30)])
     assert_settled(records(clustering.reaction_clusters(stocks, groups=3)), 3)
+
+
+def test_the_bounds_of_a_median_are_the_right_order_statistics(spark):
+    sizes = (0, 5, 6, 10, 100)
+    shifts = [(str(size), place / 1_000) for size in sizes for place in range(1, size + 1)] + [("0", None)]
+    figures = frame(spark, "sector string, performance_shift double", shifts)
+    bounds = label_confidence(figures, frame(spark, SECTOR_IMPACT.schema, [[str(size)] for size in sizes]))
+    assert by_key(bounds, "shift_count", "shift_low", "shift_high", "label_high", "is_firm") == {
+        0: (None, None, None, False),
+        5: (None, None, None, False),
+        6: (0.001, 0.006, "neutral", True),
+        10: (0.002, 0.009, "neutral", True),
+        100: (0.04, 0.061, "positive", False),
+    }
