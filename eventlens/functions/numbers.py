@@ -29,6 +29,13 @@ def round_half_even(value: Sql, digits: int) -> Sql:
     return f"if(abs({value}) < {literal(2.0**52)}, {rounded}, {value})"
 
 
+def round_as_printed(value: Sql, digits: int) -> Sql:
+    """Exactly `bround`, for which only a double that prints as a tie is one, but sparing most values its decimals."""
+    units = f"(({value}) * 1e{digits})"
+    far_from_a_tie = f"abs({units} - rint({units})) < 0.49 AND abs({units}) < 1e12"
+    return f"if({far_from_a_tie}, {from_units(units, digits)}, bround({value}, {digits}))"
+
+
 def to_units(value: Sql, digits: int) -> Sql:
     """A value that has `digits` decimals as a whole number of its last place: 1.25 is 125 hundredths.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from eventlens.functions.labels import NORMAL, alert_types
-from eventlens.functions.numbers import percent_change
+from eventlens.functions.numbers import percent_change, round_as_printed
 from eventlens.functions.sql import Sql, columns, literal
 from eventlens.settings import DEFAULTS, Settings
 
@@ -57,7 +57,7 @@ def score_ticks(ticks: DataFrame, bases: DataFrame, settings: Settings = DEFAULT
             *dict.fromkeys([*ticks.columns, *bases.columns]),
             f"if(base_price > 0, {percent_change('price', 'base_price')}, 0) AS impact",
         )
-        .selectExpr("* EXCEPT (impact)", "bround(impact, 4) AS impact_pct", f"{raised} AS alert_types")
+        .selectExpr("* EXCEPT (impact)", f"{round_as_printed('impact', 4)} AS impact_pct", f"{raised} AS alert_types")
         .selectExpr("*", "alert_types[0] AS status")
     )
 

@@ -22,55 +22,57 @@ from eventlens.sources.warehouse import Files, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A gate also checks what it stages.
+Stager = Warehouse | Gate
 
-def stage_impact(warehouse: Warehouse, study: Study) -> list[Files]:
+
+def stage_impact(stager: Stager, study: Study) -> list[Files]:
     """The stock metrics and the sector impact. They are published together, on the checks of the former."""
     return together(
-        warehouse.spark,
-        lambda: warehouse.stage(tables.STOCK_METRICS, study.stock_metrics),
-        lambda: warehouse.stage(tables.SECTOR_IMPACT, study.sector_impact),
+        stager.spark,
+        lambda: stager.stage(tables.STOCK_METRICS, study.stock_metrics),
+        lambda: stager.stage(tables.SECTOR_IMPACT, study.sector_impact),
     )
 
 
-def stage_ticks(warehouse: Warehouse, study: Study, ticks: DataFrame) -> Files:
+def stage_ticks(stager: Stager, study: Study, ticks: DataFrame) -> Files:
     """The nightly tick table. Logs the row counts before and after repeats are removed."""
-    sectors, impact = together(warehouse.spark, lambda: materialize(study.sector_map), lambda: study.sector_impact)
+    sectors, impact = together(stager.spark, lambda: materialize(study.sector_map), lambda: study.sector_impact)
     before = RowCount(ticks)
     after = RowCount(silver_ticks(before.rows, sectors, impact))
-    staged = warehouse.stage(tables.SILVER_TICKS, after.rows)
+    staged = stager.stage(tables.SILVER_TICKS, after.rows)
     log.info("%d raw ticks became %d", before.value(), after.value())
     return staged
 
 
-def stage_star(warehouse: Warehouse, study: Study) -> list[Files]:
+def stage_star(stager: Stager, study: Study) -> list[Files]:
     """The three dimensions and the fact, all of one study. Logs how many daily rows the fact skipped."""
 
     def stage_fact() -> Files:
-        offered = RowCount(study.silver)
-        taken = RowCount(study.keyed(offered.rows))
-        fact = warehouse.stage(tables.FACT_DAILY, taken.rows)
-        log.info("the fact skipped %d daily rows that lack a company or a sector", offered.value() - taken.value())
+        taken, total = RowCount(study.fact_daily), study.sector_days.selectExpr("coalesce(sum(count), 0)")
+        fact, (offered,) = together(stager.spark, lambda: stager.stage(tables.FACT_DAILY, taken.rows), total.first)
+        log.info("the fact skipped %d daily rows that lack a company or a sector", offered - taken.value())
         return fact
 
     return together(
-        warehouse.spark,
-        lambda: warehouse.stage(tables.DIM_DATE, study.dim_date),
-        lambda: warehouse.stage(tables.DIM_COMPANY, study.dim_company),
-        lambda: warehouse.stage(tables.DIM_SECTOR, study.dim_sector),
+        stager.spark,
+        lambda: stager.stage(tables.DIM_DATE, study.dim_date),
+        lambda: stager.stage(tables.DIM_COMPANY, study.dim_company),
+        lambda: stager.stage(tables.DIM_SECTOR, study.dim_sector),
         stage_fact,
     )
 
 
-def stage_study(warehouse: Warehouse, study: Study, ticks: DataFrame | None) -> list[Files]:
+def stage_study(stager: Stager, study: Study, ticks: DataFrame | None) -> list[Files]:
     """Every table that follows from the daily table, with the star last. Without `ticks` there is no tick table."""
     parts = together(
-        warehouse.spark,
-        lambda: stage_impact(warehouse, study),
-        lambda: [warehouse.stage(tables.COMPANIES, study.enriched_companies)],
-        lambda: [] if ticks is None else [stage_ticks(warehouse, study, ticks)],
-        lambda: [warehouse.stage(tables.SECTOR_SUMMARY, study.sector_summary)],
-        lambda: [warehouse.stage(tables.STOCK_RANKING, study.stock_ranking)],
-        lambda: stage_star(warehouse, study),
+        stager.spark,
+        lambda: stage_impact(stager, study),
+        lambda: [stager.stage(tables.COMPANIES, study.enriched_companies)],
+        lambda: [] if ticks is None else [stage_ticks(stager, study, ticks)],
+        lambda: [stager.stage(tables.SECTOR_SUMMARY, study.sector_summary)],
+        lambda: [stager.stage(tables.STOCK_RANKING, study.stock_ranking)],
+        lambda: stage_star(stager, study),
     )
     return [staged for part in parts for staged in part]
 

@@ -64,8 +64,16 @@ class Gate:
     """Checks the tables of one run, and files every verdict in the warehouse's audit log under that run's id."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
+        self.warehouse, self.spark = warehouse, warehouse.spark
         self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._checked: dict[Files, Verdict] = {}
+
+    def stage(self, table: Table, rows: DataFrame) -> Files:
+        """`Warehouse.stage`, with the table's own rules run at once, while other tables are still being written."""
+        staged = self.warehouse.stage(table, rows)
+        if table in RULES:
+            self._checked[staged] = self.check(staged)
+        return staged
 
     def publish(self, table: Table, rows: DataFrame, rules: Sequence[Rule] | None = None) -> Verdict:
         """Stage `rows`, check them and record the verdict. Only if they pass do they replace the table."""
@@ -77,6 +85,8 @@ class Gate:
 
     def check(self, staged: Files, rules: Sequence[Rule] | None = None) -> Verdict:
         """Run `rules`, or else the table's own, on the very files that would be published."""
+        if rules is None and staged in self._checked:
+            return self._checked[staged]
         found = results(staged.rows, RULES[staged.table] if rules is None else rules).collect()
         for result in found:
             log.log(_LOG_LEVELS[result.severity], "%s: %s", staged.table.name, result.message)

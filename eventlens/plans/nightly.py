@@ -16,7 +16,7 @@ from eventlens.plans.building import publish_all, read_star, stage_study
 from eventlens.plans.failures import recording_failure
 from eventlens.plans.gate import Gate
 from eventlens.plans.silver import sync_silver
-from eventlens.plans.study import Study
+from eventlens.plans.study import WholeStudy
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.tables import BARS, MEMBERS, PROFILES, SCORED_TICKS, SILVER_DAILY
@@ -65,8 +65,8 @@ def run_night(warehouse: Warehouse, recent: DataFrame, ticks: DataFrame | None,
     with recording_failure(warehouse, "nightly", SILVER_DAILY.name):
         sync_silver(gate, settings).require()
     with recording_failure(warehouse, "nightly", "build_tables"):
-        study = Study(*(warehouse.read(table) for table in (SILVER_DAILY, MEMBERS, PROFILES)), settings)
-        staged = stage_study(warehouse, study, None if ticks is None or ticks.isEmpty() else ticks)
+        study = WholeStudy(*(warehouse.read(table) for table in (SILVER_DAILY, MEMBERS, PROFILES)), settings)
+        staged = stage_study(gate, study, None if ticks is None or ticks.isEmpty() else ticks)
     with recording_failure(warehouse, "nightly", "publish_tables"):
         for verdict in publish_all(gate, staged):
             verdict.require()

@@ -1,7 +1,7 @@
 """Submitting independent Spark jobs together, so that the tail of one does not leave the cluster idle."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
@@ -17,3 +17,11 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def meanwhile(spark: SparkSession, step: Callable[[], Any]) -> Future:
+    """Start a step under the caller's job group, and go on without waiting for it."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+    pool.shutdown(wait=False)
+    return running

@@ -56,9 +56,9 @@ class Study:
         silver = silver_daily(bars, members, sector_map(profiles, members, settings), settings)
         return cls(silver, members, profiles, settings)
 
-    def over(self, silver: DataFrame) -> Self:
-        """The same study over another copy of its daily rows, such as a stored one."""
-        return type(self)(silver, self.members, self.profiles, self.settings)
+    def over(self, silver: DataFrame) -> "WholeStudy":
+        """The same study over a stored copy of its daily rows, for building many of its tables."""
+        return WholeStudy(silver, self.members, self.profiles, self.settings)
 
     @_derived
     def sector_map(self) -> DataFrame:
@@ -70,7 +70,7 @@ class Study:
 
     @_derived
     def sector_impact(self) -> DataFrame:
-        return materialize(impact.sector_impact(self.figures, self.settings))
+        return impact.sector_impact(self.figures, self.settings)
 
     @_derived
     def stock_metrics(self) -> DataFrame:
@@ -98,8 +98,11 @@ class Study:
 
     @_derived
     def sector_days(self) -> DataFrame:
-        """The days on which each sector has bars: all that the keys of dates and sectors need, from one pass."""
-        return materialize(self.silver.select("date", "sector").distinct())
+        """The `count` of bars per date and sector, which gives the dates, the sectors and the total in one pass.
+
+        The calendar and the taxonomy bound it, and in one partition it needs no further shuffle.
+        """
+        return materialize(self.silver.groupBy("date", "sector").count()).coalesce(1)
 
     @_derived
     def sector_keys(self) -> DataFrame:
@@ -120,11 +123,8 @@ class Study:
 
     @_derived
     def fact_daily(self) -> DataFrame:
-        return self.keyed(self.silver)
-
-    def keyed(self, silver: DataFrame) -> DataFrame:
-        """Daily rows as facts. Keys follow from names alone, so they need not wait for the dimensions' figures."""
-        return star.fact_daily(silver, *together(self.spark, lambda: self.company_keys, lambda: self.sector_keys))
+        """The keys follow from the names alone, so the fact need not wait for the figures in the dimensions."""
+        return star.fact_daily(self.silver, *together(self.spark, lambda: self.company_keys, lambda: self.sector_keys))
 
     @_derived
     def companies(self) -> DataFrame:
@@ -142,6 +142,14 @@ class Study:
         return star.Star(star.dim_date(self.silver, self.settings), self.companies, self.sector_impact, self.facts)
 
 
+class WholeStudy(Study):
+    """A study from which many tables are built, so that the sector impact, which most of them read, is written down."""
+
+    @_derived
+    def sector_impact(self) -> DataFrame:
+        return materialize(super().sector_impact)
+
+
 class LiveStudy(Study):
     """A study that gathers the baselines for live scoring in the same pass as its figures."""
 

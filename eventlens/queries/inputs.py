@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.scoring import first_prices, score_ticks, scoring_bases
 from eventlens.operators.ticks import accepted_ticks
-from eventlens.plans.building import stage_star
+from eventlens.plans.building import Stager, stage_star
 from eventlens.plans.parallel import together
 from eventlens.plans.study import LiveStudy, Study
 from eventlens.settings import Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
-from eventlens.sources.warehouse import Files, Warehouse
+from eventlens.sources.warehouse import Files
 
 
-def stage_landed_star(warehouse: Warehouse, folder: str, settings: Settings) -> list[Files]:
+def stage_landed_star(stager: Stager, folder: str, settings: Settings) -> list[Files]:
     """Stage the star, computing the daily rows that all four tables need just once."""
-    study = Study.from_landing(warehouse.spark, folder, settings)
-    return stage_star(warehouse, study.over(materialize(study.silver)))
+    study = Study.from_landing(stager.spark, folder, settings)
+    return stage_star(stager, study.over(materialize(study.silver)))
 
 
 def recorded_ticks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The live side over recorded traffic. The streams run until they have read all that the landing folder holds."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,7 +169,7 @@ def alert_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 
 def _after_scoring(spark: SparkSession, folder: str, settings: Settings, send_alerts: bool) -> Warehouse:
-    warehouse, baselines = Warehouse.temporary(spark), live_baselines(spark, folder, settings)
+    warehouse, baselines = Warehouse.temporary(spark), partial(live_baselines, spark, folder, settings)
     source = Landing(spark, folder).stream("trade_ticks")
     alerts.start_scoring(source, baselines, warehouse, settings, send_alerts=send_alerts).awaitTermination()
     return warehouse

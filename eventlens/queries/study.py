@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.operators import impact, star
 from eventlens.plans.building import publish_all, stage_impact, stage_ticks
 from eventlens.plans.gate import Gate
-from eventlens.plans.study import Study
+from eventlens.plans.study import Study, WholeStudy
 from eventlens.queries.inputs import stage_landed_star
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables
@@ -57,7 +57,7 @@ def silver_ticks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     ticks, warehouse = Landing(spark, folder).read("trade_ticks"), Warehouse.temporary(spark)
     if ticks.isEmpty():
         return warehouse.read(tables.SILVER_TICKS)
-    staged = stage_ticks(warehouse, Study.from_landing(spark, folder, settings), ticks)
+    staged = stage_ticks(warehouse, WholeStudy.from_landing(spark, folder, settings), ticks)
     publish_all(Gate(warehouse), [staged])
     return staged.rows
 
@@ -89,9 +89,9 @@ def dim_sector(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 
 def fact_daily(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fact table, one row per company and day, keyed against dimensions that are published with it."""
-    warehouse = Warehouse.temporary(spark)
-    staged = stage_landed_star(warehouse, folder, settings)
-    publish_all(Gate(warehouse), staged)
+    gate = Gate(Warehouse.temporary(spark))
+    staged = stage_landed_star(gate, folder, settings)
+    publish_all(gate, staged)
     return staged[-1].rows
 
 

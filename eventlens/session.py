@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 OPTIONS = {
     "spark.ui.enabled": "false",
+    # Spark describes every plan for that page all the same, and again after each stage. The short form costs least.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, is slower to write and has no statistics for readers to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

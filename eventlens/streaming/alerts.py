@@ -3,6 +3,7 @@
 An outbox is an append-only table with one ready-made JSON `message` per alert, for a sender to deliver.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from eventlens.operators.star import Star
 from eventlens.operators.ticks import ACCEPTED, decode_ticks, validate_ticks
 from eventlens.plans.building import read_star
 from eventlens.plans.housekeeping import Expiry
-from eventlens.plans.parallel import together
+from eventlens.plans.parallel import meanwhile, together
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables
 from eventlens.sources.scratch import materialize
@@ -40,7 +41,7 @@ def start_alerting(
 
 def start_scoring(
     ticks: DataFrame,
-    baselines: DataFrame,
+    baselines: DataFrame | Callable[[], DataFrame],
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
@@ -48,8 +49,11 @@ def start_scoring(
     send_alerts: bool = True,
     expiry: Expiry | None = None,
 ) -> StreamingQuery:
-    """Load the `live_baselines`, once; then score and store every accepted tick, and afterwards send its alerts."""
-    loaded = materialize(baselines)
+    """Load the `live_baselines`, once; then score and store every accepted tick, and afterwards send its alerts.
+
+    The baselines, or a function that builds them, are worked out while the first batch is being validated.
+    """
+    loaded = meanwhile(warehouse.spark, lambda: materialize(baselines() if callable(baselines) else baselines))
     positioned = ticks if "pos" in ticks.columns else ticks.withColumn("pos", F.lit(0))
     cooldown = Spacer(warehouse, tables.TICK_COOLDOWN_STATE, settings.cooldown)
 
@@ -58,7 +62,8 @@ def start_scoring(
             # A replay may have other baselines than the first try. The alerts follow what that one published.
             scored = warehouse.read(tables.SCORED_TICKS).join(accepted, ["seq", "pos"], "left_semi")
         else:
-            bases = materialize(scoring_bases(loaded, _remember_first_prices(accepted, warehouse, batch)))
+            firsts = _remember_first_prices(accepted, warehouse, batch)
+            bases = materialize(scoring_bases(loaded.result(), firsts))
             stamped = score_ticks(accepted, bases, settings).withColumn("stored_at", F.current_timestamp())
             staged = warehouse.stage(tables.SCORED_TICKS, stamped)
             warehouse.append(staged, batch)
@@ -67,7 +72,8 @@ def start_scoring(
             _send(raised_alerts(scored), "ts", cooldown, tables.TICK_OUTBOX, settings, batch)
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
-        checked = materialize(validate_ticks(spread(rows)))
+        written_time = F.when(F.col("outcome") != ACCEPTED, F.col("tick_time"))
+        checked = materialize(validate_ticks(spread(rows)).withColumn("tick_time", written_time))
         accepted, rejected = (checked.where(f"outcome {test} '{ACCEPTED}'") for test in ("=", "!="))
         together(
             warehouse.spark,

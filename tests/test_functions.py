@@ -79,6 +79,13 @@ def test_critical_counts_of_huge_samples_near_the_normal_limit(apply):
     assert count == math.floor(2e9 - 1.959964 * 1e9**0.5 - 0.5)
 
 
+def test_the_shortcut_around_bround_changes_no_value(apply):
+    generator = random.Random(0)
+    near_ties = [(generator.randrange(-(10**size), 10**size) + 0.5) / 1e4 for size in range(1, 18) for _ in range(200)]
+    inputs = [*near_ties, *(value + generator.random() / 1e4 for value in near_ties), -1e-9, 1e308, INF, NAN, None]
+    assert all(apply(f"{numbers.round_as_printed('x', 4)} <=> bround(x, 4)", "double", inputs))
+
+
 def test_rounding_of_odd_values(apply):
     huge, missing, tiny, noisy = apply(numbers.round_half_even("x", 2), "double", [1e308, None, -0.001, 10.005 + 2e-15])
     assert (huge, missing, noisy) == (1e308, None, 10.0)
