@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.corpus import WORD, identity, text_of, uniform
+from eventlens.llm.survivors import once_with_verdict
 from eventlens.operators.running import number_rows
 from eventlens.sources.scratch import materialize
 
@@ -88,9 +89,10 @@ def apply_mix(
 ) -> DataFrame:
     """The mix itself: each document, with all its columns, as many times as the `plan_mix` of these `docs` says."""
     key = F.struct(identity(id_col, text_col), F.col(source_col).alias("source"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
-    taken = plan.where("copies > 0").select(F.struct("identity", "source").alias("key"), "copies")
-    return rows.join(taken, "key").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    planned = plan.select(F.struct("identity", "source").alias("key"), "copies")
+    taken = once_with_verdict(rows, planned, "key", "copies").where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def source_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Applying the verdicts of a de-duplication to the documents themselves."""
+"""Applying the verdicts of a de-duplication or a mix to the documents themselves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,5 +16,16 @@ def keep_survivors(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col:
     grouped = materialize(verdicts.where("group_size > 1").select("identity", "kept").distinct())
     rows = docs.select(identity(id_col, text_col), F.struct("*").alias("document"))
     alone, suspects = split_by_membership(rows, F.col("identity"), grouped.select("identity"))
-    survivors = suspects.dropDuplicates(["identity"]).join(grouped.where("NOT kept"), "identity", "left_anti")
-    return alone.unionByName(survivors).select("document.*")
+    survivors = once_with_verdict(suspects, grouped, "identity", "kept").where("kept IS NOT FALSE")
+    return alone.unionByName(survivors.drop("kept")).select("document.*")
+
+
+def once_with_verdict(documents: DataFrame, verdicts: DataFrame, key: str, verdict: str) -> DataFrame:
+    """One `document` for each `key` of `documents`, with the key's `verdict` or null.
+
+    One aggregation of both tables folds repeats and attaches verdicts. A join after the folding would shuffle the
+    texts a second time.
+    """
+    both = documents.unionByName(verdicts, allowMissingColumns=True)
+    folded = both.groupBy(key).agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("document", verdict)))
+    return folded.where("document IS NOT NULL")

@@ -47,10 +47,12 @@ def test_trades_keep_the_words_exactly_and_each_documents_copies_on_average():
     assert outcomes.mean(axis=0) == pytest.approx(wanted, abs=0.03)
 
 
-def test_odd_rows_are_copied_whole_as_planned(spark):
+def test_odd_rows_are_copied_whole_as_planned_in_one_shuffle(spark, capsys):
     docs = documents(spark, ODD_ROWS)
     plan = plan_mix(docs, named_weights({"a": 1, "b": 1, None: 1}))
     mixed = apply_mix(docs, plan)
     assert mixed.dtypes == docs.dtypes
+    mixed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == {9004: 9, None: 3, 9006: 1}
     assert in_any_order(plan.where("doc_id = 9004").select("n_rows", "copies").collect()) == [(1, 3), (2, 6)]
