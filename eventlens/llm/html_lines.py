@@ -94,11 +94,13 @@ class _LineParser(HTMLParser):
         elif tag == "a":
             self._close(tag)
         self._n_tags += 1
+        attributes = dict(attrs)
+        is_mere_anchor = tag == "a" and "href" not in attributes
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        elif tag not in _VOID and tag not in _IMPLIED:
-            self._open(tag, dict(attrs))
+        elif not (tag in _VOID or tag in _IMPLIED or is_mere_anchor):
+            self._open(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += tag not in _VOID

@@ -52,7 +52,7 @@ def count_tokens(
 
 
 def _common_pre_tokens(texts: DataFrame, model: PieceModel, limit: int) -> DataFrame:
-    """Up to `limit` short pre-tokens that most often repeat within a slice of the corpus."""
+    """Up to `limit` short pre-tokens that most often repeat within a batch of texts."""
 
     def nominate(batches: Batches) -> Batches:
         for batch in batches:

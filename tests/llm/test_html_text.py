@@ -29,6 +29,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>All rights reserved.</table>",
     "sections": f"{LINKS}<div><h1>{BLOCKS[0]}</h1>" + "".join(f"<section><p>{block}</section>" for block in BLOCKS[1:]),
     "paragraphs as divs": f"{LINKS}<div>" + "".join(f"<div>{block}</div>" for block in BLOCKS) + "</div><div>Bye</div>",
+    "after an open anchor": f"{LINKS}<a name=top><div>{ARTICLE}</div>",
     "line breaks": f"{LINKS}<div>{'<br> <br/>'.join(BLOCKS)}</div>",
     "interrupted": "<div>"
     + ARTICLE.replace("</p><p>", f'</p><div class="ad">Soap!</div>{LINKS}<script>"</p>"</script><p hidden>x<p>', 1),
