@@ -20,6 +20,9 @@ from eventlens.sources.scratch import materialize
 # Adds a `weight` to a table with one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
 
+# The most copies of one row that are made at one go.
+_RUN = 1 << 16
+
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
     """The given weight for each named source, and 0 for all others."""
@@ -92,7 +95,13 @@ def apply_mix(
     rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
     planned = plan.select(F.struct("identity", "source").alias("key"), "copies")
     taken = once_with_verdict(rows, planned, "key", "copies").where("copies > 0")
-    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    return _repeated(taken, "copies", plan).select("document.*")
+
+
+def copies_per_row(plan: DataFrame) -> DataFrame:
+    """A `plan_mix` with a row for each input row. Repeated rows share their `copies` evenly, so none has too many."""
+    shared = F.expr("(copies + repetition) div n_rows")
+    return _repeated(plan, "n_rows", plan).withColumn("copies", shared).drop("n_rows", "repetition")
 
 
 def source_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
@@ -114,6 +123,19 @@ def source_targets(sources: DataFrame, budget_share: float, max_copies: int) ->
         words_per_weight, n_full = max(words_per_weight, state.words / state.weight), state.n_full
 
 
+def _repeated(rows: DataFrame, times: str, plan: DataFrame) -> DataFrame:
+    """Each row as often as its column `times` from `plan` says, with the `repetition` from 0.
+
+    A row that stands for much of the corpus is cut into runs, and all but its first are dealt out over the cluster.
+    """
+    runs = rows.selectExpr("*", f"explode(sequence(0, {times} - 1, {_RUN})) AS start")
+    if not plan.where(F.col(times) > _RUN).isEmpty():
+        dealt = runs.where("start > 0").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        runs = runs.where("start = 0").unionByName(dealt)
+    repetitions = f"explode(sequence(start, least(start + {_RUN}, {times}) - 1)) AS repetition"
+    return runs.selectExpr("*", repetitions).drop("start")
+
+
 def _round_up_the_tree(undecided: DataFrame, n_nodes: int, fan_in: int, seed: int) -> DataFrame:
     """Make `copies` whole. Each node holds about `fan_in` documents of a source and hands one at most to its parent."""
     decided = []

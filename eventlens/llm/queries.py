@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.corpus import read_table
 from eventlens.llm.exact_dedup import find_exact_copies
 from eventlens.llm.html_text import extract_main_text
-from eventlens.llm.mixing import plan_mix, repeating_weights
+from eventlens.llm.mixing import copies_per_row, plan_mix, repeating_weights
 from eventlens.llm.piece_codec import encode_texts
 from eventlens.llm.piece_model import PieceModel
 from eventlens.llm.quality_classifier import fit_quality, score_quality
@@ -60,7 +60,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from every document, with its source's size and target."""
-    plan = plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    plan = copies_per_row(plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 
 

@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from eventlens.llm.mixing import apply_mix, named_weights, plan_mix, repeating_weights, source_targets, trade_fractions
-from tests.llm.support import ODD_ROWS, documents, in_any_order
-from tests.support import by_key, frame
+from eventlens.llm.queries import source_mix
+from tests.llm.support import ODD_ROWS, documents, in_any_order, words_of
+from tests.support import by_key, frame, values
 
 
 def test_what_full_sources_cannot_take_is_shared_again_and_again(spark):
@@ -56,3 +57,20 @@ def test_odd_rows_are_copied_whole_as_planned_in_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == {9004: 9, None: 3, 9006: 1}
     assert in_any_order(plan.where("doc_id = 9004").select("n_rows", "copies").collect()) == [(1, 3), (2, 6)]
+
+
+def test_the_report_lists_repeated_rows_each_within_its_own_limit(spark, tmp_path):
+    documents(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    report = source_mix(spark, str(tmp_path)).collect()
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text, *_ in ODD_ROWS]
+    assert in_any_order((row.doc_id, row.size) for row in report) == in_any_order(sizes)
+    assert all(row.taken <= 3 * row.size for row in report)
+    assert sorted(row.taken for row in report if row.doc_id == 9004) == [12, 12, 240]
+
+
+def test_copies_of_a_row_that_fills_the_corpus_come_from_many_tasks(spark):
+    docs = spark.range(200_001).selectExpr("bigint(NULL) AS doc_id", "'the same' AS text", "'a' AS source")
+    mixed = apply_mix(docs, plan_mix(docs, named_weights({"a": 1}), budget_share=3))
+    per_task = values(mixed.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(per_task) == 600_003
+    assert len(per_task) > 1
