@@ -5,12 +5,14 @@ bits as their population counts do, so a pair of tiles is skipped if those diffe
 pair is compared in full, by exclusive-or and bit counts in NumPy.
 
 That alone would leave about half of all pairs. So a large corpus is first spread over shelves, and tiles meet only
-within a shelf. A fingerprint is cut into radius + 1 bands and shelved once by the bits of each. Fingerprints within
-the radius agree in a whole band, so they share a shelf, and no link is lost.
+within a shelf. A fingerprint is cut into bands, and shelved once for each way to leave out as many bands as the radius
+has bits (Manku, Jain and Das Sarma, 2007). One of these ways leaves out every bit in which two close fingerprints
+differ, so they share a shelf and no link is lost. A larger corpus gets more bands, which keeps its shelves as small.
 """
 
+import math
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +98,7 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int, shelf_size:
     """The tiles, `left` and `right`, that share a shelf and whose population counts are at most `radius` apart."""
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
-    shelves = _shelves(F.col("fingerprint"), radius, fingerprints.count() // shelf_size)
+    shelves = shelves_of(F.col("fingerprint"), radius, max(1, fingerprints.count() // shelf_size))
     shelved = fingerprints.select("*", F.bit_count("fingerprint").alias("ones"), F.explode(shelves).alias("shelf"))
     stacks = materialize(shelved.groupBy("shelf", "ones").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")))
     tiles = materialize(
@@ -114,15 +116,28 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int, shelf_size:
     return visits.join(tiles, ["shelf", "ones", "tile"]).selectExpr("left", "members AS right")
 
 
-def _shelves(fingerprint: Column, radius: int, n_wanted: int) -> Column:
-    """A fingerprint's shelves: one per band, by as many of the band's bits as make about `n_wanted` shelves."""
-    n_bands = radius + 1
-    width = 64 // n_bands
-    n_bits = min(n_wanted.bit_length(), width)
-    if 1 << n_bits <= n_bands:
-        return F.array(F.lit(0))
-    bands = (F.shiftrightunsigned(fingerprint, band * width).bitwiseAND((1 << n_bits) - 1) for band in range(n_bands))
-    return F.array(*(bits * n_bands + band for band, bits in enumerate(bands)))
+def shelves_of(fingerprint: Column, radius: int, n_shelves: int) -> Column:
+    """A fingerprint's shelves: for each of the `shelf_masks`, one of that mask's own `n_shelves`."""
+    masks = np.array(shelf_masks(radius, n_shelves), np.uint64).view(np.int64).tolist()
+    return F.transform(
+        F.lit(masks),
+        lambda mask, place: F.pmod(F.xxhash64(fingerprint.bitwiseAND(mask)), F.lit(n_shelves)) * len(masks) + place,
+    )
+
+
+def shelf_masks(radius: int, n_shelves: int) -> list[int]:
+    """Bit masks of which one misses any `radius` bits, from the number of bands that leaves fewest pairs to compare.
+
+    More bands give wider masks, which can fill more shelves, but also more masks. For few shelves the best choice is
+    the empty mask alone, which puts all fingerprints on one.
+    """
+
+    def share_compared(n_bands: int) -> float:
+        return math.comb(n_bands, radius) / min(n_shelves, 2 ** (64 // n_bands * (n_bands - radius)))
+
+    n_bands = min(range(max(1, radius), 65), key=share_compared)
+    bands = [sum(1 << bit for bit in range(first, 64, n_bands)) for first in range(n_bands)]
+    return [sum(kept) for kept in combinations(bands, n_bands - radius)]
 
 
 def _link_tiles(batches: Batches, radius: int) -> Batches:

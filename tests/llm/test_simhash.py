@@ -1,11 +1,13 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
-from eventlens.llm.simhash import drop_near_copies, find_near_copies, near_links, tile_pairs
+from eventlens.llm.simhash import drop_near_copies, find_near_copies, near_links, shelf_masks, shelves_of, tile_pairs
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose, words_of
 from tests.support import frame, values
 
@@ -65,6 +67,22 @@ def test_tiles_and_shelves_of_any_size_lose_no_link(spark, radius, tile_size, sh
     assert components_of(prints, links) == components_of(prints, all_close_pairs(prints, radius))
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("n_shelves", [1, 100, 10**6, 10**9])
+def test_some_mask_misses_every_set_of_differing_bits(radius, n_shelves):
+    differences = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], radius)], np.uint64)
+    masks = np.array(shelf_masks(radius, n_shelves), np.uint64)
+    assert (differences[:, None] & masks == 0).any(axis=1).all()
+
+
+def test_shelves_keep_multiplying_for_hundreds_of_billions_of_fingerprints(spark):
+    flipped = "xxhash64(id) ^ shiftleft(1L, id % 64) ^ shiftleft(1L, id % 61) ^ shiftleft(1L, id % 59)"
+    own, close = (shelves_of(F.expr(fingerprint), 3, 10**7) for fingerprint in ("xxhash64(id)", flipped))
+    shelved = spark.range(50_000).select(own.alias("own"), close.alias("close"))
+    assert shelved.where("NOT arrays_overlap(own, close)").isEmpty()
+    assert shelved.select(F.explode("own")).distinct().count() > 490_000
+
+
 def test_tiles_whose_population_counts_are_too_far_apart_never_meet(spark):
     prints = frame(spark, "fingerprint bigint", [[0b1], [0b1111], [0b11111111]])
     pairs = tile_pairs(prints, radius=3, tile_size=10, shelf_size=10)
