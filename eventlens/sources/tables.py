@@ -149,6 +149,7 @@ REQUEST_OUTBOX = Table(
 # one key the latest holds. A cooldown's memory changes in one step with its outbox.
 FIRST_PRICES = Table("first_prices", "symbol string, first_price double", ("symbol",))
 THROTTLE_STATE = Table("throttle_state", "symbol string, passed_at timestamp", ("symbol",))
+UNSENT_TICKS = Table("unsent_ticks", "seq bigint, pos int, symbol string, message string", group=THROTTLE_STATE.name)
 _COOLDOWN = "symbol string, alert_type string, passed_at timestamp"
 TICK_COOLDOWN_STATE = Table("tick_cooldown_state", _COOLDOWN, ("symbol", "alert_type"), group=TICK_OUTBOX.name)
 REQUEST_COOLDOWN_STATE = Table("request_cooldown_state", _COOLDOWN, ("symbol", "alert_type"), group=REQUEST_OUTBOX.name)

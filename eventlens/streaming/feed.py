@@ -13,9 +13,9 @@ from eventlens.operators.watchlist import choose_watchlist
 from eventlens.plans.upserts import insert_new
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.scratch import materialize
-from eventlens.sources.tables import THROTTLE_STATE, TRADES
+from eventlens.sources.tables import THROTTLE_STATE, TRADES, UNSENT_TICKS
 from eventlens.sources.topics import Topic
-from eventlens.sources.warehouse import MicroBatch, Warehouse
+from eventlens.sources.warehouse import Files, MicroBatch, Warehouse
 from eventlens.streaming.runner import Spacer, spread, start_stream
 
 
@@ -40,6 +40,8 @@ def start_trade_feed(
     """Choose the watchlist, once, and publish its trades to `topic`, at most one per symbol and throttle period.
 
     A frame that is delivered again needs no special care: it has the time of its original, so the throttle drops it.
+    Ticks are stored in one step with the throttle's state and only then sent. So the state agrees with the topic even
+    if a batch is replayed under another watchlist or throttle.
     """
     watchlist = choose_watchlist(star.dim_company, star.dim_sector, presets, settings)
     watched = literals(entry.symbol for entry in watchlist.take(settings.watchlist_size))
@@ -48,10 +50,13 @@ def start_trade_feed(
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         trades = materialize(flatten_frames(spread(rows)).where(f"symbol IN ({watched})"))
 
-        def publish(passed: DataFrame) -> None:
+        def stage(passed: DataFrame) -> Files:
             ticks = published_trades(trades, passed).selectExpr("*", f"{format_time('received_at')} AS tick_time")
-            topic.publish(encode_ticks(ticks), batch)
+            return warehouse.stage(UNSENT_TICKS, encode_ticks(ticks))
 
-        throttle.pass_on(trades, "received_at", batch, publish)
+        throttle.pass_on(trades, "received_at", batch, stage)
+        if (unsent := warehouse.current(UNSENT_TICKS)).folders:
+            topic.publish(unsent.rows, batch)
+            warehouse.swap(unsent)
 
     return start_stream("trade_feed", frames, warehouse, process, every)

@@ -60,13 +60,10 @@ class Spacer:
     state: Table
     gap: timedelta
 
-    def pass_on(
-        self, rows: DataFrame, time: str, batch: MicroBatch, store: Callable[[DataFrame], Files | None]
-    ) -> None:
-        """Have `store` write the output for the keys and `seq` of the rows that pass; then advance the state.
+    def pass_on(self, rows: DataFrame, time: str, batch: MicroBatch, stage: Callable[[DataFrame], Files]) -> None:
+        """Have `stage` write the output for the keys and `seq` of the rows that pass, and publish it with the state.
 
-        Files that `store` returns are published in one step with the state. If it publishes elsewhere and the query
-        stops before that step, the replay decides on the same state again. Only the batch's keys are worked on.
+        Both change in one step, so a replayed batch is never decided twice. Only the batch's keys are worked on.
         """
         warehouse, keys = self.warehouse, list(self.state.keys)
         if warehouse.has_taken(self.state, batch) or rows.isEmpty():
@@ -80,9 +77,9 @@ class Spacer:
         staged = together(
             warehouse.spark,
             lambda: warehouse.stage(self.state, self._last_passes(passed)),
-            lambda: store(passed.drop("passed_at")),
+            lambda: stage(passed.drop("passed_at")),
         )
-        warehouse.append_together([files for files in staged if files], batch)
+        warehouse.append_together(staged, batch)
         compact(warehouse, self.state, condense=self._last_passes)
 
     def _last_passes(self, passes: DataFrame) -> DataFrame:

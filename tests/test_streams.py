@@ -1,10 +1,11 @@
 """Streams fed in several parts, with restarts and crashes in between, against the answer over all rows at once."""
 
 import json
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from eventlens.operators.scoring import live_baselines
 from eventlens.operators.star import Star
@@ -169,6 +170,31 @@ def test_the_whole_live_side_resumes_stage_by_stage(spark, landing, warehouse, s
     assert_same(sent, expected("feed_to_alert_stream", recorded), ignoring=["baseline_volume", "message"])
 
 
+@pytest.mark.parametrize("sent_first", [False, True])
+def test_a_replay_under_another_throttle_waits_from_the_published_tick(
+    spark, landing, warehouse, star, tmp_path, sent_first
+):
+    class FailingTopic(FolderTopic):
+        def publish(self, messages, batch):
+            if sent_first:
+                super().publish(messages, batch)
+            raise OSError("the topic went away")
+
+    def run(topic: FolderTopic, throttle: int, *seconds: int) -> None:
+        payload = json.dumps({"type": "trade", "data": [{"s": "A", "p": 1.0, "v": 1}]})
+        land(tmp_path, "trade_frames", [(n, datetime(2026, 4, 15, 14, 0, n, tzinfo=UTC), payload) for n in seconds])
+        presets = frame(spark, SCHEMAS["watch_presets"], [(1, "control", "A")])
+        frames, settings = landing.stream("trade_frames"), Settings(throttle=timedelta(seconds=throttle))
+        feed.start_trade_feed(frames, topic, star, presets, warehouse, settings).awaitTermination()
+
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    with pytest.raises(StreamingQueryException, match="went away"):
+        run(FailingTopic(spark, topic.folder), 10, 0, 6)
+    run(topic, 5, 8)
+    assert values(topic.read(), "seq") == [0, 8]
+    assert warehouse.read(tables.UNSENT_TICKS).isEmpty()
+
+
 def test_ticks_come_back_from_a_topic_unchanged(spark, warehouse, tmp_path):
     ticks = [(1, 'a "B"\\\n é𝒜 ', 0.1 + 0.2, 1.5, "n/a"), (2, "", 5e-324, 1.7e308, ""), (3, None, None, None, None)]
     topic = FolderTopic(spark, str(tmp_path / "topic"))
