@@ -33,14 +33,22 @@ _CLOSES = {
 # Elements, ARIA roles, and words in class names and ids by which a page declares its furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply search share sidebar social sponsor sponsored subscribe widget".split()
 )
 _TELLING_ATTRIBUTES = frozenset({"class", "hidden", "id", "role", "style"})
-# Class names such as "tag-social" or "has-sidebar" say what an element is about or holds, not what it is.
-_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
+# Class names such as "tag-social" or "has-sidebar" say what an element is about or holds, not what it is, and a
+# "post-header" holds the headline.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+|\b(?:article|entry|post|story)[-_]+header")
+# Headings with which an element announces that it holds readers' comments.
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|repl(?:y|ies)|responses?)|(?:reader |user )?comments(?: \(\d+\))?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_START_OF_MARKUP = re.compile("<[A-Za-z/!?]")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -55,6 +63,7 @@ class Element:
     story: "Element | None" = None
     unseen: bool = False
     furniture: bool = False
+    first_line: int = 0
     # Totals over everything inside.
     n_lines: int = 0
     n_chars: int = 0
@@ -117,6 +126,10 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # Markup that never ends takes the rest of the page with it, as in a browser. The base class may instead
+        # try again from each later "<", which takes quadratic time.
+        if _START_OF_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         page, *inner = self._elements
@@ -146,7 +159,10 @@ class _LineParser(HTMLParser):
             if parent.story and parent.story.tag == "article":
                 # Within an article, a header holds its headline, and another article is a reader's comment.
                 marks = marks - {"header"} | {tag} & {"article"}
-        element.furniture = bool(marks)
+        elif self._open_tags["pre"] or self._open_tags["code"]:
+            # Here a class such as "comment" only colours the syntax.
+            marks = set()
+        element.furniture, element.first_line = bool(marks), len(self.lines)
         self._elements.append(element)
         self._open_tags[tag] += 1
         self._current = element
@@ -166,4 +182,6 @@ class _LineParser(HTMLParser):
             block.n_lines, block.n_chars = block.n_lines + 1, block.n_chars + len(text)
             self.lines.append(Line(text, self._n_link_chars, self._n_tags, block))
             self._n_tags = 0
+            if block.tag in _SUBHEADINGS and block.parent.parent and block.parent.first_line == len(self.lines) - 1:
+                block.parent.furniture |= block.parent is not block.story and bool(_COMMENTS_HEADING.fullmatch(text))
         self._parts, self._n_link_chars, self._after_break = [], 0, False

@@ -28,8 +28,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: Sequence[s
     """Every row's `keep` columns and the `text` of its article: blocks in page order, with a blank line between.
 
     The whole page is parsed, however long or broken, without a shuffle. Null and empty pages, and pages with nothing
-    but furniture, give an empty text. Of equally good regions the first counts. Repeated rows each get their row,
-    and an empty table gives none.
+    but furniture, give an empty text. A tag or comment that never ends hides what follows, as in a browser. Of
+    equally good regions the first counts. Repeated rows each get their row, and an empty table gives none.
     """
     return pages.select(*keep, for_each(valid_text_of(html_col), main_text, pa.string()).alias("text"))
 
@@ -68,7 +68,10 @@ def _prose_characters(lines: list[Line]) -> np.ndarray:
 
 
 def _fit_to_elements(lines: list[Line], characters: np.ndarray, in_region: np.ndarray) -> list[Line]:
-    """The lines of the element that holds most of the regions' text, and of its siblings that hold a fair share."""
+    """The lines of the element that holds most of the regions' text, and of its siblings that hold a fair share.
+
+    If the headline stands in the element around these, the paragraphs there, such as a lead, belong to them too.
+    """
     holders = [_holder(line.block) for line in lines]
     kinds = [(holder.parent, holder.name or holder.tag == "section" or holder) for holder in holders]
     shares: Counter[tuple[Element | None, Hashable]] = Counter()
@@ -76,10 +79,18 @@ def _fit_to_elements(lines: list[Line], characters: np.ndarray, in_region: np.nd
         shares[kinds[place]] += characters[place]
     main, most = shares.most_common(1)[0]
     chosen = {main}
+    around = None
     if holders[kinds.index(main)].tag not in ("article", "main"):
         chosen |= {kind for kind, share in shares.items() if kind[0] is main[0] and share >= _MIN_SIBLING_SHARE * most}
+        if any(line.block.tag == "h1" and line.block.parent is main[0] for line in lines) and main[0].parent:
+            around = main[0]
+
+    def belongs(place: int, line: Line) -> bool:
+        if kinds[place] in chosen:
+            return characters[place] > 0 or _is_linked_prose(line)
+        return characters[place] > 0 and line.block.tag == "p" and line.block.parent is around
 
-    inside = [place for place, kind in enumerate(kinds) if kind in chosen and characters[place]]
+    inside = [place for place, line in enumerate(lines) if belongs(place, line)]
     headlines = [line for line in lines[max(0, inside[0] - 3) : inside[0]] if line.block.tag == "h1"]
     body = [line for line in lines[inside[0] : inside[-1] + 1] if line.block.tag[0] in "hp" or not _is_link_line(line)]
     return [line for line in headlines[-1:] + body if not line.block.furniture]
@@ -96,5 +107,12 @@ def _holder(block: Element) -> Element:
     return block
 
 
+def _is_linked_prose(line: Line) -> bool:
+    """A heading that opens its element, or a paragraph with words of its own, however much of either is a link."""
+    block = line.block
+    is_title = block.tag in ("h1", "h2") and block.first_line == block.parent.first_line
+    return not block.furniture and (is_title or block.tag == "p" and line.n_link_chars < 0.9 * len(line.text))
+
+
 def _is_link_line(line: Line) -> bool:
     return line.n_link_chars > 0.6 * len(line.text)

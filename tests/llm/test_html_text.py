@@ -15,6 +15,7 @@ from tests.support import by_key, frame
 
 BLOCKS = ["A headline", *(" ".join(prose(n, size).split()) for n, size in enumerate([60, 2, 90, 40, 3]))]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 COMMENT = prose(99, 70)
 
@@ -31,6 +32,14 @@ LAYOUTS = {
     "paragraphs as divs": f"{LINKS}<div>" + "".join(f"<div>{block}</div>" for block in BLOCKS) + "</div><div>Bye</div>",
     "after an open anchor": f"{LINKS}<a name=top><div>{ARTICLE}</div>",
     "line breaks": f"{LINKS}<div>{'<br> <br/>'.join(BLOCKS)}</div>",
+    "longer comments under a heading": f"<div><div>{ARTICLE}</div><div><h3>3 Comments</h3>"
+    + f'<div class="c"><b>Kim</b><p>{COMMENT * 2}</p></div>' * 3,
+    "comments within the article": f"<article>{ARTICLE}<section><h2>2 Responses</h2><p>{COMMENT}</section></article>",
+    "lead and ending beside the body": f'<div class="post"><h1>{BLOCKS[0]}</h1>{PARAGRAPHS[0]}'
+    f'<div class="body">{"".join(PARAGRAPHS[1:-1])}</div>{PARAGRAPHS[-1]}</div><p>All rights reserved.',
+    "linked title": f'<article><h2><a href="/">{BLOCKS[0]}</a></h2>{"".join(PARAGRAPHS)}<p><a href="#">Top</a>',
+    "title in a header of its own": f'<div class="post-header"><h1>{BLOCKS[0]}</h1></div><div>{"".join(PARAGRAPHS)}',
+    "cut off within a tag": f'<div>{ARTICLE}<a href="/next',
     "interrupted": "<div>"
     + ARTICLE.replace("</p><p>", f'</p><div class="ad">Soap!</div>{LINKS}<script>"</p>"</script><p hidden>x<p>', 1),
 }
@@ -46,6 +55,16 @@ def test_references_are_decoded_and_white_space_is_single():
     assert main_text(page) == "a&b <i> 𝒜cd e linké"
 
 
+def test_highlighted_code_and_a_sentence_around_a_link_stay():
+    ending = '<pre>x = 1 <span class="comment"># one</span></pre><p>Read <a href="/">the whole report</a>.'
+    assert main_text(f"<article>{ARTICLE}{ending}").split("\n\n") == [*BLOCKS, "x = 1 # one", "Read the whole report."]
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--x", "<!-- >", "</", "<?", "<![", '<a b=">" '])
+def test_a_flood_of_unfinished_markup_does_not_stall_the_parser(unfinished):
+    assert main_text(f"<div>{ARTICLE}</div>{unfinished * 100_000}").split("\n\n") == BLOCKS
+
+
 def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
     levels = np.log1p(smooth(np.array([0, 1, 0, 0, 0, 200, 2, 200, 0, 0, 0, 2, 0.0])))
     assert np.flatnonzero(levels >= two_means_threshold(levels)).tolist() == list(range(3, 10))
