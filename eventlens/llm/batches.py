@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,26 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def for_batches(function: Callable[..., pa.Array], result_type: str, *values: Column) -> Column:
+    """`function` of whole Arrow batches of a few megabytes, with one array for each of the `values`."""
+    _keep_batches_small(SparkSession.active())
+    return F.arrow_udf(lambda *arrays: function(*arrays), result_type)(*values)
+
+
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts end to end, without a copy, and the bounds between the texts, from 0."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of `data` between neighbouring `bounds`; the reverse of `flat_bytes`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def _keep_batches_small(spark: SparkSession) -> None:
     """A batch exists several times over outside the heap, so Spark's 64 MB add up. A size that was chosen stands."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.collocations import mine_collocations
 from eventlens.llm.corpus import read_table
 from eventlens.llm.exact_dedup import find_exact_copies
+from eventlens.llm.fill_in_middle import fill_in_middle, restored_text
 from eventlens.llm.html_text import extract_main_text
 from eventlens.llm.mixing import copies_per_row, plan_mix, repeating_weights
 from eventlens.llm.piece_codec import encode_texts
@@ -19,6 +21,7 @@ from eventlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = repeating_weights([1, 2, 3])
+INFILLING_SEED = 7
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
@@ -34,6 +37,66 @@ SELECT doc_id, first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY length DESC
 FROM hashed
 """
 
+# `infilling_examples` in DuckDB SQL, as a cross-check.
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines,
+           len(lines) AS n,
+           [('0x' || substr(sha256('7:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(lines[1:low], ''), '') AS prefix,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:n], ''), '') AS suffix,
+           CASE WHEN regexp_matches(whole, '^$|<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# `phrase_collocations` in DuckDB SQL, as a cross-check.
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+           '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words[start:start + size - 1] AS words, count(*) AS f
+    FROM pieces, unnest(range(1, len(words) + 1)) AS starts(start), range(1, 4) AS sizes(size)
+    WHERE start + size - 1 <= len(words)
+    GROUP BY ALL
+), candidates AS (
+    SELECT * FROM counts WHERE len(words) > 1 AND f >= 10
+), scored AS (
+    SELECT c.lang, c.words, c.f AS a, head.f AS l, tail.f AS r,
+           (1000000 * a::HUGEINT * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), longer AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3
+), sizes AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+)
+SELECT s.lang, row_number() OVER (PARTITION BY s.lang ORDER BY score DESC, a DESC, array_to_string(s.words, ' ')) AS rank,
+       array_to_string(s.words, ' ') AS phrase, a, l, r, n, score
+FROM scored s JOIN sizes USING (lang)
+ANTI JOIN longer ON longer.lang = s.lang AND longer.words = s.words AND 100 * longer.f >= 50 * a
+QUALIFY rank <= 2000
+"""
+
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model that the folder's labelled documents teach, without the fifth that is held out to measure it."""
@@ -119,3 +182,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, cut between lines, with digests of it and of the restored text."""
+    examples = fill_in_middle(read_table(spark, folder, "documents"), seed=INFILLING_SEED)
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases: `a` times in `n` words, with parts seen `l` and `r` times."""
+    phrases = mine_collocations(read_table(spark, folder, "documents"))
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "n_words AS n"]
+    return phrases.selectExpr("lang", "rank", "phrase", *counts, "score")

@@ -36,6 +36,13 @@ class Runs:
         return (self._sums[ends - 1] - self._sums[starts - 1]) * self._inverse_powers[starts]
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble of 64-bit values, in which every bit depends on all: the last step of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 def to_buckets(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     """Each hash's bucket among 2 ** `n_bits`."""
     return ((hashes ^ hashes >> 32) * _BASE >> (64 - n_bits)).astype(np.int32)
