@@ -38,13 +38,13 @@ def refresh_outcomes(stale: DataFrame, responses: DataFrame) -> DataFrame:
 def history_gaps(bars: DataFrame) -> DataFrame:
     """Every run of sessions that a symbol lacks between two of its bars. Its next return spans the whole run.
 
-    A session is a weekday on which any symbol has a bar, so that even an outage of nearly all of them shows.
-    `turnout_pct` sets the bars of the missing sessions against the busiest one's: near 0, it may be a holiday.
+    Every weekday counts as a session, so that even a night on which nothing was loaded shows. `turnout_pct` sets the
+    bars of the missing sessions against the busiest one's: near 0, it is a holiday or an outage of the whole feed.
     """
     days = bars.groupBy("date").count().where("weekday(date) < 5")
     sessions = days.selectExpr(
         "*",
-        "row_number() OVER (ORDER BY date) AS session",
+        "int(floor(datediff(date, DATE '1970-01-05') / 7)) * 5 + weekday(date) AS session",
         "sum(count) OVER (ORDER BY date) AS bars_so_far",
         "max(count) OVER () AS busiest",
     )

@@ -125,7 +125,15 @@ def test_gaps_count_market_sessions_not_days(spark):
     bars = [(f"S{n}", day) for n in range(20) for day in sessions]
     bars += [("HALTED", day) for day in (sessions[1], date(2026, 1, 10), sessions[4])]
     gaps = inputs.history_gaps(frame(spark, "symbol string, date date", bars))
-    assert values(gaps, *gaps.columns) == [("HALTED", sessions[1], sessions[4], 2, 2000 / 21)]
+    halted, *others = values(gaps, *gaps.columns)
+    assert halted == ("HALTED", sessions[1], sessions[4], 3, pytest.approx(4000 / 21 / 3))
+    assert [gap[1:] for gap in others] == [(sessions[2], sessions[3], 1, 0)] * 20
+
+
+def test_an_outage_of_all_symbols_is_a_gap_in_each(spark):
+    bars = [(f"S{n}", day) for n in range(100) for day in (date(2026, 1, 6), date(2026, 1, 23))]
+    gaps = inputs.history_gaps(frame(spark, "symbol string, date date", bars))
+    assert values(gaps, "missing_sessions", "turnout_pct") == [(12, 0)] * 100
 
 
 def test_an_outage_of_nearly_all_symbols_is_a_gap_in_each(spark):
