@@ -5,14 +5,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.ticks import latest_ticks
 from eventlens.plans import loading
+from eventlens.plans.baselines import published_baselines
 from eventlens.plans.building import read_star
 from eventlens.plans.dashboard import refresh_dashboard
 from eventlens.plans.failures import recording_failure, report_exhausted_tasks
@@ -30,6 +30,7 @@ from eventlens.sources.landing import Landing, MissingColumns
 from eventlens.sources.topics import FolderTopic, KafkaTopic
 from eventlens.sources.warehouse import Warehouse
 from eventlens.streaming import alerts, feed, tick_tables
+from eventlens.streaming.runner import Stages
 
 log = logging.getLogger("eventlens")
 
@@ -79,7 +80,10 @@ class Commands:
     def profiles(self) -> None:
         """Refresh the company profiles that are missing or old."""
         with recording_failure(self.warehouse, "profiles", "refresh_profiles"):
-            loading.refresh_profiles(self.warehouse, self.landing.read("profile_responses"), self.settings)
+            if self.options.json:
+                loading.refresh_profiles_from_json(self.warehouse, self.options.json, self.settings)
+            else:
+                loading.refresh_profiles(self.warehouse, self.landing.read("profile_responses"), self.settings)
 
     def dashboard(self) -> None:
         """Rebuild the dashboard's tables."""
@@ -94,29 +98,34 @@ class Commands:
         else:
             topic = FolderTopic(self.spark, f"{self.warehouse.root}/_topics/{options.topic}", options.files_per_batch)
         inputs = (self._stream("trade_frames"), topic, read_star(self.warehouse), self.landing.read("watch_presets"))
-        _await(alerts.start_live_side(*inputs, self.warehouse, self.settings, options.every, expiry=self._expiry()))
+        scoring = {"baselines": partial(published_baselines, self.warehouse, self.settings), "expiry": self._expiry()}
+        alerts.start_live_side(*inputs, self.warehouse, self.settings, options.every, **scoring).awaitTermination()
 
     def score(self) -> None:
         """Stream landed ticks through scoring and cooldown into the outbox; use it instead of `live`, not beside it."""
-        ticks = self._stream("trade_ticks")
-        _await([alerts.start_alerting(ticks, self.warehouse, self.settings, self.options.every, self._expiry())])
+        ticks, every = self._stream("trade_ticks"), self.options.every
+        alerts.start_alerting(ticks, self.warehouse, self.settings, every, self._expiry()).awaitTermination()
 
     def notify(self) -> None:
         """Stream other senders' alert requests through the cooldown into their outbox."""
         requests = self._stream("alert_requests")
-        _await([alerts.start_notifier(requests, self.warehouse, self.settings, self.options.every)])
+        alerts.start_notifier(requests, self.warehouse, self.settings, self.options.every).awaitTermination()
+
+    def cooldowns(self) -> None:
+        """List the symbols and alert types whose alerts are being held back, and until when."""
+        self._deliver(alerts.running_cooldowns(self.warehouse, self.settings))
 
     def record(self) -> None:
-        """Stream the feed into the trade table, and the landed ticks into the accepted, unique and latest ticks."""
+        """Stream the feed into the trade table, and landed ticks into the tick tables and the minute bars."""
         ticks, warehouse, every = self._stream("trade_ticks"), self.warehouse, self.options.every
-        _await(
-            [
-                feed.start_trade_log(self._stream("trade_frames"), warehouse, every),
-                tick_tables.start_validation(ticks, warehouse, every, self._expiry()),
-                tick_tables.start_deduplication(ticks, warehouse, every),
-                tick_tables.start_latest_ticks(ticks, warehouse, every),
-            ]
+        streams = (
+            feed.start_trade_log(self._stream("trade_frames"), warehouse, every),
+            tick_tables.start_validation(ticks, warehouse, every, self._expiry()),
+            tick_tables.start_deduplication(ticks, warehouse, every),
+            tick_tables.start_latest_ticks(ticks, warehouse, every),
+            tick_tables.start_minute_bars(ticks, warehouse, every),
         )
+        Stages(streams).awaitTermination()
 
     def failures(self) -> None:
         """Word each task that the scheduler gave up on as a chat message in the task outbox."""
@@ -198,9 +207,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--as-of", type=_moment, default=datetime.now(UTC), help="ISO time to use for now")
         return options
 
-    for command in (Commands.setup, Commands.nightly, Commands.profiles, Commands.dashboard, Commands.failures):
+    for command in (Commands.setup, Commands.nightly, Commands.dashboard, Commands.failures):
         add(command)
     add(Commands.members).add_argument("--csv", help="read this CSV file instead of the landed listing")
+    add(Commands.profiles).add_argument("--json", help="read these JSON Lines files instead of the landed answers")
     backfill = add(Commands.backfill)
     backfill.add_argument("--wide", help="read this Parquet download, with a column per symbol, instead")
     backfill.add_argument("--symbol", help="the symbol of a --wide download that holds only one")
@@ -208,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     for options in (live, score, notify, record):
         options.add_argument("--every", type=_seconds, help="seconds between batches; without it, catch up and end")
         options.add_argument("--files-per-batch", type=int, help="leave further files to later batches, oldest first")
-    for options in (live, score, notify):
+    cooldowns = add(Commands.cooldowns, landing=False)
+    for options in (live, score, notify, cooldowns):
         options.add_argument("--cooldown", type=_seconds, default=DEFAULTS.cooldown, help="seconds between like alerts")
     for options in (live, score):
         options.add_argument(
@@ -232,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     charts.add_argument("--sector", nargs="+", default=[], help="exact names of sectors")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--symbol", help="for the queries about one company")
-    for options in (sql, company, charts, query):
+    for options in (sql, company, charts, query, cooldowns):
         options.add_argument("--show", type=int, default=20, help="how many rows to print")
         options.add_argument("--save", help="write all rows to this new Parquet folder instead")
     return parser
@@ -245,13 +256,3 @@ def _moment(text: str) -> datetime:
 
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
-
-
-def _await(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            pass
-    finally:
-        for stream in streams:
-            stream.stop()

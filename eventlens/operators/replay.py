@@ -49,6 +49,12 @@ def cooldown_decisions(requests: DataFrame, settings: Settings = DEFAULTS) -> Da
     return judged.selectExpr(*usable.columns, "sent_seq IS NOT NULL AS sent", "nullif(last_sent, seq) AS blocked_by")
 
 
+def sent_alerts(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `raised_alerts` of scored ticks that the cooldown lets out. The ticks are read twice."""
+    keys, raised = ["symbol", "alert_type"], raised_alerts(scored)
+    return raised.join(space_out(raised, keys, "ts", settings.cooldown), [*keys, "seq"], "left_semi")
+
+
 def alert_counts(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, sector and alert type: the alerts that scored ticks raise, and how many pass the cooldown."""
     keys = ["symbol", "alert_type"]

@@ -29,9 +29,9 @@ def baseline_measures(settings: Settings = DEFAULTS) -> list[Sql]:
     ]
 
 
-def first_prices(ticks: DataFrame) -> DataFrame:
+def first_prices(ticks: DataFrame, arrival: Sql = "seq") -> DataFrame:
     """The price of each symbol's first tick to arrive."""
-    return ticks.groupBy("symbol").agg(*columns("min_by(price, seq) AS first_price"))
+    return ticks.groupBy("symbol").agg(*columns(f"min_by(price, {arrival}) AS first_price"))
 
 
 def scoring_bases(baselines: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -44,12 +44,6 @@ def _listed_trades() -> Sql:
     return f"coalesce({read_as(f'struct<{_TRADE}>')}, {one_by_one})"
 
 
-def published_trades(trades: DataFrame, passed: DataFrame) -> DataFrame:
-    """The trades behind the frames that `passed` the throttle. A frame has one time, so each symbol's first counts."""
-    keys = ["symbol", "seq"]
-    return keep_first(trades, keys, "pos").join(passed, keys, "left_semi")
-
-
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Add each tick's JSON `message` for the tick topic. JSON has no NaN or infinity, so those become null."""
     message = "to_json(struct(symbol, price, volume, tick_time AS timestamp), map('ignoreNullFields', 'false'))"

@@ -1,14 +1,11 @@
 """Keeping the tables that streams and logs append to from growing without end. That is a job for their one writer."""
 
 import time
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, timedelta
 from functools import partial
 from operator import eq
 
-from pyspark.sql import DataFrame
-
 from eventlens.functions.sql import literal
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.storage import Storage
@@ -43,19 +40,19 @@ class Expiry:
             self._due[table] = elapsed + self._every
 
 
-def compact(
-    warehouse: Warehouse,
-    table: Table,
-    max_folders: int = 50,
-    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
-) -> None:
-    """Rewrite into few, well-sized files each partition that appends have scattered over more than `max_folders`."""
+def compact(warehouse: Warehouse, table: Table, max_folders: int = 50) -> None:
+    """Rewrite into few, well-sized files each partition that appends have scattered over more than `max_folders`.
+
+    Superseded revisions are dropped on the way, and each file of a probed table gets a stretch of time of its own.
+    """
     stored = warehouse.current(table)
     parts = [stored.only(partial(eq, day)) for day in stored.partitions] if table.partitioning else [stored]
     folders = tuple(folder for part in parts if len(part.folders) > max_folders for folder in _worth_merging(part))
     if folders:
         scattered = replace(stored, folders=folders)
-        warehouse.swap(scattered, warehouse.stage(table, condense(scattered.rows)))
+        rows, layout = scattered.latest_rows, table.partitioning
+        gathered = rows.repartitionByRange(layout.column) if layout and layout.probed else rows.hint("rebalance")
+        warehouse.swap(scattered, warehouse.stage(table, gathered))
 
 
 def _worth_merging(part: Files) -> list[str]:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -18,7 +18,8 @@ from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.counting import RowCount
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
-from eventlens.sources.tables import BARS, MEMBERS, PROFILES, Table
+from eventlens.sources.tables import BARS, BROKEN_LINES, MEMBERS, PROFILES, Table
+from eventlens.sources.vendors import read_profile_json
 from eventlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,7 @@ class ProfileRefresh:
     fetched: int
     fresh: int
     failed: int
+    broken_lines: int = 0
 
 
 def read_history(landing: Landing, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
@@ -123,6 +125,15 @@ def refresh_profiles(warehouse: Warehouse, responses: DataFrame, settings: Setti
     return refresh
 
 
+def refresh_profiles_from_json(warehouse: Warehouse, path: str, settings: Settings = DEFAULTS) -> ProfileRefresh:
+    """`refresh_profiles` from JSON Lines files. Their broken lines are counted, and kept until the next such run."""
+    responses, broken = read_profile_json(warehouse.spark, path)
+    refresh = refresh_profiles(warehouse, responses, settings)
+    if n_broken := warehouse.save(BROKEN_LINES, broken).count():
+        log.warning("%d broken lines were passed over; see the table %s", n_broken, BROKEN_LINES.name)
+    return replace(refresh, broken_lines=n_broken)
+
+
 def _required_members(warehouse: Warehouse) -> DataFrame:
     members = warehouse.read(MEMBERS)
     if members.isEmpty():

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from eventlens.functions.sql import literal, literals
 from eventlens.functions.text import strip
 from eventlens.functions.times import week_start
-from eventlens.operators.star import Star
-from eventlens.plans.building import read_star
 from eventlens.reports.series import aligned_period_series, weekly_sector_performance
-from eventlens.sources.warehouse import Warehouse
+from eventlens.sources.tables import DIM_COMPANY, DIM_SECTOR, FACT_DAILY
+from eventlens.sources.warehouse import Files, Warehouse
 
 
 def chart_points(warehouse: Warehouse, searches: DataFrame | Sequence[str], sectors: Sequence[str]) -> DataFrame:
@@ -19,30 +18,38 @@ def chart_points(warehouse: Warehouse, searches: DataFrame | Sequence[str], sect
     Texts may have any case and padding, and come as a list or as a one-column table of any size. Those that name
     no company, like unknown sectors, give nothing. All points come from one version of the star.
     """
-    star = read_star(warehouse)
-    return _price_points(star, searches).unionByName(_trend_points(star, sectors))
-
-
-def _price_points(star: Star, searches: DataFrame | Sequence[str]) -> DataFrame:
-    def searched(rows: DataFrame) -> DataFrame:
-        if isinstance(searches, DataFrame):
-            named = searches.toDF("text").selectExpr(f"upper({strip('text')}) AS symbol")
-            return rows.join(named, "symbol", "left_semi")
+    dim_company, dim_sector, fact = warehouse.snapshot(DIM_COMPANY, DIM_SECTOR, FACT_DAILY)
+    if isinstance(searches, DataFrame):
+        named = searches.toDF("text").selectExpr(f"upper({strip('text')}) AS symbol")
+        companies, facts = (rows.join(named, "symbol", "left_semi") for rows in (dim_company.rows, fact.rows))
+    else:
         # Spark works these out while planning, so the scan skips the pages of all other symbols.
         symbols = ", ".join(f"upper({strip(literal(text))})" for text in searches)
-        return rows.where(f"symbol IN ({symbols or 'NULL'})")
+        companies = dim_company.rows.where(f"symbol IN ({symbols or 'NULL'})")
+        facts = facts_of(fact, companies)
+    points = _price_points(companies, facts)
+    return points.unionByName(_trend_points(dim_sector.rows, fact.rows, sectors)) if sectors else points
+
+
+def facts_of(fact: Files, few_companies: DataFrame) -> DataFrame:
+    """The facts of a few rows of the company dimension. Of each month, only the files of their slices are opened."""
+    found = few_companies.selectExpr("company_sk", fact.table.partitioning.slice).collect()
+    keys, slices = ({row[place] for row in found} for place in range(2))
+    return fact.rows_of_slices(slices).where(f"company_sk IN ({literals(keys)})")
+
 
-    closes = aligned_period_series(searched(star.fact_daily))
+def _price_points(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    closes = aligned_period_series(facts)
     points = closes.selectExpr("symbol", "date", "stack(2, 'pre', pre_close, 'post', post_close) AS (series, value)")
-    found = points.where("value IS NOT NULL").join(searched(star.dim_company).where("symbol != ''"), "symbol")
+    found = points.where("value IS NOT NULL").join(companies.where("symbol != ''"), "symbol")
     return found.selectExpr(
         "'price' AS chart", "symbol AS name", "series", "date", "value", "impact_label", "performance_shift AS shift"
     )
 
 
-def _trend_points(star: Star, sectors: Sequence[str]) -> DataFrame:
-    weeks = weekly_sector_performance(star.fact_daily.where(f"sector IN ({literals(sectors)})"))
-    return weeks.join(star.dim_sector, "sector").selectExpr(
+def _trend_points(dim_sector: DataFrame, fact: DataFrame, sectors: Sequence[str]) -> DataFrame:
+    weeks = weekly_sector_performance(fact.where(f"sector IN ({literals(sectors)})"))
+    return weeks.join(dim_sector, "sector").selectExpr(
         "'trend' AS chart",
         "sector AS name",
         "week_key AS series",

@@ -1,13 +1,16 @@
-"""Keeping the stored daily table in step with the bars."""
+"""Keeping the stored daily table in step with the bars, the members and the profiles."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from eventlens.functions.sql import literal
+from eventlens.operators import restating
 from eventlens.operators.daily import silver_daily, silver_daily_since
 from eventlens.operators.merging import classify_changes
 from eventlens.operators.sectors import sector_map
@@ -17,7 +20,17 @@ from eventlens.plans.parallel import together
 from eventlens.plans.upserts import stored_beside, upsert
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.scratch import materialize
-from eventlens.sources.tables import BARS, MEMBERS, PROFILES, SILVER_DAILY, SILVER_RUNS, SILVER_STATE
+from eventlens.sources.tables import (
+    BARS,
+    MEMBERS,
+    PROFILES,
+    RESTATEMENTS,
+    SILVER_DAILY,
+    SILVER_DIGESTS,
+    SILVER_RUNS,
+    SILVER_STATE,
+    SILVER_UNIVERSE,
+)
 from eventlens.sources.warehouse import Files, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,82 +48,69 @@ class _Run:
     updated: int = 0
 
 
+@dataclass(frozen=True)
+class _Change:
+    """The `recomputed` rows of a run, the stored rows that they take the place of, and how to `publish` them."""
+
+    recomputed: Files
+    superseded: DataFrame
+    publish: Callable[[], None]
+
+
 def refresh_silver(
-    gate: Gate,
-    bars: DataFrame,
-    members: DataFrame,
-    profiles: DataFrame,
-    settings: Settings = DEFAULTS,
-    *,
-    stale_from: date = date.max,
-    built_from: Sequence[str] = (),
+    gate: Gate, bars: DataFrame, members: DataFrame, profiles: DataFrame, settings: Settings = DEFAULTS
 ) -> Verdict:
     """Recompute the days since the high-water mark minus the lookback, or all days if there is no mark yet.
 
-    The rows are checked, then stored, and only then does the mark advance. A run that stops in between
-    leaves the old mark, so the next run covers the same days again. `stale_from` forces an earlier start, and
-    `date.min` a full rebuild, as do another event date and other aliases. `built_from` is kept for `sync_silver`.
+    The rows are checked, then stored, and only then does the mark advance. A run that stops in between leaves the old
+    mark, so the next run covers the same days again. Another event date or other aliases force a full rebuild.
     """
     warehouse, state = gate.warehouse, _state(gate.warehouse)
     mark = state.last_processed_date if state else None
-    incremental = mark and stale_from > date.min and _as_built(state, settings) == settings
-    first_day = min(mark - settings.lookback, stale_from) if incremental else None
+    first_day = mark - settings.lookback if mark and _as_built(state, settings) == settings else None
     inputs = (bars, members, sector_map(profiles, members, settings), settings)
     rows = silver_daily_since(first_day, *inputs) if first_day else silver_daily(*inputs)
-    staged, idle_run = warehouse.stage(SILVER_DAILY, rows), _Run(datetime.now(UTC), first_day, mark)
-
-    def inspect() -> Verdict:
-        verdict = gate.check(staged, daily_rules(members))
-        gate.record(verdict)
-        return verdict
-
-    def stage_bookkeeping() -> tuple[Files, Files]:
-        built = {"built_from": built_from, "event_date": settings.event_date, "sector_aliases": settings.sector_aliases}
-        run = asdict(_tallied(idle_run, staged)) | built
-        return warehouse.stage_records(SILVER_STATE, run), warehouse.stage_records(SILVER_RUNS, run)
-
-    verdict, (new_state, log_entry) = together(warehouse.spark, inspect, stage_bookkeeping)
-    if not verdict.passed:
-        warehouse.append(warehouse.stage_records(SILVER_RUNS, asdict(idle_run)))
-        return verdict
-    if first_day:
-        upsert(staged)
-    else:
-        warehouse.replace(staged)
-    warehouse.replace(new_state)
-    warehouse.append(log_entry)
-    log.info("the daily table was recomputed from %s", first_day or "its beginning")
-    return verdict
+    staged = warehouse.stage(SILVER_DAILY, rows)
+    change = _Change(staged, stored_beside(staged).rows, partial(upsert if first_day else warehouse.replace, staged))
+    return _commit(gate, change, _Run(datetime.now(UTC), first_day, mark), members, settings)
 
 
 def sync_silver(gate: Gate, settings: Settings = DEFAULTS) -> Verdict:
     """Bring the daily table to what a full rebuild from the stored members, profiles and bars would give.
 
-    Stored folders never change, so comparing their names with those of the last run tells what is new. New
-    bars are redone from their month on, however old it is. New members, profiles or settings touch every row.
+    The last days are redone for all symbols, as in `refresh_silver`. Older days are redone only for the symbols that
+    joined, left, changed sector or industry, or had an old bar corrected; `RESTATEMENTS` logs them. Only the first run
+    and another event date rebuild everything.
     """
-    bars, members, profiles = (gate.warehouse.current(table) for table in (BARS, MEMBERS, PROFILES))
-    foundations = [f"{settings.event_date} {settings.sector_aliases}", *members.folders, *profiles.folders]
-    state = _state(gate.warehouse)
-    seen = set(state.built_from if state else ())
-    new_bars = replace(bars, folders=tuple(folder for folder in bars.folders if folder not in seen))
-    stale_from = min(new_bars.partitions, default=date.max) if seen.issuperset(foundations) else date.min
-    built_from = [*foundations, *bars.folders]
-    return refresh_silver(
-        gate, bars.rows, members.rows, profiles.rows, settings, stale_from=stale_from, built_from=built_from
-    )
+    warehouse, state = gate.warehouse, _state(gate.warehouse)
+    bars, members = warehouse.current(BARS), warehouse.read(MEMBERS)
+    sectors = sector_map(warehouse.read(PROFILES), members, settings)
+    universe = warehouse.stage(SILVER_UNIVERSE, restating.universe(bars.rows, members, sectors))
+    run = _Run(datetime.now(UTC), None, state.last_processed_date if state else None)
+    if run.last_processed_date and state.built_from and state.event_date == settings.event_date:
+        # Stored folders never change, so their names tell which months may hold other bars than at the last run.
+        months = replace(bars, folders=tuple(set(bars.folders) ^ set(state.built_from))).partitions
+        first_day = run.last_processed_date - settings.lookback
+        run = replace(run, from_date=first_day.replace(day=1) if first_day.replace(day=1) in months else first_day)
+        change = _by_symbol(bars, months, universe, run, settings)
+    else:
+        change = _in_full(bars, universe, settings)
+    return _commit(gate, change, run, members, settings, built_from=bars.folders)
 
 
 def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the whole history of the symbols in `corrected` and store the rows that differ.
 
-    Returns those rows, with `change` saying whether each is an 'insert' or an 'update'. The event date and the
-    aliases are those that the table was built with, whatever `settings` say, so that its rows stay of one kind.
+    Returns those rows, with `change` saying whether each is an 'insert' or an 'update'. Event date, members and
+    sectors are those that the table was last synced with, if it ever was, so that its rows stay of one kind.
     """
-    settings = _as_built(_state(warehouse), settings)
-    symbols = materialize(corrected.select("symbol").distinct())
-    members = warehouse.read(MEMBERS)
-    sectors = sector_map(warehouse.read(PROFILES), members, settings)
+    state = _state(warehouse)
+    settings, symbols = _as_built(state, settings), materialize(corrected.select("symbol").distinct())
+    if state and state.built_from:
+        members = sectors = warehouse.read(SILVER_UNIVERSE)
+    else:
+        members = warehouse.read(MEMBERS)
+        sectors = sector_map(warehouse.read(PROFILES), members, settings)
     bars, stored = (warehouse.read(table).join(symbols, "symbol", "left_semi") for table in (BARS, SILVER_DAILY))
     compared = classify_changes(stored, silver_daily(bars, members, sectors, settings), SILVER_DAILY.keys)
     changes = materialize(compared.where("change IS NOT NULL").drop("stored"))
@@ -118,9 +118,82 @@ def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Setting
     return changes
 
 
-def _tallied(run: _Run, staged: Files) -> _Run:
-    """The run as it will be once the staged rows are stored."""
-    counts = classify_changes(stored_beside(staged).rows, staged.rows, SILVER_DAILY.keys).selectExpr(
+def _in_full(bars: Files, universe: Files, settings: Settings) -> _Change:
+    warehouse = bars.warehouse
+    recomputed, digests = together(
+        warehouse.spark,
+        lambda: warehouse.stage(SILVER_DAILY, silver_daily(bars.rows, universe.rows, universe.rows, settings)),
+        lambda: warehouse.stage(SILVER_DIGESTS, restating.month_digests(bars.rows)),
+    )
+    return _Change(recomputed, warehouse.read(SILVER_DAILY), partial(warehouse.replace, recomputed, universe, digests))
+
+
+def _by_symbol(bars: Files, changed_months: set[date], universe: Files, run: _Run, settings: Settings) -> _Change:
+    """Redo all symbols from the run's `from_date` on, and the stale ones before it."""
+    warehouse, first_month = bars.warehouse, run.from_date.replace(day=1)
+    stored, old_universe, old_digests = warehouse.snapshot(SILVER_DAILY, SILVER_UNIVERSE, SILVER_DIGESTS)
+    changed_bars = bars.only(lambda month: month in changed_months).rows
+    digests = warehouse.stage(SILVER_DIGESTS, restating.month_digests(changed_bars))
+    old_months = {month for month in changed_months if month < first_month}
+    before, after = (files.only(lambda month: month in old_months).rows for files in (old_digests, digests))
+    found = restating.stale_symbols(old_universe.rows, universe.rows, restating.corrected_symbols(before, after))
+    stale = warehouse.stage(RESTATEMENTS, found.withColumn("run_at", F.lit(run.run_at)))
+
+    is_old, inputs = F.col("date") < run.from_date, (universe.rows, universe.rows, settings)
+    rows = silver_daily_since(run.from_date, bars.rows, *inputs)
+    months = {month for month in stored.partitions if month >= first_month}
+    if not stale.rows.isEmpty():
+        histories = silver_daily(bars.rows.where(is_old).join(stale.rows, "symbol", "left_semi"), *inputs)
+        rows = rows.unionByName(restating.split_by_staleness(histories, stale.rows)[0])
+        outdated = restating.split_by_staleness(stored.rows, stale.rows)[0]
+        months |= {month for (month,) in outdated.select(F.trunc("date", "month")).distinct().collect()}
+    touched = stored.only(lambda month: month in months).rows
+    outdated, standing = restating.split_by_staleness(touched.where(is_old), stale.rows)
+    recomputed, copied = together(
+        warehouse.spark,
+        lambda: warehouse.stage(SILVER_DAILY, rows),
+        lambda: warehouse.stage(SILVER_DAILY, standing, rearrange=False),
+    )
+
+    def publish() -> None:
+        other_digests = old_digests.only(lambda month: month not in changed_months)
+        other_months = stored.only(lambda month: month not in months)
+        warehouse.replace(other_months, copied, recomputed, other_digests, digests, universe)
+        warehouse.append(stale)
+
+    return _Change(recomputed, touched.where(~is_old).unionByName(outdated), publish)
+
+
+def _commit(
+    gate: Gate, change: _Change, run: _Run, members: DataFrame, settings: Settings, built_from: Sequence[str] = ()
+) -> Verdict:
+    """Check the recomputed rows. If they pass, publish them and then the new mark. Log the run either way."""
+    warehouse = gate.warehouse
+
+    def inspect() -> Verdict:
+        verdict = gate.check(change.recomputed, daily_rules(members))
+        gate.record(verdict)
+        return verdict
+
+    def stage_bookkeeping() -> tuple[Files, Files]:
+        built = {"built_from": built_from, "event_date": settings.event_date, "sector_aliases": settings.sector_aliases}
+        record = asdict(_tallied(run, change)) | built
+        return warehouse.stage_records(SILVER_STATE, record), warehouse.stage_records(SILVER_RUNS, record)
+
+    verdict, (new_state, log_entry) = together(warehouse.spark, inspect, stage_bookkeeping)
+    if not verdict.passed:
+        warehouse.append(warehouse.stage_records(SILVER_RUNS, asdict(run)))
+        return verdict
+    change.publish()
+    warehouse.replace(new_state)
+    warehouse.append(log_entry)
+    log.info("the daily table was recomputed from %s", run.from_date or "its beginning")
+    return verdict
+
+
+def _tallied(run: _Run, change: _Change) -> _Run:
+    """The run as it will be once the change is published."""
+    counts = classify_changes(change.superseded, change.recomputed.rows, SILVER_DAILY.keys).selectExpr(
         "count(*) AS records_processed",
         "count_if(change = 'insert') AS inserted",
         "count_if(change = 'update') AS updated",

@@ -1,13 +1,11 @@
 """Changing part of a stored table. Only the partitions that the change touches are read or rewritten."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from eventlens.functions.sql import Sql, columns
 from eventlens.operators.merging import overwrite
-from eventlens.plans.parallel import together
+from eventlens.plans.probing import stored_at_the_times_of
 from eventlens.sources.warehouse import Files, MicroBatch
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -21,36 +19,16 @@ def upsert(updates: Files, merge: Merge = overwrite) -> None:
     warehouse.swap(stored, merged)
 
 
-def upsert_active(updates: Files, merge: Merge, batch: MicroBatch) -> None:
-    """`upsert` for a stream that keeps changing a few keys of a large, unpartitioned table.
-
-    Only the folders that hold an updated key are rewritten, and their other rows go into a folder of their own.
-    So keys that have gone quiet settle where later batches leave them alone.
-    """
-    warehouse, table, keys = updates.warehouse, updates.table, list(updates.table.keys)
-    stored = warehouse.current(table)
-    if not stored.folders:
-        return warehouse.append(updates, batch)
-    located = stored.rows.selectExpr(*keys, "split_part(_metadata.file_path, '/', -2) AS folder")
-    names = {row.folder for row in located.join(updates.rows, keys, "left_semi").select("folder").distinct().collect()}
-    holders = replace(stored, folders=tuple(folder for folder in stored.folders if folder.rpartition("/")[2] in names))
-    active, quiet = (holders.rows.join(updates.rows, keys, how) for how in ("left_semi", "left_anti"))
-    rewritten = together(
-        warehouse.spark,
-        lambda: warehouse.stage(table, merge(active, updates.rows, keys)),
-        lambda: warehouse.stage(table, quiet),
-    )
-    return warehouse.swap(holders, *rewritten, batch=batch)
-
-
 def insert_new(candidates: Files, batch: MicroBatch | None = None) -> None:
     """Append those staged rows, one per key, whose key the table does not hold yet."""
     warehouse, table = candidates.warehouse, candidates.table
     stored = stored_beside(candidates)
     if stored.folders:
-        keys = list(table.keys)
+        # A repeat has the time of its original.
+        keys, by_time = list(table.keys), table.partitioning and table.partitioning.by == "day"
+        nearby = stored_at_the_times_of(stored, candidates.rows) if by_time else stored.rows
         # Finding the overlap first lets Spark broadcast a small batch and merely scan the large table.
-        repeats = stored.rows.where(_at_the_times_of(candidates)).select(keys).join(candidates.rows, keys, "left_semi")
+        repeats = nearby.select(keys).join(candidates.rows, keys, "left_semi")
         candidates = warehouse.stage(table, candidates.rows.join(repeats, keys, "left_anti"))
     warehouse.append(candidates, batch)
 
@@ -62,15 +40,3 @@ def stored_beside(staged: Files) -> Files:
         return stored
     touched = staged.partitions
     return stored.only(lambda day: day in touched)
-
-
-def _at_the_times_of(staged: Files) -> Sql:
-    """A repeat has the time of its original, so the scan of a day can skip all outside the staged rows' span of it."""
-    partitioning = staged.table.partitioning
-    if partitioning is None or partitioning.by != "day":
-        return "true"
-    time = partitioning.column
-    span = columns(f"unix_micros(min({time}))", f"unix_micros(max({time}))")
-    days = staged.rows.groupBy(columns(partitioning.first_day())).agg(*span).collect()
-    spans = (f"{time} BETWEEN timestamp_micros({start}) AND timestamp_micros({end})" for _, start, end in days)
-    return " OR ".join(spans)

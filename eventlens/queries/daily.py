@@ -10,11 +10,11 @@ from eventlens.operators.daily import silver_daily as daily_rows
 from eventlens.plans import loading
 from eventlens.plans.gate import Gate
 from eventlens.plans.parallel import together
-from eventlens.plans.silver import refresh_silver, restate_silver
+from eventlens.plans.silver import refresh_silver, restate_silver, sync_silver
 from eventlens.reports.inputs import alias_candidates
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
-from eventlens.sources.tables import BARS, MEMBERS, PROFILES, SILVER_DAILY, SILVER_RUNS
+from eventlens.sources.tables import BARS, MEMBERS, PROFILES, RESTATEMENTS, SILVER_DAILY, SILVER_RUNS
 from eventlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,6 +70,24 @@ def restate_silver_after_backfill(spark: SparkSession, folder: str, settings: Se
     return restate_silver(warehouse, corrected, settings)
 
 
+def restated_symbols(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The symbols whose older daily rows are redone after the member load, backfill and profile refresh, and why."""
+    landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
+    loading.adopt(warehouse, landing, MEMBERS, PROFILES, BARS)
+    sync_silver(Gate(warehouse), settings)
+    loading.load_member_list(warehouse, landing.read_strictly("member_listing"), settings)
+    try:
+        together(
+            spark,
+            lambda: loading.backfill_bars(warehouse, landing.read("backfill_panels")),
+            lambda: loading.refresh_profiles(warehouse, landing.read("profile_responses"), settings),
+        )
+    except loading.NoMemberList as refusal:
+        log.error("%s", refusal)
+    sync_silver(Gate(warehouse), settings)
+    return warehouse.read(RESTATEMENTS).drop("run_at")
+
+
 def _after_incremental_runs(landing: Landing, settings: Settings, runs: int) -> Warehouse:
     warehouse = Warehouse.temporary(landing.spark)
     loading.adopt(warehouse, landing, MEMBERS, PROFILES, BARS)

@@ -11,7 +11,7 @@ from eventlens.operators.ticks import latest_ticks
 from eventlens.plans.building import publish_all, read_star
 from eventlens.plans.dashboard import refresh_dashboard
 from eventlens.plans.gate import Gate
-from eventlens.plans.lookups import chart_points
+from eventlens.plans.lookups import chart_points, facts_of
 from eventlens.plans.parallel import together
 from eventlens.plans.study import Study
 from eventlens.queries.inputs import recorded_bases, recorded_ticks, scored_ticks, stage_landed_star
@@ -104,9 +104,10 @@ def symbol_price_history(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, symbol: str = "ZUVAQO"
 ) -> DataFrame:
     """One stock's closes in date order, read from the stored fact table."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.save(FACT_DAILY, Study.from_landing(spark, folder, settings).fact_daily)
-    return series.price_history(warehouse.read(FACT_DAILY), symbol)
+    warehouse, study = Warehouse.temporary(spark), Study.from_landing(spark, folder, settings)
+    warehouse.save(FACT_DAILY, study.fact_daily)
+    company = study.company_keys.where(F.col("symbol") == symbol)
+    return series.price_history(facts_of(warehouse.current(FACT_DAILY), company), symbol)
 
 
 def last_valid_close(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The live side over recorded traffic. The streams run until they have read all that the landing folder holds."""
 
 import logging
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import parse_time
 from eventlens.operators import messages, replay, ticks
 from eventlens.operators import watchlist as picks
+from eventlens.operators.follow_through import follow_through
 from eventlens.operators.picking import keep_first
 from eventlens.operators.reconciling import reconcile
 from eventlens.plans import loading
@@ -20,7 +22,7 @@ from eventlens.queries.inputs import recorded_ticks, scored_ticks
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
-from eventlens.sources.scratch import scratch_path
+from eventlens.sources.scratch import materialize, scratch_path
 from eventlens.sources.topics import FolderTopic
 from eventlens.sources.warehouse import Warehouse
 from eventlens.streaming import alerts, feed, tick_tables
@@ -95,6 +97,13 @@ def latest_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.LATEST_TICKS)
 
 
+def live_minute_bars_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute bars of the first accepted tick of each symbol and second, with late ticks in their own minutes."""
+    warehouse = Warehouse.temporary(spark)
+    tick_tables.start_minute_bars(Landing(spark, folder).stream("trade_ticks"), warehouse).awaitTermination()
+    return warehouse.read(tables.LIVE_BARS).drop("seconds")
+
+
 def score_tick_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every accepted tick with its impact against the base price and the alerts that it raises."""
     return _after_scoring(spark, folder, settings, send_alerts=False).read(tables.SCORED_TICKS).drop("pos", "stored_at")
@@ -118,8 +127,7 @@ def feed_to_alert_stream(spark: SparkSession, folder: str, settings: Settings =
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
     study, topic = LiveStudy.from_landing(spark, folder, settings), FolderTopic(spark, scratch_path(spark))
     inputs = (landing.stream("trade_frames"), topic, study.unkeyed_star, landing.read("watch_presets"))
-    for stage in alerts.start_live_side(*inputs, warehouse, settings, baselines=study.baselines):
-        stage.awaitTermination()
+    alerts.start_live_side(*inputs, warehouse, settings, baselines=study.baselines).awaitTermination()
     return warehouse.read(tables.TICK_OUTBOX).drop("baseline_volume", "message")
 
 
@@ -168,6 +176,16 @@ def alert_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return replay.alert_counts(scored_ticks(spark, folder, settings), settings)
 
 
+def alert_follow_through(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, horizon: timedelta | None = None
+) -> DataFrame:
+    """For every sent alert, what the price did within the `horizon`, or the cooldown, and whether the alert held."""
+    scored = scored_ticks(spark, folder, settings)
+    scored = materialize(scored.select("seq", "symbol", "ts", "price", "alert_types", "status"))
+    unique = keep_first(scored, tables.UNIQUE_TICKS.keys)
+    return follow_through(replay.sent_alerts(scored, settings), unique, horizon or settings.cooldown)
+
+
 def _after_scoring(spark: SparkSession, folder: str, settings: Settings, send_alerts: bool) -> Warehouse:
     warehouse, baselines = Warehouse.temporary(spark), partial(live_baselines, spark, folder, settings)
     source = Landing(spark, folder).stream("trade_ticks")

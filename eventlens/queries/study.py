@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import impact, star
+from eventlens.operators.drawdowns import drawdowns
 from eventlens.plans.building import publish_all, stage_impact, stage_ticks
 from eventlens.plans.gate import Gate
 from eventlens.plans.study import Study, WholeStudy
@@ -47,6 +48,11 @@ def event_date_sweep(
     return impact.sector_impact_by_event_date(Study.from_landing(spark, folder, settings).silver, dates, settings)
 
 
+def drawdown_and_recovery(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each stock's deepest fall from a peak since the event, and whether and when it regained that peak."""
+    return drawdowns(Study.from_landing(spark, folder, settings).silver)
+
+
 def enrich_companies(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every profile with a settled sector and industry, its sector's label and its own event figures."""
     return _gated(tables.COMPANIES, Study.from_landing(spark, folder, settings).enriched_companies)

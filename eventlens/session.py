@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 OPTIONS = {
     "spark.ui.enabled": "false",
     # Spark describes every plan for that page all the same, and again after each stage. The short form costs least.
@@ -13,6 +15,11 @@ OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch generates more classes than the default cache of 100 holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default store holds all state on the heap and copies it for every batch. RocksDB looks up single keys.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No stream here has anything to emit when time passes without data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

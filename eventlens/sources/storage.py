@@ -37,13 +37,15 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._files.create(self._path(path), False)
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a new file appear whole. False means that its name was already taken."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return self.rename_if_absent(draft, path)
 
     def rename_if_absent(self, source: str, target: str) -> bool:
         """Give a finished file or folder its final name. False means that the name was already taken."""
@@ -68,7 +70,11 @@ class Storage:
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.remove(folder)
+
+    def remove(self, own_folder: str) -> None:
+        """Give back a folder that this very application made."""
+        self._files.delete(self._path(own_folder), True)
 
     def _new_folder(self, parent: str) -> str:
         folder = f"{parent.rstrip('/')}/eventlens-{uuid.uuid4().hex}"

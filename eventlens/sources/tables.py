@@ -10,10 +10,16 @@ from eventlens.sources.landing import SCHEMAS
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Splits a table by the month of a date column or by the UTC day of a timestamp column."""
+    """Splits a table by the month of a date column or by the UTC day of a timestamp column.
+
+    A table that is `probed` for single times is kept in time order, in small pages and with Bloom filters. Given a
+    `slice`, each partition has a folder for every value of that expression.
+    """
 
     by: Literal["month", "day"]
     column: str
+    probed: bool = False
+    slice: Sql | None = None
 
     def first_day(self) -> Sql:
         """The first day of the partition that a row belongs to."""
@@ -22,13 +28,17 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Tables that share a `group` change together in one step."""
+    """A stored table. Tables that share a `group` change together in one step.
+
+    Given a `revision`, rows are upserted by appending them: of those with one key, the highest revision holds.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     group: str | None = None
+    revision: Sql | None = None
 
 
 _MONTHLY = Partitioning("month", "date")
@@ -60,6 +70,17 @@ SILVER_DAILY = Table(
     ("symbol", "date"),
     _MONTHLY,
 )
+# What the daily table was last synced with. They change in one step with it.
+SILVER_UNIVERSE = Table(
+    "silver_universe", "symbol string, sector string, industry string", ("symbol",), group=SILVER_DAILY.name
+)
+SILVER_DIGESTS = Table(
+    "silver_digests",
+    "symbol string, month date, digest bigint",
+    ("symbol", "month"),
+    Partitioning("month", "month"),
+    group=SILVER_DAILY.name,
+)
 STOCK_METRICS = Table(
     "stock_metrics",
     "symbol string, sector string, industry string, pre_days bigint, post_days bigint, pre_avg_daily_return double, "
@@ -112,7 +133,8 @@ FACT_DAILY = Table(
     "date_sk int, company_sk bigint, sector_sk bigint, symbol string, sector string, date date, period string, "
     f"week_key string, {_BAR}, {_TREND}",
     ("company_sk", "date_sk"),
-    _MONTHLY,
+    # Companies are numbered without gaps, so these ranges give files of about 1.4 million rows at any size.
+    Partitioning("month", "date", slice="company_sk div 65536"),
     group="star",
 )
 STAR = (DIM_DATE, DIM_COMPANY, DIM_SECTOR, FACT_DAILY)
@@ -122,12 +144,20 @@ TRADES = Table(
     "trades",
     "seq bigint, pos int, received_at timestamp, symbol string, price double, volume double",
     ("seq", "pos"),
-    Partitioning("day", "received_at"),
+    Partitioning("day", "received_at", probed=True),
 )
 RAW_TICKS = Table("raw_ticks", SCHEMAS["trade_ticks"])
 ACCEPTED_TICKS = Table("accepted_ticks", _TICK, partitioning=Partitioning("day", "ts"))
-UNIQUE_TICKS = Table("unique_ticks", _TICK, ("symbol", "ts"), Partitioning("day", "ts"))
-LATEST_TICKS = Table("latest_ticks", _TICK, ("symbol",))
+UNIQUE_TICKS = Table("unique_ticks", _TICK, ("symbol", "ts"), Partitioning("day", "ts", probed=True))
+LATEST_TICKS = Table("latest_ticks", _TICK, ("symbol",), revision="struct(ts, seq)")
+LIVE_BARS = Table(
+    "live_minute_bars",
+    "symbol string, bar_time timestamp, open double, high double, low double, close double, volume double, "
+    "tick_count bigint, seconds bigint",
+    ("symbol", "bar_time"),
+    Partitioning("day", "bar_time", probed=True),
+    revision="tick_count",
+)
 TICK_QUARANTINE = Table("tick_quarantine", f"{_TICK}, tick_time string, outcome string")
 UNSCORED_TICKS = Table("unscored_ticks", TICK_QUARANTINE.schema)
 SCORED_TICKS = Table(
@@ -136,24 +166,15 @@ SCORED_TICKS = Table(
     "alert_types array<string>, status string, pos int, stored_at timestamp",
     partitioning=Partitioning("day", "ts"),
 )
-TICK_OUTBOX = Table(
-    "tick_outbox",
+RAISED_ALERT = (
     "seq bigint, pos int, alert_type string, symbol string, ts timestamp, price double, volume double, "
-    "base_price double, impact_pct double, baseline_volume double, sector string, impact_label string, message string",
+    "base_price double, impact_pct double, baseline_volume double, sector string, impact_label string"
 )
+TICK_OUTBOX = Table("tick_outbox", f"{RAISED_ALERT}, message string")
 REQUEST_OUTBOX = Table(
     "request_outbox", f"seq bigint, raised_at timestamp, symbol string, alert_type string, {_WORDING}, message string"
 )
 
-# What the streams remember between micro-batches. A batch appends only what it changed, and of several times for
-# one key the latest holds. A cooldown's memory changes in one step with its outbox.
-FIRST_PRICES = Table("first_prices", "symbol string, first_price double", ("symbol",))
-THROTTLE_STATE = Table("throttle_state", "symbol string, passed_at timestamp", ("symbol",))
-UNSENT_TICKS = Table("unsent_ticks", "seq bigint, pos int, symbol string, message string", group=THROTTLE_STATE.name)
-_COOLDOWN = "symbol string, alert_type string, passed_at timestamp"
-TICK_COOLDOWN_STATE = Table("tick_cooldown_state", _COOLDOWN, ("symbol", "alert_type"), group=TICK_OUTBOX.name)
-REQUEST_COOLDOWN_STATE = Table("request_cooldown_state", _COOLDOWN, ("symbol", "alert_type"), group=REQUEST_OUTBOX.name)
-
 # The dashboard's datasets, which are shown side by side and so change together.
 _COMPANY = "symbol string, full_name string, performance_shift double, price double"
 _DATASETS = {
@@ -191,6 +212,8 @@ SILVER_RUNS = Table(
     "run_at timestamp, from_date date, records_processed bigint, inserted bigint, updated bigint, "
     "last_processed_date date",
 )
+RESTATEMENTS = Table("restatements", "run_at timestamp, symbol string, reason string, since date")
+BROKEN_LINES = Table("broken_profile_lines", "file string, line string")
 AUDIT_LOG = Table(
     "audit_log",
     "run_id string, stage string, checked_at timestamp, "
@@ -211,12 +234,15 @@ APPENDED = (
     RAW_TICKS,
     ACCEPTED_TICKS,
     UNIQUE_TICKS,
+    LATEST_TICKS,
+    LIVE_BARS,
     TICK_QUARANTINE,
     UNSCORED_TICKS,
     SCORED_TICKS,
     TICK_OUTBOX,
     REQUEST_OUTBOX,
     SILVER_RUNS,
+    RESTATEMENTS,
     AUDIT_LOG,
     JOB_FAILURES,
     TASK_OUTBOX,

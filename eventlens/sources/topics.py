@@ -6,19 +6,24 @@ A topic takes rows of `seq`, `pos`, `symbol` and `message`. It gives back `seq`,
 
 import uuid
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from eventlens.functions.sql import literal
 from eventlens.sources.storage import Storage, new_folder_writer
 from eventlens.sources.warehouse import MicroBatch
 
 _RECORD = "seq bigint, pos int, message string"
+_ID_HEADER = "message_id"
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, batch: MicroBatch) -> None:
-        """Append one micro-batch of messages."""
+    def publish(self, messages: DataFrame, batch: MicroBatch) -> object:
+        """Append one micro-batch of messages. Readers get them once, however often the batch is replayed."""
 
     def stream(self) -> DataFrame:
         """All messages, from the earliest one, as a stream."""
@@ -34,29 +39,31 @@ class FolderTopic:
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    schema: str = _RECORD
 
-    def publish(self, messages: DataFrame, batch: MicroBatch) -> None:
+    def publish(self, messages: DataFrame, batch: MicroBatch) -> str | None:
+        """Returns the folder that this call made for the batch, or None if the topic had it already."""
         storage = Storage(self.spark, self.folder)
         target = f"{self.folder}/{batch.stream}-{batch.number:012d}"
         if storage.exists(target):
-            return
+            return None
         # Spark's readers skip names that start with an underscore.
         draft = f"{self.folder}/_{uuid.uuid4().hex}"
         if self.files_per_batch:
             # A symbol's messages must not be torn between two batches of the reader. The throttle bounds them.
             messages = messages.repartition("symbol")
-        new_folder_writer(messages.select("seq", "pos", "message")).parquet(draft)
-        storage.rename_if_absent(draft, target)
+        new_folder_writer(messages.to(StructType.fromDDL(self.schema))).parquet(draft)
+        return target if storage.rename_if_absent(draft, target) else None
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(_RECORD)
+        reader = self.spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self._existing_folder(), recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """All messages so far, in batch."""
-        return self.spark.read.schema(_RECORD).parquet(self._existing_folder(), recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(self._existing_folder(), recursiveFileLookup=True)
 
     def _existing_folder(self) -> str:
         Storage(self.spark, self.folder).make_folder(self.folder)
@@ -67,31 +74,51 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, keyed by symbol so that each symbol keeps its order. Needs Spark's Kafka connector.
 
-    Spark writes to Kafka at least once: a micro-batch that is replayed after a crash is sent again.
+    Spark writes to Kafka at least once: a micro-batch that is replayed after a crash is sent again, under new
+    offsets. So each message carries an id in a header, and the reader drops the ids that it has seen within `memory`.
     """
 
     spark: SparkSession
     servers: str
     name: str
     messages_per_batch: int | None = None
+    memory: timedelta = timedelta(days=7)
 
     def publish(self, messages: DataFrame, batch: MicroBatch) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
+        writer = to_kafka_records(messages, batch.stream).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).save(topic=self.name)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         if self.messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return from_kafka_records(reader.load(subscribe=self.name, startingOffsets="earliest"))
+        records = reader.load(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
+        return without_resent(from_kafka_records(records), self.memory)
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Keys and values, each symbol's in order within one task. The throttle bounds how many a symbol has."""
+def to_kafka_records(messages: DataFrame, sender: str) -> DataFrame:
+    """Keys, values and id headers, each symbol's in order within one task. The throttle bounds a symbol's share."""
+    message_id = f"binary(concat_ws(':', {literal(sender)}, seq, pos))"
+    headers = f"array(struct('{_ID_HEADER}' AS key, {message_id} AS value))"
     ordered = messages.repartition("symbol").sortWithinPartitions("seq", "pos")
-    return ordered.selectExpr("binary(symbol) AS key", "binary(message) AS value")
+    return ordered.selectExpr("binary(symbol) AS key", "binary(message) AS value", f"{headers} AS headers")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages whose `seq` is their offset, which orders them within their partition `pos`."""
-    return records.selectExpr("offset AS seq", "partition AS pos", "string(value) AS message")
+    """Messages whose `seq` is their offset, which orders them within their partition `pos`, and their `message_id`.
+
+    A message of another producer that has no id is known by its place, so it is never taken for a repeat.
+    """
+    sent_id = f"get(filter(headers, header -> header.key = '{_ID_HEADER}'), 0).value"
+    message_id = f"coalesce(string({sent_id}), concat_ws('@', offset, partition)) AS message_id"
+    return records.selectExpr("offset AS seq", "partition AS pos", "string(value) AS message", message_id)
+
+
+def without_resent(messages: DataFrame, memory: timedelta) -> DataFrame:
+    """A stream of messages with each `message_id` once. An id is remembered for `memory` after it was first read.
+
+    The watermark runs on the time of reading, which never lags, so it forgets ids but drops no message as late.
+    """
+    read = messages.withColumn("read_at", F.current_timestamp())
+    remembered = read.withWatermark("read_at", f"{memory // timedelta(seconds=1)} seconds")
+    return remembered.dropDuplicatesWithinWatermark(["message_id"]).drop("read_at", "message_id")

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from eventlens.functions.sql import Sql, literal
 from eventlens.functions.times import parse_day, utc_day
-from eventlens.sources.landing import MissingColumns
+from eventlens.sources.landing import SCHEMAS, MissingColumns
+from eventlens.sources.scratch import materialize
 
 # The headers of a published member list, and of a price download, with the landed column that each becomes.
 MEMBER_HEADERS = {
@@ -28,6 +29,22 @@ def read_member_csv(spark: SparkSession, path: str) -> DataFrame:
     return listed.select(F.monotonically_increasing_id().alias("seq"), *renamed)
 
 
+def read_profile_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """JSON Lines files as `profile_responses` rows, and the `file` and `line` of each broken record.
+
+    A record has a `seq`, a `symbol`, an ISO time `fetched_at`, which is UTC unless it says otherwise, and the `body`
+    of the answer, as it stands or quoted as a string. It is broken if it is no JSON, or if one of the first three is
+    absent or of the wrong type. A broken body within a sound record is left for the refresh to pass over.
+    """
+    options = {"columnNameOfCorruptRecord": "line", "timeZone": "UTC", "allowSingleQuotes": False}
+    parsed = spark.read.options(**options).json(path, f"{SCHEMAS['profile_responses']}, line string", mode="PERMISSIVE")
+    # Spark finds only the faults in the columns that a query reads, so all are read, once.
+    records = materialize(parsed.withColumn("file", F.col("_metadata.file_path")))
+    is_sound = "line IS NULL AND seq IS NOT NULL AND symbol IS NOT NULL AND fetched_at IS NOT NULL"
+    line = "coalesce(line, to_json(struct(seq, symbol, fetched_at, body), map('timeZone', 'UTC'))) AS line"
+    return records.where(is_sound).drop("file", "line"), records.where(f"NOT ({is_sound})").selectExpr("file", line)
+
+
 def panels_from_columns(download: DataFrame, symbol: str | None = None) -> DataFrame:
     """A download with a `Date` column and one struct column per symbol, as `backfill_panels` rows.
 

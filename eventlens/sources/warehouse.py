@@ -7,7 +7,7 @@ and a reader that started earlier finishes on the folders it began with.
 
 A table has any number of readers, but only one application may write it at a time.
 
-    <root>/<table>/data-<random>/[first_day=<date>/]*.parquet
+    <root>/<table>/data-<random>/[first_day=<date>/[slice=<number>/]]*.parquet
     <root>/_published/<table or group>/<number>.json
 """
 
@@ -15,21 +15,22 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from eventlens.operators.picking import keep_last
 from eventlens.sources.records import from_records
 from eventlens.sources.scratch import scratch_path
 from eventlens.sources.storage import Storage, new_folder_writer
 from eventlens.sources.tables import Table
 
-_PARTITION = "first_day"
+_PARTITION, _SLICE = "first_day", "slice"
 # Anything else under the root, such as checkpoints or somebody's files, is never offered for reclaiming.
 _OWN_FOLDER = re.compile(r"_published/\w+|[a-z]\w*/data-[0-9a-f]{32}")
 _PUBLISHING = threading.Lock()
@@ -59,7 +60,13 @@ class Files:
         spark, root = self.warehouse.spark, self.warehouse.root
         if not self.folders:
             return from_records(spark, [], self.table.schema).limit(0)
-        return spark.read.schema(self.table.schema).parquet(*(f"{root}/{folder}" for folder in self.folders))
+        paths = (f"{root}/{folder}" for folder in self.folders)
+        return spark.read.schema(self.table.schema).parquet(*paths, recursiveFileLookup=True)
+
+    @property
+    def latest_rows(self) -> DataFrame:
+        """`rows` without those that a later revision supersedes."""
+        return keep_last(self.rows, self.table.keys, self.table.revision) if self.table.revision else self.rows
 
     @property
     def partitions(self) -> set[date]:
@@ -70,6 +77,12 @@ class Files:
         """The folders of the partitions whose first day is `wanted`."""
         return replace(self, folders=tuple(folder for folder in self.folders if wanted(_first_day(folder))))
 
+    def rows_of_slices(self, slices: Iterable[int]) -> DataFrame:
+        """The rows of some slices of each partition. The files of the others are not even listed."""
+        root, storage = self.warehouse.root, Storage(self.warehouse.spark, self.warehouse.root)
+        folders = (f"{folder}/{_SLICE}={number}" for number in slices for folder in self.folders)
+        return replace(self, folders=tuple(folder for folder in folders if storage.exists(f"{root}/{folder}"))).rows
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -112,22 +125,20 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The published rows; none if the table was never published."""
-        return self.current(table).rows
+        return self.current(table).latest_rows
+
+    def stage(self, table: Table, rows: DataFrame, *, rearrange: bool = True) -> Files:
+        """Write the table's declared columns of `rows` to a new folder, without showing them to readers.
 
-    def stage(self, table: Table, rows: DataFrame) -> Files:
-        """Write the table's declared columns of `rows` to a new folder, without showing them to readers."""
+        Rows that come straight from the table's own files need no shuffle to `rearrange` them.
+        """
         folder = f"{table.name}/data-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partitioning is None:
             new_folder_writer(rows).parquet(path)
             return Files(self, table, (folder,))
-        rows = rows.selectExpr("*", f"{table.partitioning.first_day()} AS {_PARTITION}")
-        if table.partitioning.by == "month":
-            # Ticks come day by day, but bars come grouped by symbol: every task would write a sliver of every month.
-            # Key order lets a reader of one symbol skip most pages.
-            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *table.keys)
-        new_folder_writer(rows).partitionBy(_PARTITION).parquet(path)
+        _partition_writer(table, rows, rearrange).parquet(path)
         partitions = (name for name in self._storage.names(path) if name.startswith(f"{_PARTITION}="))
         return Files(self, table, tuple(f"{folder}/{name}" for name in partitions))
 
@@ -194,9 +205,7 @@ class Warehouse:
                 return
             last_batches = version.last_batches | dict([batch] if batch else [])
             text = json.dumps({"folders": change(version.folders), "last_batches": last_batches})
-            draft = f"{self.root}/_published/{group}/{uuid.uuid4().hex}.draft"
-            self._storage.create_text(draft, text)
-            if not self._storage.rename_if_absent(draft, f"{self.root}/{_version_file(group, version.number + 1)}"):
+            if not self._storage.publish_text(f"{self.root}/{_version_file(group, version.number + 1)}", text):
                 raise ConcurrentChange(group)
 
     def _newest(self, group: str) -> _Version:
@@ -216,6 +225,26 @@ class Warehouse:
         return _Version(number, **json.loads(self._storage.read_text(f"{self.root}/{_version_file(group, number)}")))
 
 
+def _partition_writer(table: Table, rows: DataFrame, rearrange: bool) -> DataFrameWriter:
+    layout = table.partitioning
+    levels = {_PARTITION: layout.first_day()} | ({_SLICE: layout.slice} if layout.slice else {})
+    rows, options = rows.selectExpr("*", *(f"{value} AS {level}" for level, value in levels.items())), {}
+    if layout.by == "month":
+        # Ticks come day by day, but bars come grouped by symbol: every task would write a sliver of every month.
+        # Key order lets a reader of one symbol skip most pages.
+        rows = (rows.hint("rebalance", *levels) if rearrange else rows).sortWithinPartitions(*levels, *table.keys)
+    elif layout.probed:
+        rows = rows.sortWithinPartitions(*levels, layout.column)
+        options = {
+            "parquet.page.row.count.limit": 2048,
+            f"parquet.bloom.filter.enabled#{layout.column}": True,
+            # Enough for every second of a day; a file with fewer times gets a smaller filter.
+            "parquet.bloom.filter.max.bytes": 128 << 10,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+    return new_folder_writer(rows).options(**options).partitionBy(*levels)
+
+
 def _version_file(group: str, number: int) -> str:
     return f"_published/{group}/{number:012d}.json"
 

@@ -2,7 +2,7 @@
 
     feed frames -> throttle -> tick topic -> scoring -> scored ticks -> cooldown -> outbox
 
-Each query hands its micro-batches to the batch operators and keeps what it must remember in small tables.
-Spark's own state store would send a hot symbol's whole traffic through one task, and could forget keys only
-by a watermark, while here a tick counts however late it is. Results do not depend on batch sizes or restarts.
+What a query must remember per symbol lies in Spark's state store, so a micro-batch looks up only its own keys. Each
+task thins its rows before they meet that state. A tick counts however late it is, and results do not depend on batch
+sizes or restarts.
 """

@@ -5,25 +5,41 @@ An outbox is an append-only table with one ready-made JSON `message` per alert,
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.labels import NORMAL
 from eventlens.operators.messages import usable_requests, with_message, with_wording
 from eventlens.operators.scoring import first_prices, live_baselines, raised_alerts, score_ticks, scoring_bases
 from eventlens.operators.star import Star
-from eventlens.operators.ticks import ACCEPTED, decode_ticks, validate_ticks
-from eventlens.plans.building import read_star
+from eventlens.operators.ticks import ACCEPTED, accepted_ticks, decode_ticks, validate_ticks
+from eventlens.plans.baselines import published_baselines
 from eventlens.plans.housekeeping import Expiry
 from eventlens.plans.parallel import meanwhile, together
+from eventlens.plans.probing import stored_at_the_times_of
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources import tables
+from eventlens.sources.counting import RowCount
+from eventlens.sources.records import from_records
 from eventlens.sources.scratch import materialize
+from eventlens.sources.storage import Storage
 from eventlens.sources.topics import Topic
-from eventlens.sources.warehouse import Files, MicroBatch, Warehouse
+from eventlens.sources.warehouse import MicroBatch, Warehouse
 from eventlens.streaming.feed import start_trade_feed
-from eventlens.streaming.runner import Spacer, spread, start_stream
+from eventlens.streaming.relay import Relay
+from eventlens.streaming.runner import Stages, Stream, checkpoint, in_series
+from eventlens.streaming.spacing import last_passes, space_out_stream
+
+Baselines = DataFrame | Callable[[], DataFrame]
+
+_SENDERS = {tables.TICK_OUTBOX: "tick_alerts", tables.REQUEST_OUTBOX: "notifier"}
+# The sender looks for new alerts at least this often, so that they do not wait for a second trigger.
+_SENDER_PAUSE = timedelta(milliseconds=100)
+# A batch comes in as few parts as its source has. Written in files of this size, it keeps more cores busy.
+_TICKS_PER_FILE = 1 << 16
 
 
 def start_alerting(
@@ -32,71 +48,74 @@ def start_alerting(
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
     expiry: Expiry | None = None,
-) -> StreamingQuery:
+) -> Stages:
     """`start_scoring` against the published star. A restart may bring another cooldown and another baseline date."""
-    star = read_star(warehouse)
-    baselines = live_baselines(star.dim_company, star.fact_daily, settings)
+    baselines = partial(published_baselines, warehouse, settings)
     return start_scoring(ticks, baselines, warehouse, settings, every, expiry=expiry)
 
 
 def start_scoring(
     ticks: DataFrame,
-    baselines: DataFrame | Callable[[], DataFrame],
+    baselines: Baselines,
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
     *,
     send_alerts: bool = True,
     expiry: Expiry | None = None,
-) -> StreamingQuery:
+) -> Stages:
     """Load the `live_baselines`, once; then score and store every accepted tick, and afterwards send its alerts.
 
-    The baselines, or a function that builds them, are worked out while the first batch is being validated.
+    The baselines, or a function that builds them, are worked out while the first batch is being validated. If that
+    fails, this call stops the stream and raises the error. Without `every`, it returns once all ticks are scored.
     """
-    loaded = meanwhile(warehouse.spark, lambda: materialize(baselines() if callable(baselines) else baselines))
-    positioned = ticks if "pos" in ticks.columns else ticks.withColumn("pos", F.lit(0))
-    cooldown = Spacer(warehouse, tables.TICK_COOLDOWN_STATE, settings.cooldown)
+    spark, relay = warehouse.spark, Relay(warehouse, "raised_alerts", tables.RAISED_ALERT)
+    loaded = meanwhile(spark, lambda: materialize(baselines() if callable(baselines) else baselines))
 
-    def score(accepted: DataFrame, batch: MicroBatch) -> None:
+    def score(accepted: DataFrame, firsts: DataFrame, batch: MicroBatch) -> None:
         if warehouse.has_taken(tables.SCORED_TICKS, batch):
             # A replay may have other baselines than the first try. The alerts follow what that one published.
-            scored = warehouse.read(tables.SCORED_TICKS).join(accepted, ["seq", "pos"], "left_semi")
+            stored = stored_at_the_times_of(warehouse.current(tables.SCORED_TICKS), accepted)
+            scored, alerting = stored.join(accepted, ["seq", "pos"], "left_semi"), True
         else:
-            firsts = _remember_first_prices(accepted, warehouse, batch)
-            bases = materialize(scoring_bases(loaded.result(), firsts))
-            stamped = score_ticks(accepted, bases, settings).withColumn("stored_at", F.current_timestamp())
-            staged = warehouse.stage(tables.SCORED_TICKS, stamped)
+            bases = materialize(scoring_bases(loaded.result().join(firsts, "symbol", "left_semi"), firsts))
+            counted = RowCount(score_ticks(accepted, bases, settings), f"status != '{NORMAL}'")
+            staged = warehouse.stage(tables.SCORED_TICKS, counted.rows.withColumn("stored_at", F.current_timestamp()))
             warehouse.append(staged, batch)
-            scored = staged.rows
-        if send_alerts:
-            _send(raised_alerts(scored), "ts", cooldown, tables.TICK_OUTBOX, settings, batch)
+            scored, alerting = staged.rows, counted.value() > 0
+        if send_alerts and alerting:
+            relay.send(raised_alerts(scored), batch)
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
-        written_time = F.when(F.col("outcome") != ACCEPTED, F.col("tick_time"))
-        checked = materialize(validate_ticks(spread(rows)).withColumn("tick_time", written_time))
-        accepted, rejected = (checked.where(f"outcome {test} '{ACCEPTED}'") for test in ("=", "!="))
-        together(
-            warehouse.spark,
-            lambda: score(accepted, batch),
-            lambda: warehouse.append(warehouse.stage(tables.UNSCORED_TICKS, rejected), batch),
-        )
+        is_rejected = f"outcome != '{ACCEPTED}'"
+        rejected = RowCount(rows, is_rejected)
+        both = materialize(rejected.rows, reader=spark, rows_per_file=_TICKS_PER_FILE)
+        firsts = both.where("first_price IS NOT NULL").select("symbol", "first_price")
+
+        def set_aside() -> None:
+            if rejected.value():
+                warehouse.append(warehouse.stage(tables.UNSCORED_TICKS, both.where(is_rejected)), batch)
+
+        together(spark, lambda: score(both.where(f"outcome = '{ACCEPTED}'"), firsts, batch), set_aside)
         if expiry:
             expiry.run_if_due(warehouse, tables.SCORED_TICKS)
 
-    owned = [tables.SCORED_TICKS, tables.UNSCORED_TICKS, tables.FIRST_PRICES, tables.TICK_OUTBOX]
-    return start_stream("scoring", positioned, warehouse, process, every, owned)
+    def start_sending() -> Stages:
+        loaded.result()
+        if not send_alerts:
+            return Stages()
+        pause, outbox = every and min(every, _SENDER_PAUSE), tables.TICK_OUTBOX
+        return Stages([_start_sender(relay.stream(), "ts", outbox, warehouse, settings, pause, relay.note_batch_read)])
+
+    scoring = Stream("scoring", warehouse, process, [tables.SCORED_TICKS, tables.UNSCORED_TICKS], "update")
+    return in_series(scoring.start(_with_first_prices(ticks), every), start_sending, every)
 
 
 def start_notifier(
     requests: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Send the alerts that other systems request. A request that is delivered twice is sent once."""
-    cooldown = Spacer(warehouse, tables.REQUEST_COOLDOWN_STATE, settings.cooldown)
-
-    def process(rows: DataFrame, batch: MicroBatch) -> None:
-        _send(usable_requests(rows), "raised_at", cooldown, tables.REQUEST_OUTBOX, settings, batch)
-
-    return start_stream("notifier", requests, warehouse, process, every, [tables.REQUEST_OUTBOX])
+    return _start_sender(usable_requests(requests), "raised_at", tables.REQUEST_OUTBOX, warehouse, settings, every)
 
 
 def start_live_side(
@@ -108,43 +127,67 @@ def start_live_side(
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
     *,
-    baselines: DataFrame | None = None,
+    baselines: Baselines | None = None,
     expiry: Expiry | None = None,
-) -> list[StreamingQuery]:
-    """Start both stages from raw frames to the outbox. They meet in `topic` and can be restarted separately.
+) -> Stages:
+    """Start all stages from raw frames to the outbox. Feed and scoring meet in `topic` and can restart separately.
 
-    `baselines` spare a pass over the star's fact if they are already known.
+    `baselines` spare a pass over the star's whole fact if they can be had for less.
     """
-    feed = start_trade_feed(frames, topic, star, presets, warehouse, settings, every)
-    if every is None:
-        # Scoring will end once it has read what the topic holds, so the topic must be complete first.
-        feed.awaitTermination()
-    ticks = decode_ticks(topic.stream()).drop("message")
     if baselines is None:
         baselines = live_baselines(star.dim_company, star.fact_daily, settings)
-    return [feed, start_scoring(ticks, baselines, warehouse, settings, every, expiry=expiry)]
-
-
-def _remember_first_prices(ticks: DataFrame, warehouse: Warehouse, batch: MicroBatch) -> DataFrame:
-    """The first price ever of each symbol in the batch. A stored one always wins, so a replay finds the same."""
-    stored = warehouse.current(tables.FIRST_PRICES)
-    firsts = new = first_prices(ticks)
-    if stored.folders:
-        known = stored.rows.join(firsts, "symbol", "left_semi").withColumnRenamed("first_price", "known_price")
-        both = materialize(firsts.join(known, "symbol", "left"))
-        firsts = both.selectExpr("symbol", "coalesce(known_price, first_price) AS first_price")
-        if (new := both.where("known_price IS NULL")).isEmpty():
-            return firsts
-    staged = warehouse.stage(tables.FIRST_PRICES, new)
-    warehouse.append(staged, batch)
-    return firsts if stored.folders else staged.rows
-
-
-def _send(
-    alerts: DataFrame, time: str, cooldown: Spacer, outbox: tables.Table, settings: Settings, batch: MicroBatch
-) -> None:
-    def stage(passed: DataFrame) -> Files:
-        sent = alerts.join(passed, passed.columns, "left_semi").distinct()
-        return cooldown.warehouse.stage(outbox, with_message(with_wording(sent, settings), time))
-
-    cooldown.pass_on(alerts, time, batch, stage)
+
+    def start_rest() -> Stages:
+        ticks = decode_ticks(topic.stream()).drop("message")
+        return start_scoring(ticks, baselines, warehouse, settings, every, expiry=expiry)
+
+    return in_series(start_trade_feed(frames, topic, star, presets, warehouse, settings, every), start_rest, every)
+
+
+def running_cooldowns(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """The symbols and alert types that each `outbox` holds back at `settings.as_of`, and until when.
+
+    This reads the senders' checkpoints, so it works whether or not they are running.
+    """
+    spark, keys = warehouse.spark, "symbol string, alert_type string"
+    folders = {outbox.name: checkpoint(warehouse, sender) for outbox, sender in _SENDERS.items()}
+    states = (
+        last_passes(spark, folder, keys).withColumn("outbox", F.lit(outbox))
+        for outbox, folder in folders.items()
+        if Storage(spark, folder).names(f"{folder}/commits")
+    )
+    sent = reduce(DataFrame.unionByName, states, from_records(spark, [], f"outbox string, {keys}, passed_at timestamp"))
+    waits = sent.withColumn("quiet_until", F.col("passed_at") + F.lit(settings.cooldown))
+    return waits.where(F.col("quiet_until") > settings.as_of).withColumnRenamed("passed_at", "last_sent_at")
+
+
+def _with_first_prices(ticks: DataFrame) -> DataFrame:
+    """The validated ticks, and beside them in each micro-batch a row with the `first_price` of each of its symbols.
+
+    That price is a streaming aggregate in update mode. Earlier batches go first, so once it is set it never changes.
+    """
+    positioned = ticks if "pos" in ticks.columns else ticks.withColumn("pos", F.lit(0))
+    written_time = F.when(F.col("outcome") != ACCEPTED, F.col("tick_time"))
+    checked = validate_ticks(positioned).withColumn("tick_time", written_time)
+    arrived = accepted_ticks(ticks).withColumn("batch_time", F.current_timestamp())
+    return checked.unionByName(first_prices(arrived, "struct(batch_time, seq)"), allowMissingColumns=True)
+
+
+def _start_sender(
+    alerts: DataFrame,
+    time: str,
+    outbox: tables.Table,
+    warehouse: Warehouse,
+    settings: Settings,
+    every: timedelta | None,
+    after_batch: Callable[[], None] = lambda: None,
+) -> StreamingQuery:
+    def let_through(cooldown: float) -> DataFrame:
+        return space_out_stream(alerts, ["symbol", "alert_type"], time, timedelta(seconds=cooldown))
+
+    def send(passed: DataFrame, batch: MicroBatch) -> None:
+        warehouse.append(warehouse.stage(outbox, with_message(with_wording(passed, settings), time)), batch)
+        after_batch()
+
+    sender = Stream(_SENDERS[outbox], warehouse, send, [outbox])
+    return sender.start_with_terms(let_through, {"cooldown": settings.cooldown.total_seconds()}, every)

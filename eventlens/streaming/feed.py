@@ -1,5 +1,6 @@
 """From the raw feed to trades and to the tick topic."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.sql import literals
 from eventlens.functions.times import format_time
 from eventlens.operators.star import Star
-from eventlens.operators.ticks import encode_ticks, flatten_frames, published_trades
+from eventlens.operators.ticks import encode_ticks, flatten_frames
 from eventlens.operators.watchlist import choose_watchlist
 from eventlens.plans.upserts import insert_new
 from eventlens.settings import DEFAULTS, Settings
+from eventlens.sources.counting import RowCount
 from eventlens.sources.scratch import materialize
-from eventlens.sources.tables import THROTTLE_STATE, TRADES, UNSENT_TICKS
+from eventlens.sources.tables import TRADES
 from eventlens.sources.topics import Topic
-from eventlens.sources.warehouse import Files, MicroBatch, Warehouse
-from eventlens.streaming.runner import Spacer, spread, start_stream
+from eventlens.sources.warehouse import MicroBatch, Warehouse
+from eventlens.streaming.runner import Stream
+from eventlens.streaming.spacing import space_out_stream
 
 
 def start_trade_log(frames: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
@@ -25,7 +28,7 @@ def start_trade_log(frames: DataFrame, warehouse: Warehouse, every: timedelta |
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         insert_new(warehouse.stage(TRADES, flatten_frames(rows.distinct())), batch)
 
-    return start_stream("trade_log", frames, warehouse, process, every, [TRADES])
+    return Stream("trade_log", warehouse, process, [TRADES]).start(frames, every)
 
 
 def start_trade_feed(
@@ -40,23 +43,20 @@ def start_trade_feed(
     """Choose the watchlist, once, and publish its trades to `topic`, at most one per symbol and throttle period.
 
     A frame that is delivered again needs no special care: it has the time of its original, so the throttle drops it.
-    Ticks are stored in one step with the throttle's state and only then sent. So the state agrees with the topic even
-    if a batch is replayed under another watchlist or throttle.
+    A restart may bring another watchlist and another throttle, and the waits that are running carry over.
     """
-    watchlist = choose_watchlist(star.dim_company, star.dim_sector, presets, settings)
-    watched = literals(entry.symbol for entry in watchlist.take(settings.watchlist_size))
-    throttle = Spacer(warehouse, THROTTLE_STATE, settings.throttle)
+    watchlist = choose_watchlist(star.dim_company, star.dim_sector, presets, settings).take(settings.watchlist_size)
 
-    def process(rows: DataFrame, batch: MicroBatch) -> None:
-        trades = materialize(flatten_frames(spread(rows)).where(f"symbol IN ({watched})"))
-
-        def stage(passed: DataFrame) -> Files:
-            ticks = published_trades(trades, passed).selectExpr("*", f"{format_time('received_at')} AS tick_time")
-            return warehouse.stage(UNSENT_TICKS, encode_ticks(ticks))
+    def throttled(symbols: Sequence[str], throttle: float) -> DataFrame:
+        trades = flatten_frames(frames).where(f"symbol IN ({literals(symbols)})")
+        return space_out_stream(trades, ["symbol"], "received_at", timedelta(seconds=throttle))
 
-        throttle.pass_on(trades, "received_at", batch, stage)
-        if (unsent := warehouse.current(UNSENT_TICKS)).folders:
-            topic.publish(unsent.rows, batch)
-            warehouse.swap(unsent)
+    def publish(trades: DataFrame, batch: MicroBatch) -> None:
+        counted = RowCount(encode_ticks(trades.selectExpr("*", f"{format_time('received_at')} AS tick_time")))
+        # A topic may skip a batch that it has, or read it twice, but the throttle's state must be worked out once.
+        messages = materialize(counted.rows, reader=warehouse.spark)
+        if counted.value():
+            topic.publish(messages, batch)
 
-    return start_stream("trade_feed", frames, warehouse, process, every)
+    terms = {"symbols": sorted(entry.symbol for entry in watchlist), "throttle": settings.throttle.total_seconds()}
+    return Stream("trade_feed", warehouse, publish).start_with_terms(throttled, terms, every)

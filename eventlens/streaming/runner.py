@@ -1,86 +1,106 @@
-"""What all the streams share: starting a query, and carrying the throttle or a cooldown across batches."""
+"""What all the streams share: starting a query, restarting it with other settings, and running several as one."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.functions.sql import columns
-from eventlens.operators.spacing import space_out
 from eventlens.plans.housekeeping import compact
-from eventlens.plans.parallel import together
-from eventlens.sources.scratch import materialize, short_lived_scratch
+from eventlens.sources.scratch import short_lived_scratch
+from eventlens.sources.storage import Storage
 from eventlens.sources.tables import Table
-from eventlens.sources.warehouse import Files, MicroBatch, Warehouse
+from eventlens.sources.warehouse import MicroBatch, Warehouse
 
-_BEFORE_ALL_ARRIVALS = -(2**63)
 
+@dataclass(frozen=True)
+class Stream:
+    """A query that hands each micro-batch to `process`, and resumes from its checkpoint in the warehouse.
 
-def start_stream(
-    name: str,
-    source: DataFrame,
-    warehouse: Warehouse,
-    process: Callable[[DataFrame, MicroBatch], None],
-    every: timedelta | None,
-    owns: Sequence[Table] = (),
-) -> StreamingQuery:
-    """Start a query whose checkpoint lies in the warehouse under `name`, so that it resumes where it stopped.
-
-    It takes a batch `every` so often until stopped, or, given None, works off what has arrived and ends.
-    As the one writer of the tables that it `owns`, it also compacts them between batches.
+    As the one writer of the tables that it `owns`, it also compacts them between batches. If the source keeps state,
+    `process` must read the whole batch, and only once.
     """
-    spark = warehouse.spark
-
-    def each_batch(rows: DataFrame, number: int) -> None:
-        # The query id is kept in the checkpoint, so a replayed batch has the same identity as its first try.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with short_lived_scratch(spark):
-            process(rows, MicroBatch(query_id, number))
-        for table in owns:
-            compact(warehouse, table)
-
-    writer = source.writeStream.foreachBatch(each_batch)
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").trigger(**trigger).start()
-
-
-def spread(batch_rows: DataFrame) -> DataFrame:
-    """A micro-batch ahead of costly work. It comes in as few parts as its source has, which may leave cores idle."""
-    starved = 2 * batch_rows.rdd.getNumPartitions() <= batch_rows.sparkSession.sparkContext.defaultParallelism
-    return batch_rows.hint("rebalance") if starved else batch_rows
-
-
-@dataclass(frozen=True)
-class Spacer:
-    """`space_out` over the micro-batches of a stream. The table `state` remembers when each key last passed."""
 
+    name: str
     warehouse: Warehouse
-    state: Table
-    gap: timedelta
-
-    def pass_on(self, rows: DataFrame, time: str, batch: MicroBatch, stage: Callable[[DataFrame], Files]) -> None:
-        """Have `stage` write the output for the keys and `seq` of the rows that pass, and publish it with the state.
-
-        Both change in one step, so a replayed batch is never decided twice. Only the batch's keys are worked on.
+    process: Callable[[DataFrame, MicroBatch], None]
+    owns: Sequence[Table] = ()
+    output_mode: str = "append"
+
+    def start(self, source: DataFrame, every: timedelta | None) -> StreamingQuery:
+        """Take a batch `every` so often until stopped, or, given None, work off what has arrived and end."""
+        trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+        return self._writer(source).trigger(**trigger).start()
+
+    def start_with_terms(
+        self, source: Callable[..., DataFrame], terms: Mapping[str, object], every: timedelta | None
+    ) -> StreamingQuery:
+        """`start` for a source that is built from JSON `terms`, which may differ from one start to the next.
+
+        A batch that was cut short may have published its rows already, while Spark works out its state anew. So it is
+        first finished under the terms of its first try, and the state agrees with what went out.
         """
-        warehouse, keys = self.warehouse, list(self.state.keys)
-        if warehouse.has_taken(self.state, batch) or rows.isEmpty():
-            return
-        arrivals, stored = rows.selectExpr(*keys, "seq", f"{time} AS passed_at"), warehouse.current(self.state)
-        if stored.folders:
-            # Each key's last pass goes ahead of the batch as one more arrival, which passes and starts the wait.
-            remembered = self._last_passes(stored.rows.join(rows.select(keys).distinct(), keys, "left_semi"))
-            arrivals = arrivals.union(remembered.selectExpr(*keys, str(_BEFORE_ALL_ARRIVALS), "passed_at"))
-        passed = materialize(space_out(arrivals, keys, "passed_at", self.gap).where(f"seq != {_BEFORE_ALL_ARRIVALS}"))
-        staged = together(
-            warehouse.spark,
-            lambda: warehouse.stage(self.state, self._last_passes(passed)),
-            lambda: stage(passed.drop("passed_at")),
-        )
-        warehouse.append_together(staged, batch)
-        compact(warehouse, self.state, condense=self._last_passes)
-
-    def _last_passes(self, passes: DataFrame) -> DataFrame:
-        return passes.groupBy(*self.state.keys).agg(*columns("max(passed_at) AS passed_at"))
+        folder = checkpoint(self.warehouse, self.name)
+        storage, wanted = Storage(self.warehouse.spark, folder), json.dumps(terms, sort_keys=True)
+
+        def newest(log: str) -> int:
+            return max(map(int, filter(str.isdigit, storage.names(f"{folder}/{log}"))), default=-1)
+
+        recorded = newest("terms")
+        earlier = storage.read_text(f"{folder}/terms/{recorded}") if recorded >= 0 else None
+        if earlier != wanted:
+            if earlier and newest("offsets") > newest("commits"):
+                self._writer(source(**json.loads(earlier))).trigger(once=True).start().awaitTermination()
+            storage.publish_text(f"{folder}/terms/{recorded + 1}", wanted)
+        return self.start(source(**terms), every)
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        spark = self.warehouse.spark
+
+        def each_batch(rows: DataFrame, number: int) -> None:
+            # The query id is kept in the checkpoint, so a replayed batch has the same identity as its first try.
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with short_lived_scratch(spark):
+                self.process(rows, MicroBatch(query_id, number))
+            for table in self.owns:
+                compact(self.warehouse, table)
+
+        writer = source.writeStream.outputMode(self.output_mode).foreachBatch(each_batch)
+        return writer.option("checkpointLocation", checkpoint(self.warehouse, self.name))
+
+
+class Stages(tuple[StreamingQuery, ...]):
+    """Running queries, upstream first, that are waited for and stopped like a single `StreamingQuery`."""
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([stage.awaitTermination(1) for stage in self]):
+                pass
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        for stage in self:
+            stage.processAllAvailable()
+
+    def stop(self) -> None:
+        for stage in self:
+            stage.stop()
+
+
+def in_series(first: StreamingQuery, start_rest: Callable[[], Stages], every: timedelta | None) -> Stages:
+    """`first`, and the stages that read what it writes. Those that only catch up must wait until it has ended."""
+    try:
+        if every is None:
+            first.awaitTermination()
+        return Stages((first, *start_rest()))
+    except BaseException:
+        first.stop()
+        raise
+
+
+def checkpoint(warehouse: Warehouse, stream: str) -> str:
+    return f"{warehouse.root}/_checkpoints/{stream}"

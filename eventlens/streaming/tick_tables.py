@@ -1,20 +1,23 @@
 """Streams that keep tables of plain, unscored ticks."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.operators.picking import keep_first
-from eventlens.operators.ticks import accepted_ticks, decode_ticks, latest_ticks, rejected_ticks
+from eventlens.functions.sql import columns
+from eventlens.operators.minute_bars import in_their_minutes, revised_bars
+from eventlens.operators.picking import keep_first, keep_last
+from eventlens.operators.ticks import accepted_ticks, decode_ticks, rejected_ticks
 from eventlens.plans.housekeeping import Expiry
 from eventlens.plans.parallel import together
-from eventlens.plans.upserts import insert_new, upsert_active
-from eventlens.sources.tables import ACCEPTED_TICKS, LATEST_TICKS, RAW_TICKS, TICK_QUARANTINE, UNIQUE_TICKS
+from eventlens.plans.probing import stored_at_the_times_of
+from eventlens.plans.upserts import insert_new
+from eventlens.sources.scratch import materialize
+from eventlens.sources.tables import ACCEPTED_TICKS, LATEST_TICKS, LIVE_BARS, RAW_TICKS, TICK_QUARANTINE, UNIQUE_TICKS
 from eventlens.sources.topics import Topic
 from eventlens.sources.warehouse import MicroBatch, Warehouse
-from eventlens.streaming.runner import start_stream
+from eventlens.streaming.runner import Stream
 
 
 def start_recording(topic: Topic, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
@@ -23,7 +26,7 @@ def start_recording(topic: Topic, warehouse: Warehouse, every: timedelta | None
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         warehouse.append(warehouse.stage(RAW_TICKS, decode_ticks(rows)), batch)
 
-    return start_stream("recording", topic.stream(), warehouse, process, every, [RAW_TICKS])
+    return Stream("recording", warehouse, process, [RAW_TICKS]).start(topic.stream(), every)
 
 
 def start_validation(
@@ -40,29 +43,47 @@ def start_validation(
         if expiry:
             expiry.run_if_due(warehouse, ACCEPTED_TICKS)
 
-    return start_stream("validation", ticks, warehouse, process, every, [ACCEPTED_TICKS, TICK_QUARANTINE])
+    return Stream("validation", warehouse, process, [ACCEPTED_TICKS, TICK_QUARANTINE]).start(ticks, every)
 
 
 def start_deduplication(ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Store the first accepted tick of each symbol and second.
 
-    The table is its own memory: a batch is compared with the stored ticks of the times that it spans, so a repeat
-    is recognised however late it comes.
+    The table is its own memory: a batch is compared with the stored ticks of its own times, so a repeat is recognised
+    however late it comes, and no state grows beside the table.
     """
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         insert_new(warehouse.stage(UNIQUE_TICKS, keep_first(accepted_ticks(rows), UNIQUE_TICKS.keys)), batch)
 
-    return start_stream("deduplication", ticks, warehouse, process, every, [UNIQUE_TICKS])
+    return Stream("deduplication", warehouse, process, [UNIQUE_TICKS]).start(ticks, every)
 
 
 def start_latest_ticks(ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Keep one stored row per symbol: its newest accepted tick."""
+    """Keep one row per symbol: its newest accepted tick.
 
-    def newer(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return latest_ticks(stored.unionByName(updates))
+    Each task sends on one tick per symbol, and the state store compares those with the newest so far. Only the rows
+    of the batch's own symbols are written, as revisions, and the table is not read at all.
+    """
+
+    def process(newest: DataFrame, batch: MicroBatch) -> None:
+        warehouse.append(warehouse.stage(LATEST_TICKS, newest), batch)
+
+    newest = accepted_ticks(ticks).groupBy("symbol").agg(*columns("max(struct(ts, seq, price, volume)) AS tick"))
+    stream = Stream("latest_ticks", warehouse, process, [LATEST_TICKS], "update")
+    return stream.start(newest.select("symbol", "tick.*"), every)
+
+
+def start_minute_bars(ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+    """Keep one bar per symbol and minute. A late tick corrects its bar, however late, and a resent one changes nothing.
+
+    A batch reads only the stored bars of its own minutes, and writes only the bars that it opens or changes.
+    """
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
-        upsert_active(warehouse.stage(LATEST_TICKS, latest_ticks(accepted_ticks(rows))), newer, batch)
+        arrived, keys = materialize(in_their_minutes(accepted_ticks(rows))), list(LIVE_BARS.keys)
+        revisions = stored_at_the_times_of(warehouse.current(LIVE_BARS), arrived).join(arrived, keys, "left_semi")
+        stored = materialize(keep_last(revisions, keys, LIVE_BARS.revision))
+        warehouse.append(warehouse.stage(LIVE_BARS, revised_bars(stored, arrived)), batch)
 
-    return start_stream("latest_ticks", ticks, warehouse, process, every, [LATEST_TICKS])
+    return Stream("minute_bars", warehouse, process, [LIVE_BARS]).start(ticks, every)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from eventlens.queries import crosscheck
 from eventlens.sources.landing import SCHEMAS
 from eventlens.sources.tables import Table
-from eventlens.sources.warehouse import Warehouse
+from eventlens.sources.warehouse import Files, Warehouse
 
 NAN, INF = math.nan, math.inf
 Record = Mapping[str, object] | Sequence[object]
@@ -142,3 +142,23 @@ def _close(left: dict, right: dict) -> bool:
         return math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
 
     return left.keys() == right.keys() and all(map(same, left.values(), right.values()))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files give up when `rows`, a plan without a shuffle, is computed."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+@contextmanager
+def unreadable(files: Files) -> Iterator[None]:
+    """Make any attempt to read these stored files within the block fail."""
+    paths = [path for folder in files.folders for path in Path(files.warehouse.root, folder).rglob("*.parquet")]
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in paths:
+        path.write_text("deliberately corrupted for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

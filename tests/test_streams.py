@@ -1,7 +1,9 @@
 """Streams fed in several parts, with restarts and crashes in between, against the answer over all rows at once."""
 
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -15,10 +17,12 @@ from eventlens.settings import Settings
 from eventlens.sources import tables
 from eventlens.sources.landing import SCHEMAS, Landing
 from eventlens.sources.scratch import materialize
-from eventlens.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from eventlens.sources.topics import FolderTopic, from_kafka_records, to_kafka_records, without_resent
 from eventlens.sources.warehouse import MicroBatch
 from eventlens.streaming import alerts, feed, tick_tables
-from tests.support import INF, NAN, assert_same, crashing_before, expected, frame, land, records, sample, values
+from tests.support import INF, NAN, Crash, assert_same, crashing_before, expected, frame, land, records, sample, values
+
+KAFKA_LOG = "offset bigint, partition int, value binary, headers array<struct<key string, value binary>>"
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +40,12 @@ def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path))
 
 
+@contextmanager
+def crashing_before_a_topic():
+    with patch.object(FolderTopic, "publish", side_effect=Crash("is gone")), pytest.raises(Exception, match="is gone"):
+        yield
+
+
 def halves(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     return rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2)
 
@@ -54,6 +64,7 @@ def test_a_frame_counts_once_however_much_later_it_comes_again(landing, warehous
         (tick_tables.start_validation, tables.ACCEPTED_TICKS, "accepted_ticks"),
         (tick_tables.start_deduplication, tables.UNIQUE_TICKS, "dedupe_tick_stream"),
         (tick_tables.start_latest_ticks, tables.LATEST_TICKS, "latest_tick_stream"),
+        (tick_tables.start_minute_bars, tables.LIVE_BARS, "live_minute_bars_stream"),
     ],
 )
 def test_tick_tables_resume_after_a_crash(landing, warehouse, recorded, tmp_path, start, table, statement):
@@ -64,7 +75,7 @@ def test_tick_tables_resume_after_a_crash(landing, warehouse, recorded, tmp_path
     with crashing_before(table):
         start(landing.stream("trade_ticks"), warehouse).awaitTermination()
     start(landing.stream("trade_ticks"), warehouse).awaitTermination()
-    assert_same(records(warehouse.read(table)), expected(statement, recorded))
+    assert_same(records(warehouse.read(table)), expected(statement, recorded), ignoring=["seconds"])
 
 
 def test_ticks_that_are_sent_again_later_add_nothing(landing, warehouse, tmp_path):
@@ -92,8 +103,8 @@ def test_scoring_survives_a_crash_between_any_two_of_its_writes(landing, warehou
     land(tmp_path, "trade_ticks", early)
     run()
     land(tmp_path, "trade_ticks", late)
-    for table in (tables.SCORED_TICKS, tables.TICK_OUTBOX, tables.TICK_COOLDOWN_STATE):
-        with crashing_before(table):
+    for crash in (crashing_before(tables.SCORED_TICKS), crashing_before_a_topic(), crashing_before(tables.TICK_OUTBOX)):
+        with crash:
             run()
     run()
 
@@ -118,19 +129,6 @@ def test_a_replay_with_other_baselines_sends_the_alerts_of_the_stored_ticks(spar
     assert values(warehouse.read(tables.TICK_OUTBOX), "base_price", "alert_type") == [(100, "alert_spike")]
 
 
-def test_a_batch_writes_state_only_for_the_keys_that_it_changes(landing, warehouse, tmp_path):
-    def run(settings: Settings, *ticks: tuple[int, str, float, str]) -> None:
-        land(tmp_path, "trade_ticks", [(*tick, 1.0, f"2026-04-15 14:{minute}:00") for *tick, minute in ticks])
-        alerts.start_alerting(landing.stream("trade_ticks"), warehouse, settings).awaitTermination()
-
-    run(Settings(), (1, "A", 100.0, "00"), (2, "A", 106.0, "00"), (3, "B", 100.0, "00"), (4, "B", 106.0, "00"))
-    first_prices = warehouse.current(tables.FIRST_PRICES)
-    run(Settings(cooldown=timedelta(minutes=10)), (5, "A", 106.0, "06"), (6, "A", 106.0, "10"))
-    assert warehouse.current(tables.FIRST_PRICES) == first_prices
-    assert values(warehouse.read(tables.TICK_COOLDOWN_STATE), "symbol") == ["A", "A", "B"]
-    assert values(warehouse.read(tables.TICK_OUTBOX), "seq") == [2, 4, 6]
-
-
 def test_the_notifier_repeats_nothing_when_a_finished_batch_is_replayed(landing, warehouse, recorded, tmp_path):
     def run() -> None:
         alerts.start_notifier(landing.stream("alert_requests"), warehouse).awaitTermination()
@@ -159,7 +157,7 @@ def test_the_whole_live_side_resumes_stage_by_stage(spark, landing, warehouse, s
     land(tmp_path, "trade_frames", early)
     run()
     land(tmp_path, "trade_frames", pa.concat_tables([late, early]))
-    with crashing_before(tables.THROTTLE_STATE):
+    with crashing_before_a_topic():
         run()
     run()
 
@@ -192,7 +190,6 @@ def test_a_replay_under_another_throttle_waits_from_the_published_tick(
         run(FailingTopic(spark, topic.folder), 10, 0, 6)
     run(topic, 5, 8)
     assert values(topic.read(), "seq") == [0, 8]
-    assert warehouse.read(tables.UNSENT_TICKS).isEmpty()
 
 
 def test_ticks_come_back_from_a_topic_unchanged(spark, warehouse, tmp_path):
@@ -213,9 +210,30 @@ def test_ticks_come_back_from_a_topic_unchanged(spark, warehouse, tmp_path):
 
 def test_kafka_records_keep_a_symbol_in_order_and_tolerate_foreign_messages(spark):
     ticks = frame(spark, SCHEMAS["trade_ticks"], [(seq, "É", float(seq)) for seq in (3, 1, 2)])
-    sent = records(to_kafka_records(encode_ticks(ticks.selectExpr("*", "0 AS pos"))))
+    sent = records(to_kafka_records(encode_ticks(ticks.selectExpr("*", "0 AS pos")), "feed"))
     assert {record["key"] for record in sent} == {"É".encode()}
     # The broken message is made up for the test.
     log = [(offset, 7, value) for offset, value in enumerate([*(record["value"] for record in sent), b"\xff{", None])]
-    received = decode_ticks(from_kafka_records(frame(spark, "offset bigint, partition int, value binary", log)))
+    received = decode_ticks(from_kafka_records(frame(spark, KAFKA_LOG, log)))
     assert values(received, "price", order=["seq"]) == [1, 2, 3, None, None]
+
+
+def test_a_batch_that_kafka_got_several_times_is_scored_and_stored_once(spark, warehouse, tmp_path):
+    def deliver(*sent: dict) -> None:
+        """A folder stands in for the broker's log."""
+        appended = [{"offset": len(log) + n, "partition": 0} | record for n, record in enumerate(sent)]
+        log.extend(appended)
+        frame(spark, KAFKA_LOG, appended).coalesce(1).write.mode("append").parquet(folder)
+        messages = without_resent(from_kafka_records(spark.readStream.schema(KAFKA_LOG).parquet(folder)), timedelta(7))
+        alerts.start_alerting(decode_ticks(messages).drop("message"), warehouse).awaitTermination()
+
+    def batch(sender: str, *prices: int) -> list[dict]:
+        ticks = frame(spark, "trade_ticks", [(price, "A", price, 1, "2026-04-15 14:00:00") for price in prices])
+        return records(to_kafka_records(encode_ticks(ticks.selectExpr("*", "0 AS pos")), sender))
+
+    log, folder = [], str(tmp_path / "log")
+    first, second = batch("feed", 1, 2), batch("feed", 3)
+    without_id = {"value": batch("feed", 4)[0]["value"]}
+    deliver(*first)
+    deliver(*first, *second, *second, *batch("another feed", 2), without_id, without_id)
+    assert values(warehouse.read(tables.SCORED_TICKS), "price", order=["seq"]) == [1, 2, 3, 2, 4, 4]

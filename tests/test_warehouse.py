@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from eventlens.operators.merging import overwrite, patch
+from eventlens.operators.merging import patch
 from eventlens.plans.housekeeping import compact, expire_ticks
 from eventlens.plans.parallel import together
-from eventlens.plans.upserts import insert_new, upsert, upsert_active
+from eventlens.plans.upserts import insert_new, upsert
 from eventlens.settings import DEFAULTS
 from eventlens.sources.counting import RowCount
 from eventlens.sources.scratch import materialize, scratch_path, short_lived_scratch
@@ -123,13 +123,14 @@ def test_compaction_leaves_a_folder_alone_that_outweighs_the_rest(warehouse, sta
 
 
 def test_quiet_keys_are_not_rewritten_by_later_batches(warehouse, stage):
-    prices = Table("prices", "symbol string, price int", ("symbol",))
-    for number, rows in enumerate([[("A", 1), ("B", 1)], [("A", 2)]]):
-        upsert_active(stage(prices, *rows), overwrite, MicroBatch("stream", number))
-    quiet = warehouse.current(prices).folders[-1]
-    upsert_active(stage(prices, ("A", 3), ("C", 3)), overwrite, MicroBatch("stream", 2))
-    assert quiet in warehouse.current(prices).folders
+    prices = Table("prices", "symbol string, price int", ("symbol",), revision="price")
+    batches = [stage(prices, *rows) for rows in ([("A", 1), ("B", 1)], [("A", 2)], [("A", 3), ("C", 3)])]
+    for files in batches:
+        warehouse.append(files)
+    assert batches[0].folders[0] in warehouse.current(prices).folders
     assert values(warehouse.read(prices), "symbol", "price") == [("A", 3), ("B", 1), ("C", 3)]
+    compact(warehouse, prices, max_folders=2)
+    assert values(warehouse.current(prices).rows, "symbol", "price") == [("A", 3), ("B", 1), ("C", 3)]
 
 
 def test_rows_are_counted_even_in_a_branch_that_never_runs(spark):
