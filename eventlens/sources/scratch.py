@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from eventlens.sources.storage import Storage, new_folder_writer
 
 _SETTING = "spark.checkpoint.dir"
 _application_folders: dict[str, str] = {}
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -29,7 +31,16 @@ def materialize(rows: DataFrame, *, reader: SparkSession | None = None, rows_per
     """
     path = scratch_path(rows.sparkSession)
     new_folder_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the space of results of `materialize` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if path := _materialized.pop(table, None):
+            Storage(table.sparkSession, path).remove(path)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from eventlens.plans.parallel import together
 from eventlens.plans.upserts import insert_new, upsert
 from eventlens.settings import DEFAULTS
 from eventlens.sources.counting import RowCount
-from eventlens.sources.scratch import materialize, scratch_path, short_lived_scratch
+from eventlens.sources.scratch import materialize, release, scratch_path, short_lived_scratch
 from eventlens.sources.tables import ACCEPTED_TICKS, Partitioning, Table
 from eventlens.sources.warehouse import ConcurrentChange, MicroBatch, Warehouse
 from tests.support import frame, utc, values
@@ -175,6 +175,13 @@ def test_short_lived_scratch_is_given_back_and_other_scratch_stays(spark):
     assert not passing.exists()
 
 
+def test_only_scratch_tables_can_be_released(spark, stage):
+    scratch, stored = materialize(spark.range(1)), stage(NOTES, [1]).rows
+    paths = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (scratch, stored)]
+    release(scratch, stored)
+    assert [path.exists() for path in paths] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
