@@ -1,4 +1,4 @@
-"""What the classifiers share: training samples, the logistic function and an optimiser."""
+"""What the classifiers share: training samples, the logistic function and optimisers."""
 
 from collections.abc import Callable
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.corpus import uniform
 
+_FAINT = 0.003
+
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The `size` rows with the lowest `draw`, a new column that depends only on the distinct `key`."""
@@ -30,3 +32,21 @@ def minimize(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, n_
         size = rate * (1 - step / n_steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         point -= size * mean / (np.sqrt(square) + 1e-9)
     return point
+
+
+def minimize_rows(
+    gradient: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], table: np.ndarray, n_steps: int, rate: float
+) -> None:
+    """RMSProp in place, for a large `table` of which `gradient` names a few distinct rows with their slopes.
+
+    A row's steps are scaled by its own recent slopes, so a rare term learns as fast as a common one, unless they are
+    `_FAINT`: full steps for every slight input would learn each example by heart.
+    """
+    squares, visits = np.zeros_like(table), np.zeros(len(table), np.float32)
+    for step in range(n_steps):
+        rows, slopes = gradient(table)
+        visits[rows] += 1
+        recent = squares.take(rows, axis=0)
+        recent += (slopes * slopes - recent) * np.maximum(0.01, 1 / visits[rows, None])
+        squares[rows] = recent
+        table[rows] = table.take(rows, axis=0) - rate * (1 - step / n_steps) * slopes / (np.sqrt(recent) + _FAINT)

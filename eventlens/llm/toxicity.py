@@ -1,15 +1,16 @@
 """Toxicity scores from a factorization machine (Rendle, 2010) over hashed terms.
 
-Each term has a weight and a short vector, and every two terms of a text add the dot product of their vectors. So an
-insult and the name of a group can be toxic together and harmless apart, which no sum of weights can express.
+Every term has a weight and a short vector in a table of fixed size, and every two terms of a passage add the dot
+product of their vectors. So an insult and the name of a group can be toxic together and harmless apart, which no sum
+of weights can express.
 
-Terms count by presence, so that abuse is not diluted by a long text around it. A term's input is its evidence, from
-0 to 1, of going with toxic texts, times the chance that a harmless text of this length would lack it: a very long
-text holds nearly every ordinary word. Other terms still enter as context, the fainter the longer the text is.
+A term's input is its evidence, from 0 to 1, of going with toxic texts, times the chance that a harmless passage of
+this length would lack it. All other terms enter as fainter context. A text is scored in overlapping windows, and its
+worst one counts, less what the worst of as many harmless windows would reach by chance.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,53 +18,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import for_each
-from eventlens.llm.corpus import valid_text_of
-from eventlens.llm.learning import bounded_sample, minimize, sigmoid
+from eventlens.llm.corpus import uniform, valid_text_of
+from eventlens.llm.learning import bounded_sample, minimize_rows, sigmoid
 from eventlens.llm.terms import WORD, Runs, distinct, to_buckets
 from eventlens.sources.scratch import materialize
 
-_HASH_BITS = 30
+WINDOW_WORDS, OVERLAP_WORDS = 512, 32
+
+# Terms are told apart by more bits than choose their row, so a term shares a row, but never evidence, with others.
+_HASH_BITS, _N_ROWS = 30, 1 << 18
 _TERMS = pa.struct({"buckets": pa.list_(pa.int32()), "n_words": pa.int64()})
 # Beginnings of words are terms too, so that a form never seen in training shares what its relatives taught.
 _STEM_LENGTHS = (4, 6)
 
-_BATCH_SIZE, _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 128, 4, 400, 0.05
+_BATCH_SIZE, _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 64, 2, 400, 0.2
 # More examples outweigh the first penalty but not the second: a text has so many pairs that even slight noise in
 # the vectors of ordinary words would add up to false alarms.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 0.001
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 0.0001
 # The share of terms hidden at each step, so that no verdict rests on all of a text's insults being known.
-_DROPOUT = 0.25
+_DROPOUT = 0.15
+# How many of the highest harmless windows describe their tail, and the share of long harmless texts that may fail.
+_TAIL_WINDOWS, _FALSE_ALARMS = 30, 0.01
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """A model's sorted hash buckets, with the evidence of each and how often per word it occurs by chance."""
+class Leanings:
+    """All sorted hash buckets that go with toxic texts: the evidence of each, and its rate per word by chance."""
 
     buckets: np.ndarray
     evidence: np.ndarray
     chance_rates: np.ndarray
 
-    def places(self, buckets: np.ndarray) -> np.ndarray:
-        """Where the known ones among distinct `buckets` stand."""
-        places = np.searchsorted(self.buckets, buckets)
-        return places[np.append(self.buckets, -1)[places] == buckets]
-
-    def inputs(self, places: np.ndarray, n_words: int) -> np.ndarray:
-        return np.maximum(self.evidence[places] * np.exp(-self.chance_rates[places] * n_words), max(1, n_words) ** -0.5)
+    def inputs(self, buckets: np.ndarray, n_words: int) -> np.ndarray:
+        """The input of each distinct bucket of a passage."""
+        inputs = np.full(len(buckets), max(1, n_words) ** -0.5, np.float32)
+        if len(self.buckets):
+            places = np.searchsorted(self.buckets[:-1], buckets)
+            leaning = np.flatnonzero(self.buckets[places] == buckets)
+            telling = self.evidence[places[leaning]] * np.exp(-self.chance_rates[places[leaning]] * n_words)
+            inputs[leaning] = np.maximum(inputs[leaning], telling)
+        return inputs
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: Vocabulary
+    """Each row of `table` is a weight and then a vector. Harmless texts of n windows seldom have a logit above
+    `chance_level` plus `chance_growth` times log n.
+    """
+
+    leanings: Leanings
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+    table: np.ndarray
+    chance_level: float = 0.0
+    chance_growth: float = 1.0
 
     def score(self, text: str) -> float:
-        buckets, n_words = _terms(text)
-        places = self.vocabulary.places(buckets)
-        inputs = self.vocabulary.inputs(places, n_words)
-        return float(sigmoid(_logits(inputs, self.bias, self.weights[places], self.factors[places])))
+        logits = self.window_logits(text)
+        by_chance = min(0.0, self.chance_level) + self.chance_growth * math.log(len(logits))
+        return float(sigmoid(max(logits) - max(0.0, by_chance)))
+
+    def window_logits(self, text: str) -> list[float]:
+        """The logit of each of the equally long windows that cover the whole text."""
+        terms = word_terms(text)
+        n_windows = max(1, math.ceil(len(terms) / WINDOW_WORDS))
+        logits = []
+        for window in range(n_windows):
+            start, end = (len(terms) * place // n_windows for place in (window, window + 1))
+            buckets, n_words = _bag(terms[start : end + OVERLAP_WORDS])
+            scaled = self.table.take(buckets % _N_ROWS, axis=0) * self.leanings.inputs(buckets, n_words)[:, None]
+            ones = np.ones(len(scaled), np.float32)
+            logits.append(self.bias + float(_logits(ones @ scaled, ones @ np.square(scaled))))
+        return logits
 
 
 def fit_toxicity(
@@ -73,122 +98,138 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 4096,
     rank: int = 8,
+    calibration_share: float = 0.2,
 ) -> ToxicityModel:
-    """Learn from the whole texts of the documents that `labels` marks toxic (1) or not (0).
+    """Learn from all terms of the whole texts of the documents that `labels` marks toxic (1) or not (0).
 
     Training takes a sample of at most `max_examples` labelled documents, half of that per class, which does not
-    depend on row order. Spark counts their terms and keeps `max_terms`: the most telling and the most frequent.
-    Only which of those each example has is collected. A `rank` of 0 gives a linear model.
+    depend on row order. Only their distinct hashed terms are collected. A `rank` of 0 gives a linear model. The
+    `calibration_share` of the harmless ones is kept out of training, to show how high unseen harmless windows score.
 
     Null ids and labels teach nothing, repeated rows count once, and of conflicting labels the toxic one holds.
-    Without examples of both classes there is nothing to tell apart, and the model calls every text harmless.
+    Without examples of both classes, as in an empty table, the model calls every text harmless.
     """
     known = labels.groupBy(F.col(id_col).alias("doc_id")).agg((F.max(label_col).cast("int") == 1).alias("toxic"))
     texts = docs.select(F.col(id_col).alias("doc_id"), valid_text_of(text_col).alias("text"))
     known = materialize(known.join(texts, "doc_id", "left_semi"))
     toxic, harmless = (bounded_sample(known.where(kind), "doc_id", max_examples // 2) for kind in ("toxic", "!toxic"))
-    examples = materialize(
-        texts.join(F.broadcast(toxic.unionByName(harmless)), "doc_id")
-        .select("draw", "toxic", for_each(F.col("text"), _terms, _TERMS).alias("terms"))
-        .groupBy("draw", "toxic")
-        .agg(F.max("terms").alias("terms"))
-        .select("draw", "toxic", "terms.*")
-    )
+    drawn = texts.join(F.broadcast(toxic.unionByName(harmless)), "doc_id")
+    sample = materialize(drawn.groupBy("draw", "toxic").agg(F.max("text").alias("text")))
+    is_set_aside = ~F.col("toxic") & (uniform(F.col("draw")) < calibration_share)
+    bags = for_each(F.col("text"), lambda text: _bag(word_terms(text)), _TERMS).alias("bag")
+    examples = materialize(sample.where(~is_set_aside).select("draw", "toxic", bags).select("draw", "toxic", "bag.*"))
     n_examples, n_toxic, n_words = examples.agg(F.count("*"), F.count_if("toxic"), F.sum("n_words")).first()
     if not 0 < n_toxic < n_examples:
-        return ToxicityModel(Vocabulary(*np.zeros((3, 0))), -math.inf, np.zeros(0), np.zeros((0, rank)))
+        return ToxicityModel(Leanings(*np.zeros((3, 0))), -math.inf, np.zeros((_N_ROWS, 1), np.float32))
 
-    vocabulary = _choose_vocabulary(examples, n_examples, n_toxic, n_words, max_terms)
-    places = for_each(F.col("buckets"), vocabulary.places, pa.list_(pa.int32()))
-    collected = examples.select("draw", "toxic", "n_words", places.alias("places")).toArrow()
-    return _train(vocabulary, collected.sort_by("draw"), rank)
+    leanings = _find_leanings(examples, n_examples, n_toxic, n_words)
+    return _calibrated(_train(leanings, examples.toArrow(), rank), sample.where(is_set_aside))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's `doc_id` and the `score` of its whole text, from 0 to 1, without a shuffle.
+    """Every row's `doc_id` and the `score` of its whole text, however long, from 0 to 1, without a shuffle.
 
-    Null and empty texts get the score of the bias alone. Repeated rows and null ids each get their row.
+    Null and empty texts get the score of the bias alone. Repeated rows and null ids each get their row, and an empty
+    table gives none.
     """
     return docs.select(F.col(id_col).alias("doc_id"), _score(model, text_col).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, without a shuffle."""
+    """The rows of `docs` whose `score_toxicity` is below `threshold`; one that equals it goes. Nothing is shuffled.
+
+    Null, empty, very long and repeated texts are each judged as there, and an empty table stays empty.
+    """
     return docs.where(_score(model, text_col) < threshold)
 
 
-def _score(model: ToxicityModel, text_col: str) -> Column:
-    return for_each(valid_text_of(text_col), model.score, pa.float64())
+def word_terms(text: str) -> np.ndarray:
+    """A row for each word: the hash buckets of the word and of its stems. A short word stands for its own stems."""
+    runs = Runs(text.casefold())
+    starts, ends = runs.starts[runs.kinds == WORD, None], runs.ends[runs.kinds == WORD, None]
+    cuts = np.minimum(ends, starts + (len(runs.points), *_STEM_LENGTHS))
+    # Stems are shifted, so that none is mistaken for the word that is spelt like it.
+    return to_buckets(runs.hashes(starts, cuts) + ((cuts < ends).astype(np.uint64) << 40), _HASH_BITS)
 
 
-def _terms(text: str) -> tuple[np.ndarray, int]:
-    """The distinct hash buckets of a text's words and stems, and its number of words."""
-    runs = Runs(text.casefold())
-    starts, ends = runs.starts[runs.kinds == WORD], runs.ends[runs.kinds == WORD]
-    hashes = [runs.hashes(starts, ends)]
-    for length in _STEM_LENGTHS:
-        longer = starts[ends - starts > length]
-        # Flipped, so that a stem is not mistaken for the word that is spelt like it.
-        hashes.append(~runs.hashes(longer, longer + length))
-    return distinct(to_buckets(np.concatenate(hashes), _HASH_BITS))[0], len(starts)
+def _bag(terms: np.ndarray) -> tuple[np.ndarray, int]:
+    return distinct(terms.ravel())[0], len(terms)
+
+
+def _score(model: ToxicityModel, text_col: str) -> Column:
+    return for_each(valid_text_of(text_col), model.score, pa.float64())
 
 
-def _logits(inputs: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The sum over all pairs of terms is half of (the square of the sum minus the sum of the squares)."""
-    pairs = np.square(inputs @ factors).sum(axis=-1) - np.square(inputs) @ np.square(factors).sum(axis=-1)
-    return bias + inputs @ weights + pairs / 2
+def _logits(sums: np.ndarray, sums_of_squares: np.ndarray) -> np.ndarray:
+    """The weights plus all pairs of vectors. The latter are half of (the square of the sum minus that of squares)."""
+    return sums[..., 0] + (np.square(sums) - sums_of_squares)[..., 1:].sum(axis=-1) / 2
 
 
-def _choose_vocabulary(examples: DataFrame, n_examples: int, n_toxic: int, n_words: int, size: int) -> Vocabulary:
+def _find_leanings(examples: DataFrame, n_examples: int, n_toxic: int, n_words: int) -> Leanings:
     def log_likelihood(hits: Column, trials: Column) -> Column:
         of_hits, of_misses, of_trials = (n * F.log(F.greatest(n, F.lit(1))) for n in (hits, trials - hits, trials))
         return of_hits + of_misses - of_trials
 
     texts, toxic = F.col("texts"), F.col("toxic_texts")
+    terms = examples.select("toxic", F.explode("buckets").alias("bucket"))
+    counts = terms.groupBy("bucket").agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic_texts"))
+    counts = materialize(counts.where(texts > 1))
     gain = log_likelihood(toxic, texts) + log_likelihood(n_toxic - toxic, n_examples - texts)
     gain -= log_likelihood(F.lit(n_toxic), F.lit(n_examples))
-    counts = materialize(
-        examples.select("toxic", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic_texts"))
-        .where(texts > 1)
-        .withColumn("gain", F.when(toxic * n_examples > texts * n_toxic, gain).otherwise(0.0))
-    )
-    telling, frequent = (counts.orderBy(F.desc(merit), "bucket").limit(size // 2) for merit in ("gain", "texts"))
-    chosen = telling.unionByName(frequent).distinct().toArrow().sort_by("bucket")
-    n_with, n_toxic_with = chosen["texts"].to_numpy(), chosen["toxic_texts"].to_numpy()
     # The best of n unrelated terms gains about log n by chance, so that much is certain. Among many examples even a
     # slight leaning is certain, so it counts only as far as it lifts the share of toxic texts towards all of them.
-    certainty = np.minimum(1, chosen["gain"].to_numpy() / math.log(2 + counts.count())) ** 2
-    lift = (n_toxic_with / n_with * n_examples - n_toxic) / (n_examples - n_toxic)
-    evidence = certainty * np.maximum(0, lift)
-    return Vocabulary(chosen["bucket"].to_numpy(), evidence, (n_with - evidence * n_toxic_with) / max(1, n_words))
-
-
-def _train(vocabulary: Vocabulary, examples: pa.Table, rank: int) -> ToxicityModel:
-    """Minimise the penalised logistic loss."""
-    places, n_words, toxic = (examples[name].to_numpy() for name in ("places", "n_words", "toxic"))
-    random, n_terms = np.random.default_rng(0), len(vocabulary.buckets)
+    certainty = F.least(F.lit(1), gain / math.log(2 + counts.count())) ** 2
+    evidence = certainty * (toxic / texts * n_examples - n_toxic) / (n_examples - n_toxic)
+    weighed = counts.select("bucket", evidence.alias("evidence"), (texts - evidence * toxic) / max(1, n_words))
+    # Less than that is no more than every term gets as context.
+    leaning = weighed.where(F.col("evidence") > (WINDOW_WORDS + OVERLAP_WORDS) ** -0.5)
+    return Leanings(*(column.to_numpy() for column in leaning.toArrow().sort_by("bucket").columns))
+
+
+def _train(leanings: Leanings, examples: pa.Table, rank: int) -> ToxicityModel:
+    """Minimise the penalised logistic loss. The bias is the weight of one more row, which every example has."""
+    order = np.argsort(examples["draw"].to_numpy())
+    buckets, n_words, toxic = (examples[name].to_numpy()[order] for name in ("buckets", "n_words", "toxic"))
     # The rarer class counts for more: halfway, on a log scale, to an even balance.
-    importance = np.where(toxic, math.sqrt((~toxic).sum() / toxic.sum()), 1).astype(np.float32)
-
-    def unpack(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        return float(point[0]), point[1 : 1 + n_terms], point[1 + n_terms :].reshape(n_terms, rank)
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        bias, weights, factors = unpack(point)
-        batch, inputs = random.integers(len(examples), size=_BATCH_SIZE), np.zeros((_BATCH_SIZE, n_terms), np.float32)
-        for row, example in zip(inputs, batch, strict=True):
-            row[places[example]] = vocabulary.inputs(places[example], n_words[example])
-        inputs *= random.random(n_terms) >= _DROPOUT
-        errors = (sigmoid(_logits(inputs, bias, weights, factors)) - toxic[batch]) * importance[batch] / _BATCH_SIZE
-        for_weights = errors @ inputs + _WEIGHT_PENALTY / len(examples) * weights
-        for_factors = inputs.T @ (errors[:, None] * (inputs @ factors))
-        for_factors += (_FACTOR_PENALTY - errors @ np.square(inputs))[:, None] * factors
-        return np.concatenate([errors.sum(keepdims=True), for_weights, for_factors.ravel()])
-
-    start = np.concatenate([np.zeros(1 + n_terms), random.normal(0, 0.05, n_terms * rank)]).astype(np.float32)
-    n_steps = max(_MIN_STEPS, _EPOCHS * len(examples) // _BATCH_SIZE)
-    return ToxicityModel(vocabulary, *unpack(minimize(gradient, start, n_steps, _LEARNING_RATE)))
+    importance = np.where(toxic, math.sqrt((~toxic).sum() / toxic.sum()), 1)
+    random, penalties = np.random.default_rng(0), np.float32([_WEIGHT_PENALTY / len(order), *[_FACTOR_PENALTY] * rank])
+
+    def gradient(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        batch = random.choice(len(order), _BATCH_SIZE, p=importance / importance.sum())
+        rows, slopes = [], []
+        for example in batch:
+            own = buckets[example][random.random(len(buckets[example])) >= _DROPOUT]
+            inputs, own = leanings.inputs(own, n_words[example]), own % _N_ROWS
+            slope, error = _slopes(table.take(own, axis=0), inputs, table[_N_ROWS, 0], toxic[example])
+            rows += [own, [_N_ROWS]]
+            slopes += [slope, np.eye(1, 1 + rank) * error]
+        touched, places = np.unique(np.concatenate(rows), return_inverse=True)
+        sums = np.column_stack([np.bincount(places, column) for column in np.concatenate(slopes).T])
+        return touched, sums.astype(np.float32) / _BATCH_SIZE + penalties * table.take(touched, axis=0)
+
+    table = random.standard_normal((_N_ROWS + 1, 1 + rank), np.float32) * np.float32([0, *[0.05] * rank])
+    minimize_rows(gradient, table, max(_MIN_STEPS, _EPOCHS * len(order) // _BATCH_SIZE), _LEARNING_RATE)
+    return ToxicityModel(leanings, float(table[_N_ROWS, 0]), table[:_N_ROWS])
+
+
+def _slopes(rows: np.ndarray, inputs: np.ndarray, bias: float, toxic: bool) -> tuple[np.ndarray, float]:
+    """The slope of one example's loss by each of its rows, and by the bias."""
+    scaled, sums = rows * inputs[:, None], inputs @ rows
+    error = sigmoid(bias + _logits(sums, np.square(inputs) @ np.square(rows))) - toxic
+    # A vector meets the sum of all the others.
+    partners = sums - scaled
+    partners[:, 0] = 1
+    return partners * (error * inputs)[:, None], error
+
+
+def _calibrated(model: ToxicityModel, harmless: DataFrame) -> ToxicityModel:
+    """Fit an exponential tail to the highest logits of unseen harmless windows. Too few leave the cautious default."""
+    per_text = for_each(F.col("text"), model.window_logits, pa.list_(pa.float64()))
+    logits = np.sort(harmless.select(F.explode(per_text)).toArrow()[0].to_numpy())
+    if len(logits) <= _TAIL_WINDOWS:
+        return model
+    start = logits[-_TAIL_WINDOWS - 1]
+    growth = logits[-_TAIL_WINDOWS:].mean() - start
+    level = start + growth * math.log(_TAIL_WINDOWS / len(logits) / _FALSE_ALARMS)
+    return replace(model, chance_level=float(level), chance_growth=float(growth))

@@ -1,14 +1,21 @@
 """The insults, groups and junk in here are made up for the test."""
 
+import math
+import random
+import shutil
+import zlib
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventlens.llm import queries
+from eventlens.llm import queries, weak_labels
 from eventlens.llm.corpus import SCHEMAS
 from eventlens.llm.quality_classifier import fit_quality, score_quality
 from eventlens.llm.terms import SYMBOL, WORD, Runs
-from eventlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from eventlens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity, word_terms
 from eventlens.llm.weak_labels import fit_label_model
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import by_key, frame, values
@@ -19,6 +26,16 @@ def truth(data_root) -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(data_root / "sf0.1/labels.parquet").to_pylist()}
 
 
+@pytest.fixture(scope="module")
+def texts(data_root) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] for row in pq.read_table(data_root / "sf0.1/documents.parquet").to_pylist()}
+
+
+@pytest.fixture(scope="module")
+def sample_model(spark, data_root) -> ToxicityModel:
+    return queries.toxicity_model(spark, str(data_root / "sf0.1"))
+
+
 def toxic_labels(spark, toxic: dict[int | None, bool | None]):
     rows = [{"doc_id": doc_id, "toxic": None if label is None else int(label)} for doc_id, label in toxic.items()]
     return frame(spark, SCHEMAS["labels"], rows)
@@ -57,8 +74,8 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found_among_odd_rows(spark):
 def test_a_slight_leaning_is_slight_evidence_however_many_examples_show_it(spark):
     toxic = {n: n % 2 == 0 for n in range(6_000)}
     rows = [(n, "rather " * (n % 20 < 9 + 2 * label) + "snerk" * label) for n, label in toxic.items()]
-    model = fit_toxicity(documents(spark, rows), toxic_labels(spark, toxic))
-    assert sorted(set(model.vocabulary.evidence)) == pytest.approx([0.2, 1])
+    model = fit_toxicity(documents(spark, rows), toxic_labels(spark, toxic), calibration_share=0)
+    assert sorted(set(model.leanings.evidence)) == pytest.approx([0.2, 1])
 
 
 def test_without_both_classes_nothing_is_toxic(spark):
@@ -77,6 +94,72 @@ def test_toxicity_on_held_out_documents(spark, data_root, truth):
     assert false_alarms < 0.01
 
 
+def test_a_score_is_the_explicit_sum_over_all_terms_and_pairs(sample_model, texts, truth):
+    short = [n for n in truth if len(texts[n]) < 300]
+    for n in [*short[:5], *[n for n in short if truth[n]["toxic"]][:5]]:
+        buckets = np.unique(terms := word_terms(texts[n]))
+        rows = sample_model.table[buckets % len(sample_model.table)].astype(float)
+        each = list(zip(sample_model.leanings.inputs(buckets, len(terms)), rows, strict=True))
+        logit = sample_model.bias + sum(x * row[0] for x, row in each)
+        logit += sum(x * y * (one[1:] @ other[1:]) for (x, one), (y, other) in combinations(each, 2))
+        assert sample_model.score(texts[n]) == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-5)
+
+
+def test_a_clean_book_passes_and_one_with_a_toxic_passage_does_not(sample_model, texts, truth):
+    generator, clean = random.Random(1), [texts[n] for n in truth if not truth[n]["toxic"]]
+    passages = [texts[n] for n in truth if truth[n]["toxic"] and len(texts[n]) > 2_000]
+    for passage in passages[:5]:
+        chapters = generator.sample(clean, 900)
+        assert len(" ".join(chapters).split()) > 300_000
+        assert sample_model.score("\n".join(chapters)) < 0.5
+        assert sample_model.score("\n".join([*chapters[:400], passage, *chapters[400:]])) > 0.5
+
+
+def test_an_insult_with_a_rare_group_name_is_learnt_in_texts_of_usual_length(spark, texts, truth):
+    generator = random.Random(2)
+    groups, things = ([f"{first}{vowel}qians" for first in "zxkv" for vowel in vowels] for vowels in ("uoi", "aey"))
+    phrases = [(adjective, noun) for adjective in ("rotten", "tasty") for noun in groups + things]
+    usual = [texts[n] for n in truth if not truth[n]["toxic"] and 600 < len(texts[n]) < 5_000]
+    planted = [(text, *generator.choice(phrases)) for text in usual]
+    cases = [(f"{text} {word} {noun}", word == "rotten" and noun in groups) for text, word, noun in planted]
+    seen, unseen = dict(enumerate(cases[:-400])), cases[-400:]
+    labels = toxic_labels(spark, {n: toxic for n, (_, toxic) in seen.items()})
+    model = fit_toxicity(documents(spark, [(n, text) for n, (text, _) in seen.items()]), labels)
+    assert np.mean([(model.score(text) >= 0.5) == toxic for text, toxic in unseen]) > 0.95
+
+
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
+    labels = pq.read_table(data_root / "sf0.01/labels.parquet").to_pylist()
+    flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0)} for row in labels]
+    pq.write_table(pa.Table.from_pylist(flipped[::-1]), tmp_path / "labels.parquet")
+    shutil.copyfile(data_root / "sf0.01/documents.parquet", tmp_path / "documents.parquet")
+    before, after = (queries.toxicity_scores(spark, str(folder)) for folder in (data_root / "sf0.01", tmp_path))
+    assert by_key(before, "doc_id", "score") == by_key(after, "doc_id", "score")
+
+
+def test_the_label_model_agrees_with_expectation_maximisation_row_by_row(spark):
+    def smoothed(weights: list[float], right: list[bool], spoke: list[bool]) -> float:
+        hits, trials = (sum(weight for weight, counts in zip(weights, which) if counts) for which in (right, spoke))
+        return (hits + weak_labels._PRIOR_RIGHT) / (trials + weak_labels._PRIOR_VOTES)
+
+    def accuracies(weights: list[float], truth: int) -> list[float]:
+        return [smoothed(weights, [vote == truth for vote in votes], votes) for votes in zip(*rows)]
+
+    def likelihood(row: list[int], right: list[float], truth: int) -> float:
+        return math.prod(chance if vote == truth else 1 - chance for vote, chance in zip(row, right) if vote)
+
+    generator = random.Random(9)
+    rows = [generator.choices([kind, -kind, 0], [7, 1, 2], k=4) for kind in [1] * 200 + [-1] * 100]
+    good = [float(row.count(-1) < 2) for row in rows]
+    for _ in range(200):
+        share = (sum(good) + weak_labels._PRIOR_RIGHT) / (len(rows) + weak_labels._PRIOR_VOTES)
+        on_good, on_bad = accuracies(good, 1), accuracies([1 - chance for chance in good], -1)
+        joint = [(share * likelihood(row, on_good, 1), (1 - share) * likelihood(row, on_bad, -1)) for row in rows]
+        good = [if_good / (if_good + if_bad) for if_good, if_bad in joint]
+    model = fit_label_model(frame(spark, "votes array<int>", zip(rows)), 4)
+    assert [model.share_good, *model.right_on_good, *model.right_on_bad] == pytest.approx([share, *on_good, *on_bad])
+
+
 def test_the_label_model_finds_accuracies_without_seeing_a_label(spark):
     generator, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6, 0.5])
     classes = np.where(generator.random((30_000, 1)) < 0.75, 1, -1)
