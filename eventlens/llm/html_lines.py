@@ -10,10 +10,14 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by what they do to the text in them.
-CONTAINERS = frozenset("article aside body center dialog div fieldset footer form header main menu nav section".split())
-_BLOCKS = CONTAINERS | frozenset(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li ol p pre "
-    "summary table td th tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINERS = frozenset(
+    "article aside body center dialog div fieldset footer form header main menu nav section".split()
+)
+_BLOCKS = _CONTAINERS.union(
+    HEADINGS,
+    "address blockquote caption dd details dl dt figcaption figure hgroup hr legend li ol p pre summary".split(),
+    "table td th tr ul".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -38,6 +42,13 @@ _FURNITURE_NAMES = frozenset(
     "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply search share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that leave a name one of furniture, as in "site-footer" or "related-posts". Any other casts doubt on it.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container form icons inner item left links list main page "
+    "post posts primary right secondary section signup site slot stories text thread top unit user wrapper".split()
+)
+# What text is worth in an element whose name declares it furniture, and in one whose name only hints at that.
+DECLARED_WEIGHT, _HINTED_WEIGHT = 0.002, 0.3
 _TELLING_ATTRIBUTES = frozenset({"class", "hidden", "id", "role", "style"})
 # Class names such as "tag-social" or "has-sidebar" say what an element is about or holds, not what it is, and a
 # "post-header" holds the headline.
@@ -47,7 +58,6 @@ _COMMENTS_HEADING = re.compile(
     r"\d+ (?:comments?|repl(?:y|ies)|responses?)|(?:reader |user )?comments(?: \(\d+\))?|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
-_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _START_OF_MARKUP = re.compile("<[A-Za-z/!?]")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -57,17 +67,21 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     tag: str
     parent: "Element | None" = None
-    name: str = ""
+    # Equal for elements that are reached through the same tags and classes.
+    build: int = 0
     # The nearest block and the nearest <article> or <main>, each of which may be this element.
     block: "Element | None" = None
     story: "Element | None" = None
+    # The element with whose other lines this one's stand or fall.
+    holder: "Element | None" = None
     unseen: bool = False
-    furniture: bool = False
+    weight: float = 1.0
     first_line: int = 0
     # Totals over everything inside.
     n_lines: int = 0
     n_chars: int = 0
     has_headline: bool = False
+    opens_with_heading: bool = False
 
 
 class Line(NamedTuple):
@@ -76,6 +90,12 @@ class Line(NamedTuple):
     # The tags since the line before.
     n_tags: int
     block: Element
+    # Whether all its text lies in inline furniture or in links within the page.
+    is_aside: bool
+
+    @property
+    def weight(self) -> float:
+        return 0.0 if self.is_aside else self.block.weight
 
 
 def parse_lines(html: str) -> list[Line]:
@@ -94,6 +114,7 @@ class _LineParser(HTMLParser):
         self._current.block = self._current
         self._elements, self._open_tags = [self._current], Counter()
         self._parts, self._n_link_chars, self._n_tags, self._after_break = [], 0, 0, False
+        self._has_own_words = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
@@ -116,7 +137,9 @@ class _LineParser(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._current.unseen and not (self._current.furniture and self._current is not self._current.block):
+        if not self._current.unseen:
+            is_aside = self._current is not self._current.block and self._current.weight <= DECLARED_WEIGHT
+            self._has_own_words |= not (is_aside or data.isspace())
             self._parts.append(data)
             self._n_link_chars += len(" ".join(data.split())) if self._open_tags["a"] else 0
             self._after_break &= data.isspace()
@@ -137,32 +160,35 @@ class _LineParser(HTMLParser):
             element.parent.n_lines += element.n_lines
             element.parent.n_chars += element.n_chars
             element.parent.has_headline |= element.has_headline
+        titles = (place for place, line in enumerate(self.lines) if line.block.story or line.block.tag in ("h1", "h2"))
+        first_title, page.holder = next(titles, -1), page
         for element in inner:
-            # A form or a "sidebar-layout" around the headline and most of the text is the page itself.
-            wraps_page = element.has_headline and element.n_lines > 1 and element.n_chars > page.n_chars / 2
-            declared = element.furniture and (element.tag == "header" or not wraps_page)
-            element.furniture = declared or element.parent.furniture
+            _settle(element, page, first_title)
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._current
         element = Element(tag, parent, block=parent.block, story=parent.story, unseen=parent.unseen or tag in _UNSEEN)
-        marks = {tag} if tag in _FURNITURE_TAGS else set()
+        # Within an article, a header holds its headline, and another article is a reader's comment.
+        in_article = bool(parent.story) and parent.story.tag == "article"
         if not _TELLING_ATTRIBUTES.isdisjoint(attributes):
-            element.name = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
             element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            name_parts = _NAME_PART.findall(_QUALIFIER.sub("", element.name))
-            marks |= _FURNITURE_NAMES.intersection(map(str.lower, name_parts))
+            names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+            element.weight = _weight_of_names(names, in_article)
         if tag in _BLOCKS:
             element.block, element.has_headline = element, tag in ("h1", "main")
+            element.build = hash((parent.block.build, tag, attributes.get("class")))
             if tag in ("article", "main") or attributes.get("role") == "main":
                 element.story = element
-            if parent.story and parent.story.tag == "article":
-                # Within an article, a header holds its headline, and another article is a reader's comment.
-                marks = marks - {"header"} | {tag} & {"article"}
-        elif self._open_tags["pre"] or self._open_tags["code"]:
-            # Here a class such as "comment" only colours the syntax.
-            marks = set()
-        element.furniture, element.first_line = bool(marks), len(self.lines)
+            if tag in _FURNITURE_TAGS ^ ({"header", "article"} if in_article else set()):
+                element.weight = 0.0
+        elif self._open_tags["pre"] or self._open_tags["code"] or parent.block.tag in HEADINGS:
+            # Here a class such as "comment" only colours the syntax, and a link may lead to its own heading.
+            element.weight = 1.0
+        elif (attributes.get("href") or "").startswith("#"):
+            element.weight = 0.0
+        elif parent is not parent.block:
+            element.weight = min(element.weight, parent.weight)
+        element.first_line = len(self.lines)
         self._elements.append(element)
         self._open_tags[tag] += 1
         self._current = element
@@ -180,8 +206,36 @@ class _LineParser(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             block = self._current.block
             block.n_lines, block.n_chars = block.n_lines + 1, block.n_chars + len(text)
-            self.lines.append(Line(text, self._n_link_chars, self._n_tags, block))
+            self.lines.append(Line(text, self._n_link_chars, self._n_tags, block, not self._has_own_words))
             self._n_tags = 0
-            if block.tag in _SUBHEADINGS and block.parent.parent and block.parent.first_line == len(self.lines) - 1:
-                block.parent.furniture |= block.parent is not block.story and bool(_COMMENTS_HEADING.fullmatch(text))
-        self._parts, self._n_link_chars, self._after_break = [], 0, False
+            if block.tag in HEADINGS and block.parent.parent and block.parent.first_line == len(self.lines) - 1:
+                block.parent.opens_with_heading = True
+                if block.parent is not block.story and _COMMENTS_HEADING.fullmatch(text):
+                    block.parent.weight = 0.0
+        self._parts, self._n_link_chars, self._after_break, self._has_own_words = [], 0, False, False
+
+
+def _weight_of_names(names: str, in_article: bool) -> float:
+    weight = 1.0
+    for name in _QUALIFIER.sub("", names).split():
+        words = {part.lower() for part in _NAME_PART.findall(name)} - ({"header"} if in_article else set())
+        if not words.isdisjoint(_FURNITURE_NAMES):
+            weight = min(weight, _HINTED_WEIGHT if words - _FURNITURE_NAMES - _LAYOUT_WORDS else DECLARED_WEIGHT)
+    return weight
+
+
+def _settle(element: Element, page: Element, first_title: int) -> None:
+    """Give an element its final weight and its holder, once its size is known and its parent is settled."""
+    parent = element.parent
+    # A form or a "sidebar-layout" around the title and most of the text is the page itself.
+    has_title = element.has_headline or 0 <= first_title - element.first_line < element.n_lines
+    is_most_of_page = element.n_lines > 1 and element.n_chars > page.n_chars / 2
+    may_wrap = element.tag == "form" or element.weight > 0
+    # Sections and headings are often named after their topic, as in "related-work".
+    has_topic = element.opens_with_heading or element.tag in ("article", "main", "section", *HEADINGS)
+    if may_wrap and has_title and is_most_of_page or has_topic and element.weight == _HINTED_WEIGHT:
+        element.weight = 1.0
+    holds_paragraphs = element.n_lines > 1 and (element.tag in _CONTAINERS or element.tag == "td")
+    stands_apart = element.weight < 1 or element is element.story or holds_paragraphs and not element.story
+    element.holder = element if stands_apart else parent.holder
+    element.weight = min(element.weight, parent.weight)

@@ -1,12 +1,11 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger, Hsu and Han, 2010).
 
-Prose has many characters per tag, and page furniture has few. The ratio of each line is smoothed with a Gaussian
-kernel, so that a short line borrows from its neighbours, and clustered into content and the rest. Smoothing blurs
-the edges of a region, so these are then moved to the edges of the element that holds it.
+Prose has many characters per tag, and page furniture has few. What the markup says about a line weighs its ratio down.
+The ratios are smoothed with a Gaussian kernel, so that a lone sentence among menus sinks, and clustered into content
+and the rest. Smoothing blurs the edges of a region, so these are then moved to the edges of the element that holds it.
 """
 
-from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,35 +13,42 @@ from pyspark.sql import DataFrame
 
 from eventlens.llm.batches import for_each
 from eventlens.llm.corpus import valid_text_of
-from eventlens.llm.html_lines import CONTAINERS, Element, Line, parse_lines
+from eventlens.llm.html_lines import DECLARED_WEIGHT, HEADINGS, Line, parse_lines
 
 _SIGMA_LINES = 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA_LINES) ** 2)
-# What text is worth outside <article> and <main>, on a page that has text inside them.
-_OUTSIDE_STORY_WEIGHT = 0.1
-# The share of the main region's text that makes a region beside it part of the same article.
-_MIN_SIBLING_SHARE = 0.25
+# So many characters per tag are plainly prose. More must not make the other paragraphs look like furniture.
+_PROSE_RATIO = 120
+# What text is worth outside <article> and <main>, on a page that has a heading or most of its prose inside them.
+_OUTSIDE_STORY_WEIGHT = 0.02
+# So many lines without prose in a row are a menu.
+_MENU_LINES = 3
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
     """Every row's `keep` columns and the `text` of its article: blocks in page order, with a blank line between.
 
     The whole page is parsed, however long or broken, without a shuffle. Null and empty pages, and pages with nothing
-    but furniture, give an empty text. A tag or comment that never ends hides what follows, as in a browser. Of
-    equally good regions the first counts. Repeated rows each get their row, and an empty table gives none.
+    but furniture, give an empty text. A tag or comment that never ends hides what follows, as in a browser. Where
+    menus part equally long and unlike texts without a headline, the first is the article. Repeated rows each get their
+    row, and an empty table gives none.
     """
     return pages.select(*keep, for_each(valid_text_of(html_col), main_text, pa.string()).alias("text"))
 
 
 def main_text(html: str) -> str:
     lines = parse_lines(html)
-    characters = _prose_characters(lines)
-    if not characters.any():
+    characters = np.array([0 if _is_link_line(line) else len(line.text) - line.n_link_chars for line in lines])
+    weights = np.array([line.weight for line in lines])
+    if not characters[weights > DECLARED_WEIGHT].any():
         return ""
-    smoothed = smooth(characters / np.maximum(1, [line.n_tags for line in lines]))
-    levels = np.log1p(smoothed)
-    in_region = (levels >= two_means_threshold(levels)) & (characters > 0)
-    return "\n\n".join(line.text for line in _fit_to_elements(lines, characters, in_region))
+    weights *= _story_weights(lines, characters * weights)
+    ratios = weights * np.minimum(_PROSE_RATIO, characters / np.maximum(1, [line.n_tags for line in lines]))
+    levels = np.sqrt(smooth(ratios))
+    # A line that is only lifted by its neighbours lies in the blurred edge of a region.
+    in_region = np.minimum(levels, np.sqrt(ratios)) >= two_means_threshold(levels)
+    content = _of_the_article(lines, characters * weights, in_region & (ratios > 0))
+    return "\n\n".join(line.text for line in _fit_to_elements(lines, weights, content))
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
@@ -59,59 +65,54 @@ def two_means_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _prose_characters(lines: list[Line]) -> np.ndarray:
-    """The text of each line that counts for its ratio: none of links, and none of what the page calls furniture."""
-    characters = np.array([0.0 if line.block.furniture else len(line.text) - line.n_link_chars for line in lines])
-    characters[[_is_link_line(line) for line in lines]] = 0
-    in_story = np.array([line.block.story is not None for line in lines], bool)
-    return np.where(in_story, 1, _OUTSIDE_STORY_WEIGHT) * characters if characters[in_story].any() else characters
+def _story_weights(lines: list[Line], prose: np.ndarray) -> np.ndarray:
+    in_story = np.array([line.block.story is not None and line.weight > DECLARED_WEIGHT for line in lines])
+    has_title = any(line.block.tag in ("h1", "h2") for line, inside in zip(lines, in_story, strict=True) if inside)
+    is_trusted = prose[in_story].sum() > (0 if has_title else prose.sum() / 2)
+    return np.where(in_story, 1, _OUTSIDE_STORY_WEIGHT if is_trusted else 1)
 
 
-def _fit_to_elements(lines: list[Line], characters: np.ndarray, in_region: np.ndarray) -> list[Line]:
-    """The lines of the element that holds most of the regions' text, and of its siblings that hold a fair share.
+def _of_the_article(lines: list[Line], prose: np.ndarray, in_region: np.ndarray) -> list[int]:
+    """The lines of all regions, however small, but for those beyond a menu that are built unlike the article.
 
-    If the headline stands in the element around these, the paragraphs there, such as a lead, belong to them too.
+    Such are unmarked comments. Of the stretches between menus, the article has the headline or else the most prose.
     """
-    holders = [_holder(line.block) for line in lines]
-    kinds = [(holder.parent, holder.name or holder.tag == "section" or holder) for holder in holders]
-    shares: Counter[tuple[Element | None, Hashable]] = Counter()
-    for place in np.flatnonzero(in_region):
-        shares[kinds[place]] += characters[place]
-    main, most = shares.most_common(1)[0]
-    chosen = {main}
-    around = None
-    if holders[kinds.index(main)].tag not in ("article", "main"):
-        chosen |= {kind for kind, share in shares.items() if kind[0] is main[0] and share >= _MIN_SIBLING_SHARE * most}
-        if any(line.block.tag == "h1" and line.block.parent is main[0] for line in lines) and main[0].parent:
-            around = main[0]
-
-    def belongs(place: int, line: Line) -> bool:
-        if kinds[place] in chosen:
-            return characters[place] > 0 or _is_linked_prose(line)
-        return characters[place] > 0 and line.block.tag == "p" and line.block.parent is around
-
-    inside = [place for place, line in enumerate(lines) if belongs(place, line)]
-    headlines = [line for line in lines[max(0, inside[0] - 3) : inside[0]] if line.block.tag == "h1"]
-    body = [line for line in lines[inside[0] : inside[-1] + 1] if line.block.tag[0] in "hp" or not _is_link_line(line)]
-    return [line for line in headlines[-1:] + body if not line.block.furniture]
-
-
-def _holder(block: Element) -> Element:
-    """The article or container in which a block is one of the paragraphs."""
-    if block.story and block.story.tag == "article":
-        return block.story
-    if block.n_lines == 1 and not block.name and block.tag == "div" and block.parent.parent:
-        block = block.parent
-    while block.tag not in CONTAINERS and not (block.tag == "td" and block.n_lines > 1):
-        block = block.parent
-    return block
-
-
-def _is_linked_prose(line: Line) -> bool:
-    """A heading that opens its element, or a paragraph with words of its own, however much of either is a link."""
+    places = np.flatnonzero(in_region)
+    menu_ends = np.convolve(prose == 0, np.ones(_MENU_LINES))[: len(lines)] == _MENU_LINES
+    stretches = np.cumsum(menu_ends)
+    sizes = np.bincount(stretches[places], prose[places], stretches[-1] + 1)
+    titled = (stretch for line, stretch in zip(lines, stretches, strict=True) if line.block.tag == "h1" and line.weight)
+    main = next((stretch for stretch in titled if sizes[stretch]), sizes.argmax())
+    builds = {lines[place].block.holder.build for place in places if stretches[place] == main}
+    return [place for place in places if lines[place].block.story or lines[place].block.holder.build in builds]
+
+
+def _fit_to_elements(lines: list[Line], weights: np.ndarray, content: list[int]) -> list[Line]:
+    """All lines of the elements that hold content, the unmarked lines between them, and the headline before them."""
+    holders, least_weight = {lines[place].block.holder for place in content}, weights[content].max()
+    held = [place for place, line in enumerate(lines) if line.block.holder in holders and _may_be_an_edge(line)]
+    headlines = [line for line in lines[max(0, held[0] - 3) : held[0]] if line.block.tag == "h1" and line.weight == 1]
+    body = [
+        line
+        for line, weight in zip(lines[held[0] : held[-1] + 1], weights[held[0] :], strict=False)
+        if (weight >= least_weight or weight and line.block.holder in holders) and not _is_menu_item(line)
+    ]
+    return body if body[0].block.tag == "h1" else headlines[-1:] + body
+
+
+def _may_be_an_edge(line: Line) -> bool:
+    """A link can begin or end the text only as a title, within a sentence, or as part of an <article>."""
+    if not _is_link_line(line):
+        return line.weight > 0
     block = line.block
-    is_title = block.tag in ("h1", "h2") and block.first_line == block.parent.first_line
-    return not block.furniture and (is_title or block.tag == "p" and line.n_link_chars < 0.9 * len(line.text))
+    is_title = block.tag in HEADINGS and block.first_line == block.parent.first_line
+    is_sentence = block.tag == "p" and line.n_link_chars < 0.9 * len(line.text)
+    return line.weight > 0 and (is_title or is_sentence or block.holder.tag == "article")
+
+
+def _is_menu_item(line: Line) -> bool:
+    block = line.block
+    return _is_link_line(line) and not block.story and block.tag not in (*HEADINGS, "p", "pre", "td", "th")
 
 
 def _is_link_line(line: Line) -> bool:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from eventlens.llm import html_text
 from eventlens.llm.html_text import extract_main_text, main_text, smooth, two_means_threshold
 from eventlens.llm.queries import page_texts
 from tests.llm.support import LONG_TEXT, in_any_order, prose
@@ -18,6 +19,9 @@ ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCK
 PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 COMMENT = prose(99, 70)
+UNDER_H2 = ARTICLE.replace("h1>", "h2>")
+TOPICS = ["related-work", "binary-search", "social-impact", "market-share"]
+SLOGAN = "All that the town talks about, brought to you every morning by the same three people since 1921."
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}<footer>Tags</footer>"
@@ -39,6 +43,14 @@ LAYOUTS = {
     f'<div class="body">{"".join(PARAGRAPHS[1:-1])}</div>{PARAGRAPHS[-1]}</div><p>All rights reserved.',
     "linked title": f'<article><h2><a href="/">{BLOCKS[0]}</a></h2>{"".join(PARAGRAPHS)}<p><a href="#">Top</a>',
     "title in a header of its own": f'<div class="post-header"><h1>{BLOCKS[0]}</h1></div><div>{"".join(PARAGRAPHS)}',
+    "sections named after their topics": f"<article><h1>{BLOCKS[0]}</h1>{PARAGRAPHS[0]}"
+    + "".join(f'<section id="{name}">{paragraph}</section>' for name, paragraph in zip(TOPICS, PARAGRAPHS[1:])),
+    "open for comments": f'{LINKS}<article class="post comments-open">{UNDER_H2}</article>',
+    "in a wrapper for two columns": f'<div class="content-sidebar-wrap"><article>{UNDER_H2}</article><aside>{COMMENT}',
+    "in a form, without a headline": f"<form>{LINKS}<div>{UNDER_H2}</div><footer>Imprint</footer></form>",
+    "unequal sections": "<main>" + "".join(f'<div id="s{n}"><p>{block}</div>' for n, block in enumerate(BLOCKS)),
+    "grid": "<main>" + "".join(f'<div class="row"><div class="col"><p>{block}</div></div>' for block in BLOCKS),
+    "an inline advert": f'<article>{ARTICLE}<p><span class="ad"><b>Soap!</b></span></article>',
     "cut off within a tag": f'<div>{ARTICLE}<a href="/next',
     "interrupted": "<div>"
     + ARTICLE.replace("</p><p>", f'</p><div class="ad">Soap!</div>{LINKS}<script>"</p>"</script><p hidden>x<p>', 1),
@@ -50,6 +62,34 @@ def test_the_article_comes_out_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(("step", "disabled"), [("smooth", lambda same: same), ("two_means_threshold", lambda _: 0)])
+def test_a_slogan_among_menus_gets_in_without_smoothing_or_clustering(monkeypatch, step, disabled):
+    blocks = [" ".join(prose(n, 50).split()) for n in range(6)]
+    page = f"<div>{LINKS}<p>{SLOGAN}</p>{LINKS}</div><div><p>{'<p>'.join(blocks)}</div>"
+    assert main_text(page).split("\n\n") == blocks
+    monkeypatch.setattr(html_text, step, disabled)
+    assert main_text(page).split("\n\n") == [SLOGAN, *blocks]
+
+
+@pytest.mark.parametrize("around", ["main", "div"])
+def test_no_section_is_dropped_for_being_short(around):
+    blocks = [(f"Part {size}", " ".join(prose(size, size).split())) for size in (30, 3_000, 40)]
+    sections = "".join(f'<section id="{title}"><h2>{title}</h2><p>{text}</section>' for title, text in blocks)
+    assert main_text(f"{LINKS}<{around}>{sections}").split("\n\n") == [block for pair in blocks for block in pair]
+
+
+def test_named_words_in_a_sentence_and_linked_items_of_an_article_stay():
+    sentence = '<p>The stock closed at <span class="share-price">12.50</span> <i class="share">today</i>.'
+    linked = '<table><tr><td><a href="/a">Acme</a><td>7</table><ul><li><a href="/k">Kim</a><li><a href="/l">Lee</a>'
+    wanted = [*BLOCKS, "The stock closed at 12.50 today.", "Acme", "7", "Kim", "Lee"]
+    assert main_text(f"<article>{ARTICLE}{sentence}{linked}</article>").split("\n\n") == wanted
+
+
+def test_of_two_equally_long_and_unlike_texts_the_first_is_the_article():
+    one, other = (f'<div class="{name}"><p>{name * 300}<p>{name * 300}</div>' for name in "ab")
+    assert set(main_text(f"{one}{LINKS}{other}")) == {"a", "\n"}
+
+
 def test_references_are_decoded_and_white_space_is_single():
     page = "<title>No</title><p>\n a&amp;b &lt;i&gt;\t&#x1D49C;<b>c</b>d<br>e <!--no--><a href=x>link</a>&eacute; </p>"
     assert main_text(page) == "a&b <i> 𝒜cd e linké"
@@ -91,6 +131,6 @@ def test_the_sample_pages_give_their_article_elements(spark, data_root):
         blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
 
-    pages = pq.read_table(data_root / "sf0.01/pages.parquet").to_pylist()
+    pages = pq.read_table(data_root / "sf0.1/pages.parquet").to_pylist()
     wanted = {page["page_id"]: (text := article(page["html"]), len(text)) for page in pages}
-    assert by_key(page_texts(spark, str(data_root / "sf0.01")), "page_id", "text", "n_chars") == wanted
+    assert by_key(page_texts(spark, str(data_root / "sf0.1")), "page_id", "text", "n_chars") == wanted
