@@ -7,7 +7,7 @@ a component's size. No task holds a component, or even all neighbours of one nod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.sources.scratch import materialize
+from eventlens.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if nodes.where("least < node AND degree > 1").isEmpty():
             return edges.selectExpr("high AS node", "low AS root")
-        edges = _small_star(_large_star(edges, nodes))
+        halfway = _large_star(edges, nodes)
+        release(edges, nodes)
+        edges = _small_star(halfway)
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -32,4 +34,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the least of them."""
     least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
     moved = edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-    return materialize(moved.distinct())
+    moved = materialize(moved.distinct())
+    release(edges, least)
+    return moved

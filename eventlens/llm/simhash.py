@@ -4,13 +4,12 @@ Distinct fingerprints are packed into tiles of equal population count. Two finge
 bits as their population counts do, so a pair of tiles is skipped if those differ beyond the radius. Every other
 pair is compared in full, by exclusive-or and bit counts in NumPy.
 
-That alone would leave about half of all pairs. So a large corpus is first spread over shelves, and tiles meet only
+That alone would leave about half of all pairs. So fingerprints are first spread over shelves, and tiles meet only
 within a shelf. A fingerprint is cut into bands, and shelved once for each way to leave out as many bands as the radius
 has bits (Manku, Jain and Das Sarma, 2007). One of these ways leaves out every bit in which two close fingerprints
-differ, so they share a shelf and no link is lost. A larger corpus gets more bands, which keeps its shelves as small.
+differ, so they share a shelf and no link is lost. The bands are the same at every size; only the shelves multiply.
 """
 
-import math
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -27,6 +26,8 @@ from eventlens.llm.survivors import keep_survivors
 from eventlens.sources.scratch import materialize
 
 _HASH_SEED = 42
+# At a radius of 3, two of five bands make 25 bits, which keep shelves small up to hundreds of billions of fingerprints.
+_BANDS_KEPT = 2
 # Comparisons made at once: few enough to stay in the processor's cache.
 _STRIP_CELLS = 1 << 16
 
@@ -39,7 +40,7 @@ def find_near_copies(
     Returns `doc_id`, `fingerprint` (64 bits in a bigint), `component_id` (the group's smallest id), `group_size`,
     `kept` (true for the row with that id) and `identity`. Texts without a word, null ones included, have fingerprint
     zero and link like any other. Null ids come last. Rows that repeat both id and text each count and share their
-    verdict. An empty table gives no rows.
+    verdict. A very long text is hashed whole, like any other. An empty table gives no rows.
     """
     text = text_of(text_col).cast("binary")
     fingerprint = for_each(text, partial(simhash, shingle_words=shingle_words), pa.int64())
@@ -85,7 +86,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(ones > len(hashes) // 2).view(np.int64)[0])
 
 
-def near_links(fingerprints: DataFrame, radius: int, tile_size: int = 4096, shelf_size: int = 32768) -> DataFrame:
+def near_links(fingerprints: DataFrame, radius: int, tile_size: int = 4096, shelf_size: int = 8192) -> DataFrame:
     """Links (`a`, `b`) that connect distinct values of `fingerprint` just as all pairs within `radius` bits would.
 
     `tile_size` and `shelf_size` are the usual numbers of fingerprints in each. They change only the cost.
@@ -118,26 +119,18 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int, shelf_size:
 
 def shelves_of(fingerprint: Column, radius: int, n_shelves: int) -> Column:
     """A fingerprint's shelves: for each of the `shelf_masks`, one of that mask's own `n_shelves`."""
-    masks = np.array(shelf_masks(radius, n_shelves), np.uint64).view(np.int64).tolist()
+    masks = np.array(shelf_masks(radius), np.uint64).view(np.int64).tolist()
     return F.transform(
         F.lit(masks),
         lambda mask, place: F.pmod(F.xxhash64(fingerprint.bitwiseAND(mask)), F.lit(n_shelves)) * len(masks) + place,
     )
 
 
-def shelf_masks(radius: int, n_shelves: int) -> list[int]:
-    """Bit masks of which one misses any `radius` bits, from the number of bands that leaves fewest pairs to compare.
-
-    More bands give wider masks, which can fill more shelves, but also more masks. For few shelves the best choice is
-    the empty mask alone, which puts all fingerprints on one.
-    """
-
-    def share_compared(n_bands: int) -> float:
-        return math.comb(n_bands, radius) / min(n_shelves, 2 ** (64 // n_bands * (n_bands - radius)))
-
-    n_bands = min(range(max(1, radius), 65), key=share_compared)
+def shelf_masks(radius: int) -> list[int]:
+    """Bit masks of which one misses any `radius` bits."""
+    n_bands = radius + _BANDS_KEPT
     bands = [sum(1 << bit for bit in range(first, 64, n_bands)) for first in range(n_bands)]
-    return [sum(kept) for kept in combinations(bands, n_bands - radius)]
+    return [sum(kept) for kept in combinations(bands, _BANDS_KEPT)]
 
 
 def _link_tiles(batches: Batches, radius: int) -> Batches:

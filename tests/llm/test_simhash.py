@@ -2,14 +2,16 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
+from eventlens.llm.queries import near_copies
 from eventlens.llm.simhash import drop_near_copies, find_near_copies, near_links, shelf_masks, shelves_of, tile_pairs
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose, words_of
-from tests.support import frame, values
+from tests.support import by_key, frame, values
 
 ROWS = [(1, "One TWO"), (2, "one\ntwo"), (3, "É b c"), (4, "é b c"), (5, prose(5, 3000)), *ODD_ROWS]
 ROWS += [(6, prose(5, 3000) + " end"), (None, prose(5, 3000)), (9007, "start " + LONG_TEXT)]
@@ -48,6 +50,16 @@ def test_fingerprints_and_groups_agree_with_brute_force(spark):
     assert in_any_order(found) == in_any_order(wanted)
 
 
+def test_the_query_agrees_with_a_comparison_of_all_pairs(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.1/documents.parquet").to_pylist()
+    prints = {doc["doc_id"]: fingerprint_of(doc["text"]) for doc in docs}
+    ids, everyone = np.array(list(prints)), np.array(list(prints.values()), np.uint64)
+    links = [(a, b) for a, own in zip(ids, everyone) for b in ids[np.bitwise_count(everyone ^ own) <= 3]]
+    assert any(prints[a] != prints[b] for a, b in links)
+    wanted = {doc_id: (f"{prints[doc_id]:016x}", root) for doc_id, root in components_of(list(prints), links).items()}
+    assert by_key(near_copies(spark, str(data_root / "sf0.1")), "doc_id", "fingerprint", "component_id") == wanted
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_near_copies(docs)
@@ -68,10 +80,9 @@ def test_tiles_and_shelves_of_any_size_lose_no_link(spark, radius, tile_size, sh
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3])
-@pytest.mark.parametrize("n_shelves", [1, 100, 10**6, 10**9])
-def test_some_mask_misses_every_set_of_differing_bits(radius, n_shelves):
+def test_some_mask_misses_every_set_of_differing_bits(radius):
     differences = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], radius)], np.uint64)
-    masks = np.array(shelf_masks(radius, n_shelves), np.uint64)
+    masks = np.array(shelf_masks(radius), np.uint64)
     assert (differences[:, None] & masks == 0).any(axis=1).all()
 
 
@@ -86,7 +97,11 @@ def test_shelves_keep_multiplying_for_hundreds_of_billions_of_fingerprints(spark
 def test_tiles_whose_population_counts_are_too_far_apart_never_meet(spark):
     prints = frame(spark, "fingerprint bigint", [[0b1], [0b1111], [0b11111111]])
     pairs = tile_pairs(prints, radius=3, tile_size=10, shelf_size=10)
-    assert values(pairs, "left", "right") == [([1], [1]), ([1], [15]), ([15], [15]), ([255], [255])]
+    assert values(pairs.distinct(), "left", "right") == [([1], [1]), ([1], [15]), ([15], [15]), ([255], [255])]
+
+
+def test_no_rows(spark):
+    assert find_near_copies(documents(spark)).collect() == []
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
