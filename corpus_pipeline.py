@@ -1,7 +1,9 @@
 """From raw documents to token ids: drop toxic texts, exact copies and near copies, mix the sources, and encode.
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but the last return
-rows of `docs` with all their columns, whatever these are called. An empty table stays empty.
+rows of `docs` with all their columns, whatever these are called. Every stage reads a very long text whole and treats it
+like any other, and an empty table stays empty. Where rows agree in id and text and only one may stay, the choice
+follows from their other columns and not from their order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from eventlens.llm.piece_model import PieceModel
 from eventlens.llm.queries import SOURCE_WEIGHTS, TOKENIZER, toxicity_model
 from eventlens.llm.simhash import drop_near_copies
 from eventlens.llm.toxicity import drop_toxic
-from eventlens.sources.scratch import materialize
+from eventlens.sources.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the folder's documents. Each result is written as Parquet to shared scratch space and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(before)
     return docs

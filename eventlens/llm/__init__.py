@@ -2,6 +2,8 @@
 
 Every operator reads only the columns that it is told to read and gives its results fixed names, so other columns
 of the input may be called anything. Operators that return the documents themselves keep all their columns.
+
+Operators that run Python set the session's `spark.sql.execution.arrow.maxBytesPerBatch` to 4 MB unless it is set.
 """
 
 import sys

@@ -90,7 +90,8 @@ WITH pieces AS (
 ), sizes AS (
     SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
 )
-SELECT s.lang, row_number() OVER (PARTITION BY s.lang ORDER BY score DESC, a DESC, array_to_string(s.words, ' ')) AS rank,
+SELECT s.lang,
+       row_number() OVER (PARTITION BY s.lang ORDER BY score DESC, a DESC, array_to_string(s.words, ' ')) AS rank,
        array_to_string(s.words, ' ') AS phrase, a, l, r, n, score
 FROM scored s JOIN sizes USING (lang)
 ANTI JOIN longer ON longer.lang = s.lang AND longer.words = s.words AND 100 * longer.f >= 50 * a

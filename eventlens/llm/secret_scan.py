@@ -69,6 +69,7 @@ def scan_secrets(
 
     Secrets leave the scanning task only as hashes. Null and empty texts have no spans. All null owners count as one
     owner, and likewise repositories. Repeated rows and null ids each get their row; an empty table gives none.
+    A very long text is scanned whole, and all its spans are returned.
     """
     matches = F.concat(*(_matches(text_of(text_col), place, detector) for place, detector in enumerate(detectors)))
     scanned = materialize(

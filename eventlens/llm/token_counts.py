@@ -2,7 +2,8 @@
 
 A text's count is the sum, over its distinct pre-tokens, of their frequency in it times their number of pieces. Word
 frequencies are as skewed as keys can be, so that join has two halves. The commonest pre-tokens are broadcast and
-joined where the texts are read. Only the rest, among which no key is hot, are shuffled.
+joined where the texts are read. Only the rest are shuffled. Of these only one that is too long to be broadcast, such
+as a ruler line, can be hot, and adaptive execution splits its rows.
 """
 
 from collections.abc import Iterator

@@ -3,8 +3,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from eventlens.llm.corpus import SCHEMAS
-from eventlens.llm.quality_rules import RULES, apply_quality_rules, choose_policies, text_counts
+from eventlens.llm.quality_rules import RULES, STRICTEST, apply_quality_rules, choose_policies, text_counts
+from eventlens.llm.queries import quality_verdicts
 from tests.llm.support import ODD_ROWS, documents, in_any_order, prose, words_of
 from tests.support import by_key, frame, values
 
@@ -54,5 +57,23 @@ def test_a_policy_is_safe_up_to_exactly_the_corrected_binomial_bound(spark):
     assert 0 < len(safe) < sum(chance <= 0.05 for chance in tail)
 
 
+def test_of_policies_that_reject_as_much_the_strictest_with_most_rules_is_chosen(spark):
+    schema = "stratum int, good boolean, n_words int, n_symbols int, n_lines int, n_dup_lines int"
+    holdout = frame(spark, schema, [(1, True, 100, 0, 10, 0)] * 400 + [(1, False, 100, 900, 10, 0)] * 5)
+    assert values(choose_policies(holdout, RULES[:2], 0.05, 0.95), "rule_set", "strictness") == [(0b11, STRICTEST)]
+
+
+def test_the_query_agrees_with_brute_force_and_loses_few_good_documents(spark, data_root):
+    docs, labels = (pq.read_table(data_root / f"sf0.1/{name}.parquet").to_pylist() for name in ("documents", "labels"))
+    verdicts = {row.doc_id: row for row in quality_verdicts(spark, str(data_root / "sf0.1")).collect()}
+    wanted = {doc["doc_id"]: (counts := counts_of(doc["text"]))[:3] + counts[4:] for doc in docs}
+    assert {doc_id: row[1:7] for doc_id, row in verdicts.items()} == wanted
+    assert not any(row.kept and row.base_failed for row in verdicts.values())
+    judged = [(label["quality"], verdicts[label["doc_id"]]) for label in labels]
+    outcomes = Counter((quality, row.kept) for quality, row in judged if not row.base_failed)
+    assert outcomes[1, False] < 0.05 * outcomes[1, True]
+    assert outcomes[0, False] > outcomes[0, True]
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(documents(spark), frame(spark, SCHEMAS["labels"])).collect() == []
