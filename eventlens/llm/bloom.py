@@ -1,5 +1,6 @@
 """Bloom filters, built and probed with DataFrame functions alone, that keep most rows out of a shuffle."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,46 +15,73 @@ MAX_FILTER_BYTES = 128 << 20
 _PAGE_BYTES = 4096
 _BYTES_PER_KEY = 2
 _BITS_SET_PER_KEY = 5
-_CELLS_PER_ROW = 256
+
+# The filters of the first pass are far larger and never gathered. Each of their sheets serves so many rows.
+_ROWS_PER_SHEET, _CELLS_PER_SHEET = 1 << 18, 1 << 26
 
 
 def split_by_membership(
     rows: DataFrame, key: Column, members: DataFrame, max_bytes: int = MAX_FILTER_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` is surely not in the one column of `members`, and those whose key may be.
+    """The rows whose `key` is surely not in the one column of `members`, and those whose key may be."""
+    probed = with_possible_tags(rows, key, members.toDF("key").withColumn("tag", F.lit(0)), [0], max_bytes)
+    return probed.where("size(_tags) = 0").drop("_tags"), probed.where("size(_tags) > 0").drop("_tags")
+
+
+def with_possible_tags(
+    rows: DataFrame, key: Column, members: DataFrame, tags: Sequence[int], max_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """Add `_tags`: those of `tags` that `members` may pair, as `key` and int `tag`, with the row's key. None is missed.
 
     `rows` are not shuffled. The filter is broadcast and never exceeds `max_bytes`; with more than about
-    `max_bytes` members it merely calls more rows possible members. `members` is read twice.
+    `max_bytes` members it merely calls more tags possible. `members` is read twice.
     """
     n_pages = max(1, min(members.count() * _BYTES_PER_KEY + _PAGE_BYTES - 1, max_bytes) // _PAGE_BYTES)
-    member = F.col(members.columns[0])
-    bits = members.select(_page(member, n_pages).alias("_page"), F.explode(F.array(*_bits(member))).alias("bit"))
+    bit = F.explode(F.array(*_bits(F.col("key"), F.col("tag"))))
+    bits = members.select(_page(F.col("key"), n_pages).alias("_page"), bit.alias("bit"))
     # Dealing the bits out first stops every task from sending a nearly empty copy of every page.
     pages = bits.repartition("_page").groupBy("_page").agg(F.bitmap_construct_agg("bit").alias("_bitmap"))
 
     probed = rows.join(F.broadcast(pages), _page(key, n_pages) == F.col("_page"), "left")
-    found = reduce(and_, map(_is_set, _bits(key)), F.col("_bitmap").isNotNull())
-    return probed.where(~found).drop("_page", "_bitmap"), probed.where(found).drop("_page", "_bitmap")
+    is_found = {tag: reduce(and_, map(_is_set, _bits(key, F.lit(tag)))) for tag in tags}
+    possible = F.concat(*(F.when(is_found[tag], F.lit([tag])).otherwise(F.array()) for tag in tags))
+    return probed.withColumn("_tags", possible).drop("_page", "_bitmap")
 
 
 def split_by_repetition(rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BYTES) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` surely occurs once, and those whose key may repeat, in two passes over `rows`.
 
-    Pass one fills a counting Bloom filter that stays spread over the cluster. Tasks send only the cells that they
-    touched, and for such a sparse filter many cells and one hash function cost least (Sanders, Schlag and Müller,
-    2013). The cells that were hit twice go into a second, compact filter, which pass two probes with every row.
+    Pass one finds the `cells_seen_twice`. These go into a compact filter, which pass two probes with every row.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(_CELLS_PER_SHEET * (1 + rows.count() // _ROWS_PER_SHEET)))
+    return split_by_membership(rows, cell, materialize(cells_seen_twice(rows, cell)), max_bytes)
+
+
+def cells_seen_twice(rows: DataFrame, cell: Column) -> DataFrame:
+    """Every `cell` of a Bloom filter that more than one row sets. What is shuffled are sheets of filters, not rows.
+
+    Each partition fills a seen-once and a seen-twice filter, and these are merged sheet by sheet: a cell is seen twice
+    if it is so in one partition, or once in two. A partition sets few of the cells, so its sheets list their set bits,
+    and for such sparse filters one hash function costs least (Sanders, Schlag and Müller, 2013). Even a key in every
+    row adds to a merged sheet only two bits per partition.
     """
-    cell = F.pmod(F.xxhash64(key), F.lit(max(1, rows.count()) * _CELLS_PER_ROW))
-    hit_twice = rows.groupBy(cell.alias("cell")).count().where("count > 1").select("cell")
-    return split_by_membership(rows, cell, materialize(hit_twice), max_bytes)
+    bits = rows.select(F.spark_partition_id().alias("part"), cell.alias("cell")).selectExpr(
+        "part", f"cell div {_CELLS_PER_SHEET} AS sheet", f"int(cell % {_CELLS_PER_SHEET}) AS bit"
+    )
+    hits = bits.groupBy("part", "sheet").agg(F.sort_array(F.collect_list("bit")).alias("hits"))
+    again = "array_distinct(filter(hits, (bit, place) -> bit = get(hits, place - 1)))"
+    filters = hits.selectExpr("sheet", "array_distinct(hits) AS once", f"{again} AS twice")
+    overlaid = F.sort_array(F.flatten(F.collect_list(F.concat("once", "twice"))))
+    merged = filters.groupBy("sheet").agg(overlaid.alias("hits")).selectExpr("sheet", f"explode({again}) AS bit")
+    return merged.selectExpr(f"sheet * {_CELLS_PER_SHEET} + bit AS cell")
 
 
 def _page(key: Column, n_pages: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_pages))
 
 
-def _bits(key: Column) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(probe)), F.lit(8 * _PAGE_BYTES)) for probe in range(_BITS_SET_PER_KEY)]
+def _bits(key: Column, tag: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, tag, F.lit(probe)), F.lit(8 * _PAGE_BYTES)) for probe in range(_BITS_SET_PER_KEY)]
 
 
 def _is_set(bit: Column) -> Column:

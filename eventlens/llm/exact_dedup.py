@@ -19,7 +19,8 @@ def find_exact_copies(
 
     Returns `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `identity`. The longest original text
     stays, then the smallest id, with null ids last. Null, empty and blank texts form one group. Rows that repeat
-    both id and text each count and share their verdict. An empty table gives no rows.
+    both id and text each count and share their verdict. A very long text is hashed whole, like any other. An empty
+    table gives no rows.
     """
     text = text_of(text_col)
     digest = F.unhex(F.sha2(_without_white_space(text), 256)).alias("digest")

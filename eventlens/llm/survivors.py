@@ -24,8 +24,10 @@ def once_with_verdict(documents: DataFrame, verdicts: DataFrame, key: str, verdi
     """One `document` for each `key` of `documents`, with the key's `verdict` or null.
 
     One aggregation of both tables folds repeats and attaches verdicts. A join after the folding would shuffle the
-    texts a second time.
+    texts a second time. Of documents with one key that differ in other columns, the one whose JSON has the least hash
+    stays, so the choice does not depend on their order.
     """
     both = documents.unionByName(verdicts, allowMissingColumns=True)
-    folded = both.groupBy(key).agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("document", verdict)))
+    chosen = F.expr("min_by(document, xxhash64(to_json(document))) FILTER (WHERE document IS NOT NULL)")
+    folded = both.groupBy(key).agg(chosen.alias("document"), F.max(verdict).alias(verdict))
     return folded.where("document IS NOT NULL")

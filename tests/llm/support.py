@@ -52,3 +52,16 @@ def words_of(text: str | None) -> list[str]:
 
 def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Compute `rows` and sum one of Spark's metrics over all their shuffles."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan().executedPlan())

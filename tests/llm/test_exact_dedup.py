@@ -5,10 +5,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm.bloom import split_by_repetition
+from eventlens.llm.bloom import cells_seen_twice, split_by_repetition
 from eventlens.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from eventlens.llm.queries import EXACT_COPIES_SQL, exact_copies
-from tests.llm.support import ODD_ROWS, documents, in_any_order, words_of
+from tests.llm.support import ODD_ROWS, documents, in_any_order, shuffled, words_of
 from tests.support import assert_same, records, values
 
 ROWS = [(5, "a b"), (3, "ab"), (4, "a\tb"), (None, "a\nb"), (6, "A b"), (7, "a b"), *ODD_ROWS]
@@ -41,6 +41,24 @@ def test_every_repeat_is_a_suspect_and_few_others_are(spark, max_bytes, most_sus
     assert suspects.count() == 100_000 - n_unique <= most_suspects
 
 
+@pytest.mark.parametrize(("key", "repeated"), [("id", []), ("if(id % 3 = 0 OR id = 199999, id % 3, id)", [0, 1])])
+def test_the_first_pass_shuffles_filters_and_not_rows(spark, key, repeated):
+    twice = cells_seen_twice(spark.range(0, 200_000, 1, 8), F.expr(f"{key} * 1000"))
+    assert shuffled(twice, "shuffleRecordsWritten") <= 2 * 8 * 3
+    assert values(twice, "cell") == [1_000 * key for key in repeated]
+
+
+def test_the_choice_among_rows_of_one_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, "same", lang, source) for lang in ("en", "de", None) for source in "ab"]
+    first, second = (drop_exact_copies(documents(spark, order).coalesce(1)).collect() for order in (rows, rows[::-1]))
+    assert first == second
+    assert len(first) == 1
+
+
+def test_no_rows(spark):
+    assert find_exact_copies(documents(spark)).collect() == []
+
+
 def test_the_query_agrees_with_its_sql(spark, data_root):
     with duckdb.connect() as database:
         database.read_parquet(str(data_root / "sf0.01/documents.parquet")).create_view("documents")
