@@ -6,12 +6,13 @@ random until one of them is whole. Every trade keeps both documents' expected co
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.bloom import with_possible_tags
 from eventlens.llm.corpus import WORD, identity, text_of, uniform
 from eventlens.llm.survivors import once_with_verdict
 from eventlens.operators.running import number_rows
@@ -22,6 +23,8 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 # The most copies of one row that are made at one go.
 _RUN = 1 << 16
+# The numbers of copies that `apply_mix` can tell a row where it lies. The first stands for all other cases.
+_TAGS = range(-1, 4)
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -52,12 +55,15 @@ def plan_mix(
     max_copies: int = 3,
     seed: int = 0,
     fan_in: int = 4096,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """How many `copies` of each document make a mix of `budget_share` times the corpus's words.
 
     Returns `doc_id`, `source`, `size` in words, `n_rows`, `source_size`, the source's `target`, `copies` and
-    `identity`. Each source's words miss its target by at most half the size of one of its documents. The result
-    depends on `seed` and `fan_in`, and not on the order or partitioning of the rows.
+    `identity`. The result depends on `seed` and `fan_in`, and not on the order or partitioning of the rows.
+
+    Each source is left with one fraction, which is rounded. If that falls on a text so long that the source would miss
+    its target by more than the share `tolerance`, the source's other documents are rounded anew to make up for it.
 
     Null is a source like any other. Texts without a word, null ones included, get no copy. Rows that agree in id,
     text and source are one document that stands for `n_rows` and may get `max_copies` for each. Ids may be null.
@@ -73,15 +79,12 @@ def plan_mix(
     )
     targets = source_targets(materialize(weighting(materialize(sources))), budget_share, max_copies)
 
-    rate = F.least(F.try_divide("target", "source_size"), F.lit(max_copies))
     leaves = documents.join(targets, documents.source.eqNullSafe(targets.source)).select(
-        documents["*"],
-        "source_size",
-        "target",
-        F.when(F.col("size") > 0, rate * F.col("n_rows")).otherwise(0.0).alias("copies"),
-        F.pmod(F.xxhash64("identity"), "n_leaves").alias("node"),
+        documents["*"], "source_size", "target", F.pmod(F.xxhash64("identity"), "n_leaves").alias("leaf")
     )
-    rounded = _round_up_the_tree(leaves, targets.agg(F.max("n_leaves")).first()[0] or 1, fan_in, seed)
+    n_leaves = targets.agg(F.max("n_leaves")).first()[0] or 1
+    trade = partial(_trade_up_the_tree, n_nodes=n_leaves, fan_in=fan_in, seed=seed)
+    rounded = _round_to_targets(leaves, trade, max_copies, tolerance)
     return rounded.selectExpr(
         "identity.doc_id", "source", "size", "n_rows", "source_size", "target", "bigint(copies) AS copies", "identity"
     )
@@ -90,12 +93,21 @@ def plan_mix(
 def apply_mix(
     docs: DataFrame, plan: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The mix itself: each document, with all its columns, as many times as the `plan_mix` of these `docs` says."""
+    """The mix itself: each document, with all its columns, as many times as the `plan_mix` of these `docs` says.
+
+    A Bloom filter of the plan tells nearly every row its number of copies where it lies. Only the texts for which it
+    leaves a doubt, and repeated rows, are shuffled to meet the plan.
+    """
     key = F.struct(identity(id_col, text_col), F.col(source_col).alias("source"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
-    planned = plan.select(F.struct("identity", "source").alias("key"), "copies")
-    taken = once_with_verdict(rows, planned, "key", "copies").where("copies > 0")
-    return _repeated(taken, "copies", plan).select("document.*")
+    tag = f"int(if(n_rows = 1 AND copies <= {_TAGS[-1]}, copies, {_TAGS[0]})) AS tag"
+    planned = plan.selectExpr("struct(identity, source) AS key", "copies", tag)
+    probed = with_possible_tags(rows, F.col("key"), planned, _TAGS)
+    is_certain = "size(_tags) = 1 AND get(_tags, 0) >= 0"
+    in_place = probed.where(is_certain).selectExpr("document", "explode(array_repeat(0, _tags[0]))")
+    doubtful = probed.where(f"NOT ({is_certain})").drop("_tags")
+    taken = once_with_verdict(doubtful, planned.drop("tag"), "key", "copies").where("copies > 0")
+    return in_place.select("document.*").union(_repeated(taken, "copies", plan).select("document.*"))
 
 
 def copies_per_row(plan: DataFrame) -> DataFrame:
@@ -136,8 +148,38 @@ def _repeated(rows: DataFrame, times: str, plan: DataFrame) -> DataFrame:
     return runs.selectExpr("*", repetitions).drop("start")
 
 
-def _round_up_the_tree(undecided: DataFrame, n_nodes: int, fan_in: int, seed: int) -> DataFrame:
-    """Make `copies` whole. Each node holds about `fan_in` documents of a source and hands one at most to its parent."""
+def _round_to_targets(
+    documents: DataFrame, trade: Callable[[DataFrame], tuple[DataFrame, DataFrame]], max_copies: int, tolerance: float
+) -> DataFrame:
+    """Add whole `copies`. The documents still open in a source have `open_size` words and are to give `open_target`."""
+
+    def shortfall(copies: str) -> str:
+        """How far the other documents are from being able to make up for it, and then how far it is rounded."""
+        rest = f"open_target - {copies} * size"
+        beyond_reach = f"greatest(0, -({rest}), {rest} - {max_copies} * (open_size - size * n_rows))"
+        return f"struct({beyond_reach} AS words, abs({copies} - copies) AS step)"
+
+    whole = f"double(if({shortfall('floor(copies)')} <= {shortfall('ceil(copies)')}, floor(copies), ceil(copies)))"
+    wanted = f"if(size > 0, least(greatest(0, open_target) / open_size, {max_copies}) * n_rows, 0)"
+    still_open, done = documents.selectExpr("*", "target AS open_target", "source_size AS open_size"), []
+    while True:
+        decided, last = trade(still_open.withColumns({"copies": F.expr(wanted), "node": F.col("leaf")}))
+        done.append(last.withColumn("copies", F.expr(whole)))
+        missed = last.where(f"abs({whole} - copies) * size > {tolerance} * target").selectExpr(
+            "source AS missed", f"open_target - {whole} * size AS open_target", "open_size - size * n_rows AS open_size"
+        )
+        if missed.isEmpty():
+            return reduce(DataFrame.unionByName, done, decided)
+        missed, is_missed = materialize(missed), F.expr("source <=> missed")
+        done.append(decided.join(missed, is_missed, "left_anti"))
+        still_open = decided.drop("open_target", "open_size").join(missed, is_missed).drop("missed")
+
+
+def _trade_up_the_tree(undecided: DataFrame, n_nodes: int, fan_in: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `copies` became whole, and the one per source, at most, that had nobody left to trade with.
+
+    Each node holds about `fan_in` documents of a source and hands one at most to its parent.
+    """
     decided = []
     while n_nodes:
         chance = {use: uniform(F.lit(f"{seed} {len(decided)} {use}"), F.col("identity")) for use in ("turn", "draw")}
@@ -146,8 +188,7 @@ def _round_up_the_tree(undecided: DataFrame, n_nodes: int, fan_in: int, seed: in
         decided.append(traded.where("copies = floor(copies)"))
         undecided = traded.where("copies != floor(copies)").withColumn("node", F.expr(f"node div {fan_in}"))
         n_nodes = 0 if n_nodes == 1 else -(-n_nodes // fan_in)
-    # The last fraction of a source has nobody left to trade with.
-    return reduce(DataFrame.unionByName, decided, undecided.withColumn("copies", F.round("copies")))
+    return reduce(DataFrame.unionByName, decided), undecided
 
 
 def trade_fractions(node: pa.Table) -> pa.Table:

@@ -3,11 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from eventlens.llm.mixing import apply_mix, named_weights, plan_mix, repeating_weights, source_targets, trade_fractions
 from eventlens.llm.queries import source_mix
-from tests.llm.support import ODD_ROWS, documents, in_any_order, words_of
+from tests.llm.support import ODD_ROWS, documents, in_any_order, prose, shuffled, words_of
 from tests.support import by_key, frame, values
 
 
@@ -54,11 +55,48 @@ def test_odd_rows_are_copied_whole_as_planned_in_one_shuffle(spark, capsys):
     mixed = apply_mix(docs, plan)
     assert mixed.dtypes == docs.dtypes
     mixed.explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key") == 1
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == {9004: 9, None: 3, 9006: 1}
     assert in_any_order(plan.where("doc_id = 9004").select("n_rows", "copies").collect()) == [(1, 3), (2, 6)]
 
 
+def test_few_texts_are_shuffled_to_be_copied(spark):
+    rows = [(n, prose(n, 400), "en", "aaab"[n % 4]) for n in range(2_000)]
+    plan = plan_mix(docs := documents(spark, rows), named_weights({"a": 1, "b": 2}))
+    mixed = apply_mix(docs, plan)
+    assert shuffled(mixed, "dataSize") < sum(len(row[1]) for row in rows) / 8
+    assert Counter(values(mixed, "doc_id")) == Counter(by_key(plan, "doc_id", "copies"))
+
+
+def test_the_report_meets_targets_worked_out_in_a_plain_loop(spark, data_root):
+    sizes, taken, found = Counter(), Counter(), {}
+    for doc in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist():
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights, targets = {source: 1 + place % 3 for place, source in enumerate(sorted(sizes))}, {}
+    while True:
+        share = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        if not (full := [source for source, weight in weights.items() if weight * share > 3 * sizes[source]]):
+            break
+        targets |= {source: 3 * sizes[source] for source in full if weights.pop(source)}
+    targets |= {source: weight * share for source, weight in weights.items()}
+
+    for row in source_mix(spark, str(data_root / "sf0.01")).collect():
+        assert 0 <= row.taken <= 3 * row.size
+        taken[row.source], found[row.source] = taken[row.source] + row.taken, row.target
+    assert found == pytest.approx(targets)
+    assert taken == pytest.approx(targets, rel=0.01)
+
+
+def test_other_texts_make_up_for_one_that_is_too_long_to_be_rounded(spark):
+    docs = documents(spark, [(n, "w " * (10 if n else 1_000), "en", "a") for n in range(41)])
+    plan = plan_mix(docs, named_weights({"a": 1}), budget_share=0.6)
+    assert sum(row.copies * row.size for row in plan.collect()) == 840
+
+
+def test_no_rows(spark):
+    assert apply_mix(documents(spark), plan_mix(documents(spark), named_weights({"a": 1}))).collect() == []
+
+
 def test_the_report_lists_repeated_rows_each_within_its_own_limit(spark, tmp_path):
     documents(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
     report = source_mix(spark, str(tmp_path)).collect()
