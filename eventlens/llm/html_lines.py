@@ -49,6 +49,8 @@ _LAYOUT_WORDS = frozenset(
 )
 # What text is worth in an element whose name declares it furniture, and in one whose name only hints at that.
 DECLARED_WEIGHT, _HINTED_WEIGHT = 0.002, 0.3
+# The labels of a real form are shorter than this.
+_FORM_CHARS = 1_000
 _TELLING_ATTRIBUTES = frozenset({"class", "hidden", "id", "role", "style"})
 # Class names such as "tag-social" or "has-sidebar" say what an element is about or holds, not what it is, and a
 # "post-header" holds the headline.
@@ -230,10 +232,11 @@ def _settle(element: Element, page: Element, first_title: int) -> None:
     # A form or a "sidebar-layout" around the title and most of the text is the page itself.
     has_title = element.has_headline or 0 <= first_title - element.first_line < element.n_lines
     is_most_of_page = element.n_lines > 1 and element.n_chars > page.n_chars / 2
-    may_wrap = element.tag == "form" or element.weight > 0
+    is_form = element.tag == "form"
+    may_wrap = has_title or element.n_chars > _FORM_CHARS if is_form else has_title and element.weight > 0
     # Sections and headings are often named after their topic, as in "related-work".
     has_topic = element.opens_with_heading or element.tag in ("article", "main", "section", *HEADINGS)
-    if may_wrap and has_title and is_most_of_page or has_topic and element.weight == _HINTED_WEIGHT:
+    if may_wrap and is_most_of_page or has_topic and element.weight == _HINTED_WEIGHT:
         element.weight = 1.0
     holds_paragraphs = element.n_lines > 1 and (element.tag in _CONTAINERS or element.tag == "td")
     stands_apart = element.weight < 1 or element is element.story or holds_paragraphs and not element.story

@@ -6,6 +6,7 @@ and the rest. Smoothing blurs the edges of a region, so these are then moved to
 """
 
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ _SIGMA_LINES = 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA_LINES) ** 2)
 # So many characters per tag are plainly prose. More must not make the other paragraphs look like furniture.
 _PROSE_RATIO = 120
-# What text is worth outside <article> and <main>, on a page that has a heading or most of its prose inside them.
+# What text is worth outside <article> and <main>, on a page that uses them for its text.
 _OUTSIDE_STORY_WEIGHT = 0.02
 # So many lines without prose in a row are a menu.
 _MENU_LINES = 3
@@ -66,10 +67,15 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _story_weights(lines: list[Line], prose: np.ndarray) -> np.ndarray:
-    in_story = np.array([line.block.story is not None and line.weight > DECLARED_WEIGHT for line in lines])
-    has_title = any(line.block.tag in ("h1", "h2") for line, inside in zip(lines, in_story, strict=True) if inside)
-    is_trusted = prose[in_story].sum() > (0 if has_title else prose.sum() / 2)
-    return np.where(in_story, 1, _OUTSIDE_STORY_WEIGHT if is_trusted else 1)
+    """Trust the page's <article> elements, or else its <main>, if they hold a headline or most of the prose."""
+    stories = [line.block.story.tag if line.block.story and line.weight > DECLARED_WEIGHT else "" for line in lines]
+    title = "h1" if any(line.block.tag == "h1" and line.weight == 1 for line in lines) else "h2"
+    for tags in ({"article"}, set(stories) - {""}):
+        inside = np.array([story in tags for story in stories])
+        has_title = any(line.block.tag == title for line in compress(lines, inside))
+        if prose[inside].sum() > (0 if has_title else prose.sum() / 2):
+            return np.where(inside, 1, _OUTSIDE_STORY_WEIGHT)
+    return np.ones(len(lines))
 
 
 def _of_the_article(lines: list[Line], prose: np.ndarray, in_region: np.ndarray) -> list[int]:

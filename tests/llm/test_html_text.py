@@ -48,6 +48,8 @@ LAYOUTS = {
     "open for comments": f'{LINKS}<article class="post comments-open">{UNDER_H2}</article>',
     "in a wrapper for two columns": f'<div class="content-sidebar-wrap"><article>{UNDER_H2}</article><aside>{COMMENT}',
     "in a form, without a headline": f"<form>{LINKS}<div>{UNDER_H2}</div><footer>Imprint</footer></form>",
+    "in a form, without any heading": f"<form>{LINKS}<div><p>{'<p>'.join(BLOCKS)}</div></form>",
+    "before unmarked comments": f"<main><article>{ARTICLE}</article><div><b>Kim</b><p>{COMMENT}</div></main>",
     "unequal sections": "<main>" + "".join(f'<div id="s{n}"><p>{block}</div>' for n, block in enumerate(BLOCKS)),
     "grid": "<main>" + "".join(f'<div class="row"><div class="col"><p>{block}</div></div>' for block in BLOCKS),
     "an inline advert": f'<article>{ARTICLE}<p><span class="ad"><b>Soap!</b></span></article>',
