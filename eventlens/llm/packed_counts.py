@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from eventlens.llm.batches import Batches, map_batches
 
 _PARCEL = pa.schema({"node": pa.int64(), "n_keys": pa.int64(), "n_bytes": pa.int64(), "content": pa.binary()})
 _PARCEL_DDL = "node bigint, n_keys bigint, n_bytes bigint, content binary"
 _CODEC = "zstd"
+_NODES_PER_TASK = 4
 
 
 def sum_across_shards(
@@ -46,6 +47,9 @@ def sum_across_shards(
             counted = count_shard(batch)
             routes = pa.array((counted["hash"].to_numpy() % network.n_nodes).astype(np.int64))
             yield from network.deal(counted.append_column("route", routes), sender).to_batches()
+            # Arrow would keep these blocks while NumPy takes as many again for the next shard.
+            del counted, routes
+            pa.default_memory_pool().release_unused()
 
     def relay(parcels: pa.Table) -> pa.Table:
         return network.deal(_summed(parcels), parcels["node"][0].as_py())
@@ -53,10 +57,15 @@ def sum_across_shards(
     def finish(parcels: pa.Table) -> pa.Table:
         return _summed(parcels).filter(pc.field("count") >= min_count).select(["key", "count"])
 
+    def by_node(parcels: DataFrame) -> GroupedData:
+        """Tasks multiply with the buckets, so none outgrows its memory whatever the session's partitions are."""
+        n_tasks = max(shards.sparkSession.sparkContext.defaultParallelism, network.n_nodes // _NODES_PER_TASK)
+        return parcels.repartition(n_tasks, "node").groupBy("node")
+
     parcels = map_batches(shards, send, _PARCEL_DDL)
     for _ in range(network.n_hops - 1):
-        parcels = parcels.groupBy("node").applyInArrow(relay, _PARCEL_DDL)
-    return parcels.groupBy("node").applyInArrow(finish, "key binary, count bigint")
+        parcels = by_node(parcels).applyInArrow(relay, _PARCEL_DDL)
+    return by_node(parcels).applyInArrow(finish, "key binary, count bigint")
 
 
 @dataclass(frozen=True)
