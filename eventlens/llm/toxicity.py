@@ -31,6 +31,7 @@ _TERMS = pa.struct({"buckets": pa.list_(pa.int32()), "n_words": pa.int64()})
 # Beginnings of words are terms too, so that a form never seen in training shares what its relatives taught.
 _STEM_LENGTHS = (4, 6)
 
+_N_PARTS = 8
 _BATCH_SIZE, _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 64, 2, 400, 0.2
 # More examples outweigh the first penalty but not the second: a text has so many pairs that even slight noise in
 # the vectors of ordinary words would add up to false alarms.
@@ -124,7 +125,9 @@ def fit_toxicity(
         return ToxicityModel(Leanings(*np.zeros((3, 0))), -math.inf, np.zeros((_N_ROWS, 1), np.float32))
 
     leanings = _find_leanings(examples, n_examples, n_toxic, n_words)
-    return _calibrated(_train(leanings, examples.toArrow(), rank), sample.where(is_set_aside))
+    # Fetched in parts, the sample never lies on the driver's heap all at once.
+    parts = (examples.where(f"pmod(xxhash64(draw), {_N_PARTS}) = {part}").toArrow() for part in range(_N_PARTS))
+    return _calibrated(_train(leanings, pa.concat_tables(parts), rank), sample.where(is_set_aside))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
