@@ -62,5 +62,20 @@ def test_ownership_tells_examples_from_leaks(spark):
     assert [kind for kind, *_ in told(31) + told(32)] == ["prefixed", "jwt", "opaque", "private_key"]
 
 
+def test_ownership_counts_agree_with_brute_force(spark):
+    generator, secrets = random.Random(6), [f"madeUp{n}Secret" for n in range(150)]
+    held = {n: generator.choices(secrets, [1 / (1 + place) for place in range(150)], k=n % 4) for n in range(400)}
+    owners = {n: generator.choice(["a", "b", "c", "d", None]) for n in held}
+    rows = [(n, " ".join(f"token={secret}" for secret in held[n]), None, owners[n]) for n in held]
+    scanned = scan_secrets(documents(spark, rows), F.col("doc_id") % 50, F.col("source"))
+
+    def ownership(secret: str) -> tuple[int, int]:
+        holders = [n for n in held if secret in held[n]]
+        return len({n % 50 for n in holders}), len({owners[n] for n in holders})
+
+    for n, spans in by_key(scanned, "doc_id", "spans").items():
+        assert [(span["n_repositories"], span["n_owners"]) for span in spans] == list(map(ownership, held[n]))
+
+
 def test_no_rows(spark):
     assert scan_secrets(documents(spark), F.col("doc_id"), F.col("source")).collect() == []
