@@ -148,6 +148,10 @@ class Commands:
         read_star(self.warehouse, self.options.since, self.options.until).register_views()
         self._deliver(self.spark.sql(self.options.statement))
 
+    def table(self) -> None:
+        """Read one stored table as it is published, such as the live minute bars or the restatements."""
+        self._deliver(self.warehouse.read(tables.BY_NAME[self.options.name]))
+
     def company(self) -> None:
         """Look up one company in the published star, with its newest scored price."""
         latest = latest_ticks(self.warehouse.read(tables.SCORED_TICKS))
@@ -243,7 +247,9 @@ def _parser() -> argparse.ArgumentParser:
     charts.add_argument("--sector", nargs="+", default=[], help="exact names of sectors")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--symbol", help="for the queries about one company")
-    for options in (sql, company, charts, query, cooldowns):
+    table = add(Commands.table, landing=False)
+    table.add_argument("name", choices=sorted(tables.BY_NAME), metavar="name", help="one of %(choices)s")
+    for options in (sql, table, company, charts, query, cooldowns):
         options.add_argument("--show", type=int, default=20, help="how many rows to print")
         options.add_argument("--save", help="write all rows to this new Parquet folder instead")
     return parser

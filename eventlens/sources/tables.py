@@ -248,3 +248,4 @@ APPENDED = (
     TASK_OUTBOX,
 )
 EXPIRING = (ACCEPTED_TICKS, SCORED_TICKS)
+BY_NAME = {table.name: table for table in (*globals().values(), *DASHBOARD.values()) if isinstance(table, Table)}

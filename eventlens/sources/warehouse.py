@@ -65,8 +65,11 @@ class Files:
 
     @property
     def latest_rows(self) -> DataFrame:
-        """`rows` without those that a later revision supersedes."""
-        return keep_last(self.rows, self.table.keys, self.table.revision) if self.table.revision else self.rows
+        """`rows` without those that a later revision supersedes. Within one folder, every key has one row."""
+        table = self.table
+        if table.revision and len(self.folders) > (len(self.partitions) if table.partitioning else 1):
+            return keep_last(self.rows, table.keys, table.revision)
+        return self.rows
 
     @property
     def partitions(self) -> set[date]:

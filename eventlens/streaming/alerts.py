@@ -25,12 +25,12 @@ from eventlens.sources import tables
 from eventlens.sources.counting import RowCount
 from eventlens.sources.records import from_records
 from eventlens.sources.scratch import materialize
-from eventlens.sources.storage import Storage
 from eventlens.sources.topics import Topic
 from eventlens.sources.warehouse import MicroBatch, Warehouse
+from eventlens.streaming.checkpoints import Checkpoint
 from eventlens.streaming.feed import start_trade_feed
 from eventlens.streaming.relay import Relay
-from eventlens.streaming.runner import Stages, Stream, checkpoint, in_series
+from eventlens.streaming.runner import Stages, Stream, in_series
 from eventlens.streaming.spacing import last_passes, space_out_stream
 
 Baselines = DataFrame | Callable[[], DataFrame]
@@ -67,7 +67,7 @@ def start_scoring(
     """Load the `live_baselines`, once; then score and store every accepted tick, and afterwards send its alerts.
 
     The baselines, or a function that builds them, are worked out while the first batch is being validated. If that
-    fails, this call stops the stream and raises the error. Without `every`, it returns once all ticks are scored.
+    fails, this call stops the stream and raises the error. Without `every`, it returns once all is stored and sent.
     """
     spark, relay = warehouse.spark, Relay(warehouse, "raised_alerts", tables.RAISED_ALERT)
     loaded = meanwhile(spark, lambda: materialize(baselines() if callable(baselines) else baselines))
@@ -102,10 +102,7 @@ def start_scoring(
 
     def start_sending() -> Stages:
         loaded.result()
-        if not send_alerts:
-            return Stages()
-        pause, outbox = every and min(every, _SENDER_PAUSE), tables.TICK_OUTBOX
-        return Stages([_start_sender(relay.stream(), "ts", outbox, warehouse, settings, pause, relay.note_batch_read)])
+        return Stages([_start_tick_sender(relay, warehouse, settings, every)] if send_alerts else [])
 
     scoring = Stream("scoring", warehouse, process, [tables.SCORED_TICKS, tables.UNSCORED_TICKS], "update")
     return in_series(scoring.start(_with_first_prices(ticks), every), start_sending, every)
@@ -150,11 +147,11 @@ def running_cooldowns(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Da
     This reads the senders' checkpoints, so it works whether or not they are running.
     """
     spark, keys = warehouse.spark, "symbol string, alert_type string"
-    folders = {outbox.name: checkpoint(warehouse, sender) for outbox, sender in _SENDERS.items()}
+    checkpoints = {outbox.name: Checkpoint(warehouse, sender) for outbox, sender in _SENDERS.items()}
     states = (
-        last_passes(spark, folder, keys).withColumn("outbox", F.lit(outbox))
-        for outbox, folder in folders.items()
-        if Storage(spark, folder).names(f"{folder}/commits")
+        last_passes(spark, checkpoint.folder, keys).withColumn("outbox", F.lit(outbox))
+        for outbox, checkpoint in checkpoints.items()
+        if checkpoint.last_finished() >= 0
     )
     sent = reduce(DataFrame.unionByName, states, from_records(spark, [], f"outbox string, {keys}, passed_at timestamp"))
     waits = sent.withColumn("quiet_until", F.col("passed_at") + F.lit(settings.cooldown))
@@ -173,6 +170,21 @@ def _with_first_prices(ticks: DataFrame) -> DataFrame:
     return checked.unionByName(first_prices(arrived, "struct(batch_time, seq)"), allowMissingColumns=True)
 
 
+def _start_tick_sender(
+    relay: Relay, warehouse: Warehouse, settings: Settings, every: timedelta | None
+) -> StreamingQuery:
+    start = partial(_start_sender, relay.stream(), "ts", tables.TICK_OUTBOX, warehouse, settings)
+    if every:
+        return start(min(every, _SENDER_PAUSE), relay.note_batch_read)
+    checkpoint = Checkpoint(warehouse, _SENDERS[tables.TICK_OUTBOX])
+    begun_earlier, sender = checkpoint.last_begun(), start(None)
+    sender.awaitTermination()
+    # A sender also ends when it is stopped. Only a batch that it began and finished in this run has taken everything.
+    if checkpoint.last_finished() > begun_earlier:
+        relay.note_all_read()
+    return sender
+
+
 def _start_sender(
     alerts: DataFrame,
     time: str,

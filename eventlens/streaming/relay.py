@@ -38,3 +38,8 @@ class Relay:
         self._n_batches_read += 1
         while self._made and self._made[0][0] <= self._n_batches_read:
             self._storage.remove(self._made.popleft()[1])
+
+    def note_all_read(self) -> None:
+        """To be called once the writer has ended and the reader has caught up with it."""
+        while self._made:
+            self._storage.remove(self._made.popleft()[1])

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.plans.housekeeping import compact
 from eventlens.sources.scratch import short_lived_scratch
-from eventlens.sources.storage import Storage
 from eventlens.sources.tables import Table
 from eventlens.sources.warehouse import MicroBatch, Warehouse
+from eventlens.streaming.checkpoints import Checkpoint
 
 
 @dataclass(frozen=True)
@@ -42,18 +42,12 @@ class Stream:
         A batch that was cut short may have published its rows already, while Spark works out its state anew. So it is
         first finished under the terms of its first try, and the state agrees with what went out.
         """
-        folder = checkpoint(self.warehouse, self.name)
-        storage, wanted = Storage(self.warehouse.spark, folder), json.dumps(terms, sort_keys=True)
-
-        def newest(log: str) -> int:
-            return max(map(int, filter(str.isdigit, storage.names(f"{folder}/{log}"))), default=-1)
-
-        recorded = newest("terms")
-        earlier = storage.read_text(f"{folder}/terms/{recorded}") if recorded >= 0 else None
+        checkpoint = Checkpoint(self.warehouse, self.name)
+        earlier, wanted = checkpoint.terms(), json.dumps(terms, sort_keys=True)
         if earlier != wanted:
-            if earlier and newest("offsets") > newest("commits"):
+            if earlier and checkpoint.last_begun() > checkpoint.last_finished():
                 self._writer(source(**json.loads(earlier))).trigger(once=True).start().awaitTermination()
-            storage.publish_text(f"{folder}/terms/{recorded + 1}", wanted)
+            checkpoint.record_terms(wanted)
         return self.start(source(**terms), every)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
@@ -68,7 +62,7 @@ class Stream:
                 compact(self.warehouse, table)
 
         writer = source.writeStream.outputMode(self.output_mode).foreachBatch(each_batch)
-        return writer.option("checkpointLocation", checkpoint(self.warehouse, self.name))
+        return writer.option("checkpointLocation", Checkpoint(self.warehouse, self.name).folder)
 
 
 class Stages(tuple[StreamingQuery, ...]):
@@ -100,7 +94,3 @@ def in_series(first: StreamingQuery, start_rest: Callable[[], Stages], every: ti
     except BaseException:
         first.stop()
         raise
-
-
-def checkpoint(warehouse: Warehouse, stream: str) -> str:
-    return f"{warehouse.root}/_checkpoints/{stream}"

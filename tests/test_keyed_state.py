@@ -141,7 +141,9 @@ def test_the_relay_to_the_sender_stays_small_and_loses_nothing(ticks, warehouse,
         for n in range(5):
             land(tmp_path, "trade_ticks", [tick(2 * n, "A", 100, f"{n}0:00"), tick(2 * n + 1, "A", 106, f"{n}0:00")])
             stages.processAllAvailable()
-    assert values(warehouse.read(tables.TICK_OUTBOX), "seq") == [1, 3, 5, 7, 9]
+    land(tmp_path, "trade_ticks", [tick(10, "A", 106, "44:59"), tick(11, "A", 106, "45:00")])
+    alerts.start_alerting(ticks, warehouse).awaitTermination()
+    assert values(warehouse.read(tables.TICK_OUTBOX), "seq") == [1, 3, 5, 7, 9, 11]
     assert len(list(Path(warehouse.root, "_relays/raised_alerts").iterdir())) == 2
 
 
