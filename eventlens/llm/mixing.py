@@ -25,6 +25,8 @@ Weighting = Callable[[DataFrame], DataFrame]
 _RUN = 1 << 16
 # The numbers of copies that `apply_mix` can tell a row where it lies. The first stands for all other cases.
 _TAGS = range(-1, 4)
+# A target that is smaller than its source's texts cannot be met however often they are rounded anew.
+_MAX_REPAIRS = 4
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -64,6 +66,7 @@ def plan_mix(
 
     Each source is left with one fraction, which is rounded. If that falls on a text so long that the source would miss
     its target by more than the share `tolerance`, the source's other documents are rounded anew to make up for it.
+    That is tried a few times. Where no texts are short enough, the miss is at most half of one.
 
     Null is a source like any other. Texts without a word, null ones included, get no copy. Rows that agree in id,
     text and source are one document that stands for `n_rows` and may get `max_copies` for each. Ids may be null.
@@ -162,17 +165,17 @@ def _round_to_targets(
     whole = f"double(if({shortfall('floor(copies)')} <= {shortfall('ceil(copies)')}, floor(copies), ceil(copies)))"
     wanted = f"if(size > 0, least(greatest(0, open_target) / open_size, {max_copies}) * n_rows, 0)"
     still_open, done = documents.selectExpr("*", "target AS open_target", "source_size AS open_size"), []
-    while True:
+    for repairs_left in reversed(range(_MAX_REPAIRS + 1)):
         decided, last = trade(still_open.withColumns({"copies": F.expr(wanted), "node": F.col("leaf")}))
-        done.append(last.withColumn("copies", F.expr(whole)))
         missed = last.where(f"abs({whole} - copies) * size > {tolerance} * target").selectExpr(
             "source AS missed", f"open_target - {whole} * size AS open_target", "open_size - size * n_rows AS open_size"
         )
-        if missed.isEmpty():
-            return reduce(DataFrame.unionByName, done, decided)
+        if not repairs_left or missed.isEmpty():
+            break
         missed, is_missed = materialize(missed), F.expr("source <=> missed")
-        done.append(decided.join(missed, is_missed, "left_anti"))
+        done += [last.withColumn("copies", F.expr(whole)), decided.join(missed, is_missed, "left_anti")]
         still_open = decided.drop("open_target", "open_size").join(missed, is_missed).drop("missed")
+    return reduce(DataFrame.unionByName, [*done, decided, last.withColumn("copies", F.round("copies"))])
 
 
 def _trade_up_the_tree(undecided: DataFrame, n_nodes: int, fan_in: int, seed: int) -> tuple[DataFrame, DataFrame]:

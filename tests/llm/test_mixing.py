@@ -93,6 +93,12 @@ def test_other_texts_make_up_for_one_that_is_too_long_to_be_rounded(spark):
     assert sum(row.copies * row.size for row in plan.collect()) == 840
 
 
+def test_a_target_smaller_than_every_text_is_missed_by_half_a_text_at_most(spark):
+    docs = documents(spark, [(n, "w " * 100, "en", "a") for n in range(1_000)])
+    plan = plan_mix(docs, named_weights({"a": 1}), budget_share=0.0003)
+    assert values(plan, "copies") == [0] * 1_000
+
+
 def test_no_rows(spark):
     assert apply_mix(documents(spark), plan_mix(documents(spark), named_weights({"a": 1}))).collect() == []
 
