@@ -1,39 +1,71 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Every step is an aggregation and a join that never adds edges, and the number of steps grows with the logarithm of
-a component's size. No task holds a component, or even all neighbours of one node.
+The small-star step goes further than the paper's: a task replaces each block of its edges by the stars of that block's
+own components. No step adds edges, and the number of steps grows with the logarithm of a component's size. A task holds
+one block at a time, and a node leaves each block with one smaller neighbour at most, so none grows hot.
 """
 
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.batches import Batches, map_batches
 from eventlens.sources.scratch import materialize, release
 
+_BATCHES_PER_BLOCK = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The `root`, the smallest node of its component, of each `node` in the links (`a`, `b`) that is no root itself."""
-    edges = materialize(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    """The `root`, the smallest node of its component, of each `node` in the links (`a`, `b`) that is no root itself.
+
+    Nodes are bigints. Repeated links count once, and those with a null or with equal ends not at all.
+    """
+    directed = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    # A hub may start with any number of smaller neighbours, so at first its edges are dealt out by both ends.
+    edges = _small_star(directed.repartition("high", "low"))
     while True:
-        ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-        nodes = materialize(
-            ends.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("least"), F.count("*").alias("degree"))
-        )
-        if nodes.where("least < node AND degree > 1").isEmpty():
-            return edges.selectExpr("high AS node", "low AS root")
-        halfway = _large_star(edges, nodes)
-        release(edges, nodes)
-        edges = _small_star(halfway)
+        ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+        nodes = materialize(ends.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("greatest")))
+        if nodes.where("least < node AND least < greatest").isEmpty():
+            release(edges)
+            return nodes.where("least < node").selectExpr("node", "least AS root")
+        earlier, edges = edges, _small_star(_large_star(edges, nodes).repartition("high"))
+        release(earlier, nodes)
+
+
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same components in the fewest links: from every node but the smallest of each component to that one."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        ends = roots[ends]
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return nodes[linked], nodes[roots[linked]]
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to the least node that it knows."""
-    return materialize(edges.join(nodes, F.col("low") == F.col("node")).selectExpr("high", "least AS low"))
+    return edges.join(nodes, F.col("low") == F.col("node")).selectExpr("high", "least(low, least) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node ties itself and its smaller neighbours to the least of them."""
-    least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
-    moved = edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-    moved = materialize(moved.distinct())
-    release(edges, least)
-    return moved
+    """Within its partition, every node ties itself and its smaller neighbours to the least node that they reach."""
+    return materialize(map_batches(edges.sortWithinPartitions("high"), _contract, "high bigint, low bigint"))
+
+
+def _contract(batches: Batches) -> Batches:
+    """A block's last node may have more edges in the next one, so its one new edge is held over to meet them."""
+    held = []
+    for block in batched(batches, _BATCHES_PER_BLOCK):
+        high, low = (column.to_numpy() for column in pa.concat_batches([*held, *block]).columns)
+        nodes, roots = spanning_stars(high, low)
+        stars = pa.record_batch([nodes, roots], schema=block[0].schema)
+        held = [stars.filter(nodes == high[-1])]
+        yield stars.filter(nodes != high[-1])
+    yield from held

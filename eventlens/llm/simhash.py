@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import Batches, for_each, map_batches
-from eventlens.llm.components import connected_components
+from eventlens.llm.components import connected_components, spanning_stars
 from eventlens.llm.corpus import identity, text_of
 from eventlens.llm.survivors import keep_survivors
 from eventlens.sources.scratch import materialize
@@ -136,7 +136,8 @@ def shelf_masks(radius: int) -> list[int]:
 def _link_tiles(batches: Batches, radius: int) -> Batches:
     for batch in batches:
         for left, right in zip(batch["left"], batch["right"], strict=True):
-            a, b = _spanning_links(*_close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius))
+            # A dense group sends fewer links than it has fingerprints, never all its pairs.
+            a, b = spanning_stars(*_close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius))
             if len(a):
                 yield pa.record_batch({"a": a, "b": b})
 
@@ -149,16 +150,3 @@ def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.n
         cells.append(np.flatnonzero(distances <= radius) + start * len(right))
     rows, columns = np.divmod(np.concatenate(cells), len(right))
     return left[rows], right[columns]
-
-
-def _spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer links than fingerprints with the same components, so that a dense group never sends all its pairs."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-        ends = roots[ends]
-    linked = np.flatnonzero(roots != np.arange(len(nodes)))
-    return nodes[linked], nodes[roots[linked]]

@@ -11,7 +11,7 @@ from eventlens.llm.components import connected_components
 from eventlens.llm.queries import near_copies
 from eventlens.llm.simhash import drop_near_copies, find_near_copies, near_links, shelf_masks, shelves_of, tile_pairs
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose, words_of
-from tests.support import by_key, frame, values
+from tests.support import by_key, frame, session_with, values
 
 ROWS = [(1, "One TWO"), (2, "one\ntwo"), (3, "É b c"), (4, "é b c"), (5, prose(5, 3000)), *ODD_ROWS]
 ROWS += [(6, prose(5, 3000) + " end"), (None, prose(5, 3000)), (9007, "start " + LONG_TEXT)]
@@ -109,3 +109,13 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     links = [*zip(chain, chain[1:]), *((5_000, spoke) for spoke in range(1_000, 3_000)), (7_000, 7_000)]
     roots = dict(connected_components(frame(spark, "a bigint, b bigint", links)).collect())
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(1_001, 3_000), 5_000], 1_000)
+
+
+def test_the_edges_of_a_node_meet_even_if_blocks_part_them(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    generator = random.Random(3)
+    links = [(generator.randrange(-400, 400), generator.randrange(-400, 400)) for _ in range(500)]
+    links += [(2**63 - 1, spoke) for spoke in range(1_000, 1_100)]
+    wanted = components_of([end for link in links for end in link], links)
+    found = connected_components(frame(session, "a bigint, b bigint", [*links, *links[:50], (None, 1)])).collect()
+    assert in_any_order(found) == in_any_order((node, root) for node, root in wanted.items() if node != root)
