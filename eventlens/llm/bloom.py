@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.sources.scratch import materialize
+from eventlens.sources.scratch import materialize, release
 
 MAX_FILTER_BYTES = 128 << 20
 
@@ -24,8 +25,7 @@ def split_by_membership(
     rows: DataFrame, key: Column, members: DataFrame, max_bytes: int = MAX_FILTER_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` is surely not in the one column of `members`, and those whose key may be."""
-    probed = with_possible_tags(rows, key, members.toDF("key").withColumn("tag", F.lit(0)), [0], max_bytes)
-    return probed.where("size(_tags) = 0").drop("_tags"), probed.where("size(_tags) > 0").drop("_tags")
+    return _split(_probed(rows, key, members, max_bytes))
 
 
 def with_possible_tags(
@@ -37,24 +37,35 @@ def with_possible_tags(
     `max_bytes` members it merely calls more tags possible. `members` is read twice.
     """
     n_pages = max(1, min(members.count() * _BYTES_PER_KEY + _PAGE_BYTES - 1, max_bytes) // _PAGE_BYTES)
-    bit = F.explode(F.array(*_bits(F.col("key"), F.col("tag"))))
-    bits = members.select(_page(F.col("key"), n_pages).alias("_page"), bit.alias("bit"))
+    hashed = F.col("_hash")
+    page, bit = F.pmod(hashed, F.lit(n_pages)), F.explode(F.array(*_bits(hashed, F.col("tag"))))
+    bits = members.withColumn("_hash", F.xxhash64("key")).select(page.alias("_page"), bit.alias("bit"))
     # Dealing the bits out first stops every task from sending a nearly empty copy of every page.
-    pages = bits.repartition("_page").groupBy("_page").agg(F.bitmap_construct_agg("bit").alias("_bitmap"))
+    pages = bits.repartition("_page").groupBy("_page").agg(_words(F.bitmap_construct_agg("bit")).alias("_bitmap"))
 
-    probed = rows.join(F.broadcast(pages), _page(key, n_pages) == F.col("_page"), "left")
-    is_found = {tag: reduce(and_, map(_is_set, _bits(key, F.lit(tag)))) for tag in tags}
+    probed = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(pages), page == F.col("_page"), "left")
+    is_found = {tag: reduce(and_, map(_is_set, _bits(hashed, F.lit(tag)))) for tag in tags}
     possible = F.concat(*(F.when(is_found[tag], F.lit([tag])).otherwise(F.array()) for tag in tags))
-    return probed.withColumn("_tags", possible).drop("_page", "_bitmap")
+    return probed.withColumn("_tags", possible).drop("_hash", "_page", "_bitmap")
 
 
 def split_by_repetition(rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BYTES) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` surely occurs once, and those whose key may repeat, in two passes over `rows`.
+    """The rows whose `key` surely occurs once, and those whose key may repeat. `rows` should be narrow and stored.
 
-    Pass one finds the `cells_seen_twice`. These go into a compact filter, which pass two probes with every row.
+    Pass one finds the `cells_seen_twice`. These go into a compact filter, which pass two probes with every row. That
+    filter is cut by ranges of cells into shards of at most `max_bytes`, which are broadcast one after the other. So it
+    never fills up, and false alarms stay as rare among billions of repeats as among a few. No row is shuffled.
     """
-    cell = F.pmod(F.xxhash64(key), F.lit(_CELLS_PER_SHEET * (1 + rows.count() // _ROWS_PER_SHEET)))
-    return split_by_membership(rows, cell, materialize(cells_seen_twice(rows, cell)), max_bytes)
+    n_cells, cell = _CELLS_PER_SHEET * (1 + rows.count() // _ROWS_PER_SHEET), F.col("_cell")
+    # In this order a shard's rows lie on a few pages of each file, and Parquet skips the others.
+    ordered = materialize(rows.withColumn("_cell", F.pmod(F.xxhash64(key), F.lit(n_cells))).sortWithinPartitions(cell))
+    repeated = materialize(cells_seen_twice(ordered, cell).toDF("_cell"))
+    n_shards = 1 + repeated.count() * _BYTES_PER_KEY // max(max_bytes, _PAGE_BYTES)
+    bounds = (n_cells * shard // n_shards for shard in range(n_shards + 1))
+    shards = (cell.between(start, end - 1) for start, end in pairwise(bounds))
+    probed = [materialize(_probed(ordered.where(shard), cell, repeated.where(shard), max_bytes)) for shard in shards]
+    release(ordered, repeated)
+    return _split(reduce(DataFrame.union, probed).drop("_cell"))
 
 
 def cells_seen_twice(rows: DataFrame, cell: Column) -> DataFrame:
@@ -76,14 +87,25 @@ def cells_seen_twice(rows: DataFrame, cell: Column) -> DataFrame:
     return merged.selectExpr(f"sheet * {_CELLS_PER_SHEET} + bit AS cell")
 
 
-def _page(key: Column, n_pages: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_pages))
+def _probed(rows: DataFrame, key: Column, members: DataFrame, max_bytes: int) -> DataFrame:
+    return with_possible_tags(rows, key, members.toDF("key").withColumn("tag", F.lit(0)), [0], max_bytes)
+
+
+def _split(probed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return probed.where("size(_tags) = 0").drop("_tags"), probed.where("size(_tags) > 0").drop("_tags")
 
 
 def _bits(key: Column, tag: Column) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, tag, F.lit(probe)), F.lit(8 * _PAGE_BYTES)) for probe in range(_BITS_SET_PER_KEY)]
+    return [F.hash(key, tag, F.lit(probe)).bitwiseAND(8 * _PAGE_BYTES - 1) for probe in range(_BITS_SET_PER_KEY)]
+
+
+def _words(bitmap: Column) -> Column:
+    """A bitmap as 64-bit words. Bytes become numbers only by way of text, which is too slow to do for every probe."""
+    digits = F.regexp_extract_all(F.hex(bitmap), F.lit(".{16}"), 0)
+    return F.transform(digits, lambda word: F.conv(word, 16, -10).cast("bigint"))
 
 
 def _is_set(bit: Column) -> Column:
-    byte = F.substring("_bitmap", (F.shiftright(bit, 3) + 1).cast("int"), 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    # A bitmap counts its bytes from the front, and a word from its low end.
+    place = bit.bitwiseAND(0o77).bitwiseXOR(0o70)
+    return F.getbit(F.get("_bitmap", F.shiftright(bit, 6)), place) == 1

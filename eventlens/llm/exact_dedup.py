@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.bloom import MAX_FILTER_BYTES, split_by_repetition
 from eventlens.llm.corpus import WHITE_SPACE, identity, text_of
 from eventlens.llm.survivors import keep_survivors
-from eventlens.sources.scratch import materialize
+from eventlens.sources.scratch import materialize, release
 
 
 def find_exact_copies(
@@ -26,6 +26,7 @@ def find_exact_copies(
     digest = F.unhex(F.sha2(_without_white_space(text), 256)).alias("digest")
     hashed = materialize(docs.select(identity(id_col, text_col), digest, F.length(text).alias("length")))
     unique, suspects = split_by_repetition(hashed, F.col("digest"), max_filter_bytes)
+    release(hashed)
 
     keeper = F.expr("min(struct(-length, identity.doc_id IS NULL, identity)).identity")
     groups = suspects.groupBy("digest").agg(keeper.alias("keeper"), F.count("*").alias("group_size"))

@@ -13,7 +13,7 @@ from tests.support import frame
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "identity document key row size kept score copies count text_hash digest fingerprint ids spans stratum words "
-    "toxic quality votes draw _page _bitmap a.b"
+    "toxic quality votes draw _page _bitmap _hash _cell _tags a.b"
 ).split()
 
 _SYLLABLES = "ba ce di fo gu han jer kil mon nut pa re si to vu wen".split()

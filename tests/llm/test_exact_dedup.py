@@ -32,13 +32,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert values(kept, "doc_id", "identity") == [(n, "mine") for n in (None, 4, 6, 7, 9003, 9004, 9004, 9006)]
 
 
-@pytest.mark.parametrize(("max_bytes", "most_suspects"), [(1 << 20, 42_000), (1, 100_000)])
-def test_every_repeat_is_a_suspect_and_few_others_are(spark, max_bytes, most_suspects):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 1], ids=["one shard", "ten shards"])
+def test_every_repeat_is_a_suspect_and_few_others_are(spark, max_bytes):
     rows = spark.range(100_000).selectExpr("if(id < 40000, id div 2, id) AS key")
     unique, suspects = split_by_repetition(rows, F.col("key"), max_bytes)
     n_unique, least = unique.selectExpr("count(*)", "min(key)").first()
     assert least >= 40_000
-    assert suspects.count() == 100_000 - n_unique <= most_suspects
+    assert suspects.count() == 100_000 - n_unique <= 40_500
 
 
 @pytest.mark.parametrize(("key", "repeated"), [("id", []), ("if(id % 3 = 0 OR id = 199999, id % 3, id)", [0, 1])])
