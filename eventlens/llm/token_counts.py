@@ -43,8 +43,10 @@ def count_tokens(
     frequencies = materialize(_frequencies(texts, model, common.toArrow()))
 
     rare = frequencies.select("row", F.inline("rare"))
+    # Spark splits a hot key only if the other side comes straight from a shuffle, so the counts are written down.
+    piece_counts = materialize(_with_piece_counts(rare.select("pre_token").distinct(), model))
     rare_tokens = (
-        rare.join(_with_piece_counts(rare.select("pre_token").distinct(), model), "pre_token")
+        rare.join(piece_counts.hint("merge"), "pre_token")
         .groupBy("row")
         .agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("rare_tokens"))
     )

@@ -8,7 +8,7 @@ from eventlens.llm import queries
 from eventlens.llm.piece_codec import decode_ids, encode_texts
 from eventlens.llm.token_counts import count_tokens
 from tests.llm.support import ODD_ROWS, documents, in_any_order
-from tests.support import by_key, frame, records, values
+from tests.support import by_key, frame, records, session_with, values
 
 AWKWARD = [" ", "  ", " " * 17, "\n", "\r", "\t", "\0", "▁", "a", "aa", "-", "<s>", "<0x41>", "😀", "𐍈", "�", "é"]
 
@@ -46,6 +46,15 @@ def test_counts_are_the_librarys_however_much_is_broadcast(spark, model, library
     assert in_any_order(found) == in_any_order(wanted)
 
 
+def test_a_ruler_line_in_every_text_is_split_over_tasks(spark, model, library):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    session = session_with(spark, {f"spark.sql.adaptive.{size}": "8k" for size in sizes})
+    text = "Contents " + "=" * 72
+    counts = count_tokens(session.range(0, 20_000, 1, 4).selectExpr("id AS doc_id", f"'{text}' AS text"), model)
+    assert [row.n_tokens for row in counts.collect()] == [len(library.encode(text))] * 20_000
+    assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_rows(spark, model):
     assert count_tokens(documents(spark), model).collect() == []
     assert decode_ids(encode_texts(documents(spark), model), model).collect() == []
