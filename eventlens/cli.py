@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime, timedelta
@@ -34,6 +35,9 @@ from eventlens.streaming.runner import Stages
 
 log = logging.getLogger("eventlens")
 
+# However long a stream was down, one key's share of a batch must fit into the task that holds its state.
+LIVE_BATCH_MEGABYTES = 256
+
 
 @dataclass(frozen=True)
 class Commands:
@@ -169,7 +173,11 @@ class Commands:
         self._deliver(query(self.spark, self.options.input, **taken))
 
     def _stream(self, name: str) -> DataFrame:
-        return self.landing.stream(name, self.options.files_per_batch)
+        """A stream that keeps running takes files in the order of their landing anyway, so it can always be bounded."""
+        megabytes = self.options.megabytes_per_batch
+        if megabytes is None:
+            megabytes = LIVE_BATCH_MEGABYTES if self.options.every else 0
+        return self.landing.stream(name, self.options.files_per_batch, math.ceil(megabytes * 2**20))
 
     def _expiry(self) -> Expiry | None:
         return Expiry(self.settings) if self.options.expire else None
@@ -221,7 +229,10 @@ def _parser() -> argparse.ArgumentParser:
     live, score, notify, record = map(add, (Commands.live, Commands.score, Commands.notify, Commands.record))
     for options in (live, score, notify, record):
         options.add_argument("--every", type=_seconds, help="seconds between batches; without it, catch up and end")
-        options.add_argument("--files-per-batch", type=int, help="leave further files to later batches, oldest first")
+        bound = options.add_mutually_exclusive_group()
+        bound.add_argument("--files-per-batch", type=int, help="leave further files to later batches, oldest first")
+        by_size = f"the same by their size; {LIVE_BATCH_MEGABYTES} with --every unless given, and 0 for no bound"
+        bound.add_argument("--megabytes-per-batch", type=float, help=by_size)
     cooldowns = add(Commands.cooldowns, landing=False)
     for options in (live, score, notify, cooldowns):
         options.add_argument("--cooldown", type=_seconds, default=DEFAULTS.cooldown, help="seconds between like alerts")

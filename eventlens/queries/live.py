@@ -122,6 +122,15 @@ def alert_outbox_stream(spark: SparkSession, folder: str, settings: Settings = D
     return warehouse.read(tables.REQUEST_OUTBOX).drop("message")
 
 
+def running_cooldowns(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the stopped notifier was holding back at its newest request, and until when, read from its saved state."""
+    landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
+    alerts.start_notifier(landing.stream("alert_requests"), warehouse, settings).awaitTermination()
+    (newest,) = messages.usable_requests(landing.read("alert_requests")).agg(F.max(F.unix_micros("raised_at"))).first()
+    now = F.timestamp_micros(F.lit(newest).cast("bigint"))
+    return alerts.running_cooldowns(warehouse, settings, now).drop("outbox")
+
+
 def feed_to_alert_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts that the raw feed ends in, after watchlist, throttle, scoring and cooldown."""
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)

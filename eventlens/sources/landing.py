@@ -65,15 +65,17 @@ class Landing:
             raise MissingColumns(f"{name} lacks the columns {', '.join(missing)}")
         return rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
         """The input as a stream, from its earliest file.
 
-        Rows within one micro-batch may come in any order. Limit `files_per_batch` only where files land
-        in `seq` order, since Spark takes them by modification time.
+        Rows within one micro-batch may come in any order. Limit `files_per_batch`, or else `bytes_per_batch`, only
+        where files land in `seq` order, since Spark takes them by modification time. A batch has at least one file.
         """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -141,8 +141,8 @@ def start_live_side(
     return in_series(start_trade_feed(frames, topic, star, presets, warehouse, settings, every), start_rest, every)
 
 
-def running_cooldowns(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """The symbols and alert types that each `outbox` holds back at `settings.as_of`, and until when.
+def running_cooldowns(warehouse: Warehouse, settings: Settings = DEFAULTS, now: Column | None = None) -> DataFrame:
+    """The symbols and alert types that each `outbox` holds back `now`, or else at `settings.as_of`, and until when.
 
     This reads the senders' checkpoints, so it works whether or not they are running.
     """
@@ -155,7 +155,8 @@ def running_cooldowns(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Da
     )
     sent = reduce(DataFrame.unionByName, states, from_records(spark, [], f"outbox string, {keys}, passed_at timestamp"))
     waits = sent.withColumn("quiet_until", F.col("passed_at") + F.lit(settings.cooldown))
-    return waits.where(F.col("quiet_until") > settings.as_of).withColumnRenamed("passed_at", "last_sent_at")
+    running = waits.where(F.col("quiet_until") > (settings.as_of if now is None else now))
+    return running.withColumnRenamed("passed_at", "last_sent_at")
 
 
 def _with_first_prices(ticks: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 A row can pass only if its time is later than that of every row of its key that arrived before it. Each task keeps
 just these *leaders* of its own rows and packs those of one key into a *run*. So the task that holds a hot key's state
-gets a few runs with one entry per distinct time, and jumps through them from one pass to the next.
+gets a few runs with one entry per distinct time, and jumps through them from one pass to the next. It decides by 20
+bytes per entry. The rows themselves stay compressed, and only runs with a row that passes are opened, one at a time.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A run holds its leaders twice over: as fixed-width `_ARRIVAL`s to decide by, and as whole rows, a line of JSON each.
-_RUN = "key string, arrivals binary, rows string"
+_RUN = "key string, arrivals binary, rows binary, n_bytes int"
+_CODEC = "zstd"
 _ARRIVAL = np.dtype([("seq", "<i8"), ("pos", "<i4"), ("at", "<i8")])
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
 _BLOCK_BYTES = 32 << 20
@@ -92,11 +94,14 @@ def _runs(block: pa.RecordBatch) -> pa.RecordBatch:
     rows = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), block["row"].take(leaders))
     buffers = [None, pa.py_buffer((bounds * _ARRIVAL.itemsize).astype(np.int32)), pa.py_buffer(arrivals[leaders])]
     packed = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
-    return pa.record_batch({"key": keys.dictionary, "arrivals": packed, "rows": pc.binary_join(rows, "\n")})
+    lines = pc.binary_join(rows, "\n")
+    compressed = pa.array([pa.compress(text.as_buffer(), _CODEC, asbytes=True) for text in lines], pa.binary())
+    run = {"key": keys.dictionary, "arrivals": packed, "rows": compressed, "n_bytes": pc.binary_length(lines)}
+    return pa.record_batch(run)
 
 
 def _decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, gap: int) -> Iterator[pd.DataFrame]:
-    _, packed, texts = np.concatenate([chunk.to_numpy() for chunk in chunks]).T
+    _, packed, texts, sizes = np.concatenate([chunk.to_numpy() for chunk in chunks]).T
     arrivals = np.frombuffer(b"".join(packed), _ARRIVAL)
     order = np.lexsort((arrivals["pos"], arrivals["seq"]))
     leaders = order[_sets_a_record(arrivals["at"][order])]
@@ -109,9 +114,14 @@ def _decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, gap:
         state.update((int(times[passes[-1]]),))
         passed = np.zeros(len(arrivals), bool)
         passed[leaders[passes]] = True
-        per_run = zip(texts, np.split(passed, np.cumsum([*map(len, packed)]) // _ARRIVAL.itemsize), strict=False)
-        rows = [row for text, own in per_run if own.any() for row in compress(text.split("\n"), own)]
-        yield pd.DataFrame({"row": rows})
+        per_run = np.split(passed, np.cumsum([*map(len, packed)]) // _ARRIVAL.itemsize)
+        yield pd.DataFrame({"row": list(chain.from_iterable(map(_chosen_rows, texts, sizes, per_run)))})
+
+
+def _chosen_rows(compressed: bytes, n_bytes: int, chosen: np.ndarray) -> list[str]:
+    if not chosen.any():
+        return []
+    return list(compress(pa.decompress(compressed, n_bytes, _CODEC, asbytes=True).decode().split("\n"), chosen))
 
 
 def _sets_a_record(values: np.ndarray) -> np.ndarray:

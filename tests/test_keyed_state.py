@@ -1,5 +1,6 @@
 """What a micro-batch costs and remembers: its work must follow its own keys and times, not all that came before."""
 
+import os
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,16 +8,19 @@ from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens import cli
 from eventlens.plans.probing import stored_at_the_times_of
+from eventlens.queries import live
 from eventlens.settings import Settings
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
 from eventlens.streaming import alerts, tick_tables
+from eventlens.streaming.checkpoints import Checkpoint
 from eventlens.streaming.runner import Stages
 from eventlens.streaming.spacing import last_passes, leader_runs, space_out_stream
 from tests.support import INF, frame, land, rows_scanned, unreadable, utc, values
@@ -79,9 +83,52 @@ def test_one_hot_key_gets_the_sequential_answer(spark, space, count, step_micros
 
 def test_a_hot_key_is_thinned_to_its_distinct_times_before_it_is_shuffled(spark):
     rows = spark.range(0, 600_000, 1, 8).selectExpr("'A' AS key", "id AS seq", "timestamp_seconds(id div 10000) AS ts")
-    runs = values(leader_runs(rows, ["key"], "ts"), "rows")
+    runs = values(leader_runs(rows, ["key"], "ts"), "rows", "n_bytes")
     assert len(runs) == 8
-    assert sum(len(run.splitlines()) for run in runs) < 60 + 8
+    assert sum(len(pa.decompress(*run, "zstd", asbytes=True).splitlines()) for run in runs) < 60 + 8
+
+
+def test_a_hot_key_whose_times_all_differ_reaches_its_task_in_a_fraction_of_its_size(spark):
+    fields = ["'alert_spike' AS alert_type", "round(100 + rand(1), 2) AS price", "'Consumer Cyclical' AS sector"]
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("'A' key", "id seq", "timestamp_micros(id * 997) ts", *fields)
+    sizes = leader_runs(rows, ["key"], "ts").selectExpr("sum(length(arrivals) + length(rows))", "sum(n_bytes)")
+    sent, as_text = sizes.first()
+    assert sent < min(200_000 * 32, as_text / 3)
+
+
+def test_state_that_the_executors_lose_comes_back_from_the_checkpoint(spark, ticks, warehouse, tmp_path):
+    stores = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.streaming.state, "StateStore$"), "MODULE$")
+    land(tmp_path, "trade_ticks", [tick(1, "A", 100, "00:00"), tick(2, "A", 106, "00:01")])
+    with running(alerts.start_alerting(ticks, warehouse, every=OFTEN)) as stages:
+        stages.processAllAvailable()
+        stores.stop()
+        land(tmp_path, "trade_ticks", [tick(3, "A", 107, "05:00"), tick(4, "A", 108, "05:01")])
+        stages.processAllAvailable()
+    assert values(warehouse.read(tables.TICK_OUTBOX), "seq", "base_price") == [(2, 100), (4, 100)]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tmp_path):
+    for seq, second in enumerate((0, 299, 300, 599, 600)):
+        land(tmp_path, "alert_requests", [(seq, START + timedelta(seconds=second), "A", "alert_spike", 106, 6)])
+    files = sorted((tmp_path / "alert_requests.parquet").iterdir())
+    for age, path in enumerate(reversed(files)):
+        os.utime(path, (time.time() - age,) * 2)
+    bound = ["--megabytes-per-batch", str(2.5 * files[0].stat().st_size / 2**20)]
+    assert cli.main(["notify", "--input", str(tmp_path), "--warehouse", warehouse.root, *bound]) == 0
+    assert Checkpoint(warehouse, "notifier").last_finished() == 2
+    assert values(warehouse.read(tables.REQUEST_OUTBOX), "seq") == [0, 2, 4]
+
+
+def test_the_running_cooldowns_are_those_of_the_newest_usable_request(spark, tmp_path):
+    def request(seq: int, second: int, symbol: str, price: float = 106) -> tuple:
+        return seq, START + timedelta(seconds=second), symbol, "alert_spike", price, 6
+
+    land(tmp_path, "alert_requests", [])
+    assert live.running_cooldowns(spark, str(tmp_path)).collect() == []
+    just_over, held_back, late = request(1, 0, "A"), [request(2, 1, "B"), request(3, 300, "B")], request(4, 200, "C")
+    land(tmp_path, "alert_requests", [just_over, *held_back, late, request(5, 900, "D", INF)])
+    waits = values(live.running_cooldowns(spark, str(tmp_path)), "symbol", "quiet_until")
+    assert waits == [("B", START + timedelta(seconds=301)), ("C", START + timedelta(seconds=500))]
 
 
 def test_rows_pass_unchanged_and_the_first_of_a_frame_wins(spark, space):
