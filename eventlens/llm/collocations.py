@@ -4,6 +4,8 @@ Each shard of a few megabytes of text gets an `fm_index` over its word ids, whic
 counts. These are summed across shards before any is judged too rare, so every count is that of the whole corpus.
 """
 
+import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,10 +26,11 @@ from eventlens.sources.scratch import materialize
 UNKNOWN_LANGUAGE = "und"
 
 # Spaces part words. Punctuation and line ends also part the pieces of a text, and no phrase reaches across those.
+_SPACES, _STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _LETTER, _SPACE, _STOP = range(3)
 _KINDS = np.full(256, _LETTER, np.uint8)
-_KINDS[list(b" \t")] = _SPACE
-_KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _STOP
+_KINDS[list(_SPACES)] = _SPACE
+_KINDS[list(_STOPS)] = _STOP
 
 # So much text has about as many n-grams as a task can sum at ease.
 _TEXT_BYTES_PER_BUCKET = 3 << 20
@@ -61,19 +64,28 @@ def mine_collocations(
 
 
 def count_ngrams(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 3, min_count: int = 1
+    docs: DataFrame,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    max_words: int = 3,
+    min_count: int = 1,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Per `lang`, the `count` of each `phrase` whose `length` is up to `max_words`, if it is at least `min_count`.
 
     A to Z are lower-cased, and occurrences may overlap. The empty phrase counts all words. Null and empty texts have
-    none, a null language is 'und', and repeated rows count each time. A very long text is a shard of its own.
+    none, a null language is 'und', and repeated rows count each time. An index takes many times the memory of its text,
+    so a text of over `shard_bytes` is indexed in stretches of about that size. That changes no count.
     """
+    if max_words < 1 or shard_bytes < 1:
+        raise ValueError("max_words and shard_bytes must be positive")
     # In hexadecimal, a language's name can stand before its phrases whatever characters it has.
     lang = F.hex(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(lang.cast("binary").alias("lang"), text_of(text_col).cast("binary").alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // _TEXT_BYTES_PER_BUCKET)
-    totals = sum_across_shards(texts, partial(count_shard, max_words=max_words), n_buckets, min_count)
+    count = partial(count_batch, max_words=max_words, shard_bytes=shard_bytes)
+    totals = sum_across_shards(texts, count, n_buckets, min_count)
     return totals.selectExpr("position(' ', string(key) || ' ') AS gap", "*").selectExpr(
         "string(unhex(string(substr(key, 1, gap - 1)))) AS lang",
         "string(substr(key, gap + 1)) AS phrase",
@@ -108,6 +120,16 @@ def commonest_extensions(ngrams: DataFrame) -> DataFrame:
     return extended.groupBy("lang", "phrase").agg(*commonest)
 
 
+def count_batch(batch: pa.RecordBatch, max_words: int, shard_bytes: int) -> Iterator[pa.Table]:
+    """`count_shard` of all texts of usual length together, and then of each stretch of the longer ones."""
+    is_long = pc.binary_length(batch["text"]).to_numpy() > shard_bytes
+    if not is_long.all():
+        yield count_shard(batch.filter(~is_long), max_words)
+    for row in batch.filter(is_long).to_pylist():
+        for stretch, sign in _signed_stretches(row["text"], shard_bytes, max_words - 1):
+            yield _signed(count_shard(pa.record_batch({"lang": [row["lang"]], "text": [stretch]}), max_words), sign)
+
+
 def count_shard(shard: pa.RecordBatch, max_words: int) -> pa.Table:
     """The `count` of every n-gram in some texts. Its `key` is its language and its words, with a space between each."""
     langs = shard["lang"].dictionary_encode()
@@ -125,6 +147,22 @@ def count_shard(shard: pa.RecordBatch, max_words: int) -> pa.Table:
     return pa.concat_tables(counted)
 
 
+def _signed_stretches(text: bytes, size: int, shared_words: int) -> Iterator[tuple[bytes, int]]:
+    """Stretches that overlap enough to hold every phrase whole, and their overlaps, which must be taken off again."""
+    letter = b"[^%s]" % (_SPACES + _STOPS)
+    seam, start = re.compile(b"%s*((?:[%s]++%s+){,%d})" % (letter, _SPACES, letter, shared_words)), 0
+    while start < len(text):
+        cut, end = seam.match(text, start + size).span(1)
+        yield text[start:end], 1
+        if cut < end:
+            yield text[cut:end], -1
+        start = cut
+
+
+def _signed(counted: pa.Table, sign: int) -> pa.Table:
+    return counted.drop_columns("count").append_column("count", pc.multiply(counted["count"], sign))
+
+
 def _word_ids(texts: pa.Array, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """All texts as one run of ids with a `BREAK` after each piece, and the language and the spelling of each id."""
     lowered = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))

@@ -8,8 +8,9 @@ that are reached in several hops, each of which settles one digit of the bucket'
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +28,24 @@ _NODES_PER_TASK = 4
 
 def sum_across_shards(
     shards: DataFrame,
-    count_shard: Callable[[pa.RecordBatch], pa.Table],
+    count_batch: Callable[[pa.RecordBatch], Iterable[pa.Table]],
     n_buckets: int,
     min_count: int = 1,
     max_fan_out: int = 4096,
 ) -> DataFrame:
     """Each `key` whose `count` over all Arrow batches of `shards` is at least `min_count`.
 
-    `count_shard` gives a batch's `key`s, in bytes without a line feed, with their `count` and an unsigned `hash` that
-    depends on the key alone. A task holds one bucket at a time, and even the commonest key adds to its bucket only
-    one entry per shard. `n_buckets` and `max_fan_out` change the cost and never the result.
+    `count_batch` gives a table for each shard of a batch: its `key`s, in bytes without a line feed, with their `count`,
+    which may be negative, and an unsigned `hash` that depends on the key alone. A task holds one bucket at a time, and
+    even the commonest key adds to its bucket only one entry per shard. `n_buckets` and `max_fan_out` change the cost
+    and never the result.
     """
     network = _Network.reaching(n_buckets, max_fan_out)
 
     def send(batches: Batches) -> Batches:
         # A retried task starts from the same node, so it feeds the same receivers as its first try.
         sender = TaskContext.get().partitionId()
-        for batch in batches:
-            counted = count_shard(batch)
+        for counted in chain.from_iterable(map(count_batch, batches)):
             routes = pa.array((counted["hash"].to_numpy() % network.n_nodes).astype(np.int64))
             yield from network.deal(counted.append_column("route", routes), sender).to_batches()
             # Arrow would keep these blocks while NumPy takes as many again for the next shard.

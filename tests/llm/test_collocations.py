@@ -4,9 +4,10 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from eventlens.llm.collocations import count_ngrams, count_shard, mine_collocations, score_phrases
+from eventlens.llm.collocations import count_batch, count_ngrams, mine_collocations, score_phrases
 from eventlens.llm.fm_index import BREAK, BidirectionalIndex, Phrases
 from eventlens.llm.packed_counts import sum_across_shards
 from eventlens.llm.queries import PHRASE_COLLOCATIONS_SQL, phrase_collocations
@@ -72,15 +73,30 @@ def test_extending_either_way_gives_the_intervals_of_the_sorted_suffixes(spread)
         assert listed(phrases) == listed(index.extend_left(shorter)) == listed(index.extend_right(shorter)) == wanted
 
 
-def test_counts_are_those_of_the_whole_corpus_however_it_is_sharded(spark):
-    counted = count_ngrams(documents(spark, corpus()).repartition(11), max_words=4, min_count=3)
+@pytest.mark.parametrize("size", [2 << 20, 10_000], ids=["whole texts", "a long text in stretches"])
+def test_counts_are_those_of_the_whole_corpus_however_it_is_sharded(spark, size):
+    counted = count_ngrams(documents(spark, corpus()).repartition(11), max_words=4, min_count=3, shard_bytes=size)
     wanted = [(lang, " ".join(words), len(words), n) for (lang, *words), n in all_ngrams(corpus(), 4).items() if n >= 3]
     assert in_any_order(counted.collect()) == in_any_order(wanted)
 
 
+@pytest.mark.parametrize("max_words", [1, 3, 4])
+@pytest.mark.parametrize("size", [1, 7, 50])
+def test_a_long_text_is_indexed_in_small_stretches_that_lose_no_phrase(max_words, size):
+    texts = [*(row[1] for row in corpus()[50:55]), "la " * 60, "a" + " " * 120 + "b\t\tc", "x" * 120 + " y", "." * 60, ""]
+    batch = pa.record_batch({"lang": [b"en"] * len(texts), "text": [text.encode() for text in texts]})
+    found = Counter()
+    for shard in count_batch(batch, max_words, size):
+        counts = {tuple(row["key"].decode().split(" ")): row["count"] for row in shard.to_pylist()}
+        assert counts["en",] <= size // 2 + max_words
+        found.update(counts)
+    assert found == all_ngrams([(0, text, "en") for text in texts], max_words)
+
+
 def test_several_hops_give_the_same_sums_as_one(spark):
     shards = documents(spark, corpus()[:300]).selectExpr("binary('en') AS lang", "binary(text) AS text").repartition(7)
-    direct, relayed = (sum_across_shards(shards, partial(count_shard, max_words=3), 20, 2, fan) for fan in (20, 3))
+    count = partial(count_batch, max_words=3, shard_bytes=200)
+    direct, relayed = (sum_across_shards(shards, count, 20, 2, fan) for fan in (20, 3))
     assert by_key(relayed, "key", "count") == by_key(direct, "key", "count") != {}
 
 
