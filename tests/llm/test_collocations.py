@@ -83,7 +83,8 @@ def test_counts_are_those_of_the_whole_corpus_however_it_is_sharded(spark, size)
 @pytest.mark.parametrize("max_words", [1, 3, 4])
 @pytest.mark.parametrize("size", [1, 7, 50])
 def test_a_long_text_is_indexed_in_small_stretches_that_lose_no_phrase(max_words, size):
-    texts = [*(row[1] for row in corpus()[50:55]), "la " * 60, "a" + " " * 120 + "b\t\tc", "x" * 120 + " y", "." * 60, ""]
+    texts = [row[1] for row in corpus()[50:55]]
+    texts += ["la " * 60, "a" + " " * 120 + "b\t\tc", "x" * 120 + " y", "." * 60, ""]
     batch = pa.record_batch({"lang": [b"en"] * len(texts), "text": [text.encode() for text in texts]})
     found = Counter()
     for shard in count_batch(batch, max_words, size):
