@@ -16,7 +16,7 @@ def published_baselines(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     """Exactly the `live_baselines` of the published star, without shuffling its whole fact.
 
     The baseline date and the last months hold all that nearly every company needs. Only the companies that traded
-    too seldom in those months take volumes from further back, and only if there are any are older months opened.
+    too seldom in those months take volumes from further back, and of older months only their slices are opened.
     """
     companies, fact = warehouse.snapshot(DIM_COMPANY, FACT_DAILY)
     base_day, n_days = settings.baseline_date, settings.baseline_volume_days
@@ -26,8 +26,7 @@ def published_baselines(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     needed = recent.union(base_month.rows.where(f"date = {literal(base_day)}"))
 
     traded = recent.groupBy("symbol").agg(*columns("count_if(volume > 0) AS days"))
-    short = materialize(companies.rows.select("symbol").join(traded.where(f"days >= {n_days}"), "symbol", "left_anti"))
-    if not short.isEmpty():
-        volumes = older.rows.where(f"volume > 0 AND date != {literal(base_day)}")
-        needed = needed.unionByName(volumes.join(short, "symbol", "left_semi"))
-    return live_baselines(companies.rows, needed, settings)
+    listed = companies.rows.select("symbol", "company_sk")
+    short = materialize(listed.join(traded.where(f"days >= {n_days}"), "symbol", "left_anti"))
+    volumes = older.rows_in_slices_of(short).where(f"volume > 0 AND date != {literal(base_day)}")
+    return live_baselines(companies.rows, needed.unionByName(volumes.join(short, "symbol", "left_semi")), settings)

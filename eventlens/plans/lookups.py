@@ -8,6 +8,7 @@ from eventlens.functions.sql import literal, literals
 from eventlens.functions.text import strip
 from eventlens.functions.times import week_start
 from eventlens.reports.series import aligned_period_series, weekly_sector_performance
+from eventlens.sources.scratch import materialize
 from eventlens.sources.tables import DIM_COMPANY, DIM_SECTOR, FACT_DAILY
 from eventlens.sources.warehouse import Files, Warehouse
 
@@ -16,12 +17,14 @@ def chart_points(warehouse: Warehouse, searches: DataFrame | Sequence[str], sect
     """The 'price' chart of every company that a search text names, and the 'trend' chart of the chosen sectors.
 
     Texts may have any case and padding, and come as a list or as a one-column table of any size. Those that name
-    no company, like unknown sectors, give nothing. All points come from one version of the star.
+    no company, like unknown sectors, give nothing. All points come from one version of the star, and the price charts
+    open only those slices of the fact that hold their companies.
     """
     dim_company, dim_sector, fact = warehouse.snapshot(DIM_COMPANY, DIM_SECTOR, FACT_DAILY)
     if isinstance(searches, DataFrame):
         named = searches.toDF("text").selectExpr(f"upper({strip('text')}) AS symbol")
-        companies, facts = (rows.join(named, "symbol", "left_semi") for rows in (dim_company.rows, fact.rows))
+        companies = materialize(dim_company.rows.join(named, "symbol", "left_semi"))
+        facts = fact.rows_in_slices_of(companies).join(companies, "symbol", "left_semi")
     else:
         # Spark works these out while planning, so the scan skips the pages of all other symbols.
         symbols = ", ".join(f"upper({strip(literal(text))})" for text in searches)
@@ -33,9 +36,8 @@ def chart_points(warehouse: Warehouse, searches: DataFrame | Sequence[str], sect
 
 def facts_of(fact: Files, few_companies: DataFrame) -> DataFrame:
     """The facts of a few rows of the company dimension. Of each month, only the files of their slices are opened."""
-    found = few_companies.selectExpr("company_sk", fact.table.partitioning.slice).collect()
-    keys, slices = ({row[place] for row in found} for place in range(2))
-    return fact.rows_of_slices(slices).where(f"company_sk IN ({literals(keys)})")
+    keys = {key for (key,) in few_companies.select("company_sk").collect()}
+    return fact.rows_in_slices_of(few_companies).where(f"company_sk IN ({literals(keys)})")
 
 
 def _price_points(companies: DataFrame, facts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
@@ -80,11 +80,16 @@ class Files:
         """The folders of the partitions whose first day is `wanted`."""
         return replace(self, folders=tuple(folder for folder in self.folders if wanted(_first_day(folder))))
 
-    def rows_of_slices(self, slices: Iterable[int]) -> DataFrame:
-        """The rows of some slices of each partition. The files of the others are not even listed."""
+    def rows_in_slices_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of each partition that share a slice with one of `keys`. Other slices' files are not even listed.
+
+        `keys` may have any size, since only its distinct slices are fetched.
+        """
         root, storage = self.warehouse.root, Storage(self.warehouse.spark, self.warehouse.root)
-        folders = (f"{folder}/{_SLICE}={number}" for number in slices for folder in self.folders)
-        return replace(self, folders=tuple(folder for folder in folders if storage.exists(f"{root}/{folder}"))).rows
+        slices = keys.selectExpr(self.table.partitioning.slice).distinct().collect()
+        wanted = {f"{_SLICE}={number}" for (number,) in slices}
+        found = ((folder, name) for folder in self.folders for name in storage.names(f"{root}/{folder}"))
+        return replace(self, folders=tuple(f"{folder}/{name}" for folder, name in found if name in wanted)).rows
 
 
 @dataclass(frozen=True)
