@@ -119,10 +119,10 @@ def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Setting
 
 
 def _in_full(bars: Files, universe: Files, settings: Settings) -> _Change:
-    warehouse = bars.warehouse
+    warehouse, rows = bars.warehouse, silver_daily(bars.rows, universe.rows, universe.rows, settings)
     recomputed, digests = together(
         warehouse.spark,
-        lambda: warehouse.stage(SILVER_DAILY, silver_daily(bars.rows, universe.rows, universe.rows, settings)),
+        lambda: warehouse.stage(SILVER_DAILY, rows, rearrange=False),
         lambda: warehouse.stage(SILVER_DIGESTS, restating.month_digests(bars.rows)),
     )
     return _Change(recomputed, warehouse.read(SILVER_DAILY), partial(warehouse.replace, recomputed, universe, digests))
@@ -151,7 +151,7 @@ def _by_symbol(bars: Files, changed_months: set[date], universe: Files, run: _Ru
     outdated, standing = restating.split_by_staleness(touched.where(is_old), stale.rows)
     recomputed, copied = together(
         warehouse.spark,
-        lambda: warehouse.stage(SILVER_DAILY, rows),
+        lambda: warehouse.stage(SILVER_DAILY, rows, rearrange=False),
         lambda: warehouse.stage(SILVER_DAILY, standing, rearrange=False),
     )
 

@@ -138,7 +138,8 @@ class Warehouse:
     def stage(self, table: Table, rows: DataFrame, *, rearrange: bool = True) -> Files:
         """Write the table's declared columns of `rows` to a new folder, without showing them to readers.
 
-        Rows that come straight from the table's own files need no shuffle to `rearrange` them.
+        Rows that come straight from the table's own files need no shuffle to `rearrange` them. Nor do rows that were
+        just gathered by symbol: each task then writes a file per month, which holds its symbols' months whole.
         """
         folder = f"{table.name}/data-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
