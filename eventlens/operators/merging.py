@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from eventlens.functions.sql import columns
+
 
 def overwrite(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An update replaces the stored row whole, so its nulls erase stored values."""
@@ -16,6 +18,18 @@ def patch(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFra
     return stored.alias("stored").join(updates.alias("updates"), list(keys), "full").selectExpr(*keys, *values)
 
 
+def update_spans(updates: DataFrame, series: Sequence[str], time: str) -> DataFrame:
+    """For each `series`, such as a symbol, the first and the last `time` that has an update."""
+    owners = columns(*(f"{name} AS span_{name}" for name in series))
+    return updates.groupBy(owners).agg(*columns(f"min({time}) AS span_start", f"max({time}) AS span_end"))
+
+
+def split_by_spans(stored: DataFrame, spans: DataFrame, series: Sequence[str], time: str) -> list[DataFrame]:
+    """The stored rows within the `update_spans`, and the others, which no merge can change."""
+    tests = [*(f"{name} = span_{name}" for name in series), f"{time} >= span_start", f"{time} <= span_end"]
+    return [stored.join(spans, columns(*tests), how) for how in ("left_semi", "left_anti")]
+
+
 def classify_changes(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each update the `stored` values, and its `change`: 'insert', 'update', or null if they are the same."""
     # Inside structs, null equals null.

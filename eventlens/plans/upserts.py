@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from eventlens.operators.merging import overwrite
+from eventlens.operators.merging import overwrite, split_by_spans, update_spans
+from eventlens.plans.parallel import together
 from eventlens.plans.probing import stored_at_the_times_of
+from eventlens.sources.scratch import materialize
 from eventlens.sources.warehouse import Files, MicroBatch
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -13,10 +15,8 @@ Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 def upsert(updates: Files, merge: Merge = overwrite) -> None:
     """Merge staged rows, one per key, into their table. Doing it twice changes nothing."""
-    warehouse, table = updates.warehouse, updates.table
     stored = stored_beside(updates)
-    merged = warehouse.stage(table, merge(stored.rows, updates.rows, table.keys)) if stored.folders else updates
-    warehouse.swap(stored, merged)
+    updates.warehouse.swap(stored, *(_merged(stored, updates, merge) if stored.folders else [updates]))
 
 
 def insert_new(candidates: Files, batch: MicroBatch | None = None) -> None:
@@ -40,3 +40,20 @@ def stored_beside(staged: Files) -> Files:
         return stored
     touched = staged.partitions
     return stored.only(lambda day: day in touched)
+
+
+def _merged(stored: Files, updates: Files, merge: Merge) -> list[Files]:
+    """What takes the place of `stored`. A month's rows that the updates cannot reach are copied, not merged."""
+    warehouse, table, layout = stored.warehouse, stored.table, stored.table.partitioning
+    by_month = layout and layout.by == "month" and layout.column in table.keys
+    series = [name for name in table.keys if name != layout.column] if by_month else []
+    if not series:
+        return [warehouse.stage(table, merge(stored.rows, updates.rows, table.keys))]
+    # With the spans' size known, stored rows are told apart as they are scanned instead of being shuffled.
+    spans = materialize(update_spans(updates.rows, series, layout.column))
+    reached, standing = split_by_spans(stored.rows, spans, series, layout.column)
+    return together(
+        warehouse.spark,
+        lambda: warehouse.stage(table, standing, rearrange=False),
+        lambda: warehouse.stage(table, merge(reached, updates.rows, table.keys)),
+    )

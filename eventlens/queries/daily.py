@@ -66,7 +66,7 @@ def restate_silver_after_backfill(spark: SparkSession, folder: str, settings: Se
             log.error("%s", refusal)
             return old_bars.limit(0)
 
-    corrected, _ = together(spark, backfill, lambda: warehouse.save(SILVER_DAILY, before))
+    corrected, _ = together(spark, backfill, lambda: warehouse.save(SILVER_DAILY, before, rearrange=False))
     return restate_silver(warehouse, corrected, settings)
 
 

@@ -180,9 +180,9 @@ class Warehouse:
 
         self._publish(_group(old.table), swapped, batch)
 
-    def save(self, table: Table, rows: DataFrame) -> DataFrame:
+    def save(self, table: Table, rows: DataFrame, *, rearrange: bool = True) -> DataFrame:
         """Stage `rows`, replace the table with them and return them as stored."""
-        staged = self.stage(table, rows)
+        staged = self.stage(table, rows, rearrange=rearrange)
         self.replace(staged)
         return staged.rows
 

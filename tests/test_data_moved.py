@@ -6,14 +6,16 @@ from unittest import mock
 
 import pytest
 
+from eventlens.operators.merging import patch
 from eventlens.plans import loading
 from eventlens.plans.gate import Gate
 from eventlens.plans.silver import sync_silver
+from eventlens.plans.upserts import upsert
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
 from eventlens.sources.tables import Table
-from eventlens.sources.warehouse import Warehouse
-from tests.support import frame, land
+from eventlens.sources.warehouse import Files, Warehouse
+from tests.support import frame, land, values
 
 SYMBOLS = ("AA", "BB", "CC")
 DAYS = [date(2025, 10, 1) + timedelta(days=offset) for offset in range(200)]
@@ -49,3 +51,18 @@ def test_the_night_writes_daily_rows_from_the_tasks_that_computed_them(spark, wa
     per_sector = warehouse.read(tables.SILVER_DAILY).groupBy("sector").count()
     assert dict(per_sector.collect()) == {"Energy": 400, "Mining": 200}
     assert rows_written(writes, tables.SILVER_DAILY, rearranged=True) == 0
+
+
+def closes(warehouse: Warehouse, *rows: tuple) -> Files:
+    return warehouse.stage(tables.BARS, frame(warehouse.spark, "symbol string, date date, close double", rows))
+
+
+def test_a_patch_merges_only_the_days_between_each_symbols_corrections(warehouse, landing):
+    warehouse.append(closes(warehouse, (None, DAYS[30], 7.0)))
+    merge = mock.Mock(side_effect=patch)
+    upsert(closes(warehouse, ("AA", DAYS[29], 5.0), ("AA", DAYS[32], None), ("ZZ", DAYS[0], 6.0)), merge)
+    assert values(merge.call_args.args[0], "symbol", "date") == [("AA", day) for day in DAYS[29:33]]
+    bars = warehouse.read(tables.BARS)
+    changed = values(bars.where("close IS DISTINCT FROM 10"), "symbol", "date", "close", "volume")
+    assert changed == [(None, DAYS[30], 7, None), ("AA", DAYS[29], 5, 100), ("ZZ", DAYS[0], 6, None)]
+    assert bars.count() == 602
