@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import prices, scoring
 from eventlens.operators.ticks import latest_ticks
-from eventlens.plans.building import publish_all, read_star
+from eventlens.plans.baselines import published_baselines
+from eventlens.plans.building import publish_all
 from eventlens.plans.dashboard import refresh_dashboard
 from eventlens.plans.gate import Gate
 from eventlens.plans.lookups import chart_points, facts_of
@@ -29,9 +30,11 @@ CHOSEN_SECTORS = ("Technology", "Energy", "Retail", "Mining", "Media", "Medicine
 def dashboard_refresh(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the star, score the ticks, rebuild the dashboard from both, and count the rows of each dataset."""
     landing, warehouse = Landing(spark, folder), Warehouse.temporary(spark)
-    warehouse.replace(*stage_landed_star(warehouse, folder, settings))
-    star = read_star(warehouse)
-    baselines = scoring.live_baselines(star.dim_company, star.fact_daily, settings)
+
+    def baselines() -> DataFrame:
+        warehouse.replace(*stage_landed_star(warehouse, folder, settings))
+        return published_baselines(warehouse, settings)
+
     start_scoring(landing.stream("trade_ticks"), baselines, warehouse, settings, send_alerts=False).awaitTermination()
     counts = (
         rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))

@@ -6,11 +6,13 @@ from unittest import mock
 
 import pytest
 
+from eventlens.operators import scoring
 from eventlens.operators.merging import patch
 from eventlens.plans import loading
 from eventlens.plans.gate import Gate
 from eventlens.plans.silver import sync_silver
 from eventlens.plans.upserts import upsert
+from eventlens.queries.dashboard import dashboard_refresh
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
 from eventlens.sources.tables import Table
@@ -66,3 +68,13 @@ def test_a_patch_merges_only_the_days_between_each_symbols_corrections(warehouse
     changed = values(bars.where("close IS DISTINCT FROM 10"), "symbol", "date", "close", "volume")
     assert changed == [(None, DAYS[30], 7, None), ("AA", DAYS[29], 5, 100), ("ZZ", DAYS[0], 6, None)]
     assert bars.count() == 602
+
+
+def test_the_dashboard_takes_its_baselines_from_the_last_months(spark, landing, tmp_path):
+    land(tmp_path, "trade_ticks", [(seq, "AA", 10.0, 199.0 + seq, "2026-04-20 14:00:00") for seq in range(2)])
+    for name in ("recent_bars", "minute_bars"):
+        land(tmp_path, name, [])
+    with mock.patch.object(scoring, "with_trading_recency", side_effect=scoring.with_trading_recency) as window:
+        counts = dict(dashboard_refresh(spark, landing.folder).collect())
+    assert (len(counts), counts["recent_alerts"], counts["sector_drilldown"]) == (11, 1, 3)
+    assert values(window.call_args.args[0], "date")[0] == date(2026, 2, 1)
