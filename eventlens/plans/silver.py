@@ -70,8 +70,10 @@ def refresh_silver(
     first_day = mark - settings.lookback if mark and _as_built(state, settings) == settings else None
     inputs = (bars, members, sector_map(profiles, members, settings), settings)
     rows = silver_daily_since(first_day, *inputs) if first_day else silver_daily(*inputs)
-    staged = warehouse.stage(SILVER_DAILY, rows)
-    change = _Change(staged, stored_beside(staged).rows, partial(upsert if first_day else warehouse.replace, staged))
+    staged = warehouse.stage(SILVER_DAILY, rows, rearrange=False)
+    stored = stored_beside(staged).rows
+    superseded = stored.where(f"date >= {literal(first_day)}") if first_day else stored
+    change = _Change(staged, superseded, partial(upsert if first_day else warehouse.replace, staged))
     return _commit(gate, change, _Run(datetime.now(UTC), first_day, mark), members, settings)
 
 

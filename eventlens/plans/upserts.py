@@ -52,6 +52,10 @@ def _merged(stored: Files, updates: Files, merge: Merge) -> list[Files]:
     # With the spans' size known, stored rows are told apart as they are scanned instead of being shuffled.
     spans = materialize(update_spans(updates.rows, series, layout.column))
     reached, standing = split_by_spans(stored.rows, spans, series, layout.column)
+    if merge is overwrite:
+        # The staged updates are final as they are, so they are published instead of being written again.
+        between = reached.join(updates.rows, list(table.keys), "left_anti")
+        return [warehouse.stage(table, standing.unionByName(between), rearrange=False), updates]
     return together(
         warehouse.spark,
         lambda: warehouse.stage(table, standing, rearrange=False),

@@ -10,7 +10,7 @@ from eventlens.operators import scoring
 from eventlens.operators.merging import patch
 from eventlens.plans import loading
 from eventlens.plans.gate import Gate
-from eventlens.plans.silver import sync_silver
+from eventlens.plans.silver import refresh_silver, sync_silver
 from eventlens.plans.upserts import upsert
 from eventlens.queries.dashboard import dashboard_refresh
 from eventlens.sources import tables
@@ -78,3 +78,21 @@ def test_the_dashboard_takes_its_baselines_from_the_last_months(spark, landing,
         counts = dict(dashboard_refresh(spark, landing.folder).collect())
     assert (len(counts), counts["recent_alerts"], counts["sector_drilldown"]) == (11, 1, 3)
     assert values(window.call_args.args[0], "date")[0] == date(2026, 2, 1)
+
+
+def test_an_incremental_run_writes_each_row_of_its_months_once(warehouse, writes):
+    for _ in range(2):
+        refresh_silver(Gate(warehouse), *map(warehouse.read, (tables.BARS, tables.MEMBERS, tables.PROFILES))).require()
+    assert warehouse.read(tables.SILVER_DAILY).count() == 600
+    assert rows_written(writes, tables.SILVER_DAILY, rearranged=True) == 0
+    assert rows_written(writes, tables.SILVER_DAILY, rearranged=False) == 600 + 3 * (31 + 18)
+
+
+def test_overwriting_twice_keeps_the_days_between_the_updates(warehouse, landing):
+    updates = closes(warehouse, ("AA", DAYS[29], 5.0), ("AA", DAYS[32], None))
+    for _ in range(2):
+        upsert(updates)
+        bars = warehouse.read(tables.BARS)
+        assert values(bars.where("volume IS NULL"), "date", "close") == [(DAYS[29], 5), (DAYS[32], None)]
+        assert bars.count() == 600
+    assert set(updates.folders) < set(warehouse.current(tables.BARS).folders)
