@@ -34,6 +34,8 @@ _PARTITION, _SLICE = "first_day", "slice"
 # Anything else under the root, such as checkpoints or somebody's files, is never offered for reclaiming.
 _OWN_FOLDER = re.compile(r"_published/\w+|[a-z]\w*/data-[0-9a-f]{32}")
 _PUBLISHING = threading.Lock()
+# Superseded folders stay until they are reclaimed, so size counts. The lowest level keeps writing cheap.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 class MicroBatch(NamedTuple):
@@ -145,9 +147,9 @@ class Warehouse:
         path = f"{self.root}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partitioning is None:
-            new_folder_writer(rows).parquet(path)
+            new_folder_writer(rows).options(**_COMPRESSION).parquet(path)
             return Files(self, table, (folder,))
-        _partition_writer(table, rows, rearrange).parquet(path)
+        _partition_writer(table, rows, rearrange).options(**_COMPRESSION).parquet(path)
         partitions = (name for name in self._storage.names(path) if name.startswith(f"{_PARTITION}="))
         return Files(self, table, tuple(f"{folder}/{name}" for name in partitions))
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from datetime import date, timedelta
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from eventlens.operators import scoring
@@ -96,3 +98,8 @@ def test_overwriting_twice_keeps_the_days_between_the_updates(warehouse, landing
         assert values(bars.where("volume IS NULL"), "date", "close") == [(DAYS[29], 5), (DAYS[32], None)]
         assert bars.count() == 600
     assert set(updates.folders) < set(warehouse.current(tables.BARS).folders)
+
+
+def test_tables_are_stored_with_zstandard(warehouse, landing):
+    files = [pq.read_metadata(path) for path in Path(warehouse.root).rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
