@@ -103,3 +103,13 @@ def test_overwriting_twice_keeps_the_days_between_the_updates(warehouse, landing
 def test_tables_are_stored_with_zstandard(warehouse, landing):
     files = [pq.read_metadata(path) for path in Path(warehouse.root).rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_bars_that_a_backfill_only_copies_restate_no_symbol(spark, warehouse, writes):
+    sync_silver(Gate(warehouse)).require()
+    panels = frame(spark, "backfill_panels", [(1, DAYS[40], [{"symbol": "AA", "close_price": 500.0}])])
+    loading.backfill_bars(warehouse, panels)
+    sync_silver(Gate(warehouse)).require()
+    assert values(warehouse.read(tables.RESTATEMENTS), "symbol", "since") == [("AA", date(2025, 11, 1))]
+    # The one bar, as it came in and as it was merged.
+    assert rows_written(writes, tables.BARS, rearranged=True) == 2
