@@ -32,8 +32,12 @@ def round_half_even(value: Sql, digits: int) -> Sql:
 def round_as_printed(value: Sql, digits: int) -> Sql:
     """Exactly `bround`, for which only a double that prints as a tie is one, but sparing most values its decimals."""
     units = f"(({value}) * 1e{digits})"
-    far_from_a_tie = f"abs({units} - rint({units})) < 0.49 AND abs({units}) < 1e12"
-    return f"if({far_from_a_tie}, {from_units(units, digits)}, bround({value}, {digits}))"
+    return f"if({far_from_a_tie(units)}, {from_units(units, digits)}, bround({value}, {digits}))"
+
+
+def far_from_a_tie(units: Sql) -> Sql:
+    """Whether a number of units rounds to the same whole number, whatever binary noise it carries."""
+    return f"abs({units} - rint({units})) < 0.49 AND abs({units}) < 1e12"
 
 
 def to_units(value: Sql, digits: int) -> Sql:

@@ -1,5 +1,6 @@
 """Cleaning and wording of text."""
 
+from eventlens.functions.numbers import far_from_a_tie
 from eventlens.functions.sql import Sql, literal
 
 # `trim` and `\s` miss no-break spaces, which scraped pages are full of.
@@ -26,9 +27,15 @@ def shorten(text: Sql, length: int) -> Sql:
 
 def format_signed(value: Sql, digits: int, plus: str = "") -> Sql:
     """A number with `digits` decimals, rounded half to even and signed like the unrounded value."""
-    return f"format_string('%s%.{digits}f', if({value} < 0, '-', {literal(plus)}), bround(abs({value}), {digits}))"
+    sign, units = f"if({value} < 0, '-', {literal(plus)})", f"(abs({value}) * 1e{digits})"
+    whole = f"bigint(rint({units}))"
+    decimals = f"'.' || lpad(string({whole} % {10**digits}), {digits}, '0')" if digits else "''"
+    # `format_string` parses its pattern for every value, so it is kept for those that whole numbers cannot spell.
+    by_pattern = f"format_string('%s%.{digits}f', {sign}, bround(abs({value}), {digits}))"
+    return f"if({far_from_a_tie(units)}, {sign} || string({whole} div {10**digits}) || {decimals}, {by_pattern})"
 
 
 def format_whole(value: Sql) -> Sql:
     """A number with its fraction cut off and commas between thousands, even beyond the range of a long."""
-    return f"format_string('%,.0f', {value} - mod({value}, 1))"
+    by_pattern = f"format_string('%,.0f', {value} - mod({value}, 1))"
+    return f"if(abs(double({value})) < 1e15, format_number(bigint({value}), 0), {by_pattern})"

@@ -36,6 +36,7 @@ from eventlens.streaming.spacing import last_passes, space_out_stream
 Baselines = DataFrame | Callable[[], DataFrame]
 
 _SENDERS = {tables.TICK_OUTBOX: "tick_alerts", tables.REQUEST_OUTBOX: "notifier"}
+_COOLDOWN_KEYS = ("symbol", "alert_type")
 # The sender looks for new alerts at least this often, so that they do not wait for a second trigger.
 _SENDER_PAUSE = timedelta(milliseconds=100)
 # A batch comes in as few parts as its source has. Written in files of this size, it keeps more cores busy.
@@ -84,7 +85,7 @@ def start_scoring(
             warehouse.append(staged, batch)
             scored, alerting = staged.rows, counted.value() > 0
         if send_alerts and alerting:
-            relay.send(raised_alerts(scored), batch)
+            relay.send(_key_by_key(raised_alerts(scored)), batch)
 
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         is_rejected = f"outcome != '{ACCEPTED}'"
@@ -171,6 +172,15 @@ def _with_first_prices(ticks: DataFrame) -> DataFrame:
     return checked.unionByName(first_prices(arrived, "struct(batch_time, seq)"), allowMissingColumns=True)
 
 
+def _key_by_key(alerts: DataFrame) -> DataFrame:
+    """The alerts of each cooldown side by side, so that the sender packs them into one run. A hot key is split.
+
+    In order of arrival a key has a run in every block of rows, so runs would multiply with symbols times blocks.
+    """
+    # A single number sorts much faster than two strings. Should two keys share it, they merely lie mixed.
+    return alerts.hint("rebalance", "symbol").sortWithinPartitions(F.xxhash64(*_COOLDOWN_KEYS))
+
+
 def _start_tick_sender(
     relay: Relay, warehouse: Warehouse, settings: Settings, every: timedelta | None
 ) -> StreamingQuery:
@@ -196,7 +206,7 @@ def _start_sender(
     after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     def let_through(cooldown: float) -> DataFrame:
-        return space_out_stream(alerts, ["symbol", "alert_type"], time, timedelta(seconds=cooldown))
+        return space_out_stream(alerts, _COOLDOWN_KEYS, time, timedelta(seconds=cooldown))
 
     def send(passed: DataFrame, batch: MicroBatch) -> None:
         warehouse.append(warehouse.stage(outbox, with_message(with_wording(passed, settings), time)), batch)

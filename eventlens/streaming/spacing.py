@@ -6,11 +6,13 @@ gets a few runs with one entry per distinct time, and jumps through them from on
 bytes per entry. The rows themselves stay compressed, and only runs with a row that passes are opened, one at a time.
 """
 
+import struct
 import sys
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
-from itertools import chain, compress
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A run holds its leaders twice over: as fixed-width `_ARRIVAL`s to decide by, and as whole rows, a line of JSON each.
 _RUN = "key string, arrivals binary, rows binary, n_bytes int"
 _CODEC = "zstd"
+# Spark converts every column anew for every key, so a run reaches its state as one value: the lengths of its
+# arrivals and of its rows' text, then the arrivals, then the rows.
+_LENGTHS = ">II"
+_HEAD_BYTES = struct.calcsize(_LENGTHS)
+_PARCEL = "concat(unhex(lpad(hex(shiftleft(bigint(length(arrivals)), 32) + n_bytes), 16, '0')), arrivals, rows)"
+_PASSED = pd.Index(["row"])
 _ARRIVAL = np.dtype([("seq", "<i8"), ("pos", "<i4"), ("at", "<i8")])
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
 _BLOCK_BYTES = 32 << 20
@@ -41,7 +49,7 @@ def space_out_stream(rows: DataFrame, keys: Sequence[str], time: str, gap: timed
     if gap <= timedelta(0):
         raise ValueError("gap must be positive")
     decide = partial(_decide, gap=gap // timedelta(microseconds=1))
-    by_key = leader_runs(rows, keys, time).groupBy("key")
+    by_key = leader_runs(rows, keys, time).selectExpr("key", f"{_PARCEL} AS run").groupBy("key")
     passed = by_key.applyInPandasWithState(decide, "row string", "at bigint", "append", GroupStateTimeout.NoTimeout)
     row = F.from_json("row", rows.select(_whole_row(rows)).schema[0].dataType, _EXACT_TIMES)
     return passed.select(F.inline(F.array(row))).toDF(*rows.columns)
@@ -94,17 +102,21 @@ def _runs(block: pa.RecordBatch) -> pa.RecordBatch:
     rows = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), block["row"].take(leaders))
     buffers = [None, pa.py_buffer((bounds * _ARRIVAL.itemsize).astype(np.int32)), pa.py_buffer(arrivals[leaders])]
     packed = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
-    lines = pc.binary_join(rows, "\n")
-    compressed = pa.array([pa.compress(text.as_buffer(), _CODEC, asbytes=True) for text in lines], pa.binary())
+    lines, codec = pc.binary_join(rows, "\n"), pa.Codec(_CODEC)
+    compressed = pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in lines], pa.binary())
     run = {"key": keys.dictionary, "arrivals": packed, "rows": compressed, "n_bytes": pc.binary_length(lines)}
     return pa.record_batch(run)
 
 
 def _decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, gap: int) -> Iterator[pd.DataFrame]:
-    _, packed, texts, sizes = np.concatenate([chunk.to_numpy() for chunk in chunks]).T
+    runs = [run for chunk in chunks for run in chunk.to_numpy()[:, 1]]
+    packed = [memoryview(run)[_HEAD_BYTES:][: struct.unpack_from(_LENGTHS, run)[0]] for run in runs]
     arrivals = np.frombuffer(b"".join(packed), _ARRIVAL)
-    order = np.lexsort((arrivals["pos"], arrivals["seq"]))
-    leaders = order[_sets_a_record(arrivals["at"][order])]
+    # A run on its own holds nothing but leaders, in order.
+    leaders = np.arange(len(arrivals))
+    if len(runs) > 1:
+        order = np.lexsort((arrivals["pos"], arrivals["seq"]))
+        leaders = order[_sets_a_record(arrivals["at"][order])]
     times, passes = arrivals["at"][leaders], []
     place = times.searchsorted(state.get[0] + gap) if state.exists else 0
     while place < len(times):
@@ -112,16 +124,18 @@ def _decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, gap:
         place = times.searchsorted(times[place] + gap)
     if passes:
         state.update((int(times[passes[-1]]),))
-        passed = np.zeros(len(arrivals), bool)
-        passed[leaders[passes]] = True
-        per_run = np.split(passed, np.cumsum([*map(len, packed)]) // _ARRIVAL.itemsize)
-        yield pd.DataFrame({"row": list(chain.from_iterable(map(_chosen_rows, texts, sizes, per_run)))})
-
-
-def _chosen_rows(compressed: bytes, n_bytes: int, chosen: np.ndarray) -> list[str]:
-    if not chosen.any():
-        return []
-    return list(compress(pa.decompress(compressed, n_bytes, _CODEC, asbytes=True).decode().split("\n"), chosen))
+        starts = [0, *accumulate(len(part) // _ARRIVAL.itemsize for part in packed)]
+        passed = np.fromiter(_rows_at(sorted(leaders[passes].tolist()), runs, starts), object)
+        yield pd.DataFrame(passed, columns=_PASSED, dtype=object, copy=False)
+
+
+def _rows_at(places: list[int], runs: list[bytes], starts: list[int]) -> Iterator[str]:
+    """The rows at ascending `places`, counted through all runs. A run that holds none of them is not looked at."""
+    for number, inside in groupby(places, lambda place: bisect_right(starts, place) - 1):
+        skipped, n_bytes = struct.unpack_from(_LENGTHS, runs[number])
+        compressed = memoryview(runs[number])[_HEAD_BYTES + skipped :]
+        lines = pa.decompress(compressed, n_bytes, _CODEC, asbytes=True).split(b"\n")
+        yield from (lines[place - starts[number]].decode() for place in inside)
 
 
 def _sets_a_record(values: np.ndarray) -> np.ndarray:
