@@ -145,7 +145,7 @@ class Warehouse:
         """
         folder = f"{table.name}/data-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
-        rows = rows.to(StructType.fromDDL(table.schema))
+        rows = _as_declared(rows, StructType.fromDDL(table.schema))
         if table.partitioning is None:
             new_folder_writer(rows).options(**_COMPRESSION).parquet(path)
             return Files(self, table, (folder,))
@@ -236,6 +236,12 @@ class Warehouse:
         return _Version(number, **json.loads(self._storage.read_text(f"{self.root}/{_version_file(group, number)}")))
 
 
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """`rows.to(schema)`, which rebuilds every list outside compiled code, unless the columns only need picking."""
+    present = {column.simpleString() for column in rows.schema}
+    return rows.select(schema.names) if all(column.simpleString() in present for column in schema) else rows.to(schema)
+
+
 def _partition_writer(table: Table, rows: DataFrame, rearrange: bool) -> DataFrameWriter:
     layout = table.partitioning
     levels = {_PARTITION: layout.first_day()} | ({_SLICE: layout.slice} if layout.slice else {})

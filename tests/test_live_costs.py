@@ -5,10 +5,11 @@ from unittest import mock
 from eventlens.functions import text
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
+from eventlens.sources.storage import new_folder_writer
 from eventlens.streaming import alerts
 from eventlens.streaming.relay import Relay
 from eventlens.streaming.spacing import leader_runs
-from tests.support import INF, NAN, frame, land, values
+from tests.support import INF, NAN, frame, land, utc, values
 
 
 def test_alerts_that_arrive_mixed_reach_the_cooldown_as_one_run_per_key(spark, warehouse, tmp_path):
@@ -32,3 +33,15 @@ def test_figures_are_spelled_as_their_patterns_would(spark):
         by_pattern = f"format_string('%s%.{digits}f', if(x < 0, '-', '+'), bround(abs(x), {digits}))"
         pairs.append((text.format_signed("x", digits, "+"), by_pattern))
     assert rows.where(" OR ".join(f"{found} IS DISTINCT FROM {wanted}" for found, wanted in pairs)).collect() == []
+
+
+def test_scored_ticks_are_stored_without_rebuilding_their_lists(spark, warehouse, capsys):
+    tick = {"seq": 1, "ts": utc("2026-04-15 14:00"), "alert_types": ["alert_crash", "alert_volume_spike"]}
+    scored = frame(spark, f"outcome string, {tables.SCORED_TICKS.schema}", [tick]).localCheckpoint()
+    with mock.patch("eventlens.sources.warehouse.new_folder_writer", side_effect=new_folder_writer) as writer:
+        stored = warehouse.save(tables.SCORED_TICKS, scored)
+    (written,) = writer.call_args.args
+    written.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert "outcome" not in written.columns
+    assert values(stored, *tick) == [tuple(tick.values())]
