@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.labels import period_of
 from eventlens.functions.numbers import percent_change, round_half_even
-from eventlens.functions.sql import columns, literal
+from eventlens.functions.sql import columns, literal, with_columns
 from eventlens.operators.bars import PRICES
 from eventlens.operators.picking import restrict_to, top
 from eventlens.operators.sectors import with_sector
@@ -32,11 +32,15 @@ def silver_daily(bars: DataFrame, members: DataFrame, sectors: DataFrame, settin
         f" AS {name}"
         for name, rows in MOVING_AVERAGES.items()
     )
-    windowed = restrict_to(bars, members).selectExpr("*", f"lag(close) OVER ({_BY_DATE}) AS previous", *averages)
+    # Only the close is needed unrounded, and rounded prices compress far better on their way to the windows.
+    rounded = {name: round_half_even(name, 2) for name in PRICES if name != "close"}
+    wanted = with_columns(restrict_to(bars, members), rounded)
+    windowed = wanted.selectExpr("*", f"lag(close) OVER ({_BY_DATE}) AS previous", *averages)
     return with_sector(windowed, sectors).selectExpr(
         "symbol",
         "date",
-        *(f"{round_half_even(name, 2)} AS {name}" for name in PRICES),
+        *rounded,
+        f"{round_half_even('close', 2)} AS close",
         "volume",
         f"{round_half_even(percent_change('close', 'previous'), 4)} AS daily_return_pct",
         *(f"{round_half_even(name, 2)} AS {name}" for name in MOVING_AVERAGES),

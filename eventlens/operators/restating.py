@@ -4,9 +4,11 @@ A daily row depends on nothing but its own symbol's bars, membership and sector.
 and the rows of all others stand.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from eventlens.functions.sql import columns
+from eventlens.functions.sql import Sql, columns
 from eventlens.operators.sectors import with_sector
 
 
@@ -17,10 +19,19 @@ def universe(bars: DataFrame, members: DataFrame, sectors: DataFrame) -> DataFra
 
 def month_digests(bars: DataFrame) -> DataFrame:
     """A 64-bit `digest` of each symbol's bars in each `month`, whatever their order."""
-    # Hashing passes over nulls, so a value that moved to an empty column beside it would otherwise go unnoticed.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in bars.columns if name != "symbol")
     months = bars.groupBy(columns("symbol", "trunc(date, 'month') AS month"))
-    return months.agg(*columns(f"bit_xor(xxhash64({values})) AS digest"))
+    return months.agg(*columns(f"bit_xor({_digest(bars, ['symbol'])}) AS digest"))
+
+
+def row_digests(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row's `keys` and a 64-bit `digest` of its other columns, to compare rows without moving their values."""
+    return rows.selectExpr(*keys, f"{_digest(rows, keys)} AS digest")
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Sql:
+    # Hashing passes over nulls, so a value that moved to an empty column beside it would otherwise go unnoticed.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns if name not in keys)
+    return f"xxhash64({values})"
 
 
 def corrected_symbols(old_digests: DataFrame, new_digests: DataFrame) -> DataFrame:

@@ -195,7 +195,8 @@ def _commit(
 
 def _tallied(run: _Run, change: _Change) -> _Run:
     """The run as it will be once the change is published."""
-    counts = classify_changes(change.superseded, change.recomputed.rows, SILVER_DAILY.keys).selectExpr(
+    old, new = (restating.row_digests(rows, SILVER_DAILY.keys) for rows in (change.superseded, change.recomputed.rows))
+    counts = classify_changes(old, new, SILVER_DAILY.keys).selectExpr(
         "count(*) AS records_processed",
         "count_if(change = 'insert') AS inserted",
         "count_if(change = 'update') AS updated",

@@ -10,7 +10,7 @@ import pytest
 
 from eventlens.operators import scoring
 from eventlens.operators.merging import patch
-from eventlens.plans import loading
+from eventlens.plans import loading, silver
 from eventlens.plans.gate import Gate
 from eventlens.plans.silver import refresh_silver, sync_silver
 from eventlens.plans.upserts import upsert
@@ -113,3 +113,15 @@ def test_bars_that_a_backfill_only_copies_restate_no_symbol(spark, warehouse, wr
     assert values(warehouse.read(tables.RESTATEMENTS), "symbol", "since") == [("AA", date(2025, 11, 1))]
     # The one bar, as it came in and as it was merged.
     assert rows_written(writes, tables.BARS, rearranged=True) == 2
+
+
+def test_a_sync_counts_its_changes_without_moving_the_rows_values(spark, warehouse, landing):
+    sync_silver(Gate(warehouse)).require()
+    warehouse.save(tables.PROFILES, frame(spark, "company_profiles", [("AA", "AA", "Mining")]))
+    corrected, added = {"symbol": "BB", "open_price": 2.0}, {"symbol": "CC", "close_price": 10.0}
+    panels = [(1, DAYS[40], [corrected]), (2, DAYS[-1] + timedelta(days=1), [added])]
+    loading.backfill_bars(warehouse, frame(spark, "backfill_panels", panels))
+    with mock.patch.object(silver, "classify_changes", side_effect=silver.classify_changes) as compare:
+        sync_silver(Gate(warehouse)).require()
+    assert [side.columns for side in compare.call_args.args[:2]] == [["symbol", "date", "digest"]] * 2
+    assert values(warehouse.read(tables.SILVER_RUNS), "inserted", "updated", order=["run_at"]) == [(600, 0), (1, 201)]
