second_night_run: count and check rows while they are written

Symptom: Each night read its tables back right after writing them, only to count things.
Evidence: Every gated table was scanned once for its rules on single rows and again for its keys. The daily table was scanned again for the first run's log, and whole to find the months to restate. The backfill was scanned for a log line.
Fix: The writing tasks take those counts, in the last stage, where a retry is counted once. Rules on keys still read the files. The months to restate come from the monthly digests.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4767 -> 3224 s, shuffle 14.22 -> 14.11 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 10.44 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 709 -> 709 MB; at 6 GB of input CPU 21551 -> 15940 s, shuffle 88.40 -> 88.43 GB, spill 21.61 -> 17.78 GB, read 80.91 -> 69.47 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 3365 -> 3104 s, shuffle 13.57 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 10.38 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -1,7 +1,8 @@
 """Data-quality rules.
 
 All the rules on a table are measured by one query. Those that look at single rows are aggregates over one
-shared scan, and those that need a shuffle of their own are scalar subqueries beside it.
+shared scan, and those that need a shuffle of their own are scalar subqueries beside it. The shared scan can be
+spared by taking the `row_measures` while the table is written.
 """
 
 from abc import ABC, abstractmethod
@@ -30,6 +31,8 @@ class Rule(ABC):
     name: ClassVar[str]
     # What the rule says of a table without rows; None for nothing.
     when_empty: ClassVar[str | None] = None
+    # Whether `measure` is a subquery that groups the rows, rather than an aggregate over single ones.
+    needs_shuffle: ClassVar[bool] = False
     field: str
 
     @abstractmethod
@@ -71,6 +74,7 @@ class Unique(Rule):
     """No key occurs twice; a repeat is critical. Write a key of several columns as 'a+b'. Nulls equal each other."""
 
     name = "uniqueness"
+    needs_shuffle = True
     field: str
 
     def measure(self, rows: DataFrame) -> Column:
@@ -138,6 +142,7 @@ class Known(Rule):
     """Every non-null value occurs in the same column of `among`; an orphan is a warning. Skipped if that is empty."""
 
     name = "referential_integrity"
+    needs_shuffle = True
     field: str
     among: DataFrame
 
@@ -165,10 +170,16 @@ def findings(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _evaluate(rows, rules, entries).selectExpr("field", "total", "found.*", "severity")
 
 
-def results(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def row_measures(rows: DataFrame, rules: Sequence[Rule]) -> list[Column]:
+    """The `total` of rows, and the aggregates of those rules that look at single rows."""
+    measures = (rule.measure(rows).alias(found) for found, rule in _named(rules) if not rule.needs_shuffle)
+    return [*columns("count(*) AS total"), *measures]
+
+
+def results(rows: DataFrame, rules: Sequence[Rule], totals: DataFrame | None = None) -> DataFrame:
     """For rules of any kinds: a row each with `rule`, `severity`, `message`, and `details` as JSON.
 
-    A table without rows gets one critical result and no others.
+    A table without rows gets one critical result and no others. `totals` are the `row_measures`, if already taken.
     """
 
     def entry(rule: str, severity: Sql, message: Sql, details: Sql) -> Sql:
@@ -185,16 +196,18 @@ def results(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
         for found, rule in _named(rules)
     )
-    return _evaluate(rows, rules, [no_rows, *entries])
+    return _evaluate(rows, rules, [no_rows, *entries], totals)
 
 
 def _named(rules: Sequence[Rule]) -> list[tuple[str, Rule]]:
     return [(f"found_{place}", rule) for place, rule in enumerate(rules)]
 
 
-def _evaluate(rows: DataFrame, rules: Sequence[Rule], entries: Sequence[Sql]) -> DataFrame:
-    measures = (rule.measure(rows).alias(found) for found, rule in _named(rules))
-    measured = rows.agg(*columns("count(*) AS total"), *measures)
+def _evaluate(
+    rows: DataFrame, rules: Sequence[Rule], entries: Sequence[Sql], totals: DataFrame | None = None
+) -> DataFrame:
+    subqueries = [rule.measure(rows).alias(found) for found, rule in _named(rules) if rule.needs_shuffle]
+    measured = rows.agg(*row_measures(rows, rules), *subqueries) if totals is None else totals.select("*", *subqueries)
     return measured.selectExpr(f"inline(array({', '.join(entries)}))").where("severity IS NOT NULL")
 
 

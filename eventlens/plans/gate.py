@@ -6,11 +6,13 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from eventlens.operators.quality import CRITICAL, INFO, WARNING, Rule, results
+from eventlens.operators.quality import CRITICAL, INFO, WARNING, Rule, results, row_measures
 from eventlens.plans.checks import RULES
+from eventlens.sources.counting import Totals
 from eventlens.sources.tables import AUDIT_LOG, Table
 from eventlens.sources.warehouse import Files, Warehouse
 
@@ -68,11 +70,19 @@ class Gate:
         self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self._checked: dict[Files, Verdict] = {}
 
-    def stage(self, table: Table, rows: DataFrame) -> Files:
-        """`Warehouse.stage`, with the table's own rules run at once, while other tables are still being written."""
-        staged = self.warehouse.stage(table, rows)
-        if table in RULES:
-            self._checked[staged] = self.check(staged)
+    def stage(
+        self, table: Table, rows: DataFrame, rules: Sequence[Rule] | None = None, *, rearrange: bool = True
+    ) -> Files:
+        """`Warehouse.stage`, with `rules`, or else the table's own, run at once. `check` then gives the verdict.
+
+        Rules on single rows are measured as the rows are written, so only those on keys read the files back.
+        """
+        rules = RULES.get(table) if rules is None else rules
+        if rules is None:
+            return self.warehouse.stage(table, rows, rearrange=rearrange)
+        totals = Totals(partial(row_measures, rules=rules))
+        staged = self.warehouse.stage(table, rows, rearrange=rearrange, totals=totals)
+        self._checked[staged] = self.check(staged, rules, totals.of(staged.rows))
         return staged
 
     def publish(self, table: Table, rows: DataFrame, rules: Sequence[Rule] | None = None) -> Verdict:
@@ -83,11 +93,11 @@ class Gate:
             self.warehouse.replace(verdict.staged)
         return verdict
 
-    def check(self, staged: Files, rules: Sequence[Rule] | None = None) -> Verdict:
+    def check(self, staged: Files, rules: Sequence[Rule] | None = None, totals: DataFrame | None = None) -> Verdict:
         """Run `rules`, or else the table's own, on the very files that would be published."""
         if rules is None and staged in self._checked:
             return self._checked[staged]
-        found = results(staged.rows, RULES[staged.table] if rules is None else rules).collect()
+        found = results(staged.rows, RULES[staged.table] if rules is None else rules, totals).collect()
         for result in found:
             log.log(_LOG_LEVELS[result.severity], "%s: %s", staged.table.name, result.message)
         return Verdict(staged, found, datetime.now(UTC))

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
+from eventlens.functions.sql import columns
 from eventlens.operators.bars import last_deliveries, panel_bars, session_bars, typed_history
 from eventlens.operators.members import clean_members, size_report
 from eventlens.operators.merging import patch
@@ -15,7 +16,7 @@ from eventlens.plans.gate import QualityError
 from eventlens.plans.parallel import together
 from eventlens.plans.upserts import upsert
 from eventlens.settings import DEFAULTS, Settings
-from eventlens.sources.counting import RowCount
+from eventlens.sources.counting import RowCount, Totals
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
 from eventlens.sources.tables import BARS, BROKEN_LINES, MEMBERS, PROFILES, Table
@@ -106,9 +107,10 @@ def load_daily_bars(warehouse: Warehouse, recent: DataFrame) -> None:
 
 def backfill_bars(warehouse: Warehouse, panels: DataFrame) -> DataFrame:
     """Patch wide downloads into the stored bars, never erasing a known value. Returns the incoming bars."""
-    incoming = warehouse.stage(BARS, panel_bars(panels, _required_members(warehouse)))
-    saved, _ = together(warehouse.spark, incoming.rows.count, lambda: upsert(incoming, patch))
-    log.info("saved %d backfilled bars", saved)
+    saved = Totals(lambda _: columns("count(*) AS bars"))
+    incoming = warehouse.stage(BARS, panel_bars(panels, _required_members(warehouse)), totals=saved)
+    (n_saved,), _ = together(warehouse.spark, saved.of(incoming.rows).first, lambda: upsert(incoming, patch))
+    log.info("saved %d backfilled bars", n_saved)
     return incoming.rows
 
 

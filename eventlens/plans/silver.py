@@ -6,19 +6,21 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventlens.functions.sql import literal
+from eventlens.functions.sql import Sql, columns, literal
 from eventlens.operators import restating
 from eventlens.operators.daily import silver_daily, silver_daily_since
 from eventlens.operators.merging import classify_changes
+from eventlens.operators.quality import Rule
 from eventlens.operators.sectors import sector_map
 from eventlens.plans.checks import daily_rules
 from eventlens.plans.gate import Gate, Verdict
 from eventlens.plans.parallel import together
 from eventlens.plans.upserts import stored_beside, upsert
 from eventlens.settings import DEFAULTS, Settings
+from eventlens.sources.counting import Totals
 from eventlens.sources.scratch import materialize
 from eventlens.sources.tables import (
     BARS,
@@ -50,10 +52,10 @@ class _Run:
 
 @dataclass(frozen=True)
 class _Change:
-    """The `recomputed` rows of a run, the stored rows that they take the place of, and how to `publish` them."""
+    """The `recomputed` rows of a run, as checked by its gate, a row of `counts` for the log, and how to `publish`."""
 
     recomputed: Files
-    superseded: DataFrame
+    counts: DataFrame
     publish: Callable[[], None]
 
 
@@ -70,11 +72,12 @@ def refresh_silver(
     first_day = mark - settings.lookback if mark and _as_built(state, settings) == settings else None
     inputs = (bars, members, sector_map(profiles, members, settings), settings)
     rows = silver_daily_since(first_day, *inputs) if first_day else silver_daily(*inputs)
-    staged = warehouse.stage(SILVER_DAILY, rows, rearrange=False)
+    staged = gate.stage(SILVER_DAILY, rows, daily_rules(members), rearrange=False)
     stored = stored_beside(staged).rows
     superseded = stored.where(f"date >= {literal(first_day)}") if first_day else stored
-    change = _Change(staged, superseded, partial(upsert if first_day else warehouse.replace, staged))
-    return _commit(gate, change, _Run(datetime.now(UTC), first_day, mark), members, settings)
+    publish = partial(upsert if first_day else warehouse.replace, staged)
+    change = _Change(staged, _compared(superseded, staged.rows), publish)
+    return _commit(gate, change, _Run(datetime.now(UTC), first_day, mark), settings)
 
 
 def sync_silver(gate: Gate, settings: Settings = DEFAULTS) -> Verdict:
@@ -94,10 +97,10 @@ def sync_silver(gate: Gate, settings: Settings = DEFAULTS) -> Verdict:
         months = replace(bars, folders=tuple(set(bars.folders) ^ set(state.built_from))).partitions
         first_day = run.last_processed_date - settings.lookback
         run = replace(run, from_date=first_day.replace(day=1) if first_day.replace(day=1) in months else first_day)
-        change = _by_symbol(bars, months, universe, run, settings)
+        change = _by_symbol(gate, daily_rules(members), bars, months, universe, run, settings)
     else:
-        change = _in_full(bars, universe, settings)
-    return _commit(gate, change, run, members, settings, built_from=bars.folders)
+        change = _in_full(gate, daily_rules(members), bars, universe, settings)
+    return _commit(gate, change, run, settings, built_from=bars.folders)
 
 
 def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,17 +123,30 @@ def restate_silver(warehouse: Warehouse, corrected: DataFrame, settings: Setting
     return changes
 
 
-def _in_full(bars: Files, universe: Files, settings: Settings) -> _Change:
-    warehouse, rows = bars.warehouse, silver_daily(bars.rows, universe.rows, universe.rows, settings)
+def _in_full(gate: Gate, rules: Sequence[Rule], bars: Files, universe: Files, settings: Settings) -> _Change:
+    warehouse, rows = gate.warehouse, silver_daily(bars.rows, universe.rows, universe.rows, settings)
+    stored = warehouse.current(SILVER_DAILY)
+    # Without stored rows to compare with, every row is an insert, and they can be counted as they are written.
+    inserts = Totals(lambda _: _counts("true", "false"))
+    rows = rows if stored.folders else inserts.watch(rows)
     recomputed, digests = together(
         warehouse.spark,
-        lambda: warehouse.stage(SILVER_DAILY, rows, rearrange=False),
+        lambda: gate.stage(SILVER_DAILY, rows, rules, rearrange=False),
         lambda: warehouse.stage(SILVER_DIGESTS, restating.month_digests(bars.rows)),
     )
-    return _Change(recomputed, warehouse.read(SILVER_DAILY), partial(warehouse.replace, recomputed, universe, digests))
-
-
-def _by_symbol(bars: Files, changed_months: set[date], universe: Files, run: _Run, settings: Settings) -> _Change:
+    counts = _compared(stored.rows, recomputed.rows) if stored.folders else inserts.of(recomputed.rows)
+    return _Change(recomputed, counts, partial(warehouse.replace, recomputed, universe, digests))
+
+
+def _by_symbol(
+    gate: Gate,
+    rules: Sequence[Rule],
+    bars: Files,
+    changed_months: set[date],
+    universe: Files,
+    run: _Run,
+    settings: Settings,
+) -> _Change:
     """Redo all symbols from the run's `from_date` on, and the stale ones before it."""
     warehouse, first_month = bars.warehouse, run.from_date.replace(day=1)
     stored, old_universe, old_digests = warehouse.snapshot(SILVER_DAILY, SILVER_UNIVERSE, SILVER_DIGESTS)
@@ -147,13 +163,15 @@ def _by_symbol(bars: Files, changed_months: set[date], universe: Files, run: _Ru
     if not stale.rows.isEmpty():
         histories = silver_daily(bars.rows.where(is_old).join(stale.rows, "symbol", "left_semi"), *inputs)
         rows = rows.unionByName(restating.split_by_staleness(histories, stale.rows)[0])
-        outdated = restating.split_by_staleness(stored.rows, stale.rows)[0]
-        months |= {month for (month,) in outdated.select(F.trunc("date", "month")).distinct().collect()}
+        # The digests tell in which months a symbol has rows, at a row per month instead of one per day.
+        traded = old_digests.rows.union(digests.rows).selectExpr("symbol", "month AS date")
+        outdated = restating.split_by_staleness(traded, stale.rows.where("reason != 'joined'"))[0]
+        months |= {month for (month,) in outdated.select("date").distinct().collect()}
     touched = stored.only(lambda month: month in months).rows
     outdated, standing = restating.split_by_staleness(touched.where(is_old), stale.rows)
     recomputed, copied = together(
         warehouse.spark,
-        lambda: warehouse.stage(SILVER_DAILY, rows, rearrange=False),
+        lambda: gate.stage(SILVER_DAILY, rows, rules, rearrange=False),
         lambda: warehouse.stage(SILVER_DAILY, standing, rearrange=False),
     )
 
@@ -163,17 +181,15 @@ def _by_symbol(bars: Files, changed_months: set[date], universe: Files, run: _Ru
         warehouse.replace(other_months, copied, recomputed, other_digests, digests, universe)
         warehouse.append(stale)
 
-    return _Change(recomputed, touched.where(~is_old).unionByName(outdated), publish)
+    return _Change(recomputed, _compared(touched.where(~is_old).unionByName(outdated), recomputed.rows), publish)
 
 
-def _commit(
-    gate: Gate, change: _Change, run: _Run, members: DataFrame, settings: Settings, built_from: Sequence[str] = ()
-) -> Verdict:
-    """Check the recomputed rows. If they pass, publish them and then the new mark. Log the run either way."""
+def _commit(gate: Gate, change: _Change, run: _Run, settings: Settings, built_from: Sequence[str] = ()) -> Verdict:
+    """Record the verdict on the recomputed rows. If they pass, publish them, then the mark. Log the run either way."""
     warehouse = gate.warehouse
 
     def inspect() -> Verdict:
-        verdict = gate.check(change.recomputed, daily_rules(members))
+        verdict = gate.check(change.recomputed)
         gate.record(verdict)
         return verdict
 
@@ -195,14 +211,23 @@ def _commit(
 
 def _tallied(run: _Run, change: _Change) -> _Run:
     """The run as it will be once the change is published."""
-    old, new = (restating.row_digests(rows, SILVER_DAILY.keys) for rows in (change.superseded, change.recomputed.rows))
-    counts = classify_changes(old, new, SILVER_DAILY.keys).selectExpr(
+    mark = F.greatest("last_processed_date", F.lit(run.last_processed_date))
+    return replace(run, **change.counts.withColumn("last_processed_date", mark).first().asDict())
+
+
+def _compared(superseded: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The counts of a run whose `recomputed` rows take the place of stored ones."""
+    old, new = (restating.row_digests(rows, SILVER_DAILY.keys) for rows in (superseded, recomputed))
+    return classify_changes(old, new, SILVER_DAILY.keys).agg(*_counts("change = 'insert'", "change = 'update'"))
+
+
+def _counts(is_insert: Sql, is_update: Sql) -> list[Column]:
+    return columns(
         "count(*) AS records_processed",
-        "count_if(change = 'insert') AS inserted",
-        "count_if(change = 'update') AS updated",
-        f"greatest(max(date), {literal(run.last_processed_date)}) AS last_processed_date",
+        f"count_if({is_insert}) AS inserted",
+        f"count_if({is_update}) AS updated",
+        "max(date) AS last_processed_date",
     )
-    return replace(run, **counts.first().asDict())
 
 
 def _as_built(state: Row | None, settings: Settings) -> Settings:

@@ -1,10 +1,14 @@
 """Counting rows while they pass on their way to a write, instead of in a pass of their own."""
 
+import json
+from collections.abc import Callable, Sequence
+
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventlens.functions.sql import Sql
+from eventlens.sources.records import from_records
 
 
 class RowCount:
@@ -20,3 +24,25 @@ class RowCount:
         except (KeyError, Py4JJavaError):
             # Spark has no figures for a branch that it cut off, as it does behind a join with an empty table.
             return self._counted.count()
+
+
+class Totals:
+    """Aggregates over rows that are being written. `measures` gives them, named, for a table of such rows.
+
+    They are exact if no shuffle follows `watch`: Spark counts a task of a job's last stage once, however often it ran.
+    """
+
+    def __init__(self, measures: Callable[[DataFrame], Sequence[Column]]) -> None:
+        self._measures, self._observation = measures, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, F.to_json(F.struct(*self._measures(rows))).alias("totals"))
+
+    def of(self, written: DataFrame) -> DataFrame:
+        """The totals as one row. The `written` rows are read only if Spark has no figures."""
+        scanned = written.agg(*self._measures(written))
+        try:
+            totals = json.loads(self._observation.get["totals"])
+        except (KeyError, Py4JJavaError):
+            return scanned
+        return from_records(written.sparkSession, [totals], ", ".join(field.simpleString() for field in scanned.schema))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from eventlens.operators.picking import keep_last
+from eventlens.sources.counting import Totals
 from eventlens.sources.records import from_records
 from eventlens.sources.scratch import scratch_path
 from eventlens.sources.storage import Storage, new_folder_writer
@@ -137,19 +138,20 @@ class Warehouse:
         """The published rows; none if the table was never published."""
         return self.current(table).latest_rows
 
-    def stage(self, table: Table, rows: DataFrame, *, rearrange: bool = True) -> Files:
+    def stage(self, table: Table, rows: DataFrame, *, rearrange: bool = True, totals: Totals | None = None) -> Files:
         """Write the table's declared columns of `rows` to a new folder, without showing them to readers.
 
         Rows that come straight from the table's own files need no shuffle to `rearrange` them. Nor do rows that were
         just gathered by symbol: each task then writes a file per month, which holds its symbols' months whole.
+        `totals` are taken by the tasks that write the files.
         """
         folder = f"{table.name}/data-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         rows = _as_declared(rows, StructType.fromDDL(table.schema))
         if table.partitioning is None:
-            new_folder_writer(rows).options(**_COMPRESSION).parquet(path)
+            new_folder_writer(totals.watch(rows) if totals else rows).options(**_COMPRESSION).parquet(path)
             return Files(self, table, (folder,))
-        _partition_writer(table, rows, rearrange).options(**_COMPRESSION).parquet(path)
+        _partition_writer(table, rows, rearrange, totals).options(**_COMPRESSION).parquet(path)
         partitions = (name for name in self._storage.names(path) if name.startswith(f"{_PARTITION}="))
         return Files(self, table, tuple(f"{folder}/{name}" for name in partitions))
 
@@ -242,14 +244,18 @@ def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(schema.names) if all(column.simpleString() in present for column in schema) else rows.to(schema)
 
 
-def _partition_writer(table: Table, rows: DataFrame, rearrange: bool) -> DataFrameWriter:
+def _partition_writer(table: Table, rows: DataFrame, rearrange: bool, totals: Totals | None) -> DataFrameWriter:
     layout = table.partitioning
     levels = {_PARTITION: layout.first_day()} | ({_SLICE: layout.slice} if layout.slice else {})
     rows, options = rows.selectExpr("*", *(f"{value} AS {level}" for level, value in levels.items())), {}
-    if layout.by == "month":
+    if layout.by == "month" and rearrange:
         # Ticks come day by day, but bars come grouped by symbol: every task would write a sliver of every month.
+        rows = rows.hint("rebalance", *levels)
+    if totals:
+        rows = totals.watch(rows)
+    if layout.by == "month":
         # Key order lets a reader of one symbol skip most pages.
-        rows = (rows.hint("rebalance", *levels) if rearrange else rows).sortWithinPartitions(*levels, *table.keys)
+        rows = rows.sortWithinPartitions(*levels, *table.keys)
     elif layout.probed:
         rows = rows.sortWithinPartitions(*levels, layout.column)
         options = {
