@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -22,15 +22,18 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_block_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *, reader: SparkSession | None = None, rows_per_file: int = 0) -> DataFrame:
+def materialize(
+    rows: DataFrame, *, reader: SparkSession | None = None, rows_per_file: int = 0, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute `rows` now, once, and read them back from scratch space.
 
     Besides cutting lineage, this tells Spark their true size. A later join broadcasts them only if they
     really are small, and otherwise sees a plain scan, which lets it split the other side's hot keys.
     The session of a stateful stream cannot adapt its plans like that, so its batches name another as their `reader`.
+    A filter on the `partition_by` columns opens only the files that it needs.
     """
     path = scratch_path(rows.sparkSession)
-    new_folder_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(path)
+    new_folder_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=partition_by or None)
     stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
     _materialized[stored] = path
     return stored

@@ -41,6 +41,8 @@ _COOLDOWN_KEYS = ("symbol", "alert_type")
 _SENDER_PAUSE = timedelta(milliseconds=100)
 # A batch comes in as few parts as its source has. Written in files of this size, it keeps more cores busy.
 _TICKS_PER_FILE = 1 << 16
+# With a file open for every outcome of validation, a task splits its ticks by outcome without sorting them.
+_OPEN_FILES = 8
 
 
 def start_alerting(
@@ -90,8 +92,10 @@ def start_scoring(
     def process(rows: DataFrame, batch: MicroBatch) -> None:
         is_rejected = f"outcome != '{ACCEPTED}'"
         rejected = RowCount(rows, is_rejected)
-        both = materialize(rejected.rows, reader=spark, rows_per_file=_TICKS_PER_FILE)
-        firsts = both.where("first_price IS NOT NULL").select("symbol", "first_price")
+        # A batch's session is the stream's own copy, so this changes no other job.
+        rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+        both = materialize(rejected.rows, reader=spark, rows_per_file=_TICKS_PER_FILE, partition_by=["outcome"])
+        firsts = both.where("outcome IS NULL").select("symbol", "first_price")
 
         def set_aside() -> None:
             if rejected.value():

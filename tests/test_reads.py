@@ -12,7 +12,9 @@ from eventlens.plans.gate import Gate
 from eventlens.plans.silver import restate_silver, sync_silver
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
-from tests.support import INF, NAN, assert_same, frame, land, records, unreadable, values
+from eventlens.sources.warehouse import Warehouse
+from eventlens.streaming.alerts import start_scoring
+from tests.support import INF, NAN, assert_same, frame, land, records, rows_scanned, unreadable, values
 
 DAYS = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(450)]
 
@@ -81,3 +83,25 @@ def test_a_leaver_also_loses_a_month_that_it_gained_since_the_last_sync(spark, w
     warehouse.save(tables.MEMBERS, frame(spark, "index_members", [("AA", "AA", "Energy")]))
     sync_silver(Gate(warehouse)).require()
     assert_same(records(warehouse.read(tables.SILVER_DAILY)), kept)
+
+
+def test_setting_ticks_aside_reads_only_the_rejected_ones(spark, warehouse, tmp_path):
+    noon, read = "2026-04-20 12:00:00", []
+    odd = [(1, None, 1.0, 1.0, noon), (2, "", 1.0, 1.0, noon), (3, "AA", NAN, 1.0, noon), (4, "AA", 1.0, 1.0, None)]
+    good = [(seq, "AA", float(seq), None, noon) for seq in range(5, 105)]
+    land(tmp_path, "trade_ticks", [*odd, *good, good[0]])
+    known = "symbol string, sector string, impact_label string, base_price double, baseline_volume double"
+
+    def stage(table: tables.Table, rows: DataFrame):
+        if table == tables.UNSCORED_TICKS:
+            read.append(rows_scanned(rows))
+        return Warehouse.stage(warehouse, table, rows)
+
+    with mock.patch.object(warehouse, "stage", stage):
+        ticks = Landing(spark, str(tmp_path)).stream("trade_ticks")
+        start_scoring(ticks, frame(spark, known), warehouse, send_alerts=False).awaitTermination()
+    assert read == [4]
+    set_aside = values(warehouse.read(tables.UNSCORED_TICKS), "seq", "outcome")
+    assert set_aside == [(1, "no_symbol"), (2, "no_symbol"), (3, "no_price"), (4, "bad_time")]
+    assert values(warehouse.read(tables.SCORED_TICKS), "base_price") == [5.0] * 101
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
