@@ -14,10 +14,9 @@ from eventlens.operators.ticks import silver_ticks
 from eventlens.plans.checks import RULES
 from eventlens.plans.gate import Gate, Verdict
 from eventlens.plans.parallel import together
-from eventlens.plans.study import Study
+from eventlens.plans.study import StagedStudy, Study
 from eventlens.sources import tables
 from eventlens.sources.counting import RowCount
-from eventlens.sources.scratch import materialize
 from eventlens.sources.warehouse import Files, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,7 @@ def stage_impact(stager: Stager, study: Study) -> list[Files]:
 
 def stage_ticks(stager: Stager, study: Study, ticks: DataFrame) -> Files:
     """The nightly tick table. Logs the row counts before and after repeats are removed."""
-    sectors, impact = together(stager.spark, lambda: materialize(study.sector_map), lambda: study.sector_impact)
+    sectors, impact = together(stager.spark, lambda: study.stored_sector_map, lambda: study.sector_impact)
     before = RowCount(ticks)
     after = RowCount(silver_ticks(before.rows, sectors, impact))
     staged = stager.stage(tables.SILVER_TICKS, after.rows)
@@ -65,12 +64,13 @@ def stage_star(stager: Stager, study: Study) -> list[Files]:
 
 def stage_study(stager: Stager, study: Study, ticks: DataFrame | None) -> list[Files]:
     """Every table that follows from the daily table, with the star last. Without `ticks` there is no tick table."""
+    study = StagedStudy(study, stager.stage)
     parts = together(
         stager.spark,
         lambda: stage_impact(stager, study),
-        lambda: [stager.stage(tables.COMPANIES, study.enriched_companies)],
+        lambda: [study.staged_companies],
         lambda: [] if ticks is None else [stage_ticks(stager, study, ticks)],
-        lambda: [stager.stage(tables.SECTOR_SUMMARY, study.sector_summary)],
+        lambda: [study.staged_summary],
         lambda: [stager.stage(tables.STOCK_RANKING, study.stock_ranking)],
         lambda: stage_star(stager, study),
     )

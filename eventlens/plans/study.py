@@ -15,13 +15,15 @@ from eventlens.plans.parallel import together
 from eventlens.settings import DEFAULTS, Settings
 from eventlens.sources.landing import Landing
 from eventlens.sources.scratch import materialize
+from eventlens.sources.tables import COMPANIES, SECTOR_SUMMARY, Table
+from eventlens.sources.warehouse import Files
 
 
-def _derived(derive: Callable[["Study"], DataFrame]) -> property:
+def _derived(derive: Callable[["Study"], DataFrame | Files]) -> property:
     """A property that is worked out once per study, even when several threads ask for it at the same time."""
 
     @wraps(derive)
-    def once(study: "Study") -> DataFrame:
+    def once(study: "Study") -> DataFrame | Files:
         with study._locks.setdefault(derive, threading.Lock()):
             if derive not in study._tables:
                 study._tables[derive] = derive(study)
@@ -44,7 +46,7 @@ class Study:
         self.members = members
         self.profiles = profiles
         self.settings = settings
-        self._tables: dict[Callable, DataFrame] = {}
+        self._tables: dict[Callable, DataFrame | Files] = {}
         self._locks: dict[Callable, threading.Lock] = {}
 
     @classmethod
@@ -64,6 +66,10 @@ class Study:
     def sector_map(self) -> DataFrame:
         return sector_map(self.profiles, self.members, self.settings)
 
+    @_derived
+    def stored_sector_map(self) -> DataFrame:
+        return materialize(self.sector_map)
+
     @_derived
     def figures(self) -> DataFrame:
         return materialize(impact.stock_figures(self.silver))
@@ -150,6 +156,31 @@ class WholeStudy(Study):
         return materialize(super().sector_impact)
 
 
+class StagedStudy(WholeStudy):
+    """A study that will `stage` its companies and its sector summary, and so builds the dimensions from those files."""
+
+    def __init__(self, study: Study, stage: Callable[[Table, DataFrame], Files]) -> None:
+        super().__init__(study.silver, study.members, study.profiles, study.settings)
+        self._stage = stage
+
+    @_derived
+    def staged_companies(self) -> Files:
+        rows = impact.enrich_companies(self.profiles, self.stored_sector_map, self.figures, self.sector_impact)
+        return self._stage(COMPANIES, rows)
+
+    @_derived
+    def staged_summary(self) -> Files:
+        return self._stage(SECTOR_SUMMARY, super().sector_summary)
+
+    @_derived
+    def enriched_companies(self) -> DataFrame:
+        return self.staged_companies.rows
+
+    @_derived
+    def sector_summary(self) -> DataFrame:
+        return self.staged_summary.rows
+
+
 class LiveStudy(Study):
     """A study that gathers the baselines for live scoring in the same pass as its figures."""
 

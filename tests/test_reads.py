@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from eventlens.operators.quality import Complete, InRange, Known, Unique, results
 from eventlens.plans import loading, silver
+from eventlens.plans.building import stage_study
 from eventlens.plans.gate import Gate
 from eventlens.plans.silver import restate_silver, sync_silver
+from eventlens.plans.study import Study
 from eventlens.sources import tables
 from eventlens.sources.landing import Landing
 from eventlens.sources.warehouse import Warehouse
@@ -105,3 +107,16 @@ def test_setting_ticks_aside_reads_only_the_rejected_ones(spark, warehouse, tmp_
     assert set_aside == [(1, "no_symbol"), (2, "no_symbol"), (3, "no_price"), (4, "bad_time")]
     assert values(warehouse.read(tables.SCORED_TICKS), "base_price") == [5.0] * 101
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_dimensions_are_built_from_the_staged_companies_and_summary(spark, warehouse, landing, tmp_path):
+    land(tmp_path, "company_profiles", [("CC", None, None), ("CC", None, None), (None, "", "Mining")])
+    study = Study.from_landing(spark, landing.folder)
+    with mock.patch.object(warehouse, "stage", side_effect=warehouse.stage) as stage:
+        staged = {files.table: files.rows for files in stage_study(warehouse, study, None)}
+    written = dict(call.args for call in stage.call_args_list)
+    assert len(written) == stage.call_count
+    assert set(written[tables.DIM_SECTOR].inputFiles()) == set(staged[tables.SECTOR_SUMMARY].inputFiles())
+    assert not set(written[tables.DIM_COMPANY].inputFiles()) & set(study.members.inputFiles())
+    assert_same(records(staged[tables.DIM_COMPANY]), records(study.dim_company))
+    assert_same(records(staged[tables.DIM_SECTOR]), records(study.dim_sector))
